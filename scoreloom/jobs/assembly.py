@@ -23,10 +23,20 @@ from scoreloom.sinks.json_files import write_json_lines
 
 def collect_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Nest all diagnoses under their key in arrival order, and number the groups in the text order of the keys."""
-    groups = number_rows(nest(_diagnosis_records(Tables(spark, folder))), ["seq"], "group_no")
+    records = _diagnosis_records(Tables(spark, folder))
+    # Only the keys are sorted. The lists stay where they were built.
+    numbers = number_rows(records.select("common_id").dropna().distinct(), ["common_id"], "group_no")
+    groups = nest(records).join(numbers, "common_id", "left").fillna(numbers.count() + 1, ["group_no"])
     return groups.selectExpr("group_no", "common_id", "data AS dx_list", "meta AS line_ids")
 
 
+def collect_by_key_nested(spark: SparkSession, folder: str) -> DataFrame:
+    """Nest each key's lab results, oldest first, under the name `lab_list`, ready to be merged into a document."""
+    results = Tables(spark, folder).read("lab_results")
+    records = keyed(results, "eid", F.struct("taken_at", "result_id"), ["result_id", "test_code", "result_value"])
+    return nest(records, "lab_list").selectExpr("common_id", "data AS payload")
+
+
 def collect_in_pages(spark: SparkSession, folder: str, page_size: int = 50) -> DataFrame:
     """Nest all diagnoses under their key in pages, for stores and consumers that limit a document's size."""
     pages = nest_in_pages(_diagnosis_records(Tables(spark, folder)), page_size, "dx_list")

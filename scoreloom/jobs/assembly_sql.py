@@ -11,6 +11,13 @@ COLLECT_BY_KEY = f"""
     FROM diagnoses GROUP BY eid
 """
 
+COLLECT_BY_KEY_NESTED = """
+    SELECT eid::VARCHAR AS common_id,
+           {'lab_list': list({'result_id': result_id, 'test_code': test_code, 'result_value': result_value}
+                             ORDER BY taken_at NULLS FIRST, result_id)} AS payload
+    FROM lab_results GROUP BY eid
+"""
+
 COLLECT_IN_PAGES = f"""
     SELECT eid::VARCHAR AS common_id, page_no, {_DIAGNOSIS_LISTS}
     FROM (SELECT *, (row_number() OVER (PARTITION BY eid ORDER BY line_id) - 1) // 50 + 1 AS page_no FROM diagnoses)

@@ -5,7 +5,9 @@ The given store is read-only, so jobs that change it work on a copy in their out
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scoreloom import files
 from scoreloom.frames import concurrently, local_frame, union_all
+from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
 from scoreloom.jobs.saved_payloads import CLINIC_MESSAGES
 from scoreloom.jobs.tables import Tables
@@ -22,13 +25,54 @@ from scoreloom.session import new_folder
 from scoreloom.sinks.json_files import check_file_type, read_json_arrays, write_file
 from scoreloom.store.archive import archive_flow
 from scoreloom.store.audit import audit_store, count_records, diff_scores, profile_payloads
-from scoreloom.store.entries import ARCHIVE, FINISHED, LIVE
+from scoreloom.store.entries import ARCHIVE, FINISHED, LIVE, StepRun
 from scoreloom.store.export import SavedResult, export_result, latest_results, saved_results
 from scoreloom.store.lineage import trace_sources
-from scoreloom.store.reader import only_runs
+from scoreloom.store.reader import StoreReader
 from scoreloom.store.record_store import RecordStore
 from scoreloom.store.step_table import ADDRESS, StepTable
 
+_ADDRESSED_COLUMNS = ("record_id", "flow_name", "step_number", "job_id", "common_id", "payload", "meta", "created_at")
+
+# The readmission flow's parameters by step number, for a store that has lost some of them.
+READMIT_WATCH_PARAMETERS = {
+    1: {"file_name": "encounters.csv", "file_type": "csv", "common_id_field_name": "eid"},
+    2: {"file_name": "diagnoses.csv", "file_type": "csv", "common_id_field_name": "eid"},
+    3: {"step_number": 2, "field_name": "dx_list"},
+    4: {"step_numbers": [1, 3]},
+    5: {
+        "step_number": 4,
+        "fields_to_map": ["dx_list", "code"],
+        "mapping_rules": {"N10": "watch", "N11": "watch", "Q47": "common"},
+    },
+    6: {"step_number": 5},
+    7: {
+        "step_number": 6,
+        "model_name": "Logistic regression",
+        "model_parameters": {"intercept": -2.5, "common": 0.25, "watch": 1.25},
+    },
+    8: {"step_number": 7, "file_name": "readmit_watch.json", "file_type": "JSON"},
+}
+
+
+def read_step(spark: SparkSession, folder: str, flow_name: str = "ward_risk", step_number: int = 7) -> DataFrame:
+    """Read the live records of one step of a flow, in all its jobs."""
+    store = Tables(spark, folder).store()
+    return _addressed(store, store.find_runs(flow_name, [step_number]))
+
+
+def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what each flow's newest job with live records has saved, even if that job stopped."""
+    store = Tables(spark, folder).store()
+    return _addressed(store, _newest_job_runs(store))
+
+
+def last_step(spark: SparkSession, folder: str) -> DataFrame:
+    """Read, for every flow and job, the last step that has live records: its result, or how far it got."""
+    store = Tables(spark, folder).store()
+    last = {(result.flow_name, result.job_id): result for result in saved_results(store, store.find_runs())}
+    return _addressed(store, [run for result in last.values() for run in result.runs])
+
 
 def export_latest_results(
     spark: SparkSession,
@@ -99,21 +143,12 @@ def save_step_records(spark: SparkSession, folder: str, output: str | None = Non
     """
     store = Tables(spark, folder).store()
     table = StepTable(spark, files.resolve(output or new_folder(spark, "saved-steps"), "steps"))
-    runs = store.find_runs()
-    newest = [(result.flow_name, result.job_id) for result in latest_results(store, runs)]
-
-    addressed = store.with_run_columns(store.table(LIVE, runs), *ADDRESS)
-    table.save(addressed)
-    table.save(only_runs(addressed, [run for name, job_id in newest for run in store.find_runs(name, job_id=job_id)]))
+    newest = _newest_job_runs(store)
+    table.save(_addressed(store, store.find_runs()))
+    table.save(_addressed(store, newest))
 
-    # One row per flow.
-    latest = local_frame(spark, newest, "flow_name string, job_id bigint").withColumn("is_latest", F.lit(True))
-    return (
-        table.read()
-        .join(F.broadcast(latest), ["flow_name", "job_id"], "left")
-        .select("record_id", "flow_name", "step_number", "job_id", "common_id", "payload", "meta", "created_at", "is_latest")
-        .fillna(False, ["is_latest"])
-    )
+    newest_job = variants.literal({store.steps[run.step_id].flow_name: run.job_id for run in newest}, "map<string,bigint>")
+    return table.read().select(*_ADDRESSED_COLUMNS, (F.col("job_id") == newest_job[F.col("flow_name")]).alias("is_latest"))
 
 
 def archive_finished_steps(
@@ -145,11 +180,14 @@ def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = No
     flow_name, stays_step, codes_step, score_step = "readmit_watch", 1, 3, 7
     output = output or new_folder(spark, "resumed")
     store = RecordStore.copy_of(Tables(spark, folder).store(), files.resolve(output, "store"))
+    if lost := [step for step in store.steps_of(flow_name) if step.params is None]:
+        store.commit(*(replace(step, params=json.dumps(READMIT_WATCH_PARAMETERS[step.step_number])) for step in lost))
 
-    def jobs_past(step_number: int) -> set[int]:
-        return {run.job_id for run in store.find_runs(flow_name, [step_number], status=FINISHED)}
+    def jobs_past(step_number: int, with_records: bool = True) -> set[int]:
+        runs = store.find_runs(flow_name, [step_number], status=FINISHED)
+        return {run.job_id for run in runs if not (with_records and run.is_deleted)}
 
-    stopped = (jobs_past(stays_step) & jobs_past(codes_step)) - jobs_past(score_step)
+    stopped = (jobs_past(stays_step) & jobs_past(codes_step)) - jobs_past(score_step, with_records=False)
     for job_id in sorted(stopped):
         resume_job(store, job_id, Environment(spark, files.resolve(output, f"job-{job_id}")), flow_name)
 
@@ -181,11 +219,22 @@ def trace_merge_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return trace_sources(Tables(spark, folder).store(with_archive=True))
 
 
+def _addressed(store: StoreReader, runs: Sequence[StepRun]) -> DataFrame:
+    return store.with_run_columns(store.table(LIVE, runs), *ADDRESS).select(*_ADDRESSED_COLUMNS)
+
+
+def _newest_job_runs(store: StoreReader) -> list[StepRun]:
+    newest = latest_results(store, store.find_runs())
+    return [run for result in newest for run in store.find_runs(result.flow_name, job_id=result.job_id)]
+
+
 def _working_copy(spark: SparkSession, folder: str, output: str | None) -> RecordStore:
     root = files.resolve(output or new_folder(spark, "archiving"), "store")
     return RecordStore.copy_of(Tables(spark, folder).store(with_archive=True), root)
 
 
-def _for_each(spark: SparkSession, results: Sequence[SavedResult], write, schema: str) -> DataFrame:
+def _for_each(
+    spark: SparkSession, results: Sequence[SavedResult], write: Callable[[SavedResult], DataFrame], schema: str
+) -> DataFrame:
     written = concurrently([partial(write, result) for result in results], spark)
     return union_all(written or [local_frame(spark, [], schema)])

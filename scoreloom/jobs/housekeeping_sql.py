@@ -13,6 +13,14 @@ _ALL_RECORDS = """(
     UNION ALL BY NAME
     SELECT *, 'archive' AS place FROM archived_records ANTI JOIN step_records USING (record_id))"""
 
+_ADDRESSED = f"SELECT record_id, flow_name, step_number, job_id, common_id, payload, meta, created_at FROM {SAVED_RECORDS}"
+
+READ_STEP = f"{_ADDRESSED} WHERE flow_name = 'ward_risk' AND step_number = 7"
+
+LATEST_RUN = f"{_ADDRESSED} QUALIFY job_id = max(job_id) OVER (PARTITION BY flow_name)"
+
+LAST_STEP = f"{_ADDRESSED} QUALIFY step_number = max(step_number) OVER (PARTITION BY flow_name, job_id)"
+
 EXPORT_LATEST_RESULTS = f"""
     SELECT concat(flow_name, '__', step_number, '__', job_id, '.json') AS export_name,
            coalesce(document::VARCHAR, 'null') AS payload

@@ -16,6 +16,38 @@ def _as_list(value: str) -> str:
     return f"CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') ELSE [{value}] END"
 
 
+FILTER_BY = f"""
+    SELECT record_id, common_id, payload, meta FROM {SAVED_RECORDS}
+    WHERE flow_name = 'lab_review' AND step_number = 2
+      AND (document ->> 'abnormal') = 'True' AND try_cast(document ->> 'result_value' AS DOUBLE) > 20
+"""
+
+MAP_SAVED_CODES = f"""
+    WITH hits AS (
+        SELECT record_id, common_id,
+               [c FOR c IN {strings_in(f"[json_extract(e, '$.code') FOR e IN {_as_list('listed')}]")}
+                IF c IN ('N10', 'N11', 'Q47')] AS codes,
+               MAP {{'N10': '"kidney"', 'N11': '["kidney","chronic"]', 'Q47': '"common"'}} AS rules
+        FROM (SELECT *, document -> '$.dx_list' AS listed FROM {SAVED_RECORDS})
+        WHERE flow_name = 'ward_risk' AND step_number = 4 AND json_type(listed) <> 'NULL')
+    SELECT record_id, common_id, '{{"flags":' || {list_text("[trim(rules[c], '[]') FOR c IN codes]")} || '}}' AS payload,
+           {list_text("['{' || to_json(c) || ':' || rules[c] || '}' FOR c IN codes]")} AS meta
+    FROM hits
+"""
+
+RESCORE_SAVED_INDICATORS = f"""
+    WITH flags AS (
+        SELECT record_id, common_id, CASE json_type(document) WHEN 'OBJECT' THEN json_keys(document) END AS names
+        FROM {SAVED_RECORDS} WHERE flow_name = 'ward_risk' AND step_number = 6)
+    SELECT record_id, common_id,
+           1 / (1 + exp(3.2 - 1.1 * ('grp_a' IN names)::DOUBLE - 0.9 * ('grp_b' IN names)::DOUBLE
+                            - 1.6 * ('grp_g' IN names)::DOUBLE)) AS score,
+           CASE WHEN names IS NOT NULL THEN [t FOR t IN ['grp_g', 'grp_a', 'grp_b'] IF t IN names] || ['intercept'] END
+               AS included,
+           CASE WHEN names IS NOT NULL THEN [t FOR t IN ['grp_g', 'grp_a', 'grp_b'] IF t NOT IN names] END AS not_included
+    FROM flags
+"""
+
 FILTER_DOCUMENTS = f"""
     SELECT record_id, common_id, payload, meta FROM {SAVED_RECORDS}
     WHERE flow_name = 'ward_risk' AND step_number = 8 AND {number("document -> '$.model_score.score'")} > 0.05

@@ -88,6 +88,6 @@ class Tables:
         archive = self.read("archived_records") if with_archive else None
         return TableStore(self.read("flow_steps"), self.read("step_runs"), self.read("step_records"), archive)
 
-    def connections(self, *names: str) -> dict[str, SparkConnection]:
+    def connections(self, *names: str, normalize: bool = True) -> dict[str, SparkConnection]:
         """The named tables as the database `WAREHOUSE`."""
-        return {WAREHOUSE: SparkConnection({name: self.read(name) for name in names})}
+        return {WAREHOUSE: SparkConnection({name: self.read(name) for name in names}, normalize)}

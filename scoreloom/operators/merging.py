@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StructType
 from scoreloom.frames import union_all
 from scoreloom.functions.payloads import Payload, common_struct, same_type
 from scoreloom.operators.picking import first_per_key
-from scoreloom.operators.skew import HotKeys, find_hot_keys, salted_join
+from scoreloom.operators.skew import find_hot_sides, salted_join
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,8 @@ def merge(inputs: Sequence[DataFrame | MergeInput], within: Sequence[str] = ())
     first, *others = [_with_suffix(item.records, on, index) for index, item in enumerate(inputs)]
     second, *later = [frame.dropna(subset=on) for frame in others]
 
-    first_hot, second_hot = (
-        HotKeys(tuple(on)) if item.unique_keys else find_hot_keys(frame, on)
-        for item, frame in zip(inputs, (first, second))
+    first_hot, second_hot = find_hot_sides(
+        None if inputs[0].unique_keys else first, None if inputs[1].unique_keys else second, on
     )
     joined = salted_join(
         first, second, on, "left", left_id="seq_0", left_hot=first_hot, right_id="seq_1", right_hot=second_hot

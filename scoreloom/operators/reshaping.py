@@ -20,9 +20,7 @@ def filter_records(records: DataFrame, condition: Condition, field_name: str | N
     The condition is either SQL over `common_id`, `data` and `meta`, which may use JSON operators such as
     `data->>'code'`, or a function of the payload and the meta. Kept records are otherwise unchanged.
     """
-    candidates = records.withColumns({"_stored_data": F.col("data"), "_stored_meta": F.col("meta")})
-    if not isinstance(condition, str) or field_name is not None or "data" in condition.lower():
-        candidates = parsed(candidates)
+    candidates = parsed(records.withColumns({"_stored_data": F.col("data"), "_stored_meta": F.col("meta")}))
     candidates = candidates.withColumn("meta", Payload.of(candidates, "meta").value)
     data, meta = Payload.of(candidates), Payload.of(candidates, "meta")
 

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.frames import union_all
+
 HOT_KEY_ROWS_SETTING = "spark.scoreloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
@@ -17,8 +19,9 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 # A key that is not among this many largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
-# How many rows of a barely hot key the estimate should rest on.
+# How many rows of a barely hot key an estimate rests on, and how many it takes on each side to estimate pairs.
 _ROWS_PER_ESTIMATE = 200
+_ROWS_PER_FACTOR = 4
 
 
 @dataclass(frozen=True)
@@ -58,19 +61,38 @@ def hot_key_rows(spark: SparkSession) -> int:
 
 def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Estimate which keys are hot, reading only the key columns and shuffling next to nothing."""
-    threshold = hot_key_rows(frame.sparkSession)
-    fraction = min(1.0, _ROWS_PER_ESTIMATE / threshold)
-    keys = HotKeys(tuple(columns))
+    return find_hot_sides(frame, None, columns)[0]
+
+
+def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Sequence[str]) -> tuple[HotKeys, HotKeys]:
+    """Estimate which keys give a join too many rows, each listed for the side on which it has more.
+
+    A key that repeats on both sides counts by its pairs. Pass None for a side whose keys are unique.
+    """
+    no_keys = HotKeys(tuple(columns))
+    sides = [
+        frame.select(*columns, F.lit(is_left).alias("_is_left"))
+        for frame, is_left in ((left, True), (right, False))
+        if frame is not None
+    ]
+    if not sides:
+        return no_keys, no_keys
+    threshold = hot_key_rows(sides[0].sparkSession)
+    share = min(1.0, _ROWS_PER_ESTIMATE / threshold)
+    pairs = f"if(least(on_left, on_right) >= {_ROWS_PER_FACTOR}, double(on_left) * on_right / {share}D, 0)"
     largest = (
-        frame.select(*columns)
-        .sample(fraction, seed=0)
-        .groupBy(keys.label.alias("label"))
-        .count()
-        .where(F.col("count") >= threshold * fraction)
-        .orderBy(F.desc("count"))
+        union_all(sides)
+        .sample(share, seed=0)
+        .groupBy(no_keys.label.alias("label"))
+        .agg(F.expr("count_if(_is_left) AS on_left"), F.expr("count_if(NOT _is_left) AS on_right"))
+        .selectExpr("label", "on_left >= on_right AS is_left", f"greatest(on_left, on_right, {pairs}) / {share}D AS size")
+        .where(f"size >= {threshold}")
+        .orderBy(F.desc("size"))
         .limit(MAX_HOT_KEYS)
+        .collect()
     )
-    return HotKeys(keys.columns, frozenset(row.label for row in largest.collect()))
+    on_left = HotKeys(no_keys.columns, frozenset(row.label for row in largest if row.is_left))
+    return on_left, HotKeys(no_keys.columns, frozenset(row.label for row in largest)) - on_left
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:

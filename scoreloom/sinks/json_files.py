@@ -60,15 +60,13 @@ def write_json_lines(records: DataFrame, path: str, fields: Sequence[str] | None
 
 
 def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Read the elements of JSON array files as compact text, in the column `payload`."""
-    arrays = spark.read.text(path, wholetext=True).where("value <> ''")
-    elements = F.from_json("value", "array<variant>", {"mode": "FAILFAST"})
-    return arrays.select(F.explode(elements).alias("element")).selectExpr("coalesce(to_json(element), 'null') AS payload")
+    """Read what `write_file` wrote, each element as compact text in the column `payload`."""
+    return _read_elements(spark, path, "variant").selectExpr("coalesce(to_json(element), 'null') AS payload")
 
 
 def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read JSON array files whose elements are objects of a known shape, one row each."""
-    return spark.read.schema(schema).json(path, multiLine=True, mode="FAILFAST")
+    """Read what `write_file` wrote, each element as a row with the columns of `schema`."""
+    return _read_elements(spark, path, f"struct<{schema}>").select("element.*")
 
 
 def indent_elements(compact: bytes) -> bytes:
@@ -106,6 +104,17 @@ def indent_elements(compact: bytes) -> bytes:
 _IS_PUNCTUATION = bytes(byte in b'"[]{},:' for byte in range(256))
 
 
+def _read_elements(spark: SparkSession, path: str, element_type: str) -> DataFrame:
+    """Cut the files after each top-level object, so that none has to be parsed whole.
+
+    Every piece starts with a bracket, a comma or a line break, and is made a short array of its own.
+    """
+    pieces = spark.read.text(path, lineSep="\n" + " " * INDENT + "}")
+    array = F.expr("concat('[', substring(value, 2), if(endswith(value, '\\n'), '', '}]'))")
+    elements = F.from_json(array, f"array<{element_type}>", {"mode": "FAILFAST"})
+    return pieces.select(F.explode(elements).alias("element"))
+
+
 def _payload_texts(records: DataFrame, fields: Sequence[str] | None) -> DataFrame:
     payload = Payload.of(records) if fields is None else Payload.of(records).only(fields)
     return records.select(F.coalesce(payload.json(), F.lit("null")).alias("value"))

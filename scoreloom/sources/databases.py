@@ -27,7 +27,7 @@ from scoreloom.functions.normalize import NULL_TEXT, normalized_payload
 from scoreloom.functions.text import WHITE_SPACE
 from scoreloom.functions.variants import compact_json
 from scoreloom.operators.numbering import number_as_read
-from scoreloom.operators.skew import find_hot_keys, salted_join
+from scoreloom.operators.skew import lookup
 from scoreloom.records import loaded
 
 # The placeholder for an input record's key. The first alternative skips string literals.
@@ -89,19 +89,19 @@ class SparkConnection(Connection):
             raise ValueError("A query by id may have a LIMIT only at its end, and no OFFSET")
 
         inputs = records.where("common_id IS NOT NULL").selectExpr("common_id AS _key", "seq AS _input")
+        # A limit is applied once per distinct key, before repeated keys multiply the rows.
+        keys = inputs.select("_key").distinct() if limit else inputs
         bound = _bind(_as_template(body), "_keys._key")
-        lateral = f"SELECT _key, found.* FROM {{keys}} AS _keys, LATERAL ({bound}\n) AS found"
-        found = self._run(spark, lateral, keys=inputs.select("_key").distinct())
-        names = found.columns[1:]
+        found = self._run(spark, f"SELECT _keys.*, found.* FROM {{keys}} AS _keys, LATERAL ({bound}\n) AS found", keys=keys)
+        names = found.columns[len(keys.columns) :]
 
         # The fingerprint breaks ties, so that a retried task picks and orders the same rows.
-        found = found.withColumn("_fingerprint", F.xxhash64(F.to_json(F.struct(*map(column, names)))))
+        found = found.withColumn("_fingerprint", F.xxhash64(*(column(name).cast("string") for name in names)))
         order = _as_template(f"{order}, _fingerprint" if order else "_fingerprint")
         if limit:
             ranked = f"SELECT *, row_number() OVER (PARTITION BY _key ORDER BY {order}) AS _rank FROM {{found}}"
-            found = spark.sql(ranked, found=found).where(f"_rank <= {limit}")
-        pairs = salted_join(inputs, found, ["_key"], "inner", left_id="_input", left_hot=find_hot_keys(inputs, ["_key"]))
-        rows = spark.sql(f"SELECT * FROM {{pairs}} ORDER BY _input, {order}", pairs=pairs)
+            found = lookup(inputs, spark.sql(ranked, found=found).where(f"_rank <= {limit}"), ["_key"], "inner", "_input")
+        rows = spark.sql(f"SELECT * FROM {{found}} ORDER BY _input, {order}", found=found)
         return _numbered_records(rows, F.col("_key"), names, self.normalize)
 
     def _run(self, spark: SparkSession, template: str, **frames: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ class _Dialect:
 
     @property
     def _separator(self) -> str:
-        return rf"\x{{{ord(self.delimiter):x}}}"
+        # In this form a split needs no compiled pattern.
+        return self.delimiter if self.delimiter.isalnum() else "\\" + self.delimiter
 
     @property
     def _cell(self) -> str:

@@ -4,14 +4,26 @@ from __future__ import annotations
 
 import math
 from pathlib import Path
+from types import ModuleType
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from scoreloom.jobs.tables import SCHEMAS
 
 
+def jobs_with_sql(*modules: tuple[ModuleType, ModuleType]) -> list:
+    """Test parameters for each job that has a statement of its name, in capitals, in the module beside it."""
+    return [
+        pytest.param(job, getattr(statements, name.upper()), id=name)
+        for jobs, statements in modules
+        for name, job in vars(jobs).items()
+        if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper()) and name[0] != "_"
+    ]
+
+
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in `folder`."""
     connection = duckdb.connect()
