@@ -86,7 +86,7 @@ class Payload:
     def member(self, name: str) -> Payload:
         """The member of an object; SQL null if it is absent or the value is no object."""
         if isinstance(self.dtype, StructType) and name in self.dtype.names:
-            return Payload(self.value.getField(name), self.dtype[name].dataType)
+            return Payload(_field(self.value, self.dtype, name), self.dtype[name].dataType)
         if isinstance(self.dtype, MapType):
             return Payload(self.value[name], self.dtype.valueType)
         if isinstance(self.dtype, VariantType):
@@ -100,7 +100,7 @@ class Payload:
     def keys(self) -> Column:
         """The keys of an object; null for any other value."""
         if isinstance(self.dtype, StructType):
-            present = [F.when(self.value.getField(name).isNotNull(), name) for name in self.dtype.names]
+            present = [F.when(self.member(name).value.isNotNull(), name) for name in self.dtype.names]
             return F.when(self.value.isNotNull(), F.array_compact(F.array(*present)))
         if isinstance(self.dtype, MapType):
             return F.map_keys(self.value)
@@ -128,7 +128,7 @@ class Payload:
     def only(self, names: Sequence[str]) -> Payload:
         """An object reduced to the given top-level keys; any other value unchanged."""
         if isinstance(self.dtype, StructType) and (kept := [f for f in self.dtype if f.name in names]):
-            fields = [self.value.getField(field.name).alias(field.name) for field in kept]
+            fields = [self.member(field.name).value.alias(field.name) for field in kept]
             return Payload(F.when(self.value.isNotNull(), F.struct(*fields)), StructType(kept))
 
         def reduced(value: Column) -> Column:
@@ -144,7 +144,7 @@ class Payload:
         """
         if (struct := common_struct([self.dtype, other.dtype])) is not None:
             fields = [
-                F.coalesce(*(side.value.getField(name) for side in (other, self) if name in side.dtype.names))
+                F.coalesce(*(side.member(name).value for side in (other, self) if name in side.dtype.names))
                 for name in struct.names
             ]
             both = F.struct(*(field.alias(name) for field, name in zip(fields, struct.names)))
@@ -179,6 +179,20 @@ def common_struct(dtypes: Sequence[DataType]) -> StructType | None:
     return StructType(list(fields.values()))
 
 
+def sorted_by(structs: Column, field: str) -> Column:
+    """Sort an array of structs by one field; the other fields need not be comparable."""
+    return F.array_sort(
+        structs, lambda a, b: F.when(a[field] < b[field], -1).when(a[field] > b[field], 1).otherwise(0)
+    )
+
+
+def _field(value: Column, dtype: StructType, name: str) -> Column:
+    if sum(other.lower() == name.lower() for other in dtype.names) == 1:
+        return value.getField(name)
+    by_position = StructType([StructField(f"f{index}", field.dataType) for index, field in enumerate(dtype)])
+    return value.cast(by_position).getField(f"f{dtype.names.index(name)}")
+
+
 def _to_json(value: Column) -> Column:
     options = {
         "ignoreNullFields": "true",
@@ -200,16 +214,9 @@ def _with_sorted_keys(value: Column, dtype: DataType) -> Column:
     if _has_sorted_keys(dtype):
         return value
     if isinstance(dtype, StructType):
-        fields = [_with_sorted_keys(value.getField(n), dtype[n].dataType).alias(n) for n in sorted(dtype.names)]
+        fields = [_with_sorted_keys(_field(value, dtype, n), dtype[n].dataType).alias(n) for n in sorted(dtype.names)]
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(dtype, ArrayType):
         return F.transform(value, lambda item: _with_sorted_keys(item, dtype.elementType))
     entries = F.map_entries(F.transform_values(value, lambda _, item: _with_sorted_keys(item, dtype.valueType)))
     return F.map_from_entries(sorted_by(entries, "key"))
-
-
-def sorted_by(structs: Column, field: str) -> Column:
-    """Sort an array of structs by one field; the other fields need not be comparable."""
-    return F.array_sort(
-        structs, lambda a, b: F.when(a[field] < b[field], -1).when(a[field] > b[field], 1).otherwise(0)
-    )

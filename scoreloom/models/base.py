@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -46,3 +47,8 @@ class PythonModel(Model):
         score = F.try_parse_json(pair["first"])
         problem = F.when(score.isNull(), F.concat(F.lit("the score is no JSON value: "), pair["first"]))
         return records.withColumns({"score": score, "details": pair["second"], "problem": problem})
+
+
+def python_model(model_class: Callable[[Mapping[str, Any]], Any]) -> ModelFactory:
+    """A kind of `PythonModel` that can be registered by name."""
+    return partial(PythonModel, model_class)

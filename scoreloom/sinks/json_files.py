@@ -25,6 +25,8 @@ ARRAY_FILE_BYTES = 64 * 2**20
 # Indenting works on this many payloads at a time, which keeps its arrays in the processor's cache.
 _PAYLOADS_PER_PIECE = 256
 
+_IS_PUNCTUATION = bytes(byte in b'"[]{},:' for byte in range(256))
+
 
 def check_file_type(file_type: str) -> None:
     """Reject formats that `write_file` cannot write."""
@@ -50,7 +52,9 @@ def write_file(
         for text in _array_texts(batches, file_bytes, even_if_empty=TaskContext.get().partitionId() == 0):
             yield pa.record_batch([pa.array([text], pa.binary()).view(pa.string())], ["value"])
 
-    arrays = _payload_texts(records, fields).mapInArrow(as_files, "value string")
+    # The null row, which is not written, makes sure of a task that can write the empty array.
+    texts = _payload_texts(records, fields).union(records.sparkSession.sql("SELECT string(NULL)"))
+    arrays = texts.mapInArrow(as_files, "value string")
     replacing(arrays, path).option("maxRecordsPerFile", 1).text(path)
 
 
@@ -101,9 +105,6 @@ def indent_elements(compact: bytes) -> bytes:
     return laid_out.tobytes()
 
 
-_IS_PUNCTUATION = bytes(byte in b'"[]{},:' for byte in range(256))
-
-
 def _read_elements(spark: SparkSession, path: str, element_type: str) -> DataFrame:
     """Cut the files after each top-level object, so that none has to be parsed whole.
 
@@ -123,9 +124,9 @@ def _payload_texts(records: DataFrame, fields: Sequence[str] | None) -> DataFram
 def _array_texts(batches: Iterator[pa.RecordBatch], file_bytes: int, even_if_empty: bool) -> Iterator[bytes]:
     pieces: list[bytes] = []
     size, is_empty = 0, True
-    for batch in batches:
-        for start in range(0, len(batch), _PAYLOADS_PER_PIECE):
-            payloads = batch.column(0).slice(start, _PAYLOADS_PER_PIECE).cast(pa.binary())
+    for texts in (batch.column(0).drop_null().cast(pa.binary()) for batch in batches):
+        for start in range(0, len(texts), _PAYLOADS_PER_PIECE):
+            payloads = texts.slice(start, _PAYLOADS_PER_PIECE)
             joined = pc.binary_join(pa.ListArray.from_arrays([0, len(payloads)], payloads), b",")
             pieces.append(indent_elements(joined[0].as_py()))
             size, is_empty = size + len(pieces[-1]), False

@@ -15,6 +15,8 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from datetime import UTC, datetime
+from typing import get_args
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -67,7 +69,17 @@ class Folder:
         return bool(mine and theirs and mine[0] <= theirs[1] and theirs[0] <= mine[1])
 
 
-Entry = Step | StepRun | Job | FlowRun | Folder
+@dataclass(frozen=True)
+class Renaming:
+    """A flow's change of name."""
+
+    flow_name: str
+    new_name: str
+
+
+Entry = Step | StepRun | Job | FlowRun | Folder | Renaming
+
+_ENTRY_KINDS = {kind.__name__: kind for kind in get_args(Entry)}
 
 
 class RecordStore(StoreReader):
@@ -133,17 +145,18 @@ class RecordStore(StoreReader):
         stored = self.steps_of(flow_name)
         if [replace(s, step_id=0) for s in stored] == [replace(s, step_id=0, flow_name=flow_name) for s in steps]:
             return stored
-        retired_name = f"{flow_name}_{utc_now().translate(str.maketrans(' .', '__', '-:'))}"
+        if stored:
+            self.rename_flow(flow_name, f"{flow_name}_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}")
         first_id = max([0, *self.steps, *(run.step_id for run in self.runs.values())]) + 1
         new = [replace(step, step_id=first_id + index, flow_name=flow_name) for index, step in enumerate(steps)]
-        self.commit(*(replace(step, flow_name=retired_name) for step in stored), *new)
+        self.commit(*new)
         return new
 
     def rename_flow(self, flow_name: str, new_name: str) -> None:
-        """Give a flow, with all its records, another name."""
+        """Give a flow, with all its runs and records, another name."""
         if not self.steps_of(flow_name) or self.steps_of(new_name):
-            raise ValueError(f"Cannot rename {flow_name!r} to {new_name!r}: the first must exist and the second not")
-        self.commit(*(replace(step, flow_name=new_name) for step in self.steps_of(flow_name)))
+            raise LookupError(f"Cannot rename {flow_name!r} to {new_name!r}: the first must exist and the second not")
+        self.commit(Renaming(flow_name, new_name))
 
     def create_job(self, flow_names: Sequence[str], name: str | None = None) -> Job:
         """Register a job that is to run the given flows."""
@@ -200,7 +213,7 @@ class RecordStore(StoreReader):
     def commit(self, *entries: Entry, dropped: Sequence[Folder] = ()) -> None:
         """Add or replace `entries` and drop folders, all at once. Fails if another writer got there first."""
         change = {
-            "entries": [{"kind": type(entry).__name__, **asdict(entry)} for entry in entries],
+            "entries": [(type(entry).__name__, asdict(entry)) for entry in entries],
             "dropped": [folder.name for folder in dropped],
         }
         path = files.resolve(self.root, f"ledger/{self._version + 1:08d}.json")
@@ -211,20 +224,28 @@ class RecordStore(StoreReader):
         self._version += 1
         for name in change["dropped"]:
             del self.folders[name]
-        for entry in change["entries"]:
-            values = {name: value for name, value in entry.items() if name != "kind"}
-            match entry["kind"]:
-                case "Step":
-                    self.steps[entry["step_id"]] = Step(**values)
-                case "StepRun":
-                    self.runs[entry["step_run_id"]] = StepRun(**values)
-                case "Job":
-                    self.jobs[entry["job_id"]] = Job(**values)
-                case "FlowRun":
-                    self.flow_runs[entry["job_id"], entry["flow_name"]] = FlowRun(**values)
-                case "Folder":
-                    self.folders[entry["name"]] = Folder(**values)
-                    self._next_record_id = max(self._next_record_id, (entry["id_range"] or [0, 0])[1] + 1)
+        for kind, values in change["entries"]:
+            match entry := _ENTRY_KINDS[kind](**values):
+                case Step():
+                    self.steps[entry.step_id] = entry
+                case StepRun():
+                    self.runs[entry.step_run_id] = entry
+                case Job():
+                    self.jobs[entry.job_id] = entry
+                case FlowRun():
+                    self.flow_runs[entry.job_id, entry.flow_name] = entry
+                case Folder():
+                    self.folders[entry.name] = entry
+                    self._next_record_id = max(self._next_record_id, entry.id_range[1] + 1 if entry.id_range else 0)
+                case Renaming():
+                    self._rename(entry)
+
+    def _rename(self, renaming: Renaming) -> None:
+        for step in self.steps_of(renaming.flow_name):
+            self.steps[step.step_id] = replace(step, flow_name=renaming.new_name)
+        for job_id, flow_name in [key for key in self.flow_runs if key[1] == renaming.flow_name]:
+            run = self.flow_runs.pop((job_id, flow_name))
+            self.flow_runs[job_id, renaming.new_name] = replace(run, flow_name=renaming.new_name)
 
     def _read_ledger(self) -> list[dict]:
         folder = files.resolve(self.root, "ledger")
