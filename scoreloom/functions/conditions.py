@@ -92,5 +92,7 @@ def _contains(payload: Payload, pattern) -> Column:
     # A list also contains each of its scalar elements.
     patterns = [pattern] if isinstance(pattern, (dict, list)) else [pattern, [pattern]]
     return variants.bind(
-        payload.variant(), lambda value: F.array_contains(F.array(*(variants.contains(value, p) for p in patterns)), True)
+        payload.variant(), lambda value: F.array_contains(
+            F.array(*(variants.contains(value, p) for p in patterns)), True
+        )
     )

@@ -57,7 +57,9 @@ def union_shared_step_number(spark: SparkSession, folder: str) -> DataFrame:
             source("labs", "lab_results", "result_id", ["test_code", "result_value"]),
         ]
     )
-    return number_within(both, ["common_id"], ["seq"], "arrival_no").select("common_id", "arrival_no", "meta.*", "data.*")
+    return number_within(both, ["common_id"], ["seq"], "arrival_no").select(
+        "common_id", "arrival_no", "meta.*", "data.*"
+    )
 
 
 def merge_overlay(spark: SparkSession, folder: str) -> DataFrame:

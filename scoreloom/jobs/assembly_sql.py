@@ -7,7 +7,8 @@ _DIAGNOSIS_LISTS = """
     list(line_id ORDER BY line_id) AS line_ids"""
 
 COLLECT_BY_KEY = f"""
-    SELECT row_number() OVER (ORDER BY eid::VARCHAR NULLS LAST) AS group_no, eid::VARCHAR AS common_id, {_DIAGNOSIS_LISTS}
+    SELECT row_number() OVER (ORDER BY eid::VARCHAR NULLS LAST) AS group_no, eid::VARCHAR AS common_id,
+           {_DIAGNOSIS_LISTS}
     FROM diagnoses GROUP BY eid
 """
 
@@ -53,7 +54,9 @@ MERGE_MANY_NAMED = """
 
 DERIVE_STAY_FEATURES = f"""
     WITH cells AS (
-        SELECT line_id, eid, {strict_date("admit_date")} AS admitted, {strict_date("discharge_date")} - admitted AS days,
+        SELECT line_id, eid, {strict_date("admit_date")} AS admitted, {
+            strict_date("discharge_date")
+        } - admitted AS days,
                CASE WHEN regexp_full_match(year_of_birth, '[0-9]{{4}}') THEN year_of_birth::INT END AS born_year,
                CASE WHEN regexp_full_match(month_of_birth, '0?[1-9]|1[0-2]') THEN month_of_birth::INT END AS born_month,
                year(admitted) - born_year - (month(admitted) < born_month)::INT AS years

@@ -38,12 +38,9 @@ def score_assessments(spark: SparkSession, folder: str, model_name: str, output:
     tables = Tables(spark, folder)
     output = output or new_folder(spark, "assessment-scores")
     attempts = try_score(_as_records(tables.read("feature_records")), tables.model(model_name), model_name)
-    scores = write_table(
-        attempts.selectExpr(
-            "seq AS feature_id", "eid", f"meta.`{MODEL_NAME_KEY}` AS model_name", "data.score", "problem", "rejected_payload"
-        ),
-        files.resolve(output, "scores"),
-    )
+    tagged = attempts.selectExpr("seq AS feature_id", "*", f"meta.`{MODEL_NAME_KEY}` AS model_name")
+    columns = ["feature_id", "eid", "model_name", "data.score", "problem", "rejected_payload"]
+    scores = write_table(tagged.select(*columns), files.resolve(output, "scores"))
     write_table(scores.where("problem IS NOT NULL").drop("score"), files.resolve(output, "quarantine"))
     return scores.select("feature_id", "eid", "score")
 
@@ -73,7 +70,9 @@ def explain_included_terms(spark: SparkSession, folder: str, model_name: str = "
     tables = Tables(spark, folder)
     model = tables.model(model_name)
     frame, features = assessment_features(tables, model)
-    return _list_terms(frame.where(model.predictor(features).isNotNull()), model.included_terms(features), "contribution")
+    return _list_terms(
+        frame.where(model.predictor(features).isNotNull()), model.included_terms(features), "contribution"
+    )
 
 
 def explain_absent_terms(spark: SparkSession, folder: str, model_name: str = "mortality") -> DataFrame:
@@ -133,10 +132,14 @@ def score_by_service(assessments: DataFrame, model: RemoteModel, home: str) -> D
 
     Assessments that the service refuses, or never answers, go to `quarantine` with the reason.
     """
-    replies = model.ask_once(_as_records(assessments), files.resolve(home, "replies")).withColumnRenamed("seq", "feature_id")
+    replies = model.ask_once(
+        _as_records(assessments), files.resolve(home, "replies")
+    ).withColumnRenamed("seq", "feature_id")
     unscored = replies.where(F.col("status") != SCORED)
     write_table(
-        unscored.selectExpr("feature_id", "eid", "data AS features", "status", "problem"), files.resolve(home, "quarantine")
+        unscored.selectExpr(
+            "feature_id", "eid", "data AS features", "status", "problem"
+        ), files.resolve(home, "quarantine")
     )
     return replies.select("feature_id", "eid", "status", Payload.of(replies, "score").number().alias("score"))
 

@@ -35,8 +35,8 @@ EXPLAIN_INCLUDED_TERMS = f"""
 """
 
 EXPLAIN_ABSENT_TERMS = f"""
-    SELECT feature_id, term, row_number() OVER (PARTITION BY feature_id ORDER BY coefficient DESC, term)::INT AS term_no,
-           coefficient
+    SELECT feature_id, term,
+           row_number() OVER (PARTITION BY feature_id ORDER BY coefficient DESC, term)::INT AS term_no, coefficient
     FROM (SELECT * FROM {predicted("mortality")} JOIN {terms("mortality")} ON term <> 'intercept')
     ANTI JOIN {MEASUREMENTS} USING (feature_id, term)
 """
@@ -69,7 +69,9 @@ SCORE_PMML_REGRESSION = f"""
         WHERE len(regexp_extract_all(pmml, '<RegressionTable')) = 1 AND method IN ('none', 'exp', 'logit', 'softmax')
           AND NOT regexp_matches(pmml, '<(CategoricalPredictor|PredictorTerm|MiningModel)')),
     predictors AS (
-        SELECT model_name, {_attribute("tag", "name")} AS term, {_attribute("tag", "coefficient")}::DOUBLE AS coefficient,
+        SELECT model_name, {_attribute("tag", "name")} AS term, {
+            _attribute("tag", "coefficient")
+        }::DOUBLE AS coefficient,
                coalesce({_attribute("tag", "exponent")}::DOUBLE, 1) AS exponent
         FROM (SELECT model_name, unnest(regexp_extract_all(pmml, '<NumericPredictor[^>]*>')) AS tag FROM models)),
     fields AS (
@@ -78,13 +80,15 @@ SCORE_PMML_REGRESSION = f"""
         FROM (SELECT model_name, unnest(regexp_extract_all(pmml, '<MiningField[^>]*>')) AS tag FROM models)),
     parts AS (
         SELECT model_name, f.feature_id, coefficient * pow(CASE WHEN m.term IS NOT NULL THEN value
-            WHEN json_valid(features) THEN CASE json_type(features) WHEN 'OBJECT' THEN replacement END END, exponent) AS part
+            WHEN json_valid(features) THEN CASE json_type(features) WHEN 'OBJECT' THEN replacement END END,
+            exponent) AS part
         FROM (SELECT * FROM predictors LEFT JOIN fields USING (model_name, term)) p JOIN feature_records f ON true
         LEFT JOIN {MEASUREMENTS} m ON m.feature_id = f.feature_id AND m.term = p.term),
     sums AS (
         SELECT model_name, feature_id, method, CASE WHEN count(part) = count(*) THEN intercept + sum(part) END AS z
         FROM parts JOIN models USING (model_name) GROUP BY model_name, feature_id, method, intercept)
-    SELECT model_name, feature_id, CASE WHEN method = 'none' OR z IS NULL THEN z WHEN method = 'exp' THEN {exponential("z")}
-                                        ELSE 1 / (1 + exp(least(-z, 709))) END AS score
+    SELECT model_name, feature_id,
+           CASE WHEN method = 'none' OR z IS NULL THEN z WHEN method = 'exp' THEN {exponential("z")}
+                ELSE 1 / (1 + exp(least(-z, 709))) END AS score
     FROM sums
 """

@@ -35,7 +35,9 @@ def label_encounters(diagnoses: DataFrame, dictionary: CodeDictionary) -> DataFr
 def map_codes_mixed_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Translate each encounter's codes with rules of any shape, into the document `{"tags": [...]}`."""
     tables = Tables(spark, folder)
-    tagged = translate_rows(_keyed_diagnoses(tables), "eid", "line_id", tables.dictionary("mixed"), {"tags": given_as_json()})
+    tagged = translate_rows(
+        _keyed_diagnoses(tables), "eid", "line_id", tables.dictionary("mixed"), {"tags": given_as_json()}
+    )
     payload = F.concat(F.lit('{"tags":'), json_list(F.col("tags")), F.lit("}"))
     return tagged.select("eid", payload.alias("payload"), F.size("tags").cast("long").alias("tag_count"))
 

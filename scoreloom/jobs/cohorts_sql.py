@@ -45,7 +45,8 @@ def number(value: str) -> str:
 
 
 # The assessments whose features are an object, and the members of those objects.
-_OBJECTS = "(SELECT * FROM feature_records WHERE CASE WHEN json_valid(features) THEN json_type(features) = 'OBJECT' END)"
+_OBJECTS = """(
+    SELECT * FROM feature_records WHERE CASE WHEN json_valid(features) THEN json_type(features) = 'OBJECT' END)"""
 MEASUREMENTS = f"""(
     SELECT feature_id, f.key AS term, {number("f.value")} AS value
     FROM {_OBJECTS}, json_each(features) f WHERE f.type <> 'NULL' AND f.key <> 'intercept')"""
@@ -97,7 +98,8 @@ CLINIC_MESSAGES = f"(SELECT * FROM {SAVED_RECORDS} WHERE flow_name = 'clinic_fee
 
 def object_text(members: str) -> str:
     """The JSON text of an object, from a list of structs with a key `k` and the JSON text `v`."""
-    return f"'{{' || coalesce(array_to_string([to_json(m.k) || ':' || m.v FOR m IN list_sort({members})], ','), '') || '}}'"
+    texts = f"[to_json(m.k) || ':' || m.v FOR m IN list_sort({members})]"
+    return f"'{{' || coalesce(array_to_string({texts}, ','), '') || '}}'"
 
 
 def members_of(value: str) -> str:

@@ -49,7 +49,9 @@ def score_present_on_admission(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("eid")
         .agg(
             distinct_labels().alias("all_labels"),
-            F.when(F.bool_or(on_admission), distinct_labels(F.when(on_admission, F.col("labels")))).alias("admitted_with"),
+            F.when(
+                F.bool_or(on_admission), distinct_labels(F.when(on_admission, F.col("labels")))
+            ).alias("admitted_with"),
         )
         .select(
             "eid",

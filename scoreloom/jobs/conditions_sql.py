@@ -43,7 +43,8 @@ LOOKBACK_INDICATORS = f"""
 """
 
 HIGH_RISK_WORKLIST = f"""
-    SELECT eid, group_code, row_number() OVER (PARTITION BY group_code ORDER BY round(z, 6) DESC, eid)::INT AS risk_rank,
+    SELECT eid, group_code,
+           row_number() OVER (PARTITION BY group_code ORDER BY round(z, 6) DESC, eid)::INT AS risk_rank,
            score, (SELECT coalesce(list(term ORDER BY coefficient DESC, term), [])[1:3] FROM {terms("condition_risk")}
                    WHERE coefficient > 0 AND list_contains(labels, term)) AS reasons
     FROM {CURRENT_ENCOUNTERS} JOIN {CONDITION_RISK} USING (eid) QUALIFY risk_rank <= 20

@@ -13,7 +13,8 @@ _ALL_RECORDS = """(
     UNION ALL BY NAME
     SELECT *, 'archive' AS place FROM archived_records ANTI JOIN step_records USING (record_id))"""
 
-_ADDRESSED = f"SELECT record_id, flow_name, step_number, job_id, common_id, payload, meta, created_at FROM {SAVED_RECORDS}"
+_ADDRESSED = f"""
+    SELECT record_id, flow_name, step_number, job_id, common_id, payload, meta, created_at FROM {SAVED_RECORDS}"""
 
 READ_STEP = f"{_ADDRESSED} WHERE flow_name = 'ward_risk' AND step_number = 7"
 
@@ -29,7 +30,8 @@ EXPORT_LATEST_RESULTS = f"""
 """
 
 EXPORT_STEP_JSON_LINES = f"""
-    SELECT job_id, concat('ward_risk__8__', job_id, '.json') AS export_name, coalesce(document::VARCHAR, 'null') AS payload
+    SELECT job_id, concat('ward_risk__8__', job_id, '.json') AS export_name,
+           coalesce(document::VARCHAR, 'null') AS payload
     FROM {SAVED_RECORDS} WHERE flow_name = 'ward_risk' AND step_number = 8
 """
 
@@ -51,7 +53,8 @@ ARCHIVE_FINISHED_STEPS = f"""
     WITH afterwards AS (
         SELECT 'live' AS place, * FROM step_records ANTI JOIN {_DUE_RUNS} USING (step_run_id)
         UNION ALL BY NAME SELECT 'archive' AS place, * FROM archived_records
-        UNION ALL BY NAME SELECT 'archive' AS place, * FROM {_NOT_YET_ARCHIVED} SEMI JOIN {_DUE_RUNS} USING (step_run_id))
+        UNION ALL BY NAME
+        SELECT 'archive' AS place, * FROM {_NOT_YET_ARCHIVED} SEMI JOIN {_DUE_RUNS} USING (step_run_id))
     SELECT place, record_id, step_run_id, common_id, payload, meta, created_at,
            is_archived OR step_number IS NOT NULL AS is_archived, is_deleted OR step_number IS NOT NULL AS is_deleted
     FROM afterwards LEFT JOIN step_runs USING (step_run_id) LEFT JOIN {_DUE_RUNS} USING (step_run_id)
@@ -78,7 +81,8 @@ RESUME_STOPPED_RUN = f"""
         SELECT job_id, common_id, {strings_in("json_extract(document, '$.dx_list[*].code')")} AS codes
         FROM finished WHERE step_number = 3 AND json_type(document, '$.dx_list') = 'ARRAY')
     SELECT job_id, common_id,
-           1 / (1 + exp(2.5 - 0.25 * ('Q47' IN codes)::DOUBLE - 1.25 * list_has_any(codes, ['N10', 'N11'])::DOUBLE)) AS score
+           1 / (1 + exp(2.5 - 0.25 * ('Q47' IN codes)::DOUBLE
+                            - 1.25 * list_has_any(codes, ['N10', 'N11'])::DOUBLE)) AS score
     FROM finished JOIN nested USING (job_id, common_id) ANTI JOIN scored_jobs USING (job_id) WHERE step_number = 1
 """
 
@@ -113,7 +117,8 @@ DIFF_SCORES_BETWEEN_RUNS = f"""
                max(score) FILTER (scores.job_id = jobs.job_id) AS new_score
         FROM jobs JOIN scores ON scores.job_id IN (jobs.job_id, previous_job_id) GROUP BY ALL)
     SELECT job_id, common_id, previous_job_id,
-           CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'removed' ELSE 'changed' END AS change_kind,
+           CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'removed' ELSE 'changed' END
+               AS change_kind,
            old_score, new_score
     FROM compared WHERE old_score IS DISTINCT FROM new_score
 """
@@ -137,7 +142,8 @@ TRACE_MERGE_LINEAGE = f"""
         FROM {_ALL_RECORDS} LEFT JOIN step_runs USING (step_run_id) LEFT JOIN flow_steps USING (step_id)),
     pointers AS (
         SELECT record_id, place, unnest([try_cast(e AS BIGINT) FOR e IN
-            CASE WHEN json_valid(meta) THEN json_extract(meta, '$[*]') END IF json_type(e) IN ('BIGINT', 'UBIGINT')]) AS target
+            CASE WHEN json_valid(meta) THEN json_extract(meta, '$[*]') END
+            IF json_type(e) IN ('BIGINT', 'UBIGINT')]) AS target
         FROM known WHERE is_merge),
     ways AS (
         SELECT record_id, target, [record_id] AS passed FROM pointers WHERE place = 'live'

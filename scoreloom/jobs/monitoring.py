@@ -151,7 +151,9 @@ def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
             F.count("*").alias("record_count"),
             F.percentile_approx("score", shares, _QUANTILE_ACCURACY).alias("threshold"),
         )
-        .select("period", "record_count", F.inline(F.arrays_zip(F.lit(list(ALERT_PERCENTILES)).alias("pct"), "threshold")))
+        .select(
+            "period", "record_count", F.inline(F.arrays_zip(F.lit(list(ALERT_PERCENTILES)).alias("pct"), "threshold"))
+        )
         .select("period", "pct", "record_count", "threshold")
     )
 

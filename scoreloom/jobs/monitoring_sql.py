@@ -26,7 +26,8 @@ OBSERVED_EXPECTED_BY_GROUP = f"""
 CALIBRATION_BY_DECILE = f"""
     SELECT decile, count(*) AS record_count, count(*) FILTER (died) AS observed, sum(probability) AS expected,
            min(probability) AS min_score, max(probability) AS max_score
-    FROM (SELECT *, (10 * (row_number() OVER (ORDER BY round(z, 6), feature_id) - 1) // count(*) OVER () + 1)::INT AS decile
+    FROM (SELECT *, (10 * (row_number() OVER (ORDER BY round(z, 6), feature_id) - 1)
+                     // count(*) OVER () + 1)::INT AS decile
           FROM {predicted("mortality")} JOIN {KNOWN_DEATHS} USING (eid))
     GROUP BY decile
 """
@@ -60,7 +61,8 @@ TERM_CONTRIBUTION_SUMMARY = f"""
                row_number() OVER (PARTITION BY feature_id ORDER BY coefficient * value DESC, term) AS place
         FROM {MEASUREMENTS} JOIN {terms("mortality")} USING (term) SEMI JOIN scored USING (feature_id))
     SELECT term, count(place) AS present_count, (SELECT count(*) FROM scored) - count(place) AS absent_count,
-           avg(abs(contribution)) AS mean_abs_contribution, count(*) FILTER (place = 1 AND contribution > 0) AS lead_count
+           avg(abs(contribution)) AS mean_abs_contribution,
+           count(*) FILTER (place = 1 AND contribution > 0) AS lead_count
     FROM {terms("mortality")} LEFT JOIN parts USING (term) WHERE term <> 'intercept' GROUP BY term
 """
 
@@ -72,7 +74,8 @@ SCORE_DRIFT_BY_MONTH = f"""
     shares AS (
         SELECT recorded_month, b, count(*) AS record_count, avg(probability) AS mean_score,
                (count(*) FILTER (bin = b) + 0.5) / (count(*) + 3) AS share,
-               (SELECT (count(*) FILTER (bin = b) + 0.5) / (count(*) + 3) FROM scored WHERE recorded_month < '2023') AS base
+               (SELECT (count(*) FILTER (bin = b) + 0.5) / (count(*) + 3)
+                FROM scored WHERE recorded_month < '2023') AS base
         FROM scored, range(6) bins(b) GROUP BY recorded_month, b)
     SELECT recorded_month, record_count, avg(mean_score) AS mean_score,
            sum((share - base) * ln(share / base)) AS stability_index

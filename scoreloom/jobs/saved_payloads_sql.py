@@ -30,7 +30,9 @@ MAP_SAVED_CODES = f"""
                MAP {{'N10': '"kidney"', 'N11': '["kidney","chronic"]', 'Q47': '"common"'}} AS rules
         FROM (SELECT *, document -> '$.dx_list' AS listed FROM {SAVED_RECORDS})
         WHERE flow_name = 'ward_risk' AND step_number = 4 AND json_type(listed) <> 'NULL')
-    SELECT record_id, common_id, '{{"flags":' || {list_text("[trim(rules[c], '[]') FOR c IN codes]")} || '}}' AS payload,
+    SELECT record_id, common_id, '{{"flags":' || {
+        list_text("[trim(rules[c], '[]') FOR c IN codes]")
+    } || '}}' AS payload,
            {list_text("['{' || to_json(c) || ':' || rules[c] || '}' FOR c IN codes]")} AS meta
     FROM hits
 """
@@ -44,7 +46,8 @@ RESCORE_SAVED_INDICATORS = f"""
                             - 1.6 * ('grp_g' IN names)::DOUBLE)) AS score,
            CASE WHEN names IS NOT NULL THEN [t FOR t IN ['grp_g', 'grp_a', 'grp_b'] IF t IN names] || ['intercept'] END
                AS included,
-           CASE WHEN names IS NOT NULL THEN [t FOR t IN ['grp_g', 'grp_a', 'grp_b'] IF t NOT IN names] END AS not_included
+           CASE WHEN names IS NOT NULL THEN [t FOR t IN ['grp_g', 'grp_a', 'grp_b'] IF t NOT IN names] END
+               AS not_included
     FROM flags
 """
 
@@ -105,7 +108,8 @@ MAP_CODES_DEEP_PATH = f"""
         SELECT record_id, common_id, document -> '$.claim.lines' AS lines FROM {CLINIC_MESSAGES}
         WHERE json_type(lines) <> 'NULL'),
     listed AS (
-        SELECT record_id, {strings_in(f"[json_extract(e, '$.code') FOR e IN {_as_list('lines')}]")} AS codes FROM claims),
+        SELECT record_id, {strings_in(f"[json_extract(e, '$.code') FOR e IN {_as_list('lines')}]")} AS codes
+        FROM claims),
     hits AS (
         SELECT record_id, flatten(list(given ORDER BY place)) AS given
         FROM (SELECT record_id, unnest(codes) AS code, generate_subscripts(codes, 1) AS place FROM listed)

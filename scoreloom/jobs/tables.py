@@ -31,7 +31,9 @@ SCHEMAS = {
     "feature_records": "feature_id bigint, eid bigint, features string, recorded_at timestamp_ntz",
     "outcomes": "eid bigint, died boolean, total_cost double",
     "code_rules": "dict_name string, code string, rule_json string",
-    "scoring_models": "model_name string, model_type string, coefficients string, correction_factor double, pmml string",
+    "scoring_models": (
+        "model_name string, model_type string, coefficients string, correction_factor double, pmml string"
+    ),
     "flow_steps": (
         "step_id bigint, flow_name string, step_number int, step_name string, step_class string, "
         "params string, description string"

@@ -31,7 +31,9 @@ MODEL_FILE = "model.json"
 REPORT_FILE = "report.json"
 
 
-def fit_logistic_model(spark: SparkSession, folder: str, output: str | None = None, penalty: float = 0.0005) -> DataFrame:
+def fit_logistic_model(
+    spark: SparkSession, folder: str, output: str | None = None, penalty: float = 0.0005
+) -> DataFrame:
     """Fit a mortality model on the encounters' conditions. There is none unless some died and some did not."""
     training = TrainingSet.of(_mortality_examples(Tables(spark, folder)))
     if not training.has_both_outcomes():
@@ -41,7 +43,9 @@ def fit_logistic_model(spark: SparkSession, folder: str, output: str | None = No
     return _term_table(spark, training, fit.coefficients)
 
 
-def fit_log_cost_model(spark: SparkSession, folder: str, output: str | None = None, penalty: float = 0.001) -> DataFrame:
+def fit_log_cost_model(
+    spark: SparkSession, folder: str, output: str | None = None, penalty: float = 0.001
+) -> DataFrame:
     """Fit a model of the logarithm of the cost on the encounters' conditions.
 
     Taken back to the scale of costs, such a model predicts too little. The correction factor makes up for it: it
@@ -49,14 +53,18 @@ def fit_log_cost_model(spark: SparkSession, folder: str, output: str | None = No
     """
     tables = Tables(spark, folder)
     costs = tables.read("outcomes").where("total_cost > 0 AND total_cost < double('inf')")
-    examples = materialize(condition_labels(tables).join(costs, "eid").select("labels", F.ln("total_cost").alias("response")))
+    examples = materialize(
+        condition_labels(tables).join(costs, "eid").select("labels", F.ln("total_cost").alias("response"))
+    )
     training = TrainingSet.of(examples)
     coefficients, factor = {}, None
     if training.totals().examples:
         coefficients = training.fit(SQUARED_ERROR, [Candidate(penalty)])[0].coefficients
         residual = F.col("response") - RegressionModel(coefficients).predictor(LabelFeatures("labels"))
         factor = examples.agg(F.avg(F.exp(residual))).first()[0]
-        _save_model(spark, output, "Log-linear regression", RegressionModel(coefficients, exponential, factor).parameters())
+        _save_model(
+            spark, output, "Log-linear regression", RegressionModel(coefficients, exponential, factor).parameters()
+        )
     return _term_table(spark, training, coefficients).withColumn("correction_factor", F.lit(factor).cast("double"))
 
 
@@ -93,7 +101,9 @@ def fit_challenger_model(spark: SparkSession, folder: str, output: str | None =
     output = output or new_folder(spark, "challenger")
     judged = with_deaths(mortality_scores(tables), tables)
     examples = materialize(
-        judged.selectExpr("feature_id", "died", "score AS fixed_score", "features AS data", f"eid % {FOLDS} = 0 AS held_out")
+        judged.selectExpr(
+            "feature_id", "died", "score AS fixed_score", "features AS data", f"eid % {FOLDS} = 0 AS held_out"
+        )
     )
     forest = train_forest(examples.where("NOT held_out"), "data", "died", files.resolve(output, "forest"))
     _save_model(spark, output, "Spark ML classifier", forest.parameters())
@@ -103,8 +113,12 @@ def fit_challenger_model(spark: SparkSession, folder: str, output: str | None =
         scored.selectExpr("feature_id", "died", "fixed_score", "score AS challenger_score"),
         files.resolve(output, "held_out"),
     )
-    both = held_out.unpivot("died", ["fixed_score", "challenger_score"], "model", "score").withColumn("risk", F.col("score"))
-    _report(spark, output, {f"{row.model}_auc": row.auc for row in discrimination(both, "model", "risk", "died").collect()})
+    both = held_out.unpivot(
+        "died", ["fixed_score", "challenger_score"], "model", "score"
+    ).withColumn("risk", F.col("score"))
+    _report(
+        spark, output, {f"{row.model}_auc": row.auc for row in discrimination(both, "model", "risk", "died").collect()}
+    )
     return held_out
 
 

@@ -216,12 +216,14 @@ class PmmlModel(Model):
     def _table(self, table: Element, scope: Scope) -> str:
         def value(predictor: Element) -> str:
             name, exponent = predictor.get("name"), float(predictor.get("exponent", 1))
-            builders = {
-                "NumericPredictor": lambda: scope(name) if exponent == 1 else f"pow({scope(name)}, {exponent}D)",
-                "CategoricalPredictor": lambda: f"double({scope(name)} <=> {self._constant(name, predictor.get('value'))})",
-                "PredictorTerm": lambda: " * ".join(scope(factor.get("field")) for factor in predictor),
-            }
-            return _choose(builders, predictor.tag, "predictor")()
+            match predictor.tag:
+                case "NumericPredictor":
+                    return scope(name) if exponent == 1 else f"pow({scope(name)}, {sql_number(exponent)})"
+                case "CategoricalPredictor":
+                    return f"double({scope(name)} <=> {self._constant(name, predictor.get('value'))})"
+                case "PredictorTerm":
+                    return " * ".join(scope(factor.get("field")) for factor in predictor)
+            raise UnsupportedPmml(f"unsupported predictor {predictor.tag!r}")
 
         terms = [f"{sql_number(predictor.get('coefficient'))} * {value(predictor)}" for predictor in table]
         return sql_sum([sql_number(table.get("intercept", 0)), *terms])

@@ -109,7 +109,9 @@ def _in_common_type(frame: DataFrame, inputs: Sequence[DataFrame], name: str) ->
     if (struct := common_struct(dtypes)) is None:
         return payload.variant()
     fields = [
-        (payload.value.getField(f.name) if f.name in payload.dtype.names else F.lit(None).cast(f.dataType)).alias(f.name)
+        (
+            payload.value.getField(f.name) if f.name in payload.dtype.names else F.lit(None).cast(f.dataType)
+        ).alias(f.name)
         for f in struct
     ]
     return F.when(payload.value.isNotNull(), F.struct(*fields))

@@ -21,7 +21,9 @@ def try_score(records: DataFrame, model: Model, model_name: str) -> DataFrame:
     """
     judged = model.evaluate(records)
     payload, details = Payload.of(judged), Payload.of(judged, "details")
-    tag = Payload(F.struct(F.lit(model_name).alias(MODEL_NAME_KEY)), StructType([StructField(MODEL_NAME_KEY, StringType())]))
+    tag = Payload(
+        F.struct(F.lit(model_name).alias(MODEL_NAME_KEY)), StructType([StructField(MODEL_NAME_KEY, StringType())])
+    )
     is_scored = F.col("problem").isNull()
 
     if isinstance(details.dtype, StructType):
@@ -30,7 +32,9 @@ def try_score(records: DataFrame, model: Model, model_name: str) -> DataFrame:
     else:
         as_object = variants.bind(
             details.variant(),
-            lambda value: F.when(variants.is_object(value), value).otherwise(Payload(value).wrapped("details").variant()),
+            lambda value: F.when(variants.is_object(value), value).otherwise(
+                Payload(value).wrapped("details").variant()
+            ),
         )
         meta = F.coalesce(Payload(as_object).overlaid_with(tag).value, tag.variant())
 

@@ -85,7 +85,9 @@ def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Seq
         .sample(share, seed=0)
         .groupBy(no_keys.label.alias("label"))
         .agg(F.expr("count_if(_is_left) AS on_left"), F.expr("count_if(NOT _is_left) AS on_right"))
-        .selectExpr("label", "on_left >= on_right AS is_left", f"greatest(on_left, on_right, {pairs}) / {share}D AS size")
+        .selectExpr(
+            "label", "on_left >= on_right AS is_left", f"greatest(on_left, on_right, {pairs}) / {share}D AS size"
+        )
         .where(f"size >= {threshold}")
         .orderBy(F.desc("size"))
         .limit(MAX_HOT_KEYS)

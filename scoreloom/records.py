@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.frames import column
+from scoreloom.functions.payloads import Payload
 
 RECORD_COLUMNS = ("common_id", "data", "meta", "seq")
 
@@ -56,6 +57,14 @@ def loaded(rows: DataFrame, key: Column, payload: Column) -> DataFrame:
     )
 
 
+def as_saved(records: DataFrame) -> list[Column]:
+    """The columns `payload` and `meta` as tables hold them: as JSON text."""
+    return [
+        Payload.of(records, "data").json_as_stored().alias("payload"),
+        Payload.of(records, "meta").json_as_stored().alias("meta"),
+    ]
+
+
 def has_key() -> Column:
     """True for records whose key is neither null nor empty."""
     return F.expr("common_id IS NOT NULL AND common_id <> ''")

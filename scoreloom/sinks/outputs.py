@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from scoreloom import files
-from scoreloom.functions.payloads import Payload
-from scoreloom.records import has_key
+from scoreloom.records import as_saved, has_key
 
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-\d+-.*|_SUCCESS(\.crc)?|_temporary|spark-staging-.*)")
 
@@ -41,8 +40,8 @@ def write_partitions(frame: DataFrame, path: str, partition_by: Sequence[str]) -
 
 def quarantine_keyless(records: DataFrame, path: str) -> DataFrame:
     """Set aside the records whose key is null or empty, which no merge could place, and return the others."""
-    texts = [Payload.of(records).json().alias("payload"), Payload.of(records, "meta").json().alias("meta")]
-    write_table(records.where(~has_key()).select("common_id", *texts, F.lit("no key").alias("problem")), path)
+    keyless = records.where(~has_key())
+    write_table(keyless.select("common_id", *as_saved(records), F.lit("no key").alias("problem")), path)
     return records.where(has_key())
 
 

@@ -92,7 +92,9 @@ class SparkConnection(Connection):
         # A limit is applied once per distinct key, before repeated keys multiply the rows.
         keys = inputs.select("_key").distinct() if limit else inputs
         bound = _bind(_as_template(body), "_keys._key")
-        found = self._run(spark, f"SELECT _keys.*, found.* FROM {{keys}} AS _keys, LATERAL ({bound}\n) AS found", keys=keys)
+        found = self._run(
+            spark, f"SELECT _keys.*, found.* FROM {{keys}} AS _keys, LATERAL ({bound}\n) AS found", keys=keys
+        )
         names = found.columns[len(keys.columns) :]
 
         # The fingerprint breaks ties, so that a retried task picks and orders the same rows.
@@ -100,7 +102,9 @@ class SparkConnection(Connection):
         order = _as_template(f"{order}, _fingerprint" if order else "_fingerprint")
         if limit:
             ranked = f"SELECT *, row_number() OVER (PARTITION BY _key ORDER BY {order}) AS _rank FROM {{found}}"
-            found = lookup(inputs, spark.sql(ranked, found=found).where(f"_rank <= {limit}"), ["_key"], "inner", "_input")
+            found = lookup(
+                inputs, spark.sql(ranked, found=found).where(f"_rank <= {limit}"), ["_key"], "inner", "_input"
+            )
         rows = spark.sql(f"SELECT * FROM {{found}} ORDER BY _input, {order}", found=found)
         return _numbered_records(rows, F.col("_key"), names, self.normalize)
 

@@ -52,5 +52,7 @@ def trace_sources(store: StoreReader) -> DataFrame:
     return (
         store.with_run_columns(located, "step_number", "step_class")
         .where(~F.col("step_class").eqNullSafe(MERGE_CLASS))
-        .selectExpr("record_id", "source_id", "hops", "coalesce(place, 'missing') AS place", "step_number AS source_step")
+        .selectExpr(
+            "record_id", "source_id", "hops", "coalesce(place, 'missing') AS place", "step_number AS source_step"
+        )
     )

@@ -108,7 +108,9 @@ class TableStore(StoreReader):
         times_as_text = {name: F.col(name).cast("string") for name in ("started_at", "ended_at")}
         self.steps = {step.step_id: step for step in _entries(flow_steps, Step)}
         self.runs = {run.step_run_id: run for run in _entries(step_runs.withColumns(times_as_text), StepRun)}
-        self._tables = {LIVE: live, ARCHIVE: local_frame(self.spark, [], ARCHIVE_SCHEMA) if archived is None else archived}
+        self._tables = {
+            LIVE: live, ARCHIVE: local_frame(self.spark, [], ARCHIVE_SCHEMA) if archived is None else archived
+        }
 
     def table(self, place: str, runs: Sequence[StepRun] | None = None) -> DataFrame:
         return only_runs(self._tables[place], runs)

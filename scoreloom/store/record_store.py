@@ -24,8 +24,8 @@ from pyspark.sql.types import LongType, StructType, VariantType
 
 from scoreloom import files
 from scoreloom.frames import collect_bounded, concurrently, local_frame, union_all
-from scoreloom.functions.payloads import Payload
 from scoreloom.operators.numbering import ROW_BITS
+from scoreloom.records import as_saved
 from scoreloom.store.entries import (
     ARCHIVE,
     ARCHIVE_SCHEMA,
@@ -272,5 +272,4 @@ def _storable(records: DataFrame, name: str) -> Column:
 
 
 def _as_text_rows(rows: DataFrame) -> DataFrame:
-    payload, meta = Payload.of(rows).json_as_stored().alias("payload"), Payload.of(rows, "meta").json_as_stored().alias("meta")
-    return rows.select("record_id", "step_run_id", "common_id", payload, meta, "created_at")
+    return rows.select("record_id", "step_run_id", "common_id", *as_saved(rows), "created_at")

@@ -19,6 +19,7 @@ FIXED_TABLES = ("code_rules", "scoring_models", "flow_steps", "step_runs")
 EIDS = [7, -3, 0, 9, 10, 15, 5_000_000_000, 21, 22, 23, 24, None]
 CODES = ["N10", "N11", "n10", "Q47", "Q47 ", "q.47", "", None, "250", "Ä1", 'a,"b"', "two\nlines", "OLD", "L1", "SELF"]
 DATES = ["2022-01-01", "2023-01-01", "2022-01-02", "2023-01-02", "2022-06-04", "2023-02-30", "2022-1-5", "", None]
+COSTS = [0.0, -1.0, None, float("inf"), float("nan"), 900.0, 4e4, 7e3]
 TIMES = [None, datetime(2022, 3, 13, 2, 30), datetime(2022, 12, 31, 23, 59, 59, 120000), datetime(2023, 7, 1)]
 
 RULES = {
@@ -33,8 +34,12 @@ RULES = {
         "L1": "[",
     },
     "conditions_next": {"N10": '"kidney_acute"', "N11": '"kidney_failure"', "n10": '"liver_acute"'},
-    "mixed": {"N10": '""', "N11": '[["a"],null,1.5]', "Q47": '{"b":"é"}', "": "[]", "250": '"x"', "L1": "{", "OLD": "true"},
-    "categories": {"N10": '{"category":"a"}', "N11": '[{"category":"b"},"a",{"category":1},{"category":"c"}]', "": '"a"'},
+    "mixed": {
+        "N10": '""', "N11": '[["a"],null,1.5]', "Q47": '{"b":"é"}', "": "[]", "250": '"x"', "L1": "{", "OLD": "true"
+    },
+    "categories": {
+        "N10": '{"category":"a"}', "N11": '[{"category":"b"},"a",{"category":1},{"category":"c"}]', "": '"a"'
+    },
     "systems": {"a": '["gut",2,"skin"]', "b": '"bone"'},
     "replaced_by": {
         "OLD": '"v0"',
@@ -160,7 +165,10 @@ def _clinical_rows(draw: random.Random) -> dict[str, list[tuple]]:
             for line_id in ids(60)
         ],
         "diagnoses": [
-            (line_id, *one_of_each([*child_eids, *range(30, 40)], [1, 1, 2, None], ["1", "1", "0", " 1", None], CODES, TIMES))
+            (
+                line_id,
+                *one_of_each([*child_eids, *range(30, 40)], [1, 1, 2, None], ["1", "1", "0", " 1", None], CODES, TIMES),
+            )
             for line_id in ids(150)
         ],
         "lab_results": labs + labs[:1] * 20 + labs[5:9],
@@ -169,8 +177,7 @@ def _clinical_rows(draw: random.Random) -> dict[str, list[tuple]]:
             for feature_id, features in zip(ids(80), FEATURES * 4)
         ],
         "outcomes": [
-            (eid, *one_of_each([True, False, False, None], [0.0, -1.0, None, float("inf"), float("nan"), 900.0, 4e4, 7e3]))
-            for eid in [*EIDS[:-2], *range(30, 45), 405]
+            (eid, *one_of_each([True, False, False, None], COSTS)) for eid in [*EIDS[:-2], *range(30, 45), 405]
         ],
     }
 
@@ -186,10 +193,13 @@ def _store_rows(draw: random.Random, steps: list[dict], runs: list[dict]) -> dic
         pointers = compact_json([draw.randrange(1200), None, draw.randrange(1200), "7", 7.5])
         meta = pointers if step.get("step_class") == "Merge" and draw.random() < 0.9 else draw.choice(METAS)
         payload = draw.choice(NESTED_PAYLOADS if is_nested else PAYLOADS)
-        return next(record_ids), run["step_run_id"], draw.choice(["1", "1", "1 ", "2", "", None]), payload, meta, draw.choice(TIMES)
+        return next(record_ids), run["step_run_id"], draw.choice(
+            ["1", "1", "1 ", "2", "", None]
+        ), payload, meta, draw.choice(TIMES)
 
     def count(run: dict) -> int:
-        return 30 if step_of.get(run["step_id"], {}).get("step_class") == "Transform with function" else draw.randrange(8)
+        is_schemaless = step_of.get(run["step_id"], {}).get("step_class") == "Transform with function"
+        return 30 if is_schemaless else draw.randrange(8)
 
     live = [record(run) for run in [*runs, {"step_run_id": 901, "step_id": None}] for _ in range(count(run))]
     archived = [record(run) for run in runs for _ in range(draw.randrange(4))] + live[::9]
@@ -198,7 +208,9 @@ def _store_rows(draw: random.Random, steps: list[dict], runs: list[dict]) -> dic
             tuple({**step, "params": None}.values()) if step["step_class"] == "Score" else tuple(step.values())
             for step in steps
         ],
-        "step_runs": [tuple({**run, "is_deleted": None}.values() if run["step_run_id"] % 9 == 0 else run.values()) for run in runs],
+        "step_runs": [
+            tuple({**run, "is_deleted": None}.values() if run["step_run_id"] % 9 == 0 else run.values()) for run in runs
+        ],
         "step_records": live,
         "archived_records": [(*row, draw.choice(TIMES)) for row in archived],
     }

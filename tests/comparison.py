@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import ModuleType
 from typing import Any
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from scoreloom.jobs.tables import SCHEMAS
 
 
-def jobs_with_sql(*modules: tuple[ModuleType, ModuleType]) -> list:
-    """Test parameters for each job that has a statement of its name, in capitals, in the module beside it."""
-    return [
-        pytest.param(job, getattr(statements, name.upper()), id=name)
-        for jobs, statements in modules
-        for name, job in vars(jobs).items()
-        if getattr(job, "__module__", None) == jobs.__name__ and hasattr(statements, name.upper()) and name[0] != "_"
-    ]
+def assert_jobs_match_sql(
+    jobs: ModuleType, statements: ModuleType, spark: SparkSession, folder: str, subtests: pytest.Subtests
+) -> None:
+    """Check each job for which `statements` has one of its name in capitals. They run side by side to save time."""
+
+    def check(name: str) -> None:
+        assert_matches_sql(getattr(jobs, name)(spark, folder), folder, getattr(statements, name.upper()))
+
+    defined = [name for name, value in vars(jobs).items() if getattr(value, "__module__", None) == jobs.__name__]
+    names = [name for name in defined if hasattr(statements, name.upper()) and not name.startswith("_")]
+    assert names
+    with ThreadPoolExecutor(4) as pool:
+        checks = {name: pool.submit(check, name) for name in names}
+    for name, outcome in checks.items():
+        with subtests.test(name):
+            outcome.result()
 
 
 def open_tables(folder: str) -> duckdb.DuckDBPyConnection:

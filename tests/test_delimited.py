@@ -31,7 +31,9 @@ def made_up_file(draw, alphabet, delimiter, line_end):
 
 
 @pytest.mark.parametrize(("delimiter", "line_end"), [(",", "\n"), ("|", "\r\n"), ("\t", "\n")])
-@pytest.mark.parametrize("alphabet", ['a "\\\0é', 'a "\\\0é\r\n\n'], ids=["one line per record", "line breaks in cells"])
+@pytest.mark.parametrize(
+    "alphabet", ['a "\\\0é', 'a "\\\0é\r\n\n'], ids=["one line per record", "line breaks in cells"]
+)
 def test_cells_and_row_numbers_survive_any_splitting(spark, tmp_path, alphabet, delimiter, line_end):
     draw = random.Random(3)
     texts = [made_up_file(draw, alphabet, delimiter, line_end) for _ in range(3)]

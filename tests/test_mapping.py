@@ -23,7 +23,9 @@ def dictionary(request, spark, tmp_path):
 @pytest.mark.parametrize("schema", [None, "dx array<struct<code:string>>"])
 def test_rules_give_their_values_in_order_and_are_audited(spark, dictionary, schema):
     codes = ["a", "b", "A", "c", None, "o", "n", "null", 'q"', "a"]
-    mapped = map_codes(records_of(spark, [("k", {"dx": [{"code": c} for c in codes]})], schema), ["dx", "code"], dictionary)
+    mapped = map_codes(
+        records_of(spark, [("k", {"dx": [{"code": c} for c in codes]})], schema), ["dx", "code"], dictionary
+    )
     assert values(mapped) == [["X", "Y", {"k": [1]}, [1], None, "Q", "X", "Y"]]
     assert values(mapped, "meta") == [[{code: RULES[code]} for code in ("a", "c", "o", "n", 'q"', "a")]]
 

@@ -36,11 +36,14 @@ def below(field, value):
 
 def stump(low, high, attributes=""):
     return f"""<TreeModel functionName="regression" {attributes}><Node score="9" defaultChild="low"><True/>
-        <Node id="low" score="{low}">{below("x", 5)}</Node><Node id="high" score="{high}"><True/></Node></Node></TreeModel>"""
+        <Node id="low" score="{low}">{below("x", 5)}</Node>
+        <Node id="high" score="{high}"><True/></Node></Node></TreeModel>"""
 
 
 def ensemble(method, *segments, extra=""):
-    inner = "".join(f'<Segment weight="{weight}">{segment}</Segment>' for weight, segment in enumerate(segments, start=1))
+    inner = "".join(
+        f'<Segment weight="{weight}">{segment}</Segment>' for weight, segment in enumerate(segments, start=1)
+    )
     return f"""<MiningModel functionName="regression">{extra}
         <Segmentation multipleModelMethod="{method}">{inner}</Segmentation></MiningModel>"""
 
@@ -93,12 +96,15 @@ def test_ensembles_use_the_segments_that_apply(spark, method, expected):
 
 
 def test_boosted_trees_chained_into_a_link(spark):
-    output = '<Output><OutputField name="raw"/></Output><Targets><Target rescaleFactor="0.01" rescaleConstant="-1"/></Targets>'
+    output = """<Output><OutputField name="raw"/></Output>
+        <Targets><Target rescaleFactor="0.01" rescaleConstant="-1"/></Targets>"""
     boosted = ensemble("sum", *["<True/>" + stump(1, 2)] * 200, extra=output)
     link = """<RegressionModel functionName="regression" normalizationMethod="logit">
         <LocalTransformations><DerivedField name="half">
-            <Apply function="/"><FieldRef field="raw"/><Constant>2</Constant></Apply></DerivedField></LocalTransformations>
-        <RegressionTable intercept="0"><NumericPredictor name="half" coefficient="1"/></RegressionTable></RegressionModel>"""
+            <Apply function="/"><FieldRef field="raw"/><Constant>2</Constant></Apply>
+        </DerivedField></LocalTransformations>
+        <RegressionTable intercept="0"><NumericPredictor name="half" coefficient="1"/></RegressionTable>
+        </RegressionModel>"""
     model = ensemble("modelChain", "<True/>" + boosted, "<True/>" + link)
     assert scores(spark, model, [{"x": 0}, {"x": 8}]) == pytest.approx([sigmoid(0.5), sigmoid(1.5)])
 
@@ -138,4 +144,6 @@ def test_the_stored_tree_is_scored_along_with_the_regressions(spark, small_table
             WHEN try_cast(features ->> 'pulse_excess' AS DOUBLE) > 20 THEN 0.27
             WHEN try_cast(features ->> 'emergency' AS DOUBLE) = 0 THEN 0.06 ELSE 0.11 END
         FROM feature_records"""
-    assert_matches_sql(score_pmml_any_model(spark, small_tables), small_tables, f"{SCORE_PMML_REGRESSION} UNION ALL {tree}")
+    assert_matches_sql(
+        score_pmml_any_model(spark, small_tables), small_tables, f"{SCORE_PMML_REGRESSION} UNION ALL {tree}"
+    )

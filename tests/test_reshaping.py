@@ -85,7 +85,9 @@ def test_a_plain_python_function_as_transform(spark):
 @pytest.mark.parametrize("schema", [None, "dx array<struct<code:string,poa:string>>"])
 def test_lower_casing_touches_only_codes(spark, schema):
     records = records_of(spark, [("k", {"dx": [{"code": "ÄN10 ", "poa": "Y"}, {"poa": "N"}, None]})], schema)
-    assert values(apply_transform(records, lower_case_codes)) == [{"dx": [{"code": "än10 ", "poa": "Y"}, {"poa": "N"}, None]}]
+    assert values(apply_transform(records, lower_case_codes)) == [
+        {"dx": [{"code": "än10 ", "poa": "Y"}, {"poa": "N"}, None]}
+    ]
 
 
 def test_a_list_summary_sees_a_hot_key_in_order(spark, strained):

@@ -63,7 +63,9 @@ def test_salting_changes_no_join_result(spark, strained, how):
     right = side("b", [*"RRRRRRBBBBLZZZZ", None, None, *"pqrstuvw"])
     left_hot, right_hot = find_hot_sides(left, right, ["k", "job"])
     assert left_hot and right_hot
-    salted = salted_join(left, right, ["k", "job"], how, left_id="a", left_hot=left_hot, right_id="b", right_hot=right_hot)
+    salted = salted_join(
+        left, right, ["k", "job"], how, left_id="a", left_hot=left_hot, right_id="b", right_hot=right_hot
+    )
     assert Counter(salted.collect()) == Counter(left.join(right, ["k", "job"], how).collect())
 
 
@@ -124,7 +126,9 @@ def test_a_step_is_chosen_in_the_scan(spark, small_tables):
 
 
 def test_losers_are_dropped_before_the_shuffle(spark, small_tables):
-    assert re.search(r"WindowGroupLimit \[group_code.*20, Partial", plan_of(conditions.high_risk_worklist(spark, small_tables)))
+    assert re.search(
+        r"WindowGroupLimit \[group_code.*20, Partial", plan_of(conditions.high_risk_worklist(spark, small_tables))
+    )
 
 
 def test_metas_are_not_collected_unless_read(spark):

@@ -66,7 +66,9 @@ def test_extreme_values_saturate(spark):
 @pytest.mark.parametrize("width", [MAX_DENSE_FEATURES, 3000])
 def test_wide_models(spark, width):
     coefficients = {f"f{index}": index for index in range(width)}
-    assert values(scores(spark, [{"f3": 2, "f100": 1, "g": "x"}], "Linear regression", coefficients)) == [{"score": 106}]
+    assert values(
+        scores(spark, [{"f3": 2, "f100": 1, "g": "x"}], "Linear regression", coefficients)
+    ) == [{"score": 106}]
 
 
 def test_nothing_is_converted_to_a_number(spark):

@@ -49,7 +49,9 @@ def test_each_file_is_a_sorted_indented_array_and_reads_back(spark, tmp_path):
 
 def test_typed_payloads_get_sorted_keys_and_no_null_fields(spark, tmp_path):
     schema = "b array<struct<y:int,x:int>>, a map<string,int>, gone string"
-    write_json_lines(records_of(spark, [("k", {"b": [{"y": 1, "x": 2}], "a": {"q": 1, "P": 2}})], schema), str(tmp_path))
+    write_json_lines(
+        records_of(spark, [("k", {"b": [{"y": 1, "x": 2}], "a": {"q": 1, "P": 2}})], schema), str(tmp_path)
+    )
     assert spark.read.text(str(tmp_path)).first().value == '{"a":{"P":2,"q":1},"b":[{"x":2,"y":1}]}'
 
 

@@ -62,7 +62,9 @@ def test_the_step_table_replaces_one_job_and_reads_the_newest_by_default(spark,
     save_step_records(spark, small_tables, str(tmp_path))
     table = StepTable(spark, str(tmp_path / "steps"))
     total, newest = table.read().count(), table.read_step("ward_risk", 1).collect()
-    assert {row.job_id for row in newest} == {max(run.job_id for run in Tables(spark, small_tables).store().find_runs("ward_risk"))}
+    assert {row.job_id for row in newest} == {
+        max(run.job_id for run in Tables(spark, small_tables).store().find_runs("ward_risk"))
+    }
 
     table.save(spark.createDataFrame(newest[:1], table.read().schema))
     assert table.read_step("ward_risk", 1, newest[0].job_id).collect() == newest[:1]
@@ -88,7 +90,9 @@ def test_encounter_deliveries_may_be_cut_anywhere_and_repeated(spark, awkward_ta
 
 def test_repeating_a_delivery_of_diagnoses_changes_no_score(spark, awkward_tables, tmp_path):
     tables = Tables(spark, awkward_tables)
-    arguments = (tables.read("diagnoses"), tables.dictionary("conditions"), tables.model("condition_risk"), str(tmp_path))
+    arguments = (
+        tables.read("diagnoses"), tables.dictionary("conditions"), tables.model("condition_risk"), str(tmp_path)
+    )
     first, again = (sorted(apply_diagnosis_delivery(*arguments).collect()) for _ in range(2))
     assert [row[:3] for row in again] == [row[:3] for row in first]
     assert ({row.change_kind for row in first}, {row.change_kind for row in again}) == ({"inserted"}, {"unchanged"})

@@ -76,12 +76,16 @@ def test_loading_drops_resent_rows(spark, run_with_a_crash, tmp_path):
 
 
 def test_condition_scores_accumulate(run_with_a_crash, dictionary):
-    rows = run_with_a_crash(lambda feed, home: keep_condition_scores(feed, dictionary, MODEL, home), diagnoses=DIAGNOSES)
+    rows = run_with_a_crash(
+        lambda feed, home: keep_condition_scores(feed, dictionary, MODEL, home), diagnoses=DIAGNOSES
+    )
     assert rows == [(1, 5, ["down", "more", "up"], -889), (2, 2, [], 1), (3, 2, ["more", "up"], 111)]
 
 
 def test_an_alert_is_raised_once_and_never_withdrawn(run_with_a_crash, dictionary):
-    rows = run_with_a_crash(lambda feed, home: raise_risk_alerts(feed, dictionary, MODEL, 111, home), diagnoses=DIAGNOSES)
+    rows = run_with_a_crash(
+        lambda feed, home: raise_risk_alerts(feed, dictionary, MODEL, 111, home), diagnoses=DIAGNOSES
+    )
     assert rows == [(1, 7, "M", 111), (3, 4, "B", 111)]
 
 
@@ -106,4 +110,6 @@ def test_a_late_assessment_never_replaces_a_newer_one(spark, run_with_a_crash, t
     )
     rows = run_with_a_crash(lambda feed, home: keep_current_risk(feed, MODEL, home), feature_records=assessments)
     assert rows == [(1, 1, LATE, 11, 2), (2, 5, EARLY, 31, 2)]
-    assert sorted(row.feature_id for row in spark.read.parquet(str(tmp_path / "home" / "quarantine")).collect()) == [3, 6]
+    assert sorted(
+        row.feature_id for row in spark.read.parquet(str(tmp_path / "home" / "quarantine")).collect()
+    ) == [3, 6]

@@ -117,7 +117,12 @@ def test_recalibration_converges_where_the_fixed_model_is_badly_wrong(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [training.fit_logistic_model, training.fit_log_cost_model, training.recalibrate_model, training.cross_validate_penalty]
+    "job", [
+        training.fit_logistic_model,
+        training.fit_log_cost_model,
+        training.recalibrate_model,
+        training.cross_validate_penalty,
+    ]
 )
 def test_no_examples_give_no_model(spark, empty_tables, job):
     assert job(spark, empty_tables).count() == 0
@@ -132,7 +137,9 @@ def test_the_challenger_comes_close_on_held_out_encounters(spark, medium_tables,
 
     table = result.toPandas()
     areas = {
-        f"{name}_auc": (np.sign(np.subtract.outer(*(table[name][table.died == d].values for d in (True, False)))) + 1).mean() / 2
+        f"{name}_auc": (
+            np.sign(np.subtract.outer(*(table[name][table.died == d].values for d in (True, False)))) + 1
+        ).mean() / 2
         for name in ("fixed_score", "challenger_score")
     }
     assert json.loads((tmp_path / training.REPORT_FILE).read_text()) == pytest.approx(areas)
