@@ -69,7 +69,7 @@ def explain_included_terms(spark: SparkSession, folder: str, model_name: str = "
     """Explain every score by the contribution of each model term that the assessment has, largest first."""
     tables = Tables(spark, folder)
     model = tables.model(model_name)
-    frame, features = assessment_features(tables, model)
+    frame, features = assessment_features(tables)
     return _list_terms(
         frame.where(model.predictor(features).isNotNull()), model.included_terms(features), "contribution"
     )
@@ -79,7 +79,7 @@ def explain_absent_terms(spark: SparkSession, folder: str, model_name: str = "mo
     """For every score, list the model terms that the assessment lacks, largest coefficient first."""
     tables = Tables(spark, folder)
     model = tables.model(model_name)
-    frame, features = assessment_features(tables, model)
+    frame, features = assessment_features(tables)
     return _list_terms(frame.where(model.predictor(features).isNotNull()), model.absent_terms(features), "coefficient")
 
 
@@ -89,7 +89,7 @@ def score_model_panel(
     """Score every assessment with several models in one pass, into a table that is partitioned by model."""
     tables = Tables(spark, folder)
     models = {name: tables.model(name) for name in model_names}
-    frame, features = assessment_features(tables, *models.values())
+    frame, features = assessment_features(tables)
     scores = _one_row_per_model(frame, {name: model.score(features) for name, model in models.items()})
     return write_partitions(scores, files.resolve(output or new_folder(spark, "panel"), "scores"), ["model_name"])
 
@@ -98,7 +98,7 @@ def score_stacked_models(spark: SparkSession, folder: str) -> DataFrame:
     """Feed each assessment's mortality and length-of-stay scores into the escalation model."""
     tables = Tables(spark, folder)
     inputs = {name: tables.model(name) for name in ("mortality", "stay_days")}
-    frame, features = assessment_features(tables, *inputs.values())
+    frame, features = assessment_features(tables)
     scored = frame.withColumns({name: model.score(features) for name, model in inputs.items()})
     stacked, scores = with_features(scored.withColumn("scores", F.struct(*inputs)), "scores", inputs, into="_scores")
     escalation = F.when(F.isnotnull("mortality") & F.isnotnull("stay_days"), tables.model("escalation").score(scores))
@@ -176,8 +176,7 @@ def _score_pmml(tables: Tables, output: str | None, is_wanted: Callable[[PmmlMod
     report = local_frame(tables.spark, left_out, "model_name string, problem string")
     write_table(report, files.resolve(output or new_folder(tables.spark, "pmml"), "unsupported"))
 
-    numeric = [name for model in models.values() for name in model.numeric_fields]
     texts = sorted({name for model in models.values() for name in model.text_fields})
-    frame, features = with_features(tables.read("feature_records"), "features", numeric)
+    frame, features = assessment_features(tables)
     frame = frame.withColumn("texts", text_values(Payload.of(frame, "features"), texts))
     return _one_row_per_model(frame, {name: model.score(features, "texts") for name, model in models.items()})

@@ -11,7 +11,6 @@ from scoreloom.frames import computed_once
 from scoreloom.functions.text import strict_date
 from scoreloom.jobs.tables import Tables
 from scoreloom.models.features import Features, LabelFeatures, with_features
-from scoreloom.models.regression import RegressionModel
 from scoreloom.operators.mapping import distinct_labels
 from scoreloom.operators.picking import newest_per_key
 from scoreloom.operators.skew import find_hot_keys, salted_join
@@ -75,15 +74,15 @@ def known_deaths(tables: Tables) -> DataFrame:
     return tables.read("outcomes").where("died IS NOT NULL").select("eid", "died")
 
 
-def assessment_features(tables: Tables, *models: RegressionModel) -> tuple[DataFrame, Features]:
-    """All assessments, with the features that `models` need parsed once."""
-    return with_features(tables.read("feature_records"), "features", (t for model in models for t in model.weights))
+def assessment_features(tables: Tables) -> tuple[DataFrame, Features]:
+    """All assessments, with their features parsed once for any number of models."""
+    return with_features(tables.read("feature_records"), "features")
 
 
 def mortality_scores(tables: Tables) -> DataFrame:
     """The assessments that the mortality model can score, with its linear predictor `z` and `score`."""
     model = tables.model("mortality")
-    frame, features = assessment_features(tables, model)
+    frame, features = assessment_features(tables)
     predicted = computed_once(frame, "z", model.predictor(features)).drop(features.column).dropna(subset="z")
     return predicted.withColumn("score", model.response(F.col("z")))
 

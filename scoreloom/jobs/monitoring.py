@@ -93,7 +93,7 @@ def term_contribution_summary(spark: SparkSession, folder: str, model_name: str
     """Sum up all explanations: how often each term is present, how far it moves scores and how often it leads."""
     tables = Tables(spark, folder)
     model = RegressionModel(tables.model(model_name).weights)
-    frame, features = assessment_features(tables, model)
+    frame, features = assessment_features(tables)
     # The null entry at the end of every list counts the assessments.
     entries = F.array_append(model.included_terms(features), F.lit(None).cast("struct<term:string,value:double>"))
     per_term, figures = materialize_with_figures(
@@ -195,7 +195,7 @@ def sample_scores_for_review(spark: SparkSession, folder: str, size: int = 100,
 def _both_predictors(tables: Tables) -> DataFrame:
     """All assessments with the linear predictors of the current and the candidate model, under their names."""
     models = {name: tables.model(name) for name in (CURRENT_MODEL, CANDIDATE_MODEL)}
-    frame, features = assessment_features(tables, *models.values())
+    frame, features = assessment_features(tables)
     predictors = F.struct(*(model.predictor(features).alias(name) for name, model in models.items()))
     return computed_once(frame, "predictors", predictors).select("feature_id", "eid", "predictors.*")
 

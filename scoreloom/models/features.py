@@ -7,21 +7,22 @@ exactly those models that need it. The whole vector is null if the payload is no
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, MapType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import MapType, NumericType, StructType
 
 from scoreloom.frames import computed_once
 from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
 
-# Up to this many features get a field each. Beyond it a record lists only those it has.
-MAX_DENSE_FEATURES = 512
-
-_REJECTED = "\0rejected"
+_STRICT_JSON = {
+    "columnNameOfCorruptRecord": "rejected",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
 
 
 def sql_number(value: float) -> str:
@@ -110,46 +111,42 @@ def sql_sum(terms: Sequence[str]) -> str:
 
 
 def with_features(
-    frame: DataFrame, source: str, names: Iterable[str], into: str = "_features"
+    frame: DataFrame, source: str, names: Collection[str] | None = None, into: str = "_features"
 ) -> tuple[DataFrame, Features]:
-    """Read at least the features `names` from the payload column `source` into the new column `into`."""
-    names = tuple(sorted(set(names)))
+    """Read the features in the payload column `source` into the new column `into`; at least `names`, if given."""
     payload = Payload.of(frame, source)
+    if isinstance(payload.dtype, StructType):
+        if fields := tuple(name for name in payload.dtype.names if names is None or name in names):
+            values = [_number_or_nan(payload.member(name)).alias(f"f{index}") for index, name in enumerate(fields)]
+            vector = F.when(payload.value.isNotNull(), F.struct(*values))
+            return frame.withColumn(into, vector), DenseFeatures(into, fields)
 
-    if payload.stored_text is not None and 0 < len(names) <= MAX_DENSE_FEATURES:
-        return _parse_dense(frame, payload, names, into), DenseFeatures(into, names)
-    if isinstance(payload.dtype, StructType) and (fields := tuple(n for n in names if n in payload.dtype.names)):
-        values = [_number_or_nan(payload.member(name)).alias(f"f{index}") for index, name in enumerate(fields)]
-        vector = F.when(payload.value.isNotNull(), F.struct(*values))
-        return frame.withColumn(into, vector), DenseFeatures(into, fields)
-    if isinstance(payload.dtype, MapType) and isinstance(payload.dtype.valueType, NumericType):
-        return computed_once(frame, into, payload.value.cast("map<string,double>")), SparseFeatures(into)
-    return computed_once(frame, into, _all_numbers(payload)), SparseFeatures(into)
+    if payload.stored_text is not None:
+        vector = _parse_numbers(payload)
+    elif isinstance(payload.dtype, MapType) and isinstance(payload.dtype.valueType, NumericType):
+        vector = payload.value.cast("map<string,double>")
+    else:
+        vector = _check_numbers(payload)
+    return computed_once(frame, into, vector), SparseFeatures(into)
 
 
 def _number_or_nan(value: Payload) -> Column:
     return F.when(value.is_filled(), F.coalesce(value.number(), F.lit(float("nan"))))
 
 
-def _all_numbers(payload: Payload) -> Column:
+def _check_numbers(payload: Payload) -> Column:
     return F.transform_values(variants.members(payload.variant()), lambda _, value: _number_or_nan(Payload(value)))
 
 
-def _parse_dense(frame: DataFrame, payload: Payload, names: Sequence[str], into: str) -> DataFrame:
-    """Parse JSON text straight into doubles, and look closer only at the few texts that this rejects."""
+def _parse_numbers(payload: Payload) -> Column:
+    """Parse JSON text straight into doubles, and look closer only at the few texts for which that is not enough."""
     text = payload.stored_text
-    fields = [*(StructField(name, DoubleType()) for name in names), StructField(_REJECTED, StringType())]
-    by_position = f"struct<{''.join(f'f{index}:double,' for index in range(len(names)))}rejected:string>"
-
-    def read(json_text: Column, allow_nan: str) -> Column:
-        options = {
-            "columnNameOfCorruptRecord": _REJECTED,
-            "allowNonNumericNumbers": allow_nan,
-            "allowSingleQuotes": "false",
-        }
-        return F.from_json(json_text, StructType(fields), options).cast(by_position)
-
-    # If the first closing brace ends the text, nothing can follow the object.
-    is_plain = F.col("_quick.rejected").isNull() & (F.instr(text, "}") == F.length(text))
-    vector = F.when(is_plain, F.col("_quick")).otherwise(read(F.to_json(_all_numbers(payload)), allow_nan="true"))
-    return computed_once(frame.withColumn("_quick", read(text, allow_nan="false")), into, vector).drop("_quick")
+    wrapped = F.concat(F.lit('{"numbers":'), text, F.lit("}"))
+
+    def checked(quick: Column) -> Column:
+        is_one_flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+        has_distinct_keys = F.size(F.array_distinct(F.map_keys(quick["numbers"]))) == F.size(quick["numbers"])
+        is_plain = quick["rejected"].isNull() & is_one_flat_object & has_distinct_keys
+        return F.when(is_plain, quick["numbers"]).otherwise(_check_numbers(payload))
+
+    return variants.bind(F.from_json(wrapped, "numbers map<string,double>, rejected string", _STRICT_JSON), checked)

@@ -67,25 +67,22 @@ def train_forest(
     The commonest features are used, with their medians standing in where they are missing. The forest is saved
     at `path`.
     """
-    example_count = examples.count()
-    frame, everything = with_features(examples, source, names=())
+    frame, features = with_features(examples, source)
     common = (
-        frame.select(F.inline(everything.entries()))
+        frame.select(F.inline(features.entries()))
         .where("NOT isnan(value)")
         .groupBy("key")
         .agg(F.count("*").alias("uses"), F.percentile_approx("value", 0.5).alias("median"))
-        .where(F.col("uses") >= MIN_FEATURE_SHARE * example_count)
+        .where(F.col("uses") >= MIN_FEATURE_SHARE * examples.count())
         .orderBy(F.desc("uses"), "key")
         .limit(MAX_FEATURES)
         .collect()
     )
     model = TrainedClassifier(path, [row.key for row in common], [row.median for row in common])
 
-    frame, features = with_features(examples, source, model.features)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    training = frame.select(
-        model.vector(features).alias("features"), F.col(label).cast("double").alias("label", metadata=two_classes)
-    ).persist()
+    outcome = F.col(label).cast("double").alias("label", metadata=two_classes)
+    training = frame.select(model.vector(features).alias("features"), outcome).persist()
     try:
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, minInstancesPerNode=20, impurity="entropy", seed=seed

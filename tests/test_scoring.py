@@ -7,7 +7,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from scoreloom.models.base import python_model
-from scoreloom.models.features import MAX_DENSE_FEATURES
 from scoreloom.models.regression import RegressionModel, regression
 from scoreloom.operators.scoring import score, try_score
 from scoreloom.plugins import Plugins
@@ -63,7 +62,7 @@ def test_extreme_values_saturate(spark):
     assert values(scored) == [{"score": 1.0}, {"score": 0.0}]
 
 
-@pytest.mark.parametrize("width", [MAX_DENSE_FEATURES, 3000])
+@pytest.mark.parametrize("width", [512, 3000])
 def test_wide_models(spark, width):
     coefficients = {f"f{index}": index for index in range(width)}
     assert values(
@@ -80,6 +79,13 @@ def test_nothing_is_converted_to_a_number(spark):
         score(records.limit(1), RegressionModel(COEFFICIENTS), "m").collect()
 
 
+@pytest.mark.parametrize("text", ['{"X":1,"X":1}', 'null,"numbers":{"X":1}', '{"X":1}}', "{'X':1}", '{"X":NaN}'])
+def test_text_that_is_not_one_sound_object_is_not_scored(spark, text):
+    # The texts are broken on purpose.
+    records = records_of(spark, [("k", {})]).withColumn("data", F.lit(text))
+    assert try_score(records, RegressionModel(COEFFICIENTS), "m").first().problem == "the features are no JSON object"
+
+
 def test_coefficients_must_be_numbers():
     with pytest.raises(ValueError, match="'X' is no finite number"):
         RegressionModel({"X": "2"})
