@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 
 from scoreloom.plans.environment import Environment
 from scoreloom.plans.flow import Flow, InvalidFlow
-from scoreloom.plans.runner import SourcesNeeded, resume_job, run_job
+from scoreloom.plans.resuming import SourcesNeeded, resume_job
+from scoreloom.plans.runner import run_job
 from scoreloom.plugins import Plugins
 from scoreloom.session import get_session
 from scoreloom.sources.databases import connection_from_settings
@@ -76,7 +77,8 @@ def _execute(arguments: argparse.Namespace, settings: Settings, store: RecordSto
         case "jobs":
             return [f"{run.job_id}\t{run.flow_name}\t{run.status}" for run in store.flow_runs.values()]
         case "run":
-            job_id = run_job(store, arguments.flows, settings.environment(store.spark), arguments.name)
+            environment = settings.environment(store.spark)
+            job_id = run_job(store, arguments.flows, environment, arguments.name, arguments.side_by_side)
             return [f"Finished job {job_id}"]
         case "resume":
             environment = settings.environment(store.spark)
@@ -113,6 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", "run stored flows as one job")
     run.add_argument("flows", nargs="+")
     run.add_argument("--name", help="a name for the job")
+    run.add_argument("--side-by-side", action="store_true", help="run the flows at the same time, not in turn")
 
     resume = command("resume", "finish a job that stopped")
     resume.add_argument("job", type=int)

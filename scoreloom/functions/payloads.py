@@ -21,6 +21,11 @@ from pyspark.sql.types import (
 from scoreloom.frames import computed_once
 from scoreloom.functions import variants
 
+# An array cannot mix text and numbers, so this struct stands for the JSON list `[name, value]`.
+PAIR = "struct<pair_name:string,pair_value:double>"
+
+_PAIR_AS_OBJECT = r'\{"pair_name":("(?:[^"\\]++|\\.)*+"),"pair_value":([^}]++)\}'
+
 
 @dataclass(frozen=True)
 class Payload:
@@ -52,14 +57,14 @@ class Payload:
         if isinstance(self.dtype, VariantType):
             return self.value
         if isinstance(self.dtype, (StructType, ArrayType, MapType)):
-            return F.parse_json(_to_json(self.value))
+            return F.parse_json(_to_json(self.value, self.dtype))
         return self.value.cast("variant")
 
     def json(self) -> Column:
         """Compact JSON text with sorted keys; null if the value is SQL null or was unparsable."""
         if isinstance(self.dtype, (StructType, ArrayType, MapType)):
-            return _to_json(_with_sorted_keys(self.value, self.dtype))
-        return _to_json(self.variant())
+            return _to_json(_with_sorted_keys(self.value, self.dtype), self.dtype)
+        return F.to_json(self.variant())
 
     def json_as_stored(self) -> Column:
         """Like `json`, but text that came from a store is passed on as it is, unparsed."""
@@ -193,13 +198,14 @@ def _field(value: Column, dtype: StructType, name: str) -> Column:
     return value.cast(by_position).getField(f"f{dtype.names.index(name)}")
 
 
-def _to_json(value: Column) -> Column:
+def _to_json(value: Column, dtype: DataType) -> Column:
     options = {
         "ignoreNullFields": "true",
         "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
-    return F.to_json(value, options)
+    text = F.to_json(value, options)
+    return F.regexp_replace(text, _PAIR_AS_OBJECT, "[$1,$2]") if PAIR in dtype.simpleString() else text
 
 
 def _has_sorted_keys(dtype: DataType) -> bool:

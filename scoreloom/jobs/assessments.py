@@ -132,16 +132,11 @@ def score_by_service(assessments: DataFrame, model: RemoteModel, home: str) -> D
 
     Assessments that the service refuses, or never answers, go to `quarantine` with the reason.
     """
-    replies = model.ask_once(
-        _as_records(assessments), files.resolve(home, "replies")
-    ).withColumnRenamed("seq", "feature_id")
-    unscored = replies.where(F.col("status") != SCORED)
-    write_table(
-        unscored.selectExpr(
-            "feature_id", "eid", "data AS features", "status", "problem"
-        ), files.resolve(home, "quarantine")
+    replies = model.ask_once(_as_records(assessments), files.resolve(home, "replies")).selectExpr(
+        "seq AS feature_id", "eid", "status", "try_cast(score AS double) AS score", "data AS features", "problem"
     )
-    return replies.select("feature_id", "eid", "status", Payload.of(replies, "score").number().alias("score"))
+    write_table(replies.where(F.col("status") != SCORED).drop("score"), files.resolve(home, "quarantine"))
+    return replies.drop("features", "problem")
 
 
 def _as_records(assessments: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from scoreloom.functions.payloads import Payload
 from scoreloom.jobs.saved_payloads import CLINIC_MESSAGES
 from scoreloom.jobs.tables import Tables
 from scoreloom.plans.environment import Environment
-from scoreloom.plans.runner import resume_job
+from scoreloom.plans.resuming import discard_leftovers, resume_job
 from scoreloom.session import new_folder
 from scoreloom.sinks.json_files import check_file_type, read_json_arrays, write_file
 from scoreloom.store.archive import archive_flow
@@ -191,10 +191,13 @@ def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = No
         runs = store.find_runs(flow_name, [step_number], status=FINISHED)
         return {run.job_id for run in runs if not (with_records and run.is_deleted)}
 
-    stopped = (jobs_past(stays_step) & jobs_past(codes_step)) - jobs_past(score_step, with_records=False)
-    for job_id in sorted(stopped):
+    def resume(job_id: int) -> None:
         resume_job(store, job_id, Environment(spark, files.resolve(output, f"job-{job_id}")), flow_name)
 
+    stopped = (jobs_past(stays_step) & jobs_past(codes_step)) - jobs_past(score_step, with_records=False)
+    discard_leftovers(store, [run for run in store.find_runs(flow_name) if run.job_id in stopped])
+    concurrently([partial(resume, job_id) for job_id in stopped], spark)
+
     scores = store.records([run for run in store.find_runs(flow_name, [score_step]) if run.job_id in stopped], "job_id")
     return scores.select("job_id", "common_id", Payload.of(scores).member("score").number().alias("score"))
 

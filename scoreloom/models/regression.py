@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.functions import variants
+from scoreloom.functions.payloads import PAIR
 from scoreloom.models.base import Model, ModelFactory
 from scoreloom.models.features import Features, with_features
 
@@ -93,17 +94,19 @@ class RegressionModel(Model):
 
     def absent_terms(self, features: Features) -> Column:
         """The terms that the record lacks, as `term` and its coefficient `value`, largest first, ties by name."""
-        terms = [{"term": term, "value": value} for term, value in self._ranked_weights()]
-        return self._where_absent(variants.literal(terms, "array<struct<term:string,value:double>>"), features)
+        ranked = sorted(self.weights.items(), key=lambda item: (-item[1], item[0]))
+        entries = [{"term": term, "value": value} for term, value in ranked]
+        terms = variants.literal(entries, "array<struct<term:string,value:double>>")
+        return variants.bind(
+            features.entries()["key"], lambda names: F.filter(terms, lambda t: ~F.array_contains(names, t["term"]))
+        )
 
     def explanation(self, features: Features) -> Column:
         """Both lists of terms as an object whose members hold `[term, value]` pairs."""
-        included = F.transform(
-            self.included_terms(features), lambda t: F.array(t["term"].cast("variant"), t["value"].cast("variant"))
+        return F.struct(
+            self.included_terms(features).cast(f"array<{PAIR}>").alias("coefficients_included"),
+            self.absent_terms(features).cast(f"array<{PAIR}>").alias("coefficients_not_included"),
         )
-        pairs = [{"term": term, "pair": [term, value]} for term, value in self._ranked_weights()]
-        absent = self._where_absent(variants.literal(pairs, "array<struct<term:string,pair:array<variant>>>"), features)
-        return F.struct(included.alias("coefficients_included"), absent["pair"].alias("coefficients_not_included"))
 
     def evaluate(self, records: DataFrame) -> DataFrame:
         frame, features = with_features(records, "data", self.weights)
@@ -119,15 +122,6 @@ class RegressionModel(Model):
             return dict(self.coefficients)
         return {"coefficients": dict(self.coefficients), "correction_factor": self.correction_factor}
 
-    def _ranked_weights(self) -> list[tuple[str, float]]:
-        return sorted(self.weights.items(), key=lambda item: (-item[1], item[0]))
-
-    @staticmethod
-    def _where_absent(terms: Column, features: Features) -> Column:
-        return variants.bind(
-            features.entries()["key"], lambda names: F.filter(terms, lambda t: ~F.array_contains(names, t["term"]))
-        )
-
 
 def regression(inverse_link: InverseLink) -> ModelFactory:
     """A kind of regression model that can be registered by name.

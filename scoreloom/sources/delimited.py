@@ -8,29 +8,24 @@ single task. So files are read as lines, which Spark splits freely, and cut into
 from __future__ import annotations
 
 import csv
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom.frames import materialize
 from scoreloom.operators.nesting import collect_in_order
-from scoreloom.operators.numbering import (
-    PLACE,
-    Chunk,
-    attach_to_chunks,
-    describe_chunks,
-    number_as_read,
-    number_chunks,
-    with_places,
-)
-from scoreloom.operators.skew import hot_key_rows
+from scoreloom.operators.numbering import PLACE, Chunk, attach_to_chunks, describe_chunks, number_chunks, with_places
 from scoreloom.records import loaded
 
 EXTRA_CELLS = "_extra_cells"
 
 _SPLIT = ("_file", "_offset")
+_IS_FILLED = r"text NOT IN ('', '\r')"
+_READINGS = "outside_begun bigint, inside_begun bigint, outside_continues boolean, inside_continues boolean"
 
 
 @dataclass(frozen=True)
@@ -52,7 +47,9 @@ class _Dialect:
         whole = rf"\A{self._cell}(?:{self._separator}{self._cell})*+\z"
         return text.contains('"') & ~text.rlike(whole)
 
-    def cells(self, record: Column) -> Column:
+    def cells(self, text: Column) -> Column:
+        record = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
         def unquoted(cell: Column) -> Column:
             inner = F.regexp_replace(cell, r'\A"((?:[^"]++|"")*+)"', "$1")
             return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
@@ -62,9 +59,7 @@ class _Dialect:
         return F.when(record.contains('"'), quoted).otherwise(F.split(record, self._separator))
 
 
-def load_file(
-    spark: SparkSession, path: str, key: str, *, file_type: str = "csv", delimiter: str = ","
-) -> DataFrame:
+def load_file(spark: SparkSession, path: str, key: str, *, file_type: str = "csv", delimiter: str = ",") -> DataFrame:
     """Load a UTF-8 file with a header, or a folder or pattern of such files, as records keyed by column `key`.
 
     Every cell is untrimmed text and the key also stays in the payload. A cell that a short row lacks is null,
@@ -80,7 +75,9 @@ def load_file(
     if key not in names:
         raise ValueError(f"{path} has no column {key!r}; its columns are {names}")
 
-    rows = _single_line_rows(lines, dialect, names) or _multiline_rows(lines, dialect, names)
+    rows = _single_line_rows(lines, dialect, names)
+    if rows is None:
+        rows = _multiline_rows(lines, dialect, names)
     fields = {name: F.col(f"cell_{index}") for index, name in enumerate(names)} | {EXTRA_CELLS: F.col("extra")}
     return loaded(rows, fields[key], F.struct(*(fields[name].alias(name) for name in sorted(fields))))
 
@@ -94,7 +91,7 @@ def check_file_format(file_type: str, delimiter: str) -> None:
 
 
 def _header(lines: DataFrame, dialect: _Dialect, path: str) -> list[str]:
-    first = lines.where("_offset = 0").where(_is_filled("text")).first()
+    first = lines.where(f"_offset = 0 AND {_IS_FILLED}").first()
     if first is None:
         raise ValueError(f"{path} has no header")
     names = next(csv.reader([first.text.removesuffix("\r")], delimiter=dialect.delimiter))
@@ -103,115 +100,107 @@ def _header(lines: DataFrame, dialect: _Dialect, path: str) -> list[str]:
     return names
 
 
-def _is_filled(text: str) -> str:
-    return f"{text} NOT IN ('', '\\r')"
-
-
-def _with_cells(records: DataFrame, dialect: _Dialect, names: Sequence[str]) -> DataFrame:
-    """Replace the column `text` by one column per cell, the `extra` cells, and `is_header`."""
-    width = len(names)
-    carried = [name for name in records.columns if name != "text"]
-    return (
-        records.withColumn("text", F.expr("if(endswith(text, '\\r'), left(text, length(text) - 1), text)"))
-        .withColumn("cells", dialect.cells(F.col("text")))
-        .withColumn("is_header", F.col("cells") == F.lit(list(names)))
-        .selectExpr(
-            *carried,
-            "is_header",
-            *(f"get(cells, {index}) AS cell_{index}" for index in range(width)),
-            f"if(size(cells) > {width}, slice(cells, {width + 1}, size(cells)), NULL) AS extra",
-        )
-    )
+def _cell_columns(width: int) -> list[str]:
+    """SQL for one column per cell of the array `cells`, and for the `extra` ones."""
+    extra = f"if(size(cells) > {width}, slice(cells, {width + 1}, size(cells)), NULL) AS extra"
+    return [*(f"get(cells, {index}) AS cell_{index}" for index in range(width)), extra]
 
 
-def _single_line_rows(lines: DataFrame, dialect: _Dialect, names: Sequence[str]) -> DataFrame | None:
+def _single_line_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> DataFrame | None:
     """Read one record per line, without a shuffle; None if some cell turns out to hold a line break."""
-    marked = lines.where(_is_filled("text")).withColumn("opens", dialect.ends_inside_quotes(F.col("text")))
-    placed = with_places(_with_cells(marked, dialect, names))
-    splits = describe_chunks(placed, _SPLIT, _header_place(), F.max("opens").alias("has_open_line"))
-    if any(figures.has_open_line for _, figures in splits):
-        return None
-    return number_chunks(placed, _SPLIT, _without_headers(splits), "row_no")
-
-
-def _multiline_rows(lines: DataFrame, dialect: _Dialect, names: Sequence[str]) -> DataFrame:
-    """Put records that span lines together again, even where they cross from one file split into the next."""
     text = F.col("text")
-    header = F.concat_ws(dialect.delimiter, F.lit(list(names)))
     placed = with_places(
-        lines.withColumns(
-            {
-                "opens": dialect.ends_inside_quotes(text),
-                "stays_open": ~text.contains('"') | dialect.ends_inside_quotes(F.concat(F.lit('"'), text)),
-                "is_header": F.translate(text, '"\r', "") == F.translate(header, '"', ""),
-            }
-        )
+        lines.where(_IS_FILLED)
+        .withColumns({"opens": dialect.ends_inside_quotes(text), "cells": dialect.cells(text)})
+        .withColumn("is_header", F.col("cells") == F.lit(names))
+        .selectExpr(*_SPLIT, "opens", "is_header", *_cell_columns(len(names)))
     )
-    splits = _without_headers(describe_chunks(placed, _SPLIT, _header_place()))
-    numbered = number_chunks(placed.withColumn("file", F.col("_file")), _SPLIT, splits, "line_no")
-    records = (
-        _with_first_lines(numbered)
-        .repartitionByRange("first_line")
-        .groupBy("first_line")
-        .agg(F.array_join(collect_in_order(text, F.col("line_no")), "\n").alias("text"))
-        .where(_is_filled("text"))
-        .sortWithinPartitions("first_line")
-    )
-    return number_as_read(_with_cells(records, dialect, names), "row_no")
+    splits = describe_chunks(placed, _SPLIT, _starts_with_header("true"), F.expr("max(opens) AS has_open_line"))
+    if any(figures.has_open_line for _, figures in splits):
+        return None
+    chunks = []
+    for (key, first_place, rows), figures in splits:
+        headers = _count_headers(key, figures)
+        chunks.append(Chunk(key, first_place + headers, rows - headers))
+    return number_chunks(placed, _SPLIT, chunks, "row_no")
 
 
-def _with_first_lines(lines: DataFrame) -> DataFrame:
-    """Give each line the number of the `first_line` of its record.
+def _multiline_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> DataFrame:
+    """Read records that may span lines, and even file splits.
 
-    Whether a line continues a record depends on all lines before it. So each block of lines first reports how
-    it would end in both cases, which settles how every block starts; then the blocks are read independently.
+    A task cannot tell whether its split starts `outside` or `inside` a quoted cell, so it reads it both ways. How
+    each reading ends then settles, split by split, which is right. Only the lines of broken records are shuffled.
     """
-    block = ("file", "block")
-    lines = lines.withColumn("block", F.expr(f"line_no div {hot_key_rows(lines.sparkSession):d}"))
-
-    # The state is the first line of the record that is open, or null; 0 stands for one from an earlier block.
-    turns = "sort_array(collect_list(if(opens OR NOT stays_open, struct(line_no, opens, stays_open), NULL)))"
-    advance = "(state, line) -> if(state IS NULL, if(line.opens, line.line_no, NULL), if(line.stays_open, state, NULL))"
-    blocks = describe_chunks(
-        lines.withColumn(PLACE, F.col("line_no")),
-        block,
-        F.expr(f"aggregate({turns}, bigint(NULL), {advance}) AS if_closed"),
-        F.expr(f"aggregate({turns}, 0L, {advance}) AS if_open"),
+    text = F.col("text")
+    marks = {
+        "is_filled": F.expr(_IS_FILLED),
+        "is_header": text.contains(names[0].replace('"', '""')) & (dialect.cells(text) == F.lit(names)),
+        "opens": dialect.ends_inside_quotes(text),
+        "stays_open": ~text.contains('"') | dialect.ends_inside_quotes(F.concat(F.lit('"'), text)),
+    }
+    read_both_ways = F.pandas_udf(_read_both_ways, _READINGS).asNondeterministic()
+    readings = read_both_ways(F.xxhash64(*_SPLIT), "is_filled", "opens", "stays_open").alias("readings")
+    placed = with_places(lines.withColumns(marks).select("*", readings).select(*lines.columns, *marks, "readings.*"))
+
+    endings = [
+        F.expr(figure)
+        for way in ("outside", "inside")
+        for figure in (
+            f"max({way}_begun) AS {way}_begun",
+            f"max_by(if({way}_continues, stays_open, opens), {PLACE}) AS {way}_ends_open",
+        )
+    ]
+    starts = _settle_starts(describe_chunks(placed, _SPLIT, _starts_with_header("is_filled"), *endings))
+    numbered = (
+        attach_to_chunks(placed, _SPLIT, starts, ["starts_inside", "rows_before"])
+        .withColumn("begun", F.expr("if(starts_inside = 1, inside_begun, outside_begun)"))
+        .withColumn("continues", F.expr("if(starts_inside = 1, inside_continues, outside_continues)"))
+        .where("(is_filled OR continues) AND (_offset > 0 OR begun > 1)")
+        .selectExpr("rows_before + begun AS row_no", "text", "continues OR opens AS is_broken", "_offset", PLACE)
     )
-    starts = []
-    for file, in_file in groupby(blocks, key=lambda pair: pair[0].key[0]):
-        state = None
-        for chunk, ends in in_file:
-            starts.append((*chunk.key, state))
-            state = ends.if_closed if state is None else state if ends.if_open == 0 else ends.if_open
-        if state is not None:
+    joined = F.array_join(collect_in_order(text, F.struct("_offset", PLACE)), "\n").alias("text")
+    mended = numbered.where("is_broken").groupBy("row_no").agg(joined)
+    records = numbered.where("NOT is_broken").select("row_no", "text").unionByName(mended)
+    cells = records.withColumn("cells", dialect.cells(text))
+    return materialize(cells.selectExpr("row_no", *_cell_columns(len(names))))
+
+
+def _read_both_ways(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
+    """Tell for each line, in both readings of its split, how many records have begun and if it continues one."""
+    current_split = None
+    for batch in batches:
+        rows = []
+        for split, is_filled, opens, stays_open in zip(*(series.tolist() for series in batch)):
+            if split != current_split:
+                current_split, begun, is_open = split, [0, 0], [False, True]
+            begun = [count + (is_filled and not inside) for count, inside in zip(begun, is_open)]
+            rows.append((*begun, *is_open))
+            is_open = [stays_open if inside else opens for inside in is_open]
+        yield pd.DataFrame(rows)
+
+
+def _settle_starts(splits: Sequence[tuple[Chunk, Row]]) -> list[tuple]:
+    """For each split: its key, 1 if it starts inside a quoted cell, and what to add to its records' numbers."""
+    starts, rows_before = [], 0
+    for file, in_file in groupby(splits, key=lambda split: split[0].key[0]):
+        way = "outside"
+        for chunk, figures in in_file:
+            rows_before -= _count_headers(chunk.key, figures)
+            starts.append((*chunk.key, int(way == "inside"), rows_before))
+            rows_before += figures[f"{way}_begun"]
+            way = "inside" if figures[f"{way}_ends_open"] else "outside"
+        if way == "inside":
             raise ValueError(f"{file} ends inside a quoted cell")
-
-    # A line either keeps the state, flips it, or sets it whatever it was. So a line continues a record if the
-    # last setting, and the flips since then, add up to an odd number.
-    so_far = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
-    setting = F.expr("if(opens = stays_open, int(opens) - flips, NULL)")
-    starts_record = "pmod(coalesce(setting, int(carried IS NOT NULL)) + flips, 2) = 0"
-    return (
-        attach_to_chunks(lines, block, starts, ["carried"])
-        .withColumn("flips", F.count_if(F.expr("opens AND NOT stays_open")).over(before))
-        .withColumn("setting", F.last(setting, ignorenulls=True).over(before))
-        .withColumn("first_line", F.max(F.expr(f"if({starts_record}, line_no, carried)")).over(so_far))
-        .select("first_line", "line_no", "text")
-    )
+    return starts
 
 
-def _header_place() -> Column:
-    return F.expr(f"min(if(is_header, {PLACE}, NULL)) AS header_place")
+def _starts_with_header(is_filled: str) -> Column:
+    return F.expr(f"min_by(is_header, if({is_filled}, {PLACE}, NULL)) AS starts_with_header")
 
 
-def _without_headers(splits: Sequence[tuple[Chunk, Row]]) -> list[Chunk]:
-    """Take the first line off each file, having checked that it is the common header."""
-    chunks = []
-    for chunk, figures in splits:
-        file, offset = chunk.key
-        if offset == 0 and figures.header_place != chunk.first_place:
-            raise ValueError(f"{file} does not start with the same header as the other files")
-        chunks.append(Chunk(chunk.key, chunk.first_place + 1, chunk.rows - 1) if offset == 0 else chunk)
-    return chunks
+def _count_headers(split: tuple, figures: Row) -> int:
+    """One for the first split of a file, which has to start with the common header; else none."""
+    file, offset = split
+    if offset == 0 and not figures.starts_with_header:
+        raise ValueError(f"{file} does not start with the same header as the other files")
+    return int(offset == 0)

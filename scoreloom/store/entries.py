@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 
 NOT_STARTED = "Not started"
@@ -68,6 +69,50 @@ class Job:
     ended_at: str | None = None
 
 
+@dataclass(frozen=True)
+class Folder:
+    """A Parquet folder of the live table or the archive.
+
+    `step_run_ids` is None if it may hold any step run. `id_range` spans its record ids, and is None if it is empty.
+    `schema` is None if payload and meta are JSON text. Otherwise the folder holds one step run's typed records,
+    whose ids are their `ordinal` plus `id_shift`.
+    """
+
+    name: str
+    place: str
+    step_run_ids: Sequence[int] | None
+    id_range: Sequence[int] | None
+    schema: str | None = None
+    id_shift: int = 0
+
+    def may_hold(self, runs: Sequence[StepRun] | None) -> bool:
+        """Whether any of `runs` can have records here."""
+        return runs is None or any(self.step_run_ids is None or r.step_run_id in self.step_run_ids for r in runs)
+
+    def starting_at(self, first_id: int) -> Folder:
+        """The same typed folder with its ids shifted to begin at `first_id`."""
+        if self.id_range is None:
+            return self
+        shift = first_id - self.id_range[0]
+        return replace(self, id_range=[first_id, self.id_range[1] + shift], id_shift=self.id_shift + shift)
+
+    def shares_ids_with(self, other: Folder) -> bool:
+        """Whether the two folders can hold the same record."""
+        mine, theirs = self.id_range, other.id_range
+        return bool(mine and theirs and mine[0] <= theirs[1] and theirs[0] <= mine[1])
+
+
+@dataclass(frozen=True)
+class Renaming:
+    """A flow's change of name."""
+
+    flow_name: str
+    new_name: str
+
+
+Entry = Step | StepRun | Job | FlowRun | Folder | Renaming
+
+
 def utc_now() -> str:
     """The present time as entries hold it."""
     return datetime.now(UTC).strftime("%Y-%m-%d %H:%M:%S.%f")

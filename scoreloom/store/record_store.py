@@ -5,16 +5,18 @@
     <root>/archive/<id>/           records moved by one archiving
 
 Folders are written first and never changed; a change takes effect when its ledger file appears. A stop at any
-moment therefore leaves the store as it was before the change or as it is after it. There is one writer at a time.
+moment therefore leaves the store as it was before the change or as it is after it. One application writes at a
+time, from any number of threads.
 """
 
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
 from typing import get_args
 
@@ -33,8 +35,11 @@ from scoreloom.store.entries import (
     LIVE,
     LIVE_SCHEMA,
     STARTED,
+    Entry,
     FlowRun,
+    Folder,
     Job,
+    Renaming,
     Step,
     StepRun,
     utc_now,
@@ -44,41 +49,6 @@ from scoreloom.store.reader import MAX_ENTRIES, StoreReader, is_of_runs, only_ru
 # A record without a row number is told apart by its task, in this many bits, and its place in the task.
 _TASK_BITS = 20
 
-
-@dataclass(frozen=True)
-class Folder:
-    """A Parquet folder of the live table or the archive.
-
-    `step_run_ids` is None if it may hold any step run. `schema` is that of a step's typed records, or None if
-    payload and meta are JSON text. `id_range` spans its record ids, and is None if it is empty.
-    """
-
-    name: str
-    place: str
-    step_run_ids: Sequence[int] | None
-    schema: str | None
-    id_range: Sequence[int] | None
-
-    def may_hold(self, runs: Sequence[StepRun] | None) -> bool:
-        """Whether any of `runs` can have records here."""
-        return runs is None or any(self.step_run_ids is None or r.step_run_id in self.step_run_ids for r in runs)
-
-    def shares_ids_with(self, other: Folder) -> bool:
-        """Whether the two folders can hold the same record."""
-        mine, theirs = self.id_range, other.id_range
-        return bool(mine and theirs and mine[0] <= theirs[1] and theirs[0] <= mine[1])
-
-
-@dataclass(frozen=True)
-class Renaming:
-    """A flow's change of name."""
-
-    flow_name: str
-    new_name: str
-
-
-Entry = Step | StepRun | Job | FlowRun | Folder | Renaming
-
 _ENTRY_KINDS = {kind.__name__: kind for kind in get_args(Entry)}
 
 
@@ -95,6 +65,7 @@ class RecordStore(StoreReader):
         self.folders: dict[str, Folder] = {}
         self._version = 0
         self._next_record_id = 1
+        self._lock = threading.RLock()
         for change in self._read_ledger():
             self._apply(change)
 
@@ -113,7 +84,7 @@ class RecordStore(StoreReader):
 
     def folders_of(self, place: str, runs: Sequence[StepRun] | None = None) -> list[Folder]:
         """The folders of the live table or the archive that can hold records of `runs`."""
-        return [folder for folder in self.folders.values() if folder.place == place and folder.may_hold(runs)]
+        return [folder for folder in list(self.folders.values()) if folder.place == place and folder.may_hold(runs)]
 
     def read_folders(self, place: str, folders: Iterable[Folder]) -> DataFrame:
         """The records in `folders`, with payload and meta as JSON text. Folders of one shape share a scan."""
@@ -122,7 +93,7 @@ class RecordStore(StoreReader):
         for folder in folders:
             by_schema[folder.schema].append(folder)
         scans = [
-            self._scan(alike, text_schema) if schema is None else _as_text_rows(self._scan(alike))
+            self._scan(alike, text_schema) if schema is None else _as_text_rows(self._scan_typed(alike))
             for schema, alike in by_schema.items()
         ]
         return union_all(scans) if scans else local_frame(self.spark, [], text_schema)
@@ -131,9 +102,12 @@ class RecordStore(StoreReader):
         """The live records of one step run, with the types they were saved in."""
         folders = self.folders_of(LIVE, [run])
         if typed := [folder for folder in folders if folder.schema]:
-            return self._scan(typed).select("common_id", "data", "meta", "seq", "record_id")
-        # Imported ids give the order but are no row numbers, so new ids must not be derived from them.
-        return self.records([run]).withColumn("seq", F.struct("record_id"))
+            return self._scan_typed(typed).select("common_id", "data", "meta", "seq", "record_id")
+        return self.records([run])
+
+    def flow_runs_of(self, job_id: int) -> list[FlowRun]:
+        """The flows of one job, with their statuses."""
+        return [run for run in list(self.flow_runs.values()) if run.job_id == job_id]
 
     def obsolete_folders(self) -> list[str]:
         """The folders that no longer count, for a retention job to clear while no job is running."""
@@ -166,29 +140,20 @@ class RecordStore(StoreReader):
 
     def start_step(self, job_id: int, step: Step) -> StepRun:
         """Mark a step as begun. An unfinished run of it in this job is taken over."""
-        earlier = [r for r in self.runs.values() if (r.job_id, r.step_id) == (job_id, step.step_id)]
-        unfinished = [run.step_run_id for run in earlier if run.status != FINISHED]
-        run_id = unfinished[0] if unfinished else max(self.runs, default=0) + 1
-        run = StepRun(run_id, job_id, step.step_id, STARTED, started_at=utc_now())
-        self.commit(run)
+        with self._lock:
+            earlier = [run for run in self.find_runs(job_id=job_id) if run.step_id == step.step_id]
+            unfinished = [run.step_run_id for run in earlier if run.status != FINISHED]
+            run_id = unfinished[0] if unfinished else max(self.runs, default=0) + 1
+            run = StepRun(run_id, job_id, step.step_id, STARTED, started_at=utc_now())
+            self.commit(run)
         return run
 
     def finish_step(self, run: StepRun, records: DataFrame | None) -> StepRun:
         """Save a step's records, if it has any, and mark it finished in the same change."""
-        folders = []
-        if records is not None:
-            rows = records.select(
-                (_ordinal(records) + self._next_record_id).alias("record_id"),
-                F.lit(run.step_run_id).cast("long").alias("step_run_id"),
-                F.lit(run.job_id).cast("long").alias("job_id"),
-                "common_id",
-                *(_storable(records, name).alias(name) for name in ("data", "meta")),
-                "seq",
-                F.lit(utc_now()).cast("timestamp_ntz").alias("created_at"),
-            )
-            folders.append(replace(self.write_folder(rows, LIVE, [run]), schema=rows.schema.json()))
+        written = [] if records is None else [self._write_step(run, records)]
         finished = replace(run, status=FINISHED, ended_at=utc_now())
-        self.commit(finished, *folders)
+        with self._lock:
+            self.commit(finished, *(folder.starting_at(self._next_record_id) for folder in written))
         return finished
 
     def remove_live_records(self, runs: Sequence[StepRun], *along_with: Entry) -> None:
@@ -196,19 +161,22 @@ class RecordStore(StoreReader):
 
         A step run's own folder just stops counting. Only an imported folder has to be written again.
         """
-        touched = self.folders_of(LIVE, runs)
-        mixed = [folder for folder in touched if folder.step_run_ids is None]
-        others = self.read_folders(LIVE, mixed).where(f"NOT {is_of_runs(runs)}") if mixed else None
-        self.commit(*along_with, *([self.write_folder(others, LIVE)] if mixed else []), dropped=touched)
-
-    def write_folder(self, rows: DataFrame, place: str, runs: Sequence[StepRun] | None = None) -> Folder:
+        with self._lock:
+            touched = self.folders_of(LIVE, runs)
+            mixed = [folder for folder in touched if folder.step_run_ids is None]
+            others = self.read_folders(LIVE, mixed).where(f"NOT {is_of_runs(runs)}")
+            self.commit(*along_with, *([self.write_folder(others, LIVE)] if mixed else []), dropped=touched)
+
+    def write_folder(
+        self, rows: DataFrame, place: str, runs: Sequence[StepRun] | None = None, id_column: str = "record_id"
+    ) -> Folder:
         """Write records to a new folder, which counts once it is committed."""
         name, ids = f"{place}/{uuid.uuid4().hex}", Observation()
-        observed = rows.observe(ids, F.min("record_id").alias("first"), F.max("record_id").alias("last"))
+        observed = rows.observe(ids, F.min(id_column).alias("first"), F.max(id_column).alias("last"))
         observed.write.parquet(files.resolve(self.root, name))
         first, last = ids.get["first"], ids.get["last"]
         run_ids = None if runs is None else [run.step_run_id for run in runs]
-        return Folder(name, place, run_ids, schema=None, id_range=None if first is None else [first, last])
+        return Folder(name, place, run_ids, id_range=None if first is None else [first, last])
 
     def commit(self, *entries: Entry, dropped: Sequence[Folder] = ()) -> None:
         """Add or replace `entries` and drop folders, all at once. Fails if another writer got there first."""
@@ -216,9 +184,22 @@ class RecordStore(StoreReader):
             "entries": [(type(entry).__name__, asdict(entry)) for entry in entries],
             "dropped": [folder.name for folder in dropped],
         }
-        path = files.resolve(self.root, f"ledger/{self._version + 1:08d}.json")
-        files.write_text(self.spark, path, json.dumps(change))
-        self._apply(change)
+        with self._lock:
+            path = files.resolve(self.root, f"ledger/{self._version + 1:08d}.json")
+            files.write_text(self.spark, path, json.dumps(change))
+            self._apply(change)
+
+    def _write_step(self, run: StepRun, records: DataFrame) -> Folder:
+        rows = records.select(
+            _ordinal(records).alias("ordinal"),
+            F.lit(run.step_run_id).cast("long").alias("step_run_id"),
+            F.lit(run.job_id).cast("long").alias("job_id"),
+            "common_id",
+            *(_storable(records, name).alias(name) for name in ("data", "meta")),
+            "seq",
+            F.lit(utc_now()).cast("timestamp_ntz").alias("created_at"),
+        )
+        return replace(self.write_folder(rows, LIVE, [run], id_column="ordinal"), schema=rows.schema.json())
 
     def _apply(self, change: dict) -> None:
         self._version += 1
@@ -254,15 +235,19 @@ class RecordStore(StoreReader):
         changes = self.spark.read.text(folder).select("_metadata.file_name", "value")
         return [json.loads(row.value) for row in sorted(collect_bounded(changes, MAX_ENTRIES, "ledger files"))]
 
-    def _scan(self, folders: Sequence[Folder], schema: str | None = None) -> DataFrame:
-        reader = self.spark.read.schema(schema or StructType.fromJson(json.loads(folders[0].schema)))
-        return reader.parquet(*(files.resolve(self.root, folder.name) for folder in folders))
+    def _scan(self, folders: Sequence[Folder], schema: str | StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(files.resolve(self.root, folder.name) for folder in folders))
+
+    def _scan_typed(self, folders: Sequence[Folder]) -> DataFrame:
+        shifts = " ".join(f"WHEN {folder.step_run_ids[0]}L THEN {folder.id_shift}L" for folder in folders)
+        rows = self._scan(folders, StructType.fromJson(json.loads(folders[0].schema)))
+        return rows.selectExpr("*", f"ordinal + CASE step_run_id {shifts} END AS record_id")
 
 
 def _ordinal(records: DataFrame) -> Column:
-    """A number from 0 that is unique among the records, and follows their order if that is a row number."""
+    """A number that is unique among the records, and follows their order if that is a number itself."""
     if isinstance(records.schema["seq"].dataType, LongType):
-        return F.expr("if(seq > 0, seq - 1, raise_error('Row numbers must start at 1'))")
+        return F.col("seq")
     task = f"if(spark_partition_id() < {2**_TASK_BITS}, spark_partition_id(), raise_error('Too many tasks'))"
     return F.expr(f"shiftleft(monotonically_increasing_id() % {2**ROW_BITS}, {_TASK_BITS}) + {task}")
 

@@ -7,7 +7,6 @@ import random
 
 import pytest
 
-from scoreloom.operators.skew import HOT_KEY_ROWS_SETTING
 from scoreloom.sources.delimited import EXTRA_CELLS, load_file
 from tests.helpers import contents, settings, values
 
@@ -40,7 +39,7 @@ def test_cells_and_row_numbers_survive_any_splitting(spark, tmp_path, alphabet,
     for index, text in enumerate(texts):
         (tmp_path / f"{index}.csv").write_bytes(text.encode())
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "701", HOT_KEY_ROWS_SETTING: "5"}):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "701"}):
         records = load_file(spark, str(tmp_path), "id", delimiter=delimiter)
 
     expected = [record for text in texts for record in as_python_reads(text, delimiter)]
@@ -63,6 +62,13 @@ def test_irregular_text_reads_as_in_python(spark, tmp_path, text):
     assert contents(load_file(spark, str(tmp_path / "a.csv"), "id")) == as_python_reads(text, ",")
 
 
+def test_a_cell_may_span_several_splits(spark, tmp_path):
+    text = 'id,note\n1,"' + 'say ""no""\n\nid,note\n' * 100 + '"\n2,' + "x" * 1000 + "\n3,\n"
+    (tmp_path / "a.csv").write_text(text)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        assert contents(load_file(spark, str(tmp_path), "id")) == as_python_reads(text, ",")
+
+
 def test_byte_order_marks_and_compression(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("id\n01\n".encode("utf-8-sig"))
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"id\n02\n"))

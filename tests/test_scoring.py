@@ -13,6 +13,7 @@ from scoreloom.plugins import Plugins
 from tests.helpers import MISSING, records_of, values
 
 COEFFICIENTS = {"intercept": -5.0, "X": 2.0, "Y": 1.5}
+ODD_NAME = "it's `${x}` \"}\\"
 
 
 def scores(spark, payloads, name, parameters, schema=None, plugins=None):
@@ -51,10 +52,10 @@ def test_explanations_are_alike_for_every_payload_type(spark, schema):
 
 
 def test_terms_sort_by_signed_value_then_name_and_may_have_any_name(spark):
-    coefficients = {"b": 1, "B": 1, "a.b": -9, "it's `${x}`": 0.5, "zero": -1, "nil": 1}
-    features = {"b": 2, "B": 2, "a.b": 1, "it's `${x}`": 1, "zero": 0, "nil": 0}
+    coefficients = {"b": 1, "B": 1, "a.b": -9, ODD_NAME: 0.5, "zero": -1, "nil": 1}
+    features = {"b": 2, "B": 2, "a.b": 1, ODD_NAME: 1, "zero": 0, "nil": 0}
     (meta,) = values(scores(spark, [features], "Linear regression", coefficients), "meta")
-    assert [term for term, _ in meta["coefficients_included"]] == ["B", "b", "it's `${x}`", "nil", "zero", "a.b"]
+    assert [term for term, _ in meta["coefficients_included"]] == ["B", "b", ODD_NAME, "nil", "zero", "a.b"]
 
 
 def test_extreme_values_saturate(spark):

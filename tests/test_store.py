@@ -9,7 +9,7 @@ from scoreloom.jobs.housekeeping import resume_stopped_run, save_step_records
 from scoreloom.jobs.intake import apply_encounter_delivery, validate_encounters
 from scoreloom.jobs.tables import Tables
 from scoreloom.plans.environment import Environment
-from scoreloom.plans.runner import resume_job
+from scoreloom.plans.resuming import resume_job
 from scoreloom.store.archive import archive_flow
 from scoreloom.store.entries import ARCHIVE, FINISHED, LIVE
 from scoreloom.store.record_store import RecordStore
