@@ -1,4 +1,7 @@
-"""Jobs that fit models on the outcome registry and save them in the form that a score step takes."""
+"""Jobs that fit models on the outcome registry and save them in the form that a score step takes.
+
+A saved model is never replaced, so each fit needs an output folder of its own.
+"""
 
 from __future__ import annotations
 

@@ -6,6 +6,7 @@ exactly those models that need it. The whole vector is null if the payload is no
 
 from __future__ import annotations
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -25,9 +26,10 @@ _STRICT_JSON = {
 }
 
 
-def sql_number(value: float) -> str:
+def sql_number(value: float | str) -> str:
     """A double as a SQL literal, exact to the last bit."""
-    return f"double('{float(value)!r}')"
+    number = float(value)
+    return f"({number!r}D)" if math.isfinite(number) else f"double('{number}')"
 
 
 def sql_string(value: str) -> str:

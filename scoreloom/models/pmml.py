@@ -1,13 +1,14 @@
 """PMML models, turned into Spark SQL expressions so that they need no model server and no Python workers.
 
-Regression models, trees, scorecards and ensembles of those are supported. A classifier scores the probability
-of one category. A document that uses anything else is refused as a whole rather than scored in part.
+Regression models, generalized linear models, trees, scorecards and ensembles of those are supported. A classifier
+scores the probability of one category. A document that uses anything else is refused rather than scored in part.
 """
 
 from __future__ import annotations
 
+import copy
 import shlex
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
@@ -30,6 +31,8 @@ _NORMALIZATIONS = {
     "loglog": "exp(-exp(-{z}))",
     "cauchit": "0.5D + atan({z}) / pi()",
 }
+# General regression models name the same functions by their link.
+_LINKS = {"identity": "none", "log": "exp", "logit": "logit", "cloglog": "cloglog", "loglog": "loglog"}
 _COMPARISONS = {
     "equal": "=",
     "notEqual": "<>",
@@ -67,8 +70,7 @@ class PmmlModel(Model):
             self._text_fields = {
                 field.get("name") for field in self._root.iter("DataField") if field.get("dataType") == "string"
             }
-            used: set[str] = set()
-            self._to_sql(lambda name: used.add(name) or "NULL")
+            used = self._used_fields()
         except UnsupportedPmml:
             raise
         except (ElementTree.ParseError, AttributeError, LookupError, TypeError, ValueError) as error:
@@ -103,7 +105,7 @@ class PmmlModel(Model):
             return f"{texts}[{sql_string(name)}]" if name in self._text_fields else features.value_sql(name)
 
         is_sound = ~F.isnan(features.weighted_sum(dict.fromkeys(self.numeric_fields, 0.0)))
-        score = F.expr(f"nanvl(double({self._to_sql(field)}), double(NULL))")
+        score = F.expr(f"nanvl(double({self._model_sql(self._model, field)}), double(NULL))")
         return F.when(F.col(features.column).isNotNull() & is_sound, score)
 
     def evaluate(self, records: DataFrame) -> DataFrame:
@@ -123,12 +125,21 @@ class PmmlModel(Model):
         values = [value.get("value") for field in declared for value in field.findall("Value")]
         return values[-1] if values else "1"
 
-    def _to_sql(self, scope: Scope) -> str:
-        return self._model_sql(self._model, scope)
+    def _used_fields(self) -> set[str]:
+        """Translate the model once, which also finds whatever is unsupported, and note the fields it reads."""
+        used = set()
+
+        def note(name: str) -> str:
+            used.add(name)
+            return "NULL"
+
+        self._model_sql(self._model, note)
+        return used
 
     def _model_sql(self, model: Element, outer: Scope) -> str:
         builders = {
             "RegressionModel": self._regression,
+            "GeneralRegressionModel": self._general_regression,
             "TreeModel": lambda tree, scope: self._node(tree.find("Node"), tree, scope),
             "Scorecard": self._scorecard,
             "MiningModel": self._ensemble,
@@ -228,6 +239,29 @@ class PmmlModel(Model):
         terms = [f"{sql_number(predictor.get('coefficient'))} * {value(predictor)}" for predictor in table]
         return sql_sum([sql_number(table.get("intercept", 0)), *terms])
 
+    def _general_regression(self, model: Element, scope: Scope) -> str:
+        cells = model.findall("ParamMatrix/PCell")
+        categories = {cell.get("targetCategory") for cell in cells}
+        is_coded_plainly = model.find("FactorList/Predictor/Matrix") is None and "offsetVariable" not in model.attrib
+        if len(categories) > 1 or not is_coded_plainly:
+            raise UnsupportedPmml("unsupported general regression with several categories, contrasts or an offset")
+        links = {"regression": "identity", "generalLinear": "identity", "generalizedLinear": model.get("linkFunction")}
+        link = _choose(_LINKS, _choose(links, model.get("modelType"), "model type"), "link")
+        factors = {factor.get("name") for factor in model.findall("FactorList/Predictor")}
+
+        def part(cell: Element) -> str:
+            name, value = cell.get("predictorName"), cell.get("value")
+            if name in factors:
+                return f"double({scope(name)} = {self._constant(name, value)})"
+            return f"pow({scope(name)}, {sql_number(value)})"
+
+        parts = {cell.get("parameterName"): [sql_number(cell.get("beta"))] for cell in cells}
+        for cell in model.findall("PPMatrix/PPCell"):
+            parts.setdefault(cell.get("parameterName"), ["0D"]).append(part(cell))
+        z = sql_sum([sql_number(model.get("offsetValue", 0)), *(" * ".join(product) for product in parts.values())])
+        response = _NORMALIZATIONS[link].format(z=z)
+        return f"({response})" if categories <= {None, self._category} else f"(1 - ({response}))"
+
     def _node(self, node: Element, tree: Element, scope: Scope) -> str:
         own = self._prediction(node, tree)
         children = node.findall("Node")
@@ -274,13 +308,24 @@ class PmmlModel(Model):
         results = [self._model_sql(_model_in(segment), scope) for segment in segments]
         if method == "selectFirst":
             return _case(zip(conditions, results))
+        if method.lower().endswith("majorityvote"):
+            results = [self._vote(_model_in(segment), scope) for segment in segments]
 
         weights = [sql_number(segment.get("weight", 1) if method.startswith("weighted") else 1) for segment in segments]
         total = sql_sum([f"if({c}, {w} * {r}, 0D)" for c, w, r in zip(conditions, weights, results)])
         mean = f"try_divide({total}, {sql_sum([f'if({c}, {w}, 0D)' for c, w in zip(conditions, weights)])})"
-        combined = {"sum": total, "weightedSum": total, "average": mean, "weightedAverage": mean}
+        combined = {"sum": total, "weightedSum": total}
+        combined |= dict.fromkeys(("average", "weightedAverage", "majorityVote", "weightedMajorityVote"), mean)
         return f"if(true IN ({', '.join(conditions)}), {_choose(combined, method, 'ensemble method')}, NULL)"
 
+    def _vote(self, tree: Element, scope: Scope) -> str:
+        """1 if a tree predicts the category, else 0: its probability once the nodes have no distributions."""
+        if tree.tag != "TreeModel" or tree.get("functionName") != "classification":
+            raise UnsupportedPmml("only classification trees can vote")
+        bare = copy.deepcopy(tree)
+        _remove_all(bare, "ScoreDistribution")
+        return self._model_sql(bare, scope)
+
     def _chain(self, models: list[Element], scope: Scope) -> str:
         outputs: dict[str, str] = {}
 
@@ -308,11 +353,15 @@ def _parse(document: str) -> Element:
     root = ElementTree.fromstring(document)
     for element in root.iter():
         element.tag = element.tag.rpartition("}")[2]
-    for element in list(root.iter()):
-        element[:] = [child for child in element if child.tag != "Extension"]
+    _remove_all(root, "Extension")
     return root
 
 
+def _remove_all(root: Element, tag: str) -> None:
+    for element in list(root.iter()):
+        element[:] = [child for child in element if child.tag != tag]
+
+
 def _model_in(parent: Element) -> Element:
     for child in parent:
         if "functionName" in child.attrib or child.tag.endswith("Model"):
@@ -326,7 +375,7 @@ def _array_values(array: Element) -> list[str]:
     return list(words)
 
 
-def _case(branches, otherwise: str = "NULL") -> str:
+def _case(branches: Iterable[tuple[str, str]], otherwise: str = "NULL") -> str:
     return f"CASE {' '.join(f'WHEN {condition} THEN {result}' for condition, result in branches)} ELSE {otherwise} END"
 
 

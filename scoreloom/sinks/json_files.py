@@ -95,13 +95,12 @@ def indent_elements(compact: bytes) -> bytes:
     gap_sizes = np.where(breaks, 1 + INDENT * depth, 1)
     gap_places = marks + ~closes
 
-    shifts = np.ones(len(raw), np.int64)
-    shifts[0] = INDENT
-    shifts[gap_places] += gap_sizes
-    targets = np.cumsum(shifts)
-    laid_out = np.full(targets[-1] + 1, ord(" "), np.uint8)
-    laid_out[targets] = raw
-    laid_out[(targets[gap_places] - gap_sizes)[breaks]] = ord("\n")
+    # The result alternates between gaps, the first of which indents the first element, and stretches of the text.
+    lengths = np.column_stack([np.r_[INDENT, gap_sizes], np.diff(np.r_[0, gap_places, len(raw)])]).ravel()
+    is_text = np.repeat(np.tile([False, True], len(marks) + 1), lengths)
+    laid_out = np.full(len(is_text), ord(" "), np.uint8)
+    laid_out[is_text] = raw
+    laid_out[np.cumsum(lengths)[1:-1:2][breaks]] = ord("\n")
     return laid_out.tobytes()
 
 

@@ -109,6 +109,29 @@ def test_boosted_trees_chained_into_a_link(spark):
     assert scores(spark, model, [{"x": 0}, {"x": 8}]) == pytest.approx([sigmoid(0.5), sigmoid(1.5)])
 
 
+def test_a_vote_counts_each_tree_s_class_not_its_probability(spark):
+    def voter(predicted):
+        return f"""<True/><TreeModel functionName="classification"><Node score="{predicted}"><True/>
+            <ScoreDistribution value="yes" recordCount="1"/><ScoreDistribution value="no" recordCount="1"/>
+            </Node></TreeModel>"""
+
+    trees = [voter(predicted) for predicted in ("yes", "no", "no", "no")]
+    assert scores(spark, ensemble("majorityVote", *trees, extra=TARGET), [{}]) == [0.25]
+    assert scores(spark, ensemble("weightedMajorityVote", *trees, extra=TARGET), [{}]) == [0.1]
+
+
+def test_a_generalized_linear_model(spark):
+    model = """<GeneralRegressionModel functionName="regression" modelType="generalizedLinear" linkFunction="log">
+        <FactorList><Predictor name="unit"/></FactorList>
+        <PPMatrix><PPCell parameterName="p1" predictorName="x" value="2"/>
+            <PPCell parameterName="p2" predictorName="x" value="1"/>
+            <PPCell parameterName="p2" predictorName="unit" value="A"/></PPMatrix>
+        <ParamMatrix><PCell parameterName="p0" beta="1"/><PCell parameterName="p1" beta="0.5"/>
+            <PCell parameterName="p2" beta="-1"/></ParamMatrix></GeneralRegressionModel>"""
+    payloads = [{"x": 2, "unit": "A"}, {"x": 2, "unit": "B"}, {"unit": "A"}]
+    assert scores(spark, model, payloads) == pytest.approx([math.exp(1), math.exp(3), None])
+
+
 def test_a_scorecard(spark):
     model = f"""<Scorecard functionName="regression" initialScore="100"><Characteristics><Characteristic>
         <Attribute partialScore="5">{below("x", 5)}</Attribute><Attribute partialScore="-5"><True/></Attribute>
