@@ -26,7 +26,7 @@ from scoreloom.operators.reshaping import indicators
 from scoreloom.operators.scoring import score
 from scoreloom.operators.skew import find_hot_keys, salted_join
 from scoreloom.records import keyed
-from scoreloom.sinks.keyed_table import BATCH, KeyedTable
+from scoreloom.sinks.keyed_table import BATCH, KeyedTable, distinct_keys
 from scoreloom.sources.dictionaries import CodeDictionary
 
 
@@ -111,7 +111,7 @@ def apply_diagnosis_delivery(
     """
     schema = "eid bigint, labels array<string>, score double, change_kind string"
     table = KeyedTable(delivery.sparkSession, path, schema, ["eid"])
-    stored = table.read_with_batch_no(keys=delivery.select("eid").distinct()).selectExpr("eid", "labels AS stored")
+    stored = table.read(only=distinct_keys(delivery, "eid")).selectExpr("eid", "labels AS stored")
     change_kind = "CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = labels THEN 'unchanged' ELSE 'updated' END"
     table.upsert(
         labels_of(delivery, dictionary)

@@ -22,7 +22,7 @@ from scoreloom.models.regression import INTERCEPT, logistic
 from scoreloom.operators.skew import join_dimension, measure_bytes
 
 # Each task holds a square matrix of this size for every model.
-MAX_TERMS = 2048
+MAX_TERMS = 1024
 MAX_FOLDS = 100
 MAX_PASSES = 100
 

@@ -97,22 +97,22 @@ def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Seq
     return on_left, HotKeys(no_keys.columns, frozenset(row.label for row in largest)) - on_left
 
 
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The size, as JSON text, up to which a table is sent whole to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
-
-
 def measure_bytes(table: DataFrame) -> int:
     """The size of a table as JSON text."""
     return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
 
 
+def fits_broadcast(table: DataFrame, table_bytes: int | None = None) -> bool:
+    """Whether a table may be sent whole to every executor. It is measured unless its size is given."""
+    limit = int(table.sparkSession.conf.get(MAX_BROADCAST_BYTES_SETTING, str(DEFAULT_MAX_BROADCAST_BYTES)))
+    return (measure_bytes(table) if table_bytes is None else table_bytes) <= limit
+
+
 def join_dimension(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str, table_bytes: int | None = None
 ) -> DataFrame:
     """Join to a table that is usually small: by broadcast if its size allows, else by a balanced shuffle."""
-    size = measure_bytes(table) if table_bytes is None else table_bytes
-    if size <= max_broadcast_bytes(table.sparkSession):
+    if fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), list(on), how)
     return rows.join(table, list(on), how) if rows.isStreaming else lookup(rows, table, on, how, row_id)
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from scoreloom import files
 from scoreloom.frames import local_frame
 from scoreloom.operators.picking import newest_per_key
+from scoreloom.operators.skew import fits_broadcast
 
 BATCH = "batch_no"
 
@@ -33,7 +34,7 @@ class KeyedTable:
     A batch writes only its own rows, to a new folder that counts once it is complete. So its cost does not grow
     with the table, a stop leaves the previous state readable, and a batch that comes again is ignored. Reading
     picks each key's row with the greatest `newest_by` values, by default that of the last batch. After
-    `compact_every` batches the table is written whole again. With `append_only`, keys never come twice and
+    `compact_every` batches the table is written whole again. With `append_only`, no row replaces another and
     reading needs no shuffle. There is one writer at a time, and no file is ever changed or removed.
     """
 
@@ -49,17 +50,17 @@ class KeyedTable:
         """The number of the newest complete batch; -1 for an empty table."""
         return max((part.batch_no for part in self._parts()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.read_with_batch_no().drop(BATCH)
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or `only` those of some keys, as `distinct_keys` gives them."""
+        return self.read_with_batch_no(only).drop(BATCH)
 
-    def read_with_batch_no(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
-        """The rows with the `batch_no` that wrote them: only those of `keys`, and as they were `before` a batch."""
-        paths = [part.path for part in self._current_parts(before)]
+    def read_with_batch_no(self, only: DataFrame | None = None) -> DataFrame:
+        """Like `read`, with the `batch_no` that wrote each row."""
+        paths = [part.path for part in self._current_parts()]
         schema = f"{self.schema}, {BATCH} bigint"
         rows = self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
-        if keys is not None:
-            rows = rows.join(keys.select(*self.keys), list(self.keys), "left_semi")
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
         if self.append_only or len(paths) < 2:
             return rows
         return newest_per_key(rows, self.keys, [*self.newest_by, BATCH])
@@ -76,8 +77,8 @@ class KeyedTable:
         return True
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that neither the table nor a repeat of its last batch needs, for a retention job to clear."""
-        needed = {part.path for part in self._current_parts() + self._current_parts(self.last_batch_no())}
+        """The folders that no longer count, for a retention job to clear while nothing uses the table."""
+        needed = {part.path for part in self._current_parts()}
         folders = files.matching(self.spark, files.resolve(self.path, "*"))
         return [folder for folder in folders if _PART.fullmatch(folder) and folder not in needed]
 
@@ -90,6 +91,12 @@ class KeyedTable:
         found = filter(None, (_PART.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers))
         return sorted(_Part(int(match["batch_no"]), match["kind"] == "whole", match[0]) for match in found)
 
-    def _current_parts(self, before: int | None = None) -> list[_Part]:
-        parts = [part for part in self._parts() if before is None or part.batch_no < before]
+    def _current_parts(self) -> list[_Part]:
+        parts = self._parts()
         return parts[max((index for index, part in enumerate(parts) if part.is_whole), default=0) :]
+
+
+def distinct_keys(batch: DataFrame, *columns: str) -> DataFrame:
+    """The keys that a batch touches. If they are few they are broadcast, so that a lookup shuffles no table."""
+    keys = batch.select(*columns).distinct()
+    return F.broadcast(keys) if fits_broadcast(keys) else keys

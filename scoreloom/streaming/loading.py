@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.nesting import collect_in_order
+from scoreloom.sinks.keyed_table import distinct_keys
 from scoreloom.sources.dictionaries import CodeDictionary
 from scoreloom.streaming.feeds import RunningStream, StreamHome
 
@@ -23,10 +24,11 @@ def load_without_resends(diagnoses: DataFrame, home: StreamHome) -> RunningStrea
     table = home.table("diagnoses", diagnoses.schema.toDDL(), ["line_id"], append_only=True)
 
     def append_new(batch: DataFrame, batch_no: int) -> None:
-        first, last = batch.selectExpr("min(recorded_at)", "max(recorded_at)").first()
+        span = batch.selectExpr("string(min(recorded_at))", "string(max(recorded_at))").first()
+        first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
         # An equal row has an equal time, so Parquet statistics spare the scan most of the table.
-        is_near = F.isnull("recorded_at") | F.col("recorded_at").between(_time(first), _time(last))
-        earlier = table.read().where(is_near).select(F.struct(*content).alias("content"))
+        is_near = F.isnull("recorded_at") | F.col("recorded_at").between(first, last)
+        earlier = table.read(distinct_keys(batch, "eid")).where(is_near).select(F.struct(*content).alias("content"))
         new = (
             batch.groupBy(F.struct(*content).alias("content"))
             .agg(F.min("line_id").alias("line_id"))
@@ -80,7 +82,3 @@ def track_code_coverage(diagnoses: DataFrame, dictionary: CodeDictionary, home:
     )
     table = home.table("coverage", days.schema.toDDL(), ["recorded_day"])
     return RunningStream(table, [home.upsert(days, table)])
-
-
-def _time(value):
-    return F.lit(None if value is None else value.isoformat()).cast("timestamp_ntz")

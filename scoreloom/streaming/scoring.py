@@ -15,6 +15,7 @@ from scoreloom.models.features import LabelFeatures, with_features
 from scoreloom.models.regression import INTERCEPT, RegressionModel, feature_problem
 from scoreloom.operators.mapping import distinct_labels
 from scoreloom.operators.picking import first_per_key
+from scoreloom.sinks.keyed_table import distinct_keys
 from scoreloom.sources.dictionaries import CodeDictionary
 from scoreloom.streaming.feeds import RunningStream, StreamHome
 
@@ -62,7 +63,7 @@ def raise_risk_alerts(
     so only those rows are remembered; the intercept counts as occurring in an encounter's first row.
     """
     sightings_schema = "eid bigint, term string, line_id bigint, code string"
-    sightings = home.table("sightings", sightings_schema, ["eid"], append_only=True)
+    sightings = home.table("sightings", sightings_schema, ["eid", "term"], append_only=True)
     alerts = home.table("alerts", "eid bigint, line_id bigint, code string, score double", ["eid"], append_only=True)
 
     weights = variants.literal({**model.weights, INTERCEPT: model.intercept}, "map<string,double>")
@@ -72,13 +73,13 @@ def raise_risk_alerts(
     )
 
     def apply(batch: DataFrame, batch_no: int) -> None:
-        unseen = first_per_key(batch, ["eid", "term"], ["line_id"]).join(sightings.read(), ["eid", "term"], "left_anti")
-        sightings.upsert(unseen, batch_no)
+        touched = distinct_keys(batch, "eid")
+        firsts = first_per_key(batch, ["eid", "term"], ["line_id"])
+        sightings.upsert(firsts.join(sightings.read(touched), ["eid", "term"], "left_anti"), batch_no)
 
-        history = sightings.read_with_batch_no()
-        moved = history.where(F.col("batch_no") == batch_no).select("eid").join(alerts.read(), "eid", "left_anti")
+        history = sightings.read(touched).join(alerts.read(touched), "eid", "left_anti")
         predictor = F.sum(weights[F.col("term")]).over(Window.partitionBy("eid").orderBy("line_id"))
-        scored = history.join(moved, "eid", "left_semi").withColumn("score", model.response(predictor))
+        scored = history.withColumn("score", model.response(predictor))
         raised = first_per_key(scored.where(F.col("score") >= threshold), ["eid"], ["line_id"])
         alerts.upsert(raised.select("eid", "line_id", "code", "score"), batch_no)
 
