@@ -10,7 +10,8 @@ import json
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.errors import ParseException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
@@ -56,6 +57,15 @@ def expand_json_operators(condition: str, roots: Mapping[str, Payload]) -> tuple
     return _TOKEN.sub(replacement, condition), columns
 
 
+def check_syntax(spark: SparkSession, condition: str) -> None:
+    """Raise ValueError if a condition is malformed. Whether its names exist shows only once the input is known."""
+    sql, _ = expand_json_operators(condition, {name: Payload(F.col(name)) for name in ("data", "meta")})
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseExpression(sql)
+    except ParseException as error:
+        raise ValueError(f"The condition {condition!r} is malformed") from error
+
+
 def _follow(payload: Payload, links: list[tuple[str, str]]) -> Column:
     (operator, written), *rest = links
     operand = written[1:-1].replace("''", "'") if written.startswith("'") else int(written)

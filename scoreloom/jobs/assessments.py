@@ -70,9 +70,7 @@ def explain_included_terms(spark: SparkSession, folder: str, model_name: str = "
     tables = Tables(spark, folder)
     model = tables.model(model_name)
     frame, features = assessment_features(tables)
-    return _list_terms(
-        frame.where(model.predictor(features).isNotNull()), model.included_terms(features), "contribution"
-    )
+    return _list_terms(frame.where(model.can_score(features)), model.included_terms(features), "contribution")
 
 
 def explain_absent_terms(spark: SparkSession, folder: str, model_name: str = "mortality") -> DataFrame:
@@ -80,7 +78,7 @@ def explain_absent_terms(spark: SparkSession, folder: str, model_name: str = "mo
     tables = Tables(spark, folder)
     model = tables.model(model_name)
     frame, features = assessment_features(tables)
-    return _list_terms(frame.where(model.predictor(features).isNotNull()), model.absent_terms(features), "coefficient")
+    return _list_terms(frame.where(model.can_score(features)), model.absent_terms(features), "coefficient")
 
 
 def score_model_panel(
@@ -110,7 +108,7 @@ def score_combined_features(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     model = tables.model("combined_risk")
     joined = lookup(tables.read("feature_records"), condition_labels(tables), ["eid"], "left", row_id="feature_id")
-    frame, measured = with_features(joined.withColumn("labels", or_empty(F.col("labels"))), "features", model.weights)
+    frame, measured = with_features(joined.withColumn("labels", or_empty(F.col("labels"))), "features")
     own = F.filter(measured.entries(), lambda entry: ~F.array_contains("labels", entry["key"]))
     combined = frame.withColumn("combined", F.map_concat(F.map_from_entries(own), indicators(F.col("labels"))))
     score = model.score(SparseFeatures("combined"))

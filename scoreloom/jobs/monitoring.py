@@ -97,7 +97,7 @@ def term_contribution_summary(spark: SparkSession, folder: str, model_name: str
     # The null entry at the end of every list counts the assessments.
     entries = F.array_append(model.included_terms(features), F.lit(None).cast("struct<term:string,value:double>"))
     per_term, figures = materialize_with_figures(
-        frame.where(model.predictor(features).isNotNull())
+        frame.where(model.can_score(features))
         .select(F.posexplode(entries).alias("position", "entry"))
         .groupBy("entry.term")
         .agg(

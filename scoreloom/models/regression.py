@@ -68,6 +68,10 @@ class RegressionModel(Model):
         """The linear predictor z; null for a record that cannot be scored."""
         return F.nanvl(features.weighted_sum(self.weights) + self.intercept, F.lit(None).cast("double"))
 
+    def can_score(self, features: Features) -> Column:
+        """True if the features are an object in which every term of the model is a number, null or absent."""
+        return self.predictor(features).isNotNull()
+
     def response(self, predictor: Column) -> Column:
         """The score that belongs to a linear predictor."""
         score = self.inverse_link(predictor)

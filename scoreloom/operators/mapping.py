@@ -109,9 +109,7 @@ def follow_replacements(dictionary: CodeDictionary) -> DataFrame:
 def _hits_by_literal(coded: DataFrame, dictionary: CodeDictionary) -> DataFrame:
     spell = str if dictionary.gives_only_labels else variants.compact_json
     entries = {
-        code: {
-            "values": [spell(value) for value in given], "fired": variants.compact_json({code: dictionary.inline[code]})
-        }
+        code: {"values": list(map(spell, given)), "fired": variants.compact_json({code: dictionary.inline[code]})}
         for code, given in dictionary.inline_hits.items()
     }
     table = variants.literal(entries, "map<string,struct<values:array<string>,fired:string>>")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
@@ -20,29 +20,12 @@ def try_score(records: DataFrame, model: Model, model_name: str) -> DataFrame:
     payload as JSON text in `rejected_payload`. Both are null for the other records.
     """
     judged = model.evaluate(records)
-    payload, details = Payload.of(judged), Payload.of(judged, "details")
-    tag = Payload(
-        F.struct(F.lit(model_name).alias(MODEL_NAME_KEY)), StructType([StructField(MODEL_NAME_KEY, StringType())])
-    )
     is_scored = F.col("problem").isNull()
-
-    if isinstance(details.dtype, StructType):
-        kept = [F.when(is_scored, details.value[n]).alias(n) for n in details.dtype.names if n != MODEL_NAME_KEY]
-        meta = F.struct(*kept, F.lit(model_name).alias(MODEL_NAME_KEY))
-    else:
-        as_object = variants.bind(
-            details.variant(),
-            lambda value: F.when(variants.is_object(value), value).otherwise(
-                Payload(value).wrapped("details").variant()
-            ),
-        )
-        meta = F.coalesce(Payload(as_object).overlaid_with(tag).value, tag.variant())
-
     return judged.withColumns(
         {
             "data": F.struct(F.when(is_scored, F.col("score")).alias("score")),
-            "meta": meta,
-            "rejected_payload": F.when(~is_scored, payload.json_as_stored()),
+            "meta": _tagged(Payload.of(judged, "details"), model_name, is_scored),
+            "rejected_payload": F.when(~is_scored, Payload.of(judged).json_as_stored()),
         }
     ).drop("score", "details")
 
@@ -52,3 +35,18 @@ def score(records: DataFrame, model: Model, model_name: str) -> DataFrame:
     failure = F.raise_error(F.expr("format_string('Cannot score the record with key %s: %s', common_id, problem)"))
     checked = F.when(F.col("problem").isNull(), F.col("data")).otherwise(failure)
     return try_score(records, model, model_name).withColumn("data", checked).drop("problem", "rejected_payload")
+
+
+def _tagged(details: Payload, model_name: str, is_scored: Column) -> Column:
+    """An object with the model's name and the details. Details that are no object go under `details`."""
+    name = F.lit(model_name).alias(MODEL_NAME_KEY)
+    if isinstance(details.dtype, StructType):
+        fields = [field for field in details.dtype.names if field != MODEL_NAME_KEY]
+        return F.struct(*(F.when(is_scored, details.member(field).value).alias(field) for field in fields), name)
+
+    def with_name(value: Column) -> Column:
+        own = F.coalesce(variants.members(value), F.create_map(F.lit("details"), value))
+        kept = F.map_filter(own, lambda key, member: member.isNotNull() & (key != MODEL_NAME_KEY))
+        return F.to_variant_object(F.map_concat(kept, F.create_map(F.lit(MODEL_NAME_KEY), name.cast("variant"))))
+
+    return variants.bind(details.variant(), with_name)

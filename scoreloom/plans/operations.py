@@ -10,6 +10,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame
 
 from scoreloom.frames import materialize
+from scoreloom.functions.conditions import check_syntax
 from scoreloom.models.base import Model
 from scoreloom.operators.mapping import map_codes
 from scoreloom.operators.merging import MergeInput, merge
@@ -137,6 +138,9 @@ class Filter(OneInput):
     filter_criteria: str
     field_name: str | None = None
 
+    def check(self, environment: Environment) -> None:
+        check_syntax(environment.spark, self.filter_criteria)
+
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
         return filter_records(records, self.filter_criteria, self.field_name)
 

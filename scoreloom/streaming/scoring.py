@@ -25,7 +25,7 @@ def keep_current_risk(assessments: DataFrame, model: RegressionModel, home: Stre
 
     Assessments without an `eid`, or that cannot be scored, go to the quarantine with the reason.
     """
-    frame, features = with_features(assessments, "features", model.weights)
+    frame, features = with_features(assessments, "features")
     judged = frame.withColumn("score", model.score(features)).withColumn(
         "problem", F.when(F.isnull("eid"), "no key").otherwise(feature_problem(features))
     )
