@@ -6,19 +6,34 @@ Every accessor gives null, never an error, when the value has another type than
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+_ENTRIES_PER_MAP = 8
+
 
 def literal(value: Any, schema: str) -> Column:
     """A constant list or map as one expression, however many entries it has."""
     return F.from_json(F.lit(json.dumps(value)), schema)
 
 
+def constant_lookup(table: Mapping[str, Any], value_type: str) -> Callable[[Column], Column]:
+    """A function from a key to its value in a constant table, or to null.
+
+    Spark searches a map entry by entry, so a long table is cut into short maps by a hash of the key.
+    """
+    buckets: list[dict[str, Any]] = [{} for _ in range(len(table) // _ENTRIES_PER_MAP + 1)]
+    for key, value in table.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = literal(buckets, f"array<map<string,{value_type}>>")
+    return lambda key: maps[0 if len(buckets) == 1 else F.crc32(key) % len(buckets)][key]
+
+
 def compact_json(value: Any) -> str:
     """The JSON text of a Python value in the form that records are stored in."""
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)

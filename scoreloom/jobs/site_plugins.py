@@ -115,11 +115,11 @@ class PointsIndex(Model):
     points: Mapping[str, float]
 
     def evaluate(self, records: DataFrame) -> DataFrame:
-        points = variants.literal(self.points, "map<string,double>")
+        points_of = variants.constant_lookup(self.points, "double")
 
         def ranked(label: Column) -> Column:
             organ = F.substring_index(label, "_", 1)
-            return F.struct(organ.alias("organ"), (-points[label]).alias("rank"), label.alias("label"))
+            return F.struct(organ.alias("organ"), (-points_of(label)).alias("rank"), label.alias("label"))
 
         def first_of_each_organ(ranking: Column) -> Column:
             return F.filter(ranking, lambda entry, at: ~entry["organ"].eqNullSafe(F.get(ranking, at - 1)["organ"]))

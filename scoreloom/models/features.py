@@ -56,9 +56,9 @@ class Features(ABC):
 
     def weighted_sum(self, weights: Mapping[str, float]) -> Column:
         """The sum of weight times value; features without a weight are ignored, whatever they hold."""
-        table = variants.literal(weights, "map<string,double>")
+        weight = variants.constant_lookup(weights, "double")
         return F.aggregate(
-            self.entries(), F.lit(0.0), lambda total, e: total + F.coalesce(table[e["key"]] * e["value"], F.lit(0.0))
+            self.entries(), F.lit(0.0), lambda total, e: total + F.coalesce(weight(e["key"]) * e["value"], F.lit(0.0))
         )
 
 

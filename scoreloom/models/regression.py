@@ -83,13 +83,13 @@ class RegressionModel(Model):
 
     def included_terms(self, features: Features) -> Column:
         """The terms that the record has, as `term` and its contribution `value`, largest first, ties by name."""
-        weights = variants.literal(self.weights, "map<string,double>")
+        weight = variants.constant_lookup(self.weights, "double")
 
         def ranked(term: Column, value: Column) -> Column:
             return F.struct((-value).alias("rank"), term.alias("term"), value.alias("value"))
 
         terms = F.filter(
-            F.transform(features.entries(), lambda entry: ranked(entry["key"], weights[entry["key"]] * entry["value"])),
+            F.transform(features.entries(), lambda entry: ranked(entry["key"], weight(entry["key"]) * entry["value"])),
             lambda term: term["value"].isNotNull(),
         )
         if INTERCEPT in self.coefficients:

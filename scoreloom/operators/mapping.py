@@ -11,10 +11,11 @@ from scoreloom.frames import materialize, materialize_with_figures
 from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload, parsed
 from scoreloom.operators.nesting import collect_in_order
+from scoreloom.operators.skew import fits_broadcast
 from scoreloom.sources.dictionaries import CodeDictionary
 
-# Spark searches a map entry by entry, so beyond this many rules a hash join is faster.
-MAX_LITERAL_RULES = 64
+# A dictionary up to this size, as JSON text, becomes a constant in the plan, and mapping needs no join or shuffle.
+MAX_CONSTANT_BYTES = 2**20
 
 
 def map_codes(
@@ -37,9 +38,10 @@ def map_codes(
     codes = F.coalesce(container.map_elements(code_of), F.array(code_of(container)))
     coded = records.where(container.is_filled()).select(*carried, codes.alias("_codes"))
 
-    is_literal = dictionary.inline is not None and len(dictionary.inline) <= MAX_LITERAL_RULES
-    hits = _hits_by_literal(coded, dictionary) if is_literal else _hits_by_join(coded, carried, dictionary)
-    values = F.col("_values") if dictionary.gives_only_labels else F.parse_json(json_list(F.col("_values")))
+    size = dictionary.size_in_bytes
+    is_small = size <= MAX_CONSTANT_BYTES and fits_broadcast(dictionary.rules, size)
+    hits, only_labels = _hits_by_constant(coded, dictionary) if is_small else _hits_by_join(coded, dictionary)
+    values = F.col("_values") if only_labels else F.parse_json(json_list(F.col("_values")))
     data = values if field_name is None else F.struct(values.alias(field_name))
     return hits.select(*carried, data.alias("data"), json_list(F.col("_fired")).alias("meta"))
 
@@ -106,27 +108,35 @@ def follow_replacements(dictionary: CodeDictionary) -> DataFrame:
     )
 
 
-def _hits_by_literal(coded: DataFrame, dictionary: CodeDictionary) -> DataFrame:
-    spell = str if dictionary.gives_only_labels else variants.compact_json
-    entries = {
-        code: {"values": list(map(spell, given)), "fired": variants.compact_json({code: dictionary.inline[code]})}
-        for code, given in dictionary.inline_hits.items()
-    }
-    table = variants.literal(entries, "map<string,struct<values:array<string>,fired:string>>")
-    hits = coded.withColumn("_hits", F.array_compact(F.transform("_codes", lambda code: table[code])))
-    return hits.withColumns({"_values": F.flatten("_hits.values"), "_fired": F.col("_hits.fired")})
+def _fired_rule() -> Column:
+    return F.when(F.isnotnull("given"), F.to_json(F.create_map("code", F.try_parse_json("rule_json"))))
 
 
-def _hits_by_join(coded: DataFrame, carried: Sequence[str], dictionary: CodeDictionary) -> DataFrame:
-    """A record's codes are regrouped in the task that read them, so only its hits are shuffled, if anything is."""
-    fired = F.when(F.isnotnull("given"), F.to_json(F.create_map("code", F.try_parse_json("rule_json"))))
-    values = F.col("labels") if dictionary.gives_only_labels else given_as_json()
+def _hits_by_constant(coded: DataFrame, dictionary: CodeDictionary) -> tuple[DataFrame, bool]:
+    """Add the `_values` and `_fired` rules of `_codes`, and tell if the values are labels rather than JSON texts."""
+    firing = dictionary.entries.where("given IS NOT NULL")
+    rules = firing.select("code", "labels", given_as_json().alias("texts"), _fired_rule().alias("fired")).collect()
+    only_labels = all(len(rule.labels) == len(rule.texts) for rule in rules)
+    hit_of = variants.constant_lookup(
+        {rule.code: {"values": rule.labels if only_labels else rule.texts, "fired": rule.fired} for rule in rules},
+        "struct<values:array<string>,fired:string>",
+    )
+    hits = coded.withColumn("_hits", F.array_compact(F.transform("_codes", hit_of)))
+    return hits.withColumns({"_values": F.flatten("_hits.values"), "_fired": F.col("_hits.fired")}), only_labels
+
+
+def _hits_by_join(coded: DataFrame, dictionary: CodeDictionary) -> tuple[DataFrame, bool]:
+    """The same for a dictionary of any size: the codes are taken out of their lists, joined and regrouped."""
+    only_labels = dictionary.entries.where("size(given) > size(labels)").isEmpty()
+    values = F.col("labels") if only_labels else given_as_json()
+    carried = coded.drop("_codes").columns
     codes = coded.select(*carried, F.posexplode_outer("_codes").alias("_position", "code"))
-    return (
-        dictionary.attach(codes, [values.alias("_values"), fired.alias("_fired")], row_id="seq")
+    hits = (
+        dictionary.attach(codes, [values.alias("_values"), _fired_rule().alias("_fired")], row_id="seq")
         .groupBy(*carried)
         .agg(
             concat_in_order("_values", "_position").alias("_values"),
             collect_in_order(F.col("_fired"), F.col("_position"), where=F.isnotnull("_fired")).alias("_fired"),
         )
     )
+    return hits, only_labels

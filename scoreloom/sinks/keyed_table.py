@@ -18,12 +18,14 @@ from scoreloom.operators.skew import fits_broadcast
 
 BATCH = "batch_no"
 
-_PART = re.compile(r".*/(?P<batch_no>\d+)-(?P<kind>changes|whole)-[0-9a-f]+")
+_PART = re.compile(r".*/(?P<batch_no>\d+)-level(?P<level>\d+)-[0-9a-f]+")
 
 
 class _Part(NamedTuple):
+    """A folder with one batch, at level 0, or one that stands for all earlier folders of lower levels."""
+
     batch_no: int
-    is_whole: bool
+    level: int
     path: str
 
 
@@ -33,9 +35,11 @@ class KeyedTable:
 
     A batch writes only its own rows, to a new folder that counts once it is complete. So its cost does not grow
     with the table, a stop leaves the previous state readable, and a batch that comes again is ignored. Reading
-    picks each key's row with the greatest `newest_by` values, by default that of the last batch. After
-    `compact_every` batches the table is written whole again. With `append_only`, no row replaces another and
-    reading needs no shuffle. There is one writer at a time, and no file is ever changed or removed.
+    picks each key's row with the greatest `newest_by` values, by default that of the last batch. With
+    `append_only`, no row replaces another and reading needs no shuffle.
+
+    Every `compact_every` folders of one level are merged into one of the next, which keeps them few without
+    rewriting the whole table. There is one writer at a time, and no file is ever changed or removed.
     """
 
     spark: SparkSession
@@ -44,11 +48,15 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     append_only: bool = False
-    compact_every: int = 32
+    compact_every: int = 16
+
+    def __post_init__(self) -> None:
+        if self.compact_every < 2:
+            raise ValueError("compact_every must be at least 2")
 
     def last_batch_no(self) -> int:
         """The number of the newest complete batch; -1 for an empty table."""
-        return max((part.batch_no for part in self._parts()), default=-1)
+        return max((part.batch_no for part in self._current_parts()), default=-1)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or `only` those of some keys, as `distinct_keys` gives them."""
@@ -56,14 +64,7 @@ class KeyedTable:
 
     def read_with_batch_no(self, only: DataFrame | None = None) -> DataFrame:
         """Like `read`, with the `batch_no` that wrote each row."""
-        paths = [part.path for part in self._current_parts()]
-        schema = f"{self.schema}, {BATCH} bigint"
-        rows = self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
-        if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
-        if self.append_only or len(paths) < 2:
-            return rows
-        return newest_per_key(rows, self.keys, [*self.newest_by, BATCH])
+        return self._merge(self._current_parts(), only)
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> bool:
         """Store `changes`, which hold one row per key, as the given batch or the next. False if it was there."""
@@ -71,9 +72,11 @@ class KeyedTable:
         batch_no = last + 1 if batch_no is None else batch_no
         if batch_no <= last:
             return False
-        self._write(changes.withColumn(BATCH, F.lit(batch_no).cast("long")), batch_no, "changes")
-        if not self.append_only and len(self._current_parts()) > self.compact_every:
-            self._write(self.read_with_batch_no(), batch_no, "whole")
+        self._write(changes.withColumn(BATCH, F.lit(batch_no).cast("long")), batch_no, level=0)
+        level = 0
+        while len(alike := [part for part in self._current_parts() if part.level == level]) >= self.compact_every:
+            level += 1
+            self._write(self._merge(alike), batch_no, level)
         return True
 
     def obsolete_folders(self) -> list[str]:
@@ -82,18 +85,28 @@ class KeyedTable:
         folders = files.matching(self.spark, files.resolve(self.path, "*"))
         return [folder for folder in folders if _PART.fullmatch(folder) and folder not in needed]
 
-    def _write(self, rows: DataFrame, batch_no: int, kind: str) -> None:
+    def _merge(self, parts: Sequence[_Part], only: DataFrame | None = None) -> DataFrame:
+        schema = f"{self.schema}, {BATCH} bigint"
+        if not parts:
+            return local_frame(self.spark, [], schema)
+        rows = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
+        if only is not None:
+            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+        if self.append_only or len(parts) == 1:
+            return rows
+        return newest_per_key(rows, self.keys, [*self.newest_by, BATCH])
+
+    def _write(self, rows: DataFrame, batch_no: int, level: int) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(files.resolve(self.path, f"{batch_no:09d}-{kind}-{uuid.uuid4().hex}"))
+        writer.parquet(files.resolve(self.path, f"{batch_no:09d}-level{level}-{uuid.uuid4().hex}"))
 
-    def _parts(self) -> list[_Part]:
+    def _current_parts(self) -> list[_Part]:
         markers = files.matching(self.spark, files.resolve(self.path, "*/_SUCCESS"))
         found = filter(None, (_PART.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers))
-        return sorted(_Part(int(match["batch_no"]), match["kind"] == "whole", match[0]) for match in found)
-
-    def _current_parts(self) -> list[_Part]:
-        parts = self._parts()
-        return parts[max((index for index, part in enumerate(parts) if part.is_whole), default=0) :]
+        current: list[_Part] = []
+        for part in sorted(_Part(int(match["batch_no"]), int(match["level"]), match[0]) for match in found):
+            current = [earlier for earlier in current if earlier.level >= part.level] + [part]
+        return current
 
 
 def distinct_keys(batch: DataFrame, *columns: str) -> DataFrame:

@@ -20,15 +20,16 @@ class CodeDictionary:
     A string or object rule gives itself and a list rule gives its elements. Any other rule never fires.
     """
 
-    def __init__(self, rules: DataFrame, inline: Mapping[str, Any] | None = None):
+    def __init__(self, rules: DataFrame):
         self.rules = rules.select("code", "rule_json")
-        self.inline = inline
 
     @classmethod
     def from_mapping(cls, spark: SparkSession, rules: Mapping[str, Any]) -> CodeDictionary:
         """A dictionary written out in a flow definition or in code."""
         rows = [(code, variants.compact_json(rule)) for code, rule in rules.items()]
-        return cls(local_frame(spark, rows, "code string, rule_json string"), inline=rules)
+        dictionary = cls(local_frame(spark, rows, "code string, rule_json string"))
+        dictionary.size_in_bytes = len(variants.compact_json(rows).encode())
+        return dictionary
 
     @classmethod
     def from_json_file(cls, spark: SparkSession, path: str) -> CodeDictionary:
@@ -54,20 +55,7 @@ class CodeDictionary:
     @cached_property
     def size_in_bytes(self) -> int:
         """The size of the dictionary as JSON text."""
-        return measure_bytes(self.rules) if self.inline is None else len(variants.compact_json(self.inline).encode())
-
-    @cached_property
-    def gives_only_labels(self) -> bool:
-        """Whether everything that the rules give is a string."""
-        if self.inline is not None:
-            return all(isinstance(value, str) for given in self.inline_hits.values() for value in given)
-        return self.entries.where("size(given) > size(labels)").isEmpty()
-
-    @cached_property
-    def inline_hits(self) -> dict[str, list]:
-        """What each firing rule of an inline dictionary gives."""
-        firing = {code: rule for code, rule in self.inline.items() if isinstance(rule, (str, dict, list))}
-        return {code: rule if isinstance(rule, list) else [rule] for code, rule in firing.items()}
+        return measure_bytes(self.rules)
 
     def attach(self, rows: DataFrame, columns: Sequence, row_id: str, how: str = "left") -> DataFrame:
         """Add `columns` of `entries` to the rows whose `code` is exactly a code of the dictionary."""

@@ -66,8 +66,8 @@ def raise_risk_alerts(
     sightings = home.table("sightings", sightings_schema, ["eid", "term"], append_only=True)
     alerts = home.table("alerts", "eid bigint, line_id bigint, code string, score double", ["eid"], append_only=True)
 
-    weights = variants.literal({**model.weights, INTERCEPT: model.intercept}, "map<string,double>")
-    known_labels = F.array_intersect("labels", F.map_keys(weights)).alias("labels")
+    weight = variants.constant_lookup({**model.weights, INTERCEPT: model.intercept}, "double")
+    known_labels = F.filter("labels", lambda label: weight(label).isNotNull()).alias("labels")
     terms = dictionary.attach(diagnoses.where("eid IS NOT NULL"), [known_labels], row_id="line_id").select(
         "eid", F.explode(F.array_append(or_empty(F.col("labels")), INTERCEPT)).alias("term"), "line_id", "code"
     )
@@ -78,7 +78,7 @@ def raise_risk_alerts(
         sightings.upsert(firsts.join(sightings.read(touched), ["eid", "term"], "left_anti"), batch_no)
 
         history = sightings.read(touched).join(alerts.read(touched), "eid", "left_anti")
-        predictor = F.sum(weights[F.col("term")]).over(Window.partitionBy("eid").orderBy("line_id"))
+        predictor = F.sum(weight(F.col("term"))).over(Window.partitionBy("eid").orderBy("line_id"))
         scored = history.withColumn("score", model.response(predictor))
         raised = first_per_key(scored.where(F.col("score") >= threshold), ["eid"], ["line_id"])
         alerts.upsert(raised.select("eid", "line_id", "code", "score"), batch_no)

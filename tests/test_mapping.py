@@ -7,15 +7,17 @@ from pyspark.errors import PySparkException
 
 from scoreloom.operators.mapping import follow_replacements, map_codes
 from scoreloom.sources.dictionaries import CodeDictionary, load_dictionary
-from tests.helpers import MISSING, contents, records_of, values
+from tests.helpers import MISSING, contents, plan_of, records_of, values
 
 RULES = {"a": ["X", "Y"], "b": 7, "c": [], "1": "one", "o": {"k": [1]}, "n": [[1], None], "null": None, 'q"': "Q"}
 
 
-@pytest.fixture(params=["inline", "file"])
+@pytest.fixture(params=["inline", "file", "file too large to broadcast"])
 def dictionary(request, spark, tmp_path):
     if request.param == "inline":
         return load_dictionary(spark, rules=RULES)
+    if request.param != "file":
+        request.getfixturevalue("strained")
     (tmp_path / "rules.json").write_text(json.dumps(RULES, indent=2))
     return load_dictionary(spark, str(tmp_path / "rules.json"), rules={"A": "overridden"})
 
@@ -30,7 +32,7 @@ def test_rules_give_their_values_in_order_and_are_audited(spark, dictionary, sch
     assert values(mapped, "meta") == [[{code: RULES[code]} for code in ("a", "c", "o", "n", 'q"', "a")]]
 
 
-def test_a_missing_list_drops_the_record_but_missing_hits_do_not(spark, strained, dictionary):
+def test_a_missing_list_drops_the_record_but_missing_hits_do_not(spark, dictionary):
     payloads = {
         "no parent": {"other": 1},
         "null list": {"claim": {"lines": None}},
@@ -50,10 +52,14 @@ def test_a_single_name_is_a_path_and_numbers_never_match(spark, payload, schema,
     assert values(map_codes(records, "code", CodeDictionary.from_mapping(spark, {"1": "one"}))) == [expected] * 2
 
 
-def test_a_large_inline_dictionary(spark):
-    dictionary = CodeDictionary.from_mapping(spark, {str(n): f"label {n % 3}" for n in range(500)})
-    records = records_of(spark, [("k", [{"code": "499"}, {"code": "500"}, {"code": "0"}])] * 2)
-    assert values(map_codes(records, ["code"], dictionary)) == [["label 1", "label 0"]] * 2
+@pytest.mark.parametrize(("size", "is_shuffled"), [(0, False), (500, False), (60_000, True)])
+def test_only_a_large_dictionary_needs_a_shuffle(spark, size, is_shuffled):
+    rules = {f"é{n}": f"label {n % 7}" for n in range(size)}
+    codes = [f"é{n}" for n in range(501)]
+    records = records_of(spark, [("k", [{"code": code} for code in codes])] * 2)
+    mapped = map_codes(records, ["code"], CodeDictionary.from_mapping(spark, rules))
+    assert values(mapped) == [[rules[code] for code in codes if code in rules]] * 2
+    assert ("Exchange" in plan_of(mapped)) == is_shuffled
 
 
 def test_a_dictionary_file_must_hold_an_object(spark, tmp_path):

@@ -101,9 +101,17 @@ class TestKeyedTable:
         for rows in ([(1, 5)], [(2, None)], [(2, 1)], [(1, 4), (2, 2)]):
             self.upsert(table, rows)
         assert dict(table.read().collect()) == {1: 5, 2: 2}
-        obsolete = table.obsolete_folders()
-        assert len(obsolete) == 3
-        assert not any(folder.split("/")[-1] in path for folder in obsolete for path in table.read().inputFiles())
+
+    @pytest.mark.parametrize("append_only", [False, True])
+    def test_compaction_keeps_folders_few_and_every_row_once(self, spark, tmp_path, append_only):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], append_only=append_only, compact_every=2)
+        for count in range(1, 8):
+            self.upsert(table, [(count, 0)])
+            assert sorted(row.id for row in table.read().collect()) == list(range(1, count + 1))
+            in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
+            assert len(in_use) == count.bit_count()
+        obsolete = {folder.split("/")[-1] for folder in table.obsolete_folders()}
+        assert obsolete == {folder.name for folder in tmp_path.iterdir()} - in_use
 
     def test_a_failed_batch_leaves_the_previous_state(self, spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"])
