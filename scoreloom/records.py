@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from scoreloom.frames import column
 from scoreloom.functions.payloads import Payload
 
-RECORD_COLUMNS = ("common_id", "data", "meta", "seq")
+# The column in which a source numbers its rows.
+ROW_NO = "_row_no"
 
 
 def no_meta() -> Column:
@@ -48,12 +49,12 @@ def keyed(
 
 
 def loaded(rows: DataFrame, key: Column, payload: Column) -> DataFrame:
-    """Turn source rows that carry a `row_no` into records that remember it."""
+    """Turn source rows that carry a `ROW_NO` into records that remember it."""
     return rows.select(
         key.cast("string").alias("common_id"),
         payload.alias("data"),
-        F.struct(F.col("row_no").alias("row")).alias("meta"),
-        F.col("row_no").alias("seq"),
+        F.struct(F.col(ROW_NO).alias("row")).alias("meta"),
+        F.col(ROW_NO).alias("seq"),
     )
 
 

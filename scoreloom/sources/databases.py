@@ -28,7 +28,7 @@ from scoreloom.functions.text import WHITE_SPACE
 from scoreloom.functions.variants import compact_json
 from scoreloom.operators.numbering import number_as_read
 from scoreloom.operators.skew import lookup
-from scoreloom.records import loaded
+from scoreloom.records import ROW_NO, loaded
 
 # The placeholder for an input record's key. The first alternative skips string literals.
 _PLACEHOLDER = re.compile(r"'(?:[^']|'')*'|(?P<key>(?<!:):common_id\b)")
@@ -83,28 +83,21 @@ class SparkConnection(Connection):
 
     def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
         spark = records.sparkSession
-        body, order, limit = _TRAILING_CLAUSES.fullmatch(query).group("body", "order", "limit")
-        # Spark would apply a limit inside the subquery to all keys together.
-        if re.search(r"\b(limit|offset)\s+\d", body, re.IGNORECASE):
-            raise ValueError("A query by id may have a LIMIT only at its end, and no OFFSET")
-
+        body, order, limit = _split_trailing_clauses(query)
         inputs = records.where("common_id IS NOT NULL").selectExpr("common_id AS _key", "seq AS _input")
         # A limit is applied once per distinct key, before repeated keys multiply the rows.
         keys = inputs.select("_key").distinct() if limit else inputs
-        bound = _bind(_as_template(body), "_keys._key")
-        found = self._run(
-            spark, f"SELECT _keys.*, found.* FROM {{keys}} AS _keys, LATERAL ({bound}\n) AS found", keys=keys
-        )
+        lateral = f"LATERAL ({_bind(_as_template(body), '_keys._key')}\n)"
+        found = self._run(spark, f"SELECT _keys.*, found.* FROM {{keys}} AS _keys, {lateral} AS found", keys=keys)
         names = found.columns[len(keys.columns) :]
 
         # The fingerprint breaks ties, so that a retried task picks and orders the same rows.
         found = found.withColumn("_fingerprint", F.xxhash64(*(column(name).cast("string") for name in names)))
-        order = _as_template(f"{order}, _fingerprint" if order else "_fingerprint")
+        order = _as_template(f"{order}\n, _fingerprint" if order else "_fingerprint")
         if limit:
             ranked = f"SELECT *, row_number() OVER (PARTITION BY _key ORDER BY {order}) AS _rank FROM {{found}}"
-            found = lookup(
-                inputs, spark.sql(ranked, found=found).where(f"_rank <= {limit}"), ["_key"], "inner", "_input"
-            )
+            first_rows = spark.sql(ranked, found=found).where(f"_rank <= {limit}")
+            found = lookup(inputs, first_rows, ["_key"], "inner", row_id="_input")
         rows = spark.sql(f"SELECT * FROM {{found}} ORDER BY _input, {order}", found=found)
         return _numbered_records(rows, F.col("_key"), names, self.normalize)
 
@@ -217,6 +210,14 @@ def _as_template(query: str) -> str:
     return _statement(query).replace("{", "{{").replace("}", "}}")
 
 
+def _split_trailing_clauses(query: str) -> tuple[str, str | None, str | None]:
+    """Take the final ORDER BY and LIMIT off a query. Left in a lateral subquery, a limit may apply to all keys."""
+    body, order, limit = _TRAILING_CLAUSES.fullmatch(query).group("body", "order", "limit")
+    if re.search(r"\b(limit|offset)\b\s*[\d(]", f"{body} {order}", re.IGNORECASE):
+        raise ValueError("A query by id may have a LIMIT only at its end, and no OFFSET")
+    return body, order, limit
+
+
 def _bind(query: str, key: str) -> str:
     if not any(match["key"] for match in _PLACEHOLDER.finditer(query)):
         raise ValueError("A query by id must use the placeholder :common_id")
@@ -230,13 +231,13 @@ def _key_column(rows: DataFrame, key: str) -> Column:
 
 
 def _numbered_records(rows: DataFrame, key: Column, names: Sequence[str], normalize: bool) -> DataFrame:
-    numbered = number_as_read(rows.select(key.alias("_key"), *map(column, names)), "row_no")
+    numbered = number_as_read(rows.select(key.alias("_key"), *map(column, names)), ROW_NO)
     fields = [numbered.schema[name] for name in names]
     return loaded(numbered, F.col("_key"), normalized_payload(fields) if normalize else F.struct(*map(column, names)))
 
 
 def _json_records(requests: DataFrame, fetch: Callable) -> DataFrame:
-    numbered = number_as_read(requests.mapInPandas(fetch, "key string, payload string"), "row_no")
+    numbered = number_as_read(requests.mapInPandas(fetch, "key string, payload string"), ROW_NO)
     return loaded(numbered, F.col("key"), F.col("payload"))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scoreloom.frames import materialize
 from scoreloom.operators.nesting import collect_in_order
 from scoreloom.operators.numbering import PLACE, Chunk, attach_to_chunks, describe_chunks, number_chunks, with_places
-from scoreloom.records import loaded
+from scoreloom.records import ROW_NO, loaded
 
 EXTRA_CELLS = "_extra_cells"
 
@@ -122,7 +122,7 @@ def _single_line_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) ->
     for (key, first_place, rows), figures in splits:
         headers = _count_headers(key, figures)
         chunks.append(Chunk(key, first_place + headers, rows - headers))
-    return number_chunks(placed, _SPLIT, chunks, "row_no")
+    return number_chunks(placed, _SPLIT, chunks, ROW_NO)
 
 
 def _multiline_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> DataFrame:
@@ -156,13 +156,13 @@ def _multiline_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> Da
         .withColumn("begun", F.expr("if(starts_inside = 1, inside_begun, outside_begun)"))
         .withColumn("continues", F.expr("if(starts_inside = 1, inside_continues, outside_continues)"))
         .where("(is_filled OR continues) AND (_offset > 0 OR begun > 1)")
-        .selectExpr("rows_before + begun AS row_no", "text", "continues OR opens AS is_broken", "_offset", PLACE)
+        .selectExpr(f"rows_before + begun AS {ROW_NO}", "text", "continues OR opens AS is_broken", "_offset", PLACE)
     )
     joined = F.array_join(collect_in_order(text, F.struct("_offset", PLACE)), "\n").alias("text")
-    mended = numbered.where("is_broken").groupBy("row_no").agg(joined)
-    records = numbered.where("NOT is_broken").select("row_no", "text").unionByName(mended)
+    mended = numbered.where("is_broken").groupBy(ROW_NO).agg(joined)
+    records = numbered.where("NOT is_broken").select(ROW_NO, "text").unionByName(mended)
     cells = records.withColumn("cells", dialect.cells(text))
-    return materialize(cells.selectExpr("row_no", *_cell_columns(len(names))))
+    return materialize(cells.selectExpr(ROW_NO, *_cell_columns(len(names))))
 
 
 def _read_both_ways(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:

@@ -77,6 +77,11 @@ def test_types_without_a_json_form_become_text(spark):
     ]
 
 
+def test_a_column_may_be_called_like_the_row_number(spark):
+    records = SparkConnection().load_query(spark, "select 7 as row_no, 8 as `row`, '{}' as `a.b`", "a.b")
+    assert contents(records) == [("{}", {"row_no": 7, "row": 8, "a.b": "{}"})]
+
+
 def test_mistakes_are_rejected(spark):
     database = SparkConnection({"t": spark.range(3)})
     inputs = records_of(spark, [("1", {})])
@@ -86,5 +91,6 @@ def test_mistakes_are_rejected(spark):
         database.load_query(spark, "select * from t", "eid")
     with pytest.raises(ValueError, match="placeholder"):
         database.load_by_id(inputs, "select * from t")
-    with pytest.raises(ValueError, match="LIMIT only at its end"):
-        database.load_by_id(inputs, "select * from (select * from t where id = :common_id limit 1)")
+    for query in ("select * from ({} limit 1)", "{} order by id limit 1 -- newest", "{} order by id limit 1 offset 1"):
+        with pytest.raises(ValueError, match="LIMIT only at its end"):
+            database.load_by_id(inputs, query.format("select * from t where id = :common_id"))
