@@ -32,6 +32,7 @@ class Settings:
     root_file_path: str = "."
     external_data_connections: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     plugin_files: Sequence[str] = ()
+    spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def environment(self, spark: SparkSession) -> Environment:
         """Open the connections and load the plug-ins."""
@@ -54,8 +55,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("scoreloom").setLevel(logging.INFO)
+    spark = spark or get_session(settings=settings.spark_settings)
     try:
-        for line in _execute(arguments, settings, RecordStore(spark or get_session(), settings.store_path)):
+        for line in _execute(arguments, settings, RecordStore(spark, settings.store_path)):
             print(line)
     except (InvalidFlow, SourcesNeeded, LookupError) as error:
         parser.exit(1, f"{error}\n")

@@ -147,12 +147,9 @@ def save_step_records(spark: SparkSession, folder: str, output: str | None = Non
     table.save(_addressed(store, store.find_runs()))
     table.save(_addressed(store, newest))
 
-    newest_job = variants.literal(
-        {store.steps[run.step_id].flow_name: run.job_id for run in newest}, "map<string,bigint>"
-    )
-    return table.read().select(
-        *_ADDRESSED_COLUMNS, (F.col("job_id") == newest_job[F.col("flow_name")]).alias("is_latest")
-    )
+    newest_job = variants.constant_lookup({store.steps[run.step_id].flow_name: run.job_id for run in newest}, "bigint")
+    is_latest = F.col("job_id") == newest_job(F.col("flow_name"))
+    return table.read().select(*_ADDRESSED_COLUMNS, is_latest.alias("is_latest"))
 
 
 def archive_finished_steps(

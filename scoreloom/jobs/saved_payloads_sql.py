@@ -22,6 +22,20 @@ FILTER_BY = f"""
       AND (document ->> 'abnormal') = 'True' AND try_cast(document ->> 'result_value' AS DOUBLE) > 20
 """
 
+TOTAL_CLAIMS = f"""
+    WITH claims AS (
+        SELECT record_id, common_id, document -> '$.claim.lines' AS given,
+               CASE WHEN json_type(given) IN ('ARRAY', 'OBJECT') THEN {_as_list("given")} END AS lines,
+               [json_extract(l, '$.units')::BIGINT FOR l IN lines IF json_type(l, '$.units') IN ('BIGINT', 'UBIGINT')]
+                   AS units
+        FROM {CLINIC_MESSAGES})
+    SELECT record_id, common_id,
+           coalesce('{{"lines":' || len(lines) || ',"units":' || coalesce(list_sum(units), 0) || '}}', 'null')
+               AS payload,
+           '{{"without_units":' || len(lines) - len(units) || '}}' AS meta
+    FROM claims
+"""
+
 MAP_SAVED_CODES = f"""
     WITH hits AS (
         SELECT record_id, common_id,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from scoreloom.functions.payloads import Payload
 from scoreloom.functions.text import names_where, strict_date, strict_integer
 from scoreloom.models.base import Model
 from scoreloom.models.regression import regression
-from scoreloom.operators.transforms import ListSummary
+from scoreloom.operators.transforms import ListSummary, python_transform
 from scoreloom.plugins import Plugins
 
 MAX_AGE = 120
@@ -24,6 +25,7 @@ def register(plugins: Plugins) -> None:
     """Add everything in this file to `plugins`."""
     plugins.transforms.register("lower_case", lower_case_codes)
     plugins.transforms.register("stay_features", stay_features)
+    plugins.transforms.register("claim_totals", python_transform(claim_totals))
     plugins.summaries.register("lab_features", ListSummary(summarize_labs, combine_lab_summaries))
     plugins.models.register("Expected count", regression(F.exp))
     plugins.models.register("Points index", PointsIndex)
@@ -74,6 +76,22 @@ def stay_features(stay: Payload) -> tuple[Column, Column]:
     return F.struct(*(value.alias(name) for name, value in features.items())), F.struct(missing.alias("missing"))
 
 
+def claim_totals(message: Any) -> tuple[dict | None, dict | None]:
+    """Count the lines of a message's claim and add up their whole units; the meta says how many lines give none.
+
+    This one is plain Python, which suits logic over irregular shapes.
+    """
+    match message:
+        case {"claim": {"lines": list(lines)}}:
+            pass
+        case {"claim": {"lines": dict(line)}}:
+            lines = [line]
+        case _:
+            return None, None
+    units = [line["units"] for line in lines if isinstance(line, dict) and type(line.get("units")) is int]
+    return {"lines": len(lines), "units": sum(units)}, {"without_units": len(lines) - len(units)}
+
+
 def summarize_labs(results: Column) -> Column:
     """Count ordered lab results, and find their longest run of abnormal ones and their last value."""
 

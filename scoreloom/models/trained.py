@@ -67,13 +67,15 @@ def train_forest(
     The commonest features are used, with their medians standing in where they are missing. The forest is saved
     at `path`.
     """
+    if not (example_count := examples.count()):
+        raise ValueError("There are no examples to train on")
     frame, features = with_features(examples, source)
     common = (
         frame.select(F.inline(features.entries()))
         .where("NOT isnan(value)")
         .groupBy("key")
         .agg(F.count("*").alias("uses"), F.percentile_approx("value", 0.5).alias("median"))
-        .where(F.col("uses") >= MIN_FEATURE_SHARE * examples.count())
+        .where(F.col("uses") >= MIN_FEATURE_SHARE * example_count)
         .orderBy(F.desc("uses"), "key")
         .limit(MAX_FEATURES)
         .collect()

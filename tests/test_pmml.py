@@ -156,7 +156,9 @@ def test_unsupported_documents_are_refused(text):
         PmmlModel(text)
 
 
-def test_the_stored_tree_is_scored_along_with_the_regressions(spark, small_tables):
+@pytest.mark.parametrize("tables", ["small_tables", "awkward_tables"])
+def test_the_stored_tree_is_scored_along_with_the_regressions(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     tree = """
         SELECT 'pmml_tree', feature_id, CASE
             WHEN json_type(features) IS DISTINCT FROM 'OBJECT' OR list_has_any(
@@ -166,7 +168,5 @@ def test_the_stored_tree_is_scored_along_with_the_regressions(spark, small_table
                 THEN CASE WHEN try_cast(features ->> 'oxygen_gap' AS DOUBLE) > 6 THEN 0.15 ELSE 0.04 END
             WHEN try_cast(features ->> 'pulse_excess' AS DOUBLE) > 20 THEN 0.27
             WHEN try_cast(features ->> 'emergency' AS DOUBLE) = 0 THEN 0.06 ELSE 0.11 END
-        FROM feature_records"""
-    assert_matches_sql(
-        score_pmml_any_model(spark, small_tables), small_tables, f"{SCORE_PMML_REGRESSION} UNION ALL {tree}"
-    )
+        FROM (SELECT feature_id, CASE WHEN json_valid(features) THEN features END AS features FROM feature_records)"""
+    assert_matches_sql(score_pmml_any_model(spark, folder), folder, f"{SCORE_PMML_REGRESSION} UNION ALL {tree}")

@@ -18,6 +18,9 @@ DEATHS = f"SELECT eid, labels, died::DOUBLE AS y FROM {labels()} JOIN {KNOWN_DEA
 LOG_COSTS = f"""
     SELECT labels, ln(total_cost) AS y FROM {labels()} JOIN outcomes USING (eid)
     WHERE total_cost > 0 AND isfinite(total_cost)"""
+HELD_OUT = f"""
+    SELECT feature_id, died, probability AS fixed_score
+    FROM {predicted("mortality")} JOIN {KNOWN_DEATHS} USING (eid) WHERE eid % 5 = 0"""
 
 
 @pytest.fixture(params=["small_tables", "awkward_tables"])
@@ -130,10 +133,7 @@ def test_no_examples_give_no_model(spark, empty_tables, job):
 
 def test_the_challenger_comes_close_on_held_out_encounters(spark, medium_tables, tmp_path):
     result = training.fit_challenger_model(spark, medium_tables, str(tmp_path))
-    held_out = f"""
-        SELECT feature_id, died, probability AS fixed_score
-        FROM {predicted("mortality")} JOIN {KNOWN_DEATHS} USING (eid) WHERE eid % 5 = 0"""
-    assert_matches_sql(result.drop("challenger_score"), medium_tables, held_out)
+    assert_matches_sql(result.drop("challenger_score"), medium_tables, HELD_OUT)
 
     table = result.toPandas()
     areas = {
@@ -146,3 +146,10 @@ def test_the_challenger_comes_close_on_held_out_encounters(spark, medium_tables,
     assert areas["challenger_score_auc"] > areas["fixed_score_auc"] - 0.08
     sick, well = ({"age": age, "oxygen_gap": gap, "pulse_excess": 3 * gap} for age, gap in ((90, 12), (25, 0)))
     assert 0 < score_with_saved_model(spark, tmp_path, well) < score_with_saved_model(spark, tmp_path, sick) < 1
+
+
+def test_the_challenger_scores_awkward_rows_and_needs_some(spark, awkward_tables, empty_tables):
+    result = training.fit_challenger_model(spark, awkward_tables).where("challenger_score BETWEEN 0 AND 1")
+    assert_matches_sql(result.drop("challenger_score"), awkward_tables, HELD_OUT)
+    with pytest.raises(ValueError, match="no examples"):
+        training.fit_challenger_model(spark, empty_tables)
