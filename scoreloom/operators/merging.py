@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StructType, VariantType
 
 from scoreloom.frames import union_all
 from scoreloom.functions.payloads import Payload, common_struct, same_type
@@ -83,7 +83,14 @@ def concatenate(inputs: Sequence[DataFrame]) -> DataFrame:
 
 def _with_suffix(records: DataFrame, on: Sequence[str], index: int) -> DataFrame:
     identity = "record_id" if "record_id" in records.columns else "seq"
-    return records.selectExpr(*on, f"data AS data_{index}", f"seq AS seq_{index}", f"{identity} AS id_{index}")
+    side = records.selectExpr(*on, f"data AS data_{index}", f"seq AS seq_{index}", f"{identity} AS id_{index}")
+    # Spark decides on a broadcast by file size, but lists and JSON text can be dozens of times as large in memory.
+    return side if index == 0 or _is_flat(records.schema["data"].dataType) else side.hint("merge")
+
+
+def _is_flat(dtype: DataType) -> bool:
+    nested = (StructType, ArrayType, MapType, VariantType)
+    return isinstance(dtype, StructType) and not any(isinstance(field.dataType, nested) for field in dtype)
 
 
 def _lineage(joined: DataFrame, count: int) -> Column:
@@ -92,7 +99,7 @@ def _lineage(joined: DataFrame, count: int) -> Column:
     if all(isinstance(field.dataType, LongType) for field in fields):
         return F.array(*(field.name for field in fields))
 
-    def as_text(value: Column, dtype) -> Column:
+    def as_text(value: Column, dtype: DataType) -> Column:
         if not isinstance(dtype, StructType):
             return value.cast("string")
         parts = [as_text(value[part.name], part.dataType) for part in dtype if part.name != "no_key"]

@@ -135,3 +135,11 @@ def test_metas_are_not_collected_unless_read(spark):
     nested = nest(keyed(spark.range(9), "id", "id", meta=F.col("id") + 1))
     assert plan_of(nested).count("partial_collect_list") == 2
     assert plan_of(nested.select("data")).count("partial_collect_list") == 1
+
+
+def test_nested_payloads_are_never_broadcast_and_are_shuffled_once(spark):
+    flat = keyed(spark.range(9), "id", "id")
+    children = keyed(spark.range(99).withColumn("k", F.col("id") % 9), "k", "id")
+    assert "Broadcast" in plan_of(merge([flat, children]))
+    plan = plan_of(merge([flat, nest(children, "items")]))
+    assert "Broadcast" not in plan and plan.count("Exchange") == 2
