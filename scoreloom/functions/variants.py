@@ -16,6 +16,9 @@ from pyspark.sql.types import StructField, StructType, VariantType
 
 _ENTRIES_PER_MAP = 8
 
+# A variant has a size limit, beyond which try_parse_json gives null as it does for malformed text.
+_SURELY_FITTING_BYTES = 4 * 2**20
+
 
 def literal(value: Any, schema: str) -> Column:
     """A constant list or map as one expression, however many entries it has."""
@@ -35,8 +38,8 @@ def constant_lookup(table: Mapping[str, Any], value_type: str) -> Callable[[Colu
 
 
 def compact_json(value: Any) -> str:
-    """The JSON text of a Python value in the form that records are stored in."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """The JSON text of a Python value in the form that records are stored in. NaN and infinity are errors."""
+    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -45,15 +48,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text; null if it is not exactly one well-formed value."""
+    """Parse JSON text; null if it is not exactly one well-formed value. One too large for a variant is an error."""
     # try_parse_json stops after the first value, so it would accept text that goes on after it.
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    return F.when(single, F.try_parse_json(text))
-
-
-def json_null() -> Column:
-    """JSON null, which is a value, unlike SQL null."""
-    return F.parse_json(F.lit("null"))
+    value = F.when(F.octet_length(text) > _SURELY_FITTING_BYTES, F.parse_json(text)).otherwise(F.try_parse_json(text))
+    return F.when(single, value)
 
 
 def members(value: Column) -> Column:

@@ -44,9 +44,10 @@ class PythonModel(Model):
     def evaluate(self, records: DataFrame) -> DataFrame:
         model_class, parameters = self.model_class, self.parameters
         pair = call_on_json(lambda: model_class(parameters).score, Payload.of(records).json())
-        score = F.try_parse_json(pair["first"])
-        problem = F.when(score.isNull(), F.concat(F.lit("the score is no JSON value: "), pair["first"]))
-        return records.withColumns({"score": score, "details": pair["second"], "problem": problem})
+        no_problem = F.lit(None).cast("string")
+        return records.withColumns(
+            {"score": F.parse_json(pair["first"]), "details": pair["second"], "problem": no_problem}
+        )
 
 
 def python_model(model_class: Callable[[Mapping[str, Any]], Any]) -> ModelFactory:

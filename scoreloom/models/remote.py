@@ -22,7 +22,7 @@ from scoreloom import files
 from scoreloom.frames import materialize
 from scoreloom.functions.payloads import Payload
 from scoreloom.functions.variants import compact_json
-from scoreloom.models.base import Model
+from scoreloom.models.base import Model, ModelFactory
 from scoreloom.operators.picking import first_per_key
 
 SCORED = "scored"
@@ -100,7 +100,7 @@ class Service:
                 continue
             if 200 <= status < 300:
                 try:
-                    return json.loads(text)
+                    return json.loads(text, parse_constant=_reject_constant)
                 except ValueError:
                     raise Refused(f"the reply is no JSON: {text}") from None
             fault = f"HTTP {status}: {text}"
@@ -188,7 +188,7 @@ class RemoteModel(Model):
         return records.join(first_per_key(saved, ["seq"], [F.col("status") == UNAVAILABLE, *_REPLY_COLUMNS]), "seq")
 
 
-def remote(connect: Callable[[Service], Scorer], transport: Callable[[], Transport]):
+def remote(connect: Callable[[Service], Scorer], transport: Callable[[], Transport]) -> ModelFactory:
     """A kind of remote model that can be registered by name; its parameters are those of `Service`."""
 
     def build(parameters: Mapping[str, Any]) -> RemoteModel:
@@ -197,6 +197,10 @@ def remote(connect: Callable[[Service], Scorer], transport: Callable[[], Transpo
     return build
 
 
+def _reject_constant(name: str) -> None:
+    raise ValueError(f"{name} is no JSON value")
+
+
 def _ask_in_batches(
     scorer: Scorer, concurrency: int, batches: Iterator[tuple[pd.Series, pd.Series]]
 ) -> Iterator[pd.DataFrame]:

@@ -79,7 +79,11 @@ def load_file(spark: SparkSession, path: str, key: str, *, file_type: str = "csv
     if rows is None:
         rows = _multiline_rows(lines, dialect, names)
     fields = {name: F.col(f"cell_{index}") for index, name in enumerate(names)} | {EXTRA_CELLS: F.col("extra")}
-    return loaded(rows, fields[key], F.struct(*(fields[name].alias(name) for name in sorted(fields))))
+    payload = F.struct(*(fields[name].alias(name) for name in sorted(fields)))
+    if len({name.lower() for name in fields}) < len(fields):
+        # A table cannot hold fields whose names differ only in case.
+        payload = F.to_json(payload, {"ignoreNullFields": "true"})
+    return loaded(rows, fields[key], payload)
 
 
 def check_file_format(file_type: str, delimiter: str) -> None:
@@ -95,8 +99,8 @@ def _header(lines: DataFrame, dialect: _Dialect, path: str) -> list[str]:
     if first is None:
         raise ValueError(f"{path} has no header")
     names = next(csv.reader([first.text.removesuffix("\r")], delimiter=dialect.delimiter))
-    if len({name.lower() for name in [*names, EXTRA_CELLS]}) <= len(names):
-        raise ValueError(f"The column names of {path} must differ by more than case: {names}")
+    if EXTRA_CELLS in names:
+        raise ValueError(f"{path} has a column with the reserved name {EXTRA_CELLS!r}")
     return names
 
 

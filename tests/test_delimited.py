@@ -55,6 +55,7 @@ def test_cells_and_row_numbers_survive_any_splitting(spark, tmp_path, alphabet,
         '"id","size"\r\n\r\n1,"x\r"\r\n2,"y\r\n"\r\n',
         "id\n \n\n0\n",
         "id,size\n",
+        "id,a,A,b,b\n1,2,3,4,5\n6\n",
     ],
 )
 def test_irregular_text_reads_as_in_python(spark, tmp_path, text):
@@ -81,7 +82,7 @@ def test_byte_order_marks_and_compression(spark, tmp_path):
         (["id\n1\n"], {"file_type": "xlsx"}, "only 'csv'"),
         (["id\n1\n"], {"delimiter": "||"}, "one character"),
         (["ID\n1\n"], {}, "no column 'id'"),
-        (["id,a,A\n"], {}, "must differ"),
+        ([f"id,{EXTRA_CELLS}\n"], {}, "reserved name"),
         ([""], {}, "no header"),
         (["id,a\n1,2\n", "a,id\n1,2\n"], {}, "same header"),
         (['id,a\n1,"open\n2,x\n'], {}, "inside a quoted cell"),

@@ -48,8 +48,9 @@ def test_passing_faults_are_retried_and_refusals_are_not():
         call(Scripted(Reply(500, ""), Reply(502, ""), Reply(429, ""), Reply(200, "[1]")))
     with pytest.raises(Refused, match="422: no age"):
         call(Scripted(Reply(422, "no age"), Reply(200, "[1]")))
-    with pytest.raises(Refused, match="no JSON"):
-        call(Scripted(Reply(200, "<html>")))
+    for text in ("<html>", "[NaN, {}]"):
+        with pytest.raises(Refused, match="no JSON"):
+            call(Scripted(Reply(200, text)))
 
 
 def test_only_post_is_accepted():
