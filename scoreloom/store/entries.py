@@ -73,21 +73,26 @@ class Job:
 class Folder:
     """A Parquet folder of the live table or the archive.
 
-    `step_run_ids` is None if it may hold any step run. `id_range` spans its record ids, and is None if it is empty.
-    `schema` is None if payload and meta are JSON text. Otherwise the folder holds one step run's typed records,
-    whose ids are their `ordinal` plus `id_shift`.
+    `step_run_ids` is None if it may hold any step run up to `last_step_run_id`. `id_range` spans its record ids, and
+    is None if it is empty. `schema` is None if payload and meta are JSON text. Otherwise the folder holds one step
+    run's typed records, whose ids are their `ordinal` plus `id_shift`.
     """
 
     name: str
     place: str
     step_run_ids: Sequence[int] | None
+    last_step_run_id: int
     id_range: Sequence[int] | None
     schema: str | None = None
     id_shift: int = 0
 
     def may_hold(self, runs: Sequence[StepRun] | None) -> bool:
         """Whether any of `runs` can have records here."""
-        return runs is None or any(self.step_run_ids is None or r.step_run_id in self.step_run_ids for r in runs)
+        if runs is None:
+            return True
+        if self.step_run_ids is None:
+            return any(run.step_run_id <= self.last_step_run_id for run in runs)
+        return not {run.step_run_id for run in runs}.isdisjoint(self.step_run_ids)
 
     def starting_at(self, first_id: int) -> Folder:
         """The same typed folder with its ids shifted to begin at `first_id`."""

@@ -18,6 +18,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -75,7 +76,7 @@ class RecordStore(StoreReader):
         store = cls(source.spark, root)
         if store._version:
             raise FileExistsError(f"{root} already holds a store")
-        copies = [lambda place=place: store.write_folder(source.table(place), place) for place in (LIVE, ARCHIVE)]
+        copies = [partial(store.write_folder, source.table(place), place) for place in (LIVE, ARCHIVE)]
         store.commit(*source.steps.values(), *source.runs.values(), *concurrently(copies, source.spark))
         return store
 
@@ -143,7 +144,9 @@ class RecordStore(StoreReader):
         with self._lock:
             earlier = [run for run in self.find_runs(job_id=job_id) if run.step_id == step.step_id]
             unfinished = [run.step_run_id for run in earlier if run.status != FINISHED]
-            run_id = unfinished[0] if unfinished else max(self.runs, default=0) + 1
+            # Imported records may name step runs that the store does not know; their ids are taken too.
+            taken = [0, *self.runs, *(folder.last_step_run_id for folder in self.folders.values())]
+            run_id = unfinished[0] if unfinished else max(taken) + 1
             run = StepRun(run_id, job_id, step.step_id, STARTED, started_at=utc_now())
             self.commit(run)
         return run
@@ -171,12 +174,18 @@ class RecordStore(StoreReader):
         self, rows: DataFrame, place: str, runs: Sequence[StepRun] | None = None, id_column: str = "record_id"
     ) -> Folder:
         """Write records to a new folder, which counts once it is committed."""
-        name, ids = f"{place}/{uuid.uuid4().hex}", Observation()
-        observed = rows.observe(ids, F.min(id_column).alias("first"), F.max(id_column).alias("last"))
-        observed.write.parquet(files.resolve(self.root, name))
-        first, last = ids.get["first"], ids.get["last"]
-        run_ids = None if runs is None else [run.step_run_id for run in runs]
-        return Folder(name, place, run_ids, id_range=None if first is None else [first, last])
+        name = f"{place}/{uuid.uuid4().hex}"
+        observation = Observation()
+        figures = [f"min({id_column}) AS first", f"max({id_column}) AS last", "max(step_run_id) AS last_run"]
+        rows.observe(observation, *map(F.expr, figures)).write.parquet(files.resolve(self.root, name))
+        seen = observation.get
+        return Folder(
+            name,
+            place,
+            step_run_ids=None if runs is None else [run.step_run_id for run in runs],
+            last_step_run_id=seen["last_run"] or 0,
+            id_range=None if seen["first"] is None else [seen["first"], seen["last"]],
+        )
 
     def commit(self, *entries: Entry, dropped: Sequence[Folder] = ()) -> None:
         """Add or replace `entries` and drop folders, all at once. Fails if another writer got there first."""

@@ -12,8 +12,10 @@ from scoreloom.plans.environment import Environment
 from scoreloom.plans.resuming import resume_job
 from scoreloom.store.archive import archive_flow
 from scoreloom.store.entries import ARCHIVE, FINISHED, LIVE
+from scoreloom.store.reader import TableStore
 from scoreloom.store.record_store import RecordStore
 from scoreloom.store.step_table import StepTable
+from tests.helpers import contents, records_of
 
 
 def ids(store, place):
@@ -45,6 +47,15 @@ def test_a_second_writer_is_turned_away(spark, tmp_path):
         second.create_job(["b"])
 
 
+def test_a_new_step_run_never_adopts_imported_records_of_an_unknown_one(spark, small_tables, tmp_path):
+    tables = Tables(spark, small_tables)
+    forgetful = TableStore(tables.read("flow_steps"), tables.read("step_runs").limit(0), tables.read("step_records"))
+    store = RecordStore.copy_of(forgetful, str(tmp_path))
+    run = store.finish_step(store.start_step(1, store.steps_of("ward_risk")[0]), records_of(spark, [("new", 1)]))
+    assert contents(store.records([run])) == [("new", 1)]
+    assert len(set(ids(store, LIVE))) == tables.read("step_records").count() + 1
+
+
 def test_resuming_discards_leftovers_and_a_second_restart_changes_nothing(spark, small_tables, tmp_path):
     given = Tables(spark, small_tables).store()
     job_ids = {row.job_id for row in resume_stopped_run(spark, small_tables, str(tmp_path)).collect()}
