@@ -21,6 +21,7 @@ from scoreloom.session import get_session
 from scoreloom.sources.databases import connection_from_settings
 from scoreloom.store.archive import archive_flow
 from scoreloom.store.export import export_step
+from scoreloom.store.reader import NotInStore
 from scoreloom.store.record_store import RecordStore
 
 
@@ -59,7 +60,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         for line in _execute(arguments, settings, RecordStore(spark, settings.store_path)):
             print(line)
-    except (InvalidFlow, SourcesNeeded, LookupError) as error:
+    except (InvalidFlow, SourcesNeeded, NotInStore) as error:
         parser.exit(1, f"{error}\n")
 
 

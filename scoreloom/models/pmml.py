@@ -66,16 +66,17 @@ class PmmlModel(Model):
         try:
             self._root = _parse(document)
             self._model = _model_in(self._root)
+            self.kind = self._model.tag
             self._category = category or self._last_category()
             self._text_fields = {
                 field.get("name") for field in self._root.iter("DataField") if field.get("dataType") == "string"
             }
+            self._check_category()
             used = self._used_fields()
         except UnsupportedPmml:
             raise
         except (ElementTree.ParseError, AttributeError, LookupError, TypeError, ValueError) as error:
             raise UnsupportedPmml(f"malformed document: {error!r}") from error
-        self.kind = self._model.tag
         self.numeric_fields = sorted(used - self._text_fields)
         self.text_fields = sorted(used & self._text_fields)
 
@@ -125,6 +126,13 @@ class PmmlModel(Model):
         values = [value.get("value") for field in declared for value in field.findall("Value")]
         return values[-1] if values else "1"
 
+    def _check_category(self) -> None:
+        places = {"Value": "value", "ScoreDistribution": "value", "Node": "score"}
+        named = {element.get(places.get(element.tag, "targetCategory")) for element in self._root.iter()}
+        is_classifier = self._model.get("functionName") == "classification" and not self.is_plain_regression
+        if is_classifier and self._category not in named:
+            raise UnsupportedPmml(f"the classifier has no category {self._category!r}; name the one to score")
+
     def _used_fields(self) -> set[str]:
         """Translate the model once, which also finds whatever is unsupported, and note the fields it reads."""
         used = set()

@@ -32,6 +32,9 @@ UNAVAILABLE = "unavailable"
 # Besides the 5xx codes: request timeout, too early and too many requests.
 _PASSING_STATUSES = (408, 425, 429)
 
+# Unauthorized, forbidden, not found and method not allowed say nothing about the record.
+_SETUP_STATUSES = (401, 403, 404, 405)
+
 _REPLY_COLUMNS = ["status", "score", "details", "problem"]
 
 
@@ -66,6 +69,10 @@ class Refused(Exception):
     """The service will not answer this request, however often it is asked."""
 
 
+class Misconfigured(Exception):
+    """The address or the credentials are wrong. This fails the job, so that no record is saved as refused."""
+
+
 class Unavailable(Exception):
     """Every attempt met a passing fault."""
 
@@ -104,6 +111,8 @@ class Service:
                 except ValueError:
                     raise Refused(f"the reply is no JSON: {text}") from None
             fault = f"HTTP {status}: {text}"
+            if status in _SETUP_STATUSES:
+                raise Misconfigured(fault)
             if status < 500 and status not in _PASSING_STATUSES:
                 raise Refused(fault)
         raise Unavailable(fault)

@@ -13,6 +13,7 @@ from scoreloom.plans.flow import Flow
 from scoreloom.plans.operations import Nest, Operation
 from scoreloom.plans.runner import Work, carry_out
 from scoreloom.store.entries import FINISHED, Job, Step, StepRun
+from scoreloom.store.reader import NotInStore
 from scoreloom.store.record_store import RecordStore
 
 
@@ -36,7 +37,7 @@ def resume_job(
     waiting = [run.flow_name for run in store.flow_runs_of(job_id) if run.status != FINISHED]
     flows = [Flow.from_store(store, name) for name in dict.fromkeys(begun + waiting) if flow_name in (None, name)]
     if not flows:
-        raise LookupError(f"There is no job {job_id}" + (f" with the flow {flow_name!r}" if flow_name else ""))
+        raise NotInStore(f"There is no job {job_id}" + (f" with the flow {flow_name!r}" if flow_name else ""))
 
     remaining = [_remaining_work(store, job_id, flow) for flow in flows]
     work = [part for part in remaining if part.steps or part.flow.name in waiting]

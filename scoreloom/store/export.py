@@ -9,7 +9,7 @@ from urllib.parse import quote
 from scoreloom import files
 from scoreloom.sinks.json_files import write_file, write_json_lines
 from scoreloom.store.entries import FINISHED, StepRun
-from scoreloom.store.reader import StoreReader
+from scoreloom.store.reader import NotInStore, StoreReader
 
 
 @dataclass(frozen=True, order=True)
@@ -65,5 +65,6 @@ def export_step(
     status = FINISHED if None in (step_number, job_id) else None
     found = latest_results(store, store.find_runs(flow_name, step_numbers, job_id, status))
     if not found:
-        raise LookupError(f"Flow {flow_name!r} has no live records for step {step_number} and job {job_id}")
+        asked = [f"{what} {value}" for what, value in (("step", step_number), ("job", job_id)) if value is not None]
+        raise NotInStore(" in ".join([f"Flow {flow_name!r} has no live records", *asked]))
     return export_result(store, found[0], folder, json_lines)

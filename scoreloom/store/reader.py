@@ -21,6 +21,10 @@ _RUN_TABLE_SCHEMA = (
 )
 
 
+class NotInStore(LookupError):
+    """A store has no such flow, job or result."""
+
+
 class StoreReader(ABC):
     """A store of flows, their runs and their records.
 

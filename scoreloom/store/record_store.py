@@ -45,7 +45,7 @@ from scoreloom.store.entries import (
     StepRun,
     utc_now,
 )
-from scoreloom.store.reader import MAX_ENTRIES, StoreReader, is_of_runs, only_runs
+from scoreloom.store.reader import MAX_ENTRIES, NotInStore, StoreReader, is_of_runs, only_runs
 
 # A record without a row number is told apart by its task, in this many bits, and its place in the task.
 _TASK_BITS = 20
@@ -129,8 +129,10 @@ class RecordStore(StoreReader):
 
     def rename_flow(self, flow_name: str, new_name: str) -> None:
         """Give a flow, with all its runs and records, another name."""
-        if not self.steps_of(flow_name) or self.steps_of(new_name):
-            raise LookupError(f"Cannot rename {flow_name!r} to {new_name!r}: the first must exist and the second not")
+        if not self.steps_of(flow_name):
+            raise NotInStore(f"There is no flow {flow_name!r}")
+        if self.steps_of(new_name):
+            raise ValueError(f"There already is a flow {new_name!r}")
         self.commit(Renaming(flow_name, new_name))
 
     def create_job(self, flow_names: Sequence[str], name: str | None = None) -> Job:

@@ -148,8 +148,9 @@ def test_a_scorecard(spark):
         document(stump(1, "many")),
         document(stump(1, 2, 'missingValueStrategy="aggregateNodes"')),
         document(ensemble("majorityVote", "<True/>" + stump(1, 2))),
+        document('<TreeModel functionName="classification"><Node score="dead"><True/></Node></TreeModel>'),
     ],
-    ids=["not XML", "no model", "kind", "score", "strategy", "method"],
+    ids=["not XML", "no model", "kind", "score", "strategy", "method", "category"],
 )
 def test_unsupported_documents_are_refused(text):
     with pytest.raises(UnsupportedPmml):

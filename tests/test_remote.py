@@ -9,7 +9,7 @@ import pytest
 import requests
 from pyspark.errors import PySparkException
 
-from scoreloom.models.remote import HttpTransport, Refused, RemoteModel, Reply, Service, Unavailable
+from scoreloom.models.remote import HttpTransport, Misconfigured, Refused, RemoteModel, Reply, Service, Unavailable
 from scoreloom.operators.scoring import score, try_score
 from scoreloom.plugins import Plugins
 from tests.helpers import records_of, values
@@ -48,6 +48,8 @@ def test_passing_faults_are_retried_and_refusals_are_not():
         call(Scripted(Reply(500, ""), Reply(502, ""), Reply(429, ""), Reply(200, "[1]")))
     with pytest.raises(Refused, match="422: no age"):
         call(Scripted(Reply(422, "no age"), Reply(200, "[1]")))
+    with pytest.raises(Misconfigured, match="404"):
+        call(Scripted(Reply(404, "")))
     for text in ("<html>", "[NaN, {}]"):
         with pytest.raises(Refused, match="no JSON"):
             call(Scripted(Reply(200, text)))
