@@ -44,6 +44,16 @@ def binary_column(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def ragged_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """View a column of lists of numbers as a ragged array, null being empty."""
+    return column.flatten().to_numpy(), offsets_of(column.value_lengths().fill_null(0).to_numpy())
+
+
+def list_column(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
+    """The inverse of `ragged_lists`."""
+    return pa.ListArray.from_arrays(pa.array(offsets).cast(pa.int32()), values)
+
+
 def matrix_column(matrix: np.ndarray) -> pa.Array:
     """Pack each row of a matrix into one binary."""
     return binary_column(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -95,6 +105,19 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYT
             yield batch.slice(first, end - first)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Concatenate small batches until they have `rows` rows. No batch of the result is empty."""
+    parts, size = [], 0
+    for batch in filter(len, batches):
+        parts.append(batch)
+        size += len(batch)
+        if size >= rows:
+            whole, parts, size = pa.concat_batches(parts), [], 0
+            yield whole
+    if parts:
+        yield pa.concat_batches(parts)
+
+
 def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """Regroup batches that are sorted by non-null integer `keys` into one batch per key, whose size must be bounded."""
     parts, current = [], None

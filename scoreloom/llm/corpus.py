@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,11 +39,19 @@ def join_findings(rows: DataFrame, findings: DataFrame, how: str) -> DataFrame:
 
 
 def wrap_rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """`doc_id`, `version` and the struct `row`, inside which the caller's columns cannot clash with any other."""
+    """`doc_id`, `version`, `text` as it is, and the struct `rest`, in which the other columns clash with nothing."""
     return docs.select(
         column(id_column).cast("long").alias("doc_id"),
         version_of(column(text_column)).alias("version"),
-        F.struct(*map(column, docs.columns)).alias("row"),
+        column(text_column).alias("text"),
+        F.struct(*(column(name) for name in docs.columns if name != text_column)).alias("rest"),
+    )
+
+
+def unwrap_rows(wrapped: DataFrame, columns: Sequence[str], text_column: str) -> DataFrame:
+    """The inverse of `wrap_rows`, with whatever has become of `text`."""
+    return wrapped.select(
+        *((F.col("text") if name == text_column else F.col("rest")[name]).alias(name) for name in columns)
     )
 
 

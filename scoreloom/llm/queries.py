@@ -10,13 +10,66 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.llm.byte_bpe import ByteBpe
-from scoreloom.llm.corpus import read_documents
+from scoreloom.llm.corpus import fold_of, read_documents, read_table
+from scoreloom.llm.embedding_dedup import CosineRangeJoin
+from scoreloom.llm.language_model import train_language_model
+from scoreloom.llm.line_dedup import LineIndex
+from scoreloom.llm.near_dedup import ChosenPathJoin
 from scoreloom.llm.packing import cut_into_pieces, place_pieces
+from scoreloom.llm.quality import QualityModel, learn_from_labels
+from scoreloom.llm.substring_dedup import PassageDedup
 from scoreloom.llm.token_files import read_token_files, write_token_files
 from scoreloom.llm.tokenizing import tokenizer_file
 from scoreloom.session import new_folder
 
 SEQUENCE_TOKENS = 4096
+QUALITY_THRESHOLD = 0.3
+COMMON_LINE_DOCUMENTS = 10
+
+
+def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality. A fifth of them are `held_out`: their labels are left for judging the model."""
+    docs = read_documents(spark, folder)
+    score = quality_model(docs, read_table(spark, folder, "labels")).score(F.col("text"))
+    rated = docs.select("doc_id", _has_held_out_label().alias("held_out"), score.alias("score"))
+    return rated.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from the labels that are not held out, and set the threshold on all of `docs`."""
+    return learn_from_labels(docs, labels.where(~_has_held_out_label())).cut_at_quantile(docs, QUALITY_THRESHOLD)
+
+
+def score_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a language model that has learnt from all but the seventh that is `held_out`."""
+    docs, held_out = read_documents(spark, folder), fold_of("doc_id", 7) == 2
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def drop_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop the lines that ten or more documents have, and report a digest of what is left of each."""
+    docs = read_documents(spark, folder)
+    report = LineIndex.empty(spark, COMMON_LINE_DOCUMENTS).insert(docs).report(docs)
+    return report.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose four-word shingles are linked by a similarity of 0.8."""
+    return ChosenPathJoin(shingle_words=4).cluster(read_documents(spark, folder))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut from every document the passages of 50 or more words that an earlier one has."""
+    return PassageDedup().report(read_documents(spark, folder))
+
+
+def group_similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the vectors of each label that are linked by a cosine of 0.93."""
+    return CosineRangeJoin(threshold=0.93).cluster(read_table(spark, folder, "embeddings"), label_column="label")
 
 
 def export_token_files(
@@ -51,3 +104,7 @@ def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
 def _count_ids() -> Column:
     return F.expr("octet_length(ids) DIV 4 AS n_tokens")
+
+
+def _has_held_out_label() -> Column:
+    return fold_of("doc_id", 5) == 0
