@@ -55,7 +55,7 @@ class CosineRangeJoin:
         vector_column: str = "embedding",
         label_column: str | None = None,
     ) -> DataFrame:
-        """For each row: `vec_id`, `n_links`, `component_id` (the smallest id that it reaches) and whether it is `kept`."""
+        """For each row: `vec_id`, `n_links`, `component_id` (the smallest id that it reaches) and `kept`."""
         given = vectors.select(
             column(id_column).cast("long").alias("vec_id"),
             (column(label_column) if label_column else F.lit(0)).alias("label"),
@@ -80,11 +80,12 @@ class CosineRangeJoin:
             linked = (
                 distinct.join(found.groupBy("item").agg(F.sum("links").alias("links")), "item", "left")
                 .join(components, "item", "left")
-                .selectExpr("original", "least_id", "weight - 1 + nvl(links, 0) AS links", "nvl(component, item) AS group")
+                .withColumn("group", F.coalesce("component", "item"))
+                .selectExpr("original", "least_id", "group", "weight - 1 + nvl(links, 0) AS links")
                 .where("links > 0")
             )
             linked = with_group_figures(scratch.keep(linked), ["group"], "original", reached=(F.min, "least_id"))
-            results = salted_lookup(copies, linked.select("original", "links", "reached"), ["original"], "inner", "item")
+            results = salted_lookup(copies, linked.drop("least_id", "group"), ["original"], "inner", "item")
             return materialize(
                 rows.join(results, "item", "left")
                 .selectExpr("vec_id", "nvl(links, 0) AS n_links", "nvl(reached, vec_id) AS component_id")

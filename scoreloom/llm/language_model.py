@@ -172,8 +172,8 @@ def _design_classes(counts: DataFrame, common: pa.Table) -> tuple[np.ndarray, ..
     # Every count is raised by one, and each class has one more for the words that were never seen.
     mass = np.bincount(symbols, frequencies + 1.0, CLASSES * WIDTH).astype(float).reshape(CLASSES, WIDTH)
     mass[: len(bounds) + 1, OTHER_WORDS] = 1
-    class_of_ending = F.expr(_search_expression(bounds.tolist(), 0)).alias("class")
-    for number, total in counts.select(class_of_ending, "count").groupBy("class").agg(F.expr("sum(count + 1)")).collect():
+    classified = counts.withColumn("class", F.expr(_search_expression(bounds.tolist(), 0)))
+    for number, total in classified.groupBy("class").agg(F.expr("sum(count + 1)")).collect():
         mass[number, OTHER_WORDS] += total - mass[number, :OTHER_WORDS].sum()
     return tokens, frequencies, symbols, bounds, mass.ravel()
 

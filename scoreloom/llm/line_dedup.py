@@ -54,7 +54,7 @@ class LineIndex:
 
     @classmethod
     def empty(cls, spark: SparkSession, min_docs: int = 10, keys_per_shard: int = 2**20, shards: int = 16) -> LineIndex:
-        """An index without documents. Its shards are doubled whenever they average over `keys_per_shard` common keys."""
+        """An index without documents. Its shards double whenever they average over `keys_per_shard` common keys."""
         tables = {name: local_frame(spark, [], schema) for name, schema in _TABLES.items()}
         return cls(**tables, min_docs=min_docs, keys_per_shard=keys_per_shard, shards=shards)
 

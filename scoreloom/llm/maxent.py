@@ -51,9 +51,11 @@ class Tokens(NamedTuple):
 
 
 class Lexicon:
-    """The commonest tokens with their counts and symbols, the endings at which classes begin, and the symbols' masses."""
+    """The commonest tokens with their counts and symbols, the classes' first endings and the symbols' masses."""
 
-    def __init__(self, tokens: np.ndarray, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, mass: np.ndarray):
+    def __init__(
+        self, tokens: np.ndarray, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, mass: np.ndarray
+    ):
         self._index, self._symbols, self._bounds = pd.Index(tokens), np.append(symbols, 0), bounds
         self.log_counts = np.log1p(np.append(counts, 0))
         self.log_mass = np.log(np.maximum(mass, 1))

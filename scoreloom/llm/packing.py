@@ -64,9 +64,9 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 100_0
     only the layout is wanted. Pieces are dealt evenly into shards that are packed independently. As each is a
     random draw of all lengths, this costs about one partly filled sequence per shard. Ties go to the lower id.
     """
-    carried = pieces.drop("sequence_id", "offset")
+    carried = F.struct(*map(column, pieces.drop("sequence_id", "offset").columns))
     stored, figures = materialize_with_figures(
-        carried.select(F.struct(*map(column, carried.columns)).alias("row"), F.monotonically_increasing_id().alias("n")),
+        pieces.select(carried.alias("row"), F.monotonically_increasing_id().alias("n")),
         total=F.count("*"),
         fitting=F.count_if(F.col("row.length").between(1, capacity)),
     )

@@ -222,7 +222,8 @@ def _hash_windows(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
 def _cut_texts(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
     results = [(None, 0, [])] * len(texts)
     for row in np.flatnonzero(texts.is_valid()).tolist():
-        results[row] = _cut_text(Words(texts[row : row + 1]), firsts[row].values.to_numpy(), ends[row].values.to_numpy())
+        words = Words(texts[row : row + 1])
+        results[row] = _cut_text(words, firsts[row].values.to_numpy(), ends[row].values.to_numpy())
     return pa.array(results, _CUT_TYPE)
 
 

@@ -50,8 +50,8 @@ def brute_force_groups(rows: list[tuple], shingle_words: int = 5) -> list[tuple]
 
 @pytest.mark.parametrize("size", [1, 4])
 def test_shingles_are_counted_like_sets_of_words(size):
-    chance = random.Random(0)
-    texts = ODD_TEXTS + ["".join(chance.choices(["a", "A", "\0", "é", "abcdefgh", " ", "\v"], k=40)) for _ in range(200)]
+    chance, parts = random.Random(0), ["a", "A", "\0", "é", "abcdefgh", " ", "\v"]
+    texts = ODD_TEXTS + ["".join(chance.choices(parts, k=40)) for _ in range(200)]
     words = Words(pa.array(["cut off", *texts])[1:])
     _, offsets = words.shingle_sets(words.offsets[:-1], words.offsets[1:], size)
     assert np.diff(offsets).tolist() == [len(shingles_of(text, size)) for text in texts]

@@ -58,8 +58,8 @@ def test_token_files_hold_odd_rows_in_order_across_shards(spark, strained, tmp_p
 @pytest.mark.parametrize(("end_id", "id_type"), [(2, np.uint16), (70_000, np.uint32)])
 def test_sequences_and_masks_are_read_without_a_copy(spark, tmp_path, end_id, id_type):
     text = prose(1, 300)
-    docs = corpus(spark, [(1, text)])
-    [entry] = write_token_files(docs, tokenizer_file(BYTE_BPE), str(tmp_path), end_id=end_id, sequence_length=50).collect()
+    docs, tokenizer = corpus(spark, [(1, text)]), tokenizer_file(BYTE_BPE)
+    [entry] = write_token_files(docs, tokenizer, str(tmp_path), end_id=end_id, sequence_length=50).collect()
     allocated = pa.total_allocated_bytes()
     shard = TokenShard(str(tmp_path / entry.file))
     sequences = [shard[index] for index in range(len(shard))]
@@ -91,7 +91,8 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts(spark, tmp_path):
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
     tokenizer.save(path)
     pieces = cut_into_pieces(corpus(spark, [(1, "one, two.\nthree"), (2, None)]), path, capacity=99, end_id=1)
-    assert [id_list(row.ids) for row in pieces.orderBy("doc_id").collect()] == [ids_of(path, "one, two.\nthree", 1), [1]]
+    found = [id_list(row.ids) for row in pieces.orderBy("doc_id").collect()]
+    assert found == [ids_of(path, "one, two.\nthree", 1), [1]]
 
 
 def test_the_segment_tree_finds_the_tightest_bin():
