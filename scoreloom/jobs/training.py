@@ -98,7 +98,8 @@ def cross_validate_penalty(
 def fit_challenger_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Grow a random forest on the measurements, and score a fifth of the encounters with it and the fixed model.
 
-    Those encounters play no part in the training. Both models' areas under the ROC curve are reported.
+    Those encounters play no part in the training. Both models' areas under the ROC curve are reported. Without other
+    encounters there is no forest, and the challenger's score is one half.
     """
     tables = Tables(spark, folder)
     output = output or new_folder(spark, "challenger")
@@ -108,6 +109,8 @@ def fit_challenger_model(spark: SparkSession, folder: str, output: str | None =
             "feature_id", "died", "score AS fixed_score", "features AS data", f"eid % {FOLDS} = 0 AS held_out"
         )
     )
+    if examples.where("NOT held_out").isEmpty():
+        return examples.selectExpr("feature_id", "died", "fixed_score", "0.5D AS challenger_score")
     forest = train_forest(examples.where("NOT held_out"), "data", "died", files.resolve(output, "forest"))
     _save_model(spark, output, "Spark ML classifier", forest.parameters())
 

@@ -2,11 +2,15 @@
 
 Both use Newton's method, which needs a handful of passes where gradient methods need dozens. The passes run
 over examples that were first merged wherever they are alike, and all models are advanced in the same pass.
+
+Designs and gradients are sparse. The curvature is exact among the commonest labels; for any others it starts as its
+diagonal and is corrected from the last few steps (L-BFGS), so memory grows only in line with the number of labels.
 """
 
 from __future__ import annotations
 
 import math
+from collections import deque
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -21,13 +25,17 @@ from scoreloom.frames import collect_bounded, materialize, materialize_with_figu
 from scoreloom.models.regression import INTERCEPT, logistic
 from scoreloom.operators.skew import join_dimension, measure_bytes
 
-# Each task holds a square matrix of this size for every model.
-MAX_TERMS = 1024
-MAX_FOLDS = 100
-MAX_PASSES = 100
+# A model is sent whole to every task, so it has to stay within some tens of megabytes.
+MAX_TERMS = 2_000_000
+MAX_PASSES = 500
 
-# A Newton step this small leaves an error of about its square.
+# A Newton step this small leaves an error of about its square, and an L-BFGS step one of a few times itself.
 TOLERANCE = 1e-3
+_INEXACT_TOLERANCE = 2e-5
+
+# Each task holds a square matrix of this size for every model.
+_EXACT_TERMS = 256
+_REMEMBERED_STEPS = 10
 
 _CELLS_PER_BLOCK = 2**19
 
@@ -97,7 +105,7 @@ class TrainingSet:
             .groupBy("term", F.when(F.col("term") == INTERCEPT, F.col("fold")).alias("fold"))
             .agg(F.sum("examples").alias("examples"), F.sum("response").alias("response"))
         )
-        rows = collect_bounded(per_term, MAX_TERMS + MAX_FOLDS, "labels and folds to fit")
+        rows = collect_bounded(per_term, MAX_TERMS, "labels and folds to fit")
         return cls(
             cells,
             label_counts=dict(sorted((row.term, row.examples) for row in rows if row.term != INTERCEPT)),
@@ -116,7 +124,7 @@ class TrainingSet:
 
     def fit(self, family: Family, candidates: Sequence[Candidate]) -> list[Fit]:
         """Fit all candidates. The intercept is not penalised and the features are not scaled."""
-        labels = list(self.label_counts)
+        labels = sorted(self.label_counts, key=self.label_counts.get, reverse=True)
         searches = [_Search(family, c, self.totals(c.held_out_fold), len(labels) + 1) for c in candidates]
         for _ in range(MAX_PASSES):
             if not (active := [search for search in searches if not search.is_done]):
@@ -137,45 +145,57 @@ class _Search:
         self.is_done = False
         self._scale = family.loss_scale / totals.examples
         self._penalties = np.r_[0.0, np.full(size - 1, candidate.penalty)]
-        self._best_point, self._best_objective = self.point, math.inf
+        self._best_point, self._best_objective, self._best_gradient = self.point, math.inf, None
+        self._is_exact = size <= _EXACT_TERMS
+        self._history = deque(maxlen=0 if self._is_exact else _REMEMBERED_STEPS)
 
     def advance(self, sums: np.ndarray) -> None:
-        size = len(self.point)
-        (loss, self.held_out_loss), gradient, curvature = sums[:2], sums[2 : 2 + size], sums[2 + size :]
+        size, exact = len(self.point), min(len(self.point), _EXACT_TERMS)
+        (loss, self.held_out_loss), slopes, diagonal, block = np.split(sums, [2, 2 + size, 2 + 2 * size])
         objective = self._scale * loss + self._penalties @ self.point**2
         if objective > self._best_objective + 1e-12 * abs(self._best_objective):
             self.point = (self.point + self._best_point) / 2
             return
-        self._best_point, self._best_objective = self.point, objective
-        step = np.linalg.lstsq(
-            self._scale * curvature.reshape(size, size) + np.diag(2 * self._penalties),
-            self._scale * gradient + 2 * self._penalties * self.point,
-        )[0]
+        gradient = self._scale * slopes + 2 * self._penalties * self.point
+        if self._best_gradient is not None:
+            moved, bent = self.point - self._best_point, gradient - self._best_gradient
+            self._history.extend([(moved, bent)] if moved @ bent > 0 else [])
+        self._best_point, self._best_objective, self._best_gradient = self.point, objective, gradient
+
+        step, shares = gradient.copy(), []
+        for moved, bent in reversed(self._history):
+            shares.append(moved @ step / (moved @ bent))
+            step -= shares[-1] * bent
+        curvature = self._scale * block.reshape(exact, exact) + np.diag(2 * self._penalties[:exact])
+        step[:exact] = np.linalg.lstsq(curvature, step[:exact])[0]
+        step[exact:] /= np.maximum(self._scale * diagonal + 2 * self._penalties, 1e-12)[exact:]
+        for (moved, bent), share in zip(self._history, reversed(shares)):
+            step += (share - bent @ step / (moved @ bent)) * moved
         self.point = self.point - step
-        self.is_done = np.abs(step).max() < TOLERANCE
+        self.is_done = np.abs(step).max() < (TOLERANCE if self._is_exact else _INEXACT_TOLERANCE)
 
 
 def _derivatives(
     cells: DataFrame, labels: Sequence[str], family: Family, positions: Sequence[tuple[np.ndarray, int | None]]
 ) -> np.ndarray:
-    """For each model, one row: its training loss, its held-out loss, the gradient and the flattened Hessian."""
-    size = len(labels) + 1
-    shape = (len(positions), 2 + size + size * size)
-    block_rows = max(1, _CELLS_PER_BLOCK // size)
+    """For each model, one row: training loss, held-out loss, gradient, the Hessian's diagonal and its first block."""
+    size, exact = len(labels) + 1, min(len(labels) + 1, _EXACT_TERMS)
+    shape = (len(positions), 2 + 2 * size + exact * exact)
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
-        for block in (batch.slice(at, block_rows) for batch in batches for at in range(0, len(batch), block_rows)):
-            design = _design_matrix(block["labels"], labels)
-            examples, response, folds = (block[name].to_numpy() for name in ("examples", "response", "fold"))
+        sums, known = np.zeros(shape), pa.array(labels, pa.string())
+        for batch in batches:
+            design = _Design(batch["labels"], known)
+            examples, response, folds = (batch[name].to_numpy() for name in ("examples", "response", "fold"))
             for row, (point, held_out_fold) in zip(sums, positions):
                 is_training = folds != held_out_fold
-                z = design @ point
+                z = design.predict(point)
                 mean = family.mean(z)
                 losses = examples * family.cumulant(z) - response * z
-                gradient = design.T @ (is_training * (examples * mean - response))
-                curvature = (design.T * (is_training * examples * family.variance(mean))) @ design
-                row += np.r_[losses[is_training].sum(), losses[~is_training].sum(), gradient, curvature.ravel()]
+                weights = is_training * examples * family.variance(mean)
+                gradient = design.term_sums(is_training * (examples * mean - response))
+                curvature = np.r_[design.term_sums(weights), design.cross_products(weights, exact).ravel()]
+                row += np.r_[losses[is_training].sum(), losses[~is_training].sum(), gradient, curvature]
         yield pa.record_batch([np.arange(sums.size), sums.ravel()], ["position", "value"])
 
     # Spark adds the tasks' results, so what comes back is as large as the models, however many tasks there are.
@@ -183,12 +203,30 @@ def _derivatives(
     return totals.sort_by("position")[1].to_numpy().reshape(shape)
 
 
-def _design_matrix(label_sets: pa.ListArray, labels: Sequence[str]) -> np.ndarray:
-    design = np.zeros((len(label_sets), len(labels) + 1))
-    design[:, 0] = 1
-    rows = np.repeat(np.arange(len(label_sets)), label_sets.value_lengths().to_numpy())
-    design[rows, pc.index_in(label_sets.flatten(), pa.array(labels, pa.string())).to_numpy() + 1] = 1
-    return design
+class _Design:
+    """A sparse matrix of zeros and ones, with one row per set of labels and the intercept as its first term."""
+
+    def __init__(self, label_sets: pa.ListArray, labels: pa.Array):
+        self._shape = len(label_sets), len(labels) + 1
+        self._rows = np.repeat(np.arange(len(label_sets)), label_sets.value_lengths().to_numpy())
+        self._terms = pc.index_in(label_sets.flatten(), labels).to_numpy() + 1
+
+    def predict(self, point: np.ndarray) -> np.ndarray:
+        return point[0] + np.bincount(self._rows, point[self._terms], self._shape[0])
+
+    def term_sums(self, values: np.ndarray) -> np.ndarray:
+        return np.r_[values.sum(), np.bincount(self._terms, values[self._rows], self._shape[1])[1:]]
+
+    def cross_products(self, weights: np.ndarray, terms: int) -> np.ndarray:
+        """The weighted products among the first `terms` terms, a block of rows at a time."""
+        products, block_rows = np.zeros((terms, terms)), _CELLS_PER_BLOCK // terms
+        for first in range(0, self._shape[0], block_rows):
+            own = weights[first : first + block_rows]
+            inside = (self._rows >= first) & (self._rows < first + block_rows) & (self._terms < terms)
+            dense = np.zeros((len(own), terms))
+            dense[:, 0] = dense[self._rows[inside] - first, self._terms[inside]] = 1
+            products += (dense.T * own) @ dense
+        return products
 
 
 def recalibrate(examples: DataFrame, group: str, predictor: str, outcome: str) -> DataFrame:

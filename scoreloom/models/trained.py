@@ -2,30 +2,33 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from scoreloom.frames import collect_bounded
+from scoreloom.functions.variants import constant_lookup
 from scoreloom.models.base import Model
-from scoreloom.models.features import Features, sql_number, with_features
+from scoreloom.models.features import Features, with_features
+from scoreloom.models.fitting import MAX_TERMS
 from scoreloom.models.regression import feature_problem
 
-# A forest is grown on at most this many features, each known for at least this share of the examples.
-MAX_FEATURES = 256
-MIN_FEATURE_SHARE = 0.05
-
 
 @dataclass(frozen=True)
 class TrainedClassifier(Model):
     """The Spark ML pipeline saved at `path`, which scores the probability of class 1.
 
-    It is fed the vector of `features`. One that is missing, or no number, takes its value from `defaults`.
+    It is fed a sparse vector: how far each of `features` is from its default. One that is missing, or no number,
+    counts as having the default.
     """
 
     path: str
@@ -52,11 +55,21 @@ class TrainedClassifier(Model):
 
     def vector(self, features: Features) -> Column:
         """The input of the pipeline."""
-        values = [
-            f"coalesce(nanvl({features.value_sql(name)}, double(NULL)), {sql_number(default)})"
-            for name, default in zip(self.features, self.defaults, strict=True)
-        ]
-        return array_to_vector(F.expr(f"array({', '.join(values or ['0D'])})"))
+        slots = enumerate(zip(self.features, self.defaults, strict=True))
+        slot_of = constant_lookup(
+            {name: {"index": index, "default": default} for index, (name, default) in slots},
+            "struct<index: int, default: double>",
+        )
+
+        def placed(entry: Column) -> Column:
+            slot = slot_of(entry["key"])
+            return F.struct(slot["index"].alias("index"), (entry["value"] - slot["default"]).alias("value"))
+
+        known = F.sort_array(F.filter(F.transform(features.entries(), placed), lambda e: F.abs(e["value"]) < math.inf))
+        # JSON is the one way to build a sparse vector without a Python worker; these are the fields of its type.
+        fields = {"type": 0, "size": max(len(self.features), 1), "indices": known["index"], "values": known["value"]}
+        text = F.to_json(F.struct(F.struct(*(F.lit(value).alias(name) for name, value in fields.items())).alias("v")))
+        return F.from_json(text, StructType().add("v", VectorUDT()))["v"]
 
 
 def train_forest(
@@ -64,30 +77,33 @@ def train_forest(
 ) -> TrainedClassifier:
     """Grow a random forest that predicts the boolean `label` from the numbers in the payload column `source`.
 
-    The commonest features are used, with their medians standing in where they are missing. The forest is saved
-    at `path`.
+    Every numeric feature is used, however rare. The default of a measurement that most examples have is its median,
+    and that of any other feature zero. The forest is saved at `path`.
     """
     if not (example_count := examples.count()):
         raise ValueError("There are no examples to train on")
     frame, features = with_features(examples, source)
-    common = (
+    is_measurement = (F.count("*") > example_count / 2) & (F.min("value") < F.max("value"))
+    defaults = (
         frame.select(F.inline(features.entries()))
-        .where("NOT isnan(value)")
+        .where("abs(value) < double('inf')")
         .groupBy("key")
-        .agg(F.count("*").alias("uses"), F.percentile_approx("value", 0.5).alias("median"))
-        .where(F.col("uses") >= MIN_FEATURE_SHARE * example_count)
-        .orderBy(F.desc("uses"), "key")
-        .limit(MAX_FEATURES)
-        .collect()
+        .agg(F.when(is_measurement, F.percentile_approx("value", 0.5)).otherwise(0.0).alias("default"))
     )
-    model = TrainedClassifier(path, [row.key for row in common], [row.median for row in common])
+    found = sorted(collect_bounded(defaults, MAX_TERMS, "features"))
+    model = TrainedClassifier(path, [row.key for row in found], [row.default for row in found])
 
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     outcome = F.col(label).cast("double").alias("label", metadata=two_classes)
     training = frame.select(model.vector(features).alias("features"), outcome).persist()
     try:
         forest = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, minInstancesPerNode=20, impurity="entropy", seed=seed
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=20,
+            featureSubsetStrategy="onethird",  # Among many rare features, the usual square root misses the useful ones.
+            impurity="entropy",
+            seed=seed,
         )
         Pipeline(stages=[forest]).fit(training).save(path)
     finally:

@@ -8,7 +8,8 @@ import pytest
 from scoreloom.frames import local_frame
 from scoreloom.jobs import training
 from scoreloom.jobs.cohorts_sql import CONDITION_RISK, CURRENT_ENCOUNTERS, KNOWN_DEATHS, labels, predicted
-from scoreloom.models.fitting import recalibrate
+from scoreloom.models.fitting import LOG_LOSS, SQUARED_ERROR, Candidate, TrainingSet, recalibrate
+from scoreloom.models.trained import train_forest
 from scoreloom.operators.scoring import score
 from scoreloom.plugins import Plugins
 from tests.comparison import assert_matches_sql, sql_rows
@@ -125,6 +126,7 @@ def test_recalibration_converges_where_the_fixed_model_is_badly_wrong(spark):
         training.fit_log_cost_model,
         training.recalibrate_model,
         training.cross_validate_penalty,
+        training.fit_challenger_model,
     ]
 )
 def test_no_examples_give_no_model(spark, empty_tables, job):
@@ -148,8 +150,38 @@ def test_the_challenger_comes_close_on_held_out_encounters(spark, medium_tables,
     assert 0 < score_with_saved_model(spark, tmp_path, well) < score_with_saved_model(spark, tmp_path, sick) < 1
 
 
-def test_the_challenger_scores_awkward_rows_and_needs_some(spark, awkward_tables, empty_tables):
+def test_the_challenger_scores_awkward_rows(spark, awkward_tables):
     result = training.fit_challenger_model(spark, awkward_tables).where("challenger_score BETWEEN 0 AND 1")
     assert_matches_sql(result.drop("challenger_score"), awkward_tables, HELD_OUT)
-    with pytest.raises(ValueError, match="no examples"):
-        training.fit_challenger_model(spark, empty_tables)
+
+
+def test_a_forest_learns_from_rare_features_among_hundreds(spark, tmp_path):
+    deciding = {0: "rare_a", 1: "rare_b"}
+    rows = [(json.dumps({deciding.get(n % 25, "other"): 1, f"noise_{n % 301}": n}), n % 25 < 2) for n in range(2500)]
+    examples = local_frame(spark, rows, "data string, died boolean")
+    forest = train_forest(examples, "data", "died", str(tmp_path / "forest"), trees=20)
+    assert len(forest.features) == 304
+    scored = forest.evaluate(examples).collect()
+    assert max(row.score for row in scored if not row.died) < 0.2 < min(row.score for row in scored if row.died)
+
+
+@pytest.mark.parametrize(("family", "penalty"), [(LOG_LOSS, 0.0005), (SQUARED_ERROR, 0.001)], ids=["logit", "linear"])
+def test_fits_are_optimal_with_five_thousand_labels(spark, family, penalty):
+    chance, count = np.random.default_rng(0), 10_000
+    # Each example has one of a few common labels, and two rare ones that mostly come together.
+    rare = np.arange(count) % 2490
+    partner = np.where(np.arange(count) < 8000, rare, rare % 300)
+    terms = np.c_[chance.integers(20, size=count), 20 + rare, 2510 + partner]
+    y = (chance.random(count) < sigmoid(chance.normal(size=5000)[terms].sum(axis=1) - 1)).astype(float)
+    folds = np.arange(count) % 7
+    rows = zip((sorted(map(str, own)) for own in terms), y.tolist(), folds.tolist())
+    examples = TrainingSet.of(local_frame(spark, rows, "labels array<string>, response double, fold int"))
+
+    for held_out, fit in zip((None, 0), examples.fit(family, [Candidate(penalty), Candidate(penalty, 0)])):
+        weights = np.array([fit.coefficients[str(term)] for term in range(5000)])
+        used = folds != held_out
+        z = fit.coefficients["intercept"] + weights[terms[used]].sum(axis=1)
+        slopes = family.loss_scale * (family.mean(z) - y[used]) / used.sum()
+        gradient = np.bincount(terms[used].ravel(), np.repeat(slopes, 3), 5000) + 2 * penalty * weights
+        # The penalty makes the objective strongly convex, so this bounds the distance to the optimum.
+        assert np.linalg.norm([slopes.sum(), *gradient]) / (2 * penalty) < 0.005
