@@ -1,12 +1,11 @@
-"""JSON operators in the style of PostgreSQL, for use in filter conditions.
+"""Filter conditions, which are Spark SQL with one shorthand that stored flows use.
 
-A condition is Spark SQL. In it, `data` and `meta` may be followed by `->`, `->>`, `#>`, `#>>`, `?` and `@>`
-with constant operands. Each such chain is swapped for a computed column, and Spark parses the rest.
+`data->>'name'` and `meta->>'name'` give a top-level member as text. Other JSON operators are refused, and so are the
+short casts that mean something else in Spark than in the databases where that shorthand is at home.
 """
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Mapping
 
@@ -15,94 +14,43 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
-from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
 
-_STRING = r"'(?:[^']|'')*'"
-_LINK = rf"\s*(->>|->|\#>>|\#>|\?|@>)\s*({_STRING}|\d+)(?:\s*::\s*jsonb\b)?"
-
-# PostgreSQL spellings and what Spark calls them.
-_SYNONYMS = {
-    "::double precision": "::double",
-    "::float": "::double",
-    "::numeric": "::double",
-    "::text": "::string",
-    "jsonb_array_length": "json_array_length",
-}
-
 _TOKEN = re.compile(
-    rf"{_STRING}|\b(?P<root>data|meta)(?P<chain>(?:{_LINK})+)"
-    rf"|(?P<synonym>{'|'.join(_SYNONYMS)})\b(?:\(\s*(?P<argument>data|meta)\s*\))?",
-    re.IGNORECASE,
+    r"""
+    '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*"
+    | \b(?P<root>data|meta) \s* ->> \s* '(?P<name>(?:[^']|'')*)'
+    | (?P<refused> \b(?:data|meta)\s*(?:->|\?) | ->> | \#> | @> | ::\s*(?:numeric|decimal|float)\b(?!\s*\() )
+    """,
+    re.IGNORECASE | re.VERBOSE,
 )
 
 
-def expand_json_operators(condition: str, roots: Mapping[str, Payload]) -> tuple[str, dict[str, Column]]:
+def expand_member_texts(condition: str, roots: Mapping[str, Payload]) -> tuple[str, dict[str, Column]]:
     """Return the condition in plain Spark SQL, and the columns that it now refers to."""
     columns: dict[str, Column] = {}
 
-    def named(value: Column) -> str:
+    def replacement(match: re.Match) -> str:
+        if match["refused"]:
+            raise ValueError(
+                f"{match[0]!r} is not supported in a condition; write Spark SQL, such as "
+                "try_variant_get(data, '$.a.b', 'double') or a cast to decimal(38, 9)"
+            )
+        if not match["root"]:
+            return match[0]
+        member = roots[match["root"].lower()].member(match["name"].replace("''", "'"))
+        is_scalar = isinstance(member.dtype, (AtomicType, VariantType))
         name = f"_operand_{len(columns)}"
-        columns[name] = value
+        columns[name] = member.value.cast("string") if is_scalar else member.json()
         return name
 
-    def replacement(match: re.Match) -> str:
-        if match["root"]:
-            return named(_follow(roots[match["root"].lower()], re.findall(_LINK, match["chain"], re.IGNORECASE)))
-        if match["synonym"]:
-            argument = f"({named(roots[match['argument'].lower()].json())})" if match["argument"] else ""
-            return _SYNONYMS[match["synonym"].lower()] + argument
-        return match[0]
-
     return _TOKEN.sub(replacement, condition), columns
 
 
 def check_syntax(spark: SparkSession, condition: str) -> None:
     """Raise ValueError if a condition is malformed. Whether its names exist shows only once the input is known."""
-    sql, _ = expand_json_operators(condition, {name: Payload(F.col(name)) for name in ("data", "meta")})
+    sql, _ = expand_member_texts(condition, {name: Payload(F.col(name)) for name in ("data", "meta")})
     try:
         spark._jsparkSession.sessionState().sqlParser().parseExpression(sql)
     except ParseException as error:
         raise ValueError(f"The condition {condition!r} is malformed") from error
-
-
-def _follow(payload: Payload, links: list[tuple[str, str]]) -> Column:
-    (operator, written), *rest = links
-    operand = written[1:-1].replace("''", "'") if written.startswith("'") else int(written)
-    if rest and operator not in ("->", "#>"):
-        raise ValueError(f"No JSON operator can follow {operator}")
-    if operator in ("?", "@>"):
-        found = _has(payload, operand) if operator == "?" else _contains(payload, json.loads(operand))
-        return F.when(payload.value.isNotNull(), found)
-
-    if operator.startswith("#"):
-        parts = [part.strip() for part in operand.strip("{} ").split(",")]
-        steps = [int(part) if part.isdecimal() else part for part in parts]
-    else:
-        steps = [operand]
-    for step in steps:
-        if isinstance(step, int):
-            payload = Payload(F.get(variants.elements(payload.variant()), step))
-        else:
-            payload = payload.member(step)
-
-    if rest:
-        return _follow(payload, rest)
-    if operator.endswith(">>") and isinstance(payload.dtype, (AtomicType, VariantType)):
-        return payload.value.cast("string")
-    return payload.json()
-
-
-def _has(payload: Payload, name: str) -> Column:
-    in_list = F.array_contains(payload.map_elements(Payload.text), name)
-    return payload.member(name).value.isNotNull() | F.coalesce(in_list, payload.text() == name, F.lit(False))
-
-
-def _contains(payload: Payload, pattern) -> Column:
-    # A list also contains each of its scalar elements.
-    patterns = [pattern] if isinstance(pattern, (dict, list)) else [pattern, [pattern]]
-    return variants.bind(
-        payload.variant(), lambda value: F.array_contains(
-            F.array(*(variants.contains(value, p) for p in patterns)), True
-        )
-    )

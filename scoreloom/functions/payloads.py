@@ -24,6 +24,9 @@ from scoreloom.functions import variants
 # An array cannot mix text and numbers, so this struct stands for the JSON list `[name, value]`.
 PAIR = "struct<pair_name:string,pair_value:double>"
 
+# A null struct field stands for an absent key, unless it has this metadata: then it stands for JSON null.
+ALWAYS_PRESENT = {"always_present": True}
+
 _PAIR_AS_OBJECT = r'\{"pair_name":("(?:[^"\\]++|\\.)*+"),"pair_value":([^}]++)\}'
 
 
@@ -53,17 +56,17 @@ class Payload:
         return self.value if self.stored_text is None else self.stored_text
 
     def variant(self) -> Column:
-        """The value as a variant. Null struct fields stay absent."""
+        """The value as a variant. Absent keys stay absent."""
         if isinstance(self.dtype, VariantType):
             return self.value
         if isinstance(self.dtype, (StructType, ArrayType, MapType)):
-            return F.parse_json(_to_json(self.value, self.dtype))
+            return F.parse_json(self.json())
         return self.value.cast("variant")
 
     def json(self) -> Column:
         """Compact JSON text with sorted keys; null if the value is SQL null or was unparsable."""
         if isinstance(self.dtype, (StructType, ArrayType, MapType)):
-            return _to_json(_with_sorted_keys(self.value, self.dtype), self.dtype)
+            return _to_json(_as_written(self.value, self.dtype), self.dtype)
         return F.to_json(self.variant())
 
     def json_as_stored(self) -> Column:
@@ -105,7 +108,8 @@ class Payload:
     def keys(self) -> Column:
         """The keys of an object; null for any other value."""
         if isinstance(self.dtype, StructType):
-            present = [F.when(self.member(name).value.isNotNull(), name) for name in self.dtype.names]
+            always = always_present(self.dtype)
+            present = [F.when(self.member(key).value.isNotNull() | (key in always), key) for key in self.dtype.names]
             return F.when(self.value.isNotNull(), F.array_compact(F.array(*present)))
         if isinstance(self.dtype, MapType):
             return F.map_keys(self.value)
@@ -133,7 +137,7 @@ class Payload:
     def only(self, names: Sequence[str]) -> Payload:
         """An object reduced to the given top-level keys; any other value unchanged."""
         if isinstance(self.dtype, StructType) and (kept := [f for f in self.dtype if f.name in names]):
-            fields = [self.member(field.name).value.alias(field.name) for field in kept]
+            fields = [self.member(field.name).value.alias(field.name, metadata=field.metadata) for field in kept]
             return Payload(F.when(self.value.isNotNull(), F.struct(*fields)), StructType(kept))
 
         def reduced(value: Column) -> Column:
@@ -147,12 +151,17 @@ class Payload:
 
         The overlay is shallow. If either value is SQL null, the result is this one.
         """
-        if (struct := common_struct([self.dtype, other.dtype])) is not None:
-            fields = [
-                F.coalesce(*(side.member(name).value for side in (other, self) if name in side.dtype.names))
-                for name in struct.names
-            ]
-            both = F.struct(*(field.alias(name) for field, name in zip(fields, struct.names)))
+        struct = common_struct([self.dtype, other.dtype])
+        # A struct field cannot be JSON null where `other` has it and absent where there is no `other`.
+        if struct is not None and always_present(other.dtype) <= always_present(self.dtype):
+
+            def winner(name: str) -> Column:
+                values = [side.member(name).value for side in (other, self) if name in side.dtype.names]
+                if name in always_present(other.dtype):
+                    return F.when(other.value.isNotNull(), values[0]).otherwise(values[1])
+                return F.coalesce(*values)
+
+            both = F.struct(*(winner(field.name).alias(field.name, metadata=field.metadata) for field in struct))
             return Payload(F.when(self.value.isNotNull(), both), struct)
         if isinstance(self.dtype, ArrayType) and same_type(self.dtype, other.dtype):
             return Payload(F.coalesce(F.concat(self.value, other.value), self.value), self.dtype)
@@ -166,6 +175,11 @@ def parsed(frame: DataFrame, name: str = "data") -> DataFrame:
     return frame
 
 
+def always_present(dtype: StructType) -> set[str]:
+    """The fields whose null is JSON null."""
+    return {field.name for field in dtype if ALWAYS_PRESENT.items() <= field.metadata.items()}
+
+
 def same_type(first: DataType, second: DataType) -> bool:
     """Compare two types without regard to nullability."""
     return first.simpleString() == second.simpleString()
@@ -178,7 +192,7 @@ def common_struct(dtypes: Sequence[DataType]) -> StructType | None:
     fields: dict[str, StructField] = {}
     for field in (field for dtype in dtypes for field in dtype):
         # Spark takes names that differ only in case for one field, while JSON keeps them apart.
-        known = fields.setdefault(field.name.lower(), StructField(field.name, field.dataType))
+        known = fields.setdefault(field.name.lower(), StructField(field.name, field.dataType, True, field.metadata))
         if known.name != field.name or not same_type(known.dataType, field.dataType):
             return None
     return StructType(list(fields.values()))
@@ -208,21 +222,28 @@ def _to_json(value: Column, dtype: DataType) -> Column:
     return F.regexp_replace(text, _PAIR_AS_OBJECT, "[$1,$2]") if PAIR in dtype.simpleString() else text
 
 
-def _has_sorted_keys(dtype: DataType) -> bool:
+def _is_as_written(dtype: DataType) -> bool:
     if isinstance(dtype, StructType):
-        return dtype.names == sorted(dtype.names) and all(_has_sorted_keys(field.dataType) for field in dtype)
+        is_plain = dtype.names == sorted(dtype.names) and not always_present(dtype)
+        return is_plain and all(_is_as_written(field.dataType) for field in dtype)
     if isinstance(dtype, ArrayType):
-        return _has_sorted_keys(dtype.elementType)
+        return _is_as_written(dtype.elementType)
     return not isinstance(dtype, MapType)
 
 
-def _with_sorted_keys(value: Column, dtype: DataType) -> Column:
-    if _has_sorted_keys(dtype):
+def _as_written(value: Column, dtype: DataType) -> Column:
+    """Sort the keys, and give each field that is always present a twin that is JSON null just where it is null."""
+    if _is_as_written(dtype):
         return value
     if isinstance(dtype, StructType):
-        fields = [_with_sorted_keys(_field(value, dtype, n), dtype[n].dataType).alias(n) for n in sorted(dtype.names)]
+        fields, always = [], always_present(dtype)
+        for name in sorted(dtype.names):
+            member = _field(value, dtype, name)
+            fields.append(_as_written(member, dtype[name].dataType).alias(name))
+            if name in always:
+                fields.append(F.when(member.isNull(), F.expr("parse_json('null')")).alias(name))
         return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(dtype, ArrayType):
-        return F.transform(value, lambda item: _with_sorted_keys(item, dtype.elementType))
-    entries = F.map_entries(F.transform_values(value, lambda _, item: _with_sorted_keys(item, dtype.valueType)))
+        return F.transform(value, lambda item: _as_written(item, dtype.elementType))
+    entries = F.map_entries(F.transform_values(value, lambda _, item: _as_written(item, dtype.valueType)))
     return F.map_from_entries(sorted_by(entries, "key"))

@@ -10,14 +10,14 @@ import zlib
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
 _ENTRIES_PER_MAP = 8
 
-# A variant has a size limit, beyond which try_parse_json gives null as it does for malformed text.
-_SURELY_FITTING_BYTES = 4 * 2**20
+# Spark's limit for one variant, beyond which try_parse_json gives null as it does for malformed text.
+_MAX_VARIANT_BYTES = 128 * 2**20
 
 
 def literal(value: Any, schema: str) -> Column:
@@ -48,10 +48,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text; null if it is not exactly one well-formed value. One too large for a variant is an error."""
+    """Parse JSON text; null if it is not exactly one well-formed value. One too large for a variant is an error.
+
+    Where an object repeats a key, the last value wins. Spark offers that only as a setting, which this turns on.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # try_parse_json stops after the first value, so it would accept text that goes on after it.
     single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    value = F.when(F.octet_length(text) > _SURELY_FITTING_BYTES, F.parse_json(text)).otherwise(F.try_parse_json(text))
+    too_large = F.raise_error(f"A JSON value has more than {_MAX_VARIANT_BYTES:,} bytes")
+    value = F.when(F.octet_length(text) > _MAX_VARIANT_BYTES, too_large).otherwise(F.try_parse_json(text))
     return F.when(single, value)
 
 
@@ -109,26 +114,3 @@ def overlay(left: Column, right: Column) -> Column:
         .when(is_object(left) & is_object(right), F.to_variant_object(both))
         .otherwise(F.to_variant_object(F.concat(as_list(left), as_list(right))))
     )
-
-
-def contains(value: Column, pattern: Any) -> Column:
-    """True if `value` has at least the members and elements of the JSON value `pattern`, at every level."""
-    if isinstance(pattern, dict):
-        found = is_object(value)
-        for name, part in pattern.items():
-            found &= contains(member(value, name), part)
-    elif isinstance(pattern, list):
-        found = elements(value).isNotNull()
-        for part in pattern:
-            found &= _any_element_contains(value, part)
-    elif isinstance(pattern, str):
-        found = text(value) == pattern
-    elif pattern is None or isinstance(pattern, bool):
-        found = F.to_json(value) == json.dumps(pattern)
-    else:
-        found = number(value) == pattern
-    return F.coalesce(found, F.lit(False))
-
-
-def _any_element_contains(value: Column, pattern: Any) -> Column:
-    return F.exists(elements(value), lambda element: contains(element, pattern))

@@ -119,12 +119,12 @@ def assemble_encounter_documents(spark: SparkSession, folder: str, output: str |
     path = files.resolve(output or new_folder(spark, "encounter-documents"), "documents.json")
 
     def children(table: str, row_id: str, name: str) -> DataFrame:
-        return nest(keyed(tables.read(table).where("eid IS NOT NULL"), "eid", row_id), name)
+        return nest(keyed(tables.read(table).where("eid IS NOT NULL"), "eid", row_id, keep_nulls=True), name)
 
     flags = keyed(condition_labels(tables), "eid", "eid").withColumn("data", indicators(F.col("data.labels")))
     scores = score(flags, tables.model("condition_risk"), "condition_risk")
     parts = [
-        keyed(current_encounters(tables), "eid", "line_id"),
+        keyed(current_encounters(tables), "eid", "line_id", keep_nulls=True),
         children("diagnoses", "line_id", "dx_list"),
         children("lab_results", "result_id", "lab_list"),
         scores.withColumn("data", F.expr("named_struct('model_score', data, 'explanation', meta)")),

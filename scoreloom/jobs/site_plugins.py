@@ -24,6 +24,7 @@ MAX_AGE = 120
 def register(plugins: Plugins) -> None:
     """Add everything in this file to `plugins`."""
     plugins.transforms.register("lower_case", lower_case_codes)
+    plugins.transforms.register("decode_message", decode_message)
     plugins.transforms.register("stay_features", stay_features)
     plugins.transforms.register("claim_totals", python_transform(claim_totals))
     plugins.summaries.register("lab_features", ListSummary(summarize_labs, combine_lab_summaries))
@@ -45,7 +46,7 @@ def lower_case_codes(payload: Payload) -> tuple[Column, None]:
             F.transform(payload.value.getField(name), lambda e: e.withField("code", F.lower(e["code"]))).alias(name)
             for name in payload.dtype.names
         ]
-        return F.when(payload.value.isNotNull(), F.struct(*lists)), None
+        return F.when(payload.value.isNotNull(), F.struct(*lists).cast(payload.dtype.toNullable())), None
 
     def with_members(value: Column, change) -> Column:
         return F.coalesce(F.to_variant_object(F.transform_values(variants.members(value), change)), value)
@@ -60,6 +61,14 @@ def lower_case_codes(payload: Payload) -> tuple[Column, None]:
     return variants.bind(payload.variant(), lambda value: with_members(value, lower_list)), None
 
 
+def decode_message(row: Payload) -> tuple[Column, Column]:
+    """Read the JSON in a row's `message`. The meta's `status` is 'decoded', 'empty' or 'unparsable'."""
+    message = row.member("message").text()
+    decoded, is_filled = variants.parse(message), message.rlike(r"[^ \t\r\n]")
+    status = F.when(decoded.isNotNull(), "decoded").when(is_filled, "unparsable").otherwise("empty")
+    return decoded, F.struct(status.alias("status"))
+
+
 def stay_features(stay: Payload) -> tuple[Column, Column]:
     """Derive `age`, `stay_days` and `weekend` from text cells; the meta lists those that are `missing`."""
     admitted, discharged = (strict_date(stay.member(name).text()) for name in ("admit_date", "discharge_date"))

@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, LongType, MapType, StructField, StructType, VariantType
 
 from scoreloom.frames import union_all
-from scoreloom.functions.payloads import Payload, common_struct, same_type
+from scoreloom.functions.payloads import Payload, always_present, common_struct, same_type
 from scoreloom.operators.picking import first_per_key
 from scoreloom.operators.skew import find_hot_sides, salted_join
 
@@ -113,12 +113,13 @@ def _in_common_type(frame: DataFrame, inputs: Sequence[DataFrame], name: str) ->
     if all(same_type(dtypes[0], dtype) for dtype in dtypes):
         return F.col(name)
     payload = Payload.of(frame, name)
-    if (struct := common_struct(dtypes)) is None:
+    struct = common_struct(dtypes)
+    if struct is None or any(always_present(dtype) != always_present(struct) for dtype in dtypes):
         return payload.variant()
-    fields = [
-        (
-            payload.value.getField(f.name) if f.name in payload.dtype.names else F.lit(None).cast(f.dataType)
-        ).alias(f.name)
-        for f in struct
-    ]
-    return F.when(payload.value.isNotNull(), F.struct(*fields))
+
+    def own(field: StructField) -> Column:
+        is_own = field.name in payload.dtype.names
+        value = payload.value.getField(field.name) if is_own else F.lit(None).cast(field.dataType)
+        return value.alias(field.name, metadata=field.metadata)
+
+    return F.when(payload.value.isNotNull(), F.struct(*map(own, struct)))

@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 
 from scoreloom.functions.payloads import Payload, sorted_by
 from scoreloom.operators.numbering import number_within
+from scoreloom.operators.skew import find_hot_keys
 
 
 def nest(records: DataFrame, field_name: str | None = None) -> DataFrame:
@@ -18,10 +19,23 @@ def nest(records: DataFrame, field_name: str | None = None) -> DataFrame:
     Null keys form one group, and a key without records gives none. The new records arrive in the text order of
     their keys, the null key last. With `field_name` the list becomes `{field_name: list}`.
 
-    A key's list is one value and has to fit in one row. Use `nest_in_pages` where it might not.
+    The records of a hot key are sorted and packed in ranges by many tasks, and only joined up by one. Its list is
+    still one value and has to fit in one row; use `nest_in_pages` where it might not.
     """
-    lists = _collect(records, ["common_id"], field_name)
-    return lists.withColumn("seq", F.expr("named_struct('no_key', common_id IS NULL, 'key', common_id)"))
+    if not (hot := find_hot_keys(records, ["common_id"])):
+        return _named(_collect(records, ["common_id"]), field_name).withColumn("seq", key_order())
+    ranges = records.where(hot.holds_row).repartitionByRange("common_id", "seq")
+    packed = _collect(ranges.withColumn("_range", F.spark_partition_id()), ["common_id", "_range"])
+    joined_up = _collect(packed.withColumnRenamed("_range", "seq"), ["common_id"])
+    lists = _collect(records.where(~hot.holds_row), ["common_id"]).union(
+        joined_up.select("common_id", F.flatten("data"), F.flatten("meta"))
+    )
+    return _named(lists, field_name).withColumn("seq", key_order())
+
+
+def key_order() -> Column:
+    """The arrival order of records that each stand for a key."""
+    return F.expr("named_struct('no_key', common_id IS NULL, 'key', common_id)")
 
 
 def nest_in_pages(records: DataFrame, page_size: int, field_name: str | None = None) -> DataFrame:
@@ -33,8 +47,8 @@ def nest_in_pages(records: DataFrame, page_size: int, field_name: str | None = N
         raise ValueError("page_size must be at least 1")
     numbered = number_within(records, ["common_id"], ["seq"], "_element_no")
     paged = numbered.withColumn("page_no", F.expr(f"(_element_no - 1) div {page_size:d} + 1"))
-    order = "named_struct('no_key', common_id IS NULL, 'key', common_id, 'page', page_no)"
-    return _collect(paged, ["common_id", "page_no"], field_name).withColumn("seq", F.expr(order))
+    pages = _named(_collect(paged, ["common_id", "page_no"]), field_name)
+    return pages.withColumn("seq", key_order().withField("page", F.col("page_no")))
 
 
 def collect_in_order(value: Column, order: Column, where: Column | None = None, comparable: bool = True) -> Column:
@@ -47,14 +61,17 @@ def collect_in_order(value: Column, order: Column, where: Column | None = None,
     return (F.sort_array(pairs) if comparable else sorted_by(pairs, "order"))["value"]
 
 
-def _collect(records: DataFrame, keys: Sequence[str], field_name: str | None) -> DataFrame:
+def _collect(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Payloads and metas are collected apart, so that Spark skips the metas when nothing reads them.
     def as_list(name: str) -> Column:
         payload = Payload.of(records, name)
         return collect_in_order(payload.value, F.col("seq"), comparable=_is_comparable(payload.dtype))
 
-    data = as_list("data") if field_name is None else F.struct(as_list("data").alias(field_name))
-    return records.groupBy(*keys).agg(data.alias("data"), as_list("meta").alias("meta"))
+    return records.groupBy(*keys).agg(as_list("data").alias("data"), as_list("meta").alias("meta"))
+
+
+def _named(lists: DataFrame, field_name: str | None) -> DataFrame:
+    return lists if field_name is None else lists.withColumn("data", F.struct(F.col("data").alias(field_name)))
 
 
 def _is_comparable(dtype: DataType) -> bool:

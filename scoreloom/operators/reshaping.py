@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions.conditions import expand_json_operators
+from scoreloom.functions.conditions import expand_member_texts
 from scoreloom.functions.payloads import Payload, parsed
+from scoreloom.operators.nesting import key_order
 from scoreloom.records import no_meta
 
 Condition = str | Callable[[Payload, Payload], Column]
@@ -17,15 +18,15 @@ Condition = str | Callable[[Payload, Payload], Column]
 def filter_records(records: DataFrame, condition: Condition, field_name: str | None = None) -> DataFrame:
     """Keep the records for which `condition` is true, optionally nesting each payload under `field_name`.
 
-    The condition is either SQL over `common_id`, `data` and `meta`, which may use JSON operators such as
-    `data->>'code'`, or a function of the payload and the meta. Kept records are otherwise unchanged.
+    The condition is either Spark SQL over `common_id`, `data` and `meta`, in which `data->>'code'` is a member as
+    text, or a function of the payload and the meta. Kept records are otherwise unchanged.
     """
     candidates = parsed(records.withColumns({"_stored_data": F.col("data"), "_stored_meta": F.col("meta")}))
     candidates = candidates.withColumn("meta", Payload.of(candidates, "meta").value)
     data, meta = Payload.of(candidates), Payload.of(candidates, "meta")
 
     if isinstance(condition, str):
-        sql, operands = expand_json_operators(condition, {"data": data, "meta": meta})
+        sql, operands = expand_member_texts(condition, {"data": data, "meta": meta})
         kept = candidates.withColumns(operands).where(sql)
     else:
         kept = candidates.where(condition(data, meta))
@@ -49,6 +50,13 @@ def to_indicators(records: DataFrame) -> DataFrame:
     return records.withColumns({"data": indicators(F.sort_array(F.array_distinct(names))), "meta": no_meta()})
 
 
+def pool_indicators(pages: DataFrame) -> DataFrame:
+    """Turn the pages of each key's list into one record, with the indicators that the whole list would give."""
+    names = to_indicators(pages).select("common_id", F.explode_outer(F.map_keys("data")).alias("name"))
+    pooled = names.groupBy("common_id").agg(indicators(F.sort_array(F.collect_set("name"))).alias("data"))
+    return pooled.withColumns({"meta": no_meta(), "seq": key_order()})
+
+
 def indicators(distinct_names: Column) -> Column:
     """The map that gives each name the value 1.0."""
     return F.map_from_entries(F.transform(distinct_names, lambda name: F.struct(name, F.lit(1.0))))

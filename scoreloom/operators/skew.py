@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.frames import union_all
@@ -19,9 +19,12 @@ DEFAULT_MAX_BROADCAST_BYTES = 64 * 2**20
 # A key that is not among this many largest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
-# How many rows of a barely hot key an estimate rests on, and how many it takes on each side to estimate pairs.
+# How many rows of a barely hot key an estimate rests on, and how many make a key worth counting exactly.
 _ROWS_PER_ESTIMATE = 200
-_ROWS_PER_FACTOR = 4
+_ROWS_PER_SUSPECT = 4
+
+# A stream cannot be sampled beforehand, so all its keys are spread over this many parts.
+_STREAM_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -67,7 +70,8 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
 def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Sequence[str]) -> tuple[HotKeys, HotKeys]:
     """Estimate which keys give a join too many rows, each listed for the side on which it has more.
 
-    A key that repeats on both sides counts by its pairs. Pass None for a side whose keys are unique.
+    A key that repeats on both sides counts by its pairs. A sample may miss it on its smaller side, so the keys that
+    stand out on either are counted exactly. Pass None for a side whose keys are unique.
     """
     no_keys = HotKeys(tuple(columns))
     sides = [
@@ -79,20 +83,21 @@ def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Seq
         return no_keys, no_keys
     threshold = hot_key_rows(sides[0].sparkSession)
     share = min(1.0, _ROWS_PER_ESTIMATE / threshold)
-    pairs = f"if(least(on_left, on_right) >= {_ROWS_PER_FACTOR}, double(on_left) * on_right / {share}D, 0)"
-    largest = (
-        union_all(sides)
-        .sample(share, seed=0)
-        .groupBy(no_keys.label.alias("label"))
-        .agg(F.expr("count_if(_is_left) AS on_left"), F.expr("count_if(NOT _is_left) AS on_right"))
-        .selectExpr(
-            "label", "on_left >= on_right AS is_left", f"greatest(on_left, on_right, {pairs}) / {share}D AS size"
+
+    def largest_keys(rows: DataFrame, size: str, least: float) -> list[Row]:
+        counts = rows.groupBy(no_keys.label.alias("label")).agg(
+            F.expr("double(count_if(_is_left)) AS on_left"), F.expr("double(count_if(NOT _is_left)) AS on_right")
         )
-        .where(f"size >= {threshold}")
-        .orderBy(F.desc("size"))
-        .limit(MAX_HOT_KEYS)
-        .collect()
-    )
+        sized = counts.selectExpr("label", "on_left >= on_right AS is_left", f"{size} AS size")
+        return sized.where(F.col("size") >= least).orderBy(F.desc("size")).limit(MAX_HOT_KEYS).collect()
+
+    both = union_all(sides)
+    sample = both.sample(share, seed=0)
+    if len(sides) == 1:
+        largest = largest_keys(sample, "on_left + on_right", threshold * share)
+    elif largest := largest_keys(sample, "on_left + on_right", min(_ROWS_PER_SUSPECT, threshold * share)):
+        suspects = both.where(HotKeys(no_keys.columns, frozenset(row.label for row in largest)).holds_row)
+        largest = largest_keys(suspects, "greatest(on_left, on_right, on_left * on_right)", threshold)
     on_left = HotKeys(no_keys.columns, frozenset(row.label for row in largest if row.is_left))
     return on_left, HotKeys(no_keys.columns, frozenset(row.label for row in largest)) - on_left
 
@@ -114,7 +119,11 @@ def join_dimension(
     """Join to a table that is usually small: by broadcast if its size allows, else by a balanced shuffle."""
     if fits_broadcast(table, table_bytes):
         return rows.join(F.broadcast(table), list(on), how)
-    return rows.join(table, list(on), how) if rows.isStreaming else lookup(rows, table, on, how, row_id)
+    if not rows.isStreaming:
+        return lookup(rows, table, on, how, row_id)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(row_id), F.lit(_STREAM_PARTS)))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_STREAM_PARTS - 1))))
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, row_id: str) -> DataFrame:

@@ -8,8 +8,9 @@ A set of records is a DataFrame with these columns:
 - `seq`: the arrival order, of any orderable type and unique within the set.
 
 `data` and `meta` are structs, arrays or maps where their shape is known, so that Spark can prune them; a null
-struct field stands for an absent key. Where the shape varies they are variants, or strings that hold JSON
-text. Records read from a store also have a `record_id`. Steps that work record by record keep extra columns.
+struct field stands for an absent key, unless it is marked `ALWAYS_PRESENT`. Where the shape varies they are
+variants, or strings that hold JSON text. Records read from a store also have a `record_id`. Steps that work record
+by record keep extra columns.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.frames import column
-from scoreloom.functions.payloads import Payload
+from scoreloom.functions.payloads import ALWAYS_PRESENT, Payload
 
 # The column in which a source numbers its rows.
 ROW_NO = "_row_no"
@@ -37,12 +38,17 @@ def keyed(
     order_by: str | Column,
     fields: Sequence[str] | None = None,
     meta: Column | None = None,
+    keep_nulls: bool = False,
 ) -> DataFrame:
-    """Turn each row of a table into a record whose payload holds `fields`, by default all columns."""
+    """Turn each row of a table into a record whose payload holds `fields`, by default all columns.
+
+    A null column is an absent key, or with `keep_nulls` JSON null.
+    """
+    marks = ALWAYS_PRESENT if keep_nulls else None
     order = column(order_by) if isinstance(order_by, str) else order_by
     return table.select(
         column(key).cast("string").alias("common_id"),
-        F.struct(*map(column, fields or table.columns)).alias("data"),
+        F.struct(*(column(name).alias(name, metadata=marks) for name in fields or table.columns)).alias("data"),
         (no_meta() if meta is None else meta).alias("meta"),
         order.alias("seq"),
     )

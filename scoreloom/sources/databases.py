@@ -6,15 +6,15 @@ changes or executors are lost while later steps run.
 
 from __future__ import annotations
 
+import importlib
 import math
-import re
 import sqlite3
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 from typing import Any
 
@@ -22,24 +22,21 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom import files
 from scoreloom.frames import column, union_all
 from scoreloom.functions.normalize import NULL_TEXT, normalized_payload
+from scoreloom.functions.payloads import ALWAYS_PRESENT
 from scoreloom.functions.text import WHITE_SPACE
 from scoreloom.functions.variants import compact_json
 from scoreloom.operators.numbering import number_as_read
-from scoreloom.operators.skew import lookup
 from scoreloom.records import ROW_NO, loaded
-
-# The placeholder for an input record's key. The first alternative skips string literals.
-_PLACEHOLDER = re.compile(r"'(?:[^']|'')*'|(?P<key>(?<!:):common_id\b)")
-
-_TRAILING_CLAUSES = re.compile(
-    r"(?P<body>.*?)(?:\s+order\s+by\s+(?P<order>(?:[^()]|\([^()]*\))+?))?(?:\s+limit\s+(?P<limit>\d+))?[\s;]*",
-    re.IGNORECASE | re.DOTALL,
-)
+from scoreloom.sources.keyed_queries import KeyedQuery, bind_key
 
 _FETCH_ROWS = 5_000
 
+# How each parameter style of the DB-API writes the key.
+_MARKERS = {"named": ":common_id", "pyformat": "%(common_id)s", "numeric": ":1", "qmark": "?", "format": "%s"}
+
 
 class Connection(ABC):
     """An external database.
@@ -63,49 +60,54 @@ class Connection(ABC):
         They become records under that key. Repeated keys repeat their rows, and a null key gives none.
         """
 
+    @abstractmethod
+    def first_row(self, spark: SparkSession, query: str) -> Sequence:
+        """The first row of a query, as it comes."""
+
+    def slices_by(self, spark: SparkSession, query: str, column_name: str, count: int) -> list[str]:
+        """Up to `count` slices for `load_query`: ranges of a numeric column of equal width, nulls going first."""
+        ends = f"SELECT min({column_name}) AS low, max({column_name}) AS high FROM ({_statement(query)}\n) loaded"
+        low, high = (math.floor(end or 0) for end in self.first_row(spark, ends))
+        if not (cuts := sorted({low + (high + 1 - low) * part // count for part in range(1, count)} - {low})):
+            return []
+        inner = [f"{column_name} >= {start} AND {column_name} < {end}" for start, end in pairwise(cuts)]
+        return [f"({column_name} < {cuts[0]} OR {column_name} IS NULL)", *inner, f"{column_name} >= {cuts[-1]}"]
+
 
 @dataclass(frozen=True)
 class SparkConnection(Connection):
     """Tables that Spark can read, such as a catalog, a lake or JDBC tables. Queries are Spark SQL.
 
-    `tables` adds names to those of the session's catalog. A load by id runs as one join instead of one query
-    per record, which makes this the connection for large loads. Its query may end with an ORDER BY on columns
-    of its result and with a LIMIT. Without `normalize`, payloads keep their native types and nulls.
+    `tables` adds names to those of the session's catalog, each for a DataFrame or a Parquet path. A load by id runs
+    as one join instead of one query per record (see `KeyedQuery`), which makes this the connection for large loads.
+    Without `normalize`, payloads keep their native types and nulls.
     """
 
-    tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    tables: Mapping[str, DataFrame | str] = field(default_factory=dict)
     normalize: bool = True
 
     def load_query(self, spark: SparkSession, query: str, key: str, slices: Sequence[str] = ()) -> DataFrame:
-        result = self._run(spark, f"SELECT * FROM ({_as_template(query)}\n)")
+        result = self.run(spark, query)
         rows = union_all(result.where(condition) for condition in slices) if slices else result
         return _numbered_records(rows, _key_column(rows, key), rows.columns, self.normalize)
 
     def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
-        spark = records.sparkSession
-        body, order, limit = _split_trailing_clauses(query)
+        keyed = KeyedQuery(query, partial(self.run, records.sparkSession))
         inputs = records.where("common_id IS NOT NULL").selectExpr("common_id AS _key", "seq AS _input")
-        # A limit is applied once per distinct key, before repeated keys multiply the rows.
-        keys = inputs.select("_key").distinct() if limit else inputs
-        lateral = f"LATERAL ({_bind(_as_template(body), '_keys._key')}\n)"
-        found = self._run(spark, f"SELECT _keys.*, found.* FROM {{keys}} AS _keys, {lateral} AS found", keys=keys)
-        names = found.columns[len(keys.columns) :]
-
-        # The fingerprint breaks ties, so that a retried task picks and orders the same rows.
-        found = found.withColumn("_fingerprint", F.xxhash64(*(column(name).cast("string") for name in names)))
-        order = _as_template(f"{order}\n, _fingerprint" if order else "_fingerprint")
-        if limit:
-            ranked = f"SELECT *, row_number() OVER (PARTITION BY _key ORDER BY {order}) AS _rank FROM {{found}}"
-            first_rows = spark.sql(ranked, found=found).where(f"_rank <= {limit}")
-            found = lookup(inputs, first_rows, ["_key"], "inner", row_id="_input")
-        rows = spark.sql(f"SELECT * FROM {{found}} ORDER BY _input, {order}", found=found)
-        return _numbered_records(rows, F.col("_key"), names, self.normalize)
-
-    def _run(self, spark: SparkSession, template: str, **frames: DataFrame) -> DataFrame:
-        named = [f"`{name}` AS (SELECT * FROM {{table_{index}}})" for index, name in enumerate(self.tables)]
-        frames |= {f"table_{index}": table for index, table in enumerate(self.tables.values())}
-        statement = f"WITH {', '.join(named)} {template}" if named else template
-        return spark.sql(statement, **frames) if frames else spark.sql(statement.format())
+        return _numbered_records(keyed.answer(inputs), F.col("_key"), keyed.columns, self.normalize)
+
+    def first_row(self, spark: SparkSession, query: str) -> Sequence:
+        return self.run(spark, query).first()
+
+    def run(self, spark: SparkSession, query: str, **more_tables: DataFrame) -> DataFrame:
+        """The result of a query as it is. Only tables whose name occurs in it are opened."""
+        used = {name: table for name, table in {**self.tables, **more_tables}.items() if name.lower() in query.lower()}
+        frames = {f"table_{n}": spark.read.parquet(t) if isinstance(t, str) else t for n, t in enumerate(used.values())}
+        statement = f"SELECT * FROM ({_statement(query)}\n)"
+        if not frames:
+            return spark.sql(statement)
+        named = ", ".join(f"`{name}` AS (SELECT * FROM {{{frame}}})" for name, frame in zip(used, frames))
+        return spark.sql(f"WITH {named} {statement.replace('{', '{{').replace('}', '}}')}", **frames)
 
 
 @dataclass(frozen=True)
@@ -135,16 +137,28 @@ class JdbcConnection(Connection):
         tables = {name: read(name, options) for name, options in self.tables.items()}
         return SparkConnection(tables, self.normalize).load_by_id(records, query)
 
+    def first_row(self, spark: SparkSession, query: str) -> Sequence:
+        return spark.read.jdbc(self.url, f"({_statement(query)}\n) asked", properties=dict(self.properties)).first()
+
 
 @dataclass(frozen=True)
 class DbApiConnection(Connection):
     """A database that tasks reach through a Python DB-API module; it runs any SQL of its own dialect.
 
-    `connect` is called once per task. `placeholder` is how the module writes the named parameter `common_id`.
+    `connect` is called once per task. Queries always write the key as `:common_id`, and a percent sign as itself;
+    they are put into the module's `paramstyle`, and the key is bound as a value.
     """
 
     connect: Callable[[], Any]
-    placeholder: str = ":common_id"
+    paramstyle: str = "named"
+
+    def __post_init__(self) -> None:
+        if self.paramstyle not in _MARKERS:
+            raise ValueError(f"Unknown parameter style {self.paramstyle!r}; the known ones are {sorted(_MARKERS)}")
+
+    def first_row(self, spark: SparkSession, query: str) -> Sequence:
+        with closing(self.connect()) as database, closing(_fetch(database, query)) as rows:
+            return list(next(rows).values())
 
     def load_query(self, spark: SparkSession, query: str, key: str, slices: Sequence[str] = ()) -> DataFrame:
         connect = self.connect
@@ -158,33 +172,48 @@ class DbApiConnection(Connection):
         return _json_records(spark.range(len(sliced), numPartitions=len(sliced)), fetch)
 
     def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
-        connect, statement = self.connect, _bind(query, self.placeholder)
+        connect, style = self.connect, self.paramstyle
+        statement, uses = bind_key(query.replace("%", "%%") if style.endswith("format") else query, _MARKERS[style])
+
+        def bound(key: str) -> Mapping | Sequence:
+            if style in ("named", "pyformat"):
+                return {"common_id": key}
+            return (key,) * (1 if style == "numeric" else uses)
 
         def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             with closing(connect()) as database:
                 keys = (key for batch in batches for key in batch["common_id"])
-                yield from _as_batches((k, row) for k in keys for row in _fetch(database, statement, {"common_id": k}))
+                yield from _as_batches((k, row) for k in keys for row in _fetch(database, statement, bound(k)))
 
-        return _json_records(records.where("common_id IS NOT NULL").orderBy("seq").select("common_id"), fetch)
+        # The keys are small but their queries slow, so Spark must not size the tasks by bytes.
+        tasks = records.sparkSession.sparkContext.defaultParallelism
+        keys = records.where("common_id IS NOT NULL").select("common_id", "seq").repartitionByRange(tasks, "seq")
+        return _json_records(keys.sortWithinPartitions("seq").select("common_id"), fetch)
 
 
 def connection_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Connection:
     """Build a connection from its entry in a configuration file.
 
-    `connection_string` is a JDBC URL, `sqlite:///path`, or a SQLAlchemy URL if that package is installed.
-    Without one, Spark's catalog is used, with `tables` mapping further names to Parquet paths.
+    `connection_string` is a JDBC URL, `sqlite:///path`, `parquet:` and a folder of tables named `<table>.parquet`,
+    or a SQLAlchemy URL if that package is installed. Without one, Spark's catalog is used, with `tables` mapping
+    further names to Parquet paths. With `module`, it is handed to that DB-API module's `connect`.
     """
     options = dict(settings)
     url = options.pop("connection_string", None)
     if url is None:
-        tables = {name: spark.read.parquet(path) for name, path in options.pop("tables", {}).items()}
-        return SparkConnection(tables, **options)
+        return SparkConnection(**options)
+    if "module" in options:
+        module = importlib.import_module(options["module"])
+        return DbApiConnection(lambda: module.connect(url), module.paramstyle)
+    if url.startswith("parquet:"):
+        paths = files.matching(spark, files.resolve(url.removeprefix("parquet:"), "*.parquet"))
+        return SparkConnection({Path(path).stem: path for path in paths}, **options)
     if url.startswith("jdbc:"):
         return JdbcConnection(url, **options)
     if url.startswith("sqlite:///"):
         location = Path(url.removeprefix("sqlite:///")).absolute().as_uri()
-        return DbApiConnection(partial(sqlite3.connect, f"{location}?mode=ro", uri=True))
-    return DbApiConnection(partial(_connect_by_url, url), options.get("placeholder", "%(common_id)s"))
+        return DbApiConnection(partial(sqlite3.connect, f"{location}?mode=ro", uri=True), **options)
+    return DbApiConnection(lambda: _engine(url).raw_connection(), _engine(url).dialect.paramstyle)
 
 
 def named_connection(connections: Mapping[str, Connection], name: str) -> Connection:
@@ -194,36 +223,18 @@ def named_connection(connections: Mapping[str, Connection], name: str) -> Connec
     return connections[name]
 
 
-def _connect_by_url(url: str):
+def _engine(url: str):
     try:
         import sqlalchemy
     except ImportError as error:
-        raise RuntimeError("This connection string needs SQLAlchemy on the executors; a JDBC URL does not") from error
-    return sqlalchemy.create_engine(url).raw_connection()
+        raise RuntimeError("This connection string needs SQLAlchemy; a JDBC URL or a DB-API module does not") from error
+    return sqlalchemy.create_engine(url)
 
 
 def _statement(query: str) -> str:
     return query.rstrip("; \t\r\n")
 
 
-def _as_template(query: str) -> str:
-    return _statement(query).replace("{", "{{").replace("}", "}}")
-
-
-def _split_trailing_clauses(query: str) -> tuple[str, str | None, str | None]:
-    """Take the final ORDER BY and LIMIT off a query. Left in a lateral subquery, a limit may apply to all keys."""
-    body, order, limit = _TRAILING_CLAUSES.fullmatch(query).group("body", "order", "limit")
-    if re.search(r"\b(limit|offset)\b\s*[\d(]", f"{body} {order}", re.IGNORECASE):
-        raise ValueError("A query by id may have a LIMIT only at its end, and no OFFSET")
-    return body, order, limit
-
-
-def _bind(query: str, key: str) -> str:
-    if not any(match["key"] for match in _PLACEHOLDER.finditer(query)):
-        raise ValueError("A query by id must use the placeholder :common_id")
-    return _PLACEHOLDER.sub(lambda match: key if match["key"] else match[0], query)
-
-
 def _key_column(rows: DataFrame, key: str) -> Column:
     if key not in rows.columns:
         raise ValueError(f"The query has no column {key!r}; its columns are {rows.columns}")
@@ -233,7 +244,8 @@ def _key_column(rows: DataFrame, key: str) -> Column:
 def _numbered_records(rows: DataFrame, key: Column, names: Sequence[str], normalize: bool) -> DataFrame:
     numbered = number_as_read(rows.select(key.alias("_key"), *map(column, names)), ROW_NO)
     fields = [numbered.schema[name] for name in names]
-    return loaded(numbered, F.col("_key"), normalized_payload(fields) if normalize else F.struct(*map(column, names)))
+    as_they_are = F.struct(*(column(name).alias(name, metadata=ALWAYS_PRESENT) for name in names))
+    return loaded(numbered, F.col("_key"), normalized_payload(fields) if normalize else as_they_are)
 
 
 def _json_records(requests: DataFrame, fetch: Callable) -> DataFrame:

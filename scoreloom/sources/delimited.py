@@ -12,13 +12,15 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.frames import materialize
+from scoreloom.functions.payloads import ALWAYS_PRESENT, Payload
 from scoreloom.operators.nesting import collect_in_order
-from scoreloom.operators.numbering import PLACE, Chunk, attach_to_chunks, describe_chunks, number_chunks, with_places
+from scoreloom.operators.numbering import PLACE, Chunk, attach_to_chunks, describe_chunks, with_places
 from scoreloom.records import ROW_NO, loaded
 
 EXTRA_CELLS = "_extra_cells"
@@ -75,15 +77,14 @@ def load_file(spark: SparkSession, path: str, key: str, *, file_type: str = "csv
     if key not in names:
         raise ValueError(f"{path} has no column {key!r}; its columns are {names}")
 
-    rows = _single_line_rows(lines, dialect, names)
-    if rows is None:
-        rows = _multiline_rows(lines, dialect, names)
-    fields = {name: F.col(f"cell_{index}") for index, name in enumerate(names)} | {EXTRA_CELLS: F.col("extra")}
-    payload = F.struct(*(fields[name].alias(name) for name in sorted(fields)))
+    cells = {name: F.col(f"cell_{index}") for index, name in enumerate(names)}
+    fields = {name: cell.alias(name, metadata=ALWAYS_PRESENT) for name, cell in cells.items()}
+    fields[EXTRA_CELLS] = F.col("extra").alias(EXTRA_CELLS)
+    records = loaded(_rows(lines, dialect, names), cells[key], F.struct(*map(fields.get, sorted(fields))))
     if len({name.lower() for name in fields}) < len(fields):
         # A table cannot hold fields whose names differ only in case.
-        payload = F.to_json(payload, {"ignoreNullFields": "true"})
-    return loaded(rows, fields[key], payload)
+        return records.withColumn("data", Payload.of(records).json())
+    return records
 
 
 def check_file_format(file_type: str, delimiter: str) -> None:
@@ -110,8 +111,8 @@ def _cell_columns(width: int) -> list[str]:
     return [*(f"get(cells, {index}) AS cell_{index}" for index in range(width)), extra]
 
 
-def _single_line_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> DataFrame | None:
-    """Read one record per line, without a shuffle; None if some cell turns out to hold a line break."""
+def _rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> DataFrame:
+    """Read one record per line, without a shuffle. Only files in which a cell holds a line break are read again."""
     text = F.col("text")
     placed = with_places(
         lines.where(_IS_FILLED)
@@ -119,21 +120,30 @@ def _single_line_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) ->
         .withColumn("is_header", F.col("cells") == F.lit(names))
         .selectExpr(*_SPLIT, "opens", "is_header", *_cell_columns(len(names)))
     )
-    splits = describe_chunks(placed, _SPLIT, _starts_with_header("true"), F.expr("max(opens) AS has_open_line"))
-    if any(figures.has_open_line for _, figures in splits):
-        return None
-    chunks = []
-    for (key, first_place, rows), figures in splits:
-        headers = _count_headers(key, figures)
-        chunks.append(Chunk(key, first_place + headers, rows - headers))
-    return number_chunks(placed, _SPLIT, chunks, ROW_NO)
+    endings = map(F.expr, ("max(opens) AS has_open_line", "count(*) AS outside_begun", "false AS outside_ends_open"))
+    splits = describe_chunks(placed, _SPLIT, _starts_with_header("true"), *endings)
+    broken = {chunk.key[0] for chunk, figures in splits if figures.has_open_line}
+    plain = {chunk.key: chunk.first_place for chunk, _ in splits if chunk.key[0] not in broken}
+    if broken:
+        marked, marked_splits = _mark_lines(lines.where(F.col("_file").isin(broken)), dialect, names)
+        splits = sorted([*(s for s in splits if s[0].key in plain), *marked_splits], key=lambda split: split[0].key)
+
+    starts = _settle_starts(splits)
+    shifts = [(*key, plain[tuple(key)], rows_before) for *key, _, rows_before in starts if tuple(key) in plain]
+    rows = (
+        attach_to_chunks(placed, _SPLIT, shifts, ["first_place", "rows_before"])
+        .where(f"_offset > 0 OR {PLACE} > first_place")
+        .withColumn(ROW_NO, F.expr(f"rows_before + {PLACE} - first_place + 1"))
+        .drop(*_SPLIT, PLACE, "opens", "is_header", "first_place", "rows_before")
+    )
+    return rows.unionByName(_multiline_rows(marked, starts, dialect, len(names))) if broken else rows
 
 
-def _multiline_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> DataFrame:
-    """Read records that may span lines, and even file splits.
+def _mark_lines(lines: DataFrame, dialect: _Dialect, names: list[str]) -> tuple[DataFrame, list[tuple[Chunk, Row]]]:
+    """Find where records begin, when they may span lines and even file splits.
 
     A task cannot tell whether its split starts `outside` or `inside` a quoted cell, so it reads it both ways. How
-    each reading ends then settles, split by split, which is right. Only the lines of broken records are shuffled.
+    each reading ends then settles, split by split, which is right.
     """
     text = F.col("text")
     marks = {
@@ -154,9 +164,14 @@ def _multiline_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> Da
             f"max_by(if({way}_continues, stays_open, opens), {PLACE}) AS {way}_ends_open",
         )
     ]
-    starts = _settle_starts(describe_chunks(placed, _SPLIT, _starts_with_header("is_filled"), *endings))
+    return placed, describe_chunks(placed, _SPLIT, _starts_with_header("is_filled"), *endings)
+
+
+def _multiline_rows(marked: DataFrame, starts: Sequence[tuple], dialect: _Dialect, width: int) -> DataFrame:
+    """Put the records of marked lines together. Only the lines of broken records are shuffled."""
+    text = F.col("text")
     numbered = (
-        attach_to_chunks(placed, _SPLIT, starts, ["starts_inside", "rows_before"])
+        attach_to_chunks(marked, _SPLIT, starts, ["starts_inside", "rows_before"])
         .withColumn("begun", F.expr("if(starts_inside = 1, inside_begun, outside_begun)"))
         .withColumn("continues", F.expr("if(starts_inside = 1, inside_continues, outside_continues)"))
         .where("(is_filled OR continues) AND (_offset > 0 OR begun > 1)")
@@ -165,22 +180,31 @@ def _multiline_rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> Da
     joined = F.array_join(collect_in_order(text, F.struct("_offset", PLACE)), "\n").alias("text")
     mended = numbered.where("is_broken").groupBy(ROW_NO).agg(joined)
     records = numbered.where("NOT is_broken").select(ROW_NO, "text").unionByName(mended)
-    cells = records.withColumn("cells", dialect.cells(text))
-    return materialize(cells.selectExpr(ROW_NO, *_cell_columns(len(names))))
+    return materialize(records.withColumn("cells", dialect.cells(text)).selectExpr(ROW_NO, *_cell_columns(width)))
 
 
 def _read_both_ways(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
     """Tell for each line, in both readings of its split, how many records have begun and if it continues one."""
     current_split = None
-    for batch in batches:
-        rows = []
-        for split, is_filled, opens, stays_open in zip(*(series.tolist() for series in batch)):
-            if split != current_split:
-                current_split, begun, is_open = split, [0, 0], [False, True]
-            begun = [count + (is_filled and not inside) for count, inside in zip(begun, is_open)]
-            rows.append((*begun, *is_open))
-            is_open = [stays_open if inside else opens for inside in is_open]
-        yield pd.DataFrame(rows)
+    for splits, *flags in batches:
+        parts = []
+        for lines in np.split(np.arange(len(splits)), np.flatnonzero(np.diff(splits)) + 1):
+            if splits.iat[lines[0]] != current_split:
+                current_split, begun, is_open = splits.iat[lines[0]], np.zeros((2, 1), int), np.c_[[False, True]]
+            is_filled, opens, stays_open = (flag.to_numpy()[lines] for flag in flags)
+            ends_open = _ends_open(is_open, opens, stays_open)
+            continues = np.c_[is_open, ends_open[:, :-1]]
+            counts = begun + np.cumsum(is_filled & ~continues, axis=1)
+            parts.append(pd.DataFrame(dict(enumerate([*counts, *continues]))))
+            begun, is_open = counts[:, -1:], ends_open[:, -1:]
+        yield pd.concat(parts, ignore_index=True)
+
+
+def _ends_open(starts_open: np.ndarray, opens: np.ndarray, stays_open: np.ndarray) -> np.ndarray:
+    """A line keeps the state, flips it or sets it, so each state follows from the last setting and the flips since."""
+    flipped = np.logical_xor.accumulate(opens & ~stays_open)
+    last_setting = np.maximum.accumulate(np.where(opens == stays_open, np.arange(len(opens)), -1))
+    return np.where(last_setting < 0, starts_open, (opens ^ flipped)[last_setting]) ^ flipped
 
 
 def _settle_starts(splits: Sequence[tuple[Chunk, Row]]) -> list[tuple]:

@@ -36,7 +36,7 @@ class CodeDictionary:
         """A dictionary in a file that holds one JSON object."""
         rules = F.coalesce(
             variants.members(variants.parse(F.col("value"))),
-            F.raise_error(f"{path} does not hold a JSON object with distinct keys"),
+            F.raise_error(f"{path} does not hold a JSON object"),
         )
         members = spark.read.text(path, wholetext=True).select(F.explode(rules).alias("code", "rule"))
         return cls(members.select("code", F.to_json("rule").alias("rule_json")))

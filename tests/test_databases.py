@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from scoreloom.frames import local_frame
-from scoreloom.sources.databases import SparkConnection, connection_from_settings, named_connection
+from scoreloom.sources.databases import DbApiConnection, SparkConnection, connection_from_settings, named_connection
 from tests.helpers import contents, records_of, values
 
 ROWS = [(1, "a", "x\t ", 1.5), (2, "a", None, None), (3, "b ", "{y}", 2.5), (4, "a", "z", 0.5), (5, None, "", 1.5)]
@@ -63,6 +63,77 @@ def test_a_query_by_id_runs_for_every_record(spark, connection):
         assert values(records, "meta") == [{"row": number} for number in range(1, len(ids) + 1)]
 
 
+def test_a_numeric_column_cuts_a_query_into_slices(spark, connection):
+    slices = connection.slices_by(spark, "select * from T", "V", 3)
+    assert len(slices) == 3
+    records = connection.load_query(spark, "select * from T", "ID", slices)
+    assert sorted(key for key, _ in contents(records)) == list("12345")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "select ID, V from T where K = :common_id order by 2 desc nulls first, 1",
+        "select -ID as ID, NOTE from T where K = :common_id order by ID",
+        "select NOTE from T where K = :common_id /* limit 1 */ order by V desc nulls last",
+        "select t.ID from T t where t.K = :common_id and t.ID > 0 order by coalesce(t.V, 1), t.ID desc",
+        "select NOTE from T where K = :common_id or ID = 5 order by ID % 2, ID desc",
+        "select min(ID) as ID from T where K = :common_id group by ID % 2 order by count(*) desc",
+    ],
+)
+@pytest.mark.parametrize("tail", ["", " limit 2 -- the first two"])
+def test_any_order_gives_the_rows_that_an_embedded_database_gives(spark, query, tail):
+    keys, expected = ["a", "unknown", "b ", "a"], []
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript(";".join(STATEMENTS))
+        for key in keys:
+            rows = database.execute(query + tail, {"common_id": key})
+            expected += [(key, [str(cell).rstrip() for cell in row]) for row in rows]
+    table = local_frame(spark, ROWS, "ID bigint, K string, NOTE string, V double")
+    records = SparkConnection({"T": table}).load_by_id(records_of(spark, [(key, {}) for key in keys]), query + tail)
+    assert [(key, list(map(str, payload.values()))) for key, payload in contents(records)] == expected
+
+
+@pytest.mark.parametrize(
+    ("style", "statement", "parameters"),
+    [
+        ("named", "'%:common_id' :common_id % :common_id", {"common_id": "k"}),
+        ("pyformat", "'%%:common_id' %(common_id)s %% %(common_id)s", {"common_id": "k"}),
+        ("format", "'%%:common_id' %s %% %s", ("k", "k")),
+        ("qmark", "'%:common_id' ? % ?", ("k", "k")),
+        ("numeric", "'%:common_id' :1 % :1", ("k",)),
+    ],
+)
+def test_every_parameter_style_gets_the_key_as_a_value(spark, style, statement, parameters):
+    class Echo:
+        """Made up for the test: a connection and cursor in one, which answers with what it was asked."""
+
+        description = [("asked",)]
+
+        def cursor(self):
+            return self
+
+        def execute(self, *request):
+            self.rows = [(repr(request),)]
+
+        def fetchmany(self, _):
+            rows, self.rows = self.rows, []
+            return rows
+
+        def close(self):
+            pass
+
+    query = "'%:common_id' :common_id % :common_id"
+    records = DbApiConnection(Echo, style).load_by_id(records_of(spark, [("k", {})]), query)
+    assert values(records) == [{"asked": repr((statement, parameters))}]
+
+
+def test_any_installed_module_can_be_a_connection(spark):
+    database = connection_from_settings(spark, {"module": "duckdb", "connection_string": ":memory:"})
+    records = database.load_by_id(records_of(spark, [("k", {})]), "select :common_id || '%' || :common_id as joined")
+    assert values(records) == [{"joined": "k%k"}]
+
+
 def test_an_aggregate_by_id_answers_for_keys_without_rows(spark, connection):
     inputs = records_of(spark, [("a", {}), ("unknown", {})])
     records = connection.load_by_id(inputs, "select count(*) as N from T where K = :common_id")
@@ -91,6 +162,9 @@ def test_mistakes_are_rejected(spark):
         database.load_query(spark, "select * from t", "eid")
     with pytest.raises(ValueError, match="placeholder"):
         database.load_by_id(inputs, "select * from t")
-    for query in ("select * from ({} limit 1)", "{} order by id limit 1 -- newest", "{} order by id limit 1 offset 1"):
+    for query in ("select * from ({} limit 1)", "{} limit 1 union all select 1", "{} order by id limit 1 offset 1"):
         with pytest.raises(ValueError, match="LIMIT only at its end"):
             database.load_by_id(inputs, query.format("select * from t where id = :common_id"))
+    for query in ("select id {} order by 2", "select id {} order by other", "select distinct id % 2 {} order by id"):
+        with pytest.raises(ValueError, match="Cannot order by"):
+            database.load_by_id(inputs, query.format("from t where id = :common_id"))

@@ -13,7 +13,7 @@ from tests.helpers import contents, settings, values
 
 def as_python_reads(text, delimiter):
     reader = csv.DictReader(io.StringIO(text, newline=""), delimiter=delimiter, restkey=EXTRA_CELLS)
-    return [(row["id"], {name: cell for name, cell in row.items() if cell is not None}) for row in reader]
+    return [(row["id"], row) for row in reader]
 
 
 def made_up_file(draw, alphabet, delimiter, line_end):
@@ -93,3 +93,12 @@ def test_unusable_files_are_rejected(spark, tmp_path, texts, options, message):
         (tmp_path / f"{index}.csv").write_text(text)
     with pytest.raises(ValueError, match=message):
         load_file(spark, str(tmp_path), "id", **options)
+
+
+def test_files_with_and_without_line_breaks_in_cells_are_numbered_together(spark, tmp_path):
+    texts = ["id,note\n1,a\n2\n", 'id,note\n3,"b\n\nc"\n4,d\n', "id,note\n", "id,note\n5,e\n", 'id,note\n6,"\n"\n']
+    for number, text in enumerate(texts):
+        (tmp_path / f"part {number}.csv").write_text(text)
+    records = load_file(spark, str(tmp_path), key="id")
+    assert contents(records) == [record for text in texts for record in as_python_reads(text, ",")]
+    assert values(records, "meta") == [{"row": number} for number in range(1, 7)]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scoreloom.frames import local_frame
 from scoreloom.jobs.site_plugins import lower_case_codes
 from scoreloom.operators.reshaping import filter_records, swap_meta, to_indicators
 from scoreloom.operators.transforms import ListSummary, apply_transform, python_transform, summarize_lists
@@ -24,21 +25,41 @@ DOCUMENTS = [
         ("data->>'flag' = 'True'", "a"),
         ("data->>'Flag' IS NULL", "abc"),
         ("data ->> 'flag' = 'it''s data->>''n'''", "b"),
-        ("(data->>'n')::int > 5 OR (meta->>'row')::numeric < 1.5", "ab"),
-        ("(data#>>'{score,p}')::float = 0.75", "a"),
-        ("data->'dx'->1->>'c' = 'Y' AND data#>>'{dx,0,c}' = 'X'", "a"),
-        ("NOT data ? 'score'", "b"),
-        ("meta ? 'v' AND meta @> '\"u\"' AND jsonb_array_length(meta) = 2", "c"),
-        ("""data->'dx' @> '[{"c": "Y"}]'::jsonb""", "a"),
-        ("""data @> '{"n": 10, "dx": []}'""", "b"),
-        ("jsonb_array_length(data->'dx') = 0", "b"),
+        ("(data->>'n')::int > 5 OR (meta->>'row')::decimal(9, 1) < 1.5", "ab"),
+        ("data->>'dx' = '[]'", "b"),
+        ("exists(try_cast(meta AS array<string>), item -> item = 'v')", "c"),
     ],
 )
-def test_conditions_with_json_operators(spark, schema, condition, keys):
+def test_conditions_are_spark_sql_with_members_as_text(spark, schema, condition, keys):
     kept = filter_records(records_of(spark, DOCUMENTS, schema), condition)
     assert "".join(sorted(row.common_id for row in kept.collect())) == keys
 
 
+@pytest.mark.parametrize(
+    "condition",
+    [
+        "data->'n' > '9'",
+        "(data->>'n')::numeric = 9007199254740993",
+        "(data->>'n')::float = 0.1",
+        "data#>>'{score,p}' = '0.75'",
+        "data->'dx'->1->>'c' = 'Y'",
+        "data ? 'score'",
+        "data @> '{}'",
+    ],
+)
+def test_conditions_that_spark_would_read_differently_are_refused(spark, condition):
+    with pytest.raises(ValueError, match="not supported"):
+        filter_records(records_of(spark, DOCUMENTS), condition)
+
+
+@pytest.mark.parametrize("size", [1000, 5 * 2**20])
+def test_the_last_of_a_repeated_key_wins_at_any_size(spark, size):
+    filler = "x" * size
+    texts = ['{"a":1,"z":"%s","b":{"c":[1],"c":null},"a":2}' % filler, "{'z':'%s'}" % filler]
+    records = local_frame(spark, list(enumerate(texts)), "seq int, data string").withColumn("common_id", F.lit("k"))
+    assert values(records) == [{"a": 2, "b": {"c": None}, "z": filler}, MISSING]
+
+
 def test_a_filter_takes_plain_spark_sql_wraps_and_keeps_meta(spark):
     kept = filter_records(records_of(spark, DOCUMENTS, "n int"), "data.n > 5", field_name="big")
     assert (values(kept), values(kept, "meta")) == ([{"big": {"n": 10}}], [{"row": 2}])

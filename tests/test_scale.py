@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -15,7 +16,9 @@ from scoreloom.operators.nesting import nest
 from scoreloom.operators.numbering import number_rows, number_within, total_before
 from scoreloom.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, find_hot_sides, join_dimension, salted_join
 from scoreloom.records import keyed
-from tests.helpers import plan_of, settings
+from scoreloom.sources.databases import SparkConnection
+from scoreloom.sources.keyed_queries import KeyedQuery
+from tests.helpers import plan_of, settings, values
 
 ROWS = 60_000
 
@@ -42,6 +45,29 @@ def test_a_key_that_multiplies_is_hot_by_its_pairs(spark, skewed):
     assert any(find_hot_sides(repeated, repeated, ["k"]))
 
 
+def test_a_key_with_few_rows_on_one_side_is_hot_by_its_pairs(spark):
+    few, many = (spark.range(rows).withColumn("k", F.lit(1)) for rows in (500, 60_000))
+    assert [hot.values for hot in find_hot_sides(few, many, ["k"])] == [set(), {'{"k":1}'}]
+
+
+def test_the_list_of_a_hot_key_is_packed_in_ranges_and_joined_up_in_order(skewed):
+    rows = skewed.selectExpr("*", "string(NULL) AS note").repartition(5)
+    lists = nest(keyed(rows, "k", "id", meta=F.col("id"), keep_nulls=True), "rows")
+    assert "rangepartitioning" in plan_of(lists)
+    assert lists.count() == skewed.select("k").distinct().count()
+    hot = lists.where("common_id = '0'")
+    assert values(hot) == [{"rows": [{"id": row_id, "k": 0, "note": None} for row_id in range(0, ROWS, 3)]}]
+    assert values(hot, "meta") == [list(range(0, ROWS, 3))]
+
+
+def test_a_load_by_id_spreads_the_children_of_a_hot_key(spark, skewed):
+    inputs = spark.range(ROWS // 4 + 1).selectExpr("string(id) AS _key", "id AS _input")
+    run = partial(SparkConnection({"children": skewed}).run, spark)
+    found = KeyedQuery("select id from children c where c.k = :common_id and id >= 0 order by -id", run).matches(inputs)
+    assert found.count() == ROWS
+    assert largest_task_share(found) < 0.15
+
+
 @pytest.mark.parametrize("hot_side", [0, 1])
 def test_a_merge_spreads_a_hot_key_of_either_input(spark, skewed, hot_side):
     inputs = [keyed(spark.range(ROWS // 4 + 1), "id", "id")]
