@@ -33,16 +33,15 @@ class Settings:
     root_file_path: str = "."
     external_data_connections: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     plugin_files: Sequence[str] = ()
+    flow_plugin_files: Mapping[str, Sequence[str]] = field(default_factory=dict)
     spark_settings: Mapping[str, str] = field(default_factory=dict)
 
     def environment(self, spark: SparkSession) -> Environment:
         """Open the connections and load the plug-ins."""
-        plugins = Plugins()
-        for path in self.plugin_files:
-            plugins.load(path)
+        own = {flow: Plugins.from_files([*self.plugin_files, *paths]) for flow, paths in self.flow_plugin_files.items()}
         named = self.external_data_connections.items()
         connections = {name: connection_from_settings(spark, options) for name, options in named}
-        return Environment(spark, self.root_file_path, connections, plugins)
+        return Environment(spark, self.root_file_path, connections, Plugins.from_files(self.plugin_files), own)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:

@@ -15,7 +15,7 @@ from scoreloom.models.base import Model
 from scoreloom.operators.mapping import map_codes
 from scoreloom.operators.merging import MergeInput, merge
 from scoreloom.operators.nesting import nest, nest_in_pages
-from scoreloom.operators.reshaping import filter_records, swap_meta, to_indicators
+from scoreloom.operators.reshaping import filter_records, pool_indicators, swap_meta, to_indicators
 from scoreloom.operators.scoring import score, try_score
 from scoreloom.operators.transforms import apply_transform, summarize_lists
 from scoreloom.plans.environment import Environment
@@ -31,6 +31,15 @@ class Operation(ABC):
     # Whether it reads from outside the flow. Its records are then already written down.
     is_source: ClassVar[bool] = False
 
+    @property
+    def gives_pages(self) -> bool:
+        """Whether several of its records together stand for one key's list."""
+        return False
+
+    def for_pages(self, paged: Sequence[bool]) -> Operation:
+        """What does this step's work if some inputs are `paged`. Most steps would take a page for the whole."""
+        raise ValueError("Pages can only be mapped, swapped, merged, written or turned into indicators")
+
     @property
     def inputs(self) -> list[int]:
         """The numbers of the steps that it reads."""
@@ -95,7 +104,11 @@ class LoadFile(Operation):
 
 @dataclass(frozen=True)
 class LoadByQuery(Operation):
-    """Load the result of a query on a named database."""
+    """Load the result of a query on a named database.
+
+    It is read in parallel in the given `slices`, or in `partitions` ranges of the numeric `partition_column`. With
+    `quarantine_folder`, rows without a key go there instead.
+    """
 
     is_source = True
 
@@ -103,13 +116,22 @@ class LoadByQuery(Operation):
     sql_query: str
     common_id_field_name: str
     slices: Sequence[str] = ()
+    partition_column: str | None = None
+    partitions: int = 16
+    quarantine_folder: str | None = None
 
     def check(self, environment: Environment) -> None:
         environment.connection(self.external_data_connection_name)
 
     def run(self, inputs: Sequence[MergeInput], environment: Environment) -> DataFrame:
         connection = environment.connection(self.external_data_connection_name)
-        return connection.load_query(environment.spark, self.sql_query, self.common_id_field_name, self.slices)
+        slices = self.slices
+        if self.partition_column and not slices:
+            slices = connection.slices_by(environment.spark, self.sql_query, self.partition_column, self.partitions)
+        records = connection.load_query(environment.spark, self.sql_query, self.common_id_field_name, slices)
+        if self.quarantine_folder is None:
+            return records
+        return quarantine_keyless(records, environment.path(self.quarantine_folder))
 
 
 @dataclass(frozen=True)
@@ -152,6 +174,10 @@ class Nest(OneInput):
     field_name: str | None = None
     page_size: int | None = None
 
+    @property
+    def gives_pages(self) -> bool:
+        return self.page_size is not None
+
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
         if self.page_size is None:
             return nest(records, self.field_name)
@@ -184,6 +210,9 @@ class SwapMeta(OneInput):
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
         return swap_meta(records)
 
+    def for_pages(self, paged: Sequence[bool]) -> Operation:
+        return PageByPage(self)
+
 
 @dataclass(frozen=True)
 class Merge(Operation):
@@ -205,32 +234,46 @@ class Merge(Operation):
     def has_unique_keys(self, inputs: Sequence[MergeInput]) -> bool:
         return inputs[0].unique_keys and inputs[1].unique_keys
 
+    def for_pages(self, paged: Sequence[bool]) -> Operation:
+        if sum(paged) > 1 or any(paged[2:]):
+            raise ValueError("Pages can only be one input of a merge, the first or second, where every page counts")
+        return PageByPage(self)
+
     def _entries(self) -> list[Sequence]:
         return [entry if isinstance(entry, list) else (entry, None) for entry in self.step_numbers]
 
 
 @dataclass(frozen=True)
 class MapCodes(OneInput):
-    """Translate nested codes with a dictionary. One in a file overrides the inline rules entirely."""
+    """Translate nested codes with a dictionary. One in a file, or a named one, overrides the inline rules."""
 
     fields_to_map: str | Sequence[str]
     json_file_name: str | None = None
     mapping_rules: Mapping[str, Any] | None = None
+    dictionary_name: str | None = None
     field_name: str | None = None
 
     def check(self, environment: Environment) -> None:
         if not self.fields_to_map:
             raise ValueError("fields_to_map is empty")
-        if self.json_file_name is not None:
+        if self.dictionary_name is not None:
+            environment.dictionary(self.dictionary_name)
+        elif self.json_file_name is not None:
             environment.existing_path(self.json_file_name)
         elif not isinstance(self.mapping_rules, Mapping):
             raise ValueError("A mapping needs mapping_rules or a json_file_name")
 
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
-        json_file = self.json_file_name and environment.path(self.json_file_name)
-        dictionary = load_dictionary(environment.spark, json_file, self.mapping_rules)
+        if self.dictionary_name is not None:
+            dictionary = environment.dictionary(self.dictionary_name)
+        else:
+            json_file = self.json_file_name and environment.path(self.json_file_name)
+            dictionary = load_dictionary(environment.spark, json_file, self.mapping_rules)
         return map_codes(records, self.fields_to_map, dictionary, self.field_name)
 
+    def for_pages(self, paged: Sequence[bool]) -> Operation:
+        return PageByPage(self)
+
 
 @dataclass(frozen=True)
 class ToIndicators(OneInput):
@@ -239,6 +282,41 @@ class ToIndicators(OneInput):
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
         return to_indicators(records)
 
+    def for_pages(self, paged: Sequence[bool]) -> Operation:
+        return PoolIndicators(self.step_number)
+
+
+@dataclass(frozen=True)
+class PoolIndicators(OneInput):
+    """Turn all pages of a key into one record of presence features."""
+
+    def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
+        return pool_indicators(records)
+
+    def has_unique_keys(self, inputs: Sequence[MergeInput]) -> bool:
+        return True
+
+
+@dataclass(frozen=True)
+class PageByPage(Operation):
+    """Run a step whose results for the pages of a list are the pages of its result for the whole list."""
+
+    operation: Operation
+
+    @property
+    def inputs(self) -> list[int]:
+        return self.operation.inputs
+
+    @property
+    def gives_pages(self) -> bool:
+        return True
+
+    def check(self, environment: Environment) -> None:
+        self.operation.check(environment)
+
+    def run(self, inputs: Sequence[MergeInput], environment: Environment) -> DataFrame:
+        return self.operation.run(inputs, environment)
+
 
 @dataclass(frozen=True)
 class ApplyTransform(OneInput):
@@ -288,6 +366,9 @@ class WriteJson(OneInput):
     def apply(self, records: DataFrame, environment: Environment) -> None:
         write_file(records, environment.path(self.file_name), fields=self.fields_to_export)
 
+    def for_pages(self, paged: Sequence[bool]) -> Operation:
+        return self
+
 
 # The class names that flow definitions use.
 STEP_CLASSES: dict[str, type[Operation]] = {

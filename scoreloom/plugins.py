@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import runpy
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from typing import Generic, TypeVar
 
 from scoreloom.models.base import ModelFactory
@@ -58,3 +58,11 @@ class Plugins:
     def load(self, path: str) -> None:
         """Run a Python file and call its `register(plugins)`. What it defines travels to the executors."""
         runpy.run_path(path)["register"](self)
+
+    @classmethod
+    def from_files(cls, paths: Iterable[str]) -> Plugins:
+        """The built-in plug-ins with those of the given files; a later file wins over an earlier one."""
+        plugins = cls()
+        for path in paths:
+            plugins.load(path)
+        return plugins
