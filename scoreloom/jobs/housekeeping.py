@@ -1,6 +1,7 @@
 """Jobs that export, archive, resume and audit earlier runs.
 
-The given store is read-only, so jobs that change it work on a copy in their output folder.
+The given store is read-only, so jobs that change it work on a copy in their output folder. Started again
+with the same folder, they go on with that copy and give the same result.
 """
 
 from __future__ import annotations
@@ -180,12 +181,13 @@ def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = No
     """Finish the readmission jobs that stopped after nesting their codes, and return the scores that this gives."""
     flow_name, stays_step, codes_step, score_step = "readmit_watch", 1, 3, 7
     output = output or new_folder(spark, "resumed")
-    store = RecordStore.copy_of(Tables(spark, folder).store(), files.resolve(output, "store"))
+    given = Tables(spark, folder).store()
+    store = RecordStore.copy_of(given, files.resolve(output, "store"))
     if lost := [step for step in store.steps_of(flow_name) if step.params is None]:
         store.commit(*(replace(step, params=json.dumps(READMIT_WATCH_PARAMETERS[step.step_number])) for step in lost))
 
     def jobs_past(step_number: int, with_records: bool = True) -> set[int]:
-        runs = store.find_runs(flow_name, [step_number], status=FINISHED)
+        runs = given.find_runs(flow_name, [step_number], status=FINISHED)
         return {run.job_id for run in runs if not (with_records and run.is_deleted)}
 
     def resume(job_id: int) -> None:

@@ -77,13 +77,19 @@ RESUME_STOPPED_RUN = f"""
     scored_jobs AS (
         SELECT job_id FROM step_runs JOIN flow_steps USING (step_id)
         WHERE flow_name = 'readmit_watch' AND status = 'Finished' AND step_number = 7),
-    nested AS (
-        SELECT job_id, common_id, {strings_in("json_extract(document, '$.dx_list[*].code')")} AS codes
-        FROM finished WHERE step_number = 3 AND json_type(document, '$.dx_list') = 'ARRAY')
+    merged AS (
+        SELECT job_id, common_id,
+               if(json_exists(n.document, '$.dx_list'), n.document, s.document) -> '$.dx_list' AS found
+        FROM (FROM finished WHERE step_number = 1) s
+        LEFT JOIN (FROM finished WHERE step_number = 3) n USING (job_id, common_id) ANTI JOIN scored_jobs USING (job_id)
+        WHERE json_type(s.document) = 'OBJECT' AND coalesce(json_type(n.document), 'OBJECT') = 'OBJECT'),
+    coded AS (
+        SELECT *, {strings_in("json_extract(found, '$[*].code') || [json_extract(found, '$.code')]")} AS codes
+        FROM merged WHERE json_type(found) <> 'NULL')
     SELECT job_id, common_id,
            1 / (1 + exp(2.5 - 0.25 * ('Q47' IN codes)::DOUBLE
                             - 1.25 * list_has_any(codes, ['N10', 'N11'])::DOUBLE)) AS score
-    FROM finished JOIN nested USING (job_id, common_id) ANTI JOIN scored_jobs USING (job_id) WHERE step_number = 1
+    FROM coded
 """
 
 AUDIT_RECORD_STORE = """

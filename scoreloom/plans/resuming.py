@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from scoreloom.functions import variants
-from scoreloom.functions.payloads import Payload, parsed
 from scoreloom.operators.merging import concatenate
 from scoreloom.plans.environment import Environment
 from scoreloom.plans.flow import Flow
-from scoreloom.plans.operations import Nest, Operation
 from scoreloom.plans.runner import Work, carry_out
 from scoreloom.store.entries import FINISHED, Job, Step, StepRun
 from scoreloom.store.reader import NotInStore
@@ -72,25 +68,8 @@ def _remaining_work(store: RecordStore, job_id: int, flow: Flow) -> Work:
         runs = [run for run in finished if run.step_id == step.step_id]
         at_hand = [run for run in runs if not run.is_deleted]
         if step.step_number in wanted and at_hand:
-            reused[step] = concatenate([_mended(store.output_of(run), operation) for run in at_hand])
+            reused[step] = concatenate([store.output_of(run) for run in at_hand])
         elif step.step_number in wanted or (step.step_number not in read_by_any and not runs):
             pending.insert(0, step)
             wanted.update(operation.inputs)
     return Work(flow, pending, reused)
-
-
-def _mended(records: DataFrame, operation: Operation) -> DataFrame:
-    """Bring imported JSON text into the shape that its step gives, so that damage does not spread in a merge.
-
-    A loaded row that is no object becomes an empty one, whose key still counts. A nested record without its
-    list is as good as none.
-    """
-    if Payload.of(records).stored_text is None or not (operation.is_source or isinstance(operation, Nest)):
-        return records
-    records = parsed(records)
-    payload = Payload.of(records)
-    if isinstance(operation, Nest):
-        items = payload if operation.field_name is None else payload.member(operation.field_name)
-        return records.where(variants.json_type(items.value) == "array")
-    empty = F.parse_json(F.lit("{}"))
-    return records.withColumn("data", F.when(variants.is_object(payload.value), payload.value).otherwise(empty))

@@ -75,7 +75,8 @@ class Folder:
 
     `step_run_ids` is None if it may hold any step run up to `last_step_run_id`. `id_range` spans its record ids, and
     is None if it is empty. `schema` is None if payload and meta are JSON text. Otherwise the folder holds one step
-    run's typed records, whose ids are their `ordinal` plus `id_shift`.
+    run's typed records, whose ids are their `ordinal` plus `id_shift`. An import into the live table has a subfolder
+    per step run, and those of `removed_run_ids` no longer count.
     """
 
     name: str
@@ -85,6 +86,7 @@ class Folder:
     id_range: Sequence[int] | None
     schema: str | None = None
     id_shift: int = 0
+    removed_run_ids: Sequence[int] = ()
 
     def may_hold(self, runs: Sequence[StepRun] | None) -> bool:
         """Whether any of `runs` can have records here."""

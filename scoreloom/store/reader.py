@@ -125,14 +125,11 @@ def as_records(rows: DataFrame, *extra_columns: str) -> DataFrame:
     return rows.selectExpr("common_id", "payload AS data", "meta", "record_id AS seq", "record_id", *extra_columns)
 
 
-def is_of_runs(runs: Sequence[StepRun]) -> str:
-    """SQL that is true for the records of `runs`."""
-    return f"step_run_id IN ({', '.join(f'{run.step_run_id}L' for run in runs)})" if runs else "false"
-
-
 def only_runs(rows: DataFrame, runs: Sequence[StepRun] | None) -> DataFrame:
     """The rows of `runs`, or all rows if that is None."""
-    return rows if runs is None else rows.where(is_of_runs(runs))
+    if runs is None:
+        return rows
+    return rows.where(f"step_run_id IN ({', '.join(f'{run.step_run_id}L' for run in runs)})" if runs else "false")
 
 
 def _entries(table: DataFrame, kind: type) -> list:

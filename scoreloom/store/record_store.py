@@ -45,11 +45,14 @@ from scoreloom.store.entries import (
     StepRun,
     utc_now,
 )
-from scoreloom.store.reader import MAX_ENTRIES, NotInStore, StoreReader, is_of_runs, only_runs
+from scoreloom.store.reader import MAX_ENTRIES, NotInStore, StoreReader, only_runs
 
 # A record without a row number is told apart by its task, in this many bits, and its place in the task.
 _TASK_BITS = 20
 
+# A step run takes two ledger files, and at most seven more if it is all that its job does and is archived alone.
+_MAX_LEDGER_FILES = 10 * MAX_ENTRIES
+
 _ENTRY_KINDS = {kind.__name__: kind for kind in get_args(Entry)}
 
 
@@ -72,10 +75,13 @@ class RecordStore(StoreReader):
 
     @classmethod
     def copy_of(cls, source: StoreReader, root: str) -> RecordStore:
-        """Create a store at `root` with the flows, runs and records of `source`."""
+        """Create a store at `root` with the flows, runs and records of `source`, or open the one that is there.
+
+        A copy counts only once it is complete, so a job that stopped at any point can simply be started again.
+        """
         store = cls(source.spark, root)
         if store._version:
-            raise FileExistsError(f"{root} already holds a store")
+            return store
         copies = [partial(store.write_folder, source.table(place), place) for place in (LIVE, ARCHIVE)]
         store.commit(*source.steps.values(), *source.runs.values(), *concurrently(copies, source.spark))
         return store
@@ -90,10 +96,14 @@ class RecordStore(StoreReader):
     def read_folders(self, place: str, folders: Iterable[Folder]) -> DataFrame:
         """The records in `folders`, with payload and meta as JSON text. Folders of one shape share a scan."""
         text_schema = LIVE_SCHEMA if place == LIVE else ARCHIVE_SCHEMA
-        by_schema = defaultdict(list)
+        by_schema, scans = defaultdict(list), []
         for folder in folders:
-            by_schema[folder.schema].append(folder)
-        scans = [
+            if folder.step_run_ids is None:
+                rows = self._scan([folder], text_schema).select(*StructType.fromDDL(text_schema).names)
+                scans.append(rows.where(~F.col("step_run_id").isin(list(folder.removed_run_ids))))
+            else:
+                by_schema[folder.schema].append(folder)
+        scans += [
             self._scan(alike, text_schema) if schema is None else _as_text_rows(self._scan_typed(alike))
             for schema, alike in by_schema.items()
         ]
@@ -113,7 +123,11 @@ class RecordStore(StoreReader):
     def obsolete_folders(self) -> list[str]:
         """The folders that no longer count, for a retention job to clear while no job is running."""
         found = files.matching(self.spark, files.resolve(self.root, f"{{{LIVE},{ARCHIVE}}}/*"))
-        return [path for path in found if "/".join(path.split("/")[-2:]) not in self.folders]
+        removed = [f"{f.name}/step_run_id={run_id}" for f in self.folders.values() for run_id in f.removed_run_ids]
+        return [
+            *(path for path in found if "/".join(path.split("/")[-2:]) not in self.folders),
+            *(path for name in removed for path in files.matching(self.spark, files.resolve(self.root, name))),
+        ]
 
     def define_flow(self, flow_name: str, steps: Sequence[Step]) -> list[Step]:
         """Store a flow's steps. A different earlier definition keeps its runs under a name with a time stamp."""
@@ -164,13 +178,16 @@ class RecordStore(StoreReader):
     def remove_live_records(self, runs: Sequence[StepRun], *along_with: Entry) -> None:
         """Take the records of `runs` out of the live table, and commit `along_with` in the same change.
 
-        A step run's own folder just stops counting. Only an imported folder has to be written again.
+        Nothing is written again: a step run's folder, or its subfolder in an import, just stops counting.
         """
         with self._lock:
             touched = self.folders_of(LIVE, runs)
-            mixed = [folder for folder in touched if folder.step_run_ids is None]
-            others = self.read_folders(LIVE, mixed).where(f"NOT {is_of_runs(runs)}")
-            self.commit(*along_with, *([self.write_folder(others, LIVE)] if mixed else []), dropped=touched)
+            thinned = [
+                replace(folder, removed_run_ids=sorted({*folder.removed_run_ids, *(run.step_run_id for run in runs)}))
+                for folder in touched
+                if folder.step_run_ids is None
+            ]
+            self.commit(*along_with, *thinned, dropped=touched)
 
     def write_folder(
         self, rows: DataFrame, place: str, runs: Sequence[StepRun] | None = None, id_column: str = "record_id"
@@ -179,7 +196,9 @@ class RecordStore(StoreReader):
         name = f"{place}/{uuid.uuid4().hex}"
         observation = Observation()
         figures = [f"min({id_column}) AS first", f"max({id_column}) AS last", "max(step_run_id) AS last_run"]
-        rows.observe(observation, *map(F.expr, figures)).write.parquet(files.resolve(self.root, name))
+        writer = rows.observe(observation, *map(F.expr, figures)).write
+        is_live_import = place == LIVE and runs is None
+        (writer.partitionBy("step_run_id") if is_live_import else writer).parquet(files.resolve(self.root, name))
         seen = observation.get
         return Folder(
             name,
@@ -244,7 +263,7 @@ class RecordStore(StoreReader):
         if not files.exists(self.spark, folder):
             return []
         changes = self.spark.read.text(folder).select("_metadata.file_name", "value")
-        return [json.loads(row.value) for row in sorted(collect_bounded(changes, MAX_ENTRIES, "ledger files"))]
+        return [json.loads(row.value) for row in sorted(collect_bounded(changes, _MAX_LEDGER_FILES, "ledger files"))]
 
     def _scan(self, folders: Sequence[Folder], schema: str | StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(files.resolve(self.root, folder.name) for folder in folders))

@@ -13,29 +13,30 @@ ADDRESS = ("flow_name", "job_id", "step_number")
 
 _SCHEMA = (
     "record_id bigint, common_id string, payload string, meta string, created_at timestamp_ntz, "
-    "flow_name string, job_id bigint, step_number int"
+    "step_number int, flow_name string, job_id bigint"
 )
 
 
 @dataclass(frozen=True)
 class StepTable:
-    """Records partitioned by flow, job and step number."""
+    """Records partitioned by flow and job, and sorted by step number within each file."""
 
     spark: SparkSession
     path: str
 
     def save(self, rows: DataFrame) -> None:
-        """Replace the steps that occur in `rows` and touch no others, which makes a retry harmless."""
+        """Replace the flows' jobs that occur in `rows`, each as a whole, so that a retry leaves nothing stale."""
         columns = ["record_id", "common_id", "payload", "meta", "created_at", *ADDRESS]
-        # Rebalancing gives a small step one file and still cuts a large step into many.
-        write_partitions(rows.select(*columns).hint("rebalance", *ADDRESS), self.path, ADDRESS)
+        # Rebalancing gives a small job few files and still cuts a large step into many.
+        ordered = rows.select(*columns).hint("rebalance", *ADDRESS).sortWithinPartitions(*ADDRESS)
+        write_partitions(ordered, self.path, ["flow_name", "job_id"])
 
     def read(self) -> DataFrame:
         """All saved records."""
         return self.spark.read.schema(_SCHEMA).parquet(self.path)
 
     def read_step(self, flow_name: str, step_number: int, job_id: int | None = None) -> DataFrame:
-        """The records of one step of one job, by default the flow's newest. Only their own files are opened."""
+        """The records of one step of one job, by default the flow's newest. Only that job's files are opened."""
         flow = self.read().where(F.col("flow_name") == flow_name)
         if job_id is None:
             job_id = flow.agg(F.max("job_id")).first()[0]

@@ -1,9 +1,12 @@
 """The store survives stops and repeats, and keeps flows and jobs apart."""
 
+from itertools import count
+
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom import files
+from scoreloom.jobs import housekeeping
 from scoreloom.jobs.conditions import apply_diagnosis_delivery
 from scoreloom.jobs.housekeeping import resume_stopped_run, save_step_records
 from scoreloom.jobs.intake import apply_encounter_delivery, validate_encounters
@@ -77,9 +80,40 @@ def test_the_step_table_replaces_one_job_and_reads_the_newest_by_default(spark,
         max(run.job_id for run in Tables(spark, small_tables).store().find_runs("ward_risk"))
     }
 
+    is_retried = f"flow_name = 'ward_risk' AND job_id = {newest[0].job_id}"
+    in_first_attempt = table.read().where(is_retried).count()
     table.save(spark.createDataFrame(newest[:1], table.read().schema))
-    assert table.read_step("ward_risk", 1, newest[0].job_id).collect() == newest[:1]
-    assert table.read().count() == total - len(newest) + 1
+    assert in_first_attempt > len(newest)
+    assert table.read().where(is_retried).collect() == newest[:1]
+    assert table.read().count() == total - in_first_attempt + 1
+
+
+@pytest.mark.parametrize("name", ["archive_finished_steps", "archive_selected_steps", "resume_stopped_run"])
+def test_jobs_on_a_copy_can_be_stopped_and_started_again(spark, small_tables, tmp_path, monkeypatch, name):
+    def rows(output):
+        return sorted(map(str, getattr(housekeeping, name)(spark, small_tables, str(tmp_path / output)).collect()))
+
+    def stopping(store, *entries, commit=RecordStore.commit, **options):
+        if next(commits) in (0, 2):
+            raise RuntimeError("the job stops here")
+        commit(store, *entries, **options)
+
+    undisturbed, commits = rows("once"), count()
+    monkeypatch.setattr(RecordStore, "commit", stopping)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="stops here"):
+            rows("again")
+    assert rows("again") == rows("again") == undisturbed
+
+
+def test_archiving_rewrites_no_live_record(spark, small_tables, tmp_path):
+    store = RecordStore.copy_of(Tables(spark, small_tables).store(), str(tmp_path))
+    before = set((tmp_path / LIVE).rglob("*"))
+    handled = archive_flow(store, "ward_risk")
+    assert set((tmp_path / LIVE).rglob("*")) == before
+    assert store.table(LIVE, handled).count() == 0
+    obsolete = {int(path.rpartition("=")[2]) for path in store.obsolete_folders()}
+    assert obsolete and obsolete <= {run.step_run_id for run in handled}
 
 
 def test_validation_writes_every_row_to_exactly_one_table(spark, awkward_tables, tmp_path):
