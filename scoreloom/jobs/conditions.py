@@ -26,7 +26,7 @@ from scoreloom.operators.reshaping import indicators
 from scoreloom.operators.scoring import score
 from scoreloom.operators.skew import find_hot_keys, salted_join
 from scoreloom.records import keyed
-from scoreloom.sinks.keyed_table import BATCH, KeyedTable, distinct_keys
+from scoreloom.sinks.keyed_table import BATCH, KeyedTable
 from scoreloom.sources.dictionaries import CodeDictionary
 
 
@@ -106,12 +106,13 @@ def apply_diagnosis_delivery(
 ) -> DataFrame:
     """Rescore only the encounters that a delivery of diagnoses touches, in the score table at `path`.
 
-    The stored labels stand in for the earlier diagnoses, which are not read again. Returns the whole table, with
-    what this delivery did to each row as its `change_kind`.
+    The stored labels stand in for the earlier diagnoses, which are not read again, and files hold ranges of keys, so
+    that those far from the delivery's are skipped. Returns the whole table, with what this delivery did to each row as
+    its `change_kind`.
     """
     schema = "eid bigint, labels array<string>, score double, change_kind string"
     table = KeyedTable(delivery.sparkSession, path, schema, ["eid"])
-    stored = table.read(only=distinct_keys(delivery, "eid")).selectExpr("eid", "labels AS stored")
+    stored = table.read(only=delivery).selectExpr("eid", "labels AS stored")
     change_kind = "CASE WHEN stored IS NULL THEN 'inserted' WHEN stored = labels THEN 'unchanged' ELSE 'updated' END"
     table.upsert(
         labels_of(delivery, dictionary)
@@ -120,6 +121,7 @@ def apply_diagnosis_delivery(
         .withColumn("change_kind", F.expr(change_kind))
         .where("change_kind <> 'unchanged'")
         .select("eid", "labels", model.score(LabelFeatures("labels")).alias("score"), "change_kind")
+        .orderBy("eid")
     )
     this_time = F.when(F.col(BATCH) == table.last_batch_no(), F.col("change_kind")).otherwise("unchanged")
     return table.read_with_batch_no().select("eid", "labels", "score", this_time.alias("change_kind"))

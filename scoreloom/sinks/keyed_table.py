@@ -18,6 +18,9 @@ from scoreloom.operators.skew import fits_broadcast
 
 BATCH = "batch_no"
 
+_LOOKUP_RANGES = 64
+_BYTES_PER_KEY = 32
+
 _PART = re.compile(r".*/(?P<batch_no>\d+)-level(?P<level>\d+)-[0-9a-f]+")
 
 
@@ -59,7 +62,7 @@ class KeyedTable:
         return max((part.batch_no for part in self._current_parts()), default=-1)
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or `only` those of some keys, as `distinct_keys` gives them."""
+        """The current rows, or `only` those whose first key, a whole number, occurs in a given table."""
         return self.read_with_batch_no(only).drop(BATCH)
 
     def read_with_batch_no(self, only: DataFrame | None = None) -> DataFrame:
@@ -91,7 +94,7 @@ class KeyedTable:
             return local_frame(self.spark, [], schema)
         rows = self.spark.read.schema(schema).parquet(*(part.path for part in parts))
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi").select(*rows.columns)
+            rows = _with_keys_of(rows, only, self.keys[0]).select(*rows.columns)
         if self.append_only or len(parts) == 1:
             return rows
         return newest_per_key(rows, self.keys, [*self.newest_by, BATCH])
@@ -109,7 +112,12 @@ class KeyedTable:
         return current
 
 
-def distinct_keys(batch: DataFrame, *columns: str) -> DataFrame:
-    """The keys that a batch touches. If they are few they are broadcast, so that a lookup shuffles no table."""
-    keys = batch.select(*columns).distinct()
-    return F.broadcast(keys) if fits_broadcast(keys) else keys
+def _with_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Look up a batch's keys. The ranges that they cover reach the scan, which skips the files of all other ranges."""
+    keys = batch.select(key).dropna().distinct()
+    low, high = batch.selectExpr(f"nvl(min({key}), 0)", f"nvl(max({key}), 0)").first()
+    stretch = F.shiftright(key, ((high - low) // _LOOKUP_RANGES).bit_length())
+    ranges = keys.groupBy(stretch).agg(F.min(key), F.max(key), F.count("*")).collect()
+    is_covered = " OR ".join(f"{key} >= {first}L AND {key} <= {last}L" for _, first, last, _ in ranges)
+    is_small = fits_broadcast(keys, _BYTES_PER_KEY * sum(count for *_, count in ranges))
+    return rows.where(is_covered or "false").join(F.broadcast(keys) if is_small else keys, key, "left_semi")

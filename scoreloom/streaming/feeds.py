@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom import files
@@ -17,6 +18,11 @@ def read_feed(spark: SparkSession, folder: str, schema: str, files_per_batch: in
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def this_batch() -> Column:
+    """A mark of the present batch, by which state can tell what is new: its time, which a replay keeps."""
+    return F.current_timestamp()
+
+
 @dataclass(frozen=True)
 class RunningStream:
     """Streaming queries and the table that they keep."""

@@ -9,40 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.operators.nesting import collect_in_order
-from scoreloom.sinks.keyed_table import distinct_keys
 from scoreloom.sources.dictionaries import CodeDictionary
-from scoreloom.streaming.feeds import RunningStream, StreamHome
+from scoreloom.streaming.feeds import RunningStream, StreamHome, this_batch
 
 
 def load_without_resends(diagnoses: DataFrame, home: StreamHome) -> RunningStream:
     """Append the diagnoses, which arrive in `line_id` order, to a table, leaving out those that are sent again.
 
-    A row is sent again if an earlier one equals it in all but `line_id`. The table itself is the memory of what
-    has come, so no second copy of it is kept as state. Rows without an `eid` go to the quarantine.
+    A row is sent again if an earlier one equals it in all but `line_id`. What has come is remembered in Spark's
+    keyed state, so a batch never reads the table. Rows without an `eid` go to the quarantine.
     """
     content = [name for name in diagnoses.columns if name != "line_id"]
-    table = home.table("diagnoses", diagnoses.schema.toDDL(), ["line_id"], append_only=True)
-
-    def append_new(batch: DataFrame, batch_no: int) -> None:
-        span = batch.selectExpr("string(min(recorded_at))", "string(max(recorded_at))").first()
-        first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
-        # An equal row has an equal time, so Parquet statistics spare the scan most of the table.
-        is_near = F.isnull("recorded_at") | F.col("recorded_at").between(first, last)
-        earlier = table.read(distinct_keys(batch, "eid")).where(is_near).select(F.struct(*content).alias("content"))
-        new = (
-            batch.groupBy(F.struct(*content).alias("content"))
-            .agg(F.min("line_id").alias("line_id"))
-            .join(earlier, "content", "left_anti")
-        )
-        table.upsert(new.select("line_id", "content.*").sortWithinPartitions("recorded_at"), batch_no)
-
-    return RunningStream(
-        table,
-        [
-            home.for_each_batch(diagnoses.where("eid IS NOT NULL"), append_new),
-            home.append(diagnoses.where("eid IS NULL"), "quarantine"),
-        ],
+    new = (
+        diagnoses.where("eid IS NOT NULL")
+        .withColumn("batch", this_batch())
+        .groupBy(*content)
+        .agg(F.min("line_id").alias("line_id"), F.min("batch").alias("batch"))
+        .where(F.col("batch") == this_batch())
+        .select("line_id", *content)
     )
+    table = home.table("diagnoses", diagnoses.schema.toDDL(), ["line_id"], append_only=True)
+    return RunningStream(table, [home.upsert(new, table), home.append(diagnoses.where("eid IS NULL"), "quarantine")])
 
 
 def assemble_documents(encounters: DataFrame, diagnoses: DataFrame, home: StreamHome) -> RunningStream:

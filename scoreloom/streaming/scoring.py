@@ -6,18 +6,14 @@ reach it, so an encounter with any number of rows costs no more than another.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.functions import variants
-from scoreloom.functions.text import or_empty
-from scoreloom.models.features import LabelFeatures, with_features
-from scoreloom.models.regression import INTERCEPT, RegressionModel, feature_problem
+from scoreloom.models.features import LabelFeatures, sql_number, sql_string, with_features
+from scoreloom.models.regression import RegressionModel, feature_problem
 from scoreloom.operators.mapping import distinct_labels
-from scoreloom.operators.picking import first_per_key
-from scoreloom.sinks.keyed_table import distinct_keys
 from scoreloom.sources.dictionaries import CodeDictionary
-from scoreloom.streaming.feeds import RunningStream, StreamHome
+from scoreloom.streaming.feeds import RunningStream, StreamHome, this_batch
 
 
 def keep_current_risk(assessments: DataFrame, model: RegressionModel, home: StreamHome) -> RunningStream:
@@ -60,27 +56,29 @@ def raise_risk_alerts(
     """Append one alert per encounter, for the diagnosis after which its score first reaches `threshold`.
 
     Diagnoses arrive in `line_id` order. A score only moves when a term of the model occurs for the first time,
-    so only those rows are remembered; the intercept counts as occurring in an encounter's first row.
+    so Spark's keyed state holds one row per term; the intercept counts as occurring in an encounter's first row.
     """
-    sightings_schema = "eid bigint, term string, line_id bigint, code string"
-    sightings = home.table("sightings", sightings_schema, ["eid", "term"], append_only=True)
-    alerts = home.table("alerts", "eid bigint, line_id bigint, code string, score double", ["eid"], append_only=True)
-
-    weight = variants.constant_lookup({**model.weights, INTERCEPT: model.intercept}, "double")
-    known_labels = F.filter("labels", lambda label: weight(label).isNotNull()).alias("labels")
-    terms = dictionary.attach(diagnoses.where("eid IS NOT NULL"), [known_labels], row_id="line_id").select(
-        "eid", F.explode(F.array_append(or_empty(F.col("labels")), INTERCEPT)).alias("term"), "line_id", "code"
+    occurs = [("true", model.intercept)]
+    occurs += [(f"array_contains(labels, {sql_string(term)})", weight) for term, weight in model.weights.items()]
+    firsts = (f"named_struct('row', min(row) FILTER (WHERE {test}), 'weight', {sql_number(w)})" for test, w in occurs)
+    sightings = F.col("sightings")
+
+    def advance(state: Column, place: Column) -> Column:
+        row, z = sightings[place]["row"], state["z"] + sightings[place]["weight"]
+        ends_row = ~row.eqNullSafe(F.get(sightings, place + 1)["row"])
+        moved = F.struct(z.alias("z"), F.when(ends_row & (model.response(z) >= threshold), place).alias("place"))
+        return F.when(state["place"].isNull(), moved).otherwise(state)
+
+    start = F.expr("named_struct('z', 0D, 'place', int(NULL))")
+    raised = (
+        dictionary.attach(diagnoses.where("eid IS NOT NULL"), ["labels"], row_id="line_id")
+        .withColumn("row", F.struct("line_id", "code", this_batch().alias("batch")))
+        .groupBy("eid")
+        .agg(F.expr(f"sort_array(filter(array({', '.join(firsts)}), term -> term.row IS NOT NULL)) AS sightings"))
+        .withColumn("alert", F.aggregate(F.sequence(F.lit(0), F.size(sightings) - 1), start, advance))
+        .select("eid", F.get(sightings, F.col("alert.place"))["row"].alias("row"), "alert.z")
+        .where(F.col("row.batch") == this_batch())
+        .select("eid", "row.line_id", "row.code", model.response(F.col("z")).alias("score"))
     )
-
-    def apply(batch: DataFrame, batch_no: int) -> None:
-        touched = distinct_keys(batch, "eid")
-        firsts = first_per_key(batch, ["eid", "term"], ["line_id"])
-        sightings.upsert(firsts.join(sightings.read(touched), ["eid", "term"], "left_anti"), batch_no)
-
-        history = sightings.read(touched).join(alerts.read(touched), "eid", "left_anti")
-        predictor = F.sum(weight(F.col("term"))).over(Window.partitionBy("eid").orderBy("line_id"))
-        scored = history.withColumn("score", model.response(predictor))
-        raised = first_per_key(scored.where(F.col("score") >= threshold), ["eid"], ["line_id"])
-        alerts.upsert(raised.select("eid", "line_id", "code", "score"), batch_no)
-
-    return RunningStream(alerts, [home.for_each_batch(terms, apply)])
+    alerts = home.table("alerts", "eid bigint, line_id bigint, code string, score double", ["eid"], append_only=True)
+    return RunningStream(alerts, [home.upsert(raised, alerts)])

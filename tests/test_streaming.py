@@ -1,8 +1,10 @@
 """Streams lose and double nothing, even when they stop between writing a batch and noting that they did."""
 
+import os
 from datetime import date, datetime
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +16,7 @@ from scoreloom.sources.dictionaries import CodeDictionary
 from scoreloom.streaming.feeds import StreamHome, read_feed
 from scoreloom.streaming.loading import assemble_documents, load_without_resends, track_code_coverage
 from scoreloom.streaming.scoring import keep_condition_scores, keep_current_risk, raise_risk_alerts
+from tests.helpers import plan_of, settings
 
 EARLY, LATE = datetime(2022, 1, 1, 8), datetime(2023, 6, 1, 8)
 MODEL = RegressionModel({"intercept": 1, "up": 10, "more": 100, "down": -1000})
@@ -113,3 +116,34 @@ def test_a_late_assessment_never_replaces_a_newer_one(spark, run_with_a_crash, t
     assert sorted(
         row.feature_id for row in spark.read.parquet(str(tmp_path / "home" / "quarantine")).collect()
     ) == [3, 6]
+
+
+@pytest.mark.parametrize("job", ["load", "alert"])
+def test_no_batch_reads_what_earlier_ones_wrote(spark, dictionary, tmp_path, monkeypatch, job):
+    rows = [(line_id, line_id // 4, 1, "1", "UUMM"[line_id % 4], LATE) for line_id in range(20)]
+    table = local_frame(spark, rows, SCHEMAS["diagnoses"]).toArrow()
+    (tmp_path / "feed").mkdir()
+    for number in range(len(rows)):
+        pq.write_table(table.slice(number, 1), path := tmp_path / "feed" / f"{number}.parquet")
+        os.utime(path, (number + 1, number + 1))
+    feed = read_feed(spark, str(tmp_path / "feed"), SCHEMAS["diagnoses"], files_per_batch=1)
+    home = StreamHome(spark, str(tmp_path / "home"))
+
+    with monkeypatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        patch.delattr(KeyedTable, "read_with_batch_no")
+        if job == "load":
+            running, expected = load_without_resends(feed, home), range(0, 20, 2)
+        else:
+            running, expected = raise_risk_alerts(feed, dictionary, MODEL, 111, home), range(2, 20, 4)
+        running.queries[0].awaitTermination()
+    assert [progress.numInputRows for progress in running.queries[0].recentProgress] == [1] * 20
+    assert sorted(row.line_id for row in running.wait().collect()) == list(expected)
+
+
+def test_a_lookup_pushes_the_ranges_of_its_keys_into_the_scan(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    table.upsert(spark.range(10_000))
+    found = table.read(only=local_frame(spark, [(7,), (9000,), (9002,), (None,)], "id bigint"))
+    assert sorted(row.id for row in found.collect()) == [7, 9000, 9002]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "And(GreaterThanOrEqual(id,9000),LessThanOrEqual(id,9002))" in plan_of(found.select("*"))
