@@ -116,13 +116,24 @@ def score_combined_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_pmml_regression(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score every assessment with the stored PMML documents that hold a plain regression; report the others."""
-    return _score_pmml(Tables(spark, folder), output, lambda model: model.is_plain_regression)
+    """Score every assessment with the stored PMML documents that hold a plain regression; report the others.
+
+    Features count as they are, whatever a document declares about their valid values.
+    """
+
+    def plain_regression(document: str) -> PmmlModel:
+        if not (model := PmmlModel(document, validate=False)).is_plain_regression:
+            raise UnsupportedPmml(f"this {model.kind} is no plain regression")
+        return model
+
+    tables = Tables(spark, folder)
+    return _score_pmml(tables, output, tables.stored_pmml(), plain_regression)
 
 
 def score_pmml_any_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score every assessment with all stored PMML documents, trees and ensembles too; report unsupported ones."""
-    return _score_pmml(Tables(spark, folder), output, lambda model: True)
+    """Score every assessment with all stored and uploaded PMML documents; report broken and unsupported ones."""
+    tables = Tables(spark, folder)
+    return _score_pmml(tables, output, tables.stored_pmml() | tables.uploaded_pmml(), PmmlModel)
 
 
 def score_by_service(assessments: DataFrame, model: RemoteModel, home: str) -> DataFrame:
@@ -153,16 +164,13 @@ def _one_row_per_model(assessments: DataFrame, scores: Mapping[str, Column]) ->
     return assessments.select("feature_id", F.inline(listed)).select("model_name", "feature_id", "score")
 
 
-def _score_pmml(tables: Tables, output: str | None, is_wanted: Callable[[PmmlModel], bool]) -> DataFrame:
+def _score_pmml(
+    tables: Tables, output: str | None, documents: Mapping[str, str], build: Callable[[str], PmmlModel]
+) -> DataFrame:
     models, left_out = {}, []
-    for name, stored in tables.stored_models.items():
-        if stored.pmml is None:
-            continue
+    for name, document in documents.items():
         try:
-            model = PmmlModel(stored.pmml)
-            if not is_wanted(model):
-                raise UnsupportedPmml(f"this {model.kind} is not of the kind asked for")
-            models[name] = model
+            models[name] = build(document)
         except UnsupportedPmml as error:
             logger.warning("PMML model %r is left out: %s", name, error)
             left_out.append((name, str(error)))

@@ -44,6 +44,9 @@ SCHEMAS = {
     ),
     "step_records": LIVE_SCHEMA,
     "archived_records": ARCHIVE_SCHEMA,
+    "flow_files": "file_name string, content string",
+    "clinic_messages": "line_id bigint, file_name string, eid bigint, message string",
+    "pmml_documents": "model_name string, pmml string",
 }
 
 MAX_MODELS = 10_000
@@ -73,6 +76,14 @@ class Tables:
         rows = collect_bounded(self.read("scoring_models"), MAX_MODELS, "models")
         return {row.model_name: row for row in sorted(rows, key=lambda row: row.model_name)}
 
+    def stored_pmml(self) -> dict[str, str]:
+        """The documents of the stored models that have one, by name."""
+        return {name: stored.pmml for name, stored in self.stored_models.items() if stored.pmml is not None}
+
+    def uploaded_pmml(self) -> dict[str, str]:
+        """Further documents by name, as they would be handed to a model server. A missing one is empty."""
+        return dict(sorted(collect_bounded(self.read("pmml_documents").fillna(""), MAX_MODELS, "models")))
+
     def model(self, name: str, plugins: Plugins | None = None) -> Model:
         """Build a stored model. Its type is one of the built-in ones, or of `plugins`."""
         if name not in self.stored_models:

@@ -49,6 +49,7 @@ _FUNCTIONS = {
     "pow": "pow({}, {})",
     **{name: name + "({})" for name in ("abs", "exp", "ln", "log10", "sqrt")},
 }
+_CLOSURES = {"openOpen": (">", "<"), "openClosed": (">", "<="), "closedOpen": (">=", "<"), "closedClosed": (">=", "<=")}
 _PREDICATES = ("True", "False", "SimplePredicate", "SimpleSetPredicate", "CompoundPredicate")
 
 
@@ -59,10 +60,12 @@ class UnsupportedPmml(ValueError):
 class PmmlModel(Model):
     """The first model of a PMML document.
 
-    A classifier scores the probability of `category`, by default the last value of its target field.
+    A classifier scores the probability of `category`, by default the last value of its target field. With `validate`,
+    the values that the document declares missing or invalid are treated as it says; by default an invalid one leaves
+    the record without a score.
     """
 
-    def __init__(self, document: str, category: str | None = None):
+    def __init__(self, document: str, category: str | None = None, validate: bool = True):
         try:
             self._root = _parse(document)
             self._model = _model_in(self._root)
@@ -71,6 +74,8 @@ class PmmlModel(Model):
             self._text_fields = {
                 field.get("name") for field in self._root.iter("DataField") if field.get("dataType") == "string"
             }
+            self._declared = {field.get("name"): field for field in self._root.iter("DataField") if validate}
+            self._rejecting: set[str] = set()
             self._check_category()
             used = self._used_fields()
         except UnsupportedPmml:
@@ -82,7 +87,7 @@ class PmmlModel(Model):
 
     @classmethod
     def from_parameters(cls, parameters: Mapping[str, Any]) -> PmmlModel:
-        """Build the model from the parameters `document` and, optionally, `category`."""
+        """Build the model from the parameters `document` and, optionally, `category` and `validate`."""
         return cls(**parameters)
 
     @property
@@ -106,6 +111,8 @@ class PmmlModel(Model):
             return f"{texts}[{sql_string(name)}]" if name in self._text_fields else features.value_sql(name)
 
         is_sound = ~F.isnan(features.weighted_sum(dict.fromkeys(self.numeric_fields, 0.0)))
+        for name in self._rejecting:
+            is_sound &= ~F.expr(self._is_invalid(name, self._unless_missing(name, field(name))))
         score = F.expr(f"nanvl(double({self._model_sql(self._model, field)}), double(NULL))")
         return F.when(F.col(features.column).isNotNull() & is_sound, score)
 
@@ -123,7 +130,7 @@ class PmmlModel(Model):
         fields = self._model.findall("MiningSchema/MiningField")
         targets = {field.get("name") for field in fields if field.get("usageType") in ("predicted", "target")}
         declared = [field for field in self._root.iter("DataField") if field.get("name") in targets]
-        values = [value.get("value") for field in declared for value in field.findall("Value")]
+        values = [value for field in declared for value in _listed(field, "valid")]
         return values[-1] if values else "1"
 
     def _check_category(self) -> None:
@@ -161,7 +168,7 @@ class PmmlModel(Model):
         return f"({result} * {sql_number(factor)} + {sql_number(constant)})"
 
     def _scope_of(self, model: Element, outer: Scope) -> Scope:
-        """The fields as `model` sees them: missing values replaced, derived fields computed."""
+        """The fields as `model` sees them: invalid, outlying and missing values treated, derived fields computed."""
         mining = {field.get("name"): field for field in model.findall("MiningSchema/MiningField")}
         shared = self._root.findall("TransformationDictionary/DerivedField") if model is self._model else []
         derived = {field.get("name"): field[0] for field in shared + model.findall("LocalTransformations/DerivedField")}
@@ -170,14 +177,54 @@ class PmmlModel(Model):
             if name in derived:
                 return self._expression(derived[name], scope)
             attributes = mining[name].attrib if name in mining else {}
-            if attributes.get("outliers", "asIs") != "asIs":
-                raise UnsupportedPmml(f"unsupported outlier treatment of {name}")
+            value = outer(name)
+            if model is self._model and name in self._declared:
+                value = self._validated(name, self._unless_missing(name, value), attributes)
+            if (outliers := attributes.get("outliers", "asIs")) != "asIs":
+                low, high = map(sql_number, (attributes.get("lowValue", "-inf"), attributes.get("highValue", "inf")))
+                ends = _choose({"asExtremeValues": (low, high), "asMissingValues": ("NULL",) * 2}, outliers, "outliers")
+                value = _case(zip((f"{value} < {low}", f"{value} > {high}"), ends), value)
             if "missingValueReplacement" not in attributes:
-                return outer(name)
-            return f"coalesce({outer(name)}, {self._constant(name, attributes['missingValueReplacement'])})"
+                return value
+            return f"coalesce({value}, {self._constant(name, attributes['missingValueReplacement'])})"
 
+        if any(field.get("missingValueTreatment") == "returnInvalid" for field in mining.values()):
+            raise UnsupportedPmml("unsupported missing value treatment 'returnInvalid'")
         return scope
 
+    def _is_listed(self, name: str, value: str, kind: str) -> list[str]:
+        """The test whether a value is declared 'valid', 'invalid' or 'missing', if any is."""
+        constants = [self._constant(name, listed) for listed in _listed(self._declared[name], kind)]
+        return [f"{value} IN ({', '.join(constants)})"] if constants else []
+
+    def _unless_missing(self, name: str, value: str) -> str:
+        return f"if({tests[0]}, NULL, {value})" if (tests := self._is_listed(name, value, "missing")) else value
+
+    def _is_invalid(self, name: str, value: str) -> str | None:
+        """SQL that is true for an invalid value, and false for any other or a missing one; None if all are valid."""
+        allowed = self._is_listed(name, value, "valid")
+        for interval in self._declared[name].findall("Interval"):
+            above, below = _choose(_CLOSURES, interval.get("closure"), "closure")
+            left, right = sql_number(interval.get("leftMargin", "-inf")), sql_number(interval.get("rightMargin", "inf"))
+            allowed.append(f"{value} {above} {left} AND {value} {below} {right}")
+        faults = self._is_listed(name, value, "invalid") + ([f"NOT ({' OR '.join(allowed)})"] if allowed else [])
+        return f"(({' OR '.join(faults)}) IS TRUE)" if faults else None
+
+    def _validated(self, name: str, value: str, attributes: Mapping[str, str]) -> str:
+        if (is_invalid := self._is_invalid(name, value)) is None:
+            return value
+        match attributes.get("invalidValueTreatment", "returnInvalid"):
+            case "asIs":
+                return value
+            case "returnInvalid":
+                self._rejecting.add(name)
+                return value
+            case "asMissing":
+                return f"if({is_invalid}, NULL, {value})"
+            case "asValue":
+                return f"if({is_invalid}, {self._constant(name, attributes['invalidValueReplacement'])}, {value})"
+        raise UnsupportedPmml(f"unsupported treatment of invalid values of {name}")
+
     def _constant(self, field: str, value: str) -> str:
         return sql_string(value) if field in self._text_fields else sql_number(value)
 
@@ -365,6 +412,10 @@ def _parse(document: str) -> Element:
     return root
 
 
+def _listed(field: Element, kind: str) -> list[str]:
+    return [value.get("value") for value in field.findall("Value") if value.get("property", "valid") == kind]
+
+
 def _remove_all(root: Element, tag: str) -> None:
     for element in list(root.iter()):
         element[:] = [child for child in element if child.tag != tag]

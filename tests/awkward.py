@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from scoreloom.functions.variants import compact_json
 from scoreloom.jobs.tables import SCHEMAS
 
-FIXED_TABLES = ("code_rules", "scoring_models", "flow_steps", "step_runs")
+FIXED_TABLES = ("code_rules", "scoring_models", "flow_steps", "step_runs", "flow_files", "pmml_documents")
 
 # The first one holds a third of the child rows.
 EIDS = [7, -3, 0, 9, 10, 15, 5_000_000_000, 21, 22, 23, 24, None]
@@ -116,6 +116,20 @@ NESTED_PAYLOADS = [
         {"dx_list": None},
     )
 ]
+MESSAGES = [
+    *PAYLOADS,
+    "",
+    " \t\r\n",
+    "\x0b",
+    "{'a': 1}",
+    "[1,]",
+    "1,2",
+    "1],[2",
+    "NaN",
+    "01",
+    '"two\nlines"',
+    ' {"b": {"x": 1, "x": null}, "a": [9007199254740993, "\\u00e9"], "B": 2.50, "b": {"y": 1, "y": [2]}}\n',
+]
 METAS = [None, "null", '{"version":2}', '{"version":2.5}', '{"version":"3"}', '{"version":1}', "[1,"]
 
 
@@ -126,6 +140,10 @@ def build_rows(template: str) -> dict[str, pa.Table]:
     rows = {
         **_clinical_rows(draw),
         **_store_rows(draw, given["flow_steps"].to_pylist(), given["step_runs"].to_pylist()),
+        "clinic_messages": [
+            (line_id, draw.choice(["north.csv", "south.csv", "amendments.csv"]), draw.choice(EIDS), message)
+            for line_id, message in enumerate(MESSAGES * 2)
+        ],
         "code_rules": [(name, code, rule) for name, rules in RULES.items() for code, rule in rules.items()],
     }
     built = {

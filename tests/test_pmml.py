@@ -4,8 +4,10 @@ import math
 
 import pytest
 
+from scoreloom.frames import materialize
 from scoreloom.jobs.assessments import score_pmml_any_model
 from scoreloom.jobs.assessments_sql import SCORE_PMML_REGRESSION
+from scoreloom.jobs.tables import Tables
 from scoreloom.models.pmml import PmmlModel, UnsupportedPmml
 from scoreloom.operators.scoring import try_score
 from tests.comparison import assert_matches_sql
@@ -170,4 +172,31 @@ def test_the_stored_tree_is_scored_along_with_the_regressions(spark, request, ta
             WHEN try_cast(features ->> 'pulse_excess' AS DOUBLE) > 20 THEN 0.27
             WHEN try_cast(features ->> 'emergency' AS DOUBLE) = 0 THEN 0.06 ELSE 0.11 END
         FROM (SELECT feature_id, CASE WHEN json_valid(features) THEN features END AS features FROM feature_records)"""
-    assert_matches_sql(score_pmml_any_model(spark, folder), folder, f"{SCORE_PMML_REGRESSION} UNION ALL {tree}")
+    scored = materialize(score_pmml_any_model(spark, folder))
+    is_stored = scored.model_name.isin(list(Tables(spark, folder).stored_pmml()))
+    assert_matches_sql(scored.where(is_stored), folder, f"{SCORE_PMML_REGRESSION} UNION ALL {tree}")
+    with_scores = {row.model_name for row in scored.where(~is_stored).dropna().collect()}
+    assert Tables(spark, folder).uploaded_pmml().keys() - with_scores == {"forest_upload", "fields_only", "withdrawn"}
+
+
+@pytest.mark.parametrize(
+    ("treatment", "expected"),
+    [
+        ("", [1, 1, 6, None, None, None]),
+        ('invalidValueTreatment="asIs"', [1, 1, 6, 8, 11, -2]),
+        ('invalidValueTreatment="asMissing"', [1, 1, 6, 1, 1, 1]),
+        ('invalidValueTreatment="asValue" invalidValueReplacement="2"', [1, 1, 6, 3, 3, 3]),
+        ('invalidValueTreatment="asIs" outliers="asExtremeValues" lowValue="1" highValue="6"', [1, 1, 6, 7, 7, 2]),
+        ('invalidValueTreatment="asIs" outliers="asMissingValues" lowValue="1" highValue="7"', [1, 1, 6, 8, 1, 1]),
+    ],
+)
+def test_declared_missing_invalid_and_outlying_values_are_honoured(spark, treatment, expected):
+    text = f"""<PMML><DataDictionary><DataField name="x" dataType="double">
+            <Interval closure="closedOpen" leftMargin="0" rightMargin="10"/>
+            <Value value="-999" property="missing"/><Value value="7" property="invalid"/></DataField></DataDictionary>
+        <RegressionModel functionName="regression">
+            <MiningSchema><MiningField name="x" missingValueReplacement="0" {treatment}/></MiningSchema>
+            <RegressionTable intercept="1"><NumericPredictor name="x" coefficient="1"/></RegressionTable>
+        </RegressionModel></PMML>"""
+    records = records_of(spark, [("k", {"x": x}) for x in (None, -999, 5, 7, 10, -3)])
+    assert [row.data.score for row in try_score(records, PmmlModel(text), "m").orderBy("seq").collect()] == expected
