@@ -1,6 +1,6 @@
 """What the main job must return, in DuckDB's SQL."""
 
-from scoreloom.jobs.cohorts_sql import cleaned
+from scoreloom.jobs.cohorts_sql import cleaned, labels, with_condition_risk
 
 
 def kidney_tags(codes: str) -> str:
@@ -22,3 +22,14 @@ SCORE_ENCOUNTERS_FROM_DATABASE = f"""
            codes, transformed_dx, 1 / (1 + exp(-{kidney_predictor(-5, 2, 1.5)})) AS score
     FROM encounters LEFT JOIN fetched USING (eid) LEFT JOIN mapped USING (eid)
 """
+
+
+def _scored_as(code: str) -> str:
+    return with_condition_risk(labels(diagnoses=f"(SELECT eid, {code} AS code FROM diagnoses)"))
+
+
+RUN_FLOWS_WITH_OWN_PLUGINS = f"""
+    SELECT 'ward' AS flow_name, eid, labels, score
+    FROM {_scored_as("translate(code, 'abcdefghijklmnopqrstuvwxyz. ', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')")}
+    UNION ALL SELECT 'billing', eid, labels, exp(z) FROM {_scored_as("code[:3]")}
+"""

@@ -8,10 +8,15 @@ from scoreloom.jobs.cohorts_sql import (
     number,
     object_text,
     rules,
+    strict_date,
     strings_in,
 )
 
 
+def _text(value: str, name: str) -> str:
+    return f"(CASE WHEN json_type({value}, '$.{name}') = 'VARCHAR' THEN {value} ->> '$.{name}' END)"
+
+
 def _as_list(value: str) -> str:
     return f"CASE WHEN json_type({value}) = 'ARRAY' THEN json_extract({value}, '$[*]') ELSE [{value}] END"
 
@@ -137,3 +142,16 @@ INDICATORS_FROM_PAYLOADS = f"""
                                  WHEN 'ARRAY' THEN {strings_in("json_extract(document, '$[*]')")} END))] AS indicators
     FROM {CLINIC_MESSAGES}
 """
+
+FLATTEN_SAVED_DOCUMENTS = f"""
+    WITH parents AS (
+        SELECT *, json_extract(document, '$.dx_list[*]') AS elements FROM {SAVED_RECORDS}
+        WHERE flow_name = 'ward_risk' AND step_number = 8 AND status = 'Finished' AND json_type(document) = 'OBJECT'),
+    children AS (
+        SELECT record_id, generate_subscripts(elements, 1)::INT AS element_no, unnest(elements) AS element FROM parents)
+    SELECT record_id, element_no, job_id, common_id, {_text("document", "person_id")} AS person_id,
+           {strict_date(_text("document", "admit_date"))} AS admit_date,
+           {number("document -> '$.model_score.score'")} AS score,
+           {_text("element", "code")} AS code, {_text("element", "poa")} AS poa
+    FROM parents LEFT JOIN children USING (record_id)
+"""

@@ -2,9 +2,14 @@
 
 import json
 
+import pytest
+
+from scoreloom.functions.variants import compact_json
 from scoreloom.jobs import assessments, encounter_flows
 from scoreloom.jobs.assembly import assemble_encounter_documents
 from scoreloom.jobs.housekeeping import export_latest_results
+from scoreloom.jobs.intake import decode_message_feed
+from scoreloom.jobs.tables import Tables
 from scoreloom.plans.environment import Environment
 from scoreloom.plugins import Plugins
 from tests.helpers import written_documents
@@ -62,8 +67,32 @@ def test_documents_hold_whole_children_and_no_keys_without_a_match(spark, small_
     assert {tuple(part in document for part in parts) for document in documents} == {(True,) * 3, (False,) * 3}
 
     coded = [document for document in documents if "dx_list" in document]
-    fields = {name for document in coded for diagnosis in document["dx_list"] for name in diagnosis}
-    assert fields == {"line_id", "eid", "seq_id", "poa", "code", "recorded_at"}
+    for name, table in (("dx_list", "diagnoses"), ("lab_list", "lab_results")):
+        children = [child for document in documents for child in document.get(name, [])]
+        assert {tuple(child) for child in children} == {tuple(sorted(Tables(spark, small_tables).read(table).columns))}
+        assert any(None in child.values() for child in children)
     explanations = [document["explanation"] for document in coded]
     every_term = [sorted(e["coefficients_included"] + e["coefficients_not_included"]) for e in explanations]
     assert all(terms == every_term[0] for terms in every_term)
+
+
+@pytest.mark.parametrize("tables", ["medium_tables", "awkward_tables", "empty_tables"])
+def test_messages_are_decoded_like_strict_json_or_quarantined(spark, request, tmp_path, tables):
+    def number(text):
+        return int(float(text)) if float(text).is_integer() else float(text)
+
+    def decoded(message):
+        if not (message or "").strip(" \t\r\n"):
+            return "empty", None
+        try:
+            return "decoded", compact_json(json.loads(message, parse_float=number))
+        except ValueError:
+            return "unparsable", None
+
+    folder = request.getfixturevalue(tables)
+    given = sorted(Tables(spark, folder).read("clinic_messages").collect())
+    expected = [(*row[:2], None if row.eid is None else str(row.eid), *decoded(row.message)) for row in given]
+    assert sorted(decode_message_feed(spark, folder, str(tmp_path)).collect()) == expected
+    unread = [(*row, status) for row, (*_, status, _) in zip(given, expected) if status != "decoded"]
+    assert sorted(spark.read.parquet(str(tmp_path / "quarantine")).collect()) == unread
+    assert spark.read.parquet(str(tmp_path / "decoded")).count() == len(given) - len(unread)
