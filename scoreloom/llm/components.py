@@ -33,7 +33,7 @@ def connected_components(scratch: Scratch, links: DataFrame, links_per_task: int
             remaining.withColumn("end", end.otherwise(F.col("root")))
             .hint("rebalance", "end")
             .coalesce(count // links_per_task + 1)
-            .sortWithinPartitions("end")
+            .sortWithinPartitions("end", "item", "root")
             .mapInArrow(_contract, "item long, root long")
             .withColumn("component", F.min("root").over(Window.partitionBy("item")))
         )

@@ -48,12 +48,13 @@ def in_groups(rows: DataFrame, keys: Sequence[str], function: BatchFunction, sch
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInArrow(in_full_batches, schema)
 
 
-def collisions(source: DataFrame, emit: BatchFunction, *columns: str) -> DataFrame:
+def collisions(source: DataFrame, row_ids: Sequence[str], emit: BatchFunction, *columns: str) -> DataFrame:
     """Of the many rows that `emit` makes from `source`, keep those whose `key` occurs with more than one `owner`.
 
     Both are longs, and `columns` declares any further ones. `is_later` tells whether a smaller owner has the key.
     It takes one shuffle. Within each million rows, only a key's smallest owner is sent to the key's task; the others
     are known to be later and go wherever their owner leads. A hot key is thus thinned out before it is gathered.
+    `row_ids` tell the rows of `source` apart, so that a retried task sees them in the same order and routes them alike.
     """
 
     def emit_marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,10 +63,12 @@ def collisions(source: DataFrame, emit: BatchFunction, *columns: str) -> DataFra
             yield from (marked.slice(first, _ROWS_PER_BATCH) for first in range(0, len(marked), _ROWS_PER_BATCH))
 
     schema = ", ".join(["key long", "owner long", *columns, "is_shared boolean", "is_later boolean"])
-    rows = source.mapInArrow(emit_marked, schema).withColumn("lane", F.when(F.col("is_later"), F.col("owner")))
     together = Window.partitionBy("key", "lane")
     return (
-        rows.withColumns({"low": F.min("owner").over(together), "high": F.max("owner").over(together)})
+        source.sortWithinPartitions(*row_ids)
+        .mapInArrow(emit_marked, schema)
+        .withColumn("lane", F.when(F.col("is_later"), F.col("owner")))
+        .withColumns({"low": F.min("owner").over(together), "high": F.max("owner").over(together)})
         .where("is_shared OR low < high")
         .withColumn("is_later", F.expr("is_later OR low < owner"))
         .drop("is_shared", "lane", "low", "high")

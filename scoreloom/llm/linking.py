@@ -40,7 +40,7 @@ _ROUNDING = 1e-6
 
 def shared_buckets(scratch: Scratch, source: DataFrame, emit: BatchFunction) -> DataFrame:
     """`item`, `bucket` and its number of `members`, for the `owner` and `key` rows of `emit` that collide."""
-    shared = scratch.keep(collisions(source, emit).selectExpr("owner AS item", "key AS bucket"))
+    shared = scratch.keep(collisions(source, ["item"], emit).selectExpr("owner AS item", "key AS bucket"))
     return with_group_figures(shared, ["bucket"], "item", members=(F.sum, F.lit(1)))
 
 

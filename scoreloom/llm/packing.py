@@ -87,9 +87,9 @@ def place_pieces(pieces: DataFrame, capacity: int, pieces_per_shard: int = 100_0
             yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     return (
-        stored.select("row", F.pmod(F.xxhash64("n"), F.lit(shards)).alias("shard"))
+        stored.select("row", "n", F.pmod(F.xxhash64("n"), F.lit(shards)).alias("shard"))
         .repartition(shards, "shard")
-        .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece")
+        .sortWithinPartitions("shard", F.desc("row.length"), "row.doc_id", "row.piece", "n")
         .mapInArrow(place, StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long"))
         .select("row.*", "sequence_id", "offset")
     )

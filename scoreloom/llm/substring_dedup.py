@@ -35,7 +35,8 @@ _MAX_HASHES = 128
 _LAST_ID = 2**63 - 1
 
 # A span is a document's words from `first` up to `end`.
-_SPAN = ("doc_id", "version", "first", "end")
+_DOCUMENT = ("doc_id", "version")
+_SPAN = (*_DOCUMENT, "first", "end")
 
 _CUT_TYPE = pa.struct(
     {
@@ -115,22 +116,22 @@ class PassageDedup:
         """Where all colliding runs have the same words, they are settled whole; the others window by window."""
         with Scratch(texts.sparkSession) as scratch:
             columns = "version long", "first long", "end long", "words long"
-            runs = scratch.keep(collisions(texts, partial(_window_runs, self.min_words), *columns))
+            runs = scratch.keep(collisions(texts, _DOCUMENT, partial(_window_runs, self.min_words), *columns))
             figures = {"earliest": (F.min, "owner"), "low": (F.min, "words"), "high": (F.max, "words")}
             runs = with_group_figures(runs, ["key"], "owner", **figures).where("earliest < owner OR low < high")
             runs = scratch.keep(runs.withColumnRenamed("owner", "doc_id").selectExpr(*_SPAN, "low = high AS is_copy"))
 
             contested = join_findings(texts, _by_document(runs.where("NOT is_copy").select(*_SPAN)), "inner")
-            windows = collisions(contested, partial(_hash_windows, self.min_words), "version long", "first long")
+            windows = collisions(contested, _DOCUMENT, partial(_hash_windows, self.min_words), *columns[:2])
             later = windows.where("is_later").select("owner", "version", "first", F.col("first") + self.min_words)
             return materialize(runs.where("is_copy").select(*_SPAN).union(later))
 
 
 def _by_document(spans: DataFrame) -> DataFrame:
     """One row per document, with the other columns as aligned arrays."""
-    names = [name for name in spans.columns if name not in ("doc_id", "version")]
-    listed = spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct(*names)).alias("spans"))
-    return listed.select("doc_id", "version", *(F.col("spans")[name].alias(name) for name in names))
+    names = [name for name in spans.columns if name not in _DOCUMENT]
+    listed = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*names)).alias("spans"))
+    return listed.select(*_DOCUMENT, *(F.col("spans")[name].alias(name) for name in names))
 
 
 def _listed_spans(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
