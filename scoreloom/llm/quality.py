@@ -41,7 +41,9 @@ _KIND_OF_BYTE = bytes(next((n for n, kind in enumerate(_BYTE_KINDS, 1) if byte i
 
 _LONGEST_WORD = 20
 _REPEAT_LENGTHS = (1, 3)
-_FEATURES = _KINDS**2 + _KINDS + _LONGEST_WORD + 2 * len(_REPEAT_LENGTHS) + 2
+_FEATURES = _KINDS**2 + _KINDS + _LONGEST_WORD + 2 * (len(_REPEAT_LENGTHS) + 1) + 2
+
+_PAIRS_PER_EXAMPLE = 16
 
 # Keeps a feature that hardly varies among the examples from being blown up.
 _LEAST_SPREAD = 0.02
@@ -142,8 +144,8 @@ def learn_from_labels(
 ) -> QualityModel:
     """Fit on a repeatable random sample of up to `max_examples` labelled documents, label 1 being preferred to 0.
 
-    Each example is paired with one of the other label. The utilities are then scaled so that a score is the chance of
-    label 1. Other labels, null or unknown ids and ids with both labels are ignored.
+    Each example is paired with some of the other label. The utilities are then scaled so that a score is the chance
+    of label 1. Other labels, null or unknown ids and ids with both labels are ignored.
     """
     texts = texts_of(docs, id_column, text_column)
     sample = (
@@ -163,7 +165,8 @@ def learn_from_labels(
     if not (len(good) and len(bad)):
         return QualityModel(np.zeros(_FEATURES))
     features, chance = _features_of(texts, sample["doc_id"].to_numpy()), np.random.default_rng(0)
-    winners, losers = np.append(good, chance.choice(good, len(bad))), np.append(chance.choice(bad, len(good)), bad)
+    pairs = min(max_examples, _PAIRS_PER_EXAMPLE * len(sample))
+    winners, losers = (chance.permutation(np.resize(side, pairs)) for side in (good, bad))
     weights = _fit_pairs(features, winners, losers, penalty)
 
     utilities = features @ weights
@@ -184,8 +187,8 @@ def text_features(texts: pa.Array) -> np.ndarray:
     pair_counts = np.array([np.bincount(own, minlength=_KINDS**2) for own in np.split(pairs, words.text_offsets[1:-1])])
     pair_shares = pair_counts / np.maximum(np.diff(words.text_offsets), 1)[:, None]
 
-    n_words = np.diff(words.offsets)
-    lengths = rows_of(words.offsets) * _LONGEST_WORD + np.minimum(words.ends - words.starts, _LONGEST_WORD) - 1
+    n_words, owners = np.diff(words.offsets), rows_of(words.offsets)
+    lengths = owners * _LONGEST_WORD + np.minimum(words.ends - words.starts, _LONGEST_WORD) - 1
     length_counts = np.bincount(lengths, minlength=len(texts) * _LONGEST_WORD).reshape(len(texts), -1)
 
     def repeated_share(size: int) -> np.ndarray:
@@ -193,7 +196,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
         distinct = np.diff(words.shingle_sets(words.offsets[:-1], words.offsets[1:], size)[1])
         return (total - distinct) / np.maximum(total, 1)
 
-    repeats = [repeated_share(size) for size in _REPEAT_LENGTHS]
+    is_stutter = (np.diff(words.hashes) == 0) & (np.diff(owners) == 0)
+    stutters = np.bincount(owners[1:][is_stutter], minlength=len(texts)) / np.maximum(n_words, 1)
+    repeats = [*map(repeated_share, _REPEAT_LENGTHS), stutters]
     kind_shares = pair_shares.reshape(len(texts), _KINDS, _KINDS).sum(axis=2)
     shares = np.column_stack([pair_shares, kind_shares, length_counts / np.maximum(n_words, 1)[:, None], *repeats])
     return np.column_stack([np.sqrt(shares), *repeats, np.log1p(n_words), 1 / np.sqrt(n_words + 1)])
