@@ -10,29 +10,36 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType, VariantT
 
 from scoreloom.functions.payloads import Payload, sorted_by
 from scoreloom.operators.numbering import number_within
-from scoreloom.operators.skew import find_hot_keys
+from scoreloom.operators.skew import HotKeys, find_hot_keys
 
 
-def nest(records: DataFrame, field_name: str | None = None) -> DataFrame:
+def nest(records: DataFrame, field_name: str | None = None, hot: HotKeys | None = None) -> DataFrame:
     """Give one record per key: its payloads as a list in arrival order, and their metas aligned with them.
 
     Null keys form one group, and a key without records gives none. The new records arrive in the text order of
     their keys, the null key last. With `field_name` the list becomes `{field_name: list}`.
 
     The records of a hot key are sorted and packed in ranges by many tasks, and only joined up by one. Its list is
-    still one value and has to fit in one row; use `nest_in_pages` where it might not.
+    still one value and has to fit in one row; use `nest_in_pages` where it might not. The `hot` keys are estimated
+    unless they are given.
     """
-    if not (hot := find_hot_keys(records, ["common_id"])):
+    hot = find_hot_keys(records, ["common_id"]) if hot is None else hot
+    if not hot:
         return _named(_collect(records, ["common_id"]), field_name).withColumn("seq", key_order())
-    ranges = records.where(hot.holds_row).repartitionByRange("common_id", "seq")
-    packed = _collect(ranges.withColumn("_range", F.spark_partition_id()), ["common_id", "_range"])
-    joined_up = _collect(packed.withColumnRenamed("_range", "seq"), ["common_id"])
+    joined_up = _collect(nest_in_ranges(records.where(hot.holds_row)), ["common_id"])
     lists = _collect(records.where(~hot.holds_row), ["common_id"]).union(
         joined_up.select("common_id", F.flatten("data"), F.flatten("meta"))
     )
     return _named(lists, field_name).withColumn("seq", key_order())
 
 
+def nest_in_ranges(records: DataFrame, field_name: str | None = None) -> DataFrame:
+    """Like `nest`, but with each list in one part per task. `seq` holds that of the `whole` record, and the `part`."""
+    ranges = records.repartitionByRange("common_id", "seq").withColumn("part", F.spark_partition_id())
+    parts = _named(_collect(ranges, ["common_id", "part"]), field_name)
+    return parts.withColumn("seq", F.struct(key_order().alias("whole"), "part")).drop("part")
+
+
 def key_order() -> Column:
     """The arrival order of records that each stand for a key."""
     return F.expr("named_struct('no_key', common_id IS NULL, 'key', common_id)")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.conditions import expand_member_texts
 from scoreloom.functions.payloads import Payload, parsed
-from scoreloom.operators.nesting import key_order
 from scoreloom.records import no_meta
 
 Condition = str | Callable[[Payload, Payload], Column]
@@ -50,11 +49,12 @@ def to_indicators(records: DataFrame) -> DataFrame:
     return records.withColumns({"data": indicators(F.sort_array(F.array_distinct(names))), "meta": no_meta()})
 
 
-def pool_indicators(pages: DataFrame) -> DataFrame:
-    """Turn the pages of each key's list into one record, with the indicators that the whole list would give."""
-    names = to_indicators(pages).select("common_id", F.explode_outer(F.map_keys("data")).alias("name"))
-    pooled = names.groupBy("common_id").agg(indicators(F.sort_array(F.collect_set("name"))).alias("data"))
-    return pooled.withColumns({"meta": no_meta(), "seq": key_order()})
+def pool_indicators(parts: DataFrame, whole: Column) -> DataFrame:
+    """Give one record for all parts of a list, with the indicators of the whole list and `whole` as its `seq`."""
+    name = F.explode_outer(F.map_keys("data")).alias("name")
+    names = to_indicators(parts).select("common_id", whole.alias("seq"), name)
+    pooled = names.groupBy("common_id", "seq").agg(indicators(F.sort_array(F.collect_set("name"))).alias("data"))
+    return pooled.withColumn("meta", no_meta())
 
 
 def indicators(distinct_names: Column) -> Column:

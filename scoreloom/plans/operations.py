@@ -14,7 +14,7 @@ from scoreloom.functions.conditions import check_syntax
 from scoreloom.models.base import Model
 from scoreloom.operators.mapping import map_codes
 from scoreloom.operators.merging import MergeInput, merge
-from scoreloom.operators.nesting import nest, nest_in_pages
+from scoreloom.operators.nesting import key_order, nest, nest_in_pages
 from scoreloom.operators.reshaping import filter_records, pool_indicators, swap_meta, to_indicators
 from scoreloom.operators.scoring import score, try_score
 from scoreloom.operators.transforms import apply_transform, summarize_lists
@@ -291,7 +291,7 @@ class PoolIndicators(OneInput):
     """Turn all pages of a key into one record of presence features."""
 
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
-        return pool_indicators(records)
+        return pool_indicators(records, key_order())
 
     def has_unique_keys(self, inputs: Sequence[MergeInput]) -> bool:
         return True
