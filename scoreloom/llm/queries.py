@@ -30,14 +30,15 @@ COMMON_LINE_DOCUMENTS = 10
 def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's quality. A fifth of them are `held_out`: their labels are left for judging the model."""
     docs = read_documents(spark, folder)
-    score = quality_model(docs, read_table(spark, folder, "labels")).score(F.col("text"))
+    score = quality_model(spark, folder, docs).score(F.col("text"))
     rated = docs.select("doc_id", _has_held_out_label().alias("held_out"), score.alias("score"))
     return rated.withColumn("predicted", (F.col("score") >= QUALITY_THRESHOLD).cast("int"))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Learn from the labels that are not held out, and set the threshold on all of `docs`."""
-    return learn_from_labels(docs, labels.where(~_has_held_out_label())).cut_at_quantile(docs, QUALITY_THRESHOLD)
+def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
+    """Learn from the folder's labelled documents that are not held out, and set the threshold on all of `docs`."""
+    labels = read_table(spark, folder, "labels").where(~_has_held_out_label())
+    return learn_from_labels(read_table(spark, folder, "documents"), labels).cut_at_quantile(docs, QUALITY_THRESHOLD)
 
 
 def score_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
