@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoreloom.frames import materialize
-from scoreloom.llm.corpus import read_documents, read_table
+from scoreloom.llm.corpus import read_documents
 from scoreloom.llm.line_dedup import LineIndex
 from scoreloom.llm.near_dedup import ChosenPathJoin
 from scoreloom.llm.queries import COMMON_LINE_DOCUMENTS, packing_layout, quality_model
@@ -20,7 +20,7 @@ from scoreloom.llm.substring_dedup import PassageDedup
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a quality model, learnt from the table `labels`, rejects."""
-    return quality_model(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
+    return quality_model(spark, sf_dir, docs).keep_good(docs)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
