@@ -101,10 +101,11 @@ class QualityModel:
             return replace(self, threshold=threshold)
         steps, counts = np.array(histogram).T
         rejected = counts @ _logistic(-steps * _GRID_STEP) if reject_share is None else reject_share * counts.sum()
-        first_kept = min(np.searchsorted(np.cumsum(counts), round(rejected), "right"), len(steps) - 1)
-        last_rejected = steps[first_kept - 1] if first_kept else steps[0] - 2
-        cut = (last_rejected + 1 + steps[first_kept]) / 2 * _GRID_STEP
-        return QualityModel(self.weights, float(self.bias - cut + math.log(threshold / (1 - threshold))), threshold)
+        first_kept = np.searchsorted(np.cumsum(counts), round(rejected), "right")
+        # Anywhere between the last rejected and the first kept document will do, so move as little as possible.
+        gap = np.r_[-np.inf, steps + 1][first_kept] * _GRID_STEP, np.r_[steps, np.inf][first_kept] * _GRID_STEP - 1e-9
+        log_odds = math.log(threshold / (1 - threshold))
+        return QualityModel(self.weights, self.bias + float(log_odds - np.clip(log_odds, *gap)), threshold)
 
 
 def learn_from_preferences(

@@ -57,7 +57,7 @@ def test_preferences_order_new_texts_and_a_quantile_cuts_off_the_worst(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 2]
 
 
-def test_odd_rows_are_scored_by_their_text_alone_and_a_clean_corpus_stays_whole(spark):
+def test_odd_rows_are_scored_by_their_text_alone_and_the_cut_follows_the_corpus(spark):
     rows = odd_rows() + [(doc_id, spoiled(doc_id, doc_id % 2)) for doc_id in range(1000, 1060)]
     labels = [(doc_id, 1 - doc_id % 2) for doc_id in range(1000, 1070)] + [(None, 1), (0, None), (7, 1), (7, 1)]
     model = learn_from_labels(corpus(spark, rows), local_frame(spark, labels, "doc_id long, quality int"))
@@ -66,6 +66,8 @@ def test_odd_rows_are_scored_by_their_text_alone_and_a_clean_corpus_stays_whole(
     assert len(set(scored)) == len({text for text, _ in scored})
     clean = corpus(spark, [(doc_id, spoiled(doc_id, 0)) for doc_id in range(50)])
     assert model.cut_at_quantile(clean, threshold=0.3).keep_good(clean).count() == 50
+    junk = corpus(spark, [(doc_id, spoiled(doc_id, 1)) for doc_id in range(50)])
+    assert model.cut_at_quantile(junk, threshold=0.3).keep_good(junk).count() == 0
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["one label", "no rows"])
