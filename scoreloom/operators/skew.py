@@ -23,6 +23,9 @@ MAX_HOT_KEYS = 1000
 _ROWS_PER_ESTIMATE = 200
 _ROWS_PER_SUSPECT = 4
 
+# An input whose keys together are smaller than those of one hot key is not worth sampling.
+_BYTES_PER_KEY = 24
+
 # A stream cannot be sampled beforehand, so all its keys are spread over this many parts.
 _STREAM_PARTS = 16
 
@@ -82,6 +85,8 @@ def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Seq
     if not sides:
         return no_keys, no_keys
     threshold = hot_key_rows(sides[0].sparkSession)
+    if len(sides) == 1 and _estimated_bytes(sides[0]) < threshold * _BYTES_PER_KEY:
+        return no_keys, no_keys
     share = min(1.0, _ROWS_PER_ESTIMATE / threshold)
 
     def largest_keys(rows: DataFrame, size: str, least: float) -> list[Row]:
@@ -102,6 +107,10 @@ def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Seq
     return on_left, HotKeys(no_keys.columns, frozenset(row.label for row in largest)) - on_left
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def measure_bytes(table: DataFrame) -> int:
     """The size of a table as JSON text."""
     return table.selectExpr("sum(octet_length(to_json(struct(*))))").first()[0] or 0
