@@ -80,7 +80,12 @@ def test_nothing_is_converted_to_a_number(spark):
         score(records.limit(1), RegressionModel(COEFFICIENTS), "m").collect()
 
 
-@pytest.mark.parametrize("text", ['{"X":1,"X":1}', 'null,"numbers":{"X":1}', '{"X":1}}', "{'X':1}", '{"X":NaN}'])
+def test_a_repeated_feature_counts_once_with_its_last_value(spark):
+    records = records_of(spark, [("k", {})]).withColumn("data", F.lit('{"X":1,"X":3}'))
+    assert values(score(records, RegressionModel(COEFFICIENTS), "m")) == [{"score": 1.0}]
+
+
+@pytest.mark.parametrize("text", ['null,"numbers":{"X":1}', '{"X":1}}', "{'X':1}", '{"X":NaN}'])
 def test_text_that_is_not_one_sound_object_is_not_scored(spark, text):
     # The texts are broken on purpose.
     records = records_of(spark, [("k", {})]).withColumn("data", F.lit(text))
