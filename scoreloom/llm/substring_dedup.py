@@ -115,15 +115,16 @@ class PassageDedup:
     def _equal_windows(self, texts: DataFrame) -> DataFrame:
         """Where all colliding runs have the same words, they are settled whole; the others window by window."""
         with Scratch(texts.sparkSession) as scratch:
-            columns = "version long", "first long", "end long", "words long"
-            runs = scratch.keep(collisions(texts, _DOCUMENT, partial(_window_runs, self.min_words), *columns))
+            columns = "version long", "first long", "end long"
+            runs = collisions(texts, _DOCUMENT, partial(_window_runs, self.min_words), *columns, "words long")
             figures = {"earliest": (F.min, "owner"), "low": (F.min, "words"), "high": (F.max, "words")}
-            runs = with_group_figures(runs, ["key"], "owner", **figures).where("earliest < owner OR low < high")
-            runs = scratch.keep(runs.withColumnRenamed("owner", "doc_id").selectExpr(*_SPAN, "low = high AS is_copy"))
+            runs = with_group_figures(scratch.keep(runs), ["key"], "owner", **figures)
+            runs = runs.where("earliest < owner OR low < high").withColumnRenamed("owner", "doc_id")
+            runs = scratch.keep(runs.selectExpr(*_SPAN, "low = high AS is_copy"))
 
             contested = join_findings(texts, _by_document(runs.where("NOT is_copy").select(*_SPAN)), "inner")
-            windows = collisions(contested, _DOCUMENT, partial(_hash_windows, self.min_words), *columns[:2])
-            later = windows.where("is_later").select("owner", "version", "first", F.col("first") + self.min_words)
+            windows = collisions(contested, _DOCUMENT, partial(_hash_windows, self.min_words), *columns)
+            later = windows.where("is_later").select("owner", "version", "first", "end")
             return materialize(runs.where("is_copy").select(*_SPAN).union(later))
 
 
@@ -141,6 +142,11 @@ def _listed_spans(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.nd
     return owners, firsts + words.offsets[owners], ends + words.offsets[owners]
 
 
+def _located(rows: pa.RecordBatch, words: Words, owners: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> list:
+    """The columns of `_SPAN`, for spans that are given as `_listed_spans` gives them."""
+    return [*(rows[name].take(owners) for name in _DOCUMENT), *(np.stack([firsts, ends]) - words.offsets[owners])]
+
+
 def _sketch_paragraphs(
     min_words: int, shingle_words: int, hashes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -150,15 +156,8 @@ def _sketch_paragraphs(
         is_long = np.diff(edges) >= min_words
         firsts, ends = edges[:-1][is_long], edges[1:][is_long]
         owners = np.searchsorted(words.offsets, firsts, "right") - 1
-        yield pa.record_batch(
-            {
-                "doc_id": rows["doc_id"].take(owners),
-                "version": rows["version"].take(owners),
-                "first": firsts - words.offsets[owners],
-                "end": ends - words.offsets[owners],
-                **sketch_sets(*words.shingle_sets(firsts, ends, shingle_words), hashes),
-            }
-        )
+        located = dict(zip(_SPAN, _located(rows, words, owners, firsts, ends)))
+        yield pa.record_batch(located | sketch_sets(*words.shingle_sets(firsts, ends, shingle_words), hashes))
 
 
 def _band(bands: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,31 +192,24 @@ def _window_runs(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Re
         windows, owners = ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(rows)), counts)
         runs = run_offsets(minima[windows], owners)
         firsts, ends, owners = windows[runs[:-1]], windows[runs[1:] - 1] + size, owners[runs[:-1]]
-        yield pa.record_batch(
-            {
-                "key": minima[firsts].view(np.int64),
-                "owner": rows["doc_id"].take(owners),
-                "version": rows["version"].take(owners),
-                "first": firsts - words.offsets[owners],
-                "end": ends - words.offsets[owners],
-                "words": words.span_hashes(firsts, ends).view(np.int64),
-            }
-        )
+        keys, spelled = minima[firsts].view(np.int64), words.span_hashes(firsts, ends).view(np.int64)
+        located = _located(rows, words, owners, firsts, ends)
+        yield pa.record_batch([keys, *located, spelled], ["key", "owner", "version", "first", "end", "words"])
 
 
 def _hash_windows(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each window of the listed runs. Equal ones that overlap, as in a looping text, make one span."""
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
         owners, firsts, ends = _listed_spans(rows, words)
         windows, owners = ranges(firsts, ends - firsts - size + 1), np.repeat(owners, ends - firsts - size + 1)
-        yield pa.record_batch(
-            {
-                "key": words.span_hashes(windows, windows + size).view(np.int64),
-                "owner": rows["doc_id"].take(owners),
-                "version": rows["version"].take(owners),
-                "first": windows - words.offsets[owners],
-            }
-        )
+        keys = words.span_hashes(windows, windows + size).view(np.int64)
+        order = np.lexsort([windows, keys])
+        keys, windows, owners = keys[order], windows[order], owners[order]
+        spans = run_offsets(keys, owners, np.cumsum(np.diff(windows, prepend=0) > size))
+        heads, tails = spans[:-1], spans[1:] - 1
+        located = _located(rows, words, owners[heads], windows[heads], windows[tails] + size)
+        yield pa.record_batch([keys[heads], *located], ["key", "owner", "version", "first", "end"])
 
 
 def _cut_texts(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
