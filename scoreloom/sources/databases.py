@@ -19,6 +19,7 @@ from pathlib import Path
 from typing import Any
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,11 +81,13 @@ class SparkConnection(Connection):
 
     `tables` adds names to those of the session's catalog, each for a DataFrame or a Parquet path. A load by id runs
     as one join instead of one query per record (see `KeyedQuery`), which makes this the connection for large loads.
-    Without `normalize`, payloads keep their native types and nulls.
+    With `send_keys`, that join asks the tables only for the wanted keys, which pays where they are indexed or sorted by
+    the key. Without `normalize`, payloads keep their native types and nulls.
     """
 
     tables: Mapping[str, DataFrame | str] = field(default_factory=dict)
     normalize: bool = True
+    send_keys: bool = False
 
     def load_query(self, spark: SparkSession, query: str, key: str, slices: Sequence[str] = ()) -> DataFrame:
         result = self.run(spark, query)
@@ -92,7 +95,7 @@ class SparkConnection(Connection):
         return _numbered_records(rows, _key_column(rows, key), rows.columns, self.normalize)
 
     def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
-        keyed = KeyedQuery(query, partial(self.run, records.sparkSession))
+        keyed = KeyedQuery(query, partial(self.run, records.sparkSession), self.send_keys)
         inputs = records.where("common_id IS NOT NULL").selectExpr("common_id AS _key", "seq AS _input")
         return _numbered_records(keyed.answer(inputs), F.col("_key"), keyed.columns, self.normalize)
 
@@ -114,8 +117,9 @@ class SparkConnection(Connection):
 class JdbcConnection(Connection):
     """A database that Spark reaches by JDBC. A load by query is run by the database, in its own dialect.
 
-    A load by id joins in Spark, as `SparkConnection` does. `tables` names the tables that it may use, each with
-    JDBC options of its own, such as those for a partitioned read.
+    A load by id joins in Spark, as `SparkConnection` does, and sends the database the wanted keys or their range.
+    A table that Spark's catalog does not know is read from the database. `tables` gives any of them JDBC options of
+    its own, such as those for a partitioned read, or a `dbtable` in another schema.
     """
 
     url: str
@@ -130,12 +134,16 @@ class JdbcConnection(Connection):
         return _numbered_records(rows, _key_column(rows, key), rows.columns, self.normalize)
 
     def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
+        spark = records.sparkSession
+
         def read(name: str, options: Mapping[str, Any]) -> DataFrame:
             settings = {"url": self.url, "dbtable": name, "fetchsize": _FETCH_ROWS, **self.properties, **options}
-            return records.sparkSession.read.format("jdbc").options(**settings).load()
+            return spark.read.format("jdbc").options(**settings).load()
 
         tables = {name: read(name, options) for name, options in self.tables.items()}
-        return SparkConnection(tables, self.normalize).load_by_id(records, query)
+        while (name := _unknown_table(spark, tables, query)) and name not in tables:
+            tables[name] = read(name, {})
+        return SparkConnection(tables, self.normalize, send_keys=True).load_by_id(records, query)
 
     def first_row(self, spark: SparkSession, query: str) -> Sequence:
         return spark.read.jdbc(self.url, f"({_statement(query)}\n) asked", properties=dict(self.properties)).first()
@@ -235,6 +243,17 @@ def _statement(query: str) -> str:
     return query.rstrip("; \t\r\n")
 
 
+def _unknown_table(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> str | None:
+    """A plain table name in a query by id that Spark cannot resolve. Other mistakes are left to the load itself."""
+    try:
+        SparkConnection(tables).run(spark, bind_key(query, "string(NULL)")[0])
+    except AnalysisException as error:
+        if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
+            name = error.getMessageParameters()["relationName"].strip("`")
+            return name if name.isidentifier() else None
+    return None
+
+
 def _key_column(rows: DataFrame, key: str) -> Column:
     if key not in rows.columns:
         raise ValueError(f"The query has no column {key!r}; its columns are {rows.columns}")

@@ -31,6 +31,9 @@ _COMPARES_ROWS = re.compile(r"(?i)\b(distinct|union|intersect|except|minus|all)\
 # With these, the test of the key cannot be taken out of the query and made a join.
 _TIES_IN_THE_KEY = re.compile(r"(?i)\b(or|case|between|group|having|over)\b")
 
+# The longest list that all common databases accept after IN.
+_MAX_LISTED_KEYS = 1000
+
 
 def bind_key(query: str, marker: str) -> tuple[str, int]:
     """Put `marker` in place of each `:common_id` outside quotes and comments, and count them."""
@@ -46,12 +49,14 @@ class KeyedQuery:
     It may end with an ORDER BY on positions, aliases or any columns of its tables, and with a LIMIT. The usual form,
     which just asks for `column = :common_id`, becomes a join that spreads hot keys. Any other is left to Spark as a
     lateral join. What cannot be resolved is refused.
+
+    With `send_keys`, the usual form also gets a condition on the wanted keys, which Spark hands to the source.
     """
 
-    def __init__(self, query: str, run: Callable[..., DataFrame]):
+    def __init__(self, query: str, run: Callable[..., DataFrame], send_keys: bool = False):
         text = re.sub(f"({_QUOTED})|{_COMMENT}", lambda match: match[1] or " ", query)
         clauses = _CLAUSES.fullmatch(_outline(text))
-        self._run, self._body = run, text[: clauses.end("body")]
+        self._run, self._body, self._send_keys = run, text[: clauses.end("body")], send_keys
         self._limit = int(clauses["limit"]) if clauses["limit"] else None
         unlimited = re.sub(_QUOTED, "", text[: max(clauses.end("body"), clauses.end("order"))])
         if re.search(r"(?i)\b(limit|offset)\b\s*[\d(]", unlimited):
@@ -81,6 +86,8 @@ class KeyedQuery:
             return found.withColumn("_fingerprint", fingerprint)
         children = children.withColumn("_fingerprint", fingerprint)
         keys = inputs.withColumn("_match", F.col("_key").try_cast(children.schema["_match"].dataType))
+        if self._send_keys:
+            children = children.where(_covering(keys.select("_match").dropna()))
         hot_inputs, hot_children = find_hot_sides(keys if "_input" in keys.columns else None, children, ["_match"])
         sides = {"left_id": "_input", "left_hot": hot_inputs, "right_id": "_fingerprint", "right_hot": hot_children}
         return salted_join(keys, children, ["_match"], "inner", **sides)
@@ -120,6 +127,17 @@ class KeyedQuery:
         return rows if is_exact else None
 
 
+def _covering(keys: DataFrame) -> Column:
+    """A condition that every `_match` meets: the list of them if it is short, else their range."""
+    match = F.col("_match")
+    listed = [row[0] for row in keys.distinct().take(_MAX_LISTED_KEYS + 1)]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        return match.isin(listed)
+    if isinstance(keys.schema["_match"].dataType, StringType):
+        return F.lit(True)  # A database may sort text in another order.
+    return match.between(*keys.agg(F.min(match), F.max(match)).first())
+
+
 def _outline(text: str) -> str:
     """The text with everything in quotes or brackets blotted out, and all else in its place."""
     outline, blotted = re.sub(_QUOTED, lambda match: "#" * len(match[0]), text), 1

@@ -4,12 +4,14 @@ import sqlite3
 from contextlib import closing
 from datetime import datetime
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from scoreloom.frames import local_frame
+from scoreloom.sources import keyed_queries
 from scoreloom.sources.databases import DbApiConnection, SparkConnection, connection_from_settings, named_connection
-from tests.helpers import contents, records_of, values
+from tests.helpers import contents, plan_of, records_of, values
 
 ROWS = [(1, "a", "x\t ", 1.5), (2, "a", None, None), (3, "b ", "{y}", 2.5), (4, "a", "z", 0.5), (5, None, "", 1.5)]
 PAYLOADS = {
@@ -25,6 +27,16 @@ STATEMENTS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def jdbc_url(spark, tmp_path_factory):
+    path = tmp_path_factory.mktemp("derby") / "db"
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{path};create=true")) as database:
+        for statement in STATEMENTS:
+            database.createStatement().execute(statement)
+    return f"jdbc:derby:{path}"
+
+
 @pytest.fixture(scope="module", params=["parquet", "sqlite", "jdbc"])
 def connection(request, spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp(request.param) / "db")
@@ -35,12 +47,9 @@ def connection(request, spark, tmp_path_factory):
         with closing(sqlite3.connect(path)) as database:
             database.executescript(";".join(STATEMENTS))
         return connection_from_settings(spark, {"connection_string": f"sqlite:///{path}"})
-    spark._jvm.System.setProperty("derby.stream.error.file", f"{path}.log")
-    with closing(spark._jvm.java.sql.DriverManager.getConnection(f"jdbc:derby:{path};create=true")) as database:
-        for statement in STATEMENTS:
-            database.createStatement().execute(statement)
+    url = request.getfixturevalue("jdbc_url")
     partitioned = {"partitionColumn": "ID", "lowerBound": 1, "upperBound": 5, "numPartitions": 2}
-    return connection_from_settings(spark, {"connection_string": f"jdbc:derby:{path}", "tables": {"T": partitioned}})
+    return connection_from_settings(spark, {"connection_string": url, "tables": {"T": partitioned}})
 
 
 def test_a_query_gives_clean_numbered_records_under_raw_keys(spark, connection):
@@ -63,6 +72,24 @@ def test_a_query_by_id_runs_for_every_record(spark, connection):
         assert values(records, "meta") == [{"row": number} for number in range(1, len(ids) + 1)]
 
 
+def test_the_tables_of_a_jdbc_database_need_not_be_listed(spark, jdbc_url):
+    database = connection_from_settings(spark, {"connection_string": jdbc_url})
+    query = "select * from T where K = :common_id"
+    inputs = records_of(spark, [(key, {}) for key in ("b ", "b", "it's")])
+    assert contents(database.load_by_id(inputs, query)) == [("b ", PAYLOADS[3])]
+    assert contents(database.load_by_id(inputs.limit(0), query)) == []
+
+
+@pytest.mark.parametrize(("most_listed", "sent"), [(2, "*In(ID, ["), (1, "*GreaterThanOrEqual(ID,2)")])
+def test_a_jdbc_database_is_asked_only_for_the_wanted_keys(spark, jdbc_url, monkeypatch, most_listed, sent):
+    monkeypatch.setattr(keyed_queries, "_MAX_LISTED_KEYS", most_listed)
+    run = partial(SparkConnection({"T": spark.read.jdbc(jdbc_url, "T")}).run, spark)
+    inputs = local_frame(spark, [("4", 1), ("no number", 2), ("2", 3), ("4", 4)], "_key string, _input long")
+    rows = keyed_queries.KeyedQuery("select * from T where ID = :common_id", run, send_keys=True).answer(inputs)
+    assert sent in plan_of(rows)
+    assert [row.ID for row in rows.collect()] == [4, 2, 4]
+
+
 def test_a_numeric_column_cuts_a_query_into_slices(spark, connection):
     slices = connection.slices_by(spark, "select * from T", "V", 3)
     assert len(slices) == 3
