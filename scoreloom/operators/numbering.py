@@ -48,12 +48,12 @@ def describe_chunks(placed: DataFrame, by: Sequence[str], *figures: Column) -> l
 
 
 def attach_to_chunks(placed: DataFrame, by: Sequence[str], rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
-    """Give every row the whole numbers `names` listed for its chunk; each of `rows` starts with the key."""
+    """Give every row the whole numbers `names` listed for its chunk, else nulls; each of `rows` starts with the key."""
     schema = StructType([placed.schema[name] for name in by])
     for name in names:
         schema = schema.add(name, "long")
     table = local_frame(placed.sparkSession, rows, schema)
-    return placed.join(F.broadcast(table) if len(rows) <= MAX_BROADCAST_CHUNKS else table, list(by))
+    return placed.join(F.broadcast(table) if len(rows) <= MAX_BROADCAST_CHUNKS else table, list(by), "left")
 
 
 def number_chunks(placed: DataFrame, by: Sequence[str], chunks: Sequence[Chunk], name: str) -> DataFrame:

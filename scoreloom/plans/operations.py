@@ -95,8 +95,9 @@ class LoadFile(Operation):
         environment.existing_path(self.file_name)
 
     def run(self, inputs: Sequence[MergeInput], environment: Environment) -> DataFrame:
-        path = environment.path(self.file_name)
-        records = load_file(environment.spark, path, self.common_id_field_name, delimiter=self.delimiter)
+        path, key = environment.path(self.file_name), self.common_id_field_name
+        snapshot = not environment.saves_steps
+        records = load_file(environment.spark, path, key, delimiter=self.delimiter, snapshot=snapshot)
         if self.quarantine_folder is None:
             return records
         return quarantine_keyless(records, environment.path(self.quarantine_folder))

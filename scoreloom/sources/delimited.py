@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -28,6 +29,7 @@ EXTRA_CELLS = "_extra_cells"
 _SPLIT = ("_file", "_offset")
 _IS_FILLED = r"text NOT IN ('', '\r')"
 _READINGS = "outside_begun bigint, inside_begun bigint, outside_continues boolean, inside_continues boolean"
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
 @dataclass(frozen=True)
@@ -61,12 +63,17 @@ class _Dialect:
         return F.when(record.contains('"'), quoted).otherwise(F.split(record, self._separator))
 
 
-def load_file(spark: SparkSession, path: str, key: str, *, file_type: str = "csv", delimiter: str = ",") -> DataFrame:
+def load_file(
+    spark: SparkSession, path: str, key: str, *, file_type: str = "csv", delimiter: str = ",", snapshot: bool = True
+) -> DataFrame:
     """Load a UTF-8 file with a header, or a folder or pattern of such files, as records keyed by column `key`.
 
     Every cell is untrimmed text and the key also stays in the payload. A cell that a short row lacks is null,
     and cells beyond the header are listed under `_extra_cells`. Empty lines are skipped. `meta.row` counts the
     records from 1, in the order of the file names and then of the lines.
+
+    The records are read from a `snapshot` in the shared folder. A caller that saves them at once can do without it,
+    best within `steady_splits`: lines are then only counted now, and reading fails if they have moved since.
     """
     check_file_format(file_type, delimiter)
     dialect = _Dialect(delimiter)
@@ -80,7 +87,7 @@ def load_file(spark: SparkSession, path: str, key: str, *, file_type: str = "csv
     cells = {name: F.col(f"cell_{index}") for index, name in enumerate(names)}
     fields = {name: cell.alias(name, metadata=ALWAYS_PRESENT) for name, cell in cells.items()}
     fields[EXTRA_CELLS] = F.col("extra").alias(EXTRA_CELLS)
-    records = loaded(_rows(lines, dialect, names), cells[key], F.struct(*map(fields.get, sorted(fields))))
+    records = loaded(_rows(lines, dialect, names, snapshot), cells[key], F.struct(*map(fields.get, sorted(fields))))
     if len({name.lower() for name in fields}) < len(fields):
         # A table cannot hold fields whose names differ only in case.
         return records.withColumn("data", Payload.of(records).json())
@@ -95,6 +102,19 @@ def check_file_format(file_type: str, delimiter: str) -> None:
         raise ValueError(f"The delimiter must be one character, and no quote or line break: {delimiter!r}")
 
 
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Have every scan cut its files alike. By default the cuts follow the number of executors that are alive."""
+    if spark.conf.get(_LEAST_SPLITS, None) or spark.conf.get("spark.sql.leafNodeDefaultParallelism", None):
+        yield
+        return
+    spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_SPLITS)
+
+
 def _header(lines: DataFrame, dialect: _Dialect, path: str) -> list[str]:
     first = lines.where(f"_offset = 0 AND {_IS_FILLED}").first()
     if first is None:
@@ -111,34 +131,49 @@ def _cell_columns(width: int) -> list[str]:
     return [*(f"get(cells, {index}) AS cell_{index}" for index in range(width)), extra]
 
 
-def _rows(lines: DataFrame, dialect: _Dialect, names: list[str]) -> DataFrame:
+def _is_header(dialect: _Dialect, names: list[str]) -> Column:
+    text = F.col("text")
+    return text.contains(names[0].replace('"', '""')) & (dialect.cells(text) == F.lit(names))
+
+
+def _rows(lines: DataFrame, dialect: _Dialect, names: list[str], snapshot: bool) -> DataFrame:
     """Read one record per line, without a shuffle. Only files in which a cell holds a line break are read again."""
     text = F.col("text")
-    placed = with_places(
+    cut = (
         lines.where(_IS_FILLED)
         .withColumns({"opens": dialect.ends_inside_quotes(text), "cells": dialect.cells(text)})
-        .withColumn("is_header", F.col("cells") == F.lit(names))
+        .withColumn("is_header", _is_header(dialect, names))
         .selectExpr(*_SPLIT, "opens", "is_header", *_cell_columns(len(names)))
     )
+    placed = with_places(cut) if snapshot else cut.withColumn(PLACE, F.monotonically_increasing_id())
     endings = map(F.expr, ("max(opens) AS has_open_line", "count(*) AS outside_begun", "false AS outside_ends_open"))
     splits = describe_chunks(placed, _SPLIT, _starts_with_header("true"), *endings)
     broken = {chunk.key[0] for chunk, figures in splits if figures.has_open_line}
-    plain = {chunk.key: chunk.first_place for chunk, _ in splits if chunk.key[0] not in broken}
+    plain = {chunk.key: (chunk.first_place, chunk.rows) for chunk, _ in splits if chunk.key[0] not in broken}
     if broken:
         marked, marked_splits = _mark_lines(lines.where(F.col("_file").isin(broken)), dialect, names)
         splits = sorted([*(s for s in splits if s[0].key in plain), *marked_splits], key=lambda split: split[0].key)
 
     starts = _settle_starts(splits)
-    shifts = [(*key, plain[tuple(key)], rows_before) for *key, _, rows_before in starts if tuple(key) in plain]
-    rows = (
-        attach_to_chunks(placed, _SPLIT, shifts, ["first_place", "rows_before"])
-        .where(f"_offset > 0 OR {PLACE} > first_place")
-        .withColumn(ROW_NO, F.expr(f"rows_before + {PLACE} - first_place + 1"))
-        .drop(*_SPLIT, PLACE, "opens", "is_header", "first_place", "rows_before")
-    )
+    counted = [(*key, *plain[tuple(key)], rows_before) for *key, _, rows_before in starts if tuple(key) in plain]
+    rows = _single_line_rows(placed.where(~F.col("_file").isin(broken)), counted)
     return rows.unionByName(_multiline_rows(marked, starts, dialect, len(names))) if broken else rows
 
 
+def _single_line_rows(placed: DataFrame, counted: Sequence[tuple]) -> DataFrame:
+    """Number lines by what was `counted` in their splits, leaving out the headers."""
+    figures = ["first_place", "lines", "rows_before"]
+    line_no = F.col(PLACE) - F.col("first_place") + 1
+    moved = F.raise_error("The files, or the way they are split, changed after their lines were counted")
+    return (
+        attach_to_chunks(placed, _SPLIT, counted, figures)
+        .withColumn("line_no", F.when(line_no.between(1, F.col("lines")), line_no).otherwise(moved))
+        .where("_offset > 0 OR line_no > 1")
+        .withColumn(ROW_NO, F.expr("rows_before + line_no"))
+        .drop(*_SPLIT, PLACE, "opens", "is_header", "line_no", *figures)
+    )
+
+
 def _mark_lines(lines: DataFrame, dialect: _Dialect, names: list[str]) -> tuple[DataFrame, list[tuple[Chunk, Row]]]:
     """Find where records begin, when they may span lines and even file splits.
 
@@ -148,7 +183,7 @@ def _mark_lines(lines: DataFrame, dialect: _Dialect, names: list[str]) -> tuple[
     text = F.col("text")
     marks = {
         "is_filled": F.expr(_IS_FILLED),
-        "is_header": text.contains(names[0].replace('"', '""')) & (dialect.cells(text) == F.lit(names)),
+        "is_header": _is_header(dialect, names),
         "opens": dialect.ends_inside_quotes(text),
         "stays_open": ~text.contains('"') | dialect.ends_inside_quotes(F.concat(F.lit('"'), text)),
     }

@@ -7,7 +7,8 @@ import random
 
 import pytest
 
-from scoreloom.sources.delimited import EXTRA_CELLS, load_file
+from scoreloom.frames import materialize
+from scoreloom.sources.delimited import EXTRA_CELLS, load_file, steady_splits
 from tests.helpers import contents, settings, values
 
 
@@ -102,3 +103,35 @@ def test_files_with_and_without_line_breaks_in_cells_are_numbered_together(spark
     records = load_file(spark, str(tmp_path), key="id")
     assert contents(records) == [record for text in texts for record in as_python_reads(text, ",")]
     assert values(records, "meta") == [{"row": number} for number in range(1, 7)]
+
+
+def test_without_a_snapshot_the_files_themselves_are_read(spark, tmp_path):
+    draw = random.Random(5)
+    texts = [made_up_file(draw, alphabet, ",", "\n") for alphabet in ('a "', 'a"\n', "b")]
+    for index, text in enumerate(texts):
+        (tmp_path / f"{index}.csv").write_bytes(text.encode())
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1501"}), steady_splits(spark):
+        records = load_file(spark, str(tmp_path), "id", snapshot=False)
+        assert (tmp_path / "0.csv").as_uri() in records.inputFiles()
+        saved = materialize(records)
+
+    expected = [record for text in texts for record in as_python_reads(text, ",")]
+    assert contents(saved) == expected
+    assert values(saved, "meta") == [{"row": number} for number in range(1, len(expected) + 1)]
+
+
+@pytest.mark.parametrize("later_bytes", ["300", "5000"])
+def test_lines_that_moved_since_they_were_counted_get_no_wrong_numbers(spark, tmp_path, later_bytes):
+    (tmp_path / "a.csv").write_text("id\n" + "12345\n" * 200)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "600"}):
+        records = load_file(spark, str(tmp_path), "id", snapshot=False)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": later_bytes}):
+        with pytest.raises(Exception, match="after their lines were counted"):
+            records.collect()
+
+
+def test_splits_are_held_steady_only_for_a_while(spark):
+    with steady_splits(spark):
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == str(spark.sparkContext.defaultParallelism)
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
