@@ -1,8 +1,9 @@
 """Near-duplicate vectors by an exact metric range join.
 
 On unit vectors, a least cosine is a greatest distance. Each vector lives in the cell of its nearest pivot. By the
-triangle inequality, it can only have a partner in another cell if it lies within that distance of the boundary between
-the two, and only then does it visit that cell. Cells are joined independently, a large one in bounded tiles.
+triangle inequality, the distances of two partners to the boundary between their cells add up to at most that distance.
+So it is enough that the vectors of one cell visit the other from the whole distance, or those of both from half of it.
+Cells are joined independently, a large one in bounded tiles.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.frames import column, materialize
-from scoreloom.llm.batches import groups
+from scoreloom.llm.batches import as_matrix, groups, matrix_column
 from scoreloom.llm.components import connected_components, local_roots
 from scoreloom.llm.grouping import in_groups, salted_lookup, with_group_figures
 from scoreloom.llm.scratch import Scratch
@@ -30,6 +31,10 @@ _ROWS_PER_ASSIGNMENT = 256
 # Widens the boundary by more than rounding can narrow it.
 _SLACK = 1e-6
 
+# The more pivots, the nearer a vector is to its own. From about this many, two half-wide boundaries hold fewer vectors
+# than a whole one.
+_PIVOTS_FOR_MUTUAL_VISITS = 48
+
 
 @dataclass(frozen=True)
 class CosineRangeJoin:
@@ -107,10 +112,11 @@ class CosineRangeJoin:
             "item", "weight", "vector", "space", "length", F.ceil(F.col("size") / self.cell_rows).alias("pivots")
         ).mapInArrow(
             partial(_assign, pivots, math.sqrt(max(0, 2 - 2 * self.threshold)) + _SLACK),
-            f"item long, weight long, vector {dict(distinct.dtypes)['vector']}, space long, cell long, visits boolean",
+            f"item long, weight long, vector {dict(distinct.dtypes)['vector']}, space long, "
+            "cell long, home int, hosts binary",
         )
         cells = with_group_figures(
-            scratch.keep(assigned),
+            scratch.keep(assigned).withColumn("visits", F.expr("cell != home")),
             ["space", "cell"],
             "item",
             residents=(F.sum, F.expr("int(NOT visits)")),
@@ -123,7 +129,7 @@ class CosineRangeJoin:
             .withColumn("block", F.expr("if(visits, residents, 0) + pmod(hash(item), if(visits, visitors, residents))"))
             .withColumn("other", F.expr("explode(sequence(0, residents + if(visits, 0, visitors) - 1))"))
             .withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
-            .select(*_TILE, "block", "item", "weight", "vector")
+            .select(*_TILE, "block", "item", "weight", "vector", "home", "hosts")
         )
         return in_groups(tiles, _TILE, partial(_join_tiles, self.threshold), "item long, links long, root long")
 
@@ -141,35 +147,51 @@ def _unit_vectors(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _assign(drawn: Broadcast, radius: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy each vector to its own cell and to those that it has to visit."""
+    """Copy each vector to its `home` and to the cells that it has to visit. At home it lists its `hosts`, as bits."""
     for batch in batches:
         for alike in groups([batch.sort_by([("length", "ascending"), ("pivots", "ascending")])], ["length", "pivots"]):
             length, count = alike["length"][0].as_py(), alike["pivots"][0].as_py()
             pivots = _unit(np.array([np.resize(pivot, length) for pivot in drawn.value[:count]]))
-            cells = np.arange(len(pivots))
             for first in range(0, len(alike), _ROWS_PER_ASSIGNMENT):
                 rows = alike.slice(first, _ROWS_PER_ASSIGNMENT).drop_columns(["length", "pivots"])
-                cosines = _unit_vectors(rows) @ pivots.T
-                homes = cosines.argmax(axis=1, keepdims=True)
-                pivot_distances = np.sqrt(np.maximum(2 - 2 * pivots[homes.ravel()] @ pivots.T, 0))
-                # The lead of the home's cosine, over the distance between the pivots, is the distance to the boundary.
-                is_near = cosines.max(axis=1, keepdims=True) - cosines <= radius * pivot_distances + _SLACK
-                # Of any two cells, one hosts the other's visitors; the parity shares that duty evenly.
-                hosts = (cells < homes) == ((cells + homes) % 2 == 0)
-                owners, chosen = np.nonzero((is_near & hosts) | (cells == homes))
-                for part in np.array_split(np.arange(len(owners)), len(owners) // 2**13 + 1):
-                    copied = rows.take(owners[part]).append_column("cell", pa.array(chosen[part]))
-                    yield copied.append_column("visits", pa.array(chosen[part] != homes[owners[part], 0]))
+                homes, is_reached, is_host = _route(_unit_vectors(rows), pivots, radius)
+                hosts, copies = matrix_column(np.packbits(is_host, axis=1)), np.argwhere(is_reached).T
+                for owners, cells in np.array_split(copies, copies.shape[1] // 2**13 + 1, axis=1):
+                    yield (
+                        rows.take(owners)
+                        .append_column("cell", pa.array(cells))
+                        .append_column("home", pa.array(homes[owners], pa.int32()))
+                        .append_column("hosts", hosts.take(pa.array(owners, mask=cells != homes[owners])))
+                    )
+
+
+def _route(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each vector's home, a mask of all the cells that it goes to, and one of those among them that are its hosts.
+
+    Of any two cells one is the host, which counts the pairs that meet in both. Parity shares that duty evenly.
+    """
+    cosines, cells = vectors @ pivots.T, np.arange(len(pivots))
+    homes = cosines.argmax(axis=1, keepdims=True)
+    is_host = (cells < homes) == ((cells + homes) % 2 == 0)
+    reach = radius / 2 if len(pivots) >= _PIVOTS_FOR_MUTUAL_VISITS else radius * is_host
+    pivot_distances = np.sqrt(np.maximum(2 - 2 * pivots[homes.ravel()] @ pivots.T, 0))
+    # The lead of the home's cosine, over the distance between the pivots, is the distance to the boundary.
+    is_reached = cosines.max(axis=1, keepdims=True) - cosines <= reach * pivot_distances + _SLACK
+    return homes.ravel(), is_reached, is_reached & is_host
 
 
 def _join_tiles(threshold: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tile in groups(batches, _TILE):
         vectors = _unit_vectors(tile)
-        items, weights, blocks = (tile[name].to_numpy() for name in ("item", "weight", "block"))
+        items, weights, blocks, homes = (tile[name].to_numpy() for name in ("item", "weight", "block", "home"))
         left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
         is_link = vectors[left] @ vectors[right].T >= threshold
         first, second = np.nonzero(np.triu(is_link, 1) if np.array_equal(left, right) else is_link)
-        first, second = left[first], right[second]
+        if not len(first):
+            continue
+        hosts = np.unpackbits(as_matrix(tile["hosts"].take(left), np.uint8), axis=1)
+        counts_here = hosts[first, homes[right[second]]] == 0
+        first, second = left[first[counts_here]], right[second[counts_here]]
         links = np.bincount(first, weights[second], len(items)) + np.bincount(second, weights[first], len(items))
         found = {"item": items, "links": links.astype(np.int64), "root": items[local_roots(len(items), first, second)]}
         yield pa.record_batch(found).filter(links > 0)

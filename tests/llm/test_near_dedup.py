@@ -109,7 +109,8 @@ def test_empty_tables_give_no_groups(spark):
     assert CosineRangeJoin(0.9).cluster(local_frame(spark, [], "vec_id long, embedding array<float>")).collect() == []
 
 
-def test_vectors_match_brute_force_across_many_cells_and_tiles(spark):
+@pytest.mark.parametrize("cell_rows", [20, 4], ids=["one-way visits", "mutual visits"])
+def test_vectors_match_brute_force_across_many_cells_and_tiles(spark, cell_rows):
     chance = np.random.default_rng(0)
     vectors = [(vector.tolist(), int(chance.integers(2))) for vector in chance.normal(size=(400, 5))]
     vectors += [((1 + chance.normal(size=5) / 20).tolist(), 0) for _ in range(100)] + [([1.0, -2.0, 0, 0, 0], 1)] * 100
@@ -133,7 +134,7 @@ def test_vectors_match_brute_force_across_many_cells_and_tiles(spark):
 
     rows = [(vec_id, vector, label, "theirs") for vec_id, (vector, label) in zip(ids, vectors)]
     table = local_frame(spark, rows, "vec_id long, embedding array<double>, label int, item string")
-    found = CosineRangeJoin(0.93, cell_rows=20, block_rows=16).cluster(table, label_column="label").collect()
+    found = CosineRangeJoin(0.93, cell_rows, block_rows=16).cluster(table, label_column="label").collect()
     assert in_any_order(row[:3] for row in found) == in_any_order(zip(ids, degrees, smallest_ids(ids, links)))
 
 
