@@ -19,7 +19,7 @@ def count_records(store: StoreReader) -> DataFrame:
     """The run table with each step run's `live_count` and `archived_count`."""
     counted = store.run_table()
     for place, name in ((LIVE, "live_count"), (ARCHIVE, "archived_count")):
-        counts = store.table(place).groupBy("step_run_id").agg(F.count("*").alias(name))
+        counts = store.keys(place).groupBy("step_run_id").agg(F.count("*").alias(name))
         counted = counted.join(counts, "step_run_id", "left").fillna(0, [name])
     return counted
 
@@ -27,7 +27,7 @@ def count_records(store: StoreReader) -> DataFrame:
 def summarize_steps(store: StoreReader, runs: Sequence[StepRun]) -> DataFrame:
     """The run table of `runs` with each one's live `record_count` and `key_count`, its distinct keys."""
     counts = (
-        store.table(LIVE, runs)
+        store.keys(LIVE, runs)
         .groupBy("step_run_id")
         .agg(F.count("*").alias("record_count"), F.count_distinct("common_id").alias("key_count"))
     )

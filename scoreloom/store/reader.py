@@ -8,6 +8,7 @@ from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from scoreloom.frames import collect_bounded, local_frame
 from scoreloom.store.entries import ARCHIVE, ARCHIVE_SCHEMA, LIVE, Step, StepRun
@@ -15,6 +16,8 @@ from scoreloom.store.entries import ARCHIVE, ARCHIVE_SCHEMA, LIVE, Step, StepRun
 # Steps and step runs are held in memory and broadcast, a few dozen bytes each.
 MAX_ENTRIES = 1_000_000
 
+KEY_SCHEMA = StructType().add("step_run_id", "long").add("common_id", "string")
+
 _RUN_TABLE_SCHEMA = (
     "step_run_id bigint, job_id bigint, status string, is_archived boolean, is_deleted boolean, "
     "flow_name string, step_number int, step_name string, step_class string"
@@ -40,6 +43,10 @@ class StoreReader(ABC):
     def table(self, place: str, runs: Sequence[StepRun] | None = None) -> DataFrame:
         """The live or archived records, by default of all step runs, with payload and meta as JSON text."""
 
+    def keys(self, place: str, runs: Sequence[StepRun] | None = None) -> DataFrame:
+        """Only `step_run_id` and `common_id` of each row of `table`, which is all that counting needs."""
+        return self.table(place, runs).select(*KEY_SCHEMA.names)
+
     def flow_names(self) -> list[str]:
         """The names of the stored flows, in the order in which they were defined."""
         return list(dict.fromkeys(step.flow_name for _, step in sorted(self.steps.items())))
@@ -68,7 +75,7 @@ class StoreReader(ABC):
 
     def with_live_records(self, runs: Sequence[StepRun]) -> list[StepRun]:
         """Those of `runs` that have any live record."""
-        ids = self.table(LIVE, runs).select("step_run_id").distinct()
+        ids = self.keys(LIVE, runs).select("step_run_id").distinct()
         filled = {row.step_run_id for row in collect_bounded(ids, len(runs), "step runs")} if runs else set()
         return [run for run in runs if run.step_run_id in filled]
 

@@ -45,7 +45,7 @@ from scoreloom.store.entries import (
     StepRun,
     utc_now,
 )
-from scoreloom.store.reader import MAX_ENTRIES, NotInStore, StoreReader, only_runs
+from scoreloom.store.reader import KEY_SCHEMA, MAX_ENTRIES, NotInStore, StoreReader, only_runs
 
 # A record without a row number is told apart by its task, in this many bits, and its place in the task.
 _TASK_BITS = 20
@@ -89,18 +89,25 @@ class RecordStore(StoreReader):
     def table(self, place: str, runs: Sequence[StepRun] | None = None) -> DataFrame:
         return only_runs(self.read_folders(place, self.folders_of(place, runs)), runs)
 
+    def keys(self, place: str, runs: Sequence[StepRun] | None = None) -> DataFrame:
+        # These columns are the same whatever the payloads' types, so the folders of all steps share one scan.
+        folders = self.folders_of(place, runs)
+        scans = [self._scan_import(folder, KEY_SCHEMA) for folder in folders if folder.step_run_ids is None]
+        if written := [folder for folder in folders if folder.step_run_ids is not None]:
+            scans.append(self._scan(written, KEY_SCHEMA))
+        return only_runs(union_all(scans or [local_frame(self.spark, [], KEY_SCHEMA)]), runs)
+
     def folders_of(self, place: str, runs: Sequence[StepRun] | None = None) -> list[Folder]:
         """The folders of the live table or the archive that can hold records of `runs`."""
         return [folder for folder in list(self.folders.values()) if folder.place == place and folder.may_hold(runs)]
 
     def read_folders(self, place: str, folders: Iterable[Folder]) -> DataFrame:
         """The records in `folders`, with payload and meta as JSON text. Folders of one shape share a scan."""
-        text_schema = LIVE_SCHEMA if place == LIVE else ARCHIVE_SCHEMA
+        text_schema = StructType.fromDDL(LIVE_SCHEMA if place == LIVE else ARCHIVE_SCHEMA)
         by_schema, scans = defaultdict(list), []
         for folder in folders:
             if folder.step_run_ids is None:
-                rows = self._scan([folder], text_schema).select(*StructType.fromDDL(text_schema).names)
-                scans.append(rows.where(~F.col("step_run_id").isin(list(folder.removed_run_ids))))
+                scans.append(self._scan_import(folder, text_schema))
             else:
                 by_schema[folder.schema].append(folder)
         scans += [
@@ -265,9 +272,13 @@ class RecordStore(StoreReader):
         changes = self.spark.read.text(folder).select("_metadata.file_name", "value")
         return [json.loads(row.value) for row in sorted(collect_bounded(changes, _MAX_LEDGER_FILES, "ledger files"))]
 
-    def _scan(self, folders: Sequence[Folder], schema: str | StructType) -> DataFrame:
+    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(files.resolve(self.root, folder.name) for folder in folders))
 
+    def _scan_import(self, folder: Folder, schema: StructType) -> DataFrame:
+        rows = self._scan([folder], schema).select(*schema.names)
+        return rows.where(~F.col("step_run_id").isin(list(folder.removed_run_ids)))
+
     def _scan_typed(self, folders: Sequence[Folder]) -> DataFrame:
         shifts = " ".join(f"WHEN {folder.step_run_ids[0]}L THEN {folder.id_shift}L" for folder in folders)
         rows = self._scan(folders, StructType.fromJson(json.loads(folders[0].schema)))

@@ -1,5 +1,6 @@
 """The store survives stops and repeats, and keeps flows and jobs apart."""
 
+from collections import Counter
 from itertools import count
 
 import pytest
@@ -18,7 +19,7 @@ from scoreloom.store.entries import ARCHIVE, FINISHED, LIVE
 from scoreloom.store.reader import TableStore
 from scoreloom.store.record_store import RecordStore
 from scoreloom.store.step_table import StepTable
-from tests.helpers import contents, records_of
+from tests.helpers import contents, plan_of, records_of
 
 
 def ids(store, place):
@@ -59,6 +60,19 @@ def test_a_new_step_run_never_adopts_imported_records_of_an_unknown_one(spark, s
     assert len(set(ids(store, LIVE))) == tables.read("step_records").count() + 1
 
 
+def test_keys_agree_with_the_tables_and_steps_of_all_shapes_share_a_scan(spark, small_tables, tmp_path):
+    store = RecordStore.copy_of(Tables(spark, small_tables).store(with_archive=True), str(tmp_path))
+    archive_flow(store, "ward_risk")
+    runs = [
+        store.finish_step(store.start_step(1000, step), records_of(spark, [("k", {"a": 1}), (None, {})], schema))
+        for step, schema in zip(store.steps_of("ward_risk"), (None, "a int", "a long, b string"))
+    ]
+    for chosen in ((LIVE, None), (ARCHIVE, None), (LIVE, runs), (ARCHIVE, runs)):
+        expected = store.table(*chosen).select("step_run_id", "common_id")
+        assert Counter(store.keys(*chosen).collect()) == Counter(expected.collect())
+    assert plan_of(store.keys(LIVE, runs)).count("ReadSchema") == 1
+
+
 def test_resuming_discards_leftovers_and_a_second_restart_changes_nothing(spark, small_tables, tmp_path):
     given = Tables(spark, small_tables).store()
     job_ids = {row.job_id for row in resume_stopped_run(spark, small_tables, str(tmp_path)).collect()}
