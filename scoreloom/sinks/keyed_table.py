@@ -21,14 +21,14 @@ BATCH = "batch_no"
 _LOOKUP_RANGES = 64
 _BYTES_PER_KEY = 32
 
-_PART = re.compile(r".*/(?P<batch_no>\d+)-level(?P<level>\d+)-[0-9a-f]+")
+_PART = re.compile(r".*/(?P<batch_no>\d+)-(?P<kind>batch|snapshot)-[0-9a-f]+")
 
 
 class _Part(NamedTuple):
-    """A folder with one batch, at level 0, or one that stands for all earlier folders of lower levels."""
+    """A folder with one batch, or with a snapshot of the table after that batch."""
 
     batch_no: int
-    level: int
+    is_snapshot: bool
     path: str
 
 
@@ -41,8 +41,8 @@ class KeyedTable:
     picks each key's row with the greatest `newest_by` values, by default that of the last batch. With
     `append_only`, no row replaces another and reading needs no shuffle.
 
-    Every `compact_every` folders of one level are merged into one of the next, which keeps them few without
-    rewriting the whole table. There is one writer at a time, and no file is ever changed or removed.
+    One writer upserts at a time, and no file is ever changed or removed. Call `compact` now and then to keep
+    reading cheap.
     """
 
     spark: SparkSession
@@ -51,11 +51,6 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     append_only: bool = False
-    compact_every: int = 16
-
-    def __post_init__(self) -> None:
-        if self.compact_every < 2:
-            raise ValueError("compact_every must be at least 2")
 
     def last_batch_no(self) -> int:
         """The number of the newest complete batch; -1 for an empty table."""
@@ -75,13 +70,17 @@ class KeyedTable:
         batch_no = last + 1 if batch_no is None else batch_no
         if batch_no <= last:
             return False
-        self._write(changes.withColumn(BATCH, F.lit(batch_no).cast("long")), batch_no, level=0)
-        level = 0
-        while len(alike := [part for part in self._current_parts() if part.level == level]) >= self.compact_every:
-            level += 1
-            self._write(self._merge(alike), batch_no, level)
+        self._write(changes.withColumn(BATCH, F.lit(batch_no).cast("long")), batch_no, "batch")
         return True
 
+    def compact(self) -> None:
+        """Write the current rows, sorted by key, as a snapshot that is read in place of all batches so far.
+
+        Upserts may go on meanwhile: their batches have later numbers and still count.
+        """
+        if len(parts := self._current_parts()) > 1:
+            self._write(self._merge(parts).orderBy(*self.keys), parts[-1].batch_no, "snapshot")
+
     def obsolete_folders(self) -> list[str]:
         """The folders that no longer count, for a retention job to clear while nothing uses the table."""
         needed = {part.path for part in self._current_parts()}
@@ -99,17 +98,18 @@ class KeyedTable:
             return rows
         return newest_per_key(rows, self.keys, [*self.newest_by, BATCH])
 
-    def _write(self, rows: DataFrame, batch_no: int, level: int) -> None:
+    def _write(self, rows: DataFrame, batch_no: int, kind: str) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(files.resolve(self.path, f"{batch_no:09d}-level{level}-{uuid.uuid4().hex}"))
+        writer.parquet(files.resolve(self.path, f"{batch_no:09d}-{kind}-{uuid.uuid4().hex}"))
 
     def _current_parts(self) -> list[_Part]:
         markers = files.matching(self.spark, files.resolve(self.path, "*/_SUCCESS"))
-        found = filter(None, (_PART.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers))
-        current: list[_Part] = []
-        for part in sorted(_Part(int(match["batch_no"]), int(match["level"]), match[0]) for match in found):
-            current = [earlier for earlier in current if earlier.level >= part.level] + [part]
-        return current
+        found = [_PART.fullmatch(marker.removesuffix("/_SUCCESS")) for marker in markers]
+        if not all(found):
+            raise ValueError(f"{self.path} holds written folders that are neither batches nor snapshots")
+        parts = sorted(_Part(int(match["batch_no"]), match["kind"] == "snapshot", match[0]) for match in found)
+        last_snapshot = max((place for place, part in enumerate(parts) if part.is_snapshot), default=0)
+        return parts[last_snapshot:]
 
 
 def _with_keys_of(rows: DataFrame, batch: DataFrame, key: str) -> DataFrame:

@@ -97,22 +97,46 @@ class TestKeyedTable:
         assert dict(table.read().collect()) == {1: 5, 2: 1, None: 1}
 
     def test_a_late_old_version_loses_also_after_compaction(self, spark, tmp_path):
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], newest_by=["version"], compact_every=2)
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], newest_by=["version"])
         for rows in ([(1, 5)], [(2, None)], [(2, 1)], [(1, 4), (2, 2)]):
+            table.compact()
             self.upsert(table, rows)
         assert dict(table.read().collect()) == {1: 5, 2: 2}
 
     @pytest.mark.parametrize("append_only", [False, True])
     def test_compaction_keeps_folders_few_and_every_row_once(self, spark, tmp_path, append_only):
-        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], append_only=append_only, compact_every=2)
-        for count in range(1, 8):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"], append_only=append_only)
+        for count, folders in enumerate([1, 2, 1, 2, 3, 1, 2], start=1):
             self.upsert(table, [(count, 0)])
+            if count % 3 == 0:
+                table.compact()
+                assert not self.upsert(table, [(count, 0)], count - 1)
             assert sorted(row.id for row in table.read().collect()) == list(range(1, count + 1))
             in_use = {path.split("/")[-2] for path in table.read().inputFiles()}
-            assert len(in_use) == count.bit_count()
+            assert len(in_use) == folders
         obsolete = {folder.split("/")[-1] for folder in table.obsolete_folders()}
         assert obsolete == {folder.name for folder in tmp_path.iterdir()} - in_use
 
+    def test_a_batch_that_arrives_during_compaction_counts(self, spark, tmp_path, monkeypatch):
+        table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"])
+        self.upsert(table, [(1, 1)])
+        self.upsert(table, [(2, 1)])
+
+        def overtaken(table, rows, batch_no, kind, write=KeyedTable._write):
+            if kind == "snapshot":
+                self.upsert(table, [(1, 2), (3, 1)])
+            write(table, rows, batch_no, kind)
+
+        monkeypatch.setattr(KeyedTable, "_write", overtaken)
+        table.compact()
+        assert sorted(table.read().collect()) == [(1, 2), (2, 1), (3, 1)]
+        assert len(table.obsolete_folders()) == 2
+
+    def test_folders_of_another_layout_are_refused_rather_than_skipped(self, spark, tmp_path):
+        spark.range(1).write.parquet(str(tmp_path / "other"))
+        with pytest.raises(ValueError, match="neither batches nor snapshots"):
+            KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"]).read()
+
     def test_a_failed_batch_leaves_the_previous_state(self, spark, tmp_path):
         table = KeyedTable(spark, str(tmp_path), self.SCHEMA, ["id"])
         self.upsert(table, [(1, 1)])

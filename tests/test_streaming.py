@@ -130,7 +130,7 @@ def test_no_batch_reads_what_earlier_ones_wrote(spark, dictionary, tmp_path, mon
     home = StreamHome(spark, str(tmp_path / "home"))
 
     with monkeypatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "1"}):
-        patch.delattr(KeyedTable, "read_with_batch_no")
+        patch.delattr(KeyedTable, "_merge")
         if job == "load":
             running, expected = load_without_resends(feed, home), range(0, 20, 2)
         else:
