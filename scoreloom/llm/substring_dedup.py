@@ -6,6 +6,9 @@ connected component stays only in its earliest document.
 That alone would miss a passage that is pasted into a longer paragraph, or that runs over several short ones. So each
 window of `min_words` words is also treated as a paragraph, under one band of one row: the smallest hash of its long
 shingles. Equal windows always collide there, and neighbouring ones mostly share it and travel as one run.
+
+An edit can break all of those windows, but a similar passage still has a verbatim one of about half the size. These
+seeds are banded in the same way, and the texts that share one are aligned and verified, whatever their lines.
 """
 
 from __future__ import annotations
@@ -22,21 +25,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from scoreloom.frames import materialize, union_all
+from scoreloom.llm.alignment import possible_stretches, similar_stretches
 from scoreloom.llm.batches import as_matrix, list_column, ragged_lists, ranges, rows_of, run_offsets, slices
 from scoreloom.llm.corpus import join_findings, unwrap_rows, versioned_texts, wrap_rows
-from scoreloom.llm.grouping import collisions, with_group_figures
+from scoreloom.llm.grouping import collisions, salted_lookup, with_group_figures
 from scoreloom.llm.linking import BLOCK_SHINGLES, cluster_sets, shared_buckets
 from scoreloom.llm.scratch import Scratch
 from scoreloom.llm.words import Words, mix, sketch_sets
 
 _MAX_HASHES = 128
 
+# A seed that is still uncut meets this many times more of the texts that share it than it has met so far.
+_WIDENING = 32
+
 # Stands for a null id, so that such a row gives way to all others.
 _LAST_ID = 2**63 - 1
 
 # A span is a document's words from `first` up to `end`.
 _DOCUMENT = ("doc_id", "version")
 _SPAN = (*_DOCUMENT, "first", "end")
+_SPAN_SCHEMA = ", ".join(f"{name} long" for name in _SPAN)
 
 _CUT_TYPE = pa.struct(
     {
@@ -53,7 +61,8 @@ class PassageDedup:
 
     These are paragraphs (lines) whose shingles are connected to that document's by a similarity of `threshold`, each
     link being found with a probability of at least `recall`, and all verbatim runs of words, whatever their case and
-    white space. Shorter repeats and repeats within one document stay.
+    white space. So are runs of words, across or within lines, that begin and end with a shingle of that document and
+    have a similarity of `threshold` to a run of its words. Shorter repeats and repeats within one document stay.
 
     Null and empty texts stay as they are. Rows that share an id count as one document, and so do all rows without an
     id, which comes last.
@@ -77,6 +86,18 @@ class PassageDedup:
         ]
         return [layouts[0], *((bands, rows) for bands, rows in layouts if bands * rows <= _MAX_HASHES)][-1]
 
+    @property
+    def min_shingles(self) -> int:
+        """The number of shingles in the shortest passage."""
+        return max(self.min_words - self.shingle_words + 1, 1)
+
+    @property
+    def seed_words(self) -> int:
+        """The length of a verbatim run that similar passages share, be they parted by one edit or by more."""
+        shared_per_edit = 2 * (self.shingle_words - 1) * self.threshold / (1 - self.threshold)
+        shingles = min(self.threshold * self.min_shingles / 2, 2 * shared_per_edit / 3)
+        return max(math.ceil(shingles), 1) + self.shingle_words - 1
+
     def report(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """For each row: `doc_id`, the remaining `text`, `n_removed_words` and `removed_spans`, in code points."""
         return self._cut(docs, id_column, text_column).select("doc_id", "text", "n_removed_words", "removed_spans")
@@ -88,6 +109,7 @@ class PassageDedup:
     def _cut(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         texts = versioned_texts(docs, id_column, text_column).withColumn("doc_id", F.nvl("doc_id", F.lit(_LAST_ID)))
         spans = union_all([self._similar_paragraphs(texts), self._equal_windows(texts)])
+        spans = spans.union(self._edited_passages(texts, spans))
         cuts = _by_document(spans).withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST_ID)))
         cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT_TYPE))
         return (
@@ -116,7 +138,7 @@ class PassageDedup:
         """Where all colliding runs have the same words, they are settled whole; the others window by window."""
         with Scratch(texts.sparkSession) as scratch:
             columns = "version long", "first long", "end long"
-            runs = collisions(texts, _DOCUMENT, partial(_window_runs, self.min_words), *columns, "words long")
+            runs = collisions(texts, _DOCUMENT, partial(_window_runs, self.min_words, 0.4), *columns, "words long")
             figures = {"earliest": (F.min, "owner"), "low": (F.min, "words"), "high": (F.max, "words")}
             runs = with_group_figures(scratch.keep(runs), ["key"], "owner", **figures)
             runs = runs.where("earliest < owner OR low < high").withColumnRenamed("owner", "doc_id")
@@ -127,6 +149,61 @@ class PassageDedup:
             later = windows.where("is_later").select("owner", "version", "first", "end")
             return materialize(runs.where("is_copy").select(*_SPAN).union(later))
 
+    def _edited_passages(self, texts: DataFrame, cut: DataFrame) -> DataFrame:
+        """A seed meets the first text that has it, then ever more of the earlier ones, until it is cut or has met all.
+
+        It seeks on only where those texts have enough of the shingles around it, so a common line makes few pairs.
+        """
+        with Scratch(texts.sparkSession) as scratch:
+            columns = "version long", "first long", "end long"
+            seeds = collisions(texts, _DOCUMENT, partial(_seed_runs, self.seed_words), *columns)
+            seeds = scratch.keep(seeds.withColumnRenamed("owner", "doc_id"))
+            texts = scratch.keep(join_findings(texts, seeds.select(*_DOCUMENT).distinct(), "left_semi"))
+            figures = {"earliest": (F.min, "doc_id"), "members": (F.sum, F.lit(1))}
+            later = scratch.keep(with_group_figures(seeds, ["key"], "doc_id", **figures).where("is_later"))
+            found = scratch.keep(self._aligned(texts, later.withColumnRenamed("earliest", "source_id")))
+            uncut = _within(_within(later.where("members > 2"), found, "left_anti"), cut, "left_anti")
+            seeking, count = scratch.keep_counted(uncut)
+            if not count:
+                return materialize(found)
+
+            sought = seeking.select("key", "members").distinct()
+            sources = scratch.keep(salted_lookup(seeds, sought, ["key"], "inner", "doc_id"))
+            texts = scratch.keep(join_findings(texts, sources.select(*_DOCUMENT).distinct(), "left_semi"))
+            seeking, count = scratch.keep_counted(_within(seeking, self._possible(texts), "left_semi"))
+            turn, met, reach = F.expr("pmod(xxhash64(doc_id), members)"), 0, _WIDENING
+            while count:
+                due = sources.where(turn.between(met, reach - 1)).selectExpr("key", "doc_id AS source_id").distinct()
+                pairs = seeking.join(due, "key").where("source_id < doc_id")
+                found = found.union(scratch.keep(self._aligned(texts, pairs)))
+                seeking, count = scratch.keep_counted(_within(seeking.where(f"members > {reach}"), found, "left_anti"))
+                met, reach = reach, reach * _WIDENING
+            return materialize(found)
+
+    def _possible(self, texts: DataFrame) -> DataFrame:
+        """The spans of which all earlier texts together have enough shingles for a near copy."""
+        emit = partial(_place_shingles, self.shingle_words)
+        shingles = collisions(texts, _DOCUMENT, emit, "version long", "first long")
+        known = shingles.where("is_later").selectExpr("owner AS doc_id", "version", "first")
+        return _by_document(known).mapInArrow(partial(_possible_spans, self), _SPAN_SCHEMA)
+
+    def _aligned(self, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+        """The spans that the document of each pair nearly copies from its `source_id`."""
+        sources = texts.groupBy(F.col("doc_id").alias("source_id")).agg(F.collect_set("text").alias("source"))
+        pairs = pairs.select(*_DOCUMENT, "source_id").distinct()
+        both = (
+            salted_lookup(pairs, sources, ["source_id"], "inner", "doc_id")
+            .withColumn("source", F.explode("source"))
+            .join(texts.hint("shuffle_merge"), list(_DOCUMENT))
+        )
+        return both.mapInArrow(partial(_similar_spans, self), _SPAN_SCHEMA).distinct()
+
+
+def _within(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Join each row's span to the `spans` that hold all of it."""
+    outer = spans.select(*(F.col(name).alias(f"_{name}") for name in _SPAN)).hint("shuffle_merge")
+    return rows.join(outer, F.expr("doc_id = _doc_id AND version = _version AND _first <= first AND end <= _end"), how)
+
 
 def _by_document(spans: DataFrame) -> DataFrame:
     """One row per document, with the other columns as aligned arrays."""
@@ -176,9 +253,9 @@ def _shingle_spans(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Ite
         yield pa.record_batch({"item": rows["item"].flatten(), "shingles": sets})
 
 
-def _window_runs(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows with the same smallest shingle."""
-    shingle_words = math.ceil(0.4 * size)  # Longer shingles give shorter runs, and shorter ones more false collisions.
+def _window_runs(size: int, share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of windows with the same smallest shingle, which has a `share` of a window's words."""
+    shingle_words = math.ceil(share * size)  # Longer shingles give shorter runs, shorter ones more false collisions.
     per_window = size - shingle_words + 1
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
@@ -212,6 +289,47 @@ def _hash_windows(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield pa.record_batch([keys[heads], *located], ["key", "owner", "version", "first", "end"])
 
 
+def _seed_runs(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (runs.drop_columns("words") for runs in _window_runs(size, 0.65, batches))
+
+
+def _shingles_in_order(texts: pa.Array, size: int) -> list[np.ndarray]:
+    words = Words(texts)
+    counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
+    places = ranges(words.offsets[:-1], counts)
+    return np.split(words.span_hashes(places, places + size).view(np.int64), np.cumsum(counts)[:-1])
+
+
+def _place_shingles(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batches, "text"):
+        shingles = _shingles_in_order(rows["text"], size)
+        counts = np.array([len(own) for own in shingles])
+        owners = np.repeat(np.arange(len(rows)), counts)
+        columns = [np.concatenate(shingles), *(rows[name].take(owners) for name in _DOCUMENT), ranges(0, counts)]
+        yield pa.record_batch(columns, ["key", "owner", "version", "first"])
+
+
+def _possible_spans(rule: PassageDedup, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    seam = rule.shingle_words - 1
+    for rows in batches:
+        known = (np.bincount(places.values.to_numpy()) > 0 for places in rows["first"])
+        yield _as_spans(rows, (possible_stretches(own, rule.min_shingles, rule.threshold, seam) for own in known), seam)
+
+
+def _similar_spans(rule: PassageDedup, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in slices(slices(batches, "text"), "source"):
+        pairs = zip(*(_shingles_in_order(rows[name], rule.shingle_words) for name in ("text", "source")))
+        stretches = (similar_stretches(*pair, rule.min_shingles, rule.threshold) for pair in pairs)
+        yield _as_spans(rows, stretches, rule.shingle_words - 1)
+
+
+def _as_spans(rows: pa.RecordBatch, stretches: Iterable[Iterable[tuple[int, int]]], overhang: int) -> pa.RecordBatch:
+    """The spans of each row's stretches of shingles, the last of which has `overhang` more words."""
+    found = [(row, first, end + overhang) for row, own in enumerate(stretches) for first, end in own]
+    owners, firsts, ends = np.array(found, np.int64).reshape(-1, 3).T
+    return pa.record_batch([*(rows[name].take(owners) for name in _DOCUMENT), firsts, ends], list(_SPAN))
+
+
 def _cut_texts(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
     results = [(None, 0, [])] * len(texts)
     for row in np.flatnonzero(texts.is_valid()).tolist():

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import textwrap
 
 from scoreloom.llm.queries import remove_repeated_passages
 from scoreloom.llm.substring_dedup import PassageDedup
@@ -20,9 +21,33 @@ from tests.llm.samples import (
 )
 
 
+def nearly_copied(own: list[tuple], other: list[tuple]) -> set[int]:
+    """The words of all runs of 50 or more that are similar to a run of `other` with their first and last shingle."""
+
+    def runs(shingles: list[tuple], wanted: set) -> list[tuple[int, int]]:
+        places = {place for place, shingle in enumerate(shingles) if shingle in wanted}
+        firsts = sorted(place for place in places if place - 1 not in places)
+        ends = sorted((place + 1 for place in places if place + 1 not in places), reverse=True)
+        return [(first, end) for first in firsts for end in ends if first < end]
+
+    copied = set()
+    for first, end in runs(own, set(other)):
+        if end + 4 - first >= 50 and not copied.issuperset(range(first, end + 4)):
+            ours = set(own[first:end])
+            sources = (set(other[low:high]) for low, high in runs(other, ours))
+            if any({own[first], own[end - 1]} <= theirs and jaccard(ours, theirs) >= 0.8 for theirs in sources):
+                copied.update(range(first, end + 4))
+    return copied
+
+
 def remaining_words(rows: list[tuple]) -> dict[int, list[str]]:
-    """Compare all paragraphs and all windows of 50 words."""
+    """Compare all paragraphs, all windows of 50 words, and all runs of words in all pairs of documents."""
     removed, first_seen, paragraphs = set(), {}, {}
+    ordered = {doc_id: list(zip(*(words_of(text)[skip:] for skip in range(5)))) for doc_id, text in sorted(rows)}
+    distinct = {doc_id: set(shingles) for doc_id, shingles in ordered.items()}
+    for earlier, later in itertools.combinations(ordered, 2):
+        if not distinct[earlier].isdisjoint(distinct[later]):
+            removed.update((later, place) for place in nearly_copied(ordered[later], ordered[earlier]))
     for doc_id, text in sorted(rows):
         words, start = words_of(text), 0
         for first in range(len(words) - 49):
@@ -67,6 +92,29 @@ def test_pasted_edited_and_rewrapped_passages_match_brute_force(spark):
     assert_matches_brute_force(PassageDedup(block_shingles=800).report(corpus(spark, rows)), rows)
 
 
+def test_edited_passages_go_however_their_lines_break_and_short_repeats_stay(spark):
+    a, b, c, d, e = (prose(seed, 60).split() for seed in range(20, 25))
+
+    def changed(words: list[str]) -> list[str]:
+        return [*words[:30], "changed", *words[31:]]
+
+    def wrapped(words: list[str], width: int) -> str:
+        return textwrap.fill(" ".join(words), width, break_long_words=False)
+
+    # The many documents with only a part of `d` come before the one that has all of it.
+    kept = [" ".join(part) for part in [d[:40], d[20:]] * 20]
+    kept += [wrapped(a, 70), wrapped(b, 70), wrapped(c, 1), wrapped(d, 70), wrapped(e, 70)]
+    kept += [wrapped([*changed(e)[:49], "and", "more"], 70), wrapped([*a[:30], *b[:30]], 70)]
+    copies = {
+        wrapped(changed(a), 70): "",
+        wrapped(["before", *b[:30], "two", "more", *b[30:], "after"], 45): "before after",
+        wrapped(["own", "heading", *changed(c), "footer"], 1): "own heading footer",
+        wrapped(changed(d), 70): "",
+    }
+    report = PassageDedup().report(corpus(spark, list(enumerate([*kept, *copies])))).orderBy("doc_id")
+    assert [words_of(row.text) for row in report.collect()] == [words_of(text) for text in [*kept, *copies.values()]]
+
+
 def test_the_job_matches_brute_force(spark, small_tables):
     rows = table_rows(small_tables, "documents", "doc_id", "text")
     assert_matches_brute_force(remove_repeated_passages(spark, small_tables), rows)
