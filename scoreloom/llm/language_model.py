@@ -1,7 +1,8 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts by how likely it finds them.
 
 Tokens are lower-cased words and one end token per text. All of them are counted exactly. Workers get only the
-commonest ones and the weights, both of a fixed size; the counts of rarer tokens stay in a table and are joined.
+commonest ones, the weights and one number per leaf of the tree; the counts of rarer tokens stay in a table and are
+joined.
 """
 
 from __future__ import annotations
@@ -21,13 +22,14 @@ from scoreloom.llm.batches import (
     gathered,
     list_column,
     matrix_column,
+    offsets_of,
     per_worker,
     ranges,
     run_offsets,
     slices,
 )
 from scoreloom.llm.corpus import texts_of
-from scoreloom.llm.maxent import CLASSES, OTHER_WORDS, WIDTH, HashedSoftmax, Lexicon, Tokens
+from scoreloom.llm.maxent import CLASSES, HEADS, OTHER_WORDS, WIDTH, HashedSoftmax, Lexicon, Tokens
 from scoreloom.operators.skew import lookup
 
 _BLOCKS = 64
@@ -60,7 +62,8 @@ class LanguageModel:
             for rows in slices(batches, "text"):
                 tokens = Tokens.of(rows["text"])
                 places, symbols = lexicon().look_up(tokens)
-                per_count = model.log_probabilities(symbols, tokens.offsets) - lexicon().log_mass[symbols]
+                per_count = model.log_probabilities(symbols, tokens.hashes, tokens.offsets)
+                per_count -= lexicon().log_mass(symbols)
                 rare = np.flatnonzero(places < 0)
                 yield pa.record_batch(
                     {
@@ -99,7 +102,7 @@ class LanguageModel:
 def train_language_model(
     docs: DataFrame,
     *,
-    table_bits: int = 18,
+    table_bits: int | None = None,
     lexicon_size: int = 2**19,
     mixings: int = 2,
     id_column: str = "doc_id",
@@ -110,7 +113,10 @@ def train_language_model(
     The rows are divided at random into `mixings` shares. For each, all tasks start from the same `2**table_bits` rows
     of weights and follow the gradient of their own texts. Their changes are then averaged, each row's by how often a
     task visited it (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010).
-    At most `lexicon_size` tokens are broadcast.
+    By default the number of rows grows with the square root of the number of tokens.
+
+    At most `lexicon_size` tokens are broadcast, each with its own leaf. Rarer ones find theirs by their hash, among
+    at least as many leaves as they are; where some meet in one, their counts decide.
     """
     texts = texts_of(docs, id_column, text_column)
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token long, ending long, count long")
@@ -120,9 +126,11 @@ def train_language_model(
         distinct=F.count("*"),
     )
     is_common = F.col("count") > _largest_rare_count(counts, lexicon_size)
-    arrays = _design_classes(counts, counts.where(is_common).toArrow())
+    arrays = _design_classes(counts, counts.where(is_common).toArrow(), counts.where(~is_common))
     lexicon = per_worker(docs.sparkSession, arrays, lambda source: Lexicon(*source))
 
+    if table_bits is None:
+        table_bits = max(18, figures["tokens"].bit_length() // 2 + 6)
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
     for share in range(mixings):
         chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(mixings)) == share)
@@ -155,8 +163,8 @@ def _largest_rare_count(counts: DataFrame, lexicon_size: int) -> int:
     return 0
 
 
-def _design_classes(counts: DataFrame, common: pa.Table) -> tuple[np.ndarray, ...]:
-    """Cut the endings into classes of like weight and find each class's commonest words: the arguments of `Lexicon`."""
+def _design_classes(counts: DataFrame, common: pa.Table, rare: DataFrame) -> tuple[np.ndarray, ...]:
+    """Cut the endings into classes of like weight and lay out each class's words: the arguments of `Lexicon`."""
     common = common.sort_by([("ending", "ascending"), ("token", "ascending")])
     tokens, endings, frequencies = (common[name].to_numpy() for name in ("token", "ending", "count"))
     # The power keeps the few commonest words from using up most of the classes.
@@ -164,18 +172,43 @@ def _design_classes(counts: DataFrame, common: pa.Table) -> tuple[np.ndarray, ..
     cuts = np.searchsorted(weight, weight[-1:, None] * np.arange(1, CLASSES) / CLASSES)
     bounds = np.unique(endings[cuts])
 
+    class_of = F.expr(_search_expression(bounds.tolist(), 0)).alias("class")
+    sizes, totals = np.zeros((2, CLASSES), np.int64)
+    for number, size, total in counts.groupBy(class_of).agg(F.count("*"), F.expr("sum(count + 1)")).collect():
+        sizes[number], totals[number] = size, total
+
     classes = np.searchsorted(bounds, endings, "right")
-    order = np.lexsort([-frequencies, classes])
-    symbols = classes * WIDTH
-    symbols[order] += np.minimum(ranges(0, np.bincount(classes)), OTHER_WORDS)
+    listed, ranks = np.bincount(classes, minlength=CLASSES), np.empty_like(classes)
+    ranks[np.lexsort([-frequencies, classes])] = ranges(0, listed)
+    heads, deep = classes * WIDTH + np.minimum(ranks, OTHER_WORDS), ranks >= OTHER_WORDS
+    forks = (sizes - np.minimum(listed, OTHER_WORDS) + WIDTH - 2) // (WIDTH - 1)
+    spare = (WIDTH - 1) * forks + 1 - np.maximum(listed - OTHER_WORDS, 0)
+    leaves = np.where(deep, forks[classes] + ranks - OTHER_WORDS, 0)
 
     # Every count is raised by one, and each class has one more for the words that were never seen.
-    mass = np.bincount(symbols, frequencies + 1.0, CLASSES * WIDTH).astype(float).reshape(CLASSES, WIDTH)
-    mass[: len(bounds) + 1, OTHER_WORDS] = 1
-    classified = counts.withColumn("class", F.expr(_search_expression(bounds.tolist(), 0)))
-    for number, total in classified.groupBy("class").agg(F.expr("sum(count + 1)")).collect():
-        mass[number, OTHER_WORDS] += total - mass[number, :OTHER_WORDS].sum()
-    return tokens, frequencies, symbols, bounds, mass.ravel()
+    mass = np.bincount(heads, frequencies + 1.0, HEADS).astype(float).reshape(CLASSES, WIDTH)
+    mass[:, OTHER_WORDS] = totals - mass[:, :OTHER_WORDS].sum(axis=1) + (np.arange(CLASSES) <= len(bounds))
+
+    edges = WIDTH * offsets_of(forks)
+    tail_mass = np.zeros(edges[-1])
+    tail_mass[(edges[classes] + leaves - 1)[deep]] = frequencies[deep] + 1
+    last, choices = (F.lit(values.tolist())[F.col("class")] for values in (edges[1:] - 1, spare))
+    placed = rare.select("*", class_of).groupBy((last - F.pmod("token", choices)).alias("place"))
+    hashed = placed.agg(F.expr("sum(count + 1) AS mass")).toArrow()
+    tail_mass[hashed["place"].to_numpy()] = hashed["mass"].to_numpy()
+    tails = forks, spare, _tail_log_mass(tail_mass, forks, spare)
+    return tokens, frequencies, leaves * HEADS + heads, bounds, mass.ravel(), *tails
+
+
+def _tail_log_mass(mass: np.ndarray, forks: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """The log masses of each fork's children, from the masses of the leaves. Spare leaves share the unseen words'."""
+    for tail, count, unlisted in zip(np.split(mass, WIDTH * np.cumsum(forks)), forks.tolist(), spare.tolist()):
+        tail[-unlisted:] += 1 / unlisted
+        while count > 1:
+            first = (count - 2) // WIDTH + 1  # The forks from this one on have no child that is still to be summed.
+            tail[first - 1 : count - 1] = tail.reshape(-1, WIDTH)[first:count].sum(axis=1)
+            count = first
+    return np.log(mass).astype(np.float32).reshape(-1, WIDTH)
 
 
 def _search_expression(bounds: list[int], below: int) -> str:
@@ -195,7 +228,7 @@ def _mixed_change(texts: DataFrame, lexicon: Callable[[], Lexicon], weights: np.
         model = HashedSoftmax(lexicon(), start.value.copy())
         for rows in slices(batches, "text"):
             tokens = Tokens.of(rows["text"])
-            model.learn(lexicon().look_up(tokens)[1], tokens.offsets)
+            model.learn(lexicon().look_up(tokens)[1], tokens.hashes, tokens.offsets)
         if model.visits.any():
             model.weights -= start.value
             yield _updates(np.arange(_BLOCKS), model.visits, model.weights)

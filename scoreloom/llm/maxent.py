@@ -1,9 +1,10 @@
 """The arithmetic of a hashed maximum-entropy language model, on batches of tokens.
 
-A token's probability is factored over a small tree (Goodman, "Classes for Fast Maximum Entropy Training", 2001): a
+A token's probability is factored over a tree (Goodman, "Classes for Fast Maximum Entropy Training", 2001): a
 softmax picks one of 16 groups, a second one of its 16 classes, and a third one of that class's 15 commonest words or
-its other words, among which the counts decide. Classes gather words with like endings, so an unseen word has one too.
-The three choices together are the token's symbol. Weights are looked up by hashing the context with the tree's node
+its other words. For those, the choices go on down the class's tail: a tree with a leaf for each, as deep as it takes.
+Classes gather words with like endings, so an unseen word has one too. All choices together are the token's symbol.
+Weights are looked up by hashing the words of the context with the tree's node
 (Mikolov et al., "Strategies for Training Large Scale Neural Network Language Models", 2011).
 """
 
@@ -16,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from scoreloom.llm.batches import ranges
+from scoreloom.llm.batches import offsets_of, ranges
 from scoreloom.llm.words import Words, mix
 
 BITS_PER_CHOICE = 4
@@ -25,6 +26,10 @@ LEVELS = 3
 CLASSES = WIDTH ** (LEVELS - 1)
 OTHER_WORDS = WIDTH - 1
 
+# A symbol is its first three choices, plus this number times its node in the tail. The nodes of a tail are numbered as
+# in a heap: 0 is the root, the children of n begin at WIDTH * n + 1, and all forks come before all leaves.
+HEADS = CLASSES * WIDTH
+
 # How far back the tokens of each feature lie: a bigram, a trigram and two skip features.
 FEATURES = ((1,), (1, 2), (2,), (3,))
 
@@ -51,14 +56,26 @@ class Tokens(NamedTuple):
 
 
 class Lexicon:
-    """The commonest tokens with their counts and symbols, the classes' first endings and the symbols' masses."""
+    """The commonest tokens with their counts and symbols, the classes' first endings and the symbols' masses.
+
+    Each class's tail has `forks` inner nodes. Unlisted tokens are hashed to its last `spare` leaves.
+    """
 
     def __init__(
-        self, tokens: np.ndarray, counts: np.ndarray, symbols: np.ndarray, bounds: np.ndarray, mass: np.ndarray
+        self,
+        tokens: np.ndarray,
+        counts: np.ndarray,
+        symbols: np.ndarray,
+        bounds: np.ndarray,
+        mass: np.ndarray,
+        forks: np.ndarray,
+        spare: np.ndarray,
+        tail_log_mass: np.ndarray,
     ):
         self._index, self._symbols, self._bounds = pd.Index(tokens), np.append(symbols, 0), bounds
         self.log_counts = np.log1p(np.append(counts, 0))
-        self.log_mass = np.log(np.maximum(mass, 1))
+        self._log_mass, self._spare = np.log(np.maximum(mass, 1)), spare
+        self.forks, self.first_forks, self.tail_log_mass = forks, offsets_of(forks), tail_log_mass
         # Without any weights, these make the model a smoothed unigram model.
         shares = [mass.reshape(WIDTH**level, WIDTH, -1).sum(axis=2) + 1e-12 for level in range(LEVELS)]
         self.biases = [np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32) for share in shares]
@@ -67,9 +84,18 @@ class Lexicon:
         """Each token's place in the lexicon, or -1, and its symbol."""
         places = self._index.get_indexer(tokens.hashes)
         symbols, unlisted = self._symbols[places], np.flatnonzero(places < 0)
-        symbols[unlisted] = np.searchsorted(self._bounds, tokens.endings[unlisted], "right") * WIDTH + OTHER_WORDS
+        classes = np.searchsorted(self._bounds, tokens.endings[unlisted], "right")
+        leaves = WIDTH * self.forks[classes] - tokens.hashes[unlisted] % self._spare[classes]
+        symbols[unlisted] = leaves * HEADS + classes * WIDTH + OTHER_WORDS
         return places, symbols
 
+    def log_mass(self, symbols: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each symbol's mass."""
+        leaves, heads = np.divmod(symbols, HEADS)
+        logs, deep = self._log_mass[heads], np.flatnonzero(leaves)
+        logs[deep] = self.tail_log_mass.ravel()[WIDTH * self.first_forks[heads[deep] // WIDTH] + leaves[deep] - 1]
+        return logs
+
 
 class HashedSoftmax:
     """A table whose number of rows is a power of two. Each row weighs one node's choices in one context."""
@@ -77,22 +103,22 @@ class HashedSoftmax:
     def __init__(self, lexicon: Lexicon, weights: np.ndarray):
         self.weights = weights
         self.visits = np.zeros(len(weights))
-        self._biases = lexicon.biases
+        self._lexicon = lexicon
         nodes = mix(np.arange(LEVELS * CLASSES)) % len(weights)
         self._node_hashes = nodes.view(np.int64).reshape(LEVELS, CLASSES)
 
-    def log_probabilities(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The natural logarithm of each symbol's probability after those before it in its text."""
+    def log_probabilities(self, symbols: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The natural logarithm of each symbol's probability after the tokens before it, known by their `hashes`."""
         result = np.zeros(len(symbols))
-        for part, _, chosen, logits in self._choices(symbols, offsets):
+        for part, _, chosen, logits in self._choices(symbols, hashes, offsets):
             result[part] += logits.ravel()[chosen] - np.log(np.exp(logits) @ np.ones(WIDTH, np.float32))
         return result
 
-    def learn(self, symbols: np.ndarray, offsets: np.ndarray) -> None:
+    def learn(self, symbols: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> None:
         """Take gradient steps on the symbols' log-likelihood, and count the visits to each row."""
         # Pairs of weights are added as complex numbers, which halves the scattered additions.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)[:, None]
-        for _, rows, chosen, logits in self._choices(symbols, offsets):
+        for _, rows, chosen, logits in self._choices(symbols, hashes, offsets):
             gradient = np.exp(logits, out=logits)
             gradient /= -(gradient @ np.ones(WIDTH, np.float32))[:, None]
             gradient.ravel()[chosen] += 1
@@ -104,26 +130,37 @@ class HashedSoftmax:
                 steps = _RATE / (_PRIOR_VISITS + before + len(FEATURES) * (self.visits[own] - before))
                 np.add.at(pairs, (own * (WIDTH // 2) + columns).ravel(), (by_pair * steps.astype(np.complex64)).ravel())
 
-    def _choices(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For each few thousand tokens and each level: their slice, weight rows, flat true choices and logits."""
-        contexts = self._contexts(symbols, offsets)
+    def _choices(self, symbols: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """For each few thousand tokens and each level: their places, weight rows, flat true choices and logits."""
+        contexts = self._contexts(hashes, offsets)
         for first in range(0, len(symbols), _TOKENS_PER_STEP):
             part = slice(first, first + _TOKENS_PER_STEP)
-            for level, biases in enumerate(self._biases):
-                path = symbols[part] >> BITS_PER_CHOICE * (LEVELS - 1 - level)
+            leaves, heads = np.divmod(symbols[part], HEADS)
+            for level, biases in enumerate(self._lexicon.biases):
+                path = heads >> BITS_PER_CHOICE * (LEVELS - 1 - level)
                 nodes = path >> BITS_PER_CHOICE
                 rows = contexts[:, part] ^ self._node_hashes[level][nodes]
-                logits = biases.take(nodes, axis=0)
-                for own in rows:
-                    logits += self.weights.take(own, axis=0)
-                yield part, rows, np.arange(0, logits.size, WIDTH) + (path & WIDTH - 1), logits
-
-    def _contexts(self, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The hash of each feature at each token. Before a text's start stands a symbol of its own."""
-        places, start = ranges(0, np.diff(offsets)), CLASSES * WIDTH
-        earlier = {back: np.where(places < back, start, np.roll(symbols, back)) for back in set().union(*FEATURES)}
-        contexts = np.empty((len(FEATURES), len(symbols)), np.int64)
+                yield part, *self._choice(rows, path, biases.take(nodes, axis=0))
+            while len(deep := np.flatnonzero(leaves)):
+                path = leaves[deep] - 1
+                leaves[deep] = path >> BITS_PER_CHOICE
+                nodes = self._lexicon.first_forks[heads[deep] // WIDTH] + leaves[deep]
+                rows = contexts[:, first + deep] ^ (mix(HEADS + nodes) & len(self.weights) - 1).view(np.int64)
+                yield first + deep, *self._choice(rows, path, self._lexicon.tail_log_mass.take(nodes, axis=0))
+
+    def _choice(self, rows: np.ndarray, path: np.ndarray, logits: np.ndarray) -> tuple:
+        for own in rows:
+            logits += self.weights.take(own, axis=0)
+        return rows, np.arange(0, logits.size, WIDTH) + (path & WIDTH - 1), logits
+
+    def _contexts(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """The hash of each feature at each token. Before a text's start stands a token of its own."""
+        places, start = ranges(0, np.diff(offsets)), 1
+        earlier = {back: np.where(places < back, start, np.roll(hashes, back)) for back in set().union(*FEATURES)}
+        contexts = np.empty((len(FEATURES), len(hashes)), np.int64)
         for number, feature in enumerate(FEATURES):
-            packed = sum(earlier[back] << 16 * place for place, back in enumerate(feature, 1)) + number
-            contexts[number] = mix(packed) & len(self.weights) - 1
+            packed = mix(np.array([number]))
+            for back in feature:
+                packed = mix(packed + earlier[back].view(np.uint64))
+            contexts[number] = packed & len(self.weights) - 1
         return contexts

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scoreloom.frames import local_frame
 from scoreloom.llm import language_model
 from scoreloom.llm.language_model import train_language_model
-from scoreloom.llm.maxent import CLASSES, WIDTH, HashedSoftmax
+from scoreloom.llm.maxent import CLASSES, HEADS, WIDTH, HashedSoftmax
 from scoreloom.llm.quality import learn_from_labels, learn_from_preferences
 from scoreloom.llm.queries import rate_quality, score_by_language_model
 from tests.llm.samples import corpus, in_any_order, odd_rows, prose, table_rows, words_of
@@ -118,10 +118,28 @@ def test_word_order_and_skips_are_learnt_and_probabilities_add_up(spark, monkeyp
     every_symbol = np.arange(CLASSES * WIDTH)
     after_one_word = np.column_stack([np.full_like(every_symbol, WIDTH), every_symbol]).ravel()
     softmax = HashedSoftmax(model.lexicon(), model.weights)
-    logs = softmax.log_probabilities(after_one_word, np.arange(0, len(after_one_word) + 1, 2))
+    logs = softmax.log_probabilities(after_one_word, after_one_word, np.arange(0, len(after_one_word) + 1, 2))
     assert np.exp(logs[1::2]).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("lexicon_size", [2**19, 50])
+def test_uncommon_words_with_one_ending_are_told_apart_as_context_and_as_output(spark, lexicon_size):
+    rows = [(doc_id, f"left{doc_id % 300}same right{doc_id % 300}same") for doc_id in range(12_000)]
+    model = train_language_model(corpus(spark, rows), lexicon_size=lexicon_size)
+    trials = [f"left{n + a}same right{n + b}same" for n in range(299) for a, b in [(0, 0), (1, 0), (0, 1)]]
+    scored = model.score(corpus(spark, list(enumerate(trials)))).orderBy("doc_id").collect()
+    fitting, other_context, other_output = np.array([row.score for row in scored]).reshape(-1, 3).T
+    assert np.mean(fitting > other_context + 0.1) > 0.9
+    assert np.mean(fitting > other_output + 0.1) > 0.9
+
+    tails = enumerate(model.lexicon().forks.tolist())
+    symbols = [leaf * HEADS + (n + 1) * WIDTH - 1 for n, forks in tails for leaf in range(forks, WIDTH * forks + 1)]
+    symbols = np.array(symbols + [head for head in range(HEADS) if (head + 1) % WIDTH])
+    softmax = HashedSoftmax(model.lexicon(), model.weights)
+    logs = softmax.log_probabilities(symbols, symbols, np.arange(len(symbols) + 1))
+    assert np.exp(logs).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_an_untrained_model_knows_no_token(spark):
     model = train_language_model(corpus(spark, []), table_bits=8)
     assert model.score(corpus(spark, [])).collect() == []
