@@ -9,23 +9,33 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from scoreloom.llm.batches import offsets_of
+from scoreloom.llm.batches import rows_of, run_offsets
+
+# The shingles of many texts, and the offsets of each text's.
+Ragged = tuple[np.ndarray, np.ndarray]
 
 _ROUNDING = 1e-9
 
 
-def possible_stretches(is_known: np.ndarray, least: int, threshold: float, seam: int) -> Iterator[tuple[int, int]]:
-    """The longest stretches of `least` or more shingles that could be similar to a text which has only known ones.
+def edited_stretches(own: Ragged, other: Ragged, least: int, threshold: float) -> np.ndarray:
+    """The pair, first and end of the `similar_stretches` of many pairs of texts, as three rows.
 
-    Where this text has unknown shingles, the other has as many of its own, or at least the `seam` that spans a gap.
+    Most pairs share too little, or just one verbatim block, which is no edited stretch. They are told apart at once.
     """
-    firsts, ends = np.flatnonzero(np.diff(is_known, prepend=False, append=False)).reshape(-1, 2).T
-    known, seams = offsets_of(ends - firsts), offsets_of(np.minimum(firsts[1:] - ends[:-1], seam))
-    opening, closing = known[:-1] - threshold * (firsts + seams), known[1:] - threshold * (ends + seams)
-    reached = ends[::-1][np.searchsorted(np.maximum.accumulate(closing[::-1]), opening - _ROUNDING)]
-    chosen = (reached - firsts >= least) & (reached > np.maximum.accumulate(np.append(0, reached))[:-1])
-    return zip(firsts[chosen].tolist(), reached[chosen].tolist())
+    (shingles, offsets), (theirs, their_offsets) = own, other
+    pairs = rows_of(offsets)
+    places = pc.index_in(shingles + pairs, value_set=pa.array(theirs + rows_of(their_offsets)))
+    known = np.flatnonzero(places.is_valid())
+    blocks = run_offsets(pairs[known], known - np.arange(len(known)), places.drop_null().to_numpy() - known)
+    shared, parts = (np.bincount(pairs[chosen], minlength=len(offsets)) for chosen in (known, known[blocks[:-1]]))
+    found = []
+    for pair in np.flatnonzero((parts > 1) & (shared >= threshold * least - _ROUNDING)).tolist():
+        both = shingles[offsets[pair] : offsets[pair + 1]], theirs[their_offsets[pair] : their_offsets[pair + 1]]
+        found += [(pair, first, end) for first, end in similar_stretches(*both, least, threshold)]
+    return np.array(found, np.int64).reshape(-1, 3).T
 
 
 def similar_stretches(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> Iterator[tuple[int, int]]:

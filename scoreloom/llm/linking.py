@@ -51,10 +51,11 @@ def cluster_sets(
     load_sets: Callable[[DataFrame], DataFrame],
     threshold: float,
     block_shingles: int = BLOCK_SHINGLES,
+    address: Sequence[str] = ("doc_id", "version"),
 ) -> DataFrame:
-    """Add to each sketch the struct `earliest`: the smallest `doc_id` and `version` that its set is connected to.
+    """Add to each sketch the struct `earliest`: the smallest `address` that its set is connected to.
 
-    `sketches` has those two columns, a `digest` and a `signature`, and each is numbered with an `item`.
+    `sketches` has those columns, `doc_id` first, a `digest` and a `signature`, and each is numbered with an `item`.
     `find_buckets` turns items with signatures into the rows of `shared_buckets`. `load_sets` turns sketches into rows
     of `item` and the array `shingles`.
     """
@@ -71,7 +72,7 @@ def cluster_sets(
     sets = scratch.keep(sets.withColumn("size", F.size("shingles")))
     links = _link_cells(scratch, cells, sets, threshold, block_shingles)
 
-    own = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "version")
+    own = F.struct(F.isnull("doc_id").alias("has_no_id"), *address)
     linked = scratch.keep(connected_components(scratch, copies.union(links)).join(described, "item"))
     grouped = with_group_figures(linked, ["component"], "item", earliest=(F.min, own)).select("item", "earliest")
     return described.join(grouped, "item", "left").withColumn("earliest", F.coalesce("earliest", own)).drop("item")

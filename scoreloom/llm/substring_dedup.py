@@ -1,71 +1,81 @@
 """Remove long passages that an earlier document already has, leaving the rest of each text as it is.
 
 Paragraphs are banded by their MinHash signatures, colliding ones are verified by exact Jaccard similarity, and each
-connected component stays only in its earliest document.
+connected component stays only in its earliest document. A passage may be pasted into a line or wrapped over many, so
+three kinds of paragraph are banded:
 
-That alone would miss a passage that is pasted into a longer paragraph, or that runs over several short ones. So each
-window of `min_words` words is also treated as a paragraph, under one band of one row: the smallest hash of its long
-shingles. Equal windows always collide there, and neighbouring ones mostly share it and travel as one run.
+- Lines of at least `min_words` words.
+- Windows of `min_words` words, under one band of one row: the smallest hash of their long shingles. Equal windows
+  always collide there, and neighbouring ones mostly share it and travel together. No verbatim passage is missed.
+- Runs of words that begin or end at an anchor, which the words themselves choose. An edit can break every window of a
+  passage, but both copies still have an anchor in common, and a run from there that lies within the passage.
 
-An edit can break all of those windows, but a similar passage still has a verbatim one of about half the size. These
-seeds are banded in the same way, and the texts that share one are aligned and verified, whatever their lines.
+Windows and runs link a place in a text to one in the earliest text of their group. Only the words around those two
+places are then aligned, to find where the passage ends. So the work grows with the places, not with their pairs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
-from scoreloom.frames import materialize, union_all
-from scoreloom.llm.alignment import possible_stretches, similar_stretches
-from scoreloom.llm.batches import as_matrix, list_column, ragged_lists, ranges, rows_of, run_offsets, slices
+from scoreloom.frames import materialize
+from scoreloom.llm.alignment import edited_stretches
+from scoreloom.llm.batches import as_matrix, list_column, offsets_of, ranges, run_offsets, slices
 from scoreloom.llm.corpus import join_findings, unwrap_rows, versioned_texts, wrap_rows
 from scoreloom.llm.grouping import collisions, salted_lookup, with_group_figures
 from scoreloom.llm.linking import BLOCK_SHINGLES, cluster_sets, shared_buckets
 from scoreloom.llm.scratch import Scratch
+from scoreloom.llm.spans import DOCUMENT, SPAN, SPAN_SCHEMA, Spans, by_document, cut_out, excerpts, outside, with_texts
 from scoreloom.llm.words import Words, mix, sketch_sets
 
-_MAX_HASHES = 128
+# Gives the paragraphs of a batch, and the anchor of each. Only paragraphs with the same anchor can be linked.
+_Paragraphs = Callable[[pa.RecordBatch, Words], tuple[Spans, np.ndarray]]
 
-# A seed that is still uncut meets this many times more of the texts that share it than it has met so far.
-_WIDENING = 32
+# An anchor already keeps most runs apart, so their bands need fewer rows than those of lines.
+_HASHES_PER_LINE = 128
+_HASHES_PER_RUN = 64
+
+# The share of a window's words in the shingle that stands for it. Longer shingles change more often from one window
+# to the next, and shorter ones collide more often by chance.
+_WINDOW_SHARE = 0.4
+_ANCHOR_SHARE = 0.65
+
+# Long texts are aligned in overlapping tiles of about this many words.
+_TILE_WORDS = 4096
 
 # Stands for a null id, so that such a row gives way to all others.
 _LAST_ID = 2**63 - 1
 
-# A span is a document's words from `first` up to `end`.
-_DOCUMENT = ("doc_id", "version")
-_SPAN = (*_DOCUMENT, "first", "end")
-_SPAN_SCHEMA = ", ".join(f"{name} long" for name in _SPAN)
+_PLACE_COLUMNS = ("version long", "first long", "end long")
 
-_CUT_TYPE = pa.struct(
-    {
-        "text": pa.string(),
-        "n_removed_words": pa.int64(),
-        "removed_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
-    }
-)
+
+def tuned_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
+    """The number of bands and of rows in each: the most selective layout that finds a link with the given chance."""
+    layouts = [(math.ceil(math.log1p(-recall) / math.log1p(-(threshold**rows))), rows) for rows in range(1, 33)]
+    return [layouts[0], *((bands, rows) for bands, rows in layouts if bands * rows <= max_hashes)][-1]
 
 
 @dataclass(frozen=True)
 class PassageDedup:
     """Removes passages of at least `min_words` words that a document with a smaller id has too.
 
-    These are paragraphs (lines) whose shingles are connected to that document's by a similarity of `threshold`, each
-    link being found with a probability of at least `recall`, and all verbatim runs of words, whatever their case and
-    white space. So are runs of words, across or within lines, that begin and end with a shingle of that document and
-    have a similarity of `threshold` to a run of its words. Shorter repeats and repeats within one document stay.
+    These are lines whose shingles are connected to that document's by a similarity of `threshold`, and all verbatim
+    runs of words, whatever their case and white space. So are runs of words, across or within lines, that begin and end
+    with a shingle of that document and have a similarity of `threshold` to a run of its words. Each link between
+    paragraphs is found with a probability of at least `recall`. An edited passage is compared with the earliest
+    document of each of its runs, so it can stay if all of those have too little of it. Shorter repeats and repeats
+    within one document stay.
 
     Null and empty texts stay as they are. Rows that share an id count as one document, and so do all rows without an
-    id, which comes last.
+    id, which comes last. An empty table gives no rows. A worker needs about 25 times the size of the longest text.
     """
 
     min_words: int = 50
@@ -80,11 +90,8 @@ class PassageDedup:
 
     @property
     def banding(self) -> tuple[int, int]:
-        """The number of bands and of rows in each: the most selective layout that has the recall."""
-        layouts = [
-            (math.ceil(math.log1p(-self.recall) / math.log1p(-(self.threshold**rows))), rows) for rows in range(1, 33)
-        ]
-        return [layouts[0], *((bands, rows) for bands, rows in layouts if bands * rows <= _MAX_HASHES)][-1]
+        """The number of bands of a line's signature, and of rows in each."""
+        return tuned_bands(self.threshold, self.recall, _HASHES_PER_LINE)
 
     @property
     def min_shingles(self) -> int:
@@ -98,6 +105,21 @@ class PassageDedup:
         shingles = min(self.threshold * self.min_shingles / 2, 2 * shared_per_edit / 3)
         return max(math.ceil(shingles), 1) + self.shingle_words - 1
 
+    @property
+    def anchor_words(self) -> int:
+        """The length of an anchor. Of those within any `seed_words` words, the one with the smallest hash counts."""
+        return math.ceil(_ANCHOR_SHARE * self.seed_words)
+
+    @property
+    def run_words(self) -> int:
+        """The length of a run: what is left of the shortest passage from the last place where its anchor can be."""
+        return max(self.min_words - self.seed_words, 0) + self.anchor_words
+
+    @property
+    def run_threshold(self) -> float:
+        """The similarity that links runs. It is lower than that of passages, as an edit weighs more in fewer words."""
+        return self.threshold**1.5
+
     def report(self, docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
         """For each row: `doc_id`, the remaining `text`, `n_removed_words` and `removed_spans`, in code points."""
         return self._cut(docs, id_column, text_column).select("doc_id", "text", "n_removed_words", "removed_spans")
@@ -108,133 +130,128 @@ class PassageDedup:
 
     def _cut(self, docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         texts = versioned_texts(docs, id_column, text_column).withColumn("doc_id", F.nvl("doc_id", F.lit(_LAST_ID)))
-        spans = union_all([self._similar_paragraphs(texts), self._equal_windows(texts)])
-        spans = spans.union(self._edited_passages(texts, spans))
-        cuts = _by_document(spans).withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST_ID)))
-        cut = F.arrow_udf(_cut_texts, from_arrow_type(_CUT_TYPE))
+        with Scratch(texts.sparkSession) as scratch:
+            lines = self._link(scratch, texts, partial(_long_lines, self.min_words), self.threshold, _HASHES_PER_LINE)
+            windows, verbatim = self._link_windows(scratch, texts)
+            edited = self._grow(scratch, texts, windows.unionByName(self._link_runs(scratch, texts, verbatim)))
+            cuts = materialize(by_document(lines.select(*SPAN).union(verbatim).union(edited)))
+        cuts = cuts.withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST_ID)))
         return (
             join_findings(wrap_rows(docs, id_column, text_column), cuts, "left")
-            .withColumn("cut", cut(F.when(F.isnotnull("first"), F.col("text")), "first", "end"))
+            .withColumn("cut", cut_out(F.col("text"), F.col("first"), F.col("end")))
             .selectExpr("doc_id", "rest", "nvl(cut.text, text) AS text", "cut.n_removed_words", "cut.removed_spans")
         )
 
-    def _similar_paragraphs(self, texts: DataFrame) -> DataFrame:
-        bands, rows = self.banding
+    def _link(
+        self, scratch: Scratch, texts: DataFrame, paragraphs: _Paragraphs, threshold: float, max_hashes: int
+    ) -> DataFrame:
+        """The paragraphs whose component begins in an earlier document, each with that `source` span."""
+        bands, rows = tuned_bands(threshold, self.recall, max_hashes)
+        sketch = partial(_sketch, paragraphs, self.shingle_words, bands * rows)
+        sketches = texts.mapInArrow(sketch, f"{SPAN_SCHEMA}, anchor long, digest binary, signature binary")
 
         def load_sets(wanted: DataFrame) -> DataFrame:
-            chosen = join_findings(texts, _by_document(wanted), "inner")
-            return chosen.mapInArrow(partial(_shingle_spans, self.shingle_words), "item long, shingles array<long>")
+            chosen = with_texts(wanted, texts.select(*DOCUMENT, "text"))
+            return chosen.mapInArrow(partial(_shingle, self.shingle_words), "item long, shingles array<long>")
 
-        sketches = texts.mapInArrow(
-            partial(_sketch_paragraphs, self.min_words, self.shingle_words, bands * rows),
-            "doc_id long, version long, first long, end long, digest binary, signature binary",
-        )
-        with Scratch(texts.sparkSession) as scratch:
-            find_buckets = partial(shared_buckets, scratch, emit=partial(_band, bands))
-            clustered = cluster_sets(scratch, sketches, find_buckets, load_sets, self.threshold, self.block_shingles)
-            return materialize(clustered.where("earliest.doc_id < doc_id").select(*_SPAN))
+        with Scratch(texts.sparkSession) as inner:
+            find_buckets = partial(shared_buckets, inner, emit=partial(_band, bands))
+            clustered = cluster_sets(inner, sketches, find_buckets, load_sets, threshold, self.block_shingles, SPAN)
+            source = F.col("earliest").dropFields("has_no_id").alias("source")
+            return scratch.keep(clustered.where("earliest.doc_id < doc_id").select(*SPAN, source))
 
-    def _equal_windows(self, texts: DataFrame) -> DataFrame:
-        """Where all colliding runs have the same words, they are settled whole; the others window by window."""
-        with Scratch(texts.sparkSession) as scratch:
-            columns = "version long", "first long", "end long"
-            runs = collisions(texts, _DOCUMENT, partial(_window_runs, self.min_words, 0.4), *columns, "words long")
-            figures = {"earliest": (F.min, "owner"), "low": (F.min, "words"), "high": (F.max, "words")}
-            runs = with_group_figures(scratch.keep(runs), ["key"], "owner", **figures)
-            runs = runs.where("earliest < owner OR low < high").withColumnRenamed("owner", "doc_id")
-            runs = scratch.keep(runs.selectExpr(*_SPAN, "low = high AS is_copy"))
-
-            contested = join_findings(texts, _by_document(runs.where("NOT is_copy").select(*_SPAN)), "inner")
-            windows = collisions(contested, _DOCUMENT, partial(_hash_windows, self.min_words), *columns)
-            later = windows.where("is_later").select("owner", "version", "first", "end")
-            return materialize(runs.where("is_copy").select(*_SPAN).union(later))
-
-    def _edited_passages(self, texts: DataFrame, cut: DataFrame) -> DataFrame:
-        """A seed meets the first text that has it, then ever more of the earlier ones, until it is cut or has met all.
-
-        It seeks on only where those texts have enough of the shingles around it, so a common line makes few pairs.
+    def _link_windows(self, scratch: Scratch, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Link the windows of each bucket to its earliest ones, and also list those that are verbatim repeats.
+
+        Neighbouring windows with the same words as the earliest are settled together, and the others one by one.
         """
-        with Scratch(texts.sparkSession) as scratch:
-            columns = "version long", "first long", "end long"
-            seeds = collisions(texts, _DOCUMENT, partial(_seed_runs, self.seed_words), *columns)
-            seeds = scratch.keep(seeds.withColumnRenamed("owner", "doc_id"))
-            texts = scratch.keep(join_findings(texts, seeds.select(*_DOCUMENT).distinct(), "left_semi"))
-            figures = {"earliest": (F.min, "doc_id"), "members": (F.sum, F.lit(1))}
-            later = scratch.keep(with_group_figures(seeds, ["key"], "doc_id", **figures).where("is_later"))
-            found = scratch.keep(self._aligned(texts, later.withColumnRenamed("earliest", "source_id")))
-            uncut = _within(_within(later.where("members > 2"), found, "left_anti"), cut, "left_anti")
-            seeking, count = scratch.keep_counted(uncut)
-            if not count:
-                return materialize(found)
-
-            sought = seeking.select("key", "members").distinct()
-            sources = scratch.keep(salted_lookup(seeds, sought, ["key"], "inner", "doc_id"))
-            texts = scratch.keep(join_findings(texts, sources.select(*_DOCUMENT).distinct(), "left_semi"))
-            seeking, count = scratch.keep_counted(_within(seeking, self._possible(texts), "left_semi"))
-            turn, met, reach = F.expr("pmod(xxhash64(doc_id), members)"), 0, _WIDENING
-            while count:
-                due = sources.where(turn.between(met, reach - 1)).selectExpr("key", "doc_id AS source_id").distinct()
-                pairs = seeking.join(due, "key").where("source_id < doc_id")
-                found = found.union(scratch.keep(self._aligned(texts, pairs)))
-                seeking, count = scratch.keep_counted(_within(seeking.where(f"members > {reach}"), found, "left_anti"))
-                met, reach = reach, reach * _WIDENING
-            return materialize(found)
-
-    def _possible(self, texts: DataFrame) -> DataFrame:
-        """The spans of which all earlier texts together have enough shingles for a near copy."""
-        emit = partial(_place_shingles, self.shingle_words)
-        shingles = collisions(texts, _DOCUMENT, emit, "version long", "first long")
-        known = shingles.where("is_later").selectExpr("owner AS doc_id", "version", "first")
-        return _by_document(known).mapInArrow(partial(_possible_spans, self), _SPAN_SCHEMA)
-
-    def _aligned(self, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The spans that the document of each pair nearly copies from its `source_id`."""
-        sources = texts.groupBy(F.col("doc_id").alias("source_id")).agg(F.collect_set("text").alias("source"))
-        pairs = pairs.select(*_DOCUMENT, "source_id").distinct()
-        both = (
-            salted_lookup(pairs, sources, ["source_id"], "inner", "doc_id")
-            .withColumn("source", F.explode("source"))
-            .join(texts.hint("shuffle_merge"), list(_DOCUMENT))
+        band = partial(_band_windows, self.min_words, math.ceil(_WINDOW_SHARE * self.min_words))
+        shared = collisions(texts, DOCUMENT, band, *_PLACE_COLUMNS, "words long").withColumnRenamed("owner", "doc_id")
+        figures = {"earliest": (F.min, F.struct(*SPAN, "words")), "low": (F.min, "words"), "high": (F.max, "words")}
+        compared = scratch.keep(
+            with_group_figures(scratch.keep(shared), ["key"], "doc_id", **figures)
+            .where("earliest.doc_id < doc_id OR low < high")
+            .withColumn("is_copy", F.expr("earliest.doc_id < doc_id AND earliest.words = words"))
+            .select(*SPAN, F.col("earliest").dropFields("words").alias("source"), "is_copy")
         )
-        return both.mapInArrow(partial(_similar_spans, self), _SPAN_SCHEMA).distinct()
-
+        contested = with_texts(compared.where("NOT is_copy").select(*SPAN), texts)
+        windows = collisions(contested, DOCUMENT, partial(_hash_windows, self.min_words), *_PLACE_COLUMNS)
+        repeats = scratch.keep(windows.where("is_later").withColumnRenamed("owner", "doc_id").select(*SPAN))
+        links = compared.where("source.doc_id < doc_id").drop("is_copy")
+        return links, compared.where("is_copy").select(*SPAN).union(repeats)
+
+    def _link_runs(self, scratch: Scratch, texts: DataFrame, verbatim: DataFrame) -> DataFrame:
+        """Link the runs at all anchors that a later document shares other than in a `verbatim` passage."""
+        with Scratch(texts.sparkSession) as inner:
+            find = partial(_find_anchors, self.seed_words, self.anchor_words)
+            shared = inner.keep(collisions(texts, DOCUMENT, find, *_PLACE_COLUMNS).withColumnRenamed("owner", "doc_id"))
+            unsettled = outside(shared.where("is_later"), verbatim).select("key").distinct()
+            both_ways = (
+                f"inline(array(struct(first, first + {self.run_words} AS end, key AS anchor), "
+                f"struct(end - {self.run_words} AS first, end, ~key AS anchor)))"
+            )
+            runs = salted_lookup(shared, unsettled, ["key"], "inner", "doc_id").selectExpr(*DOCUMENT, both_ways)
+            holders = scratch.keep(with_texts(runs.where("first >= 0"), texts))
+        return self._link(scratch, holders, _listed_paragraphs, self.run_threshold, _HASHES_PER_RUN)
+
+    def _grow(self, scratch: Scratch, texts: DataFrame, links: DataFrame) -> DataFrame:
+        """The edited passages that reach out from the linked places."""
+        tiles = [F.expr(f"{side}.first DIV {_TILE_WORDS}") for side in ("own", "source")]
+        pairs = scratch.keep(
+            links.where("source.version != version")
+            .select(F.struct(*SPAN).alias("own"), "source")
+            .groupBy(*(f"{side}.{name}" for side in ("own", "source") for name in DOCUMENT), *tiles)
+            .agg(self._surroundings("own"), self._surroundings("source"))
+            .select("own", "source")
+        )
+        words = scratch.keep(excerpts(pairs.select("own.*").union(pairs.select("source.*")), texts))
+        theirs = words.select(F.struct(*SPAN).alias("source"), F.col("text").alias("source_text"))
+        both = salted_lookup(pairs, theirs, ["source"], "inner", "own").select("own.*", "source_text")
+        return both.join(words.hint("shuffle_merge"), list(SPAN)).mapInArrow(partial(_align, self), SPAN_SCHEMA)
 
-def _within(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    """Join each row's span to the `spans` that hold all of it."""
-    outer = spans.select(*(F.col(name).alias(f"_{name}") for name in _SPAN)).hint("shuffle_merge")
-    return rows.join(outer, F.expr("doc_id = _doc_id AND version = _version AND _first <= first AND end <= _end"), how)
+    def _surroundings(self, side: str) -> Column:
+        """Aggregate spans to one with a margin. Its ends are rounded, so that a much copied text gives few excerpts."""
+        first, end = F.min(f"{side}.first"), F.max(f"{side}.end")
+        margin = self.min_words + (end - first) / 2
+        unit = F.ceil(F.pow(2, F.floor(F.log2(margin)) - 1))
+        first, end = F.greatest(F.floor((first - margin) / unit), F.lit(0)), F.ceil((end + margin) / unit)
+        document = [F.col(f"{side}.{name}").alias(name) for name in DOCUMENT]
+        return F.struct(*document, (first * unit).alias("first"), (end * unit).alias("end")).alias(side)
 
 
-def _by_document(spans: DataFrame) -> DataFrame:
-    """One row per document, with the other columns as aligned arrays."""
-    names = [name for name in spans.columns if name not in _DOCUMENT]
-    listed = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct(*names)).alias("spans"))
-    return listed.select(*_DOCUMENT, *(F.col("spans")[name].alias(name) for name in names))
+def _long_lines(min_words: int, _rows: pa.RecordBatch, words: Words) -> tuple[Spans, np.ndarray]:
+    edges = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+    is_long = np.diff(edges) >= min_words
+    firsts, ends = edges[:-1][is_long], edges[1:][is_long]
+    return Spans(np.searchsorted(words.offsets, firsts, "right") - 1, firsts, ends), np.zeros_like(firsts)
 
 
-def _listed_spans(rows: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row of each span that `_by_document` lists, and its first and end word in the numbering of `words`."""
-    (firsts, offsets), (ends, _) = ragged_lists(rows["first"]), ragged_lists(rows["end"])
-    owners = rows_of(offsets)
-    return owners, firsts + words.offsets[owners], ends + words.offsets[owners]
+def _listed_paragraphs(rows: pa.RecordBatch, words: Words) -> tuple[Spans, np.ndarray]:
+    spans = Spans.listed(rows, words)
+    is_whole = spans.ends <= words.offsets[spans.owners + 1]
+    return Spans(*(part[is_whole] for part in spans)), rows["anchor"].flatten().to_numpy()[is_whole]
 
 
-def _located(rows: pa.RecordBatch, words: Words, owners: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> list:
-    """The columns of `_SPAN`, for spans that are given as `_listed_spans` gives them."""
-    return [*(rows[name].take(owners) for name in _DOCUMENT), *(np.stack([firsts, ends]) - words.offsets[owners])]
+def _anchored_sets(words: Words, spans: Spans, anchors: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    shingles, offsets = words.shingle_sets(spans.firsts, spans.ends, size)
+    return shingles ^ np.repeat(anchors, np.diff(offsets)), offsets
 
 
-def _sketch_paragraphs(
-    min_words: int, shingle_words: int, hashes: int, batches: Iterable[pa.RecordBatch]
+def _sketch(
+    paragraphs: _Paragraphs, shingle_words: int, hashes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
-        edges = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
-        is_long = np.diff(edges) >= min_words
-        firsts, ends = edges[:-1][is_long], edges[1:][is_long]
-        owners = np.searchsorted(words.offsets, firsts, "right") - 1
-        located = dict(zip(_SPAN, _located(rows, words, owners, firsts, ends)))
-        yield pa.record_batch(located | sketch_sets(*words.shingle_sets(firsts, ends, shingle_words), hashes))
+        spans, anchors = paragraphs(rows, words)
+        sketches = sketch_sets(*_anchored_sets(words, spans, anchors, shingle_words), hashes)
+        yield pa.record_batch(spans.columns(rows, words) | {"anchor": anchors} | sketches)
+
+
+def _shingle(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in slices(batches, "text"):
+        words = Words(rows["text"])
+        sets = list_column(*_anchored_sets(words, *_listed_paragraphs(rows, words), shingle_words))
+        yield pa.record_batch({"item": rows["item"].flatten(), "shingles": sets})
 
 
 def _band(bands: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,110 +262,67 @@ def _band(bands: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"key": keys.view(np.int64), "owner": np.repeat(rows["item"].to_numpy(), bands)})
 
 
-def _shingle_spans(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _smallest_shingles(words: Words, size: int, shingle_words: int) -> tuple[Spans, np.ndarray, np.ndarray]:
+    """The stretches in which all windows of `size` words have one smallest shingle, with its hash and its place."""
+    counts, per_window = np.maximum(np.diff(words.offsets) - size + 1, 0), size - shingle_words + 1
+    if not counts.any():
+        none = np.zeros(0, np.int64)
+        return Spans(none, none, none), none, none
+    hashes = words.span_hashes(slice(len(words.starts) + 1 - shingle_words), slice(shingle_words, None))
+    minima, covered = hashes, 1
+    while step := min(covered, per_window - covered):
+        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
+    windows, owners = ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
+    runs = run_offsets(minima[windows], owners)
+    firsts, lasts = windows[runs[:-1]], windows[runs[1:] - 1]
+    places = firsts + np.lib.stride_tricks.sliding_window_view(hashes, per_window)[firsts].argmin(axis=1)
+    return Spans(owners[runs[:-1]], firsts, lasts + size), mix(hashes[places]).view(np.int64), places
+
+
+def _keyed(rows: pa.RecordBatch, words: Words, keys: np.ndarray, spans: Spans) -> pa.RecordBatch:
+    return pa.record_batch([keys, *spans.columns(rows, words).values()], ["key", "owner", "version", "first", "end"])
+
+
+def _band_windows(size: int, shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
-        _, firsts, ends = _listed_spans(rows, words)
-        sets = list_column(*words.shingle_sets(firsts, ends, shingle_words))
-        yield pa.record_batch({"item": rows["item"].flatten(), "shingles": sets})
+        spans, keys, _ = _smallest_shingles(words, size, shingle_words)
+        spelled = words.span_hashes(spans.firsts, spans.ends).view(np.int64)
+        yield _keyed(rows, words, keys, spans).append_column("words", pa.array(spelled))
 
 
-def _window_runs(size: int, share: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows with the same smallest shingle, which has a `share` of a window's words."""
-    shingle_words = math.ceil(share * size)  # Longer shingles give shorter runs, shorter ones more false collisions.
-    per_window = size - shingle_words + 1
+def _find_anchors(size: int, anchor_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
-        counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
-        if not counts.any():
-            continue
-        minima = words.span_hashes(slice(len(words.starts) + 1 - shingle_words), slice(shingle_words, None))
-        covered = 1
-        while step := min(covered, per_window - covered):
-            minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
-        windows, owners = ranges(words.offsets[:-1], counts), np.repeat(np.arange(len(rows)), counts)
-        runs = run_offsets(minima[windows], owners)
-        firsts, ends, owners = windows[runs[:-1]], windows[runs[1:] - 1] + size, owners[runs[:-1]]
-        keys, spelled = minima[firsts].view(np.int64), words.span_hashes(firsts, ends).view(np.int64)
-        located = _located(rows, words, owners, firsts, ends)
-        yield pa.record_batch([keys, *located, spelled], ["key", "owner", "version", "first", "end", "words"])
+        spans, keys, places = _smallest_shingles(words, size, anchor_words)
+        yield _keyed(rows, words, keys, Spans(spans.owners, places, places + anchor_words))
 
 
 def _hash_windows(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each window of the listed runs. Equal ones that overlap, as in a looping text, make one span."""
+    """One row for each window of the listed spans. Equal ones that overlap, as in a looping text, make one span."""
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
-        owners, firsts, ends = _listed_spans(rows, words)
+        owners, firsts, ends = Spans.listed(rows, words)
         windows, owners = ranges(firsts, ends - firsts - size + 1), np.repeat(owners, ends - firsts - size + 1)
         keys = words.span_hashes(windows, windows + size).view(np.int64)
         order = np.lexsort([windows, keys])
         keys, windows, owners = keys[order], windows[order], owners[order]
-        spans = run_offsets(keys, owners, np.cumsum(np.diff(windows, prepend=0) > size))
-        heads, tails = spans[:-1], spans[1:] - 1
-        located = _located(rows, words, owners[heads], windows[heads], windows[tails] + size)
-        yield pa.record_batch([keys[heads], *located], ["key", "owner", "version", "first", "end"])
+        edges = run_offsets(keys, owners, np.cumsum(np.diff(windows, prepend=0) > size))
+        heads, tails = edges[:-1], edges[1:] - 1
+        yield _keyed(rows, words, keys[heads], Spans(owners[heads], windows[heads], windows[tails] + size))
 
 
-def _seed_runs(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (runs.drop_columns("words") for runs in _window_runs(size, 0.65, batches))
-
-
-def _shingles_in_order(texts: pa.Array, size: int) -> list[np.ndarray]:
+def _shingles_in_order(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     words = Words(texts)
     counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
     places = ranges(words.offsets[:-1], counts)
-    return np.split(words.span_hashes(places, places + size).view(np.int64), np.cumsum(counts)[:-1])
+    return words.span_hashes(places, places + size).view(np.int64), offsets_of(counts)
 
 
-def _place_shingles(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(batches, "text"):
-        shingles = _shingles_in_order(rows["text"], size)
-        counts = np.array([len(own) for own in shingles])
-        owners = np.repeat(np.arange(len(rows)), counts)
-        columns = [np.concatenate(shingles), *(rows[name].take(owners) for name in _DOCUMENT), ranges(0, counts)]
-        yield pa.record_batch(columns, ["key", "owner", "version", "first"])
-
-
-def _possible_spans(rule: PassageDedup, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    seam = rule.shingle_words - 1
-    for rows in batches:
-        known = (np.bincount(places.values.to_numpy()) > 0 for places in rows["first"])
-        yield _as_spans(rows, (possible_stretches(own, rule.min_shingles, rule.threshold, seam) for own in known), seam)
-
-
-def _similar_spans(rule: PassageDedup, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in slices(slices(batches, "text"), "source"):
-        pairs = zip(*(_shingles_in_order(rows[name], rule.shingle_words) for name in ("text", "source")))
-        stretches = (similar_stretches(*pair, rule.min_shingles, rule.threshold) for pair in pairs)
-        yield _as_spans(rows, stretches, rule.shingle_words - 1)
-
-
-def _as_spans(rows: pa.RecordBatch, stretches: Iterable[Iterable[tuple[int, int]]], overhang: int) -> pa.RecordBatch:
-    """The spans of each row's stretches of shingles, the last of which has `overhang` more words."""
-    found = [(row, first, end + overhang) for row, own in enumerate(stretches) for first, end in own]
-    owners, firsts, ends = np.array(found, np.int64).reshape(-1, 3).T
-    return pa.record_batch([*(rows[name].take(owners) for name in _DOCUMENT), firsts, ends], list(_SPAN))
-
-
-def _cut_texts(texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> pa.Array:
-    results = [(None, 0, [])] * len(texts)
-    for row in np.flatnonzero(texts.is_valid()).tolist():
-        words = Words(texts[row : row + 1])
-        results[row] = _cut_text(words, firsts[row].values.to_numpy(), ends[row].values.to_numpy())
-    return pa.array(results, _CUT_TYPE)
-
-
-def _cut_text(words: Words, firsts: np.ndarray, ends: np.ndarray) -> tuple[str, int, list[tuple[int, int]]]:
-    """Cut spans out of one text. Of the white space around a cut, the side with more line breaks stays."""
-    data, count = words.data.tobytes(), len(words.starts)
-    is_cut = np.cumsum(np.bincount(firsts, minlength=count + 1) - np.bincount(ends, minlength=count + 1)) > 0
-    gap_starts, gap_ends = np.append(0, words.ends), np.append(words.starts, len(data))
-    kept, spans, position, characters = [], [], 0, 0
-    for first, end in np.flatnonzero(np.diff(is_cut, prepend=False)).reshape(-1, 2).tolist():
-        before, after = (data.count(b"\n", gap_starts[gap], gap_ends[gap]) for gap in (first, end))
-        edges = gap_starts if end == count or (first > 0 and after > before) else gap_ends
-        kept.append(data[position : edges[first]].decode(errors="replace"))
-        start = characters + len(kept[-1])
-        position, characters = edges[end], start + len(data[edges[first] : edges[end]].decode(errors="replace"))
-        spans.append((start, characters))
-    return "".join(kept) + data[position:].decode(errors="replace"), int(is_cut.sum()), spans
+def _align(rule: PassageDedup, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in slices(slices(batches, "text"), "source_text"):
+        own, other = (_shingles_in_order(rows[name], rule.shingle_words) for name in ("text", "source_text"))
+        pairs, firsts, ends = edited_stretches(own, other, rule.min_shingles, rule.threshold)
+        starts = rows["first"].to_numpy()[pairs]
+        documents = [rows[name].take(pairs) for name in DOCUMENT]
+        yield pa.record_batch([*documents, starts + firsts, starts + ends + rule.shingle_words - 1], list(SPAN))
