@@ -80,6 +80,20 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
 
 
+def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row of a ragged array of whole numbers or truth values."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def in_lockstep(offsets: np.ndarray, backwards: bool = False) -> Iterator[np.ndarray]:
+    """Walk along all rows of a ragged array at once: the places of their second values, of their third, and so on."""
+    order = np.argsort(offsets[:-1] - offsets[1:])
+    starts, sizes = offsets[order], np.diff(offsets)[order]
+    steps = np.arange(1, sizes.max(initial=0))[:: -1 if backwards else 1]
+    for step, rows in zip(steps, np.searchsorted(-sizes, -steps)):
+        yield starts[:rows] + step
+
+
 def run_offsets(*columns: np.ndarray) -> np.ndarray:
     """The offsets of the runs in which all `columns` keep their value."""
     is_edge = np.zeros(len(columns[0]) + 1, bool)

@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from scoreloom import files
 from scoreloom.frames import column
 
-# Up to this size a table that is one file is dealt out over the cores, as a scan would leave most of them idle.
-_SMALL_FILE_BYTES = 64 * 2**20
-_BYTES_PER_CORE = 2**20
-
 
 def texts_of(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     """Only `doc_id` and `text`, which is never null."""
@@ -67,10 +63,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the table `documents`, with at least `doc_id` and `text`."""
-    docs = read_table(spark, folder, "documents")
-    file_system, location = files.locate(spark, files.resolve(folder, "documents.parquet"))
-    status = file_system.getFileStatus(location)
-    if status.isFile() and _BYTES_PER_CORE < status.getLen() <= _SMALL_FILE_BYTES:
-        cores = min(spark.sparkContext.defaultParallelism, status.getLen() // _BYTES_PER_CORE + 1)
-        return docs.repartition(cores, "doc_id")
-    return docs
+    return read_table(spark, folder, "documents")

@@ -1,6 +1,6 @@
 """Ready-made jobs that apply each operator to a whole corpus.
 
-Each takes a session and a folder of Parquet tables: `documents` (doc_id, text), `labels` (doc_id, quality) and
+Each takes a session and a folder of Parquet tables: `documents` (doc_id, text, lang), `labels` (doc_id, quality) and
 `embeddings` (vec_id, embedding, label). Vocabularies lie in `tokenizer_dir`, by default `TOKENIZER_DIR`.
 """
 
@@ -16,7 +16,9 @@ from scoreloom.llm.language_model import train_language_model
 from scoreloom.llm.line_dedup import LineIndex
 from scoreloom.llm.near_dedup import ChosenPathJoin
 from scoreloom.llm.packing import cut_into_pieces, place_pieces
+from scoreloom.llm.phrases import PhraseMiner
 from scoreloom.llm.quality import QualityModel, learn_from_labels
+from scoreloom.llm.quality_rules import QualityRules
 from scoreloom.llm.substring_dedup import PassageDedup
 from scoreloom.llm.token_files import read_token_files, write_token_files
 from scoreloom.llm.tokenizing import tokenizer_file
@@ -25,6 +27,7 @@ from scoreloom.session import new_folder
 SEQUENCE_TOKENS = 4096
 QUALITY_THRESHOLD = 0.3
 COMMON_LINE_DOCUMENTS = 10
+PHRASES_PER_LANGUAGE = 2000
 
 
 def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,8 +40,19 @@ def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> QualityModel:
     """Learn from the folder's labelled documents that are not held out, and set the threshold on all of `docs`."""
-    labels = read_table(spark, folder, "labels").where(~_has_held_out_label())
-    return learn_from_labels(read_table(spark, folder, "documents"), labels).cut_at_quantile(docs, QUALITY_THRESHOLD)
+    model = learn_from_labels(read_documents(spark, folder), _training_labels(spark, folder))
+    return model.cut_at_quantile(docs, QUALITY_THRESHOLD)
+
+
+def apply_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by its length, its repetitions and the share of its lines that are content."""
+    docs = read_documents(spark, folder)
+    return QualityRules().trained(docs, _training_labels(spark, folder)).report(docs)
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's strongest collocations among the phrases of two to five words that occur 100 times."""
+    return PhraseMiner().best(read_documents(spark, folder), PHRASES_PER_LANGUAGE)
 
 
 def score_by_language_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,5 +121,9 @@ def _count_ids() -> Column:
     return F.expr("octet_length(ids) DIV 4 AS n_tokens")
 
 
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~_has_held_out_label())
+
+
 def _has_held_out_label() -> Column:
     return fold_of("doc_id", 5) == 0

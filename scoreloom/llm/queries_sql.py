@@ -51,3 +51,34 @@ SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
        min(reached) AS component_id, vec_id = min(reached) AS kept
 FROM reach GROUP BY vec_id
 """
+
+MINE_PHRASES = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang,
+           unnest(regexp_split_to_array(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                                        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents),
+split AS (SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+occurrences AS (
+    SELECT lang, unnest([words[i : i + size - 1] FOR i IN generate_series(1, len(words) - size + 1)]) AS words
+    FROM split, generate_series(1, 5) AS sizes(size)),
+frequent AS (SELECT lang, words, count(*) AS f FROM occurrences GROUP BY ALL HAVING count(*) >= 100),
+candidates AS (SELECT *, array_to_string(words, ' ') AS phrase FROM frequent WHERE len(words) > 1),
+cuts AS (
+    SELECT *, unnest(generate_series(1, len(words) - 1)) AS k FROM candidates c
+    WHERE NOT EXISTS (
+        FROM candidates longer
+        WHERE longer.lang = c.lang AND len(longer.words) > len(c.words) AND longer.f >= c.f
+          AND contains(' ' || longer.phrase || ' ', ' ' || c.phrase || ' '))),
+weakest AS (
+    SELECT c.lang, phrase, c.f AS a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * c.f * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, phrase ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest QUALIFY rank <= 2000
+"""

@@ -220,7 +220,7 @@ class PassageDedup:
 
 
 def _long_lines(min_words: int, _rows: pa.RecordBatch, words: Words) -> tuple[Spans, np.ndarray]:
-    edges = np.union1d(words.offsets, np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+    edges = words.line_offsets()
     is_long = np.diff(edges) >= min_words
     firsts, ends = edges[:-1][is_long], edges[1:][is_long]
     return Spans(np.searchsorted(words.offsets, firsts, "right") - 1, firsts, ends), np.zeros_like(firsts)

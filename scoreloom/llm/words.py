@@ -32,10 +32,12 @@ def mix(values: np.ndarray) -> np.ndarray:
 class Words:
     """The words of a column of texts, numbered through all of them.
 
-    Text `i` has the words from `offsets[i]` to `offsets[i + 1]`, and word `j` is `data[starts[j]:ends[j]]`.
+    Text `i` has the words from `offsets[i]` to `offsets[i + 1]`, and word `j` is `data[starts[j]:ends[j]]`. With
+    `keep_case`, words that differ in case have different hashes.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, keep_case: bool = False):
+        self._case_shift = np.uint8(0 if keep_case else ord("a") - ord("A"))
         self.data, self.text_offsets = ragged_bytes(texts)
         in_word = (self.data != 0x20) & (self.data - np.uint8(0x09) > 4)
         continues = np.zeros(len(in_word) + 1, bool)
@@ -62,6 +64,10 @@ class Words:
         """The last eight bytes of each word, as a number in which the very last one counts most."""
         return self._bytes_before(self.ends, self.ends - self.starts)
 
+    def line_offsets(self) -> np.ndarray:
+        """Like `offsets`, for those lines of all texts that have a word."""
+        return np.union1d(self.offsets, np.searchsorted(self.starts, np.flatnonzero(self.data == ord("\n"))))
+
     def span_hashes(self, firsts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """A hash of the words from each of `firsts` up to each of `ends`, in constant time per span."""
         sums, inverse_powers = self._polynomial
@@ -93,7 +99,7 @@ class Words:
     def _eight_before(self) -> np.ndarray:
         """For each position, the eight lower-cased bytes before it as one number."""
         padded = np.zeros(len(self.data) + 8, np.uint8)
-        np.add(self.data, (self.data - np.uint8(ord("A")) < 26).view(np.uint8) * np.uint8(32), out=padded[8:])
+        np.add(self.data, (self.data - np.uint8(ord("A")) < 26).view(np.uint8) * self._case_shift, out=padded[8:])
         return np.ndarray(len(self.data) + 1, "<u8", padded, strides=1)
 
     def _bytes_before(self, positions: np.ndarray, counts: np.ndarray) -> np.ndarray:
