@@ -21,6 +21,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Tell whether any file or folder matches a path or glob pattern."""
     file_system, location = locate(spark, pattern)
@@ -33,6 +39,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in all files and folders that match a path or glob pattern."""
+    file_system, location = locate(spark, pattern)
+    found = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small UTF-8 file, such as a flow definition."""
     file_system, location = locate(spark, path)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, VariantType
 
+from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
 
 _TOKEN = re.compile(
@@ -42,6 +43,8 @@ def expand_member_texts(condition: str, roots: Mapping[str, Payload]) -> tuple[s
         is_scalar = isinstance(member.dtype, (AtomicType, VariantType))
         name = f"_operand_{len(columns)}"
         columns[name] = member.value.cast("string") if is_scalar else member.json()
+        if isinstance(member.dtype, VariantType):
+            columns[name] = F.replace(variants.restore_numbers(columns[name]), F.lit(variants.NUMBER_MARK))
         return name
 
     return _TOKEN.sub(replacement, condition), columns

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
+    IntegralType,
     MapType,
     NumericType,
     StringType,
@@ -60,14 +64,14 @@ class Payload:
         if isinstance(self.dtype, VariantType):
             return self.value
         if isinstance(self.dtype, (StructType, ArrayType, MapType)):
-            return F.parse_json(self.json())
+            return variants.reread(self.json())
         return self.value.cast("variant")
 
     def json(self) -> Column:
         """Compact JSON text with sorted keys; null if the value is SQL null or was unparsable."""
         if isinstance(self.dtype, (StructType, ArrayType, MapType)):
             return _to_json(_as_written(self.value, self.dtype), self.dtype)
-        return F.to_json(self.variant())
+        return variants.write(self.variant())
 
     def json_as_stored(self) -> Column:
         """Like `json`, but text that came from a store is passed on as it is, unparsed."""
@@ -127,6 +131,32 @@ class Payload:
             items, item_type = F.lit(None).cast("array<variant>"), VariantType()
         return F.transform(items, lambda item: function(Payload(item, item_type)))
 
+    def as_type(self, dtype: DataType) -> tuple[Column, Column]:
+        """The value in a given type, and whether any part of it does not fit. Nothing is converted.
+
+        What is absent, null or unfit becomes null, and members that the type does not name are left out.
+        """
+        misfits = []
+        if isinstance(dtype, StructType):
+            values, misfits = zip(*(self.member(field.name).as_type(field.dataType) for field in dtype))
+            value = F.when(self.keys().isNotNull(), F.struct(*(own.alias(n) for own, n in zip(values, dtype.names))))
+        elif isinstance(dtype, ArrayType):
+            value = self.map_elements(lambda element: element.as_type(dtype.elementType)[0])
+            misfits = [F.array_max(self.map_elements(lambda element: element.as_type(dtype.elementType)[1]))]
+        elif same_type(dtype, self.dtype):
+            value = self.value
+        elif isinstance(dtype, StringType):
+            value = self.text()
+        elif isinstance(dtype, BooleanType):
+            value = F.when(variants.json_type(self.variant()) == "boolean", self.variant().cast(dtype))
+        elif isinstance(dtype, NumericType):
+            fits = self.number() % 1 == 0 if isinstance(dtype, IntegralType) else self.number().isNotNull()
+            value = F.when(fits, self.variant().try_cast(dtype))
+        else:
+            raise ValueError(f"A payload cannot be read as {dtype.simpleString()}")
+        misfit = reduce(or_, misfits, self.is_filled() & value.isNull())
+        return value, F.coalesce(misfit, F.lit(False))
+
     def wrapped(self, name: str | None) -> Payload:
         """The object `{name: value}`, or the value itself if there is no name. SQL null stays null."""
         if name is None:
@@ -219,6 +249,7 @@ def _to_json(value: Column, dtype: DataType) -> Column:
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     }
     text = F.to_json(value, options)
+    text = variants.restore_numbers(text) if "variant" in dtype.simpleString() else text
     return F.regexp_replace(text, _PAIR_AS_OBJECT, "[$1,$2]") if PAIR in dtype.simpleString() else text
 
 

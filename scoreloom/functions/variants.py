@@ -1,23 +1,55 @@
 """Expressions over JSON values of unknown shape, held as variants.
 
 Every accessor gives null, never an error, when the value has another type than it asks for.
+
+A variant's numbers end at 38 digits. A wider one is held as a marked string of its digits, which the accessors here
+take for the number that it is, and which `restore_numbers` writes as one.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from collections.abc import Callable, Mapping
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StructField, StructType, VariantType, VariantVal
+
+from scoreloom.functions import exact_json
+from scoreloom.functions.exact_json import NUMBER, STRING, WIDE_NUMBER
+
+LONG_KEYS_SETTING = "spark.scoreloom.longJsonKeys"
 
 _ENTRIES_PER_MAP = 8
 
-# Spark's limit for one variant, beyond which try_parse_json gives null as it does for malformed text.
-_MAX_VARIANT_BYTES = 128 * 2**20
+# Spark's reader cannot be told to take longer keys. It builds and writes variants by recursion, hence the depth.
+_MAX_KEY_LENGTH = 50_000
+_MAX_DEPTH = 2000
+
+_CANNOT_BE_HELD = (
+    f"A well-formed JSON value cannot be held. The limits are 128 MB, {_MAX_DEPTH:,} levels and, "
+    f"unless {LONG_KEYS_SETTING} is true, keys of {_MAX_KEY_LENGTH:,} characters"
+)
+
+_UNLIMITED = str(2**31 - 1)
+STRICT_READER = {
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": str(_MAX_DEPTH + 1),
+}
+
+# Control characters have just one spelling in JSON, and a cast from text to a number skips them.
+NUMBER_MARK = "\x01\x16\x02\x17\x03\x18"
+_WRITTEN_MARK = json.dumps(NUMBER_MARK).strip('"')
+
+_MAY_BE_WIDE = r"[0-9.]{19}|[eE][-+]?[0-9]{3}"
+_UP_TO_WIDE = rf'\G((?:[^"0-9-]++|{STRING}|(?!{WIDE_NUMBER})[-0-9][-+.eE0-9]*+)*+)({NUMBER})(?=\s*+[],}}])'
 
 
 def literal(value: Any, schema: str) -> Column:
@@ -48,16 +80,49 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text; null if it is not exactly one well-formed value. One too large for a variant is an error.
+    """Parse JSON text; null if it is not exactly one well-formed value. Of a repeated key, the last value wins.
 
-    Where an object repeats a key, the last value wins. Spark offers that only as a setting, which this turns on.
+    A well-formed value never becomes null. It is an error if no variant can hold it: beyond 128 MB or 2,000 levels.
+    So is a key of over 50,000 characters, unless `LONG_KEYS_SETTING` lets Python workers read such values.
     """
-    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # try_parse_json stops after the first value, so it would accept text that goes on after it.
-    single = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
-    too_large = F.raise_error(f"A JSON value has more than {_MAX_VARIANT_BYTES:,} bytes")
-    value = F.when(F.octet_length(text) > _MAX_VARIANT_BYTES, too_large).otherwise(F.try_parse_json(text))
-    return F.when(single, value)
+    in_python = []
+    if _reads_long_keys():
+        refused = F.when(_is_refused(text) & _is_well_formed(text), _as_pair(text))
+        in_python.append(elements(F.udf(_parse_in_python, VariantType(), useArrow=True)(refused))[0])
+    failure = F.when(_may_be_refused(text) & _is_well_formed(text), F.raise_error(_CANNOT_BE_HELD))
+    return F.coalesce(_held(text), *in_python, failure)
+
+
+def reread(text: Column) -> Column:
+    """Like `parse`, for well-formed text that is costly to compute."""
+    if _reads_long_keys():
+        return parse(text)
+    return bind(text, lambda own: F.when(own.isNotNull(), F.coalesce(_held(own), F.raise_error(_CANNOT_BE_HELD))))
+
+
+def compact(text: Column) -> Column:
+    """JSON text in compact form, whatever its size; null if it is not exactly one well-formed value.
+
+    Python workers get only the texts that Spark refuses, or whose keys or exponents it might write otherwise.
+    """
+    has_exponent = text.rlike(r"(?:^|[\[:,])\s*+-?[0-9.]++[eE]")
+    is_unusual = _is_refused(text) | has_exponent | _may_sort_otherwise(text)
+    return F.coalesce(_in_python(text, is_unusual), write(_held(text)))
+
+
+def in_key_order(text: Column) -> Column:
+    """What `write` gave, with the keys sorted by code point rather than by UTF-16 unit, in the rare case it matters."""
+    return F.coalesce(_in_python(text, _may_sort_otherwise(text)), text)
+
+
+def write(value: Column) -> Column:
+    """The compact JSON text of a variant."""
+    return restore_numbers(F.to_json(value))
+
+
+def restore_numbers(text: Column) -> Column:
+    """Turn the marked strings in JSON text that Spark has written back into numbers."""
+    return F.regexp_replace(text, f'"{re.escape(_WRITTEN_MARK)}({NUMBER})"', "$1")
 
 
 def members(value: Column) -> Column:
@@ -87,18 +152,20 @@ def json_type(value: Column) -> Column:
     return (
         F.when(is_object(value), "object")
         .when(value.try_cast("array<boolean>").isNotNull(), "array")
+        .when(_is_wide_number(value), "number")
         .when(value.isNotNull(), F.coalesce(scalar_types[F.schema_of_variant(value)], F.lit("number")))
     )
 
 
 def text(value: Column) -> Column:
     """The value of a JSON string. Numbers are not converted."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return F.when((F.schema_of_variant(value) == "STRING") & ~_is_wide_number(value), value.cast("string"))
 
 
 def number(value: Column) -> Column:
     """The value of a JSON number. Strings and booleans are not converted."""
-    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), value.try_cast("double"))
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN") | _is_wide_number(value)
+    return F.when(is_number, value.try_cast("double"))
 
 
 def as_list(value: Column) -> Column:
@@ -114,3 +181,60 @@ def overlay(left: Column, right: Column) -> Column:
         .when(is_object(left) & is_object(right), F.to_variant_object(both))
         .otherwise(F.to_variant_object(F.concat(as_list(left), as_list(right))))
     )
+
+
+def _reads_long_keys() -> bool:
+    return SparkSession.active().conf.get(LONG_KEYS_SETTING, "false") == "true"
+
+
+def _is_wide_number(value: Column) -> Column:
+    return value.cast("string").startswith(NUMBER_MARK)
+
+
+def _as_pair(text: Column) -> Column:
+    """A list of the text, with its wide numbers marked, and of a mark that shows where the text has ended."""
+    pair = F.concat(F.lit("["), text, F.lit(f',"{_WRITTEN_MARK}"]'))
+    marked = F.regexp_replace(pair, _UP_TO_WIDE, f'$1"{re.escape(_WRITTEN_MARK)}$2"')
+    return F.when(text.contains(_WRITTEN_MARK), None).when(text.rlike(_MAY_BE_WIDE), marked).otherwise(pair)
+
+
+def _held(text: Column) -> Column:
+    """The variant; null if the text is malformed, or beyond Spark's limits."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+    def alone(pair: Column) -> Column:
+        return F.when(F.get(pair, 1).try_cast("string") == NUMBER_MARK, pair[0])
+
+    return bind(F.from_json(_as_pair(text), "array<variant>", STRICT_READER), alone)
+
+
+def _may_be_refused(text: Column) -> Column:
+    return (F.octet_length(text) > 2 * _MAX_DEPTH) | text.contains(_WRITTEN_MARK)
+
+
+def _is_refused(text: Column) -> Column:
+    return _may_be_refused(text) & _held(text).isNull()
+
+
+def _is_well_formed(text: Column) -> Column:
+    """Without its strings, and only skipped over, any text can be checked. Just one value fits both places."""
+    bare = F.regexp_replace(text, STRING, '""')
+    both = F.concat(F.lit('{"list":['), bare, F.lit('],"member":'), bare, F.lit(',"end":true}'))
+    return F.from_json(both, "end boolean", STRICT_READER | {"maxNestingDepth": _UNLIMITED})["end"]
+
+
+def _may_sort_otherwise(text: Column) -> Column:
+    beyond, last = r"[\x{10000}-\x{10FFFF}]|\\u[dD][89abAB]", r"[\x{E000}-\x{FFFF}]|\\u[efEF]"
+    has_other_than_ascii = (F.octet_length(text) > F.length(text)) | text.contains("\\u")
+    return has_other_than_ascii & text.rlike(beyond) & text.rlike(last)
+
+
+def _in_python(text: Column, condition: Column) -> Column:
+    def compact_all(texts: pa.Array) -> pa.Array:
+        return pa.array([own and exact_json.compact(own) for own in texts.to_pylist()], pa.string())
+
+    return F.arrow_udf(compact_all, "string")(F.when(condition, text))
+
+
+def _parse_in_python(text: str | None) -> VariantVal | None:
+    return None if text is None else VariantVal.parseJson(text)

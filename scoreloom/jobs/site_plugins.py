@@ -15,7 +15,7 @@ from scoreloom.functions.payloads import Payload
 from scoreloom.functions.text import names_where, strict_date, strict_integer
 from scoreloom.models.base import Model
 from scoreloom.models.regression import regression
-from scoreloom.operators.transforms import ListSummary, python_transform
+from scoreloom.operators.transforms import ElementWise, ListSummary, python_transform
 from scoreloom.plugins import Plugins
 
 MAX_AGE = 120
@@ -23,7 +23,7 @@ MAX_AGE = 120
 
 def register(plugins: Plugins) -> None:
     """Add everything in this file to `plugins`."""
-    plugins.transforms.register("lower_case", lower_case_codes)
+    plugins.transforms.register("lower_case", ElementWise(lower_case_codes))
     plugins.transforms.register("decode_message", decode_message)
     plugins.transforms.register("stay_features", stay_features)
     plugins.transforms.register("claim_totals", python_transform(claim_totals))
@@ -64,7 +64,7 @@ def lower_case_codes(payload: Payload) -> tuple[Column, None]:
 def decode_message(row: Payload) -> tuple[Column, Column]:
     """Read the JSON in a row's `message`. The meta's `status` is 'decoded', 'empty' or 'unparsable'."""
     message = row.member("message").text()
-    decoded, is_filled = variants.parse(message), message.rlike(r"[^ \t\r\n]")
+    decoded, is_filled = variants.compact(message), message.rlike(r"[^ \t\r\n]")
     status = F.when(decoded.isNotNull(), "decoded").when(is_filled, "unparsable").otherwise("empty")
     return decoded, F.struct(status.alias("status"))
 

@@ -10,9 +10,11 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scoreloom.functions.payloads import Payload
-from scoreloom.operators.transforms import call_on_json
+from scoreloom.functions import variants
+from scoreloom.functions.payloads import Payload, parsed
+from scoreloom.operators.transforms import call_on_batches, call_on_json
 
 
 class Model(ABC):
@@ -46,10 +48,47 @@ class PythonModel(Model):
         pair = call_on_json(lambda: model_class(parameters).score, Payload.of(records).json())
         no_problem = F.lit(None).cast("string")
         return records.withColumns(
-            {"score": F.parse_json(pair["first"]), "details": pair["second"], "problem": no_problem}
+            {"score": variants.reread(pair["first"]), "details": pair["second"], "problem": no_problem}
         )
 
 
 def python_model(model_class: Callable[[Mapping[str, Any]], Any]) -> ModelFactory:
     """A kind of `PythonModel` that can be registered by name."""
     return partial(PythonModel, model_class)
+
+
+@dataclass(frozen=True)
+class BatchModel(Model):
+    """A model that scores whole Arrow batches, such as one in NumPy. No JSON is written or parsed in Python.
+
+    `model_class(parameters)` is built once per task. Its `score_batch` gets the members that the schema `inputs` names,
+    absent ones as null, and returns arrays by name: `score`, and those of the schema `details`. A record that does not
+    fit `inputs` never reaches it, and has a problem instead.
+    """
+
+    model_class: Callable[[Mapping[str, Any]], Any]
+    parameters: Mapping[str, Any]
+    inputs: str
+    details: str | None = None
+
+    def evaluate(self, records: DataFrame) -> DataFrame:
+        model_class, parameters = self.model_class, self.parameters
+        frame = parsed(records.withColumn("_payload", F.col("data")), "_payload")
+        typed, misfit = Payload.of(frame, "_payload").as_type(StructType.fromDDL(self.inputs))
+        outputs = StructType.fromDDL(", ".join(filter(None, ["score double", self.details])))
+        result = call_on_batches(lambda: model_class(parameters).score_batch, F.when(~misfit, typed), outputs)
+        columns = {
+            "score": F.col("_result.score"),
+            "details": F.col("_result").dropFields("score") if self.details else F.lit(None).cast("string"),
+            "problem": F.when(F.isnull("_result"), f"the payload does not fit the schema {self.inputs}"),
+        }
+        return frame.withColumn("_result", result).withColumns(columns).drop("_payload", "_result")
+
+
+def batch_model(
+    model_class: Callable[[Mapping[str, Any]], Any],
+    inputs: str | Callable[[Mapping[str, Any]], str],
+    details: str | None = None,
+) -> ModelFactory:
+    """A kind of `BatchModel` that can be registered by name. `inputs` may be a function of the step's parameters."""
+    return lambda given: BatchModel(model_class, given, inputs(given) if callable(inputs) else inputs, details)

@@ -12,10 +12,7 @@ from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload, parsed
 from scoreloom.operators.nesting import collect_in_order
 from scoreloom.operators.skew import fits_broadcast
-from scoreloom.sources.dictionaries import CodeDictionary
-
-# A dictionary up to this size, as JSON text, becomes a constant in the plan, and mapping needs no join or shuffle.
-MAX_CONSTANT_BYTES = 2**20
+from scoreloom.sources.dictionaries import MAX_CONSTANT_BYTES, CodeDictionary
 
 
 def map_codes(
@@ -41,7 +38,7 @@ def map_codes(
     size = dictionary.size_in_bytes
     is_small = size <= MAX_CONSTANT_BYTES and fits_broadcast(dictionary.rules, size)
     hits, only_labels = _hits_by_constant(coded, dictionary) if is_small else _hits_by_join(coded, dictionary)
-    values = F.col("_values") if only_labels else F.parse_json(json_list(F.col("_values")))
+    values = F.col("_values") if only_labels else variants.reread(json_list(F.col("_values")))
     data = values if field_name is None else F.struct(values.alias(field_name))
     return hits.select(*carried, data.alias("data"), json_list(F.col("_fired")).alias("meta"))
 
@@ -70,7 +67,7 @@ def distinct_labels(labels: str | Column = "labels") -> Column:
 
 def given_as_json() -> Column:
     """What a dictionary entry gives, each element as JSON text."""
-    return F.transform("given", lambda value: F.to_json(value))
+    return F.transform("given", variants.write)
 
 
 def json_list(texts: Column) -> Column:
@@ -109,7 +106,7 @@ def follow_replacements(dictionary: CodeDictionary) -> DataFrame:
 
 
 def _fired_rule() -> Column:
-    return F.when(F.isnotnull("given"), F.to_json(F.create_map("code", F.try_parse_json("rule_json"))))
+    return F.when(F.isnotnull("given"), variants.restore_numbers(F.to_json(F.create_map("code", "rule"))))
 
 
 def _hits_by_constant(coded: DataFrame, dictionary: CodeDictionary) -> tuple[DataFrame, bool]:

@@ -18,6 +18,9 @@ from scoreloom.operators.skew import find_hot_keys
 
 PLACE = "_place"
 
+# Select these at the scan of files whose rows `number_in_files` is to number.
+FILE_SPLIT = ("_metadata.file_path AS _file", "_metadata.file_block_start AS _offset")
+
 # monotonically_increasing_id keeps the task's index above this many bits of row index.
 ROW_BITS = 33
 
@@ -76,6 +79,12 @@ def number_as_read(frame: DataFrame, name: str) -> DataFrame:
     return number_chunks(placed, ["_task"], [chunk for chunk, _ in describe_chunks(placed, ["_task"])], name)
 
 
+def number_in_files(frame: DataFrame, name: str) -> DataFrame:
+    """Number rows that have their `FILE_SPLIT` from 1, by the names of their files and their places there."""
+    placed, by = with_places(frame), ["_file", "_offset"]
+    return number_chunks(placed, by, [chunk for chunk, _ in describe_chunks(placed, by)], name)
+
+
 def number_rows(frame: DataFrame, order_by: Sequence[str | Column], name: str) -> DataFrame:
     """Number all rows from 1 in the given order, through a range-partitioned sort."""
     return number_as_read(frame.orderBy(*order_by), name)

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
 from scoreloom.functions.payloads import Payload
 from scoreloom.functions.variants import compact_json
@@ -23,6 +27,23 @@ Transform = Callable[[Payload], tuple[Column, Column | None]]
 # The same for plain Python values.
 PairFunction = Callable[[Any], tuple[Any, Any]]
 
+# From a batch of typed payloads to as many results, as Arrow or NumPy arrays by name.
+BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch | Mapping[str, Any]]
+
+
+@dataclass(frozen=True)
+class ElementWise:
+    """Declares that a transform treats each element of a nested list on its own, and gives no meta.
+
+    It may change, drop or multiply elements, but leaves the list in its place and lets nothing else depend on it. A
+    flow then runs it on the parts of a hot key's list in many tasks, and goes on with those parts.
+    """
+
+    transform: Transform
+
+    def __call__(self, payload: Payload) -> tuple[Column, None]:
+        return self.transform(payload)[0], None
+
 
 @dataclass(frozen=True)
 class ListSummary:
@@ -72,6 +93,46 @@ def python_transform(function: PairFunction) -> Transform:
     return transform
 
 
+def batch_transform(function: BatchFunction, inputs: str, outputs: str) -> Transform:
+    """Use a function on whole Arrow batches as a transform. No JSON is written or parsed in Python.
+
+    It gets the members that the schema `inputs` names, and returns those of `outputs`. A null payload stays null, and
+    one that does not fit `inputs` fails the step.
+    """
+
+    def transform(payload: Payload) -> tuple[Column, None]:
+        typed, misfit = payload.as_type(StructType.fromDDL(inputs))
+        checked = F.when(misfit, F.raise_error(f"A payload does not fit the schema {inputs}")).otherwise(typed)
+        return call_on_batches(lambda: function, checked, StructType.fromDDL(outputs)), None
+
+    return transform
+
+
+def call_on_batches(make_function: Callable[[], BatchFunction], rows: Column, outputs: StructType) -> Column:
+    """Call a function on batches of the structs that are not null, and return a struct of its `outputs` for each.
+
+    `make_function` is called once per task.
+    """
+    fields = list(to_arrow_type(outputs))
+
+    @F.arrow_udf(outputs)
+    def call(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        function = make_function()
+        for structs in batches:
+            if not len(filled := structs.drop_null()):
+                yield pa.nulls(len(structs), pa.struct(fields))
+                continue
+            results = function(pa.RecordBatch.from_struct_array(filled))
+            columns = [pa.array(results[field.name]).cast(field.type) for field in fields]
+            if wrong := {len(column) for column in columns} - {len(filled)}:
+                raise ValueError(f"A function gave {wrong.pop()} results for a batch of {len(filled)} payloads")
+            is_filled = np.array(structs.is_valid())
+            places = pa.array(is_filled.cumsum() - 1, mask=~is_filled)
+            yield pa.StructArray.from_arrays(columns, fields=fields).take(places)
+
+    return call(rows)
+
+
 def call_on_json(make_function: Callable[[], PairFunction], text: Column) -> Column:
     """Call a function on each JSON value, and return its two results as JSON texts `first` and `second`.
 

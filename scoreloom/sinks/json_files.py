@@ -1,11 +1,14 @@
 """Writing payloads as JSON: indented arrays for people, or one document per line for databases.
 
-An output is a folder of files that the executors write side by side. The order of the payloads is free.
+An output is a folder of files that the executors write side by side, in any order or in that of arrival. On request
+they are joined into one ordinary file.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import json
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,9 +16,15 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
+from scoreloom import files
+from scoreloom.frames import computed_once
+from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
+from scoreloom.operators.numbering import FILE_SPLIT, number_in_files
 from scoreloom.sinks.outputs import replacing
+from scoreloom.sinks.single_file import join_parts, parts_folder, written_parts
 
 INDENT = 4
 
@@ -40,37 +49,61 @@ def write_file(
     *,
     file_type: str = "JSON",
     fields: Sequence[str] | None = None,
+    ordered: bool = False,
+    single_file: bool = False,
     file_bytes: int = ARRAY_FILE_BYTES,
 ) -> None:
     """Write the payloads in place of an earlier output, each file one JSON array with sorted keys and indent 4.
 
     `fields` keeps only those top-level keys of each object. A null or unparsable payload is written as null.
+
+    If the output is `ordered`, the payloads follow their arrival through the files in the order of their names. With
+    `single_file` it is no folder but one ordered array, in ASCII, whose bytes depend on nothing but the records.
     """
     check_file_type(file_type)
-
-    def as_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text in _array_texts(batches, file_bytes, even_if_empty=TaskContext.get().partitionId() == 0):
-            yield pa.record_batch([pa.array([text], pa.binary()).view(pa.string())], ["value"])
+    texts = _payload_texts(records, fields, ordered or single_file)
+    if single_file:
+        _write_one_array(texts, path, file_bytes)
+        return
+
+    def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        part = None
+        for part in _indented_parts(batches, file_bytes):
+            yield b"[\n" + part + b"\n]"
+        if part is None and TaskContext.get().partitionId() == 0:
+            yield b"[]"
 
     # The null row, which is not written, makes sure of a task that can write the empty array.
-    texts = _payload_texts(records, fields).union(records.sparkSession.sql("SELECT string(NULL)"))
-    arrays = texts.mapInArrow(as_files, "value string")
-    replacing(arrays, path).option("maxRecordsPerFile", 1).text(path)
+    contents = _file_contents(texts.union(records.sparkSession.sql("SELECT string(NULL)")), arrays)
+    replacing(contents, path).option("maxRecordsPerFile", 1).text(path)
 
 
-def write_json_lines(records: DataFrame, path: str, fields: Sequence[str] | None = None) -> None:
-    """Write one compact payload per line, in place of an earlier output."""
-    replacing(_payload_texts(records, fields), path).text(path)
+def write_json_lines(
+    records: DataFrame, path: str, fields: Sequence[str] | None = None, ordered: bool = False, single_file: bool = False
+) -> None:
+    """Write one compact payload per line, in place of an earlier output. The options are those of `write_file`."""
+    spark, lines = records.sparkSession, _payload_texts(records, fields, ordered or single_file)
+    if not single_file:
+        replacing(lines, path).text(path)
+        return
+    with parts_folder(spark, path) as folder:
+        lines.write.text(folder, "none")
+        join_parts(spark, folder, written_parts(spark, folder), path)
 
 
-def read_json_arrays(spark: SparkSession, path: str) -> DataFrame:
-    """Read what `write_file` wrote, each element as compact text in the column `payload`."""
-    return _read_elements(spark, path, "variant").selectExpr("coalesce(to_json(element), 'null') AS payload")
+def read_json_arrays(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+    """Read what `write_file` wrote, each element as compact text in `payload`, and if `numbered` with `element_no`."""
+    elements = F.explode(F.split("elements", f",\n {{{INDENT}}}(?! )")).alias("text")
+    texts = _read_pieces(spark, path).where("elements <> ''").select("_file", "_offset", elements)
+    payloads = texts.withColumn("payload", variants.compact(F.col("text"))).drop("text")
+    return number_in_files(payloads, "element_no") if numbered else payloads.select("payload")
 
 
 def read_documents(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read what `write_file` wrote, each element as a row with the columns of `schema`."""
-    return _read_elements(spark, path, f"struct<{schema}>").select("element.*")
+    options = variants.STRICT_READER | {"mode": "FAILFAST", "allowNonNumericNumbers": "true"}
+    elements = F.from_json(F.expr("concat('[', elements, ']')"), f"array<struct<{schema}>>", options)
+    return _read_pieces(spark, path).select(F.explode(elements).alias("element")).select("element.*")
 
 
 def indent_elements(compact: bytes) -> bytes:
@@ -104,35 +137,65 @@ def indent_elements(compact: bytes) -> bytes:
     return laid_out.tobytes()
 
 
-def _read_elements(spark: SparkSession, path: str, element_type: str) -> DataFrame:
-    """Cut the files after each top-level object, so that none has to be parsed whole.
+def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Cut the files after each top-level object, so that none has to be parsed whole, into lists of `elements`.
 
-    Every piece starts with a bracket, a comma or a line break, and is made a short array of its own.
+    Every piece starts with a bracket, a comma or a line break. The last one of a file ends with its closing bracket.
     """
     pieces = spark.read.text(path, lineSep="\n" + " " * INDENT + "}")
-    array = F.expr("concat('[', substring(value, 2), if(endswith(value, '\\n'), '', '}]'))")
-    elements = F.from_json(array, f"array<{element_type}>", {"mode": "FAILFAST"})
-    return pieces.select(F.explode(elements).alias("element"))
+    is_last = r"endswith(value, '\n') OR endswith(value, '\n]') OR value = '[]'"
+    closed = rf"if({is_last}, regexp_replace(value, '\n?]\n?\\z', ''), value || '}}')"
+    return pieces.selectExpr(*FILE_SPLIT, f"substring({closed}, 2) AS elements")
 
 
-def _payload_texts(records: DataFrame, fields: Sequence[str] | None) -> DataFrame:
+def _payload_texts(records: DataFrame, fields: Sequence[str] | None, ordered: bool) -> DataFrame:
+    records = records.orderBy("seq") if ordered else records
     payload = Payload.of(records) if fields is None else Payload.of(records).only(fields)
-    return records.select(F.coalesce(payload.json(), F.lit("null")).alias("value"))
+    if payload.stored_text is not None:
+        text = variants.compact(payload.stored_text)
+    elif isinstance(payload.dtype, VariantType):
+        records, text = computed_once(records, "_text", payload.json()), variants.in_key_order(F.col("_text"))
+    else:
+        text = payload.json()
+    return records.select(F.coalesce(text, F.lit("null")).alias("value"))
+
+
+def _write_one_array(texts: DataFrame, path: str, part_bytes: int) -> None:
+    """Tasks write parts that each end in a comma. Only the last part is written again, with the bracket instead."""
+
+    def in_ascii(batches: Iterator[pa.RecordBatch]) -> Iterator[bytes]:
+        for part in _indented_parts(batches, part_bytes):
+            yield re.sub(rb"[\x7f-\xff]+", lambda run: json.dumps(run[0].decode(errors="replace"))[1:-1].encode(), part)
+
+    spark = texts.sparkSession
+    with parts_folder(spark, path) as folder:
+        _file_contents(texts, in_ascii).write.option("maxRecordsPerFile", 1).text(folder, "none", lineSep=",\n")
+        parts = written_parts(spark, folder)
+        ends = ("[\n", f"{files.read_text(spark, parts.pop())[:-2]}\n]") if parts else "[]"
+        for name, text in zip(("head", "tail"), ends):
+            files.write_text(spark, f"{folder}/{name}", text)
+        join_parts(spark, folder, [f"{folder}/head", *parts, f"{folder}/tail"], path)
+
+
+def _file_contents(texts: DataFrame, assemble: Callable[[Iterator[pa.RecordBatch]], Iterable[bytes]]) -> DataFrame:
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in assemble(batches):
+            yield pa.record_batch([pa.array([content], pa.binary()).view(pa.string())], ["value"])
+
+    return texts.mapInArrow(as_rows, "value string")
 
 
-def _array_texts(batches: Iterator[pa.RecordBatch], file_bytes: int, even_if_empty: bool) -> Iterator[bytes]:
-    pieces: list[bytes] = []
-    size, is_empty = 0, True
+def _indented_parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[bytes]:
+    """The payloads as indented elements of an array, in parts of about the given size."""
+    pieces, size = [], 0
     for texts in (batch.column(0).drop_null().cast(pa.binary()) for batch in batches):
         for start in range(0, len(texts), _PAYLOADS_PER_PIECE):
             payloads = texts.slice(start, _PAYLOADS_PER_PIECE)
             joined = pc.binary_join(pa.ListArray.from_arrays([0, len(payloads)], payloads), b",")
             pieces.append(indent_elements(joined[0].as_py()))
-            size, is_empty = size + len(pieces[-1]), False
-            if size >= file_bytes:
-                yield b"[\n" + b",\n".join(pieces) + b"\n]"
+            size += len(pieces[-1])
+            if size >= part_bytes:
+                yield b",\n".join(pieces)
                 pieces, size = [], 0
     if pieces:
-        yield b"[\n" + b",\n".join(pieces) + b"\n]"
-    elif is_empty and even_if_empty:
-        yield b"[]"
+        yield b",\n".join(pieces)

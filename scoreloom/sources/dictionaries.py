@@ -9,9 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoreloom import files
 from scoreloom.frames import computed_once, local_frame
 from scoreloom.functions import variants
 from scoreloom.operators.skew import join_dimension, measure_bytes
+from scoreloom.sources.json_objects import read_members
+
+# A dictionary up to this size, as JSON text, becomes a constant in the plan, and mapping needs no join or shuffle.
+MAX_CONSTANT_BYTES = 2**20
 
 
 class CodeDictionary:
@@ -26,29 +31,33 @@ class CodeDictionary:
     @classmethod
     def from_mapping(cls, spark: SparkSession, rules: Mapping[str, Any]) -> CodeDictionary:
         """A dictionary written out in a flow definition or in code."""
-        rows = [(code, variants.compact_json(rule)) for code, rule in rules.items()]
-        dictionary = cls(local_frame(spark, rows, "code string, rule_json string"))
-        dictionary.size_in_bytes = len(variants.compact_json(rows).encode())
-        return dictionary
+        return cls._from_rows(spark, [(code, variants.compact_json(rule)) for code, rule in rules.items()])
 
     @classmethod
     def from_json_file(cls, spark: SparkSession, path: str) -> CodeDictionary:
-        """A dictionary in a file that holds one JSON object."""
-        rules = F.coalesce(
-            variants.members(variants.parse(F.col("value"))),
-            F.raise_error(f"{path} does not hold a JSON object"),
-        )
-        members = spark.read.text(path, wholetext=True).select(F.explode(rules).alias("code", "rule"))
-        return cls(members.select("code", F.to_json("rule").alias("rule_json")))
+        """A dictionary in a file of any size that holds one JSON object. The file is read once, now."""
+        if files.size(spark, path) > MAX_CONSTANT_BYTES:
+            return cls(read_members(spark, path).toDF("code", "rule_json"))
+        texts = spark.read.text(path, wholetext=True).select(variants.parse(F.col("value")).alias("value"))
+        read = texts.select(F.transform_values(variants.members(F.col("value")), lambda _, rule: variants.write(rule)))
+        if len(found := read.collect()) != 1 or found[0][0] is None:
+            raise ValueError(f"{path} does not hold a JSON object")
+        return cls._from_rows(spark, list(found[0][0].items()))
+
+    @classmethod
+    def _from_rows(cls, spark: SparkSession, rows: Sequence[tuple[str, str]]) -> CodeDictionary:
+        dictionary = cls(local_frame(spark, rows, "code string, rule_json string"))
+        dictionary.size_in_bytes = len(variants.compact_json(rows).encode())
+        return dictionary
 
     @cached_property
     def entries(self) -> DataFrame:
         """The rules, with what each gives: `given` as variants and its strings as `labels`, null if it never fires."""
-        rule = F.col("_rule")
+        rule = F.col("rule")
         given = F.when(variants.json_type(rule).isin("string", "object", "array"), variants.as_list(rule))
         return (
-            computed_once(self.rules, "_rule", variants.parse(F.col("rule_json")))
-            .select("code", "rule_json", given.alias("given"))
+            computed_once(self.rules, "rule", variants.parse(F.col("rule_json")))
+            .select("code", "rule_json", "rule", given.alias("given"))
             .withColumn("labels", F.array_compact(F.transform("given", variants.text)))
         )
 
