@@ -18,6 +18,13 @@ LOAD_DATABASE_BY_ID = f"""
     FROM encounters JOIN newest USING (eid)
 """
 
+FETCH_PERSON_HISTORIES = f"""
+    SELECT line_id, person_id AS common_id, row_number() OVER (PARTITION BY person_id ORDER BY line_id) AS entry_no,
+           eid, {cleaned("admit_date")} AS admit_date, {cleaned("group_code")} AS group_code, total_cost
+    FROM encounters LEFT JOIN outcomes USING (eid)
+    WHERE person_id IN (SELECT person_id FROM encounters JOIN outcomes USING (eid) WHERE total_cost > 10000)
+"""
+
 NORMALIZE_DATABASE_ROWS = f"""
     SELECT result_id, eid, {cleaned("test_code")} AS test_code, result_value,
            CASE abnormal WHEN true THEN 'True' WHEN false THEN 'False' ELSE 'None' END AS abnormal,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from scoreloom import files
 from scoreloom.frames import collect_bounded
 from scoreloom.models.base import Model
 from scoreloom.plugins import Plugins
-from scoreloom.sources.databases import SparkConnection
+from scoreloom.sources.connections import SparkConnection
 from scoreloom.sources.dictionaries import CodeDictionary
 from scoreloom.store.entries import ARCHIVE_SCHEMA, LIVE_SCHEMA
 from scoreloom.store.reader import TableStore
@@ -101,6 +102,12 @@ class Tables:
         archive = self.read("archived_records") if with_archive else None
         return TableStore(self.read("flow_steps"), self.read("step_runs"), self.read("step_records"), archive)
 
+    def flow_folder(self, root: str) -> str:
+        """Put the files that the stored flows name, such as their dictionaries, into the new folder `root`."""
+        for file_name, content in self.read("flow_files").toLocalIterator():
+            files.write_text(self.spark, f"{root}/{quote(file_name, safe=' ')}", content)
+        return root
+
     def connections(self, *names: str, normalize: bool = True) -> dict[str, SparkConnection]:
         """The named tables as the database `WAREHOUSE`."""
         return {WAREHOUSE: SparkConnection({name: self.read(name) for name in names}, normalize)}

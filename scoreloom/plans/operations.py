@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any, ClassVar
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,8 @@ from scoreloom.plans.environment import Environment
 from scoreloom.sinks.json_files import check_file_type, write_file
 from scoreloom.sinks.outputs import quarantine_keyless, quarantine_unscored
 from scoreloom.sources.delimited import check_file_format, load_file
-from scoreloom.sources.dictionaries import load_dictionary
+from scoreloom.sources.dictionaries import CodeDictionary, load_dictionary
+from scoreloom.sources.keyed_queries import KeyedQuery
 
 
 class Operation(ABC):
@@ -31,6 +33,9 @@ class Operation(ABC):
     # Whether it reads from outside the flow. Its records are then already written down.
     is_source: ClassVar[bool] = False
 
+    # Whether it looks at one record at a time, and keeps any extra columns.
+    is_record_wise: ClassVar[bool] = False
+
     @property
     def gives_pages(self) -> bool:
         """Whether several of its records together stand for one key's list."""
@@ -56,6 +61,10 @@ class Operation(ABC):
         """Whether no key can repeat among its records."""
         return False
 
+    def has_even_keys(self, inputs: Sequence[MergeInput]) -> bool:
+        """Whether it follows from its inputs that no key repeats very often."""
+        return False
+
 
 @dataclass(frozen=True)
 class OneInput(Operation):
@@ -77,6 +86,16 @@ class OneInput(Operation):
     def has_unique_keys(self, inputs: Sequence[MergeInput]) -> bool:
         return inputs[0].unique_keys
 
+    def has_even_keys(self, inputs: Sequence[MergeInput]) -> bool:
+        return inputs[0].even_keys and not self.is_source
+
+
+@dataclass(frozen=True)
+class RecordWise(OneInput):
+    """A step that looks at one record at a time."""
+
+    is_record_wise = True
+
 
 @dataclass(frozen=True)
 class LoadFile(Operation):
@@ -95,20 +114,20 @@ class LoadFile(Operation):
         environment.existing_path(self.file_name)
 
     def run(self, inputs: Sequence[MergeInput], environment: Environment) -> DataFrame:
-        path, key = environment.path(self.file_name), self.common_id_field_name
+        path, key = environment.existing_path(self.file_name), self.common_id_field_name
         snapshot = not environment.saves_steps
         records = load_file(environment.spark, path, key, delimiter=self.delimiter, snapshot=snapshot)
-        if self.quarantine_folder is None:
-            return records
-        return quarantine_keyless(records, environment.path(self.quarantine_folder))
+        default = environment.quarantine_folder and f"{environment.quarantine_folder}/{quote(self.file_name, safe='')}"
+        folder = self.quarantine_folder or default
+        return records if folder is None else quarantine_keyless(records, environment.path(folder))
 
 
 @dataclass(frozen=True)
 class LoadByQuery(Operation):
     """Load the result of a query on a named database.
 
-    It is read in parallel in the given `slices`, or in `partitions` ranges of the numeric `partition_column`. With
-    `quarantine_folder`, rows without a key go there instead.
+    It is read in parallel in the given `slices`, or in `partitions` equal ranges of `partition_column`, which may also
+    list several columns. With `quarantine_folder`, rows without a key go there instead.
     """
 
     is_source = True
@@ -117,7 +136,7 @@ class LoadByQuery(Operation):
     sql_query: str
     common_id_field_name: str
     slices: Sequence[str] = ()
-    partition_column: str | None = None
+    partition_column: str | Sequence[str] | None = None
     partitions: int = 16
     quarantine_folder: str | None = None
 
@@ -137,25 +156,34 @@ class LoadByQuery(Operation):
 
 @dataclass(frozen=True)
 class LoadById(OneInput):
-    """Load, for each input record, the result of a query bound to its key."""
+    """Load, for each input record, the result of a query for its key. `KeyedQuery` explains the options."""
 
     is_source = True
 
     external_data_connection_name: str
     sql_query: str
+    key_column: str | None = None
+    order_by: Sequence[str] = ()
+    limit: int | None = None
+    numbered: bool = True
+
+    @property
+    def query(self) -> KeyedQuery:
+        """What it asks for."""
+        return KeyedQuery(self.sql_query, self.key_column, self.order_by, self.limit, self.numbered)
 
     def check(self, environment: Environment) -> None:
-        environment.connection(self.external_data_connection_name)
+        environment.connection(self.external_data_connection_name).check(environment.spark, self.query)
 
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
-        return environment.connection(self.external_data_connection_name).load_by_id(records, self.sql_query)
+        return environment.connection(self.external_data_connection_name).load_by_id(records, self.query)
 
     def has_unique_keys(self, inputs: Sequence[MergeInput]) -> bool:
         return False
 
 
 @dataclass(frozen=True)
-class Filter(OneInput):
+class Filter(RecordWise):
     """Keep the records that meet a condition."""
 
     filter_criteria: str
@@ -205,7 +233,7 @@ class Summarize(OneInput):
 
 
 @dataclass(frozen=True)
-class SwapMeta(OneInput):
+class SwapMeta(RecordWise):
     """Make each record's meta its payload."""
 
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
@@ -235,6 +263,9 @@ class Merge(Operation):
     def has_unique_keys(self, inputs: Sequence[MergeInput]) -> bool:
         return inputs[0].unique_keys and inputs[1].unique_keys
 
+    def has_even_keys(self, inputs: Sequence[MergeInput]) -> bool:
+        return all(item.even_keys for item in inputs[:2]) and any(item.unique_keys for item in inputs[:2])
+
     def for_pages(self, paged: Sequence[bool]) -> Operation:
         if sum(paged) > 1 or any(paged[2:]):
             raise ValueError("Pages can only be one input of a merge, the first or second, where every page counts")
@@ -245,7 +276,7 @@ class Merge(Operation):
 
 
 @dataclass(frozen=True)
-class MapCodes(OneInput):
+class MapCodes(RecordWise):
     """Translate nested codes with a dictionary. One in a file, or a named one, overrides the inline rules."""
 
     fields_to_map: str | Sequence[str]
@@ -264,20 +295,22 @@ class MapCodes(OneInput):
         elif not isinstance(self.mapping_rules, Mapping):
             raise ValueError("A mapping needs mapping_rules or a json_file_name")
 
-    def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
+    def dictionary(self, environment: Environment) -> CodeDictionary:
+        """Read the rules that count."""
         if self.dictionary_name is not None:
-            dictionary = environment.dictionary(self.dictionary_name)
-        else:
-            json_file = self.json_file_name and environment.path(self.json_file_name)
-            dictionary = load_dictionary(environment.spark, json_file, self.mapping_rules)
-        return map_codes(records, self.fields_to_map, dictionary, self.field_name)
+            return environment.dictionary(self.dictionary_name)
+        json_file = self.json_file_name and environment.existing_path(self.json_file_name)
+        return load_dictionary(environment.spark, json_file, self.mapping_rules)
+
+    def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
+        return map_codes(records, self.fields_to_map, self.dictionary(environment), self.field_name)
 
     def for_pages(self, paged: Sequence[bool]) -> Operation:
         return PageByPage(self)
 
 
 @dataclass(frozen=True)
-class ToIndicators(OneInput):
+class ToIndicators(RecordWise):
     """Turn lists of names into presence features."""
 
     def apply(self, records: DataFrame, environment: Environment) -> DataFrame:
@@ -320,7 +353,7 @@ class PageByPage(Operation):
 
 
 @dataclass(frozen=True)
-class ApplyTransform(OneInput):
+class ApplyTransform(RecordWise):
     """Apply a named function to each payload."""
 
     transformation_name: str
@@ -333,7 +366,7 @@ class ApplyTransform(OneInput):
 
 
 @dataclass(frozen=True)
-class Score(OneInput):
+class Score(RecordWise):
     """Score each payload with a named model. An unscorable record goes to `quarantine_folder`, or fails the step."""
 
     model_name: str
@@ -355,17 +388,21 @@ class Score(OneInput):
 
 @dataclass(frozen=True)
 class WriteJson(OneInput):
-    """Write the payloads as JSON arrays. The step has no records of its own."""
+    """Write the payloads as JSON arrays, or as a `single_file` in their order. The step has no records of its own."""
 
     file_name: str
     file_type: str
     fields_to_export: Sequence[str] | None = None
+    ordered: bool = False
+    single_file: bool | None = None
 
     def check(self, environment: Environment) -> None:
         check_file_type(self.file_type)
 
     def apply(self, records: DataFrame, environment: Environment) -> None:
-        write_file(records, environment.path(self.file_name), fields=self.fields_to_export)
+        path = environment.path(self.file_name)
+        single_file = environment.single_files if self.single_file is None else self.single_file
+        write_file(records, path, fields=self.fields_to_export, ordered=self.ordered, single_file=single_file)
 
     def for_pages(self, paged: Sequence[bool]) -> Operation:
         return self

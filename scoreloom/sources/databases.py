@@ -1,202 +1,23 @@
-"""Loading records from external databases, by a query or by the key of each input record.
-
-Every load is read once and written down, so its records and row numbers stay the same even if the database
-changes or executors are lost while later steps run.
-"""
+"""Opening external databases by their settings, and finding them by name."""
 
 from __future__ import annotations
 
 import importlib
-import math
 import sqlite3
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import closing
-from dataclasses import dataclass, field
+from collections.abc import Mapping
 from functools import partial
-from itertools import batched, pairwise
 from pathlib import Path
 from typing import Any
 
-import pandas as pd
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from scoreloom import files
-from scoreloom.frames import column, union_all
-from scoreloom.functions.normalize import NULL_TEXT, normalized_payload
-from scoreloom.functions.payloads import ALWAYS_PRESENT
-from scoreloom.functions.text import WHITE_SPACE
-from scoreloom.functions.variants import compact_json
-from scoreloom.operators.numbering import number_as_read
-from scoreloom.records import ROW_NO, loaded
-from scoreloom.sources.keyed_queries import KeyedQuery, bind_key
-
-_FETCH_ROWS = 5_000
-
-# How each parameter style of the DB-API writes the key.
-_MARKERS = {"named": ":common_id", "pyformat": "%(common_id)s", "numeric": ":1", "qmark": "?", "format": "%s"}
-
-
-class Connection(ABC):
-    """An external database.
-
-    Payloads are normalized: numbers stay, null becomes 'None', and all else becomes text without NULs or
-    trailing white space. `meta.row` counts the records of the whole load from 1.
-    """
-
-    @abstractmethod
-    def load_query(self, spark: SparkSession, query: str, key: str, slices: Sequence[str] = ()) -> DataFrame:
-        """One record per row of `query`, in its order, keyed by the column `key` as it was before cleaning.
-
-        `slices` are conditions on the result that do not overlap and together cover it. They are read in
-        parallel and numbered one after the other.
-        """
-
-    @abstractmethod
-    def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
-        """For each record in arrival order, the rows of `query` with `:common_id` bound to its key.
-
-        They become records under that key. Repeated keys repeat their rows, and a null key gives none.
-        """
-
-    @abstractmethod
-    def first_row(self, spark: SparkSession, query: str) -> Sequence:
-        """The first row of a query, as it comes."""
-
-    def slices_by(self, spark: SparkSession, query: str, column_name: str, count: int) -> list[str]:
-        """Up to `count` slices for `load_query`: ranges of a numeric column of equal width, nulls going first."""
-        ends = f"SELECT min({column_name}) AS low, max({column_name}) AS high FROM ({_statement(query)}\n) loaded"
-        low, high = (math.floor(end or 0) for end in self.first_row(spark, ends))
-        if not (cuts := sorted({low + (high + 1 - low) * part // count for part in range(1, count)} - {low})):
-            return []
-        inner = [f"{column_name} >= {start} AND {column_name} < {end}" for start, end in pairwise(cuts)]
-        return [f"({column_name} < {cuts[0]} OR {column_name} IS NULL)", *inner, f"{column_name} >= {cuts[-1]}"]
-
-
-@dataclass(frozen=True)
-class SparkConnection(Connection):
-    """Tables that Spark can read, such as a catalog, a lake or JDBC tables. Queries are Spark SQL.
-
-    `tables` adds names to those of the session's catalog, each for a DataFrame or a Parquet path. A load by id runs
-    as one join instead of one query per record (see `KeyedQuery`), which makes this the connection for large loads.
-    With `send_keys`, that join asks the tables only for the wanted keys, which pays where they are indexed or sorted by
-    the key. Without `normalize`, payloads keep their native types and nulls.
-    """
-
-    tables: Mapping[str, DataFrame | str] = field(default_factory=dict)
-    normalize: bool = True
-    send_keys: bool = False
-
-    def load_query(self, spark: SparkSession, query: str, key: str, slices: Sequence[str] = ()) -> DataFrame:
-        result = self.run(spark, query)
-        rows = union_all(result.where(condition) for condition in slices) if slices else result
-        return _numbered_records(rows, _key_column(rows, key), rows.columns, self.normalize)
-
-    def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
-        keyed = KeyedQuery(query, partial(self.run, records.sparkSession), self.send_keys)
-        inputs = records.where("common_id IS NOT NULL").selectExpr("common_id AS _key", "seq AS _input")
-        return _numbered_records(keyed.answer(inputs), F.col("_key"), keyed.columns, self.normalize)
-
-    def first_row(self, spark: SparkSession, query: str) -> Sequence:
-        return self.run(spark, query).first()
-
-    def run(self, spark: SparkSession, query: str, **more_tables: DataFrame) -> DataFrame:
-        """The result of a query as it is. Only tables whose name occurs in it are opened."""
-        used = {name: table for name, table in {**self.tables, **more_tables}.items() if name.lower() in query.lower()}
-        frames = {f"table_{n}": spark.read.parquet(t) if isinstance(t, str) else t for n, t in enumerate(used.values())}
-        statement = f"SELECT * FROM ({_statement(query)}\n)"
-        if not frames:
-            return spark.sql(statement)
-        named = ", ".join(f"`{name}` AS (SELECT * FROM {{{frame}}})" for name, frame in zip(used, frames))
-        return spark.sql(f"WITH {named} {statement.replace('{', '{{').replace('}', '}}')}", **frames)
-
-
-@dataclass(frozen=True)
-class JdbcConnection(Connection):
-    """A database that Spark reaches by JDBC. A load by query is run by the database, in its own dialect.
-
-    A load by id joins in Spark, as `SparkConnection` does, and sends the database the wanted keys or their range.
-    A table that Spark's catalog does not know is read from the database. `tables` gives any of them JDBC options of
-    its own, such as those for a partitioned read, or a `dbtable` in another schema.
-    """
-
-    url: str
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    tables: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
-    normalize: bool = True
-
-    def load_query(self, spark: SparkSession, query: str, key: str, slices: Sequence[str] = ()) -> DataFrame:
-        properties = {"fetchsize": str(_FETCH_ROWS), **self.properties}
-        subquery = f"({_statement(query)}\n) loaded"
-        rows = spark.read.jdbc(self.url, subquery, predicates=list(slices) or None, properties=properties)
-        return _numbered_records(rows, _key_column(rows, key), rows.columns, self.normalize)
-
-    def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
-        spark = records.sparkSession
-
-        def read(name: str, options: Mapping[str, Any]) -> DataFrame:
-            settings = {"url": self.url, "dbtable": name, "fetchsize": _FETCH_ROWS, **self.properties, **options}
-            return spark.read.format("jdbc").options(**settings).load()
-
-        tables = {name: read(name, options) for name, options in self.tables.items()}
-        while (name := _unknown_table(spark, tables, query)) and name not in tables:
-            tables[name] = read(name, {})
-        return SparkConnection(tables, self.normalize, send_keys=True).load_by_id(records, query)
-
-    def first_row(self, spark: SparkSession, query: str) -> Sequence:
-        return spark.read.jdbc(self.url, f"({_statement(query)}\n) asked", properties=dict(self.properties)).first()
-
-
-@dataclass(frozen=True)
-class DbApiConnection(Connection):
-    """A database that tasks reach through a Python DB-API module; it runs any SQL of its own dialect.
-
-    `connect` is called once per task. Queries always write the key as `:common_id`, and a percent sign as itself;
-    they are put into the module's `paramstyle`, and the key is bound as a value.
-    """
+from scoreloom.sources.connections import Connection, SparkConnection
+from scoreloom.sources.db_api import DbApiConnection
+from scoreloom.sources.jdbc import JdbcConnection
 
-    connect: Callable[[], Any]
-    paramstyle: str = "named"
-
-    def __post_init__(self) -> None:
-        if self.paramstyle not in _MARKERS:
-            raise ValueError(f"Unknown parameter style {self.paramstyle!r}; the known ones are {sorted(_MARKERS)}")
-
-    def first_row(self, spark: SparkSession, query: str) -> Sequence:
-        with closing(self.connect()) as database, closing(_fetch(database, query)) as rows:
-            return list(next(rows).values())
-
-    def load_query(self, spark: SparkSession, query: str, key: str, slices: Sequence[str] = ()) -> DataFrame:
-        connect = self.connect
-        sliced = [f"SELECT * FROM ({_statement(query)}\n) loaded WHERE {condition}" for condition in slices] or [query]
-
-        def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            with closing(connect()) as database:
-                for index in (index for batch in batches for index in batch["id"]):
-                    yield from _as_batches((row[key], row) for row in _fetch(database, sliced[index]))
-
-        return _json_records(spark.range(len(sliced), numPartitions=len(sliced)), fetch)
-
-    def load_by_id(self, records: DataFrame, query: str) -> DataFrame:
-        connect, style = self.connect, self.paramstyle
-        statement, uses = bind_key(query.replace("%", "%%") if style.endswith("format") else query, _MARKERS[style])
-
-        def bound(key: str) -> Mapping | Sequence:
-            if style in ("named", "pyformat"):
-                return {"common_id": key}
-            return (key,) * (1 if style == "numeric" else uses)
-
-        def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            with closing(connect()) as database:
-                keys = (key for batch in batches for key in batch["common_id"])
-                yield from _as_batches((k, row) for k in keys for row in _fetch(database, statement, bound(k)))
-
-        # The keys are small but their queries slow, so Spark must not size the tasks by bytes.
-        tasks = records.sparkSession.sparkContext.defaultParallelism
-        keys = records.where("common_id IS NOT NULL").select("common_id", "seq").repartitionByRange(tasks, "seq")
-        return _json_records(keys.sortWithinPartitions("seq").select("common_id"), fetch)
+# SQLite has one writer at a time, for which the other tasks wait this long.
+_LOCK_SECONDS = 600
 
 
 def connection_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Connection:
@@ -204,7 +25,8 @@ def connection_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -
 
     `connection_string` is a JDBC URL, `sqlite:///path`, `parquet:` and a folder of tables named `<table>.parquet`,
     or a SQLAlchemy URL if that package is installed. Without one, Spark's catalog is used, with `tables` mapping
-    further names to Parquet paths. With `module`, it is handed to that DB-API module's `connect`.
+    further names to Parquet paths. With `module`, it is handed to that DB-API module's `connect`. A SQLite file is
+    only read, unless it is `writable`.
     """
     options = dict(settings)
     url = options.pop("connection_string", None)
@@ -220,82 +42,23 @@ def connection_from_settings(spark: SparkSession, settings: Mapping[str, Any]) -
         return JdbcConnection(url, **options)
     if url.startswith("sqlite:///"):
         location = Path(url.removeprefix("sqlite:///")).absolute().as_uri()
-        return DbApiConnection(partial(sqlite3.connect, f"{location}?mode=ro", uri=True), **options)
-    return DbApiConnection(lambda: _engine(url).raw_connection(), _engine(url).dialect.paramstyle)
-
-
-def named_connection(connections: Mapping[str, Connection], name: str) -> Connection:
-    """Look a connection up, and reject an unknown name."""
-    if name not in connections:
-        raise ValueError(f"Unknown connection {name!r}; the known ones are {sorted(connections)}")
-    return connections[name]
-
-
-def _engine(url: str):
+        mode = "rwc" if options.pop("writable", False) else "ro"
+        connect = partial(sqlite3.connect, f"{location}?mode={mode}", timeout=_LOCK_SECONDS, uri=True)
+        return DbApiConnection(connect, **options)
     try:
-        import sqlalchemy
+        from sqlalchemy import create_engine
     except ImportError as error:
         raise RuntimeError("This connection string needs SQLAlchemy; a JDBC URL or a DB-API module does not") from error
-    return sqlalchemy.create_engine(url)
+    return DbApiConnection(lambda: create_engine(url).raw_connection(), create_engine(url).dialect.paramstyle)
 
 
-def _statement(query: str) -> str:
-    return query.rstrip("; \t\r\n")
+def open_connections(spark: SparkSession, settings: Mapping[str, Mapping[str, Any]]) -> dict[str, Connection]:
+    """Build each named connection from its settings."""
+    return {name: connection_from_settings(spark, own) for name, own in settings.items()}
 
 
-def _unknown_table(spark: SparkSession, tables: Mapping[str, DataFrame], query: str) -> str | None:
-    """A plain table name in a query by id that Spark cannot resolve. Other mistakes are left to the load itself."""
-    try:
-        SparkConnection(tables).run(spark, bind_key(query, "string(NULL)")[0])
-    except AnalysisException as error:
-        if error.getCondition() == "TABLE_OR_VIEW_NOT_FOUND":
-            name = error.getMessageParameters()["relationName"].strip("`")
-            return name if name.isidentifier() else None
-    return None
-
-
-def _key_column(rows: DataFrame, key: str) -> Column:
-    if key not in rows.columns:
-        raise ValueError(f"The query has no column {key!r}; its columns are {rows.columns}")
-    return column(key)
-
-
-def _numbered_records(rows: DataFrame, key: Column, names: Sequence[str], normalize: bool) -> DataFrame:
-    numbered = number_as_read(rows.select(key.alias("_key"), *map(column, names)), ROW_NO)
-    fields = [numbered.schema[name] for name in names]
-    as_they_are = F.struct(*(column(name).alias(name, metadata=ALWAYS_PRESENT) for name in names))
-    return loaded(numbered, F.col("_key"), normalized_payload(fields) if normalize else as_they_are)
-
-
-def _json_records(requests: DataFrame, fetch: Callable) -> DataFrame:
-    numbered = number_as_read(requests.mapInPandas(fetch, "key string, payload string"), ROW_NO)
-    return loaded(numbered, F.col("key"), F.col("payload"))
-
-
-def _fetch(database, *request) -> Iterator[dict[str, Any]]:
-    with closing(database.cursor()) as cursor:
-        cursor.execute(*request)
-        while rows := cursor.fetchmany(_FETCH_ROWS):
-            names = [description[0] for description in cursor.description]
-            yield from (dict(zip(names, row)) for row in rows)
-
-
-def _as_batches(keyed_rows: Iterable[tuple[Any, dict[str, Any]]]) -> Iterator[pd.DataFrame]:
-    for batch in batched(keyed_rows, _FETCH_ROWS):
-        keys = [None if key is None else str(key) for key, _ in batch]
-        payloads = [compact_json({name: _normalized(value) for name, value in row.items()}) for _, row in batch]
-        yield pd.DataFrame({"key": keys, "payload": payloads}, dtype=object)
-
-
-def _normalized(value: Any) -> Any:
-    """What `normalized_payload` does to a column, for a value whose type only the row tells."""
-    match value:
-        case None:
-            return NULL_TEXT
-        case bool():
-            return str(value)
-        case int() | float() if math.isfinite(value):
-            return value
-        case bytes() | memoryview():
-            return value.hex().upper()
-    return str(value).replace("\0", " ").rstrip(WHITE_SPACE)
+def named_connection(connections: Mapping[str, Connection], name: str) -> Connection:
+    """Look a connection up, and reject an unknown name."""
+    if name not in connections:
+        raise ValueError(f"Unknown connection {name!r}; the known ones are {sorted(connections)}")
+    return connections[name]

@@ -1,163 +1,93 @@
-"""A query for one key, `:common_id`, answered for all keys at once.
-
-Spark parses and resolves the query. Its text is only cut at the final ORDER BY and LIMIT, which have to apply to each
-key's rows, and given hidden columns for what it is ordered and matched by.
-"""
+"""What a load by id asks for, and the join that hands the fetched rows to the records that asked."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
 
 from scoreloom.frames import column
+from scoreloom.operators.numbering import PLACE, number_rows, number_within, with_places
 from scoreloom.operators.picking import top_per_key
-from scoreloom.operators.skew import find_hot_sides, lookup, salted_join
-
-_QUOTED = r"""'[^']*'|"[^"]*"|`[^`]*`"""
-_COMMENT = r"--[^\n]*|/\*(?s:.*?)\*/"
-_PLACEHOLDER = re.compile(rf"{_QUOTED}|{_COMMENT}|(?P<key>(?<!:):common_id\b)")
-
-_CLAUSES = re.compile(r"(?is)(?P<body>.*?)(?:\sorder\s+by\s(?P<order>.+?))?(?:\slimit\s+(?P<limit>\d+))?[\s;]*")
-_SORT_ITEM = re.compile(r"(?is)\s*(?P<value>.+?)(?:\s+(?P<way>asc|desc))?(?:\s+nulls\s+(?P<nulls>first|last))?\s*")
-_KEY_TEST = re.compile(r"(?i)\b(?:where|and)\s+(?P<column>[\w.]+)(?P<test>\s*=\s*:common_id)\s*(?:and\b|$)")
+from scoreloom.operators.skew import find_hot_sides, salted_join
+from scoreloom.records import ROW_NO
 
-# With these, a hidden column would change the rows.
-_COMPARES_ROWS = re.compile(r"(?i)\b(distinct|union|intersect|except|minus|all)\b")
-# With these, the test of the key cannot be taken out of the query and made a join.
-_TIES_IN_THE_KEY = re.compile(r"(?i)\b(or|case|between|group|having|over)\b")
+# Fetched rows have their key in the first of these columns, and in the second what decides between equally ranked ones.
+MATCH, TIE = "_match", "_tie"
 
-# The longest list that all common databases accept after IN.
-_MAX_LISTED_KEYS = 1000
+_PLACEHOLDER = re.compile(r"""'[^']*'|"[^"]*"|`[^`]*`|--[^\n]*|/\*(?s:.*?)\*/|(?P<key>(?<!:):common_id\b)""")
 
 
 def bind_key(query: str, marker: str) -> tuple[str, int]:
     """Put `marker` in place of each `:common_id` outside quotes and comments, and count them."""
     uses = sum(bool(match["key"]) for match in _PLACEHOLDER.finditer(query))
-    if not uses:
-        raise ValueError("A query by id must use the placeholder :common_id")
     return _PLACEHOLDER.sub(lambda match: marker if match["key"] else match[0], query), uses
 
 
+@dataclass(frozen=True)
 class KeyedQuery:
-    """A query in Spark SQL. `run` takes a statement, and DataFrames for further table names in it.
+    """A query in a database's own SQL, which is passed on as it is, and the way it is tied to a key.
 
-    It may end with an ORDER BY on positions, aliases or any columns of its tables, and with a LIMIT. The usual form,
-    which just asks for `column = :common_id`, becomes a join that spreads hot keys. Any other is left to Spark as a
-    lateral join. What cannot be resolved is refused.
+    Either the query uses the placeholder `:common_id`, or it selects the rows of all keys and `key_column` names the
+    column of its result that has to equal the key. That second form lets a connection ask for many keys at once.
 
-    With `send_keys`, the usual form also gets a condition on the wanted keys, which Spark hands to the source.
+    Each key's rows are sorted by the result columns `order_by`, where '-name' is descending and null is the least
+    value, and then cut to `limit`. Without `numbered`, the records get no `meta.row`, which saves sorting them all.
     """
 
-    def __init__(self, query: str, run: Callable[..., DataFrame], send_keys: bool = False):
-        text = re.sub(f"({_QUOTED})|{_COMMENT}", lambda match: match[1] or " ", query)
-        clauses = _CLAUSES.fullmatch(_outline(text))
-        self._run, self._body, self._send_keys = run, text[: clauses.end("body")], send_keys
-        self._limit = int(clauses["limit"]) if clauses["limit"] else None
-        unlimited = re.sub(_QUOTED, "", text[: max(clauses.end("body"), clauses.end("order"))])
-        if re.search(r"(?i)\b(limit|offset)\b\s*[\d(]", unlimited):
-            raise ValueError("A query by id may have a LIMIT only at its end, and no OFFSET")
-
-        result = self._for_no_key(self._body)
-        self.columns = result.columns
-        self._hidden: list[str] = []
-        items = (item.span() for item in re.finditer("[^,]+", clauses["order"] or ""))
-        self._order = [self._sort_key(text[clauses.start("order") :][start:end], result) for start, end in items]
-
-    def answer(self, inputs: DataFrame) -> DataFrame:
-        """The query's `columns` for each row of `_key` and `_input`, sorted by the latter, then as it asks."""
-        order = [*self._order, "_fingerprint"]
-        if self._limit is None:
-            return self.matches(inputs).orderBy("_input", *order)
-        # A limit is applied once per distinct key, before repeated keys multiply the rows.
-        first_rows = top_per_key(self.matches(inputs.select("_key").distinct()), ["_key"], order, self._limit, "_rank")
-        return lookup(inputs, first_rows, ["_key"], "inner", row_id="_input").orderBy("_input", "_rank")
-
-    def matches(self, inputs: DataFrame) -> DataFrame:
-        """All rows for each input, in no order. Their `_fingerprint` breaks ties the same way in a retried task."""
-        fingerprint = F.xxhash64(*(column(name).cast("string") for name in self.columns))
-        if (children := self._for_all_keys()) is None:
-            lateral, _ = bind_key(_selecting(self._body, self._hidden), "_keys._key")
-            found = self._run(f"SELECT _keys.*, found.* FROM _keys, LATERAL ({lateral}) AS found", _keys=inputs)
-            return found.withColumn("_fingerprint", fingerprint)
-        children = children.withColumn("_fingerprint", fingerprint)
-        keys = inputs.withColumn("_match", F.col("_key").try_cast(children.schema["_match"].dataType))
-        if self._send_keys:
-            children = children.where(_covering(keys.select("_match").dropna()))
-        hot_inputs, hot_children = find_hot_sides(keys if "_input" in keys.columns else None, children, ["_match"])
-        sides = {"left_id": "_input", "left_hot": hot_inputs, "right_id": "_fingerprint", "right_hot": hot_children}
-        return salted_join(keys, children, ["_match"], "inner", **sides)
-
-    def _sort_key(self, item: str, result: DataFrame) -> Column:
-        value, way, nulls = _SORT_ITEM.fullmatch(item).groups()
-        if value.isdecimal():
-            if not 1 <= int(value) <= len(self.columns):
-                raise ValueError(f"Cannot order by {value}: the query has {len(self.columns)} columns")
-            key = column(self.columns[int(value) - 1])
-        elif _analysed(lambda: result.selectExpr(value)) is not None and not _is_aggregate(value, result):
-            key = F.expr(value)
+    sql: str
+    key_column: str | None = None
+    order_by: Sequence[str] = ()
+    limit: int | None = None
+    numbered: bool = True
+
+    def __post_init__(self) -> None:
+        if (bind_key(self.sql, "")[1] > 0) == (self.key_column is not None):
+            raise ValueError("A query by id needs either the placeholder :common_id or a key_column")
+        if isinstance(self.order_by, str):
+            raise ValueError("order_by must be a list of column names")
+        if self.limit is not None and not (isinstance(self.limit, int) and self.limit > 0):
+            raise ValueError(f"The limit must be a whole number above 0, not {self.limit!r}")
+
+    @property
+    def sort_keys(self) -> list[tuple[str, bool]]:
+        """The names in `order_by`, and whether each is descending."""
+        return [(name.removeprefix("-"), name.startswith("-")) for name in self.order_by]
+
+    def matches(self, inputs: DataFrame, rows: DataFrame) -> DataFrame:
+        """Pair each `_key` and `_input` with its fetched rows, in no order. Hot keys of either side are spread."""
+        if self.limit is not None:
+            rows = top_per_key(rows, [MATCH], self._order(rows), self.limit, "_rank").drop("_rank")
+        keys = inputs.withColumn(MATCH, F.col("_key").try_cast(rows.schema[MATCH].dataType))
+        hot_inputs, hot_rows = find_hot_sides(keys, rows if self.limit is None else None, [MATCH])
+        sides = {"left_id": "_input", "left_hot": hot_inputs, "right_id": TIE, "right_hot": hot_rows}
+        return salted_join(keys, rows, [MATCH], "inner", **sides)
+
+    def answer(self, inputs: DataFrame, rows: DataFrame) -> DataFrame:
+        """The `matches`, written down, with a `ROW_NO` that orders them by input and then as asked.
+
+        If the query is not `numbered`, that is no number but a struct of the sort keys.
+        """
+        if self.numbered:
+            return number_rows(self.matches(inputs, rows), ["_input", *self._order(rows)], ROW_NO)
+        if any(is_descending for _, is_descending in self.sort_keys):
+            rows, keys = number_within(rows, [MATCH], self._order(rows), "_rank"), ["_rank"]
         else:
-            key = F.col(f"_order_{len(self._hidden)}")
-            self._hidden.append(f"{value} AS _order_{len(self._hidden)}")
-            widened = _analysed(lambda: self._for_no_key(_selecting(self._body, self._hidden)))
-            if widened is None or _COMPARES_ROWS.search(_outline(self._body)):
-                raise ValueError(f"Cannot order by {value!r}; select it under a name and order by that")
-        is_descending = (way or "").lower() == "desc"
-        if nulls.lower() == "first" if nulls else not is_descending:
-            return key.desc_nulls_first() if is_descending else key.asc_nulls_first()
-        return key.desc_nulls_last() if is_descending else key.asc_nulls_last()
-
-    def _for_no_key(self, body: str) -> DataFrame:
-        return self._run(bind_key(body, "string(NULL)")[0])
-
-    def _for_all_keys(self) -> DataFrame | None:
-        """The rows of every key, which is their `_match`; None unless the query has the usual form."""
-        outline = _outline(self._body)
-        found = _KEY_TEST.search(outline)
-        is_plain = not (_COMPARES_ROWS.search(outline) or _TIES_IN_THE_KEY.search(self._body))
-        if not (found and is_plain and bind_key(self._body, "")[1] == 1):
-            return None
-        body = f"{self._body[: found.start('test')]} IS NOT NULL {self._body[found.end('test') :]}"
-        rows = _analysed(lambda: self._run(_selecting(body, [*self._hidden, f"{found['column']} AS _match"])))
-        is_exact = rows is not None and isinstance(rows.schema["_match"].dataType, (StringType, IntegralType))
-        return rows if is_exact else None
-
-
-def _covering(keys: DataFrame) -> Column:
-    """A condition that every `_match` meets: the list of them if it is short, else their range."""
-    match = F.col("_match")
-    listed = [row[0] for row in keys.distinct().take(_MAX_LISTED_KEYS + 1)]
-    if len(listed) <= _MAX_LISTED_KEYS:
-        return match.isin(listed)
-    if isinstance(keys.schema["_match"].dataType, StringType):
-        return F.lit(True)  # A database may sort text in another order.
-    return match.between(*keys.agg(F.min(match), F.max(match)).first())
-
-
-def _outline(text: str) -> str:
-    """The text with everything in quotes or brackets blotted out, and all else in its place."""
-    outline, blotted = re.sub(_QUOTED, lambda match: "#" * len(match[0]), text), 1
-    while blotted:
-        outline, blotted = re.subn(r"\([^()]*\)", lambda match: "#" * len(match[0]), outline)
-    return outline
-
-
-def _selecting(body: str, more: list[str]) -> str:
-    """The query with `more` at the end of its select list."""
-    source = re.search(r"(?i)\bfrom\b|$", _outline(body)).start()
-    return f"{', '.join([body[:source], *more])} {body[source:]}"
-
-
-def _is_aggregate(value: str, result: DataFrame) -> bool:
-    return "(" in value and _analysed(lambda: result.selectExpr("*", value)) is None
-
-
-def _analysed(build: Callable[[], DataFrame]) -> DataFrame | None:
-    try:
-        return build()
-    except AnalysisException:
-        return None
+            keys = [*(column(result_column(rows, name)) for name, _ in self.sort_keys), TIE]
+        return with_places(self.matches(inputs, rows)).withColumn(ROW_NO, F.struct("_input", *keys, PLACE))
+
+    def _order(self, rows: DataFrame) -> list[Column]:
+        keys = [(column(result_column(rows, name)), is_descending) for name, is_descending in self.sort_keys]
+        return [*(key.desc() if is_descending else key for key, is_descending in keys), F.col(TIE)]
+
+
+def result_column(rows: DataFrame | Sequence[str], name: str) -> str:
+    """How a result spells a column. Databases change the case of names, so that counts only between look-alikes."""
+    names = rows.columns if isinstance(rows, DataFrame) else list(rows)
+    alike = [name] if name in names else [own for own in names if own.lower() == name.lower()]
+    if len(alike) != 1:
+        raise ValueError(f"The query has no column {name!r}; its columns are {names}")
+    return alike[0]

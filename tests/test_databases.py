@@ -1,17 +1,21 @@
 """The three kinds of connection give the same records. The databases are embedded, so no server runs."""
 
 import sqlite3
+import sys
 from contextlib import closing
+from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
-from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
 from scoreloom.frames import local_frame
-from scoreloom.sources import keyed_queries
-from scoreloom.sources.databases import DbApiConnection, SparkConnection, connection_from_settings, named_connection
-from tests.helpers import contents, plan_of, records_of, values
+from scoreloom.sources.connections import SparkConnection
+from scoreloom.sources.databases import connection_from_settings, named_connection
+from scoreloom.sources.db_api import DbApiConnection
+from scoreloom.sources.keyed_queries import KeyedQuery
+from tests.helpers import MISSING, contents, records_of, values
 
 ROWS = [(1, "a", "x\t ", 1.5), (2, "a", None, None), (3, "b ", "{y}", 2.5), (4, "a", "z", 0.5), (5, None, "", 1.5)]
 PAYLOADS = {
@@ -47,9 +51,7 @@ def connection(request, spark, tmp_path_factory):
         with closing(sqlite3.connect(path)) as database:
             database.executescript(";".join(STATEMENTS))
         return connection_from_settings(spark, {"connection_string": f"sqlite:///{path}"})
-    url = request.getfixturevalue("jdbc_url")
-    partitioned = {"partitionColumn": "ID", "lowerBound": 1, "upperBound": 5, "numPartitions": 2}
-    return connection_from_settings(spark, {"connection_string": url, "tables": {"T": partitioned}})
+    return connection_from_settings(spark, {"connection_string": request.getfixturevalue("jdbc_url")})
 
 
 def test_a_query_gives_clean_numbered_records_under_raw_keys(spark, connection):
@@ -63,31 +65,52 @@ def test_slices_are_numbered_one_after_the_other(spark, connection):
     assert [key for key, _ in contents(records)] == ["4", "5", "1", "2", "3"]
 
 
-def test_a_query_by_id_runs_for_every_record(spark, connection):
+@pytest.mark.parametrize(
+    "query",
+    [
+        KeyedQuery("select * from T where K = :common_id and ':common_id' <> ''", order_by=["-ID"]),
+        KeyedQuery("select * from T -- without :common_id", key_column="k", order_by=["-id"]),
+    ],
+    ids=["placeholder", "key column"],
+)
+def test_a_query_by_id_runs_for_every_record(spark, connection, query):
     inputs = records_of(spark, [(key, {}) for key in ("a", None, "unknown", "b ", "a")])
-    query = "select * from T where K = :common_id and ':common_id' <> '' order by ID desc"
-    for tail, ids in (("", [4, 2, 1, 3, 4, 2, 1]), (" limit 2", [4, 2, 3, 4, 2])):
-        records = connection.load_by_id(inputs, query + tail)
+    for limit, ids in ((None, [4, 2, 1, 3, 4, 2, 1]), (2, [4, 2, 3, 4, 2])):
+        records = connection.load_by_id(inputs, replace(query, limit=limit))
         assert contents(records) == [(ROWS[row_id - 1][1], PAYLOADS[row_id]) for row_id in ids]
         assert values(records, "meta") == [{"row": number} for number in range(1, len(ids) + 1)]
 
 
 def test_the_tables_of_a_jdbc_database_need_not_be_listed(spark, jdbc_url):
     database = connection_from_settings(spark, {"connection_string": jdbc_url})
-    query = "select * from T where K = :common_id"
+    query = KeyedQuery("select * from T", key_column="K")
     inputs = records_of(spark, [(key, {}) for key in ("b ", "b", "it's")])
     assert contents(database.load_by_id(inputs, query)) == [("b ", PAYLOADS[3])]
     assert contents(database.load_by_id(inputs.limit(0), query)) == []
 
 
-@pytest.mark.parametrize(("most_listed", "sent"), [(2, "*In(ID, ["), (1, "*GreaterThanOrEqual(ID,2)")])
-def test_a_jdbc_database_is_asked_only_for_the_wanted_keys(spark, jdbc_url, monkeypatch, most_listed, sent):
-    monkeypatch.setattr(keyed_queries, "_MAX_LISTED_KEYS", most_listed)
-    run = partial(SparkConnection({"T": spark.read.jdbc(jdbc_url, "T")}).run, spark)
-    inputs = local_frame(spark, [("4", 1), ("no number", 2), ("2", 3), ("4", 4)], "_key string, _input long")
-    rows = keyed_queries.KeyedQuery("select * from T where ID = :common_id", run, send_keys=True).answer(inputs)
-    assert sent in plan_of(rows)
-    assert [row.ID for row in rows.collect()] == [4, 2, 4]
+@pytest.mark.parametrize("query", ["select * from T where ID = :common_id", KeyedQuery("select * from T", "ID")])
+def test_keys_meet_a_numeric_column_of_a_jdbc_database(spark, jdbc_url, query):
+    inputs = records_of(spark, [(key, {}) for key in ("4", "no number", "2", "0) or (1=1", "4")])
+    records = connection_from_settings(spark, {"connection_string": jdbc_url}).load_by_id(inputs, query)
+    assert [payload["ID"] for payload in values(records)] == [4, 2, 4]
+
+
+def test_a_jdbc_database_runs_a_query_by_id_in_its_own_dialect(spark, jdbc_url):
+    query = "select ID from T where K = :common_id order by ID desc offset 1 row fetch next 1 row only"
+    inputs = records_of(spark, [(key, {}) for key in ("a", "x' or 'x' = 'x", "b ")])
+    records = connection_from_settings(spark, {"connection_string": jdbc_url}).load_by_id(inputs, query)
+    assert contents(records) == [("a", {"ID": 2})]
+
+
+@pytest.mark.parametrize(("order_by", "ids"), [(["V"], [2, 4, 1]), (["-V"], [1, 4, 2])])
+def test_records_without_row_numbers_still_arrive_in_order(spark, order_by, ids):
+    table = local_frame(spark, ROWS + ROWS[2:3], "ID bigint, K string, NOTE string, V double")
+    database = SparkConnection({"T": table})
+    inputs = records_of(spark, [(key, {}) for key in ("a", "b ", "a")])
+    records = database.load_by_id(inputs, KeyedQuery("select * from T", "K", order_by, numbered=False))
+    assert [payload["ID"] for payload in values(records)] == [*ids, 3, 3, *ids]
+    assert values(records, "meta") == [MISSING] * records.select("seq").distinct().count()
 
 
 def test_a_numeric_column_cuts_a_query_into_slices(spark, connection):
@@ -98,26 +121,27 @@ def test_a_numeric_column_cuts_a_query_into_slices(spark, connection):
 
 
 @pytest.mark.parametrize(
-    "query",
+    ("query", "order", "order_by"),
     [
-        "select ID, V from T where K = :common_id order by 2 desc nulls first, 1",
-        "select -ID as ID, NOTE from T where K = :common_id order by ID",
-        "select NOTE from T where K = :common_id /* limit 1 */ order by V desc nulls last",
-        "select t.ID from T t where t.K = :common_id and t.ID > 0 order by coalesce(t.V, 1), t.ID desc",
-        "select NOTE from T where K = :common_id or ID = 5 order by ID % 2, ID desc",
-        "select min(ID) as ID from T where K = :common_id group by ID % 2 order by count(*) desc",
+        ("select ID, V from T where K = :common_id", "2 desc, 1", ["-V", "ID"]),
+        ("select -ID as ID, NOTE from T where K = :common_id", "ID", ["ID"]),
+        ("select NOTE, V from T where K = :common_id /* limit 1 */", "V", ["V"]),
+        ("select t.ID, coalesce(t.V, 1.0) as W from T t where t.K = :common_id", "W, t.ID desc", ["W", "-ID"]),
+        ("select ID % 2 as HALF, ID from T where K = :common_id or ID = 5", "ID % 2, ID desc", ["HALF", "-ID"]),
+        ("select min(ID) as ID, count(*) as N from T where K = :common_id group by ID % 2", "N desc", ["-N"]),
+        ("select ID from T where K = :common_id and NOTE is distinct from 'x'", "ID desc", ["-ID"]),
     ],
 )
-@pytest.mark.parametrize("tail", ["", " limit 2 -- the first two"])
-def test_any_order_gives_the_rows_that_an_embedded_database_gives(spark, query, tail):
+@pytest.mark.parametrize("limit", [None, 2])
+def test_any_order_gives_the_rows_that_an_embedded_database_gives(spark, query, order, order_by, limit):
     keys, expected = ["a", "unknown", "b ", "a"], []
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript(";".join(STATEMENTS))
         for key in keys:
-            rows = database.execute(query + tail, {"common_id": key})
+            rows = database.execute(f"{query} order by {order} limit {limit or -1}", {"common_id": key})
             expected += [(key, [str(cell).rstrip() for cell in row]) for row in rows]
-    table = local_frame(spark, ROWS, "ID bigint, K string, NOTE string, V double")
-    records = SparkConnection({"T": table}).load_by_id(records_of(spark, [(key, {}) for key in keys]), query + tail)
+    lake = SparkConnection({"T": local_frame(spark, ROWS, "ID bigint, K string, NOTE string, V double")})
+    records = lake.load_by_id(records_of(spark, [(key, {}) for key in keys]), KeyedQuery(query, None, order_by, limit))
     assert [(key, list(map(str, payload.values()))) for key, payload in contents(records)] == expected
 
 
@@ -189,9 +213,33 @@ def test_mistakes_are_rejected(spark):
         database.load_query(spark, "select * from t", "eid")
     with pytest.raises(ValueError, match="placeholder"):
         database.load_by_id(inputs, "select * from t")
-    for query in ("select * from ({} limit 1)", "{} limit 1 union all select 1", "{} order by id limit 1 offset 1"):
-        with pytest.raises(ValueError, match="LIMIT only at its end"):
+    with pytest.raises(ValueError, match="either the placeholder"):
+        KeyedQuery("select * from t where id = :common_id", key_column="id")
+    for query in ("select * from ({} limit 1)", "{} order by id", "{} offset 1", "select ({} limit 1) as id"):
+        with pytest.raises(ValueError, match="give order_by and limit"):
             database.load_by_id(inputs, query.format("select * from t where id = :common_id"))
-    for query in ("select id {} order by 2", "select id {} order by other", "select distinct id % 2 {} order by id"):
-        with pytest.raises(ValueError, match="Cannot order by"):
-            database.load_by_id(inputs, query.format("from t where id = :common_id"))
+    with pytest.raises(ValueError, match="malformed"):
+        database.load_by_id(inputs, "select * from t where id = :common_id limit 1 union all select 1")
+    with pytest.raises(ValueError, match="no column 'other'"):
+        database.load_by_id(inputs, KeyedQuery("select * from t", "id", order_by=["other"]))
+
+
+def test_a_sqlalchemy_url_gives_its_engines_connections_and_parameter_style(spark, monkeypatch):
+    def create_engine(url):
+        """Made up for the test, in place of the package: an engine whose database knows the URL it was opened by."""
+
+        def raw_connection():
+            database = sqlite3.connect(":memory:")
+            database.execute("create table opened as select ? as url", (url,))
+            return database
+
+        return SimpleNamespace(raw_connection=raw_connection, dialect=SimpleNamespace(paramstyle="qmark"))
+
+    settings = {"connection_string": "postgresql+driver://registry.example.org/stays"}
+    monkeypatch.setitem(sys.modules, "sqlalchemy", SimpleNamespace(create_engine=create_engine))
+    query = "select url, :common_id || :common_id as twice from opened"
+    records = connection_from_settings(spark, settings).load_by_id(records_of(spark, [("k", {})]), query)
+    assert values(records) == [{"url": settings["connection_string"], "twice": "kk"}]
+    monkeypatch.setitem(sys.modules, "sqlalchemy", None)
+    with pytest.raises(RuntimeError, match="needs SQLAlchemy"):
+        connection_from_settings(spark, settings)

@@ -3,7 +3,6 @@
 import random
 import re
 from collections import Counter
-from functools import partial
 from itertools import accumulate
 
 import pytest
@@ -16,7 +15,7 @@ from scoreloom.operators.nesting import nest
 from scoreloom.operators.numbering import number_rows, number_within, total_before
 from scoreloom.operators.skew import HOT_KEY_ROWS_SETTING, find_hot_keys, find_hot_sides, join_dimension, salted_join
 from scoreloom.records import keyed
-from scoreloom.sources.databases import SparkConnection
+from scoreloom.sources.connections import SparkConnection
 from scoreloom.sources.keyed_queries import KeyedQuery
 from tests.helpers import plan_of, settings, values
 
@@ -62,8 +61,8 @@ def test_the_list_of_a_hot_key_is_packed_in_ranges_and_joined_up_in_order(skewed
 
 def test_a_load_by_id_spreads_the_children_of_a_hot_key(spark, skewed):
     inputs = spark.range(ROWS // 4 + 1).selectExpr("string(id) AS _key", "id AS _input")
-    run = partial(SparkConnection({"children": skewed}).run, spark)
-    found = KeyedQuery("select id from children c where c.k = :common_id and id >= 0 order by -id", run).matches(inputs)
+    query = KeyedQuery("select k, id from children where id >= 0", key_column="k", order_by=["-id"])
+    found = query.matches(inputs, SparkConnection({"children": skewed}).rows_for(inputs, query))
     assert found.count() == ROWS
     assert largest_task_share(found) < 0.15
 
