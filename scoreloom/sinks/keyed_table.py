@@ -41,8 +41,8 @@ class KeyedTable:
     picks each key's row with the greatest `newest_by` values, by default that of the last batch. With
     `append_only`, no row replaces another and reading needs no shuffle.
 
-    One writer upserts at a time, and no file is ever changed or removed. Call `compact` now and then to keep
-    reading cheap.
+    One writer upserts at a time, and no file is ever changed or removed. An upsert that would leave more than
+    `max_folders` folders to read ends with a snapshot; with None, that is left to calls of `compact`.
     """
 
     spark: SparkSession
@@ -51,6 +51,7 @@ class KeyedTable:
     keys: Sequence[str]
     newest_by: Sequence[str] = ()
     append_only: bool = False
+    max_folders: int | None = 32
 
     def last_batch_no(self) -> int:
         """The number of the newest complete batch; -1 for an empty table."""
@@ -66,11 +67,14 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_no: int | None = None) -> bool:
         """Store `changes`, which hold one row per key, as the given batch or the next. False if it was there."""
-        last = self.last_batch_no()
+        parts = self._current_parts()
+        last = parts[-1].batch_no if parts else -1
         batch_no = last + 1 if batch_no is None else batch_no
         if batch_no <= last:
             return False
         self._write(changes.withColumn(BATCH, F.lit(batch_no).cast("long")), batch_no, "batch")
+        if self.max_folders is not None and len(parts) >= self.max_folders:
+            self.compact()
         return True
 
     def compact(self) -> None:

@@ -146,3 +146,12 @@ class TestKeyedTable:
         assert dict(table.read().collect()) == {1: 1}
         self.upsert(table, [(1, 2)])
         assert dict(table.read().collect()) == {1: 2}
+
+
+def test_fifty_batches_leave_a_bounded_number_of_folders_to_read(spark, tmp_path):
+    table, folders = KeyedTable(spark, str(tmp_path), "k bigint, v bigint", ["k"], max_folders=8), []
+    for batch_no in range(50):
+        table.upsert(spark.sql(f"SELECT {batch_no % 20}L AS k, {batch_no}L AS v"), batch_no)
+        folders.append(len({path.rpartition("/")[0] for path in table.read().inputFiles()}))
+    assert max(folders) == 8
+    assert dict(table.read().collect()) == {batch_no % 20: batch_no for batch_no in range(50)}
