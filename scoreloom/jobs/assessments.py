@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from scoreloom.functions.payloads import Payload
 from scoreloom.functions.text import or_empty
 from scoreloom.jobs.cohorts import assessment_features, condition_labels
 from scoreloom.jobs.tables import Tables
-from scoreloom.models.features import SparseFeatures, with_features
+from scoreloom.models.features import Features, SparseFeatures, with_features
 from scoreloom.models.pmml import PmmlModel, UnsupportedPmml, text_values
 from scoreloom.models.remote import SCORED, RemoteModel
 from scoreloom.operators.reshaping import indicators
@@ -127,13 +127,23 @@ def score_pmml_regression(spark: SparkSession, folder: str, output: str | None =
         return model
 
     tables = Tables(spark, folder)
-    return _score_pmml(tables, output, tables.stored_pmml(), plain_regression)
+    models = _read_pmml(spark, output, {"scoring_models": tables.stored_pmml()}, plain_regression)
+    frame, features = _pmml_inputs(tables, models.values())
+    return _one_row_per_model(frame, {name: model.score(features, "texts") for (_, name), model in models.items()})
 
 
 def score_pmml_any_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score every assessment with all stored and uploaded PMML documents; report broken and unsupported ones."""
+    """Score every assessment with all stored and uploaded PMML documents; report broken and unsupported ones.
+
+    `source` names a document's table. A classifier also gives the predicted class as `label`.
+    """
     tables = Tables(spark, folder)
-    return _score_pmml(tables, output, tables.stored_pmml() | tables.uploaded_pmml(), PmmlModel)
+    documents = {"scoring_models": tables.stored_pmml(), "pmml_documents": tables.uploaded_pmml()}
+    models = _read_pmml(spark, output, documents, PmmlModel)
+    frame, features = _pmml_inputs(tables, models.values())
+    rows = [F.struct(*map(F.lit, address), model.predict(features, "texts")) for address, model in models.items()]
+    listed = F.array(*rows).cast("array<struct<source:string,model_name:string,own:struct<score:double,label:string>>>")
+    return frame.select("feature_id", F.inline(listed)).select("source", "model_name", "feature_id", "own.*")
 
 
 def score_by_service(assessments: DataFrame, model: RemoteModel, home: str) -> DataFrame:
@@ -164,20 +174,26 @@ def _one_row_per_model(assessments: DataFrame, scores: Mapping[str, Column]) ->
     return assessments.select("feature_id", F.inline(listed)).select("model_name", "feature_id", "score")
 
 
-def _score_pmml(
-    tables: Tables, output: str | None, documents: Mapping[str, str], build: Callable[[str], PmmlModel]
-) -> DataFrame:
+def _read_pmml(
+    spark: SparkSession,
+    output: str | None,
+    documents: Mapping[str, Mapping[str, str]],
+    build: Callable[[str], PmmlModel],
+) -> dict[tuple[str, str], PmmlModel]:
+    """The usable models by source and name. The others are written to `unsupported`, with the reason."""
     models, left_out = {}, []
-    for name, document in documents.items():
+    for source, name, document in ((source, *own) for source, named in documents.items() for own in named.items()):
         try:
-            models[name] = build(document)
+            models[source, name] = build(document)
         except UnsupportedPmml as error:
             logger.warning("PMML model %r is left out: %s", name, error)
-            left_out.append((name, str(error)))
-    report = local_frame(tables.spark, left_out, "model_name string, problem string")
-    write_table(report, files.resolve(output or new_folder(tables.spark, "pmml"), "unsupported"))
+            left_out.append((source, name, str(error)))
+    report = local_frame(spark, left_out, "source string, model_name string, problem string")
+    write_table(report, files.resolve(output or new_folder(spark, "pmml"), "unsupported"))
+    return models
+
 
-    texts = sorted({name for model in models.values() for name in model.text_fields})
+def _pmml_inputs(tables: Tables, models: Iterable[PmmlModel]) -> tuple[DataFrame, Features]:
+    texts = sorted({name for model in models for name in model.text_fields})
     frame, features = assessment_features(tables)
-    frame = frame.withColumn("texts", text_values(Payload.of(frame, "features"), texts))
-    return _one_row_per_model(frame, {name: model.score(features, "texts") for name, model in models.items()})
+    return frame.withColumn("texts", text_values(Payload.of(frame, "features"), texts)), features

@@ -1,7 +1,8 @@
 """PMML models, turned into Spark SQL expressions so that they need no model server and no Python workers.
 
 Regression models, generalized linear models, trees, scorecards and ensembles of those are supported. A classifier
-scores the probability of one category. A document that uses anything else is refused rather than scored in part.
+scores the probability of one category, or predicts the likeliest. A document that uses anything else is refused rather
+than scored in part.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from xml.etree.ElementTree import Element
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
 from scoreloom.models.base import Model
 from scoreloom.models.features import Features, sql_number, sql_string, sql_sum, with_features
@@ -70,7 +72,7 @@ class PmmlModel(Model):
             self._root = _parse(document)
             self._model = _model_in(self._root)
             self.kind = self._model.tag
-            self._category = category or self._last_category()
+            self._category = category or (self._categories() or ["1"])[-1]
             self._text_fields = {
                 field.get("name") for field in self._root.iter("DataField") if field.get("dataType") == "string"
             }
@@ -116,6 +118,24 @@ class PmmlModel(Model):
         score = F.expr(f"nanvl(double({self._model_sql(self._model, field)}), double(NULL))")
         return F.when(F.col(features.column).isNotNull() & is_sound, score)
 
+    def predict(self, features: Features, texts: str | None = None) -> Column:
+        """A struct of `score` and `label`: for a classifier its class, the first of tied ones, and its probability."""
+        if self._model.get("functionName") != "classification" or self.is_plain_regression:
+            return F.struct(self.score(features, texts).alias("score"), F.lit(None).cast("string").alias("label"))
+
+        def candidate(place: int, category: str) -> Column:
+            model = copy.copy(self)
+            model._category = category
+            probability = preference = model.score(features, texts)
+            if self.kind == "TreeModel":
+                model._model = _deciding(self._model)
+                preference = model.score(features, texts)
+            result = F.struct(probability.alias("score"), F.lit(category).alias("label"))
+            return F.struct(preference.alias("preference"), F.lit(-place).alias("rank"), result.alias("result"))
+
+        best = F.array_max(F.array(*(candidate(*own) for own in enumerate(self._categories() or [self._category]))))
+        return variants.bind(best, lambda own: F.when(own["preference"].isNotNull(), own["result"]))
+
     def evaluate(self, records: DataFrame) -> DataFrame:
         frame, features = with_features(records, "data", self.numeric_fields)
         return (
@@ -126,12 +146,11 @@ class PmmlModel(Model):
             .drop(features.column, "_texts")
         )
 
-    def _last_category(self) -> str:
+    def _categories(self) -> list[str]:
         fields = self._model.findall("MiningSchema/MiningField")
         targets = {field.get("name") for field in fields if field.get("usageType") in ("predicted", "target")}
         declared = [field for field in self._root.iter("DataField") if field.get("name") in targets]
-        values = [value for field in declared for value in _listed(field, "valid")]
-        return values[-1] if values else "1"
+        return [value for field in declared for value in _listed(field, "valid")]
 
     def _check_category(self) -> None:
         places = {"Value": "value", "ScoreDistribution": "value", "Node": "score"}
@@ -141,7 +160,7 @@ class PmmlModel(Model):
             raise UnsupportedPmml(f"the classifier has no category {self._category!r}; name the one to score")
 
     def _used_fields(self) -> set[str]:
-        """Translate the model once, which also finds whatever is unsupported, and note the fields it reads."""
+        """Translate the model once, which also finds whatever is unsupported, and note the fields it takes."""
         used = set()
 
         def note(name: str) -> str:
@@ -149,6 +168,9 @@ class PmmlModel(Model):
             return "NULL"
 
         self._model_sql(self._model, note)
+        for field in self._model.findall("MiningSchema/MiningField"):
+            if field.get("usageType", "active") == "active" and field.get("name") in self._declared:
+                self._scope_of(self._model, note)(field.get("name"))
         return used
 
     def _model_sql(self, model: Element, outer: Scope) -> str:
@@ -340,10 +362,7 @@ class PmmlModel(Model):
     def _prediction(self, node: Element, tree: Element) -> str:
         if tree.get("functionName") != "classification":
             return sql_number(node.get("score")) if "score" in node.attrib else "double(NULL)"
-        shares = {
-            share.get("value"): float(share.get("probability", share.get("recordCount")))
-            for share in node.findall("ScoreDistribution")
-        } or ({node.get("score"): 1.0} if "score" in node.attrib else {})
+        shares = _shares(node) or ({node.get("score"): 1.0} if "score" in node.attrib else {})
         total = sum(shares.values())
         return sql_number(shares.get(self._category, 0.0) / total) if total else "double(NULL)"
 
@@ -374,12 +393,10 @@ class PmmlModel(Model):
         return f"if(true IN ({', '.join(conditions)}), {_choose(combined, method, 'ensemble method')}, NULL)"
 
     def _vote(self, tree: Element, scope: Scope) -> str:
-        """1 if a tree predicts the category, else 0: its probability once the nodes have no distributions."""
+        """1 if a tree predicts the category, else 0."""
         if tree.tag != "TreeModel" or tree.get("functionName") != "classification":
             raise UnsupportedPmml("only classification trees can vote")
-        bare = copy.deepcopy(tree)
-        _remove_all(bare, "ScoreDistribution")
-        return self._model_sql(bare, scope)
+        return self._model_sql(_deciding(tree), scope)
 
     def _chain(self, models: list[Element], scope: Scope) -> str:
         outputs: dict[str, str] = {}
@@ -416,6 +433,21 @@ def _listed(field: Element, kind: str) -> list[str]:
     return [value.get("value") for value in field.findall("Value") if value.get("property", "valid") == kind]
 
 
+def _deciding(tree: Element) -> Element:
+    """A copy of a classification tree in which each node is certain of its class, by default its most frequent one."""
+    certain = copy.deepcopy(tree)
+    for node in certain.iter("Node"):
+        if shares := _shares(node):
+            node.attrib.setdefault("score", max(shares, key=shares.get))
+    _remove_all(certain, "ScoreDistribution")
+    return certain
+
+
+def _shares(node: Element) -> dict[str, float]:
+    found = node.findall("ScoreDistribution")
+    return {share.get("value"): float(share.get("probability", share.get("recordCount"))) for share in found}
+
+
 def _remove_all(root: Element, tag: str) -> None:
     for element in list(root.iter()):
         element[:] = [child for child in element if child.tag != tag]

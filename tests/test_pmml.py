@@ -8,6 +8,7 @@ from scoreloom.frames import materialize
 from scoreloom.jobs.assessments import score_pmml_any_model
 from scoreloom.jobs.assessments_sql import SCORE_PMML_REGRESSION
 from scoreloom.jobs.tables import Tables
+from scoreloom.models.features import with_features
 from scoreloom.models.pmml import PmmlModel, UnsupportedPmml
 from scoreloom.operators.scoring import try_score
 from tests.comparison import assert_matches_sql
@@ -172,8 +173,10 @@ def test_the_stored_tree_is_scored_along_with_the_regressions(spark, request, ta
             WHEN try_cast(features ->> 'pulse_excess' AS DOUBLE) > 20 THEN 0.27
             WHEN try_cast(features ->> 'emergency' AS DOUBLE) = 0 THEN 0.06 ELSE 0.11 END
         FROM (SELECT feature_id, CASE WHEN json_valid(features) THEN features END AS features FROM feature_records)"""
-    scored = materialize(score_pmml_any_model(spark, folder))
-    is_stored = scored.model_name.isin(list(Tables(spark, folder).stored_pmml()))
+    predicted = materialize(score_pmml_any_model(spark, folder))
+    scored, is_stored = predicted.drop("source", "label"), predicted.source == "scoring_models"
+    classifiers = {row.model_name for row in predicted.dropna().collect()}
+    assert classifiers == {"discharge_class", "triage_tree", "return_vote"}
     assert_matches_sql(scored.where(is_stored), folder, f"{SCORE_PMML_REGRESSION} UNION ALL {tree}")
     with_scores = {row.model_name for row in scored.where(~is_stored).dropna().collect()}
     assert Tables(spark, folder).uploaded_pmml().keys() - with_scores == {"forest_upload", "fields_only", "withdrawn"}
@@ -200,3 +203,30 @@ def test_declared_missing_invalid_and_outlying_values_are_honoured(spark, treatm
         </RegressionModel></PMML>"""
     records = records_of(spark, [("k", {"x": x}) for x in (None, -999, 5, 7, 10, -3)])
     assert [row.data.score for row in try_score(records, PmmlModel(text), "m").orderBy("seq").collect()] == expected
+
+
+@pytest.mark.parametrize(
+    ("model", "expected"),
+    [
+        (
+            f"""<RegressionModel functionName="classification" normalizationMethod="softmax">{TARGET}
+            <RegressionTable targetCategory="yes"><NumericPredictor name="x" coefficient="900"/></RegressionTable>
+            <RegressionTable targetCategory="no"/></RegressionModel>""",
+            [(0.5, "no"), (1.0, "yes"), (1.0, "no"), None, None],
+        ),
+        (
+            f"""<TreeModel functionName="classification">{TARGET}<Node><True/>
+            <Node score="yes"><SimplePredicate field="x" operator="greaterThan" value="0"/>
+                <ScoreDistribution value="no" recordCount="3"/><ScoreDistribution value="yes" recordCount="1"/></Node>
+            <Node><SimplePredicate field="x" operator="lessThan" value="0"/>
+                <ScoreDistribution value="no" recordCount="1"/><ScoreDistribution value="yes" recordCount="4"/></Node>
+            </Node></TreeModel>""",
+            [None, (0.25, "yes"), (0.8, "yes"), None, None],
+        ),
+    ],
+    ids=["softmax", "tree"],
+)
+def test_a_classifier_predicts_a_class_with_its_probability(spark, model, expected):
+    frame, features = with_features(records_of(spark, [("k", {"x": x}) for x in (0, 1, -1, None, "text")]), "data")
+    found = frame.orderBy("seq").select(PmmlModel(document(model)).predict(features)).collect()
+    assert [row[0] and tuple(row[0]) for row in found] == expected
