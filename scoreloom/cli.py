@@ -1,4 +1,4 @@
-"""The command line: define, run, resume, export and archive flows."""
+"""The command line: run, resume, export, archive and backfill flows."""
 
 from __future__ import annotations
 
@@ -7,18 +7,20 @@ import json
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from scoreloom.plans.backfill import backfill
 from scoreloom.plans.environment import Environment
 from scoreloom.plans.flow import Flow, InvalidFlow
 from scoreloom.plans.resuming import SourcesNeeded, resume_job
 from scoreloom.plans.runner import run_job
 from scoreloom.plugins import Plugins
 from scoreloom.session import get_session
-from scoreloom.sources.databases import connection_from_settings
+from scoreloom.sources.databases import open_connections
 from scoreloom.store.archive import archive_flow
 from scoreloom.store.export import export_step
 from scoreloom.store.reader import NotInStore
@@ -31,6 +33,7 @@ class Settings:
 
     store_path: str
     root_file_path: str = "."
+    single_files: bool = False
     external_data_connections: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
     plugin_files: Sequence[str] = ()
     flow_plugin_files: Mapping[str, Sequence[str]] = field(default_factory=dict)
@@ -39,9 +42,9 @@ class Settings:
     def environment(self, spark: SparkSession) -> Environment:
         """Open the connections and load the plug-ins."""
         own = {flow: Plugins.from_files([*self.plugin_files, *paths]) for flow, paths in self.flow_plugin_files.items()}
-        named = self.external_data_connections.items()
-        connections = {name: connection_from_settings(spark, options) for name, options in named}
-        return Environment(spark, self.root_file_path, connections, Plugins.from_files(self.plugin_files), own)
+        connections = open_connections(spark, self.external_data_connections)
+        common = Plugins.from_files(self.plugin_files)
+        return Environment(spark, self.root_file_path, connections, common, own, single_files=self.single_files)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -57,42 +60,40 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("scoreloom").setLevel(logging.INFO)
     spark = spark or get_session(settings=settings.spark_settings)
     try:
-        for line in _execute(arguments, settings, RecordStore(spark, settings.store_path)):
+        for line in _execute(arguments, settings, spark):
             print(line)
-    except (InvalidFlow, SourcesNeeded, NotInStore) as error:
+    except (FileNotFoundError, InvalidFlow, SourcesNeeded, NotInStore) as error:
         parser.exit(1, f"{error}\n")
 
 
-def _execute(arguments: argparse.Namespace, settings: Settings, store: RecordStore) -> list[str]:
+def _execute(arguments: argparse.Namespace, settings: Settings, spark: SparkSession) -> list[str]:
+    store = partial(RecordStore, spark, settings.store_path)
     match arguments.command:
-        case "define":
-            flow = Flow.from_json(arguments.flow, Path(arguments.file).read_text(encoding="utf-8"))
-            steps = store.define_flow(flow.name, list(flow.operations()))
-            return [f"Defined {flow.name!r} with {len(steps)} steps"]
-        case "rename":
-            store.rename_flow(arguments.flow, arguments.new_name)
-            return [f"Renamed {arguments.flow!r} to {arguments.new_name!r}"]
-        case "flows":
-            return store.flow_names()
-        case "steps":
-            return [f"{s.step_number}\t{s.step_class}\t{s.step_name or ''}" for s in store.steps_of(arguments.flow)]
-        case "jobs":
-            return [f"{run.job_id}\t{run.flow_name}\t{run.status}" for run in store.flow_runs.values()]
         case "run":
-            environment = settings.environment(store.spark)
-            job_id = run_job(store, arguments.flows, environment, arguments.name, arguments.side_by_side)
-            return [f"Finished job {job_id}"]
+            flows = [Flow.from_json(path.stem, path.read_text(encoding="utf-8")) for path in arguments.files]
+            opened, environment = store([flow.name for flow in flows]), settings.environment(spark)
+            return [f"Finished job {run_job(opened, flows, environment, arguments.name, arguments.side_by_side)}"]
+        case "jobs":
+            runs = sorted(store(arguments.flows or None).flow_runs.items())
+            return [f"{run.job_id}\t{run.flow_name}\t{run.status}" for _, run in runs]
         case "resume":
-            environment = settings.environment(store.spark)
-            runs = resume_job(store, arguments.job, environment, reload_sources=arguments.reload_sources)
+            opened, environment = store(job_id=arguments.job), settings.environment(spark)
+            runs = resume_job(opened, arguments.job, environment, reload_sources=arguments.reload_sources)
             return [f"Finished job {arguments.job} with {len(runs)} more steps"]
         case "export":
-            chosen = {"step_number": arguments.step, "job_id": arguments.job, "json_lines": arguments.json_lines}
-            return [export_step(store, arguments.flow, arguments.folder, **chosen)]
+            chosen = {"step_number": arguments.step, "job_id": arguments.job}
+            form = {"json_lines": arguments.json_lines, "single_file": settings.single_files}
+            return [export_step(store([arguments.flow]), arguments.flow, arguments.folder, **chosen, **form)]
         case "archive":
-            return [f"Took {len(archive_flow(store, arguments.flow, arguments.keep))} step runs out of the live table"]
+            runs = archive_flow(store([arguments.flow]), arguments.flow, arguments.keep)
+            return [f"Took {len(runs)} step runs out of the live table"]
+        case "backfill":
+            opened, changes = store([arguments.flow]), {int(number): own for number, own in arguments.change.items()}
+            flow = Flow.from_store(opened, arguments.flow)
+            done = backfill(opened, flow, arguments.steps, changes, settings.environment(spark), arguments.folder)
+            return [f"Skipped job {job_id}: {problem}" for job_id, problem in sorted(done.skipped.collect())]
         case "obsolete":
-            return store.obsolete_folders()
+            return store().obsolete_folders()
     raise ValueError(f"Unknown command {arguments.command!r}")
 
 
@@ -107,15 +108,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument)
         return subparser
 
-    command("define", "store a flow from a JSON file; an older definition is kept under another name", "flow", "file")
-    command("rename", "rename a flow", "flow", "new_name")
-    command("flows", "list the stored flows")
-    command("steps", "list the steps of a flow", "flow")
-    command("jobs", "list the jobs with their flows and statuses")
+    command("jobs", "list the jobs of some flows, or of all, with their statuses").add_argument("flows", nargs="*")
     command("obsolete", "list the store's folders that no longer count")
 
-    run = command("run", "run stored flows as one job")
-    run.add_argument("flows", nargs="+")
+    run = command("run", "run flows as one job")
+    run.add_argument("files", nargs="+", type=Path, help="JSON files; a flow is named like its file")
     run.add_argument("--name", help="a name for the job")
     run.add_argument("--side-by-side", action="store_true", help="run the flows at the same time, not in turn")
 
@@ -130,4 +127,8 @@ def _parser() -> argparse.ArgumentParser:
 
     archive = command("archive", "move a flow's finished steps to the archive", "flow")
     archive.add_argument("--keep", type=int, nargs="+", metavar="STEP", help="archive only these and purge the others")
+
+    replay = command("backfill", "replay steps for all earlier jobs of a flow, from saved records", "flow", "folder")
+    replay.add_argument("steps", type=int, nargs="+", metavar="STEP")
+    replay.add_argument("--change", type=json.loads, default={}, help='new parameters, as {"STEP": {"name": value}}')
     return parser

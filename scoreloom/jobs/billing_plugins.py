@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from scoreloom.functions.payloads import Payload
 from scoreloom.models.regression import exponential, regression
+from scoreloom.operators.transforms import ElementWise
 from scoreloom.plugins import Plugins
 
 
 def register(plugins: Plugins) -> None:
     """Add everything in this file to `plugins`."""
-    plugins.transforms.register("tidy_codes", lambda diagnoses: (diagnoses.map_elements(_category), None))
+    plugins.transforms.register("tidy_codes", ElementWise(lambda diagnoses: (diagnoses.map_elements(_category), None)))
     plugins.models.register("site_model", regression(exponential))
 
 

@@ -1,4 +1,4 @@
-"""Jobs that export, archive, resume and audit earlier runs.
+"""Jobs that export, archive, resume, backfill and audit earlier runs.
 
 The given store is read-only, so jobs that change it work on a copy in their output folder. Started again
 with the same folder, they go on with that copy and give the same result.
@@ -20,9 +20,11 @@ from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
 from scoreloom.jobs.saved_payloads import CLINIC_MESSAGES
 from scoreloom.jobs.tables import Tables
+from scoreloom.plans.backfill import backfill
 from scoreloom.plans.environment import Environment
+from scoreloom.plans.flow import Flow
 from scoreloom.plans.resuming import discard_leftovers, resume_job
-from scoreloom.session import new_folder
+from scoreloom.session import new_folder, new_scratch_folder
 from scoreloom.sinks.json_files import check_file_type, read_json_arrays, write_file
 from scoreloom.store.archive import archive_flow
 from scoreloom.store.audit import audit_store, count_records, diff_scores, profile_payloads
@@ -201,6 +203,30 @@ def resume_stopped_run(spark: SparkSession, folder: str, output: str | None = No
     return scores.select("job_id", "common_id", Payload.of(scores).member("score").number().alias("score"))
 
 
+def backfill_saved_jobs(
+    spark: SparkSession, folder: str, output: str | None = None, dictionary_file: str = "groups_2022.json"
+) -> DataFrame:
+    """Score all earlier jobs of the ward flow again with another dictionary, from their saved nested documents.
+
+    Returns each document's new labels and score. The old results stay as they are; see `backfill` for what is written.
+    """
+    mapping_step, indicator_step, score_step = 5, 6, 7
+    tables = Tables(spark, folder)
+    store = tables.store(with_archive=True)
+    replayed = backfill(
+        store,
+        Flow.from_store(store, "ward_risk"),
+        [mapping_step, indicator_step, score_step],
+        {mapping_step: {"json_file_name": dictionary_file}},
+        Environment(spark, tables.flow_folder(new_scratch_folder(spark))),
+        output or new_folder(spark, "backfill"),
+    ).records
+    payload, number = Payload.of(replayed, "payload"), F.col("step_number")
+    labels = replayed.where(number == indicator_step).withColumn("labels", F.sort_array(payload.keys()))
+    scores = replayed.where(number == score_step).select("record_id", payload.member("score").number().alias("score"))
+    return labels.join(scores, "record_id").select("record_id", "job_id", "common_id", "place", "labels", "score")
+
+
 def audit_record_store(spark: SparkSession, folder: str) -> DataFrame:
     """Count what every step run holds, and find the leftovers of stopped runs and stopped archiving."""
     return audit_store(Tables(spark, folder).store(with_archive=True))

@@ -92,6 +92,29 @@ RESUME_STOPPED_RUN = f"""
     FROM coded
 """
 
+BACKFILL_SAVED_JOBS = f"""
+    WITH documents AS (
+        SELECT *, CASE WHEN json_valid(payload) THEN payload -> '$.dx_list' END AS found
+        FROM {_ALL_RECORDS} JOIN step_runs USING (step_run_id) JOIN flow_steps USING (step_id)
+        WHERE flow_name = 'ward_risk' AND step_number = 4 AND status = 'Finished'),
+    codes AS (
+        SELECT record_id,
+               unnest({strings_in("json_extract(found, '$[*].code') || [json_extract(found, '$.code')]")}) AS code
+        FROM documents),
+    rules AS (
+        SELECT r.key AS code, unnest({strings_in("json_extract(r.value, '$[*]') || [r.value]")}) AS label
+        FROM (FROM flow_files WHERE file_name = 'groups_2022.json'), json_each(content) r),
+    labelled AS (
+        SELECT record_id, list(DISTINCT label ORDER BY label) AS given FROM codes JOIN rules USING (code) GROUP BY ALL),
+    terms AS (
+        SELECT t.key AS term, t.value::DOUBLE AS coefficient
+        FROM (FROM flow_steps WHERE flow_name = 'ward_risk' AND step_number = 7),
+             json_each(params -> '$.model_parameters') t)
+    SELECT record_id, job_id, common_id, place, coalesce(given, []) AS labels,
+           (SELECT 1 / (1 + exp(-sum(coefficient))) FROM terms WHERE term = 'intercept' OR term IN given) AS score
+    FROM documents LEFT JOIN labelled USING (record_id) WHERE json_type(found) <> 'NULL'
+"""
+
 AUDIT_RECORD_STORE = """
     WITH counts AS (
         SELECT step_run_id, job_id, status, is_deleted, count(record_id) AS live_count,

@@ -27,3 +27,17 @@ LABEL_READMISSIONS = f"""
     WHERE s.discharged >= s.admitted
     QUALIFY row_number() OVER (PARTITION BY s.eid ORDER BY n.admitted, n.eid) = 1
 """
+
+LINK_STAYS_INTO_EPISODES = f"""
+    WITH stays AS (
+        SELECT eid, person_id, admitted, greatest(admitted, {strict_date("discharge_date")}) AS last_day
+        FROM {DATED_ENCOUNTERS} WHERE person_id <> ''),
+    openings AS (
+        SELECT DISTINCT person_id, admitted AS episode_start FROM stays own
+        WHERE NOT EXISTS (
+            FROM stays WHERE person_id = own.person_id AND admitted < own.admitted AND last_day >= own.admitted))
+    SELECT eid, first(eid) OVER episode AS episode_id, row_number() OVER episode AS stay_no, episode_start,
+           max(last_day) OVER (PARTITION BY s.person_id, episode_start) AS episode_end
+    FROM stays s ASOF JOIN openings o ON s.person_id = o.person_id AND admitted >= episode_start
+    WINDOW episode AS (PARTITION BY s.person_id, episode_start ORDER BY admitted, eid)
+"""

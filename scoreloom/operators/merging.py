@@ -20,11 +20,13 @@ class MergeInput:
     """One input of a merge.
 
     `name` nests its payloads under that key. `unique_keys` promises that no key repeats, which saves a pass.
+    `even_keys` says that none repeats very often, which saves the search for hot ones.
     """
 
     records: DataFrame
     name: str | None = None
     unique_keys: bool = False
+    even_keys: bool = False
 
 
 def merge(inputs: Sequence[DataFrame | MergeInput], within: Sequence[str] = ()) -> DataFrame:
@@ -42,9 +44,9 @@ def merge(inputs: Sequence[DataFrame | MergeInput], within: Sequence[str] = ())
     first, *others = [_with_suffix(item.records, on, index) for index, item in enumerate(inputs)]
     second, *later = [frame.dropna(subset=on) for frame in others]
 
-    first_hot, second_hot = find_hot_sides(
-        None if inputs[0].unique_keys else first, None if inputs[1].unique_keys else second, on
-    )
+    are_even = all(item.unique_keys or item.even_keys for item in inputs[:2])
+    searched = (None if are_even or item.unique_keys else side for item, side in zip(inputs, (first, second)))
+    first_hot, second_hot = find_hot_sides(*searched, on)
     joined = salted_join(
         first, second, on, "left", left_id="seq_0", left_hot=first_hot, right_id="seq_1", right_hot=second_hot
     ).withColumn("seq", F.col("seq_0") if inputs[1].unique_keys else F.struct("seq_0", "seq_1"))

@@ -70,6 +70,14 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
     return find_hot_sides(frame, None, columns)[0]
 
 
+def has_even_keys(frame: DataFrame, columns: Sequence[str]) -> bool:
+    """Estimate whether no key stands out, so that none can be hot even by its pairs with another such table."""
+    threshold = hot_key_rows(frame.sparkSession)
+    share = min(1.0, _ROWS_PER_ESTIMATE / threshold)
+    counts = frame.select(*columns).sample(share, seed=0).groupBy(*columns).count()
+    return counts.where(F.col("count") >= min(_ROWS_PER_SUSPECT, threshold * share)).isEmpty()
+
+
 def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Sequence[str]) -> tuple[HotKeys, HotKeys]:
     """Estimate which keys give a join too many rows, each listed for the side on which it has more.
 

@@ -31,7 +31,8 @@ def resume_job(
     """
     begun = [store.steps[run.step_id].flow_name for run in store.find_runs(job_id=job_id)]
     waiting = [run.flow_name for run in store.flow_runs_of(job_id) if run.status != FINISHED]
-    flows = [Flow.from_store(store, name) for name in dict.fromkeys(begun + waiting) if flow_name in (None, name)]
+    names = list(dict.fromkeys(begun + waiting))
+    flows = [Flow.from_store(store, name, job_id) for name in names if flow_name in (None, name)]
     if not flows:
         raise NotInStore(f"There is no job {job_id}" + (f" with the flow {flow_name!r}" if flow_name else ""))
 
@@ -46,13 +47,13 @@ def resume_job(
         return []
 
     discard_leftovers(store, [run for part in work for run in store.find_runs(part.flow.name, job_id=job_id)])
-    return carry_out(store, store.jobs.get(job_id, Job(job_id)), work, environment)
+    return carry_out(store, store.jobs.get(job_id, Job(job_id, flow_names=names)), work, environment)
 
 
 def discard_leftovers(store: RecordStore, runs: list[StepRun]) -> None:
     """Take whatever the unfinished ones among `runs` have left out of the live table."""
     if leftovers := store.with_live_records([run for run in runs if run.status != FINISHED]):
-        store.remove_live_records(leftovers)
+        store.move_out(leftovers)
 
 
 def _remaining_work(store: RecordStore, job_id: int, flow: Flow) -> Work:

@@ -5,10 +5,8 @@ from __future__ import annotations
 from collections.abc import Collection
 from dataclasses import replace
 
-from pyspark.sql import functions as F
-
-from scoreloom.store.entries import ARCHIVE, FINISHED, LIVE, StepRun, utc_now
-from scoreloom.store.record_store import Folder, RecordStore
+from scoreloom.store.entries import FINISHED, StepRun
+from scoreloom.store.record_store import RecordStore
 
 
 def archive_flow(store: RecordStore, flow_name: str, step_numbers: Collection[int] | None = None) -> list[StepRun]:
@@ -27,15 +25,5 @@ def archive_flow(store: RecordStore, flow_name: str, step_numbers: Collection[in
         return step_numbers is None or store.steps[run.step_id].step_number in step_numbers
 
     handled = [replace(run, is_archived=is_kept(run), is_deleted=True) for run in due]
-    kept = [run for run in handled if run.is_archived]
-    store.remove_live_records(due, *handled, *([_copy_to_archive(store, kept)] if kept else []))
+    store.move_out(handled, archived=[run for run in handled if run.is_archived])
     return handled
-
-
-def _copy_to_archive(store: RecordStore, runs: list[StepRun]) -> Folder:
-    moving = store.table(LIVE, runs)
-    # An imported store may hold a record in both tables. Only folders whose ids overlap can, so only they are read.
-    sources = store.folders_of(LIVE, runs)
-    if suspects := [f for f in store.folders_of(ARCHIVE) if any(map(f.shares_ids_with, sources))]:
-        moving = moving.join(store.read_folders(ARCHIVE, suspects).select("record_id"), "record_id", "left_anti")
-    return store.write_folder(moving.withColumn("archived_at", F.lit(utc_now()).cast("timestamp_ntz")), ARCHIVE, runs)

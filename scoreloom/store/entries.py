@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from operator import attrgetter
 
 NOT_STARTED = "Not started"
 STARTED = "Started"
@@ -32,6 +33,8 @@ class Step:
     params: str | None
     description: str | None = None
 
+    key = property(attrgetter("step_id"))
+
 
 @dataclass(frozen=True)
 class StepRun:
@@ -46,16 +49,21 @@ class StepRun:
     is_archived: bool | None = False
     is_deleted: bool | None = False
 
+    key = property(attrgetter("step_run_id"))
+
 
 @dataclass(frozen=True)
 class FlowRun:
-    """One flow within a job."""
+    """One flow within a job, with the steps that it was given."""
 
     job_id: int
     flow_name: str
     status: str = NOT_STARTED
     started_at: str | None = None
     ended_at: str | None = None
+    step_ids: Sequence[int] = ()
+
+    key = property(attrgetter("job_id", "flow_name"))
 
 
 @dataclass(frozen=True)
@@ -67,57 +75,39 @@ class Job:
     status: str = NOT_STARTED
     started_at: str | None = None
     ended_at: str | None = None
+    flow_names: Sequence[str] = ()
+
+    key = property(attrgetter("job_id"))
 
 
 @dataclass(frozen=True)
-class Folder:
-    """A Parquet folder of the live table or the archive.
+class Location:
+    """The folders of a step run's `live` and `archived` records, if it has any.
 
-    `step_run_ids` is None if it may hold any step run up to `last_step_run_id`. `id_range` spans its record ids, and
-    is None if it is empty. `schema` is None if payload and meta are JSON text. Otherwise the folder holds one step
-    run's typed records, whose ids are their `ordinal` plus `id_shift`. An import into the live table has a subfolder
-    per step run, and those of `removed_run_ids` no longer count.
+    Live records keep their `schema`, may be divided into `buckets`, and have their `ordinal` plus `id_shift` as id.
     """
 
-    name: str
-    place: str
-    step_run_ids: Sequence[int] | None
-    last_step_run_id: int
-    id_range: Sequence[int] | None
+    step_run_id: int
+    live: str | None = None
+    archived: str | None = None
     schema: str | None = None
+    buckets: int | None = None
     id_shift: int = 0
-    removed_run_ids: Sequence[int] = ()
 
-    def may_hold(self, runs: Sequence[StepRun] | None) -> bool:
-        """Whether any of `runs` can have records here."""
-        if runs is None:
-            return True
-        if self.step_run_ids is None:
-            return any(run.step_run_id <= self.last_step_run_id for run in runs)
-        return not {run.step_run_id for run in runs}.isdisjoint(self.step_run_ids)
-
-    def starting_at(self, first_id: int) -> Folder:
-        """The same typed folder with its ids shifted to begin at `first_id`."""
-        if self.id_range is None:
-            return self
-        shift = first_id - self.id_range[0]
-        return replace(self, id_range=[first_id, self.id_range[1] + shift], id_shift=self.id_shift + shift)
-
-    def shares_ids_with(self, other: Folder) -> bool:
-        """Whether the two folders can hold the same record."""
-        mine, theirs = self.id_range, other.id_range
-        return bool(mine and theirs and mine[0] <= theirs[1] and theirs[0] <= mine[1])
+    key = property(attrgetter("step_run_id"))
 
 
 @dataclass(frozen=True)
-class Renaming:
-    """A flow's change of name."""
+class Import:
+    """The folders of the records that a store was copied with. A step run's live ones count until it has a location."""
 
-    flow_name: str
-    new_name: str
+    live: str
+    archived: str
+
+    key = None
 
 
-Entry = Step | StepRun | Job | FlowRun | Folder | Renaming
+Entry = Step | StepRun | Job | FlowRun | Location | Import
 
 
 def utc_now() -> str:

@@ -41,10 +41,12 @@ def latest_results(store: StoreReader, runs: list[StepRun]) -> list[SavedResult]
     return list({result.flow_name: result for result in saved_results(store, runs)}.values())
 
 
-def export_result(store: StoreReader, result: SavedResult, folder: str, json_lines: bool = False) -> str:
+def export_result(
+    store: StoreReader, result: SavedResult, folder: str, json_lines: bool = False, single_file: bool = False
+) -> str:
     """Write a result's payloads under its export name in `folder`, in place of an earlier export; return the path."""
     path = files.resolve(folder, quote(result.export_name, safe=" "))
-    (write_json_lines if json_lines else write_file)(store.records(result.runs), path)
+    (write_json_lines if json_lines else write_file)(store.records(result.runs), path, single_file=single_file)
     return path
 
 
@@ -55,11 +57,12 @@ def export_step(
     step_number: int | None = None,
     job_id: int | None = None,
     json_lines: bool = False,
+    single_file: bool = False,
 ) -> str:
     """Export one step of one job of a flow as indented arrays, or with one payload per line; return the path.
 
     A job or step that is left out defaults to the newest that finished and has live records. A step that is
-    named in full is exported whatever its status.
+    named in full is exported whatever its status. A `single_file` holds the payloads in the order of their ids.
     """
     step_numbers = None if step_number is None else [step_number]
     status = FINISHED if None in (step_number, job_id) else None
@@ -67,4 +70,4 @@ def export_step(
     if not found:
         asked = [f"{what} {value}" for what, value in (("step", step_number), ("job", job_id)) if value is not None]
         raise NotInStore(" in ".join([f"Flow {flow_name!r} has no live records", *asked]))
-    return export_result(store, found[0], folder, json_lines)
+    return export_result(store, found[0], folder, json_lines, single_file)

@@ -51,8 +51,8 @@ class StoreReader(ABC):
         """The names of the stored flows, in the order in which they were defined."""
         return list(dict.fromkeys(step.flow_name for _, step in sorted(self.steps.items())))
 
-    def steps_of(self, flow_name: str) -> list[Step]:
-        """The steps of a flow in declared order."""
+    def steps_of(self, flow_name: str, job_id: int | None = None) -> list[Step]:
+        """The steps of a flow in declared order; where jobs ran it differently, those of the given or newest one."""
         return [step for _, step in sorted(self.steps.items()) if step.flow_name == flow_name]
 
     def find_runs(

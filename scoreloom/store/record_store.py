@@ -1,12 +1,11 @@
-"""The store that jobs write to: Parquet folders of records, and a ledger that says which of them count.
+"""The store that jobs write to: a Parquet folder per step run, and a table of statuses that names them.
 
-    <root>/ledger/00000001.json    one small file per change of flows, statuses and folders
-    <root>/live/<id>/              records of one step run, or of an import
-    <root>/archive/<id>/           records moved by one archiving
+    <root>/status/         jobs, the flows and steps that they ran, and where each step run's records are
+    <root>/live/<id>/      records of one step run, or of an import
+    <root>/archive/<id>/   records moved by one archiving
 
-Folders are written first and never changed; a change takes effect when its ledger file appears. A stop at any
-moment therefore leaves the store as it was before the change or as it is after it. One application writes at a
-time, from any number of threads.
+A folder is written before the status that names it, and never changed, so a stop at any moment loses and doubles
+nothing. One application writes at a time, from any number of threads.
 """
 
 from __future__ import annotations
@@ -15,20 +14,20 @@ import json
 import threading
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, replace
-from datetime import UTC, datetime
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import astuple, replace
 from functools import partial
-from typing import get_args
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, VariantType
 
 from scoreloom import files
-from scoreloom.frames import collect_bounded, concurrently, local_frame, union_all
+from scoreloom.frames import concurrently, local_frame, union_all
+from scoreloom.functions import variants
 from scoreloom.operators.numbering import ROW_BITS
 from scoreloom.records import as_saved
+from scoreloom.store.buckets import read_bucketed, write_bucketed
 from scoreloom.store.entries import (
     ARCHIVE,
     ARCHIVE_SCHEMA,
@@ -38,40 +37,41 @@ from scoreloom.store.entries import (
     STARTED,
     Entry,
     FlowRun,
-    Folder,
+    Import,
     Job,
-    Renaming,
+    Location,
     Step,
     StepRun,
     utc_now,
 )
-from scoreloom.store.reader import KEY_SCHEMA, MAX_ENTRIES, NotInStore, StoreReader, only_runs
+from scoreloom.store.reader import KEY_SCHEMA, StoreReader, only_runs
+from scoreloom.store.statuses import Status, StatusTable
 
 # A record without a row number is told apart by its task, in this many bits, and its place in the task.
 _TASK_BITS = 20
 
-# A step run takes two ledger files, and at most seven more if it is all that its job does and is archived alone.
-_MAX_LEDGER_FILES = 10 * MAX_ENTRIES
-
-_ENTRY_KINDS = {kind.__name__: kind for kind in get_args(Entry)}
-
 
 class RecordStore(StoreReader):
-    """The store at `root`, which need not exist yet."""
+    """The store at `root`, which need not exist yet. With `flow_names` or a `job_id`, only that part is opened."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(
+        self, spark: SparkSession, root: str, flow_names: Collection[str] | None = None, job_id: int | None = None
+    ):
         self.spark = spark
         self.root = root
         self.steps: dict[int, Step] = {}
         self.runs: dict[int, StepRun] = {}
         self.jobs: dict[int, Job] = {}
         self.flow_runs: dict[tuple[int, str], FlowRun] = {}
-        self.folders: dict[str, Folder] = {}
-        self._version = 0
-        self._next_record_id = 1
+        self._locations: dict[int, Location] = {}
+        self._imports: dict[None, Import] = {}
+        self._bucketed_scans: dict[str, DataFrame] = {}
+        self._is_whole = flow_names is None and job_id is None
         self._lock = threading.RLock()
-        for change in self._read_ledger():
-            self._apply(change)
+        if files.exists(spark, files.resolve(root, "ledger")):
+            raise ValueError(f"{root} was written by version 0.1, whose statuses cannot be read; use a new folder")
+        self._statuses = StatusTable(spark, files.resolve(root, "status"))
+        self._remember(self._statuses.read(flow_names, job_id))
 
     @classmethod
     def copy_of(cls, source: StoreReader, root: str) -> RecordStore:
@@ -80,86 +80,87 @@ class RecordStore(StoreReader):
         A copy counts only once it is complete, so a job that stopped at any point can simply be started again.
         """
         store = cls(source.spark, root)
-        if store._version:
+        if store._statuses.batch_no:
             return store
-        copies = [partial(store.write_folder, source.table(place), place) for place in (LIVE, ARCHIVE)]
-        store.commit(*source.steps.values(), *source.runs.values(), *concurrently(copies, source.spark))
+        folders = Import(_new_folder(LIVE), _new_folder(ARCHIVE))
+        tables = source.table(LIVE).hint("rebalance", "step_run_id"), source.table(ARCHIVE)
+        seen = concurrently([partial(store._copy, *pair) for pair in zip(tables, astuple(folders))], source.spark)
+        # Records may name step runs, and those steps, that the source does not know. Their ids are taken too.
+        taken = {
+            "job": [run.job_id for run in source.runs.values()],
+            "step": [*source.steps, *(run.step_id for run in source.runs.values())],
+            "step_run": [*source.runs, *(own["step_run"] for own in seen)],
+            "record": [own["record"] for own in seen],
+        }
+        store._statuses.last_ids.update({kind: max([0, *ids]) for kind, ids in taken.items()})
+        store.commit(*source.steps.values(), *source.runs.values(), folders)
         return store
 
+    def steps_of(self, flow_name: str, job_id: int | None = None) -> list[Step]:
+        runs = [run for _, run in sorted(self.flow_runs.items()) if run.flow_name == flow_name and run.step_ids]
+        if chosen := [run for run in runs if job_id in (None, run.job_id)]:
+            return [self.steps[step_id] for step_id in chosen[-1].step_ids]
+        of_jobs = {step_id for run in runs for step_id in run.step_ids}
+        return [step for step in super().steps_of(flow_name) if step.step_id not in of_jobs]
+
     def table(self, place: str, runs: Sequence[StepRun] | None = None) -> DataFrame:
-        return only_runs(self.read_folders(place, self.folders_of(place, runs)), runs)
+        schema, runs = StructType.fromDDL(LIVE_SCHEMA if place == LIVE else ARCHIVE_SCHEMA), self._opened(runs)
+        if place == ARCHIVE:
+            return self._read(place, runs, schema)
+        by_schema = defaultdict(list)
+        for location in self._located(runs):
+            if location.live:
+                by_schema[location.schema].append(location)
+        typed = [_as_text_rows(self._scan_typed(alike)) for alike in by_schema.values()]
+        return only_runs(union_all(self._imported(LIVE, runs, schema) + typed or [self._scan([], schema)]), runs)
 
     def keys(self, place: str, runs: Sequence[StepRun] | None = None) -> DataFrame:
         # These columns are the same whatever the payloads' types, so the folders of all steps share one scan.
-        folders = self.folders_of(place, runs)
-        scans = [self._scan_import(folder, KEY_SCHEMA) for folder in folders if folder.step_run_ids is None]
-        if written := [folder for folder in folders if folder.step_run_ids is not None]:
-            scans.append(self._scan(written, KEY_SCHEMA))
-        return only_runs(union_all(scans or [local_frame(self.spark, [], KEY_SCHEMA)]), runs)
-
-    def folders_of(self, place: str, runs: Sequence[StepRun] | None = None) -> list[Folder]:
-        """The folders of the live table or the archive that can hold records of `runs`."""
-        return [folder for folder in list(self.folders.values()) if folder.place == place and folder.may_hold(runs)]
-
-    def read_folders(self, place: str, folders: Iterable[Folder]) -> DataFrame:
-        """The records in `folders`, with payload and meta as JSON text. Folders of one shape share a scan."""
-        text_schema = StructType.fromDDL(LIVE_SCHEMA if place == LIVE else ARCHIVE_SCHEMA)
-        by_schema, scans = defaultdict(list), []
-        for folder in folders:
-            if folder.step_run_ids is None:
-                scans.append(self._scan_import(folder, text_schema))
-            else:
-                by_schema[folder.schema].append(folder)
-        scans += [
-            self._scan(alike, text_schema) if schema is None else _as_text_rows(self._scan_typed(alike))
-            for schema, alike in by_schema.items()
-        ]
-        return union_all(scans) if scans else local_frame(self.spark, [], text_schema)
+        return self._read(place, self._opened(runs), KEY_SCHEMA)
 
     def output_of(self, run: StepRun) -> DataFrame:
-        """The live records of one step run, with the types they were saved in."""
-        folders = self.folders_of(LIVE, [run])
-        if typed := [folder for folder in folders if folder.schema]:
-            return self._scan_typed(typed).select("common_id", "data", "meta", "seq", "record_id")
-        return self.records([run])
+        """The live records of one step run, with the types and buckets they were saved in."""
+        own = self._locations.get(run.step_run_id)
+        if not (own and own.live):
+            return self.records([run])
+        if not own.buckets:
+            rows = self._scan([own.live], _schema_of(own))
+        elif (rows := self._bucketed_scans.get(own.live)) is None:
+            rows = read_bucketed(self.spark, files.resolve(self.root, own.live), _schema_of(own), own.buckets)
+        return _with_ids(rows, [own]).select("common_id", "data", "meta", "seq", "record_id")
 
     def flow_runs_of(self, job_id: int) -> list[FlowRun]:
-        """The flows of one job, with their statuses."""
-        return [run for run in list(self.flow_runs.values()) if run.job_id == job_id]
+        """The flows of one job in their order, with their statuses."""
+        runs = [run for run in list(self.flow_runs.values()) if run.job_id == job_id]
+        return sorted(runs, key=lambda run: list(run.step_ids))
+
+    def has_finished_all_flows(self, job: Job) -> bool:
+        """Whether none of a job's flows is waiting. One that lies outside the opened part may be."""
+        statuses = {run.flow_name: run.status for run in self.flow_runs_of(job.job_id)}
+        return set(statuses.values()) <= {FINISHED} and (self._is_whole or statuses.keys() >= set(job.flow_names))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that no longer count, for a retention job to clear while no job is running."""
+        """The folders that no status names any more, for a retention job to clear while no job is running."""
+        if not self._is_whole:
+            return RecordStore(self.spark, self.root).obsolete_folders()
+        entries = [*self._locations.values(), *self._imports.values()]
+        named = {name for entry in entries for name in (entry.live, entry.archived)}
         found = files.matching(self.spark, files.resolve(self.root, f"{{{LIVE},{ARCHIVE}}}/*"))
-        removed = [f"{f.name}/step_run_id={run_id}" for f in self.folders.values() for run_id in f.removed_run_ids]
+        left = [f"{own.live}/step_run_id={run_id}" for own in self._imports.values() for run_id in self._locations]
         return [
-            *(path for path in found if "/".join(path.split("/")[-2:]) not in self.folders),
-            *(path for name in removed for path in files.matching(self.spark, files.resolve(self.root, name))),
+            *(path for path in found if "/".join(path.split("/")[-2:]) not in named),
+            *(path for name in left for path in files.matching(self.spark, files.resolve(self.root, name))),
         ]
 
-    def define_flow(self, flow_name: str, steps: Sequence[Step]) -> list[Step]:
-        """Store a flow's steps. A different earlier definition keeps its runs under a name with a time stamp."""
-        stored = self.steps_of(flow_name)
-        if [replace(s, step_id=0) for s in stored] == [replace(s, step_id=0, flow_name=flow_name) for s in steps]:
-            return stored
-        if stored:
-            self.rename_flow(flow_name, f"{flow_name}_{datetime.now(UTC):%Y%m%d_%H%M%S_%f}")
-        first_id = max([0, *self.steps, *(run.step_id for run in self.runs.values())]) + 1
-        new = [replace(step, step_id=first_id + index, flow_name=flow_name) for index, step in enumerate(steps)]
-        self.commit(*new)
-        return new
-
-    def rename_flow(self, flow_name: str, new_name: str) -> None:
-        """Give a flow, with all its runs and records, another name."""
-        if not self.steps_of(flow_name):
-            raise NotInStore(f"There is no flow {flow_name!r}")
-        if self.steps_of(new_name):
-            raise ValueError(f"There already is a flow {new_name!r}")
-        self.commit(Renaming(flow_name, new_name))
-
-    def create_job(self, flow_names: Sequence[str], name: str | None = None) -> Job:
-        """Register a job that is to run the given flows."""
-        job = Job(max([0, *self.jobs, *(run.job_id for run in self.runs.values())]) + 1, name)
-        self.commit(job, *(FlowRun(job.job_id, flow_name) for flow_name in flow_names))
+    def create_job(self, flows: Mapping[str, Sequence[Step]], name: str | None = None) -> Job:
+        """Register a job with the steps of each flow that it is to run, so that it can be resumed as it was begun."""
+        with self._lock:
+            job = Job(self._statuses.take_ids("job"), name, flow_names=list(flows))
+            entries: list[Entry] = [job]
+            for flow_name, steps in flows.items():
+                own = [replace(step, step_id=self._statuses.take_ids("step"), flow_name=flow_name) for step in steps]
+                entries += [*own, FlowRun(job.job_id, flow_name, step_ids=[step.step_id for step in own])]
+            self.commit(*entries)
         return job
 
     def start_step(self, job_id: int, step: Step) -> StepRun:
@@ -167,67 +168,78 @@ class RecordStore(StoreReader):
         with self._lock:
             earlier = [run for run in self.find_runs(job_id=job_id) if run.step_id == step.step_id]
             unfinished = [run.step_run_id for run in earlier if run.status != FINISHED]
-            # Imported records may name step runs that the store does not know; their ids are taken too.
-            taken = [0, *self.runs, *(folder.last_step_run_id for folder in self.folders.values())]
-            run_id = unfinished[0] if unfinished else max(taken) + 1
+            run_id = unfinished[0] if unfinished else self._statuses.take_ids("step_run")
             run = StepRun(run_id, job_id, step.step_id, STARTED, started_at=utc_now())
             self.commit(run)
         return run
 
-    def finish_step(self, run: StepRun, records: DataFrame | None) -> StepRun:
-        """Save a step's records, if it has any, and mark it finished in the same change."""
-        written = [] if records is None else [self._write_step(run, records)]
+    def finish_step(self, run: StepRun, records: DataFrame | None, buckets: int | None = None) -> StepRun:
+        """Save a step's records, if it has any, and mark it finished. `buckets` suit records without a hot key."""
+        location, ordinals = Location(run.step_run_id), range(0)
+        if records is not None:
+            location, ordinals = self._write_step(run, records, buckets)
         finished = replace(run, status=FINISHED, ended_at=utc_now())
         with self._lock:
-            self.commit(finished, *(folder.starting_at(self._next_record_id) for folder in written))
+            first_id = self._statuses.take_ids("record", len(ordinals))
+            self.commit(finished, replace(location, id_shift=first_id - ordinals.start))
         return finished
 
-    def remove_live_records(self, runs: Sequence[StepRun], *along_with: Entry) -> None:
-        """Take the records of `runs` out of the live table, and commit `along_with` in the same change.
-
-        Nothing is written again: a step run's folder, or its subfolder in an import, just stops counting.
-        """
+    def move_out(self, runs: Sequence[StepRun], archived: Sequence[StepRun] = ()) -> None:
+        """Take the records of `runs` out of the live table, those of `archived` into the archive, and store `runs`."""
+        folder, kept = _new_folder(ARCHIVE), {run.step_run_id for run in archived}
+        if archived:
+            moving = self.table(LIVE, archived).withColumn("archived_at", F.lit(utc_now()).cast("timestamp_ntz"))
+            # Only an import can hold a record in both tables.
+            for before in self._imported(ARCHIVE, None, StructType().add("record_id", "long")):
+                moving = moving.join(before, "record_id", "left_anti") if kept - self._locations.keys() else moving
+            moving.write.parquet(files.resolve(self.root, folder))
+        moved = [Location(run.step_run_id, archived=folder if run.step_run_id in kept else None) for run in runs]
+        self.commit(*runs, *moved)
+
+    def commit(self, *entries: Entry) -> None:
+        """Add or replace `entries`, all at once. Fails if another writer got there first."""
         with self._lock:
-            touched = self.folders_of(LIVE, runs)
-            thinned = [
-                replace(folder, removed_run_ids=sorted({*folder.removed_run_ids, *(run.step_run_id for run in runs)}))
-                for folder in touched
-                if folder.step_run_ids is None
-            ]
-            self.commit(*along_with, *thinned, dropped=touched)
-
-    def write_folder(
-        self, rows: DataFrame, place: str, runs: Sequence[StepRun] | None = None, id_column: str = "record_id"
-    ) -> Folder:
-        """Write records to a new folder, which counts once it is committed."""
-        name = f"{place}/{uuid.uuid4().hex}"
-        observation = Observation()
-        figures = [f"min({id_column}) AS first", f"max({id_column}) AS last", "max(step_run_id) AS last_run"]
-        writer = rows.observe(observation, *map(F.expr, figures)).write
-        is_live_import = place == LIVE and runs is None
-        (writer.partitionBy("step_run_id") if is_live_import else writer).parquet(files.resolve(self.root, name))
-        seen = observation.get
-        return Folder(
-            name,
-            place,
-            step_run_ids=None if runs is None else [run.step_run_id for run in runs],
-            last_step_run_id=seen["last_run"] or 0,
-            id_range=None if seen["first"] is None else [seen["first"], seen["last"]],
-        )
+            self._statuses.append(self._as_statuses(entries))
+            self._remember(entries)
 
-    def commit(self, *entries: Entry, dropped: Sequence[Folder] = ()) -> None:
-        """Add or replace `entries` and drop folders, all at once. Fails if another writer got there first."""
-        change = {
-            "entries": [(type(entry).__name__, asdict(entry)) for entry in entries],
-            "dropped": [folder.name for folder in dropped],
-        }
-        with self._lock:
-            path = files.resolve(self.root, f"ledger/{self._version + 1:08d}.json")
-            files.write_text(self.spark, path, json.dumps(change))
-            self._apply(change)
+    def _remember(self, entries: Iterable[Entry]) -> None:
+        tables = {Step: self.steps, StepRun: self.runs, Job: self.jobs, FlowRun: self.flow_runs}
+        tables |= {Location: self._locations, Import: self._imports}
+        for entry in entries:
+            tables[type(entry)][entry.key] = entry
+
+    def _as_statuses(self, entries: Sequence[Entry]) -> Iterable[Status]:
+        steps = self.steps | {entry.key: entry for entry in entries if isinstance(entry, Step)}
+        runs = self.runs | {entry.key: entry for entry in entries if isinstance(entry, StepRun)}
+        owners = {step_id: [own.job_id] for own in entries if isinstance(own, FlowRun) for step_id in own.step_ids}
+
+        def flows_of(run: StepRun) -> list[str]:
+            return [steps[run.step_id].flow_name] if run.step_id in steps else []
+
+        for entry in entries:
+            match entry:
+                case Step():
+                    users = {run.job_id for run in runs.values() if entry.flow_name in flows_of(run)}
+                    yield Status(entry, [entry.flow_name], owners.get(entry.step_id) or sorted(users))
+                case StepRun() | Location():
+                    yield Status(entry, flows_of(runs[entry.key]), [runs[entry.key].job_id])
+                case FlowRun():
+                    yield Status(entry, [entry.flow_name], [entry.job_id])
+                case Job():
+                    yield Status(entry, list(entry.flow_names), [entry.job_id])
+                case Import():
+                    yield Status(entry, None, None)
 
-    def _write_step(self, run: StepRun, records: DataFrame) -> Folder:
-        rows = records.select(
+    def _copy(self, rows: DataFrame, folder: str) -> dict[str, int]:
+        observation = Observation()
+        figures = (F.expr(f"nvl(max({kind}_id), 0) AS {kind}") for kind in ("step_run", "record"))
+        by = "step_run_id" if folder.startswith(LIVE) else None
+        rows.observe(observation, *figures).write.parquet(files.resolve(self.root, folder), partitionBy=by)
+        return observation.get
+
+    def _write_step(self, run: StepRun, records: DataFrame, buckets: int | None) -> tuple[Location, range]:
+        folder, observation = _new_folder(LIVE), Observation()
+        rows = (records.repartition(buckets, "common_id") if buckets else records).select(
             _ordinal(records).alias("ordinal"),
             F.lit(run.step_run_id).cast("long").alias("step_run_id"),
             F.lit(run.job_id).cast("long").alias("job_id"),
@@ -236,53 +248,55 @@ class RecordStore(StoreReader):
             "seq",
             F.lit(utc_now()).cast("timestamp_ntz").alias("created_at"),
         )
-        return replace(self.write_folder(rows, LIVE, [run], id_column="ordinal"), schema=rows.schema.json())
-
-    def _apply(self, change: dict) -> None:
-        self._version += 1
-        for name in change["dropped"]:
-            del self.folders[name]
-        for kind, values in change["entries"]:
-            match entry := _ENTRY_KINDS[kind](**values):
-                case Step():
-                    self.steps[entry.step_id] = entry
-                case StepRun():
-                    self.runs[entry.step_run_id] = entry
-                case Job():
-                    self.jobs[entry.job_id] = entry
-                case FlowRun():
-                    self.flow_runs[entry.job_id, entry.flow_name] = entry
-                case Folder():
-                    self.folders[entry.name] = entry
-                    self._next_record_id = max(self._next_record_id, entry.id_range[1] + 1 if entry.id_range else 0)
-                case Renaming():
-                    self._rename(entry)
-
-    def _rename(self, renaming: Renaming) -> None:
-        for step in self.steps_of(renaming.flow_name):
-            self.steps[step.step_id] = replace(step, flow_name=renaming.new_name)
-        for job_id, flow_name in [key for key in self.flow_runs if key[1] == renaming.flow_name]:
-            run = self.flow_runs.pop((job_id, flow_name))
-            self.flow_runs[job_id, renaming.new_name] = replace(run, flow_name=renaming.new_name)
-
-    def _read_ledger(self) -> list[dict]:
-        folder = files.resolve(self.root, "ledger")
-        if not files.exists(self.spark, folder):
+        rows = rows.observe(observation, *(F.expr(f"nvl({end}(ordinal), 0) AS {end}") for end in ("min", "max")))
+        if buckets:
+            self._bucketed_scans[folder] = write_bucketed(rows, files.resolve(self.root, folder), buckets)
+        else:
+            rows.write.parquet(files.resolve(self.root, folder))
+        seen = observation.get
+        location = Location(run.step_run_id, folder, schema=rows.schema.json(), buckets=buckets)
+        return location, range(seen["min"], seen["max"] + 1)
+
+    def _opened(self, runs: Sequence[StepRun] | None) -> Sequence[StepRun] | None:
+        return list(self.runs.values()) if runs is None and not self._is_whole else runs
+
+    def _located(self, runs: Sequence[StepRun] | None) -> list[Location]:
+        ids = list(self._locations) if runs is None else [run.step_run_id for run in runs]
+        return [self._locations[run_id] for run_id in ids if run_id in self._locations]
+
+    def _read(self, place: str, runs: Sequence[StepRun] | None, schema: StructType) -> DataFrame:
+        folders = {own.live if place == LIVE else own.archived for own in self._located(runs)} - {None}
+        return only_runs(union_all([*self._imported(place, runs, schema), self._scan(sorted(folders), schema)]), runs)
+
+    def _imported(self, place: str, runs: Sequence[StepRun] | None, schema: StructType) -> list[DataFrame]:
+        """A scan of the import, if there is one and it can hold records of `runs`."""
+        if place == ARCHIVE:
+            return [self._scan([own.archived], schema) for own in self._imports.values()]
+        if runs is not None and len(self._located(runs)) == len(runs):
             return []
-        changes = self.spark.read.text(folder).select("_metadata.file_name", "value")
-        return [json.loads(row.value) for row in sorted(collect_bounded(changes, _MAX_LEDGER_FILES, "ledger files"))]
+        is_still_there = ~F.col("step_run_id").isin(list(self._locations))
+        scans = (self._scan([own.live], schema) for own in self._imports.values())
+        return [scan.select(*schema.names).where(is_still_there) for scan in scans]
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        paths = [files.resolve(self.root, folder) for folder in folders]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
+
+    def _scan_typed(self, alike: Sequence[Location]) -> DataFrame:
+        return _with_ids(self._scan([own.live for own in alike], _schema_of(alike[0])), alike)
+
+
+def _schema_of(location: Location) -> StructType:
+    return StructType.fromJson(json.loads(location.schema))
+
 
-    def _scan(self, folders: Sequence[Folder], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(files.resolve(self.root, folder.name) for folder in folders))
+def _with_ids(rows: DataFrame, locations: Sequence[Location]) -> DataFrame:
+    shifts = " ".join(f"WHEN {own.step_run_id}L THEN {own.id_shift}L" for own in locations)
+    return rows.selectExpr("*", f"ordinal + CASE step_run_id {shifts} END AS record_id")
 
-    def _scan_import(self, folder: Folder, schema: StructType) -> DataFrame:
-        rows = self._scan([folder], schema).select(*schema.names)
-        return rows.where(~F.col("step_run_id").isin(list(folder.removed_run_ids)))
 
-    def _scan_typed(self, folders: Sequence[Folder]) -> DataFrame:
-        shifts = " ".join(f"WHEN {folder.step_run_ids[0]}L THEN {folder.id_shift}L" for folder in folders)
-        rows = self._scan(folders, StructType.fromJson(json.loads(folders[0].schema)))
-        return rows.selectExpr("*", f"ordinal + CASE step_run_id {shifts} END AS record_id")
+def _new_folder(place: str) -> str:
+    return f"{place}/{uuid.uuid4().hex}"
 
 
 def _ordinal(records: DataFrame) -> Column:
@@ -294,7 +308,7 @@ def _ordinal(records: DataFrame) -> Column:
 
 
 def _storable(records: DataFrame, name: str) -> Column:
-    return F.to_json(name) if isinstance(records.schema[name].dataType, VariantType) else F.col(name)
+    return variants.write(F.col(name)) if isinstance(records.schema[name].dataType, VariantType) else F.col(name)
 
 
 def _as_text_rows(rows: DataFrame) -> DataFrame:

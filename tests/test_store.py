@@ -46,9 +46,25 @@ def test_an_archiving_that_stops_changes_nothing_and_can_be_repeated(spark, smal
 
 def test_a_second_writer_is_turned_away(spark, tmp_path):
     first, second = RecordStore(spark, str(tmp_path)), RecordStore(spark, str(tmp_path))
-    first.create_job(["a"])
+    first.create_job({"a": []})
     with pytest.raises(FileExistsError):
-        second.create_job(["b"])
+        second.create_job({"b": []})
+
+
+def test_a_store_that_is_opened_in_part_holds_only_that_flow_or_job(spark, small_tables, tmp_path):
+    whole = RecordStore.copy_of(Tables(spark, small_tables).store(with_archive=True), str(tmp_path))
+    one_flow = RecordStore(spark, str(tmp_path), ["ward_risk"])
+    assert list(one_flow.flow_names()) == ["ward_risk"] and len(one_flow.runs) < len(whole.runs)
+    assert one_flow.find_runs() == whole.find_runs("ward_risk")
+    job_id = whole.find_runs("lab_review")[0].job_id
+    one_job = RecordStore(spark, str(tmp_path), job_id=job_id)
+    assert sorted(one_job.runs) == [run.step_run_id for run in whole.find_runs(job_id=job_id)]
+    assert one_job.steps_of("lab_review") == whole.steps_of("lab_review") and len(one_job.steps) < len(whole.steps)
+
+    others = whole.table(LIVE).count() - one_flow.table(LIVE).count()
+    archive_flow(one_flow, "ward_risk")
+    assert one_flow.create_job({"ward_risk": []}).job_id > max(run.job_id for run in whole.runs.values())
+    assert RecordStore(spark, str(tmp_path)).table(LIVE).count() == others + one_flow.table(LIVE).count()
 
 
 def test_a_new_step_run_never_adopts_imported_records_of_an_unknown_one(spark, small_tables, tmp_path):
