@@ -13,6 +13,7 @@ from scoreloom.frames import local_frame
 from scoreloom.functions.payloads import Payload
 from scoreloom.functions.text import or_empty
 from scoreloom.jobs.cohorts import assessment_features, condition_labels
+from scoreloom.jobs.site_plugins import site_plugins
 from scoreloom.jobs.tables import Tables
 from scoreloom.models.features import Features, SparseFeatures, with_features
 from scoreloom.models.pmml import PmmlModel, UnsupportedPmml, text_values
@@ -28,6 +29,10 @@ logger = logging.getLogger(__name__)
 
 PANEL = ("mortality", "mortality_next", "stay_days", "care_load", "cost", "visits")
 
+# The usual mean and spread of each vital sign, and how strongly any two go together.
+USUAL_VITALS = {"fever": (0, 1), "oxygen_gap": (3, 2), "pressure_drop": (0, 15), "pulse_excess": (10, 15)}
+VITALS_CORRELATION = 0.3
+
 
 def score_assessments(spark: SparkSession, folder: str, model_name: str, output: str | None = None) -> DataFrame:
     """Score every assessment with a stored model, giving null where that is not possible.
@@ -146,6 +151,19 @@ def score_pmml_any_model(spark: SparkSession, folder: str, output: str | None =
     return frame.select("feature_id", F.inline(listed)).select("source", "model_name", "feature_id", "own.*")
 
 
+def score_unusual_vitals(
+    spark: SparkSession, folder: str, usual: Mapping[str, tuple] = USUAL_VITALS, correlation: float = VITALS_CORRELATION
+) -> DataFrame:
+    """Tell how unusual each assessment's vital signs are together, to catch faulty devices before a score is trusted.
+
+    `farthest` names the sign that stands out most. Both it and the `score` are null if a sign is no number.
+    """
+    correlations = [[1 if one == other else correlation for other in usual] for one in usual]
+    model = site_plugins().models.get("Unusualness")({"usual": usual, "correlations": correlations})
+    scored = try_score(_as_records(Tables(spark, folder).read("feature_records")), model, "Unusualness")
+    return scored.selectExpr("seq AS feature_id", "eid", "data.score", "meta.farthest")
+
+
 def score_by_service(assessments: DataFrame, model: RemoteModel, home: str) -> DataFrame:
     """Score assessments through a service, keeping the replies under `home` so that a restart asks only for the rest.
 

@@ -92,3 +92,19 @@ SCORE_PMML_REGRESSION = f"""
                 ELSE 1 / (1 + exp(least(-z, 709))) END AS score
     FROM sums
 """
+
+# With one correlation for all pairs of signs, the inverse of their matrix has a closed form.
+SCORE_UNUSUAL_VITALS = f"""
+    WITH usual(term, mean, spread) AS (
+        VALUES ('fever', 0, 1), ('oxygen_gap', 3, 2), ('pressure_drop', 0, 15), ('pulse_excess', 10, 15)),
+    standard AS (
+        SELECT f.feature_id, u.term, if(m.term IS NULL, 0, (value - mean) / spread) AS z
+        FROM feature_records f CROSS JOIN usual u
+        LEFT JOIN {MEASUREMENTS} m ON m.feature_id = f.feature_id AND m.term = u.term
+        WHERE CASE WHEN json_valid(features) THEN json_type(features) = 'OBJECT' END),
+    scored AS (
+        SELECT feature_id, sqrt((sum(z * z) - 0.3 / (1 + 3 * 0.3) * sum(z) ** 2) / (1 - 0.3)) AS score,
+               first(term ORDER BY abs(z) DESC, term) AS farthest
+        FROM standard GROUP BY feature_id HAVING count(z) = 4)
+    SELECT feature_id, eid, score, farthest FROM feature_records LEFT JOIN scored USING (feature_id)
+"""

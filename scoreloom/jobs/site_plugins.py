@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
@@ -13,7 +15,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from scoreloom.functions import variants
 from scoreloom.functions.payloads import Payload
 from scoreloom.functions.text import names_where, strict_date, strict_integer
-from scoreloom.models.base import Model
+from scoreloom.models.base import Model, batch_model
 from scoreloom.models.regression import regression
 from scoreloom.operators.transforms import ElementWise, ListSummary, python_transform
 from scoreloom.plugins import Plugins
@@ -30,6 +32,7 @@ def register(plugins: Plugins) -> None:
     plugins.summaries.register("lab_features", ListSummary(summarize_labs, combine_lab_summaries))
     plugins.models.register("Expected count", regression(F.exp))
     plugins.models.register("Points index", PointsIndex)
+    plugins.models.register("Unusualness", batch_model(Unusualness, Unusualness.inputs, details="farthest string"))
 
 
 def site_plugins() -> Plugins:
@@ -162,6 +165,30 @@ class PointsIndex(Model):
         return chosen.withColumns(columns).drop("_worst")
 
 
+class Unusualness:
+    """The Mahalanobis distance of some measurements from their `usual` mean and spread, given their `correlations`.
+
+    An absent measurement counts as usual. The details name the one that lies `farthest` out, the first of equals.
+    This model is NumPy on whole batches, which suits matrix work.
+    """
+
+    def __init__(self, parameters: Mapping[str, Any]):
+        self._names = np.array(list(parameters["usual"]))
+        self._means, self._spreads = np.array(list(parameters["usual"].values()), float).T
+        self._whitening = np.linalg.inv(np.linalg.cholesky(parameters["correlations"])).T
+
+    @staticmethod
+    def inputs(parameters: Mapping[str, Any]) -> str:
+        """The schema of the measurements that it reads."""
+        return ", ".join(f"`{name}` double" for name in parameters["usual"])
+
+    def score_batch(self, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """The `score` and details of each row."""
+        standard = np.nan_to_num((np.column_stack(batch.columns) - self._means) / self._spreads)
+        distances = np.linalg.norm(standard @ self._whitening, axis=1)
+        return {"score": distances, "farthest": self._names[np.abs(standard).argmax(axis=1)]}
+
+
 def _is_code_list(dtype: DataType) -> bool:
     element = dtype.elementType if isinstance(dtype, ArrayType) else None
     return isinstance(element, StructType) and "code" in element.names and element["code"].dataType == StringType()

@@ -149,6 +149,7 @@ def _parse_numbers(payload: Payload) -> Column:
         is_one_flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
         has_distinct_keys = F.size(F.array_distinct(F.map_keys(quick["numbers"]))) == F.size(quick["numbers"])
         is_plain = quick["rejected"].isNull() & is_one_flat_object & has_distinct_keys
-        return F.when(is_plain, quick["numbers"]).otherwise(_check_numbers(payload))
+        return F.when(is_plain, quick["numbers"])
 
-    return variants.bind(F.from_json(wrapped, "numbers map<string,double>, rejected string", _STRICT_JSON), checked)
+    quick = F.from_json(wrapped, "numbers map<string,double>, rejected string", _STRICT_JSON)
+    return F.coalesce(variants.bind(quick, checked), _check_numbers(payload))

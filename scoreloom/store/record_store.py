@@ -16,7 +16,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import astuple, replace
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -216,11 +216,14 @@ class RecordStore(StoreReader):
         def flows_of(run: StepRun) -> list[str]:
             return [steps[run.step_id].flow_name] if run.step_id in steps else []
 
+        @cache
+        def jobs_of(flow_name: str) -> list[int]:
+            return sorted({run.job_id for run in runs.values() if flow_name in flows_of(run)})
+
         for entry in entries:
             match entry:
                 case Step():
-                    users = {run.job_id for run in runs.values() if entry.flow_name in flows_of(run)}
-                    yield Status(entry, [entry.flow_name], owners.get(entry.step_id) or sorted(users))
+                    yield Status(entry, [entry.flow_name], owners.get(entry.step_id) or jobs_of(entry.flow_name))
                 case StepRun() | Location():
                     yield Status(entry, flows_of(runs[entry.key]), [runs[entry.key].job_id])
                 case FlowRun():

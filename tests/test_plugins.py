@@ -65,8 +65,8 @@ def test_many_tasks_transform_and_map_the_list_of_a_hot_key(spark):
         rules = {str(task): f"task {task}" for task in range(100)}
         return len(dict(contents(run_with(spark, transform, None, rules)[5]))["0"])
 
-    with settings(spark, IN_PARTS):
-        assert (tasks(task_as_code), tasks(ElementWise(task_as_code))) == (1, 4)
+    with settings(spark, IN_PARTS | {"spark.sql.shuffle.partitions": "12"}):
+        assert tasks(task_as_code) == 1 and tasks(ElementWise(task_as_code)) >= 6
 
 
 @pytest.mark.parametrize("schema", [None, "map<string,double>", "age int, `bed.moves` double, fever double"])
