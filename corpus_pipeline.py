@@ -1,8 +1,8 @@
 """From raw documents to the layout of training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables that
-`scoreloom.llm.queries` describes. All but the last return the columns that they were given. How nulls and repeated
-rows are treated is said by each stage's operator.
+`scoreloom.llm.queries` describes. All but the last return the columns that they were given. Every stage takes empty
+tables, null ids, repeated rows and texts of any length that a worker can hold.
 """
 
 from __future__ import annotations
@@ -15,31 +15,47 @@ from scoreloom.llm.corpus import read_documents
 from scoreloom.llm.line_dedup import LineIndex
 from scoreloom.llm.near_dedup import ChosenPathJoin
 from scoreloom.llm.queries import COMMON_LINE_DOCUMENTS, packing_layout, quality_model
+from scoreloom.llm.scratch import Scratch
 from scoreloom.llm.substring_dedup import PassageDedup
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality model, learnt from the table `labels`, rejects."""
+    """Drop the documents that a quality model, learnt from the table `labels`, rejects.
+
+    A null text is judged as an empty one, and equal texts share their fate.
+    """
     return quality_model(spark, sf_dir, docs).keep_good(docs)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten or more documents have. Every document stays."""
+    """Remove the lines that ten or more documents have, a repeated row counting once.
+
+    Every row stays, and null and empty texts as they are.
+    """
     return _with_new_lengths(LineIndex.empty(spark, COMMON_LINE_DOCUMENTS).insert(docs).remove(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are linked by a similarity of 0.8, keep the one with the smallest id."""
+    """Of documents whose five-word shingles are linked by a similarity of 0.8, keep the one with the smallest id.
+
+    A null id comes last, and of a repeated row one stays. Texts without words link with nothing, so they all stay.
+    """
     return ChosenPathJoin().drop_duplicates(docs)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove passages of 50 or more words from all but the first document that has them. Every document stays."""
+    """Remove passages of 50 or more words from all but the first document that has them, a null id coming last.
+
+    Every row stays, and null and empty texts as they are.
+    """
     return _with_new_lengths(PassageDedup().remove(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a sequence of at most 4096 tokens."""
+    """Give each piece of each document its place in a sequence of at most 4096 tokens.
+
+    Every row has its own pieces. A null or empty text is one piece with just the end id.
+    """
     return packing_layout(docs)
 
 
@@ -53,11 +69,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`. Each one's result is written as Parquet and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table `documents`. Each one's result is written as Parquet and read again.
+
+    A result is removed as soon as the next is written, so there are never more than two.
+    """
+    docs, (*cleaning, (_, last)) = read_documents(spark, sf_dir), STAGES
+    with Scratch(spark) as scratch:
+        for _, stage in cleaning:
+            docs, before = scratch.keep(stage(spark, docs, sf_dir)), docs
+            scratch.release(before)
+        return materialize(last(spark, docs, sf_dir))
 
 
 def _with_new_lengths(docs: DataFrame) -> DataFrame:

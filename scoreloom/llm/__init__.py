@@ -1,4 +1,4 @@
-"""Prepare training data for language models: filter, deduplicate, score, tokenize and pack a corpus.
+"""Prepare training data for language models: filter, repair, deduplicate, score, tokenize and pack a corpus.
 
 All operators follow the same rules for awkward input:
 

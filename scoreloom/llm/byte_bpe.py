@@ -26,7 +26,8 @@ class ByteBpe:
     """A vocabulary whose file has one line per token: its bytes in base64, and its rank, which is also its id.
 
     Each match of `pattern` is encoded on its own, and there are no special tokens. Every row gives one row, whatever
-    its id. A null text or null ids count as empty; an id that the vocabulary lacks is an error.
+    its id. A null text or null ids count as empty; an id that the vocabulary lacks is an error. An empty table
+    gives no rows. A worker has to hold the longest text and its ids several times over.
     """
 
     def __init__(self, spark: SparkSession, ranks_path: str, pattern: str = SPLIT_PATTERN):

@@ -46,6 +46,7 @@ class CosineRangeJoin:
 
     A vector links with nothing if its label is null, or if it is null, empty, zero or holds a null or a non-finite
     number. Every row is a vector, so a repeated row links with its twin. A null id counts as larger than any other.
+    An empty table gives no rows.
     """
 
     threshold: float

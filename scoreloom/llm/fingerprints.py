@@ -25,7 +25,8 @@ class Fingerprinter:
     """Makes and compares fingerprints of `bins` values of `bits` bits, packed into an array of longs.
 
     A text's shingles are its runs of `shingle_words` words, in lower case. A text with fewer words is one shingle,
-    so null, empty and blank texts all have the same fingerprint, which is unlike any other.
+    so null, empty and blank texts all have the same fingerprint, which is unlike any other. An empty table gives no
+    rows. A task holds all words and shingle hashes of a text at once.
     """
 
     bins: int = 256

@@ -42,7 +42,8 @@ class LineIndex:
 
     `members` lists each document's keys, `counts` how many documents refer to each key, and `filters` holds the common
     keys of each shard in a cuckoo filter. A document is an id, null or not, with a text: a repeated row counts once,
-    and inserting or deleting twice changes nothing. To replace a text, delete its id first.
+    and inserting or deleting twice changes nothing. To replace a text, delete its id first. An empty table changes no
+    index and gives no rows. A worker has to hold the longest text and its lines several times over.
     """
 
     members: DataFrame

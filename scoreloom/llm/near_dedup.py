@@ -41,7 +41,8 @@ class ChosenPathJoin:
     `leaf_size` documents by then are too alike to be split by tokens, and are compared in blocks.
 
     A text with fewer than `shingle_words` words is one shingle. One without words links with nothing. Rows that share
-    an id are separate documents, and a null id counts as larger than any other.
+    an id are separate documents, and a null id counts as larger than any other. An empty table gives no rows. A worker
+    needs about 25 times the size of the longest text.
     """
 
     shingle_words: int = 5

@@ -33,7 +33,8 @@ def cut_into_pieces(
     """Encode each text, append `end_id`, and cut what is longer than `capacity` into pieces of that length.
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and the binary `ids`.
-    A null or empty text is one piece with the end id. Each row gives its own pieces, whatever its id.
+    A null or empty text is one piece with the end id. Each row gives its own pieces, whatever its id, and an empty
+    table none. A worker has to hold the longest text and its ids several times over.
     """
     encoder = shared_tokenizer(docs.sparkSession, tokenizer_path)
 

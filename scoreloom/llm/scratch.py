@@ -21,6 +21,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         self._folder = new_scratch_folder(self._spark)
@@ -37,7 +38,15 @@ class Scratch:
         """Compute `frame` once and return a scan of it, which survives lost executors."""
         path = f"{self._folder}/{uuid.uuid4().hex}"
         frame.write.option("parquet.enable.dictionary", "false").parquet(path)  # Most columns are hashes.
-        return self._spark.read.schema(frame.schema).parquet(path)
+        kept = self._spark.read.schema(frame.schema).parquet(path)
+        self._paths[kept] = path
+        return kept
+
+    def release(self, frame: DataFrame) -> None:
+        """Remove a table that was kept here before the block ends. Any other is left alone."""
+        if frame in self._paths:
+            file_system, location = files.locate(self._spark, self._paths.pop(frame))
+            file_system.delete(location, True)
 
     def keep_counted(self, frame: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
         """Keep `frame`, and in the same pass count its rows, or those that meet a condition."""

@@ -46,7 +46,8 @@ def write_token_files(
 
     A null or empty text is just the end id. Null ids come first, and rows with the same id are ordered by text.
     Shards appear under their names only when complete, and a retried task writes the same ones again; the manifest
-    comes last and marks the folder as finished. The folder may be on any file system that PyArrow can open.
+    comes last and marks the folder as finished. The folder may be on any file system that PyArrow can open. An empty
+    table gives a manifest without shards. A worker has to hold the longest text and its ids several times over.
     """
     spark = docs.sparkSession
     if files.exists(spark, files.resolve(folder, "*")):

@@ -32,7 +32,8 @@ def cheapest_script(initials: str, faults: Sequence[str | None], costs: EditCost
         if fault in (None, "truncated"):
             extra = costs.truncated if fault else 0
             steps += [(extra, "K", initial), *((extra + costs.rerole, "R", role) for role in "ua")]
-        scripts = with_insertions(pruned(tuple(a + b for a, b in zip(step, rest)) for step in steps for rest in scripts))
+        longer = (tuple(own + later for own, later in zip(step, rest)) for step in steps for rest in scripts)
+        scripts = with_insertions(pruned(longer))
     return min(script for script in scripts if re.fullmatch("(s?(ua)+)?", script[2]))
 
 

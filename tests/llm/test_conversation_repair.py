@@ -67,7 +67,8 @@ def test_odd_rows_and_a_hot_conversation_match_the_plain_search(spark, segment_t
 
 
 def test_repaired_turns_alternate_under_other_column_names(spark):
-    rows = [("c", 0, "system", "Be kind."), ("c", 1, "assistant", "Hi."), ("c", 2, "user", " "), ("c", 3, "user", "Bye.")]
+    rows = [("c", 0, "system", "Be kind."), ("c", 1, "assistant", "Hi.")]
+    rows += [("c", 2, "user", " "), ("c", 3, "user", "Bye.")]
     turns = local_frame(spark, rows, "`chat.id` string, text int, who string, turn string")
     repair = ConversationRepair(id_column="chat.id", turn_column="text", role_column="who", text_column="turn")
     assert [tuple(row) for row in repair.repair(turns).orderBy("position").select("role", "text").collect()] == [
