@@ -6,6 +6,7 @@ A ragged array is a pair of flat values and `offsets`, such that row `i` is `val
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import TypeVar
 
 import numpy as np
@@ -149,6 +150,29 @@ def groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[p
         yield pa.concat_batches(parts)
 
 
+def streamed_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Like `groups`, for groups of any size: each value of the key with the parts of batches that have it."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = run_offsets(batch[key].to_numpy()).tolist()
+            yield from (batch[first:end] for first, end in zip(edges, edges[1:]))
+
+    return groupby(parts(), lambda part: part[key][0].as_py())
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Like `groups`, but only moves the ends of the batches, so that no group is parted."""
+    waiting = []
+    for batch in filter(len, batches):
+        if last := int(run_offsets(batch[key].to_numpy())[-2]):
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def per_worker(spark: SparkSession, source: S, build: Callable[[S], T]) -> Callable[[], T]:
     """Broadcast plain data of a fixed size, and build an object from it once per worker rather than per task."""
     shared = spark.sparkContext.broadcast({"source": source})

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoreloom.llm.batches import binary_column, gathered, ragged_numbers, run_offsets
+from scoreloom.llm.batches import binary_column, gathered, ragged_numbers, run_offsets, streamed_groups
 from scoreloom.llm.scratch import Scratch
 from scoreloom.llm.words import mix
 from scoreloom.operators.skew import DEFAULT_MAX_BROADCAST_BYTES, MAX_BROADCAST_BYTES_SETTING
@@ -85,7 +84,7 @@ def find_frequent(
             yield from _summarize_exactly(chunk["address"].to_numpy())
 
     def survivors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for partition, parts in groupby(_cut_by_partition(batches), lambda rows: rows["partition"][0].as_py()):
+        for partition, parts in streamed_groups(batches, "partition"):
             summary = _merge_partition(parts, threshold)
             keys = summary.keys[summary.counts >= threshold - summary.error].astype(np.uint64)
             yield pa.record_batch(list(_probes(keys | partition << 32)), ["slot", "mask"])
@@ -125,12 +124,6 @@ def _summarize_exactly(addresses: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"partition": partitions, "mass": mass, "keys": keys, "counts": counts})
 
 
-def _cut_by_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in batches:
-        edges = run_offsets(rows["partition"].to_numpy()).tolist()
-        yield from (rows[first:end] for first, end in zip(edges, edges[1:]))
-
-
 def _merge_partition(parts: Iterable[pa.RecordBatch], threshold: int) -> Summary:
     mass, capacity, waiting, size = 0, 0, [], 0
     for rows in parts:

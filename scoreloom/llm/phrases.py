@@ -8,7 +8,7 @@ themselves, so that one table has all that scoring needs.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 
@@ -19,7 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.frames import column, materialize
-from scoreloom.llm.batches import binary_column, gathered, offsets_of, ragged_bytes, rows_of, slices
+from scoreloom.llm.batches import (
+    binary_column,
+    gathered,
+    list_column,
+    offsets_of,
+    ragged_bytes,
+    rows_of,
+    run_offsets,
+    slices,
+    streamed_groups,
+)
 from scoreloom.llm.grouping import salted_lookup
 from scoreloom.llm.misra_gries import FrequentKeys, find_frequent
 from scoreloom.llm.scratch import Scratch
@@ -39,6 +49,11 @@ _TEXT_BYTES_PER_PARTITION = 2**25
 _SPELLED_BYTES = 2**22
 _PHRASES_PER_CHUNK = 2**20
 
+# Exact counts are added up one lot at a time, which fits in memory even if every phrase were to survive.
+_TEXT_BYTES_PER_LOT = 2**22
+
+_COUNT_SCHEMA = "lang string, phrase string, size int, hash long, count long"
+
 
 @dataclass(frozen=True)
 class PhraseMiner:
@@ -78,12 +93,18 @@ class PhraseMiner:
             survivors = FrequentKeys(**frequent.value)
             spelled = (self._spell(rows, survivors) for rows in slices(batches, "text", _SPELLED_BYTES))
             for chunk in gathered(chain.from_iterable(spelled), _PHRASES_PER_CHUNK):
-                summed = pa.table(chunk).group_by(["lang", "phrase", "size"], use_threads=False)
-                yield from summed.aggregate([("count", "sum")]).to_batches(2**16)
+                yield _packed(_summed([chunk]), max(size // _TEXT_BYTES_PER_LOT, partitions))
 
-        counted = texts.mapInArrow(count_survivors, "lang string, phrase string, size int, count_sum long")
-        totals = counted.groupBy("lang", "phrase", "size").agg(F.sum("count_sum").alias("count"))
-        return totals.where(F.col("count") >= self.min_count)
+        def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, parts in streamed_groups(batches, "lot"):
+                totals = []
+                for chunk in gathered(map(_unpacked, parts), _PHRASES_PER_CHUNK):
+                    totals = [_summed([*totals, chunk])]
+                yield totals[0].filter(pc.greater_equal(totals[0]["count"], self.min_count))
+
+        counted = texts.mapInArrow(count_survivors, f"lot long, phrases array<struct<{_COUNT_SCHEMA}>>")
+        dealt = counted.repartition(partitions, "lot").sortWithinPartitions("lot")
+        return dealt.mapInArrow(add_up, _COUNT_SCHEMA).drop("hash")
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The `lang`, `phrase`, `a`, `l`, `r`, `n` and `score` of the frequent phrases of two or more words.
@@ -93,7 +114,6 @@ class PhraseMiner:
         equal ones the first. A phrase is left out if a longer one around it has `subsumed_percent` of its occurrences.
         """
         with Scratch(docs.sparkSession) as scratch:
-            counts = scratch.keep(self.count(docs))
             return materialize(self.score_counts(scratch.keep(self.count(docs))))
 
     def score_counts(self, counts: DataFrame) -> DataFrame:
@@ -158,8 +178,29 @@ class PhraseMiner:
                 numbers, (beginnings, endings) = encoded.indices.to_numpy(), np.divmod(encoded.dictionary, 2**32)
                 languages, gap = languages.take(beginnings), " " if size > 1 else ""
                 phrases = pc.binary_join_element_wise(phrases.take(beginnings), spellings.take(endings), gap)
-            counts, sizes = np.bincount(numbers, minlength=len(phrases)), np.full(len(phrases), size, np.int32)
-            yield pa.record_batch({"lang": languages, "phrase": phrases, "size": sizes, "count": counts})
+            counts, own_hashes = np.bincount(numbers, minlength=len(phrases)), np.zeros(len(phrases), np.int64)
+            own_hashes[numbers] = hashes.view(np.int64)
+            found = {"lang": languages, "phrase": phrases, "size": np.full(len(phrases), size, np.int32)}
+            yield pa.record_batch(found | {"hash": own_hashes, "count": counts}).filter(counts > 0)
+
+
+def _summed(parts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    *keys, count = parts[0].schema.names
+    totals = pa.Table.from_batches(parts).group_by(keys, use_threads=False).aggregate([(count, "sum")])
+    return pa.concat_batches(totals.rename_columns({f"{count}_sum": count}).select([*keys, count]).to_batches())
+
+
+def _packed(counts: pa.RecordBatch, lots: int) -> pa.RecordBatch:
+    """One row for each lot that the hashes fall into, so that Spark shuffles a few long rows."""
+    drawn = counts["hash"].to_numpy() % lots
+    order = np.argsort(drawn)
+    edges = run_offsets(drawn[order])
+    phrases = list_column(counts.take(order).to_struct_array(), edges)
+    return pa.record_batch({"lot": drawn[order[edges[:-1]]], "phrases": phrases})
+
+
+def _unpacked(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(rows["phrases"].flatten())
 
 
 def _first_words(count: str) -> Column:
