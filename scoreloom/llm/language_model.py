@@ -1,8 +1,8 @@
 """Train a hashed maximum-entropy language model on a corpus, and score texts by how likely it finds them.
 
 Tokens are lower-cased words and one end token per text. All of them are counted exactly. Workers get only the
-commonest ones, the weights and one number per leaf of the tree; the counts of rarer tokens stay in a table and are
-joined.
+commonest ones, the weights and one number per leaf of the tree, each within a fixed bound. The counts of rarer tokens,
+which go on growing with the corpus, stay in a table and are joined.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.frames import materialize, materialize_with_figures
@@ -35,6 +35,12 @@ from scoreloom.operators.skew import lookup
 _BLOCKS = 64
 _UPDATE_SCHEMA = "block long, visits binary, change binary"
 
+# A weight table of 64 MiB.
+_MAX_TABLE_BITS = 20
+
+# A shard sends back a whole table of changes, so by default it gets enough tokens to visit every row many times.
+_SHARD_TOKENS_PER_ROW = 4
+
 # Beyond this many tokens, the tasks' updates are averaged in several lanes before the lanes are.
 _TOKENS_PER_LANE = 2**32
 
@@ -53,7 +59,8 @@ class LanguageModel:
         """For each row, whatever its id: `doc_id`, `n_tokens`, `n_known`, `base_score` and `score`.
 
         `n_known` counts the tokens seen in training. `score` is the text's log10 probability, and `base_score` that
-        under an add-one unigram model, for comparison. A null or empty text is just the end token.
+        under an add-one unigram model, for comparison. A null or empty text is just the end token, and an empty table
+        gives no rows. A worker needs about 40 times the size of the longest text.
         """
         lexicon, weights = self.lexicon, docs.sparkSession.sparkContext.broadcast(self.weights)
 
@@ -104,19 +111,22 @@ def train_language_model(
     *,
     table_bits: int | None = None,
     lexicon_size: int = 2**19,
+    rare_leaves: int = 2**20,
     mixings: int = 2,
+    shards: int | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> LanguageModel:
     """Learn from every token of every row once; a repeated row counts each time. No rows give an untrained model.
 
-    The rows are divided at random into `mixings` shares. For each, all tasks start from the same `2**table_bits` rows
-    of weights and follow the gradient of their own texts. Their changes are then averaged, each row's by how often a
-    task visited it (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010).
-    By default the number of rows grows with the square root of the number of tokens.
+    A hash deals the rows to `mixings` shares of `shards` shards. For each share, all shards start from the same
+    `2**table_bits` rows of weights and follow the gradient of their own texts, in a fixed order. Their changes are then
+    averaged, each row's by how often a shard visited it (McDonald, Hall and Mann, "Distributed Training Strategies for
+    the Structured Perceptron", 2010). So the model does not depend on how `docs` is stored. By default the table grows
+    with the square root of the number of tokens, up to 64 MiB, and a shard has four tokens for each of its rows.
 
-    At most `lexicon_size` tokens are broadcast, each with its own leaf. Rarer ones find theirs by their hash, among
-    at least as many leaves as they are; where some meet in one, their counts decide.
+    At most `lexicon_size` tokens are broadcast, each with its own leaf. Rarer ones find theirs by their hash, among as
+    many leaves as they are, up to about `rare_leaves`; where some meet in one, their exact counts decide.
     """
     texts = texts_of(docs, id_column, text_column)
     partial_counts = texts.select("text").mapInArrow(_count_tokens, "token long, ending long, count long")
@@ -126,14 +136,18 @@ def train_language_model(
         distinct=F.count("*"),
     )
     is_common = F.col("count") > _largest_rare_count(counts, lexicon_size)
-    arrays = _design_classes(counts, counts.where(is_common).toArrow(), counts.where(~is_common))
+    arrays = _design_classes(counts, counts.where(is_common).toArrow(), counts.where(~is_common), rare_leaves)
     lexicon = per_worker(docs.sparkSession, arrays, lambda source: Lexicon(*source))
 
     if table_bits is None:
-        table_bits = max(18, figures["tokens"].bit_length() // 2 + 6)
+        table_bits = min(max(18, figures["tokens"].bit_length() // 2 + 6), _MAX_TABLE_BITS)
+    shards = shards or figures["tokens"] // (mixings * _SHARD_TOKENS_PER_ROW << table_bits) + 1
+    dealt = texts.select(F.xxhash64("doc_id", "text").alias("lot"), "text")
+    shard = F.pmod("lot", F.lit(mixings * shards)).cast("int")
     weights = np.zeros((2**table_bits, WIDTH), np.float32)
     for share in range(mixings):
-        chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(mixings)) == share)
+        chosen = dealt.where(F.floor(shard / shards) == share)
+        chosen = chosen.repartitionById(shards, shard).sortWithinPartitions("lot")
         weights = weights + _mixed_change(chosen, lexicon, weights, lanes=figures["tokens"] // _TOKENS_PER_LANE + 1)
     rare_counts = counts.where(~is_common).select("token", "count")
     return LanguageModel(lexicon, weights, rare_counts, figures["tokens"], figures["distinct"])
@@ -163,7 +177,7 @@ def _largest_rare_count(counts: DataFrame, lexicon_size: int) -> int:
     return 0
 
 
-def _design_classes(counts: DataFrame, common: pa.Table, rare: DataFrame) -> tuple[np.ndarray, ...]:
+def _design_classes(counts: DataFrame, common: pa.Table, rare: DataFrame, rare_leaves: int) -> tuple[np.ndarray, ...]:
     """Cut the endings into classes of like weight and lay out each class's words: the arguments of `Lexicon`."""
     common = common.sort_by([("ending", "ascending"), ("token", "ascending")])
     tokens, endings, frequencies = (common[name].to_numpy() for name in ("token", "ending", "count"))
@@ -181,6 +195,8 @@ def _design_classes(counts: DataFrame, common: pa.Table, rare: DataFrame) -> tup
     listed, ranks = np.bincount(classes, minlength=CLASSES), np.empty_like(classes)
     ranks[np.lexsort([-frequencies, classes])] = ranges(0, listed)
     heads, deep = classes * WIDTH + np.minimum(ranks, OTHER_WORDS), ranks >= OTHER_WORDS
+    unlisted = sizes - listed
+    sizes = listed + np.ceil(unlisted * min(1, rare_leaves / max(unlisted.sum(), 1))).astype(np.int64)
     forks = (sizes - np.minimum(listed, OTHER_WORDS) + WIDTH - 2) // (WIDTH - 1)
     spare = (WIDTH - 1) * forks + 1 - np.maximum(listed - OTHER_WORDS, 0)
     leaves = np.where(deep, forks[classes] + ranks - OTHER_WORDS, 0)
@@ -233,11 +249,13 @@ def _mixed_change(texts: DataFrame, lexicon: Callable[[], Lexicon], weights: np.
             model.weights -= start.value
             yield _updates(np.arange(_BLOCKS), model.visits, model.weights)
 
-    updates = texts.select("text").mapInArrow(train, _UPDATE_SCHEMA)
+    def averaged(rows: DataFrame, *keys: Column) -> DataFrame:
+        return rows.repartition("block", *keys).sortWithinPartitions("block", lot).mapInArrow(_average, _UPDATE_SCHEMA)
+
+    updates, lot = texts.select("text").mapInArrow(train, _UPDATE_SCHEMA), F.xxhash64("visits")
     if lanes > 1:
-        lane = F.pmod(F.xxhash64("visits"), F.lit(lanes))
-        updates = updates.repartition("block", lane).mapInArrow(_average, _UPDATE_SCHEMA)
-    mixed = updates.repartition("block").mapInArrow(_average, _UPDATE_SCHEMA).toArrow().sort_by("block")
+        updates = averaged(updates, F.pmod(lot, F.lit(lanes)))
+    mixed = averaged(updates).toArrow().sort_by("block")
     start.unpersist()
     if not len(mixed):
         return np.zeros_like(weights)

@@ -2,20 +2,23 @@
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scoreloom.frames import local_frame
 from scoreloom.llm import language_model
 from scoreloom.llm.language_model import train_language_model
-from scoreloom.llm.maxent import CLASSES, HEADS, WIDTH, HashedSoftmax
-from scoreloom.llm.quality import learn_from_labels, learn_from_preferences
+from scoreloom.llm.maxent import CLASSES, FEATURES, HEADS, LEVELS, WIDTH, HashedSoftmax, Tokens
+from scoreloom.llm.quality import QualityModel, learn_from_labels, learn_from_preferences, text_features
 from scoreloom.llm.queries import rate_quality, score_by_language_model
-from tests.llm.samples import corpus, in_any_order, odd_rows, prose, table_rows, words_of
+from scoreloom.llm.words import mix
+from tests.llm.samples import ODD_TEXTS, corpus, in_any_order, odd_rows, prose, shingles_of, table_rows, words_of
 
 END = " end "
 
@@ -144,3 +147,88 @@ def test_an_untrained_model_knows_no_token(spark):
     model = train_language_model(corpus(spark, []), table_bits=8)
     assert model.score(corpus(spark, [])).collect() == []
     assert tuple(model.score(corpus(spark, [(1, "a b")])).first()) == pytest.approx((1, 3, 0, 0, 0), abs=1e-6)
+
+
+def plain_features(text: str | None) -> list[float]:
+    kinds = [rb"a-z", rb"A-Z", rb"0-9", rb" \t", rb"\r\n", rb".", rb",;:", rb"!?", rb"\"'()-"]
+    kinds += [rb"\x80-\xbf", rb"\xc0-\xdf", rb"\xe0-\xff"]
+    data, words = (text or "").encode(), words_of(text)
+    found = [match.lastindex or 0 for match in re.finditer(b"([" + b"])|([".join(kinds) + b"])|.", b"\n" + data)]
+    pairs, lengths = Counter(zip(found[1:], found)), Counter(min(len(word.encode()), 20) for word in words)
+    shares = [pairs[own, before] / max(len(data), 1) for own in range(13) for before in range(13)]
+    shares += [found[1:].count(kind) / max(len(data), 1) for kind in range(13)]
+    shares += [lengths[length] / max(len(words), 1) for length in range(1, 21)]
+    repeats = [1 - len(shingles_of(text, size)) / max(len(words) - size + 1, 1) if words else 0 for size in (1, 3)]
+    repeats.append(sum(a == b for a, b in zip(words, words[1:])) / max(len(words), 1))
+    return [*map(math.sqrt, shares + repeats), *repeats, math.log1p(len(words)), (len(words) + 1) ** -0.5]
+
+
+def test_quality_features_match_a_plain_count():
+    texts = [*ODD_TEXTS, *(spoiled(seed, 0.5) for seed in range(5)), "a a a b a a a"]
+    assert text_features(pa.array(texts)) == pytest.approx(np.array(list(map(plain_features, texts))))
+
+
+def test_the_pairwise_fit_is_where_the_plain_gradient_vanishes(spark):
+    rows = [(doc_id, spoiled(doc_id, doc_id % 10 / 10)) for doc_id in range(40)]
+    pairs = [(a, b) for a in range(40) for b in range(40) if a % 10 < b % 10 or (a + b) % 17 == 0]
+    model = learn_from_preferences(corpus(spark, rows), local_frame(spark, pairs, "winner_id long, loser_id long"))
+    features = np.array([plain_features(text) for _, text in rows])
+    spread = np.maximum(features.std(axis=0), 0.02)
+    differences = [features[winner] - features[loser] for winner, loser in pairs]
+    pull = sum(difference / (1 + math.exp(difference @ model.weights)) for difference in differences) / spread
+    assert pull == pytest.approx(model.weights * spread, abs=0.01)
+
+
+@pytest.mark.parametrize(("share", "least_kept"), [(0, 1), (0.2, 3), (0.3, 3), (0.5, 3), (0.6, 4), (0.9, 7), (1, 8)])
+def test_the_quantile_cut_matches_sorting_and_keeps_ties(spark, share, least_kept):
+    sizes, by_length = [1, 2, 3, 3, 3, 3, 4, 5, 6, 7], np.zeros(len(plain_features("")))
+    by_length[-2] = 1
+    docs = corpus(spark, [(size, "word " * size) for size in sizes])
+    kept = QualityModel(by_length).cut_at_quantile(docs, 0.3, share).keep_good(docs)
+    assert sorted(row.doc_id for row in kept.collect()) == [size for size in sizes if size >= least_kept]
+
+
+def plain_score(model, counts: Counter, text: str) -> float:
+    """Walk down the tree for one token at a time, with one softmax at each fork."""
+
+    def mixed(value: int) -> int:
+        return int(mix(np.array([value % 2**64], np.uint64))[0])
+
+    lexicon, tokens, total = model.lexicon(), Tokens.of(pa.array([text])), 0.0
+    for place, (word, symbol) in enumerate(zip([*words_of(text), END], lexicon.look_up(tokens)[1].tolist())):
+        contexts = list(map(mixed, range(len(FEATURES))))
+        for number, back in ((number, back) for number, feature in enumerate(FEATURES) for back in feature):
+            contexts[number] = mixed(contexts[number] + (int(tokens.hashes[place - back]) if place >= back else 1))
+        (leaf, head), forks = divmod(symbol, HEADS), []
+        for level in range(LEVELS):
+            node, choice = divmod(head // WIDTH ** (LEVELS - 1 - level), WIDTH)
+            forks.append((level * CLASSES + node, lexicon.biases[level][node], choice))
+        while leaf:
+            leaf, choice = divmod(leaf - 1, WIDTH)
+            node = int(lexicon.first_forks[head // WIDTH]) + leaf
+            forks.append((HEADS + node, lexicon.tail_log_mass[node], choice))
+        for node, bias, choice in forks:
+            odds = np.exp(bias + sum(model.weights[(own ^ mixed(node)) % len(model.weights)] for own in contexts))
+            total += math.log10(odds[choice] / odds.sum())
+        total += math.log10((counts[word] + 1) / math.exp(lexicon.log_mass(np.array([symbol]))[0]))
+    return total
+
+
+def test_scores_match_a_walk_down_the_tree_however_the_rows_are_stored(spark):
+    rows = [(doc_id, f"{prose(doc_id % 9, 30)} {prose(doc_id, 60)}") for doc_id in range(150)]
+    trials = [(0, rows[0][1]), (1, "never seen"), (2, "")]
+    counts = Counter(token for _, text in rows for token in [*words_of(text), END])
+    layouts = corpus(spark, rows), corpus(spark, rows[::-1]).repartition(7, "text")
+    models = [train_language_model(docs, table_bits=12, lexicon_size=300, shards=3) for docs in layouts]
+    first, second = ([row.score for row in sorted(model.score(corpus(spark, trials)).collect())] for model in models)
+    assert first == second == pytest.approx([plain_score(models[0], counts, text) for _, text in trials], rel=1e-5)
+
+
+def test_what_is_broadcast_levels_off_while_the_counts_grow(spark):
+    def sizes(words: int) -> tuple[int, int]:
+        docs = spark.range(words).selectExpr("id AS doc_id", "concat('common', id % 40, ' rare', id) AS text")
+        model = train_language_model(docs, lexicon_size=100, rare_leaves=2000)
+        return model.lexicon().tail_log_mass.nbytes + model.weights.nbytes, model.rare_counts.count()
+
+    (small, few), (large, many) = sizes(5000), sizes(50_000)
+    assert (few, many) == (5000, 50_000) and large - small < 1000
