@@ -7,47 +7,115 @@ with a shingle that both texts have, so a repeat never takes the words around it
 from __future__ import annotations
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from scoreloom.llm.batches import rows_of, run_offsets
+from scoreloom.llm.batches import offsets_of, ranges, rows_of, run_offsets
 
 # The shingles of many texts, and the offsets of each text's.
 Ragged = tuple[np.ndarray, np.ndarray]
 
+GROUP_SIZE = 64
+
 _ROUNDING = 1e-9
 
 
+def closest_earlier(shingles: np.ndarray, groups: np.ndarray, earlier: np.ndarray, least: int) -> np.ndarray:
+    """For paragraphs in groups of up to `GROUP_SIZE`: which earlier ones share the most with each, and the widest part.
+
+    `shingles` has a row of 32-bit hashes per paragraph, 0 being none, and `groups` are their offsets. A paragraph is
+    compared with the first `earlier` ones of its group, and has to share `least` shingles. Each shingle's holders are
+    the bits of one number, so a paragraph meets all the others at once. The result has a column per link.
+    """
+    owners = rows_of(groups)
+    seats = np.arange(len(shingles)) - groups[owners]
+    numbers = pa.array((owners[:, None] << 32 | shingles).ravel()).dictionary_encode().indices.to_numpy()
+    holders = np.zeros(numbers.max(initial=0) + 1, np.uint64)
+    np.bitwise_or.at(holders, numbers, ((shingles > 0).astype(np.uint64) << seats[:, None].astype(np.uint64)).ravel())
+
+    seekers, width = np.flatnonzero(earlier), shingles.shape[1]
+    met = holders[numbers.reshape(shingles.shape)[seekers]].view(np.uint8).reshape(-1, width, 8)
+    own, other = np.repeat(np.arange(len(seekers)), earlier[seekers]), ranges(0, earlier[seekers])
+    is_shared = met[own, :, other // 8] & (1 << other % 8).astype(np.uint8)[:, None] > 0
+    shared = np.count_nonzero(is_shared, axis=1)
+    own, other, is_shared, shared = (values[shared >= least] for values in (seekers[own], other, is_shared, shared))
+    extent = width - is_shared[:, ::-1].argmax(axis=1) - is_shared.argmax(axis=1)
+    rankings = [np.lexsort([-then, -first, own]) for first, then in ((shared, extent), (extent, shared))]
+    best = np.unique([ranking[run_offsets(own)[:-1]] for ranking in rankings])
+    return np.stack([own[best], groups[owners[own[best]]] + other[best]])
+
+
 def edited_stretches(own: Ragged, other: Ragged, least: int, threshold: float) -> np.ndarray:
     """The pair, first and end of the `similar_stretches` of many pairs of texts, as three rows.
 
-    Most pairs share too little, or just one verbatim block, which is no edited stretch. They are told apart at once.
+    In most pairs no shingle repeats and the shared ones keep their order. Counting is then enough, and all such pairs
+    are done at once. Only the others are aligned one by one.
     """
     (shingles, offsets), (theirs, their_offsets) = own, other
-    pairs = rows_of(offsets)
-    places = pc.index_in(shingles + pairs, value_set=pa.array(theirs + rows_of(their_offsets)))
-    known = np.flatnonzero(places.is_valid())
-    blocks = run_offsets(pairs[known], known - np.arange(len(known)), places.drop_null().to_numpy() - known)
-    shared, parts = (np.bincount(pairs[chosen], minlength=len(offsets)) for chosen in (known, known[blocks[:-1]]))
-    found = []
-    for pair in np.flatnonzero((parts > 1) & (shared >= threshold * least - _ROUNDING)).tolist():
-        both = shingles[offsets[pair] : offsets[pair + 1]], theirs[their_offsets[pair] : their_offsets[pair + 1]]
-        found += [(pair, first, end) for first, end in similar_stretches(*both, least, threshold)]
-    return np.array(found, np.int64).reshape(-1, 3).T
+    pairs, their_pairs = rows_of(offsets), rows_of(their_offsets)
+    numbers = pa.array(np.append(theirs + their_pairs, shingles + pairs)).dictionary_encode().indices.to_numpy()
+    their_numbers, numbers = np.split(numbers, [len(theirs)])
+    places = np.full(len(theirs) + len(shingles), -1)
+    places[their_numbers] = np.arange(len(theirs))
+
+    known = np.flatnonzero(places[numbers] >= 0)
+    edges = run_offsets(pairs[known], known - np.arange(len(known)), places[numbers[known]] - known)
+    firsts, sizes = known[edges[:-1]], np.diff(edges)
+    sources, is_tangled = places[numbers[firsts]], np.zeros(len(offsets), bool)
+    is_tangled[pairs[firsts[1:][np.diff(sources) < 0]]] = True
+    for owners, side in ((pairs, numbers), (their_pairs, their_numbers)):
+        is_tangled[owners[np.bincount(side)[side] > 1]] = True
+
+    plain = ~is_tangled[pairs[firsts]]
+    found = [_plain_chains(pairs[firsts[plain]], firsts[plain], sources[plain], sizes[plain], least, threshold)]
+    has_enough = np.bincount(pairs[known], minlength=len(offsets)) >= threshold * least - _ROUNDING
+    for pair in np.flatnonzero(is_tangled & has_enough).tolist():
+        both = numbers[offsets[pair] : offsets[pair + 1]], their_numbers[their_offsets[pair] : their_offsets[pair + 1]]
+        stretches = np.array(list(similar_stretches(*both, least, threshold)), np.int64)
+        found.append(offsets[pair] + stretches.reshape(-1, 2).T)
+    starts, ends = np.hstack(found)
+    return np.stack([pairs[starts], starts - offsets[pairs[starts]], ends - offsets[pairs[starts]]])
 
 
 def similar_stretches(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> Iterator[tuple[int, int]]:
     """Stretches of `least` or more `own` shingles whose exact Jaccard similarity to one of `other` is `threshold`."""
-    forwards = list(_chains(own, other, least, threshold))
-    yield from forwards
+    if whole := _all_that_is_shared(own, other, least, threshold):
+        yield whole
+        return
+    yield from _chains(own, other, least, threshold)
     # Which of two equal places is meant may only show in what follows.
-    if forwards != [(0, len(own))] and not np.diff(np.sort(other)).all():
+    if not np.diff(np.sort(other)).all():
         for first, end in _chains(own[::-1], other[::-1], least, threshold):
             yield len(own) - end, len(own) - first
 
 
+def _all_that_is_shared(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> tuple[int, int] | None:
+    """The stretch from the first shared shingle to the last, if it is similar, as it is in a near copy."""
+    ours, theirs = np.flatnonzero(np.isin(own, other)), np.flatnonzero(np.isin(other, own))
+    if not len(ours):
+        return None
+    first, end = int(ours[0]), int(ours[-1]) + 1
+    united = len(np.union1d(own[first:end], other[theirs[0] : theirs[-1] + 1]))
+    is_similar = end - first >= least and len(np.unique(own[ours])) >= threshold * united - _ROUNDING
+    return (first, end) if is_similar else None
+
+
+def _plain_chains(
+    pairs: np.ndarray, firsts: np.ndarray, sources: np.ndarray, sizes: np.ndarray, least: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_chains`, for blocks that keep their order. A chain is similar if it closes no lower than it opens."""
+    part, whole = Fraction(threshold).limit_denominator(10**4).as_integer_ratio()
+    opening = (whole + part) * offsets_of(sizes)[:-1] - part * (firsts + sources)
+    closing = opening + (whole - part) * sizes
+    # Each pair lies wholly below the one before it, so that no chain reaches into the next.
+    drop = pairs * (closing.max(initial=0) - opening.min(initial=0) + 1)
+    ends = (firsts + sizes)[::-1][np.searchsorted(np.maximum.accumulate((closing - drop)[::-1]), opening - drop)]
+    chosen = (ends - firsts >= least) & (ends > np.maximum.accumulate(np.append(0, ends))[:-1])
+    return firsts[chosen], ends[chosen]
+
+
 def _chains(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> Iterator[tuple[int, int]]:
     """From each block on, the longest similar chain of blocks, unless it lies within one that was found before."""
     firsts, sources, sizes = np.array(list(_blocks(own, other)), np.int64).reshape(-1, 3).T

@@ -9,7 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.llm.batches import gathered, run_offsets
+from scoreloom.llm.batches import binary_column, gathered, groups, ragged_numbers, run_offsets
+from scoreloom.llm.words import mix
+from scoreloom.operators.skew import estimated_bytes
 
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -19,6 +21,10 @@ Figure = tuple[Callable[[Column | str], Column], Column | str]
 _ROWS_PER_CHUNK = 2**20
 _ROWS_PER_BATCH = 2**16
 
+# A worker holds one lot at a time. The limit per task only matters where the size of the source is unknown.
+_SOURCE_BYTES_PER_LOT = 2**20
+_MAX_LOTS_PER_TASK = 1024
+
 
 def with_group_figures(rows: DataFrame, keys: Sequence[str], row_id: str, **figures: Figure) -> DataFrame:
     """Add aggregates over each row's key, as a window would, but with every key salted over all tasks.
@@ -52,37 +58,43 @@ def collisions(source: DataFrame, row_ids: Sequence[str], emit: BatchFunction, *
     """Of the many rows that `emit` makes from `source`, keep those whose `key` occurs with more than one `owner`.
 
     Both are longs, and `columns` declares any further ones. `is_later` tells whether a smaller owner has the key.
-    It takes one shuffle. Within each million rows, only a key's smallest owner is sent to the key's task; the others
-    are known to be later and go wherever their owner leads. A hot key is thus thinned out before it is gathered.
-    `row_ids` tell the rows of `source` apart, so that a retried task sees them in the same order and routes them alike.
+    It takes one shuffle, of rows that are packed by the lot that their key falls into. Within each million rows, only a
+    key's smallest owner is sent to that lot; the others are known to be later and go wherever their owner leads. A hot
+    key is thus thinned out before it is gathered. `row_ids` tell the rows of `source` apart, so that a retried task
+    sees them in the same order and routes them alike.
     """
+    declared = ["key long", "owner long", *columns]
+    types = {own.split()[0]: np.int64 for own in declared} | {"is_shared": np.bool_, "is_later": np.bool_}
+    tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lots = min(max(estimated_bytes(source) // _SOURCE_BYTES_PER_LOT, tasks), _MAX_LOTS_PER_TASK * tasks)
 
-    def emit_marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in gathered(emit(batches), _ROWS_PER_CHUNK):
-            marked = _mark_repeats(chunk)
-            yield from (marked.slice(first, _ROWS_PER_BATCH) for first in range(0, len(marked), _ROWS_PER_BATCH))
-
-    schema = ", ".join(["key long", "owner long", *columns, "is_shared boolean", "is_later boolean"])
-    together = Window.partitionBy("key", "lane")
-    return (
-        source.sortWithinPartitions(*row_ids)
-        .mapInArrow(emit_marked, schema)
-        .withColumn("lane", F.when(F.col("is_later"), F.col("owner")))
-        .withColumns({"low": F.min("owner").over(together), "high": F.max("owner").over(together)})
-        .where("is_shared OR low < high")
-        .withColumn("is_later", F.expr("is_later OR low < owner"))
-        .drop("is_shared", "lane", "low", "high")
-    )
-
-
-def _mark_repeats(chunk: pa.RecordBatch) -> pa.RecordBatch:
-    keys = chunk["key"].to_numpy()
-    order = np.argsort(keys)
-    runs, owners = run_offsets(keys[order]), chunk["owner"].to_numpy()[order]
-    later = owners > np.repeat(np.minimum.reduceat(owners, runs[:-1]), np.diff(runs))
-    is_shared, is_later = np.empty((2, len(keys)), bool)
-    is_shared[order], is_later[order] = np.repeat(np.logical_or.reduceat(later, runs[:-1]), np.diff(runs)), later
-    return chunk.append_column("is_shared", pa.array(is_shared)).append_column("is_later", pa.array(is_later))
+            rows = _with_repeats_marked({name: chunk[name].to_numpy() for name in chunk.schema.names})
+            drawn = (mix(rows["key"] + rows["owner"] * rows["is_later"]) % lots).astype(np.min_scalar_type(lots))
+            order = np.argsort(drawn, kind="stable")
+            edges = run_offsets(drawn[order])
+            packed = {name: binary_column(rows[name].astype(own)[order], edges) for name, own in types.items()}
+            yield pa.record_batch({"lot": drawn[order[edges[:-1]]].astype(np.int64), **packed})
+
+    def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lot in groups(batches, ["lot"]):
+            rows = _with_repeats_marked({name: ragged_numbers(lot[name], own)[0] for name, own in types.items()})
+            yield pa.record_batch(rows).filter(rows["is_shared"]).drop_columns("is_shared")
+
+    schema = ", ".join(["lot long", *(f"{name} binary" for name in types)])
+    dealt = source.sortWithinPartitions(*row_ids).mapInArrow(send, schema).repartition("lot")
+    return dealt.sortWithinPartitions("lot").mapInArrow(receive, ", ".join([*declared, "is_later boolean"]))
+
+
+def _with_repeats_marked(rows: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    owners, keys = rows["owner"], pa.array(rows["key"]).dictionary_encode()
+    numbers, smallest = keys.indices.to_numpy(), np.full(len(keys.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, numbers, owners)
+    is_later = (owners > smallest[numbers]) | rows.get("is_later", False)
+    has_later = np.zeros(len(smallest), bool)
+    has_later[numbers[is_later]] = True
+    return rows | {"is_shared": has_later[numbers] | rows.get("is_shared", False), "is_later": is_later}
 
 
 def _salted(rows: DataFrame, row_id: str) -> DataFrame:

@@ -75,12 +75,17 @@ def excerpts(spans: DataFrame, texts: DataFrame) -> DataFrame:
     return listed.mapInArrow(_excerpt, f"{SPAN_SCHEMA}, text binary")
 
 
-def outside(spans: DataFrame, others: DataFrame) -> DataFrame:
-    """The spans that do not lie within any of the `others`."""
-    cells = F.expr(f"explode(sequence(first DIV {_WORDS_PER_CELL}, (end - 1) DIV {_WORDS_PER_CELL})) AS _cell")
-    outer = others.select(*(F.col(name).alias(f"_{name}") for name in SPAN), cells).hint("shuffle_merge")
-    is_near = f"doc_id = _doc_id AND version = _version AND first DIV {_WORDS_PER_CELL} = _cell"
-    return spans.join(outer, F.expr(f"{is_near} AND _first <= first AND end <= _end"), "left_anti")
+def mark_covered(spans: DataFrame, others: DataFrame) -> DataFrame:
+    """Add `is_covered`: whether each span lies within any of the `others`."""
+    cells = F.expr(f"explode(sequence(first DIV {_WORDS_PER_CELL}, (end - 1) DIV {_WORDS_PER_CELL})) AS cell")
+    doc_id, version, first, end = (F.col(f"own.{name}").outer() for name in SPAN)
+    covering = (
+        others.select(*SPAN, cells)
+        .where((F.col("doc_id") == doc_id) & (F.col("version") == version))
+        .where(F.col("cell") == F.floor(first / _WORDS_PER_CELL))
+        .where((F.col("first") <= first) & (F.col("end") >= end))
+    )
+    return spans.alias("own").withColumn("is_covered", covering.exists())
 
 
 def cut_out(text: Column, firsts: Column, ends: Column) -> Column:

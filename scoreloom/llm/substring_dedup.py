@@ -7,11 +7,12 @@ three kinds of paragraph are banded:
 - Lines of at least `min_words` words.
 - Windows of `min_words` words, under one band of one row: the smallest hash of their long shingles. Equal windows
   always collide there, and neighbouring ones mostly share it and travel together. No verbatim passage is missed.
-- Runs of words that begin or end at an anchor, which the words themselves choose. An edit can break every window of a
-  passage, but both copies still have an anchor in common, and a run from there that lies within the passage.
+- Runs of words at an anchor, which is such a smallest hash for half a window. An edit can break every window of a
+  passage, but both copies still have an anchor in common. The runs at one anchor are compared exactly in small blocks.
+  Where one block cannot take them all, as at a common line, they also go through tuned bands and components.
 
-Windows and runs link a place in a text to one in the earliest text of their group. Only the words around those two
-places are then aligned, to find where the passage ends. So the work grows with the places, not with their pairs.
+Windows and runs each link a place in a text to at most a few in earlier texts. Only the words around two linked places
+are then aligned, to find where the passage ends. So the work grows with the places, not with their pairs.
 """
 
 from __future__ import annotations
@@ -27,13 +28,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scoreloom.frames import materialize
-from scoreloom.llm.alignment import edited_stretches
-from scoreloom.llm.batches import as_matrix, list_column, offsets_of, ranges, run_offsets, slices
+from scoreloom.llm.alignment import GROUP_SIZE, closest_earlier, edited_stretches
+from scoreloom.llm.batches import (
+    SLICE_BYTES,
+    as_matrix,
+    list_column,
+    matrix_column,
+    offsets_of,
+    ranges,
+    rows_of,
+    run_offsets,
+    slices,
+    whole_groups,
+)
 from scoreloom.llm.corpus import join_findings, unwrap_rows, versioned_texts, wrap_rows
 from scoreloom.llm.grouping import collisions, salted_lookup, with_group_figures
 from scoreloom.llm.linking import BLOCK_SHINGLES, cluster_sets, shared_buckets
 from scoreloom.llm.scratch import Scratch
-from scoreloom.llm.spans import DOCUMENT, SPAN, SPAN_SCHEMA, Spans, by_document, cut_out, excerpts, outside, with_texts
+from scoreloom.llm.spans import (
+    DOCUMENT,
+    SPAN,
+    SPAN_SCHEMA,
+    Spans,
+    by_document,
+    cut_out,
+    excerpts,
+    mark_covered,
+    with_texts,
+)
 from scoreloom.llm.words import Words, mix, sketch_sets
 
 # Gives the paragraphs of a batch, and the anchor of each. Only paragraphs with the same anchor can be linked.
@@ -48,6 +70,9 @@ _HASHES_PER_RUN = 64
 _WINDOW_SHARE = 0.4
 _ANCHOR_SHARE = 0.65
 
+# Blocks that are dealt by a hash are planned this full, so that few overflow and have to be parted.
+_BLOCK_FILL = 0.75
+
 # Long texts are aligned in overlapping tiles of about this many words.
 _TILE_WORDS = 4096
 
@@ -70,8 +95,8 @@ class PassageDedup:
     These are lines whose shingles are connected to that document's by a similarity of `threshold`, and all verbatim
     runs of words, whatever their case and white space. So are runs of words, across or within lines, that begin and end
     with a shingle of that document and have a similarity of `threshold` to a run of its words. Each link between
-    paragraphs is found with a probability of at least `recall`. An edited passage is compared with the earliest
-    document of each of its runs, so it can stay if all of those have too little of it. Shorter repeats and repeats
+    paragraphs is found with a probability of at least `recall`. An edited passage is aligned with the closest few
+    documents at each of its anchors, so it can stay if all of those have too little of it. Shorter repeats and repeats
     within one document stay.
 
     Null and empty texts stay as they are. Rows that share an id count as one document, and so do all rows without an
@@ -181,27 +206,55 @@ class PassageDedup:
         return links, compared.where("is_copy").select(*SPAN).union(repeats)
 
     def _link_runs(self, scratch: Scratch, texts: DataFrame, verbatim: DataFrame) -> DataFrame:
-        """Link the runs at all anchors that a later document shares other than in a `verbatim` passage."""
+        """Link the runs at all anchors that a later document has other than well within a `verbatim` passage."""
         with Scratch(texts.sparkSession) as inner:
-            find = partial(_find_anchors, self.seed_words, self.anchor_words)
-            shared = inner.keep(collisions(texts, DOCUMENT, find, *_PLACE_COLUMNS).withColumnRenamed("owner", "doc_id"))
-            unsettled = outside(shared.where("is_later"), verbatim).select("key").distinct()
-            both_ways = (
-                f"inline(array(struct(first, first + {self.run_words} AS end, key AS anchor), "
-                f"struct(end - {self.run_words} AS first, end, ~key AS anchor)))"
-            )
-            runs = salted_lookup(shared, unsettled, ["key"], "inner", "doc_id").selectExpr(*DOCUMENT, both_ways)
-            holders = scratch.keep(with_texts(runs.where("first >= 0"), texts))
-        return self._link(scratch, holders, _listed_paragraphs, self.run_threshold, _HASHES_PER_RUN)
+            shared = collisions(texts, DOCUMENT, partial(_find_anchors, self), *_PLACE_COLUMNS, "place long")
+            shared = mark_covered(shared.withColumnRenamed("owner", "doc_id"), verbatim)
+            seeks = F.expr("is_later AND NOT is_covered AS seeks")
+            marked = inner.keep(shared.select(*DOCUMENT, "place", "key", "is_later", seeks))
+            counted = with_group_figures(marked, ["key"], "doc_id", members=(F.sum, F.lit(1)), sought=(F.max, "seeks"))
+            is_crowded = F.col("members") > GROUP_SIZE
+            holders, crowded = scratch.keep_counted(counted.where("sought"), is_crowded)
+
+        links = scratch.keep(self._link_blocks(texts, holders))
+        if not crowded:
+            return links
+        back = self.anchor_words - self.run_words
+        runs = (
+            holders.where(is_crowded & F.expr("seeks OR NOT is_later"))
+            .selectExpr(*DOCUMENT, f"stack(2, place, key, place + {back}, ~key) AS (first, anchor)")
+            .where("first >= 0")
+            .withColumn("end", F.col("first") + self.run_words)
+        )
+        listed = scratch.keep(with_texts(runs, texts))
+        return links.unionByName(self._link(scratch, listed, _listed_paragraphs, self.run_threshold, _HASHES_PER_RUN))
+
+    def _link_blocks(self, texts: DataFrame, holders: DataFrame) -> DataFrame:
+        """Compare all that a shortest passage through an anchor can reach, within each block of its holders."""
+        reach = max(self.min_words - self.anchor_words, self.shingle_words)
+        blocks = f"if(members <= {GROUP_SIZE}, 1, ceil(members / {_BLOCK_FILL * GROUP_SIZE}))"
+        contexts = holders.selectExpr(
+            *DOCUMENT,
+            f"place - {reach} AS first",
+            f"place + {self.anchor_words + reach} AS end",
+            f"xxhash64(key, pmod(xxhash64(doc_id, place, key), {blocks})) AS block",
+            "seeks",
+        )
+        describe = partial(_describe_contexts, self.shingle_words, self.anchor_words + 2 * reach)
+        schema = f"{SPAN_SCHEMA}, block long, seeks boolean, shingles binary"
+        dealt = with_texts(contexts, texts).mapInArrow(describe, schema).repartition("block")
+        compare = partial(_compare_contexts, math.ceil(self.threshold * self.min_shingles))
+        schema = f"{SPAN_SCHEMA}, source struct<{SPAN_SCHEMA}>"
+        return dealt.sortWithinPartitions("block", *SPAN).mapInArrow(compare, schema)
 
     def _grow(self, scratch: Scratch, texts: DataFrame, links: DataFrame) -> DataFrame:
-        """The edited passages that reach out from the linked places."""
+        """The edited passages around the linked places. A source has more room, as it may have their parts swapped."""
         tiles = [F.expr(f"{side}.first DIV {_TILE_WORDS}") for side in ("own", "source")]
         pairs = scratch.keep(
             links.where("source.version != version")
             .select(F.struct(*SPAN).alias("own"), "source")
             .groupBy(*(f"{side}.{name}" for side in ("own", "source") for name in DOCUMENT), *tiles)
-            .agg(self._surroundings("own"), self._surroundings("source"))
+            .agg(self._surroundings("own", 1), self._surroundings("source", 2))
             .select("own", "source")
         )
         words = scratch.keep(excerpts(pairs.select("own.*").union(pairs.select("source.*")), texts))
@@ -209,10 +262,10 @@ class PassageDedup:
         both = salted_lookup(pairs, theirs, ["source"], "inner", "own").select("own.*", "source_text")
         return both.join(words.hint("shuffle_merge"), list(SPAN)).mapInArrow(partial(_align, self), SPAN_SCHEMA)
 
-    def _surroundings(self, side: str) -> Column:
+    def _surroundings(self, side: str, scale: int) -> Column:
         """Aggregate spans to one with a margin. Its ends are rounded, so that a much copied text gives few excerpts."""
         first, end = F.min(f"{side}.first"), F.max(f"{side}.end")
-        margin = self.min_words + (end - first) / 2
+        margin = scale * (self.min_words + (end - first) / 2)
         unit = F.ceil(F.pow(2, F.floor(F.log2(margin)) - 1))
         first, end = F.greatest(F.floor((first - margin) / unit), F.lit(0)), F.ceil((end + margin) / unit)
         document = [F.col(f"{side}.{name}").alias(name) for name in DOCUMENT]
@@ -291,11 +344,39 @@ def _band_windows(size: int, shingle_words: int, batches: Iterable[pa.RecordBatc
         yield _keyed(rows, words, keys, spans).append_column("words", pa.array(spelled))
 
 
-def _find_anchors(size: int, anchor_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_anchors(rule: PassageDedup, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The `place` of each anchor, and the window around it."""
+    margin = max(rule.min_words - rule.anchor_words, 0) // 2
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
-        spans, keys, places = _smallest_shingles(words, size, anchor_words)
-        yield _keyed(rows, words, keys, Spans(spans.owners, places, places + anchor_words))
+        (owners, _, _), keys, places = _smallest_shingles(words, rule.seed_words, rule.anchor_words)
+        starts, ends = words.offsets[owners], words.offsets[owners + 1]
+        around = np.maximum(places - margin, starts), np.minimum(places + rule.anchor_words + margin, ends)
+        yield _keyed(rows, words, keys, Spans(owners, *around)).append_column("place", pa.array(places - starts))
+
+
+def _describe_contexts(shingle_words: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shingles of each listed span of `size` words in order, with 0 where it reaches beyond its text."""
+    for rows in slices(batches, "text", SLICE_BYTES // 4):
+        words = Words(rows["text"])
+        spans, (shingles, offsets) = Spans.listed(rows, words), _shingles_in_order(words, shingle_words)
+        starts, ends = words.offsets[spans.owners], words.offsets[spans.owners + 1]
+        places = (spans.firsts - starts)[:, None] + np.arange(size - shingle_words + 1)
+        narrow = np.append(shingles | 1, 0).astype(np.uint32).take(places + offsets[spans.owners, None], mode="clip")
+        narrow *= (places >= 0) & (places < np.diff(offsets)[spans.owners, None])
+        within = Spans(spans.owners, np.maximum(spans.firsts, starts), np.minimum(spans.ends, ends))
+        carried = {name: rows[name].flatten() for name in ("block", "seeks")}
+        yield pa.record_batch(within.columns(rows, words) | carried | {"shingles": matrix_column(narrow)})
+
+
+def _compare_contexts(least: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(slices(batches, "shingles"), "block"):
+        blocks, places = rows["block"].to_numpy(), rows.select(SPAN)
+        parts = ranges(0, np.diff(run_offsets(blocks))) // GROUP_SIZE
+        groups, documents = run_offsets(blocks, parts), run_offsets(blocks, parts, rows["doc_id"].to_numpy())
+        earlier = (documents[rows_of(documents)] - groups[rows_of(groups)]) * np.array(rows["seeks"])
+        own, other = closest_earlier(as_matrix(rows["shingles"], np.uint32), groups, earlier, least)
+        yield places.take(own).append_column("source", places.take(other).to_struct_array())
 
 
 def _hash_windows(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -312,8 +393,7 @@ def _hash_windows(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         yield _keyed(rows, words, keys[heads], Spans(owners[heads], windows[heads], windows[tails] + size))
 
 
-def _shingles_in_order(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
-    words = Words(texts)
+def _shingles_in_order(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
     places = ranges(words.offsets[:-1], counts)
     return words.span_hashes(places, places + size).view(np.int64), offsets_of(counts)
@@ -321,7 +401,7 @@ def _shingles_in_order(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarr
 
 def _align(rule: PassageDedup, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(slices(batches, "text"), "source_text"):
-        own, other = (_shingles_in_order(rows[name], rule.shingle_words) for name in ("text", "source_text"))
+        own, other = (_shingles_in_order(Words(rows[name]), rule.shingle_words) for name in ("text", "source_text"))
         pairs, firsts, ends = edited_stretches(own, other, rule.min_shingles, rule.threshold)
         starts = rows["first"].to_numpy()[pairs]
         documents = [rows[name].take(pairs) for name in DOCUMENT]

@@ -4,7 +4,13 @@ import itertools
 import random
 import textwrap
 
+import numpy as np
+import pyarrow.parquet as pq
+
+from scoreloom.llm.alignment import edited_stretches, similar_stretches
+from scoreloom.llm.batches import offsets_of
 from scoreloom.llm.queries import remove_repeated_passages
+from scoreloom.llm.scratch import Scratch
 from scoreloom.llm.substring_dedup import PassageDedup
 from tests.llm.samples import (
     CLASHING,
@@ -149,3 +155,47 @@ def test_bands_are_tuned_to_the_recall():
         bands, rows = PassageDedup(threshold=threshold, recall=recall).banding
         assert 1 - (1 - threshold**rows) ** bands >= recall
         assert rows > 1 and bands * rows <= 128
+
+
+def test_counting_in_plain_pairs_gives_what_aligning_them_gives():
+    chance, pairs = np.random.default_rng(0), []
+    for _ in range(300):
+        text = chance.integers(2**62, size=chance.integers(300))
+        parts = np.split(text, np.sort(chance.integers(len(text) + 1, size=chance.integers(6))))
+        parts = [np.append(own[chance.integers(9) :], chance.integers(2**62, size=chance.integers(9))) for own in parts]
+        pairs.append((np.concatenate(parts[:: chance.choice([1, 1, -1])] + parts[: chance.integers(2)]), text))
+    own, other = ((np.concatenate(side), offsets_of(np.array(list(map(len, side))))) for side in zip(*pairs))
+    expected = [(number, *found) for number, pair in enumerate(pairs) for found in similar_stretches(*pair, 46, 0.8)]
+    assert sorted(zip(*edited_stretches(own, other, 46, 0.8).tolist())) == sorted(expected)
+
+
+def test_work_at_a_common_line_grows_with_the_documents_and_an_edited_passage_there_goes(spark, monkeypatch):
+    common, tail, written = prose(0, 35), prose(1, 18), []
+
+    def keep(scratch, frame, keep=Scratch.keep):
+        kept = keep(scratch, frame)
+        written.append(sum(pq.read_metadata(path).num_rows for path in kept.inputFiles()))
+        return kept
+
+    def rows_written(count: int) -> int:
+        runs = [prose(seed, 35) for seed in range(10, 10 + count)]
+        middles = [*runs, *runs, *(f"{common} {run}" for run in runs), f"{common} one {tail}", f"{common} other {tail}"]
+        rows = [(n, f"{prose(10**4 + n, 20)} {middle} {prose(10**5 + n, 20)}") for n, middle in enumerate(middles)]
+        written.clear()
+        cut = PassageDedup().report(corpus(spark, rows)).where("n_removed_words > 0").collect()
+        assert [(row.doc_id, row.n_removed_words) for row in cut] == [(len(rows) - 1, 54)]
+        return sum(written)
+
+    monkeypatch.setattr(Scratch, "keep", keep)
+    assert rows_written(400) < 4.4 * rows_written(100)
+
+
+def test_a_large_group_of_near_copies_and_two_long_ones_are_cut_with_high_recall(spark):
+    text, long = prose(1, 130), prose(2, 30_000)
+    rows = [(seed, textwrap.fill(edited(text, 1 + seed % 6, seed), break_long_words=False)) for seed in range(160)]
+    report = PassageDedup().report(corpus(spark, [*rows, (1000, long), (1001, textwrap.fill(edited(long, 300, 0)))]))
+    found = {row.doc_id: row.n_removed_words for row in report.collect()}
+    expected = {doc_id: 130 - len(words) for doc_id, words in remaining_words(rows).items()}
+    assert (found.pop(1000), found.pop(1001)) == (0, 30_000)
+    assert all(found[doc_id] <= count for doc_id, count in expected.items())
+    assert sum(found.values()) >= 0.97 * sum(expected.values())
