@@ -93,7 +93,7 @@ def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Seq
     if not sides:
         return no_keys, no_keys
     threshold = hot_key_rows(sides[0].sparkSession)
-    if len(sides) == 1 and estimated_bytes(sides[0]) < threshold * _BYTES_PER_KEY:
+    if len(sides) == 1 and _estimated_bytes(sides[0]) < threshold * _BYTES_PER_KEY:
         return no_keys, no_keys
     share = min(1.0, _ROWS_PER_ESTIMATE / threshold)
 
@@ -115,8 +115,13 @@ def find_hot_sides(left: DataFrame | None, right: DataFrame | None, columns: Seq
     return on_left, HotKeys(no_keys.columns, frozenset(row.label for row in largest)) - on_left
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """What Spark expects the size of a table to be, from its files; very large if it has no idea."""
+def scanned_bytes(frame: DataFrame) -> int:
+    """The size of the files and other sources that a table is computed from; very large if Spark has no idea."""
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
+
+
+def _estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

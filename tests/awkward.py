@@ -223,7 +223,9 @@ def _store_rows(draw: random.Random, steps: list[dict], runs: list[dict]) -> dic
     archived = [record(run) for run in runs for _ in range(draw.randrange(4))] + live[::9]
     return {
         "flow_steps": [
-            tuple({**step, "params": None}.values()) if step["step_class"] == "Score" else tuple(step.values())
+            tuple({**step, "params": None}.values())
+            if step["step_class"] == "Score" and step["flow_name"] != "ward_risk"
+            else tuple(step.values())
             for step in steps
         ],
         "step_runs": [
