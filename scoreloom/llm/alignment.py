@@ -19,6 +19,7 @@ Ragged = tuple[np.ndarray, np.ndarray]
 
 GROUP_SIZE = 64
 
+_BLOCKS_PER_STEP = 64
 _ROUNDING = 1e-9
 
 
@@ -50,8 +51,8 @@ def closest_earlier(shingles: np.ndarray, groups: np.ndarray, earlier: np.ndarra
 def edited_stretches(own: Ragged, other: Ragged, least: int, threshold: float) -> np.ndarray:
     """The pair, first and end of the `similar_stretches` of many pairs of texts, as three rows.
 
-    In most pairs no shingle repeats and the shared ones keep their order. Counting is then enough, and all such pairs
-    are done at once. Only the others are aligned one by one.
+    In most pairs the shared shingles keep their order, and none among them repeats. Counting is then enough, and all
+    such pairs are done at once. Only the others are aligned one by one.
     """
     (shingles, offsets), (theirs, their_offsets) = own, other
     pairs, their_pairs = rows_of(offsets), rows_of(their_offsets)
@@ -65,8 +66,9 @@ def edited_stretches(own: Ragged, other: Ragged, least: int, threshold: float) -
     firsts, sizes = known[edges[:-1]], np.diff(edges)
     sources, is_tangled = places[numbers[firsts]], np.zeros(len(offsets), bool)
     is_tangled[pairs[firsts[1:][np.diff(sources) < 0]]] = True
-    for owners, side in ((pairs, numbers), (their_pairs, their_numbers)):
-        is_tangled[owners[np.bincount(side)[side] > 1]] = True
+    counts = [np.bincount(side, minlength=len(places)) for side in (numbers, their_numbers)]
+    for owners, side, here, there in ((pairs, numbers, *counts), (their_pairs, their_numbers, *counts[::-1])):
+        is_tangled[_owners_between(owners, np.flatnonzero(here[side] > 1), np.flatnonzero(there[side]))] = True
 
     plain = ~is_tangled[pairs[firsts]]
     found = [_plain_chains(pairs[firsts[plain]], firsts[plain], sources[plain], sizes[plain], least, threshold)]
@@ -81,24 +83,36 @@ def edited_stretches(own: Ragged, other: Ragged, least: int, threshold: float) -
 
 def similar_stretches(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> Iterator[tuple[int, int]]:
     """Stretches of `least` or more `own` shingles whose exact Jaccard similarity to one of `other` is `threshold`."""
-    if whole := _all_that_is_shared(own, other, least, threshold):
+    numbers = pa.array(np.append(own, other)).dictionary_encode().indices.to_numpy()
+    own, other = np.split(numbers, [len(own)])
+    ours, theirs = (np.bincount(side, minlength=len(numbers)) for side in (own, other))
+    if whole := _all_that_is_shared(own, other, ours * theirs > 0, least, threshold):
         yield whole
         return
     yield from _chains(own, other, least, threshold)
     # Which of two equal places is meant may only show in what follows.
-    if not np.diff(np.sort(other)).all():
+    if ours[theirs > 1].any():
         for first, end in _chains(own[::-1], other[::-1], least, threshold):
             yield len(own) - end, len(own) - first
 
 
-def _all_that_is_shared(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> tuple[int, int] | None:
+def _owners_between(owners: np.ndarray, places: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """The owners of those places that lie neither before the first nor after the last of their owner's marks."""
+    marked = np.concatenate([[-1], owners[marks], [-1]])
+    before, after = marked[np.searchsorted(marks, places, "right")], marked[np.searchsorted(marks, places) + 1]
+    return before[(before == owners[places]) & (before == after)]
+
+
+def _all_that_is_shared(
+    own: np.ndarray, other: np.ndarray, is_shared: np.ndarray, least: int, threshold: float
+) -> tuple[int, int] | None:
     """The stretch from the first shared shingle to the last, if it is similar, as it is in a near copy."""
-    ours, theirs = np.flatnonzero(np.isin(own, other)), np.flatnonzero(np.isin(other, own))
+    ours, theirs = np.flatnonzero(is_shared[own]), np.flatnonzero(is_shared[other])
     if not len(ours):
         return None
     first, end = int(ours[0]), int(ours[-1]) + 1
-    united = len(np.union1d(own[first:end], other[theirs[0] : theirs[-1] + 1]))
-    is_similar = end - first >= least and len(np.unique(own[ours])) >= threshold * united - _ROUNDING
+    united = np.count_nonzero(np.bincount(np.append(own[first:end], other[theirs[0] : theirs[-1] + 1])))
+    is_similar = end - first >= least and is_shared.sum() >= threshold * united - _ROUNDING
     return (first, end) if is_similar else None
 
 
@@ -118,23 +132,34 @@ def _plain_chains(
 
 def _chains(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> Iterator[tuple[int, int]]:
     """From each block on, the longest similar chain of blocks, unless it lies within one that was found before."""
-    firsts, sources, sizes = np.array(list(_blocks(own, other)), np.int64).reshape(-1, 3).T
-    distinct, numbers = np.unique(np.append(own, other), return_inverse=True)
-    (own, other), covered = np.split(numbers, [len(own)]), 0
-    for block, first in enumerate(firsts.tolist()):
-        ends, matched = firsts[block:] + sizes[block:], np.cumsum(sizes[block:])
-        lows, highs = np.minimum.accumulate(sources[block:]), np.maximum.accumulate(sources[block:] + sizes[block:])
-        is_close = matched >= threshold * (ends - first + highs - lows - matched) - _ROUNDING
-        if len(lasts := np.flatnonzero(is_close & (ends - first >= least) & (ends > covered))):
-            ours = _entries(own, np.full_like(lasts, first), ends[lasts], len(distinct))
-            theirs = _entries(other, lows[lasts], highs[lasts], len(distinct))
+    distinct, covered = len(own) + len(other), 0
+    for first, ends, lows, highs in _close_chains(own, other, least, threshold):
+        if ends[-1] <= covered:
+            continue
+        ours, theirs = set(own[first : ends[-1]].tolist()), set(other[lows[-1] : highs[-1]].tolist())
+        if len(ours & theirs) < threshold * len(ours | theirs) - _ROUNDING:
+            ours = _entries(own, np.full_like(ends, first), ends, distinct)
+            theirs = _entries(other, lows, highs, distinct)
             entries = np.maximum(ours, theirs), np.minimum(ours, theirs)
-            shared, united = (np.bincount(entry, minlength=len(lasts))[: len(lasts)].cumsum() for entry in entries)
-            if len(similar := lasts[shared >= threshold * united - _ROUNDING]):
-                covered = int(ends[similar[-1]])
-                yield first, covered
-        if covered == ends[-1]:
-            return
+            shared, united = (np.bincount(entry, minlength=len(ends))[: len(ends)].cumsum() for entry in entries)
+            ends = ends[(shared >= threshold * united - _ROUNDING) & (ends > covered)]
+        if len(ends):
+            covered = int(ends[-1])
+            yield first, covered
+
+
+def _close_chains(own: np.ndarray, other: np.ndarray, least: int, threshold: float) -> Iterator[tuple]:
+    """Where chains that would be similar without repeats begin, and their ends and their ranges in `other`."""
+    firsts, sources, sizes = np.array(list(_blocks(own, other)), np.int64).reshape(-1, 3).T
+    ends, before = firsts + sizes, offsets_of(sizes)
+    for start in range(0, len(firsts), _BLOCKS_PER_STEP):
+        openings = np.arange(len(firsts))[start : start + _BLOCKS_PER_STEP, None]
+        lengths, matched = ends - firsts[openings], before[1:] - before[openings]
+        lows = np.minimum.accumulate(np.where(lengths > 0, sources, len(other)), axis=1)
+        highs = np.maximum.accumulate(np.where(lengths > 0, sources + sizes, 0), axis=1)
+        is_close = (matched >= threshold * (lengths + highs - lows - matched) - _ROUNDING) & (lengths >= least)
+        for row in np.flatnonzero(is_close.any(axis=1)).tolist():
+            yield int(firsts[start + row]), *(values[is_close[row]] for values in (ends, lows[row], highs[row]))
 
 
 def _entries(shingles: np.ndarray, lows: np.ndarray, highs: np.ndarray, distinct: int) -> np.ndarray:
@@ -157,7 +182,8 @@ def _blocks(own: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int, int]
     while (index := shared.searchsorted(end)) < len(shared):
         first = int(shared[index])
         places, size = order[lows[first] : highs[first]], 0
-        places = places[np.lexsort([places, np.abs(places - first - shift)])]
+        if len(places) > 1:
+            places = places[np.lexsort([places, np.abs(places - first - shift)])]
         while len(places):
             place, places = int(places[0]), places[1:]
             room = min(len(own) - first, len(other) - place)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.llm.batches import binary_column, gathered, groups, ragged_numbers, run_offsets
 from scoreloom.llm.words import mix
-from scoreloom.operators.skew import estimated_bytes
+from scoreloom.operators.skew import scanned_bytes
 
 BatchFunction = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -22,7 +22,7 @@ _ROWS_PER_CHUNK = 2**20
 _ROWS_PER_BATCH = 2**16
 
 # A worker holds one lot at a time. The limit per task only matters where the size of the source is unknown.
-_SOURCE_BYTES_PER_LOT = 2**20
+_SOURCE_BYTES_PER_LOT = 2**22
 _MAX_LOTS_PER_TASK = 1024
 
 
@@ -66,7 +66,7 @@ def collisions(source: DataFrame, row_ids: Sequence[str], emit: BatchFunction, *
     declared = ["key long", "owner long", *columns]
     types = {own.split()[0]: np.int64 for own in declared} | {"is_shared": np.bool_, "is_later": np.bool_}
     tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lots = min(max(estimated_bytes(source) // _SOURCE_BYTES_PER_LOT, tasks), _MAX_LOTS_PER_TASK * tasks)
+    lots = min(max(scanned_bytes(source) // _SOURCE_BYTES_PER_LOT, tasks), _MAX_LOTS_PER_TASK * tasks)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in gathered(emit(batches), _ROWS_PER_CHUNK):

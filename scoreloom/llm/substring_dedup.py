@@ -128,7 +128,7 @@ class PassageDedup:
         """The length of a verbatim run that similar passages share, be they parted by one edit or by more."""
         shared_per_edit = 2 * (self.shingle_words - 1) * self.threshold / (1 - self.threshold)
         shingles = min(self.threshold * self.min_shingles / 2, 2 * shared_per_edit / 3)
-        return max(math.ceil(shingles), 1) + self.shingle_words - 1
+        return min(max(math.ceil(shingles), 1) + self.shingle_words - 1, self.min_words)
 
     @property
     def anchor_words(self) -> int:
@@ -157,8 +157,13 @@ class PassageDedup:
         texts = versioned_texts(docs, id_column, text_column).withColumn("doc_id", F.nvl("doc_id", F.lit(_LAST_ID)))
         with Scratch(texts.sparkSession) as scratch:
             lines = self._link(scratch, texts, partial(_long_lines, self.min_words), self.threshold, _HASHES_PER_LINE)
-            windows, verbatim = self._link_windows(scratch, texts)
-            edited = self._grow(scratch, texts, windows.unionByName(self._link_runs(scratch, texts, verbatim)))
+            anchors = collisions(texts, DOCUMENT, partial(_find_anchors, self), *_PLACE_COLUMNS, "place long")
+            anchors = scratch.keep(anchors.withColumnRenamed("owner", "doc_id"))
+            # Equal windows have equal anchors, so a text that shares none has nothing more to do with any other.
+            sharing = scratch.keep(join_findings(texts, anchors.select(*DOCUMENT).distinct(), "left_semi"))
+            windows, verbatim = self._link_windows(scratch, sharing)
+            runs = self._link_runs(scratch, sharing, mark_covered(anchors, verbatim))
+            edited = self._grow(scratch, sharing, windows.unionByName(runs))
             cuts = materialize(by_document(lines.select(*SPAN).union(verbatim).union(edited)))
         cuts = cuts.withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST_ID)))
         return (
@@ -205,16 +210,13 @@ class PassageDedup:
         links = compared.where("source.doc_id < doc_id").drop("is_copy")
         return links, compared.where("is_copy").select(*SPAN).union(repeats)
 
-    def _link_runs(self, scratch: Scratch, texts: DataFrame, verbatim: DataFrame) -> DataFrame:
-        """Link the runs at all anchors that a later document has other than well within a `verbatim` passage."""
-        with Scratch(texts.sparkSession) as inner:
-            shared = collisions(texts, DOCUMENT, partial(_find_anchors, self), *_PLACE_COLUMNS, "place long")
-            shared = mark_covered(shared.withColumnRenamed("owner", "doc_id"), verbatim)
-            seeks = F.expr("is_later AND NOT is_covered AS seeks")
-            marked = inner.keep(shared.select(*DOCUMENT, "place", "key", "is_later", seeks))
-            counted = with_group_figures(marked, ["key"], "doc_id", members=(F.sum, F.lit(1)), sought=(F.max, "seeks"))
-            is_crowded = F.col("members") > GROUP_SIZE
-            holders, crowded = scratch.keep_counted(counted.where("sought"), is_crowded)
+    def _link_runs(self, scratch: Scratch, texts: DataFrame, anchors: DataFrame) -> DataFrame:
+        """Link the runs at all shared anchors that a later document has other than well within a verbatim passage."""
+        seeks, is_crowded = F.expr("is_later AND NOT is_covered AS seeks"), F.col("members") > GROUP_SIZE
+        marked = scratch.keep(anchors.select(*DOCUMENT, "place", "key", "is_later", seeks))
+        counted = with_group_figures(marked, ["key"], "doc_id", members=(F.sum, F.lit(1)), sought=(F.max, "seeks"))
+        holders, crowded = scratch.keep_counted(counted.where("sought"), is_crowded)
+        scratch.release(marked)
 
         links = scratch.keep(self._link_blocks(texts, holders))
         if not crowded:
