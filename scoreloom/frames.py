@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from scoreloom.session import new_scratch_folder
+from scoreloom.session import new_scratch_folder, shared_folder
 
 T = TypeVar("T")
 
@@ -37,6 +37,14 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but every partition stays a task of its own, however well its rows would compress."""
+    folder, context = shared_folder(frame.sparkSession), frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return frame.checkpoint()
+
+
 def materialize_with_figures(frame: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
     """Materialize `frame` and compute some aggregates of it in the same pass."""
     observation = Observation()

@@ -26,11 +26,15 @@ def nest(records: DataFrame, field_name: str | None = None, hot: HotKeys | None
     hot = find_hot_keys(records, ["common_id"]) if hot is None else hot
     if not hot:
         return _named(_collect(records, ["common_id"]), field_name).withColumn("seq", key_order())
-    joined_up = _collect(nest_in_ranges(records.where(hot.holds_row)), ["common_id"])
-    lists = _collect(records.where(~hot.holds_row), ["common_id"]).union(
-        joined_up.select("common_id", F.flatten("data"), F.flatten("meta"))
-    )
-    return _named(lists, field_name).withColumn("seq", key_order())
+    parts = nest_in_ranges(records.where(hot.holds_row), field_name)
+    return nest_with_parts(records.where(~hot.holds_row), parts, field_name)
+
+
+def nest_with_parts(records: DataFrame, parts: DataFrame, field_name: str | None = None) -> DataFrame:
+    """Nest records that have no hot key, and join up the `parts` that `nest_in_ranges` has made of the others."""
+    bare = parts if field_name is None else parts.withColumn("data", F.col("data").getField(field_name))
+    joined_up = _collect(bare, ["common_id"]).select("common_id", F.flatten("data"), F.flatten("meta"))
+    return _named(_collect(records, ["common_id"]).union(joined_up), field_name).withColumn("seq", key_order())
 
 
 def nest_in_ranges(records: DataFrame, field_name: str | None = None) -> DataFrame:
