@@ -12,7 +12,7 @@ import json
 import re
 import zlib
 from collections.abc import Callable, Mapping
-from typing import Any
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
@@ -48,10 +48,24 @@ STRICT_READER = {
 NUMBER_MARK = "\x01\x16\x02\x17\x03\x18"
 _WRITTEN_MARK = json.dumps(NUMBER_MARK).strip('"')
 
-_MAY_BE_WIDE = r"[0-9.]{19}|[eE][-+]?[0-9]{3}"
+# Every text is searched for these. They begin with a digit, so that one test rules out most places.
+_MAY_BE_WIDE = r"[0-9](?:[0-9.]{18}|[eE][-+]?[0-9]{3})"
+_MAY_HAVE_EXPONENT = r"[0-9][eE][-+0-9]"
+
 _UP_TO_WIDE = rf'\G((?:[^"0-9-]++|{STRING}|(?!{WIDE_NUMBER})[-0-9][-+.eE0-9]*+)*+)({NUMBER})(?=\s*+[],}}])'
 
 
+class Draft(NamedTuple):
+    """Compact JSON as Spark writes it, and the text, nearly always null, that Python has to write in its place."""
+
+    value: Column
+    unusual: Column
+
+    def finished(self) -> Column:
+        """The final text. A caller that sends its rows to Python anyway applies `compact_all` there instead."""
+        return F.coalesce(F.arrow_udf(compact_all, "string")(self.unusual), self.value)
+
+
 def literal(value: Any, schema: str) -> Column:
     """A constant list or map as one expression, however many entries it has."""
     return F.from_json(F.lit(json.dumps(value)), schema)
@@ -101,18 +115,26 @@ def reread(text: Column) -> Column:
 
 
 def compact(text: Column) -> Column:
-    """JSON text in compact form, whatever its size; null if it is not exactly one well-formed value.
+    """JSON text in compact form, whatever its size; null if it is not exactly one well-formed value."""
+    return draft_of(text).finished()
 
-    Python workers get only the texts that Spark refuses, or whose keys or exponents it might write otherwise.
-    """
-    has_exponent = text.rlike(r"(?:^|[\[:,])\s*+-?[0-9.]++[eE]")
-    is_unusual = _is_refused(text) | has_exponent | _may_sort_otherwise(text)
-    return F.coalesce(_in_python(text, is_unusual), write(_held(text)))
 
+def draft_of(text: Column) -> Draft:
+    """Leave to Python only the texts that Spark refuses, or whose keys or exponents it might write otherwise."""
+    has_exponent = text.rlike(_MAY_HAVE_EXPONENT) & text.rlike(r"(?:^|[\[:,])\s*+-?[0-9.]++[eE]")
+    return Draft(write(_held(text)), F.when(_is_refused(text) | has_exponent | _may_sort_otherwise(text), text))
 
-def in_key_order(text: Column) -> Column:
+
+def in_key_order(text: Column) -> Draft:
     """What `write` gave, with the keys sorted by code point rather than by UTF-16 unit, in the rare case it matters."""
-    return F.coalesce(_in_python(text, _may_sort_otherwise(text)), text)
+    return Draft(text, F.when(_may_sort_otherwise(text), text))
+
+
+def compact_all(texts: pa.Array) -> pa.Array:
+    """Like `compact`, in a Python worker."""
+    if texts.null_count == len(texts):
+        return pa.nulls(len(texts), pa.string())
+    return pa.array([own and exact_json.compact(own) for own in texts.to_pylist()], pa.string())
 
 
 def write(value: Column) -> Column:
@@ -229,12 +251,5 @@ def _may_sort_otherwise(text: Column) -> Column:
     return has_other_than_ascii & text.rlike(beyond) & text.rlike(last)
 
 
-def _in_python(text: Column, condition: Column) -> Column:
-    def compact_all(texts: pa.Array) -> pa.Array:
-        return pa.array([own and exact_json.compact(own) for own in texts.to_pylist()], pa.string())
-
-    return F.arrow_udf(compact_all, "string")(F.when(condition, text))
-
-
 def _parse_in_python(text: str | None) -> VariantVal | None:
     return None if text is None else VariantVal.parseJson(text)

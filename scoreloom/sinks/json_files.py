@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -61,7 +61,7 @@ def write_file(
     `single_file` it is no folder but one ordered array, in ASCII, whose bytes depend on nothing but the records.
     """
     check_file_type(file_type)
-    texts = _payload_texts(records, fields, ordered or single_file)
+    texts = _payload_texts(records, fields, ordered or single_file, finished=False)
     if single_file:
         _write_one_array(texts, path, file_bytes)
         return
@@ -74,7 +74,8 @@ def write_file(
             yield b"[]"
 
     # The null row, which is not written, makes sure of a task that can write the empty array.
-    contents = _file_contents(texts.union(records.sparkSession.sql("SELECT string(NULL)")), arrays)
+    null_row = records.sparkSession.sql("SELECT string(NULL) AS value")
+    contents = _file_contents(texts.unionByName(null_row, allowMissingColumns=True), arrays)
     replacing(contents, path).option("maxRecordsPerFile", 1).text(path)
 
 
@@ -148,16 +149,23 @@ def _read_pieces(spark: SparkSession, path: str) -> DataFrame:
     return pieces.selectExpr(*FILE_SPLIT, f"substring({closed}, 2) AS elements")
 
 
-def _payload_texts(records: DataFrame, fields: Sequence[str] | None, ordered: bool) -> DataFrame:
+def _payload_texts(records: DataFrame, fields: Sequence[str] | None, ordered: bool, finished: bool = True) -> DataFrame:
+    """Each payload's compact `value`. Unless that is `finished`, `_file_contents` may have `unusual` ones to write."""
     records = records.orderBy("seq") if ordered else records
     payload = Payload.of(records) if fields is None else Payload.of(records).only(fields)
+
+    def value(text: Column) -> Column:
+        return F.coalesce(text, F.lit("null")).alias("value")
+
     if payload.stored_text is not None:
-        text = variants.compact(payload.stored_text)
+        draft = variants.draft_of(payload.stored_text)
     elif isinstance(payload.dtype, VariantType):
-        records, text = computed_once(records, "_text", payload.json()), variants.in_key_order(F.col("_text"))
+        records, draft = computed_once(records, "_text", payload.json()), variants.in_key_order(F.col("_text"))
     else:
-        text = payload.json()
-    return records.select(F.coalesce(text, F.lit("null")).alias("value"))
+        return records.select(value(payload.json()))
+    if finished:
+        return records.select(value(draft.finished()))
+    return records.select(value(draft.value), draft.unusual.alias("unusual"))
 
 
 def _write_one_array(texts: DataFrame, path: str, part_bytes: int) -> None:
@@ -179,12 +187,19 @@ def _write_one_array(texts: DataFrame, path: str, part_bytes: int) -> None:
 
 def _file_contents(texts: DataFrame, assemble: Callable[[Iterator[pa.RecordBatch]], Iterable[bytes]]) -> DataFrame:
     def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for content in assemble(batches):
+        for content in assemble(map(_finished, batches)):
             yield pa.record_batch([pa.array([content], pa.binary()).view(pa.string())], ["value"])
 
     return texts.mapInArrow(as_rows, "value string")
 
 
+def _finished(texts: pa.RecordBatch) -> pa.RecordBatch:
+    if "unusual" not in texts.schema.names:
+        return texts
+    exact = variants.compact_all(texts["unusual"]).cast(texts["value"].type)
+    return pa.record_batch({"value": pc.coalesce(exact, texts["value"])})
+
+
 def _indented_parts(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[bytes]:
     """The payloads as indented elements of an array, in parts of about the given size."""
     pieces, size = [], 0
