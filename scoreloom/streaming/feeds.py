@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from scoreloom import files
+from scoreloom.operators.skew import HotKeys, find_hot_keys
 from scoreloom.sinks.keyed_table import KeyedTable
 
 
@@ -25,19 +27,24 @@ def this_batch() -> Column:
 
 @dataclass(frozen=True)
 class RunningStream:
-    """Streaming queries and the table that they keep."""
+    """Streaming queries and the table that they keep. A `view` turns the table's rows into the job's result."""
 
     table: KeyedTable
     queries: Sequence[StreamingQuery]
+    view: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self) -> DataFrame:
+        """The result as of the last complete batch."""
+        return self.view(self.table.read()) if self.view else self.table.read()
 
     def wait(self) -> DataFrame:
-        """Wait for the queries to end and return the table. If one fails, the others are stopped."""
+        """Wait for the queries to end and return the result. If one fails, the others are stopped."""
         try:
             for query in self.queries:
                 query.awaitTermination()
         finally:
             self.stop()
-        return self.table.read()
+        return self.read()
 
     def stop(self) -> None:
         """Stop the queries. Starting the job again with the same home goes on where they were."""
@@ -64,6 +71,14 @@ class StreamHome:
         """One of the job's keyed tables."""
         return KeyedTable(self.spark, self.path(name), schema, keys, append_only=append_only)
 
+    def hot_keys(self, sample: DataFrame | None, columns: Sequence[str]) -> HotKeys:
+        """The keys that were hot in `sample` at the job's first start. They stay, as its state is laid out by them."""
+        path = self.path("hot_keys.json")
+        if not files.exists(self.spark, path):
+            found = () if sample is None else find_hot_keys(sample, columns).values
+            files.write_text(self.spark, path, json.dumps(sorted(found)))
+        return HotKeys(tuple(columns), frozenset(json.loads(files.read_text(self.spark, path))))
+
     def for_each_batch(self, stream: DataFrame, apply: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """Call `apply` with each batch and its number. After a stop it may get the last batch again."""
         return self._writer(stream, "batches").outputMode("update").foreachBatch(apply).start()

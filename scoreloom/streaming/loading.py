@@ -8,10 +8,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scoreloom.operators.mapping import concat_in_order
 from scoreloom.operators.nesting import collect_in_order
 from scoreloom.sources.dictionaries import CodeDictionary
 from scoreloom.streaming.feeds import RunningStream, StreamHome, this_batch
 
+# No `line_id` comes twice, so this also bounds the codes in a page.
+_LINES_PER_PAGE = 2**17
+
 
 def load_without_resends(diagnoses: DataFrame, home: StreamHome) -> RunningStream:
     """Append the diagnoses, which arrive in `line_id` order, to a table, leaving out those that are sent again.
@@ -32,26 +36,35 @@ def load_without_resends(diagnoses: DataFrame, home: StreamHome) -> RunningStrea
     return RunningStream(table, [home.upsert(new, table), home.append(diagnoses.where("eid IS NULL"), "quarantine")])
 
 
-def assemble_documents(encounters: DataFrame, diagnoses: DataFrame, home: StreamHome) -> RunningStream:
+def assemble_documents(
+    encounters: DataFrame, diagnoses: DataFrame, home: StreamHome, backlog: DataFrame | None = None
+) -> RunningStream:
     """Keep one document per encounter: the fields of its last row, and all its codes in `line_id` order.
 
     Both feeds go into one aggregate by `eid`, so children wait in its state until their parent comes.
+
+    `backlog` is a table of diagnoses, such as those that have arrived so far. The codes of a key that is hot there at
+    the job's first start are kept in pages, each for a range of `line_id`. A batch then rewrites only the pages that it
+    adds to, in many tasks, and the whole list is put together when it is read. The documents are the same either way.
     """
+    hot = home.hot_keys(backlog, ["eid"])
+    page = F.when(hot.holds_row, F.expr(f"line_id DIV {_LINES_PER_PAGE}")).alias("page")
     parents = encounters.select("eid", F.struct("line_id", "person_id", "drg").alias("parent"))
-    children = diagnoses.select("eid", "line_id", "code")
-    documents = (
-        parents.unionByName(children, allowMissingColumns=True)
+    changes = (
+        parents.unionByName(diagnoses.select("eid", page, "line_id", "code"), allowMissingColumns=True)
         .where("eid IS NOT NULL")
-        .groupBy("eid")
+        .groupBy("eid", "page")
         .agg(
             F.max("parent").alias("parent"),
             collect_in_order(F.col("code"), F.col("line_id"), where=F.isnull("parent")).alias("codes"),
         )
-        .where("parent IS NOT NULL")
-        .selectExpr("eid", "parent.person_id", "parent.drg", "if(size(codes) > 0, codes, NULL) AS codes")
+        .where("parent IS NOT NULL OR page IS NOT NULL")
+        .selectExpr("eid", "page", "parent.person_id", "parent.drg", "if(size(codes) > 0, codes, NULL) AS codes")
     )
-    table = home.table("documents", "eid bigint, person_id string, drg string, codes array<string>", ["eid"])
-    return RunningStream(table, [home.upsert(documents, table)])
+    schema = "eid bigint, page bigint, person_id string, drg string, codes array<string>"
+    table = home.table("documents", schema, ["eid", "page"])
+    view = _with_pages_joined if hot else lambda documents: documents.drop("page")
+    return RunningStream(table, [home.upsert(changes, table)], view)
 
 
 def track_code_coverage(diagnoses: DataFrame, dictionary: CodeDictionary, home: StreamHome) -> RunningStream:
@@ -69,3 +82,9 @@ def track_code_coverage(diagnoses: DataFrame, dictionary: CodeDictionary, home:
     )
     table = home.table("coverage", days.schema.toDDL(), ["recorded_day"])
     return RunningStream(table, [home.upsert(days, table)])
+
+
+def _with_pages_joined(rows: DataFrame) -> DataFrame:
+    lists = rows.where("page IS NOT NULL").groupBy("eid").agg(concat_in_order("codes", "page").alias("paged"))
+    documents = rows.where("page IS NULL").join(lists.hint("merge"), "eid", "left")
+    return documents.selectExpr("eid", "person_id", "drg", "nvl(paged, codes) AS codes")

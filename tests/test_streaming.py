@@ -13,6 +13,7 @@ from scoreloom.jobs.tables import SCHEMAS
 from scoreloom.models.regression import RegressionModel
 from scoreloom.sinks.keyed_table import KeyedTable
 from scoreloom.sources.dictionaries import CodeDictionary
+from scoreloom.streaming import loading
 from scoreloom.streaming.feeds import StreamHome, read_feed
 from scoreloom.streaming.loading import assemble_documents, load_without_resends, track_code_coverage
 from scoreloom.streaming.scoring import keep_condition_scores, keep_current_risk, raise_risk_alerts
@@ -106,6 +107,27 @@ def test_children_wait_for_their_parent(run_with_a_crash):
     ]
 
 
+def test_a_hot_list_grows_by_pages_whatever_later_starts_take_for_hot(spark, run_with_a_crash, strained, monkeypatch):
+    monkeypatch.setattr(loading, "_LINES_PER_PAGE", 10)
+    eids = [7, 7, 8, 7, 9]
+    rows = [(line, eids[line % 5], 1, "1", f"C{line}" if line % 7 else None, LATE) for line in range(60)]
+    backlogs, started = iter([(7, 8), (9,), ()]), []
+
+    def start(encounters, diagnoses, home):
+        backlog = local_frame(spark, [(eid,) for eid in next(backlogs)] * 50, "eid bigint")
+        started.append(assemble_documents(encounters, diagnoses, home, backlog))
+        return started[-1]
+
+    encounters = ([(1, 9, "early")], [(2, 7, "late"), (3, 4, "alone")])
+    assert run_with_a_crash(start, encounters=encounters, diagnoses=(rows[:45], rows[45:])) == [
+        (4, "alone", None, None),
+        (7, "late", None, [row[4] for row in rows if row[1] == 7]),
+        (9, "early", None, [row[4] for row in rows if row[1] == 9]),
+    ]
+    pages = started[-1].table.read_with_batch_no().where("eid = 7 AND page IS NOT NULL").orderBy("page").collect()
+    assert [(len(page.codes), page.batch_no) for page in pages] == [(6, 0)] * 4 + [(6, 1)] * 2
+
+
 def test_a_late_assessment_never_replaces_a_newer_one(spark, run_with_a_crash, tmp_path):
     assessments = (
         [(1, 1, '{"up":1}', LATE), (2, 2, "{}", None), (3, None, "{}", LATE)],
