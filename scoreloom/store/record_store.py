@@ -66,6 +66,7 @@ class RecordStore(StoreReader):
         self._locations: dict[int, Location] = {}
         self._imports: dict[None, Import] = {}
         self._bucketed_scans: dict[str, DataFrame] = {}
+        self._import_scans: dict[tuple[str, str], DataFrame] = {}
         self._is_whole = flow_names is None and job_id is None
         self._lock = threading.RLock()
         if files.exists(spark, files.resolve(root, "ledger")):
@@ -274,13 +275,19 @@ class RecordStore(StoreReader):
     def _imported(self, place: str, runs: Sequence[StepRun] | None, schema: StructType) -> list[DataFrame]:
         """A scan of the import, if there is one and it can hold records of `runs`."""
         if place == ARCHIVE:
-            return [self._scan([own.archived], schema) for own in self._imports.values()]
+            return [self._scan_import(own.archived, schema) for own in self._imports.values()]
         if runs is not None and len(self._located(runs)) == len(runs):
             return []
         is_still_there = ~F.col("step_run_id").isin(list(self._locations))
-        scans = (self._scan([own.live], schema) for own in self._imports.values())
+        scans = (self._scan_import(own.live, schema) for own in self._imports.values())
         return [scan.select(*schema.names).where(is_still_there) for scan in scans]
 
+    def _scan_import(self, folder: str, schema: StructType) -> DataFrame:
+        """An import never changes, so its folders, one for each step run, are listed only once."""
+        if (key := (folder, schema.json())) not in self._import_scans:
+            self._import_scans[key] = self._scan([folder], schema)
+        return self._import_scans[key]
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [files.resolve(self.root, folder) for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
