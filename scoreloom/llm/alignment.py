@@ -20,6 +20,7 @@ Ragged = tuple[np.ndarray, np.ndarray]
 GROUP_SIZE = 64
 
 _BLOCKS_PER_STEP = 64
+_SHINGLE_BYTES = 8
 _ROUNDING = 1e-9
 
 
@@ -176,22 +177,34 @@ def _blocks(own: np.ndarray, other: np.ndarray) -> Iterator[tuple[int, int, int]
 
     Each block is as long as can be and, among equals, the nearest to the block before it.
     """
-    order = np.argsort(other)
+    order = np.argsort(other, kind="stable")
     lows, highs = (np.searchsorted(other[order], own, side) for side in ("left", "right"))
+    ours, theirs = _searchable(own), _searchable(other)
+
+    def block(first: int, size: int) -> bytes:
+        return ours[_SHINGLE_BYTES * first : _SHINGLE_BYTES * (first + size)]
+
     shared, end, shift = np.flatnonzero(lows < highs), 0, 0
     while (index := shared.searchsorted(end)) < len(shared):
         first = int(shared[index])
-        places, size = order[lows[first] : highs[first]], 0
-        if len(places) > 1:
-            places = places[np.lexsort([places, np.abs(places - first - shift)])]
-        while len(places):
-            place, places = int(places[0]), places[1:]
-            room = min(len(own) - first, len(other) - place)
-            length = int((own[first : first + room] != other[place : place + room]).argmax()) or room
-            if length > size:
-                size, end, shift = length, first + length, place - first
-                if end == len(own):
-                    break
-                places = places[places + size < len(other)]
-                places = places[other[places + size] == own[end]]
-        yield first, first + shift, size
+        longer, has_choice = int(order[lows[first]]), highs[first] - lows[first] > 1
+        while longer >= 0:
+            place, room = longer, min(len(own) - first, len(other) - longer)
+            size, longer = int((own[first : first + room] != other[place : place + room]).argmax()) or room, -1
+            if has_choice and size < room:
+                longer = theirs.find(block(first, size + 1), _SHINGLE_BYTES * place) // _SHINGLE_BYTES
+        if has_choice:
+            place = _nearest(theirs, block(first, size), _SHINGLE_BYTES * (first + shift)) // _SHINGLE_BYTES
+        end, shift = first + size, place - first
+        yield first, place, size
+
+
+def _searchable(numbers: np.ndarray) -> bytes:
+    """Numbered shingles as bytes. Each ends in 32 set bits after a clear one, so no match begins within a shingle."""
+    return (numbers.astype("<i8") - 2**32).tobytes()
+
+
+def _nearest(data: bytes, part: bytes, target: int) -> int:
+    """The place of a part of `data` that is nearest to `target`; of two, the earlier."""
+    places = data.rfind(part, 0, target + len(part)), data.find(part, target)
+    return min((place for place in places if place >= 0), key=lambda place: abs(place - target))

@@ -5,12 +5,16 @@ A ragged array is a pair of flat values and `offsets`, such that row `i` is `val
 
 from __future__ import annotations
 
+import gc
+import os
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 S = TypeVar("S")
@@ -18,6 +22,9 @@ T = TypeVar("T")
 
 SLICE_BYTES = 2**20
 
+# Where a worker notes how many modules it had when it last froze them. Its functions arrive anew with each task.
+_FROZEN_MODULES = "SCORELOOM_FROZEN_MODULES"
+
 
 def ragged_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """View a column of texts or binaries as ragged bytes, null being empty."""
@@ -114,14 +121,17 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices in which a text or binary column has about `size` bytes."""
+    """Cut batches into slices in which a text or binary column has about `size` bytes, or a list column values."""
+    _freeze_modules()
     for batch in batches:
-        for first, end in portions(ragged_bytes(batch[column])[1], size):
+        ragged = ragged_lists if pa.types.is_list(batch[column].type) else ragged_bytes
+        for first, end in portions(ragged(batch[column])[1], size):
             yield batch.slice(first, end - first)
 
 
 def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """Concatenate small batches until they have `rows` rows. No batch of the result is empty."""
+    _freeze_modules()
     parts, size = [], 0
     for batch in filter(len, batches):
         parts.append(batch)
@@ -161,14 +171,17 @@ def streamed_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tup
     return groupby(parts(), lambda part: part[key][0].as_py())
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Like `groups`, but only moves the ends of the batches, so that no group is parted."""
-    waiting = []
+    waiting, current = [], None
     for batch in filter(len, batches):
-        if last := int(run_offsets(batch[key].to_numpy())[-2]):
+        columns = [batch[name].to_numpy() for name in keys]
+        last, key = int(run_offsets(*columns)[-2]), [column[-1] for column in columns]
+        if key != current and (waiting or last):
             yield pa.concat_batches([*waiting, batch[:last]])
             waiting = []
         waiting.append(batch[last:])
+        current = key
     if waiting:
         yield pa.concat_batches(waiting)
 
@@ -184,3 +197,10 @@ def per_worker(spark: SparkSession, source: S, build: Callable[[S], T]) -> Calla
         return held["built"]
 
     return built
+
+
+def _freeze_modules() -> None:
+    """PySpark collects garbage after every task. Spare it the imported libraries, as those outlast any task."""
+    if TaskContext.get() is not None and os.environ.get(_FROZEN_MODULES) != str(len(sys.modules)):
+        os.environ[_FROZEN_MODULES] = str(len(sys.modules))
+        gc.freeze()

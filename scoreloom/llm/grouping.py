@@ -57,14 +57,15 @@ def in_groups(rows: DataFrame, keys: Sequence[str], function: BatchFunction, sch
 def collisions(source: DataFrame, row_ids: Sequence[str], emit: BatchFunction, *columns: str) -> DataFrame:
     """Of the many rows that `emit` makes from `source`, keep those whose `key` occurs with more than one `owner`.
 
-    Both are longs, and `columns` declares any further ones. `is_later` tells whether a smaller owner has the key.
+    Both are longs, and `columns` declares further longs or ints. `is_later` tells whether a smaller owner has the key.
     It takes one shuffle, of rows that are packed by the lot that their key falls into. Within each million rows, only a
     key's smallest owner is sent to that lot; the others are known to be later and go wherever their owner leads. A hot
     key is thus thinned out before it is gathered. `row_ids` tell the rows of `source` apart, so that a retried task
     sees them in the same order and routes them alike.
     """
     declared = ["key long", "owner long", *columns]
-    types = {own.split()[0]: np.int64 for own in declared} | {"is_shared": np.bool_, "is_later": np.bool_}
+    types = {name: {"long": np.int64, "int": np.int32}[kind] for name, kind in map(str.split, declared)}
+    types |= {"is_shared": np.bool_, "is_later": np.bool_}
     tasks = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lots = min(max(scanned_bytes(source) // _SOURCE_BYTES_PER_LOT, tasks), _MAX_LOTS_PER_TASK * tasks)
 
@@ -74,7 +75,7 @@ def collisions(source: DataFrame, row_ids: Sequence[str], emit: BatchFunction, *
             drawn = (mix(rows["key"] + rows["owner"] * rows["is_later"]) % lots).astype(np.min_scalar_type(lots))
             order = np.argsort(drawn, kind="stable")
             edges = run_offsets(drawn[order])
-            packed = {name: binary_column(rows[name].astype(own)[order], edges) for name, own in types.items()}
+            packed = {name: binary_column(np.asarray(rows[name], own)[order], edges) for name, own in types.items()}
             yield pa.record_batch({"lot": drawn[order[edges[:-1]]].astype(np.int64), **packed})
 
     def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

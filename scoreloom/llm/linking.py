@@ -16,13 +16,15 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scoreloom.llm.batches import groups, ragged_lists, ranges, rows_of, run_offsets
+from scoreloom.llm.batches import ragged_lists, ranges, row_sums, rows_of, run_offsets, slices, whole_groups
 from scoreloom.llm.components import connected_components, local_roots
 from scoreloom.llm.grouping import BatchFunction, collisions, in_groups, with_group_figures
 from scoreloom.llm.scratch import Scratch
@@ -31,6 +33,7 @@ from scoreloom.llm.words import mix
 BLOCK_SHINGLES = 2**20
 
 _BLOCK_ROWS = 1024
+_SHINGLES_PER_SLICE = 2**16
 _COLUMNS_PER_PRODUCT = 2048
 
 # Sets whose sizes differ by less than this factor share a size class.
@@ -154,22 +157,41 @@ def _tiles(scratch: Scratch, strays: DataFrame, members: DataFrame, sets: DataFr
 
 def _compare(dealt: DataFrame, keys: Sequence[str], sets: DataFrame, threshold: float) -> DataFrame:
     """Compare the sets in each block, and add each one's `root` there and whether it `reaches_centre`."""
-    ratio = Fraction(threshold).limit_denominator(10**6)
-
-    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in groups(batches, keys):
-            shingles, offsets = ragged_lists(block["shingles"])
-            shared, sizes, items = _overlaps(shingles, offsets), np.diff(offsets), block["item"].to_numpy()
-            is_link = shared * ratio.denominator >= (sizes[:, None] + sizes - shared) * ratio.numerator
-            roots = local_roots(len(items), *np.nonzero(is_link))
-            reaches_centre = roots == roots[items == block["cell"].to_numpy()].max(initial=-1)
-            found = {"item": items, "root": items[roots], "reaches_centre": reaches_centre}
-            yield pa.record_batch({**{name: block[name].to_numpy().copy() for name in keys}, **found})
-
+    compare = partial(_compare_blocks, keys, Fraction(threshold).limit_denominator(10**6))
     schema = ", ".join([*(f"`{name}` long" for name in (*keys, "item", "root")), "reaches_centre boolean"])
     return in_groups(dealt.hint("shuffle_hash").join(sets.select("item", "shingles"), "item"), keys, compare, schema)
 
 
+def _compare_blocks(
+    keys: Sequence[str], threshold: Fraction, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The sets of many blocks meet their block's centre at once. Only a block that this leaves open needs all pairs."""
+
+    def is_link(shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        return shared * threshold.denominator >= (both_sizes - shared) * threshold.numerator
+
+    for rows in whole_groups(slices(batches, "shingles", _SHINGLES_PER_SLICE), *keys):
+        (shingles, offsets), items = ragged_lists(rows["shingles"]), rows["item"].to_numpy()
+        edges, sizes = run_offsets(*(rows[name].to_numpy() for name in keys)), np.diff(offsets)
+        blocks, is_centre, leaders = rows_of(edges), items == rows["cell"].to_numpy(), edges[:-1].copy()
+        leaders[blocks[is_centre]] = np.flatnonzero(is_centre)
+
+        tagged = shingles + np.repeat(blocks, sizes)
+        is_shared = np.asarray(pc.is_in(tagged, pa.array(tagged[ranges(offsets[leaders], sizes[leaders])])))
+        follows = is_link(row_sums(is_shared, offsets), sizes + sizes[leaders[blocks]])
+        is_open = row_sums(~follows, edges) > 0
+        roots = np.where(is_open[blocks], np.arange(len(items)), edges[blocks])
+        for block in np.flatnonzero(is_open & (np.diff(edges) > 2)):
+            first, end = edges[block : block + 2]
+            shared = _overlaps(shingles[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first])
+            links = np.nonzero(is_link(shared, sizes[first:end, None] + sizes[first:end]))
+            roots[first:end] = first + local_roots(end - first, *links)
+
+        reaches_centre = is_centre[leaders[blocks]] & (roots == roots[leaders[blocks]])
+        found = {"item": items, "root": items[roots], "reaches_centre": reaches_centre}
+        yield pa.record_batch({name: rows[name] for name in keys} | found)
+
+
 def _overlaps(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The exact sizes of all intersections. Shingles that the same sets hold share one weighted column."""
     count = len(offsets) - 1

@@ -24,7 +24,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scoreloom.frames import materialize
@@ -35,6 +35,7 @@ from scoreloom.llm.batches import (
     list_column,
     matrix_column,
     offsets_of,
+    ragged_numbers,
     ranges,
     rows_of,
     run_offsets,
@@ -57,6 +58,7 @@ from scoreloom.llm.spans import (
     with_texts,
 )
 from scoreloom.llm.words import Words, mix, sketch_sets
+from scoreloom.operators.skew import join_dimension
 
 # Gives the paragraphs of a batch, and the anchor of each. Only paragraphs with the same anchor can be linked.
 _Paragraphs = Callable[[pa.RecordBatch, Words], tuple[Spans, np.ndarray]]
@@ -79,7 +81,11 @@ _TILE_WORDS = 4096
 # Stands for a null id, so that such a row gives way to all others.
 _LAST_ID = 2**63 - 1
 
-_PLACE_COLUMNS = ("version long", "first long", "end long")
+# A text has less than 2 GB, so the places in it are ints while they are many.
+_PLACE_COLUMNS = ("version long", "first int", "end int")
+
+# What a key and its count take in a hash table.
+_BYTES_PER_COUNT = 64
 
 
 def tuned_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
@@ -157,12 +163,12 @@ class PassageDedup:
         texts = versioned_texts(docs, id_column, text_column).withColumn("doc_id", F.nvl("doc_id", F.lit(_LAST_ID)))
         with Scratch(texts.sparkSession) as scratch:
             lines = self._link(scratch, texts, partial(_long_lines, self.min_words), self.threshold, _HASHES_PER_LINE)
-            anchors = collisions(texts, DOCUMENT, partial(_find_anchors, self), *_PLACE_COLUMNS, "place long")
+            anchors = collisions(texts, DOCUMENT, partial(_find_anchors, self), *_PLACE_COLUMNS, "place int")
             anchors = scratch.keep(anchors.withColumnRenamed("owner", "doc_id"))
             # Equal windows have equal anchors, so a text that shares none has nothing more to do with any other.
             sharing = scratch.keep(join_findings(texts, anchors.select(*DOCUMENT).distinct(), "left_semi"))
             windows, verbatim = self._link_windows(scratch, sharing)
-            runs = self._link_runs(scratch, sharing, mark_covered(anchors, verbatim))
+            runs = self._link_runs(scratch, sharing, anchors, verbatim)
             edited = self._grow(scratch, sharing, windows.unionByName(runs))
             cuts = materialize(by_document(lines.select(*SPAN).union(verbatim).union(edited)))
         cuts = cuts.withColumn("doc_id", F.nullif("doc_id", F.lit(_LAST_ID)))
@@ -177,7 +183,7 @@ class PassageDedup:
     ) -> DataFrame:
         """The paragraphs whose component begins in an earlier document, each with that `source` span."""
         bands, rows = tuned_bands(threshold, self.recall, max_hashes)
-        sketch = partial(_sketch, paragraphs, self.shingle_words, bands * rows)
+        sketch = partial(_sketch, paragraphs, self.shingle_words, bands, rows)
         sketches = texts.mapInArrow(sketch, f"{SPAN_SCHEMA}, anchor long, digest binary, signature binary")
 
         def load_sets(wanted: DataFrame) -> DataFrame:
@@ -185,7 +191,7 @@ class PassageDedup:
             return chosen.mapInArrow(partial(_shingle, self.shingle_words), "item long, shingles array<long>")
 
         with Scratch(texts.sparkSession) as inner:
-            find_buckets = partial(shared_buckets, inner, emit=partial(_band, bands))
+            find_buckets = partial(shared_buckets, inner, emit=_band)
             clustered = cluster_sets(inner, sketches, find_buckets, load_sets, threshold, self.block_shingles, SPAN)
             source = F.col("earliest").dropFields("has_no_id").alias("source")
             return scratch.keep(clustered.where("earliest.doc_id < doc_id").select(*SPAN, source))
@@ -210,21 +216,32 @@ class PassageDedup:
         links = compared.where("source.doc_id < doc_id").drop("is_copy")
         return links, compared.where("is_copy").select(*SPAN).union(repeats)
 
-    def _link_runs(self, scratch: Scratch, texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    def _link_runs(self, scratch: Scratch, texts: DataFrame, anchors: DataFrame, verbatim: DataFrame) -> DataFrame:
         """Link the runs at all shared anchors that a later document has other than well within a verbatim passage."""
-        seeks, is_crowded = F.expr("is_later AND NOT is_covered AS seeks"), F.col("members") > GROUP_SIZE
-        marked = scratch.keep(anchors.select(*DOCUMENT, "place", "key", "is_later", seeks))
-        counted = with_group_figures(marked, ["key"], "doc_id", members=(F.sum, F.lit(1)), sought=(F.max, "seeks"))
-        holders, crowded = scratch.keep_counted(counted.where("sought"), is_crowded)
-        scratch.release(marked)
+        counts = anchors.groupBy("key").agg(F.count("*").alias("members"))
+        crowds, crowded = scratch.keep_counted(counts.where(F.col("members") > GROUP_SIZE))
+        sized = join_dimension(anchors, crowds, ["key"], "left", "doc_id", crowded * _BYTES_PER_COUNT)
+        blocks = f"nvl(ceil(members / {_BLOCK_FILL * GROUP_SIZE}D), 1)"
+        dealt = mark_covered(sized, verbatim).selectExpr(
+            *DOCUMENT,
+            "bigint(place) AS place",
+            "nvl2(members, key, NULL) AS crowd",
+            f"xxhash64(key, pmod(xxhash64(doc_id, bigint(place), key), {blocks})) AS block",
+            "is_later AND NOT is_covered AS seeks",
+            "members IS NOT NULL AND NOT (is_later AND is_covered) AS is_banded",
+        )
+        # Runs are compared only with earlier ones, so a block ends with the last document that seeks.
+        is_compared = F.col("doc_id") <= F.max(F.expr("if(seeks, doc_id, NULL)")).over(Window.partitionBy("block"))
+        holders = scratch.keep(dealt.withColumn("is_compared", is_compared).where("is_compared OR is_banded"))
+        scratch.release(anchors)
 
-        links = scratch.keep(self._link_blocks(texts, holders))
+        links = scratch.keep(self._link_blocks(texts, holders.where("is_compared")))
         if not crowded:
             return links
         back = self.anchor_words - self.run_words
         runs = (
-            holders.where(is_crowded & F.expr("seeks OR NOT is_later"))
-            .selectExpr(*DOCUMENT, f"stack(2, place, key, place + {back}, ~key) AS (first, anchor)")
+            holders.where("is_banded")
+            .selectExpr(*DOCUMENT, f"stack(2, place, crowd, place + {back}, ~crowd) AS (first, anchor)")
             .where("first >= 0")
             .withColumn("end", F.col("first") + self.run_words)
         )
@@ -234,14 +251,8 @@ class PassageDedup:
     def _link_blocks(self, texts: DataFrame, holders: DataFrame) -> DataFrame:
         """Compare all that a shortest passage through an anchor can reach, within each block of its holders."""
         reach = max(self.min_words - self.anchor_words, self.shingle_words)
-        blocks = f"if(members <= {GROUP_SIZE}, 1, ceil(members / {_BLOCK_FILL * GROUP_SIZE}))"
-        contexts = holders.selectExpr(
-            *DOCUMENT,
-            f"place - {reach} AS first",
-            f"place + {self.anchor_words + reach} AS end",
-            f"xxhash64(key, pmod(xxhash64(doc_id, place, key), {blocks})) AS block",
-            "seeks",
-        )
+        around = f"place - {reach} AS first", f"place + {self.anchor_words + reach} AS end"
+        contexts = holders.selectExpr(*DOCUMENT, *around, "block", "seeks")
         describe = partial(_describe_contexts, self.shingle_words, self.anchor_words + 2 * reach)
         schema = f"{SPAN_SCHEMA}, block long, seeks boolean, shingles binary"
         dealt = with_texts(contexts, texts).mapInArrow(describe, schema).repartition("block")
@@ -293,12 +304,17 @@ def _anchored_sets(words: Words, spans: Spans, anchors: np.ndarray, size: int) -
 
 
 def _sketch(
-    paragraphs: _Paragraphs, shingle_words: int, hashes: int, batches: Iterable[pa.RecordBatch]
+    paragraphs: _Paragraphs, shingle_words: int, bands: int, band_rows: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Of each MinHash signature, only one key per band is kept."""
+    hashes = bands * band_rows
     for rows in slices(batches, "text"):
         words = Words(rows["text"])
         spans, anchors = paragraphs(rows, words)
         sketches = sketch_sets(*_anchored_sets(words, spans, anchors, shingle_words), hashes)
+        minima = ragged_numbers(sketches["signature"], np.uint32)[0].reshape(-1, hashes)
+        keys = mix(minima + (np.arange(hashes) << 32)).reshape(-1, bands, band_rows) @ np.ones(band_rows, np.uint64)
+        sketches["signature"] = matrix_column(keys)
         yield pa.record_batch(spans.columns(rows, words) | {"anchor": anchors} | sketches)
 
 
@@ -309,12 +325,10 @@ def _shingle(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield pa.record_batch({"item": rows["item"].flatten(), "shingles": sets})
 
 
-def _band(bands: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _band(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "signature"):
-        signatures = as_matrix(rows["signature"], np.uint32)
-        placed = mix(signatures + (np.arange(signatures.shape[1]) << 32))
-        keys = placed.reshape(len(rows) * bands, -1).sum(axis=1)
-        yield pa.record_batch({"key": keys.view(np.int64), "owner": np.repeat(rows["item"].to_numpy(), bands)})
+        keys = as_matrix(rows["signature"], np.int64)
+        yield pa.record_batch({"key": keys.ravel(), "owner": np.repeat(rows["item"].to_numpy(), keys.shape[1])})
 
 
 def _smallest_shingles(words: Words, size: int, shingle_words: int) -> tuple[Spans, np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from scoreloom.frames import local_frame
 from scoreloom.llm import linking, queries, queries_sql
+from scoreloom.llm.batches import whole_groups
 from scoreloom.llm.components import connected_components
 from scoreloom.llm.embedding_dedup import CosineRangeJoin
 from scoreloom.llm.grouping import with_group_figures
@@ -162,3 +163,9 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, strained
     shares = sized.where("key = -1").groupBy("task", "size").count().collect()
     assert {row.size for row in shares} == {10_000}
     assert max(row["count"] for row in shares) < 5_000
+
+
+def test_groups_that_end_with_their_batches_are_neither_parted_nor_piled_up():
+    rows = pa.record_batch({"cell": [1, 1, 1, 2, 2, 3], "block": [0, 0, 1, 1, 1, 0]})
+    singly = (rows[place : place + 1] for place in range(len(rows)))
+    assert [len(group) for group in whole_groups(singly, "cell", "block")] == [2, 1, 2, 1]

@@ -1,13 +1,14 @@
 """Removal of repeated passages against brute force."""
 
 import itertools
+import os
 import random
 import textwrap
 
 import numpy as np
 import pyarrow.parquet as pq
 
-from scoreloom.llm.alignment import edited_stretches, similar_stretches
+from scoreloom.llm.alignment import _blocks, edited_stretches, similar_stretches
 from scoreloom.llm.batches import offsets_of
 from scoreloom.llm.queries import remove_repeated_passages
 from scoreloom.llm.scratch import Scratch
@@ -169,6 +170,24 @@ def test_counting_in_plain_pairs_gives_what_aligning_them_gives():
     assert sorted(zip(*edited_stretches(own, other, 46, 0.8).tolist())) == sorted(expected)
 
 
+def test_blocks_of_looping_texts_are_the_longest_and_then_the_nearest():
+    def plain_blocks(own: list[int], other: list[int]):
+        first, shift = 0, 0
+        while first < len(own):
+            sizes = [len(os.path.commonprefix([own[first:], other[place:]])) for place in range(len(other))]
+            place = min(range(len(other)), key=lambda place: (-sizes[place], abs(place - first - shift)))
+            if sizes[place]:
+                shift = place - first
+                yield first, place, sizes[place]
+            first += max(sizes[place], 1)
+
+    chance, numbers = random.Random(0), [0, 255, 256, 2**16 - 1, 2**24 - 1, 2**31 - 1]
+    for _ in range(300):
+        loops = [chance.choices(numbers, k=chance.randint(1, 4)) for _ in range(3)]
+        own, other = (sum((chance.choice(loops) * chance.randint(1, 6) for _ in range(3)), []) for _ in range(2))
+        assert list(_blocks(np.array(own), np.array(other))) == list(plain_blocks(own, other))
+
+
 def test_work_at_a_common_line_grows_with_the_documents_and_an_edited_passage_there_goes(spark, monkeypatch):
     common, tail, written = prose(0, 35), prose(1, 18), []
 
