@@ -25,7 +25,6 @@ from scoreloom.llm.batches import (
     offsets_of,
     per_worker,
     ranges,
-    run_offsets,
     slices,
 )
 from scoreloom.llm.corpus import texts_of
@@ -155,10 +154,12 @@ def train_language_model(
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def summed(hashes: np.ndarray, endings: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(hashes)
-        starts = run_offsets(hashes[order])[:-1]
-        totals = np.add.reduceat(counts[order], starts)
-        return pa.record_batch({"token": hashes[order[starts]], "ending": endings[order[starts]], "count": totals})
+        encoded = pa.array(hashes).dictionary_encode()
+        numbers, size = encoded.indices.to_numpy(), len(encoded.dictionary)
+        own_endings, totals = np.zeros((2, size), np.int64)
+        own_endings[numbers] = endings
+        np.add.at(totals, numbers, counts)
+        return pa.record_batch({"token": encoded.dictionary, "ending": own_endings, "count": totals})
 
     tokenized = (Tokens.of(rows["text"]) for rows in slices(batches, "text"))
     per_slice = (summed(tokens.hashes, tokens.endings, np.ones_like(tokens.hashes)) for tokens in tokenized)
@@ -241,7 +242,7 @@ def _mixed_change(texts: DataFrame, lexicon: Callable[[], Lexicon], weights: np.
     start = texts.sparkSession.sparkContext.broadcast(weights)
 
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = HashedSoftmax(lexicon(), start.value.copy())
+        model = HashedSoftmax(lexicon(), start.value)
         for rows in slices(batches, "text"):
             tokens = Tokens.of(rows["text"])
             model.learn(lexicon().look_up(tokens)[1], tokens.hashes, tokens.offsets)

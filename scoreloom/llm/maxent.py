@@ -10,7 +10,9 @@ Weights are looked up by hashing the words of the context with the tree's node
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -37,7 +39,10 @@ _TOKENS_PER_STEP = 4096
 
 # A row's step is the rate divided by this prior plus its visits, so that it learns fast at first and then averages.
 _RATE = 6.0
-_PRIOR_VISITS = 24.0
+_PRIOR_VISITS = 24
+
+_MAX_LOGIT = 80
+_ONES = np.ones(WIDTH, np.float32)
 
 
 class Tokens(NamedTuple):
@@ -98,60 +103,91 @@ class Lexicon:
 
 
 class HashedSoftmax:
-    """A table whose number of rows is a power of two. Each row weighs one node's choices in one context."""
+    """A table whose number of rows is a power of two. Each row weighs one node's choices in one context.
+
+    It works on its own copy of `weights`.
+    """
 
     def __init__(self, lexicon: Lexicon, weights: np.ndarray):
-        self.weights = weights
-        self.visits = np.zeros(len(weights))
+        self.weights = _in_cache_lines(weights)
+        self.visits = np.zeros(len(weights), np.int32)
         self._lexicon = lexicon
         nodes = mix(np.arange(LEVELS * CLASSES)) % len(weights)
         self._node_hashes = nodes.view(np.int64).reshape(LEVELS, CLASSES)
 
     def log_probabilities(self, symbols: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural logarithm of each symbol's probability after the tokens before it, known by their `hashes`."""
-        result = np.zeros(len(symbols))
-        for part, _, chosen, logits in self._choices(symbols, hashes, offsets):
-            result[part] += logits.ravel()[chosen] - np.log(np.exp(logits) @ np.ones(WIDTH, np.float32))
+        result, (factors, *priors) = np.zeros(len(symbols)), self._exponentials
+        for part, rows, chosen, odds in self._choices(symbols, hashes, offsets, priors):
+            for own in rows:
+                odds *= factors.take(own, axis=0)
+            result[part] += np.log(odds.ravel().take(chosen) / (odds @ _ONES))
         return result
 
     def learn(self, symbols: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> None:
         """Take gradient steps on the symbols' log-likelihood, and count the visits to each row."""
-        # Pairs of weights are added as complex numbers, which halves the scattered additions.
+        vars(self).pop("_exponentials", None)
+        taken = np.empty((len(FEATURES), _TOKENS_PER_STEP, WIDTH), np.float32)
+        for _, rows, chosen, logits in self._choices(symbols, hashes, offsets, self._biases):
+            weights = [self.weights.take(own, 0, room[: len(own)], "clip") for own, room in zip(rows, taken)]
+            for own in weights:
+                logits += own
+            errors = _rough_exp(logits)
+            totals = errors @ _ONES
+            errors.ravel()[chosen] -= totals
+            self._step(rows, weights, errors, -_RATE / totals)
+
+    @property
+    def _biases(self) -> list[np.ndarray]:
+        return [*self._lexicon.biases, self._lexicon.tail_log_mass]
+
+    @cached_property
+    def _exponentials(self) -> list[np.ndarray]:
+        """Of the weights and the biases, so that a softmax is a product of rows."""
+        return [np.exp(table, out=table) for table in map(_in_cache_lines, [self.weights, *self._biases])]
+
+    def _step(self, rows: np.ndarray, weights: list[np.ndarray], errors: np.ndarray, rates: np.ndarray) -> None:
+        """Move each feature's rows, which hold `weights` so far, along the tokens' errors."""
+        before = self.visits.take(rows)
+        np.add.at(self.visits, rows.ravel(), np.int32(1))
+        now = self.visits.take(rows) - before
+        # Visits in this very step count more, as their gradients add up without correcting each other.
+        steps = rates / (_PRIOR_VISITS + before + len(FEATURES) * now).astype(np.float32)
+
+        # A row with one visit is rewritten whole, which is much faster than adding to it.
+        for own, moved, step in zip(rows, weights, steps * (now == 1)):
+            moved += errors * step[:, None]
+            _as_units(self.weights).put(own, _as_units(moved))
+
+        # To the others, pairs of changes are added as complex numbers, which halves the scattered additions.
         pairs, columns = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)[:, None]
-        for _, rows, chosen, logits in self._choices(symbols, hashes, offsets):
-            gradient = np.exp(logits, out=logits)
-            gradient /= -(gradient @ np.ones(WIDTH, np.float32))[:, None]
-            gradient.ravel()[chosen] += 1
-            by_pair = np.ascontiguousarray(gradient.view(np.complex64).T)
-            for own in rows:
-                before = self.visits[own]
-                np.add.at(self.visits, own, 1.0)
-                # Visits in this very step count more, as their gradients add up without correcting each other.
-                steps = _RATE / (_PRIOR_VISITS + before + len(FEATURES) * (self.visits[own] - before))
-                np.add.at(pairs, (own * (WIDTH // 2) + columns).ravel(), (by_pair * steps.astype(np.complex64)).ravel())
-
-    def _choices(self, symbols: np.ndarray, hashes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For each few thousand tokens and each level: their places, weight rows, flat true choices and logits."""
-        contexts = self._contexts(hashes, offsets)
+        for own, step, repeated in zip(rows, steps, map(np.flatnonzero, now > 1)):
+            changes = (errors.take(repeated, axis=0) * step.take(repeated)[:, None]).view(np.complex64)
+            np.add.at(pairs, (own.take(repeated) * (WIDTH // 2) + columns).ravel(), changes.T.ravel())
+
+    def _choices(
+        self, symbols: np.ndarray, hashes: np.ndarray, offsets: np.ndarray, priors: list[np.ndarray]
+    ) -> Iterator[tuple]:
+        """For each few thousand tokens and each level: their places, weight rows, flat true choices and `priors`."""
+        contexts, starts = self._contexts(hashes, offsets), WIDTH * np.arange(_TOKENS_PER_STEP)
+
+        def chosen(path: np.ndarray) -> np.ndarray:
+            return starts[: len(path)] + (path & WIDTH - 1)
+
         for first in range(0, len(symbols), _TOKENS_PER_STEP):
             part = slice(first, first + _TOKENS_PER_STEP)
-            leaves, heads = np.divmod(symbols[part], HEADS)
-            for level, biases in enumerate(self._lexicon.biases):
+            leaves, heads = symbols[part] >> BITS_PER_CHOICE * LEVELS, symbols[part] & HEADS - 1
+            for level in range(LEVELS):
                 path = heads >> BITS_PER_CHOICE * (LEVELS - 1 - level)
                 nodes = path >> BITS_PER_CHOICE
-                rows = contexts[:, part] ^ self._node_hashes[level][nodes]
-                yield part, *self._choice(rows, path, biases.take(nodes, axis=0))
-            while len(deep := np.flatnonzero(leaves)):
-                path = leaves[deep] - 1
-                leaves[deep] = path >> BITS_PER_CHOICE
-                nodes = self._lexicon.first_forks[heads[deep] // WIDTH] + leaves[deep]
-                rows = contexts[:, first + deep] ^ (mix(HEADS + nodes) & len(self.weights) - 1).view(np.int64)
-                yield first + deep, *self._choice(rows, path, self._lexicon.tail_log_mass.take(nodes, axis=0))
-
-    def _choice(self, rows: np.ndarray, path: np.ndarray, logits: np.ndarray) -> tuple:
-        for own in rows:
-            logits += self.weights.take(own, axis=0)
-        return rows, np.arange(0, logits.size, WIDTH) + (path & WIDTH - 1), logits
+                rows = contexts[:, part] ^ self._node_hashes[level].take(nodes)
+                yield part, rows, chosen(path), priors[level].take(nodes, axis=0)
+            while len(deep := np.flatnonzero(leaves > 0)):
+                path = leaves.take(deep) - 1
+                leaves[deep] = forks = path >> BITS_PER_CHOICE
+                nodes = self._lexicon.first_forks.take(heads.take(deep) >> BITS_PER_CHOICE) + forks
+                rows = contexts.take(first + deep, axis=1) ^ (mix(HEADS + nodes) & len(self.weights) - 1).view(np.int64)
+                yield first + deep, rows, chosen(path), priors[LEVELS].take(nodes, axis=0)
 
     def _contexts(self, hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The hash of each feature at each token. Before a text's start stands a token of its own."""
@@ -164,3 +200,28 @@ class HashedSoftmax:
                 packed = mix(packed + earlier[back].view(np.uint64))
             contexts[number] = packed & len(self.weights) - 1
         return contexts
+
+
+def _in_cache_lines(table: np.ndarray) -> np.ndarray:
+    """A copy in which each row fills exactly one line of the processor's cache."""
+    room = np.empty(table.size + WIDTH, np.float32)
+    aligned = room[-room.ctypes.data // room.itemsize % WIDTH :][: table.size].reshape(table.shape)
+    aligned[...] = table
+    return aligned
+
+
+def _as_units(table: np.ndarray) -> np.ndarray:
+    """View each row as one value, which NumPy moves in one piece."""
+    return table.view(f"V{WIDTH * table.itemsize}").ravel()
+
+
+def _rough_exp(logits: np.ndarray) -> np.ndarray:
+    """Exponentials to within 3% and a common factor, which is enough for a gradient. It overwrites `logits`.
+
+    The bits of a float are nearly its logarithm (Schraudolph, "A Fast, Compact Approximation of the Exponential
+    Function", 1999).
+    """
+    logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    logits *= 2**23 / math.log(2)
+    logits += 127 * 2**23
+    return logits.astype(np.int32).view(np.float32)

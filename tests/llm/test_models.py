@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoreloom.frames import local_frame
 from scoreloom.llm import language_model
 from scoreloom.llm.language_model import train_language_model
-from scoreloom.llm.maxent import CLASSES, FEATURES, HEADS, LEVELS, WIDTH, HashedSoftmax, Tokens
+from scoreloom.llm.maxent import CLASSES, FEATURES, HEADS, LEVELS, WIDTH, HashedSoftmax, Lexicon, Tokens
 from scoreloom.llm.quality import QualityModel, learn_from_labels, learn_from_preferences, text_features
 from scoreloom.llm.queries import rate_quality, score_by_language_model
 from scoreloom.llm.words import mix
@@ -224,6 +224,28 @@ def test_scores_match_a_walk_down_the_tree_however_the_rows_are_stored(spark):
     assert first == second == pytest.approx([plain_score(models[0], counts, text) for _, text in trials], rel=1e-5)
 
 
+def test_a_training_step_follows_the_plain_gradient_for_rows_with_one_visit_or_many():
+    none, chance = np.zeros(0, np.int64), np.random.default_rng(0)
+    tails = np.zeros(CLASSES, np.int64), np.ones(CLASSES, np.int64), np.zeros((0, WIDTH), np.float32)
+    lexicon = Lexicon(none, none, none, none, chance.uniform(1, 9, HEADS), *tails)
+    start = chance.normal(0, 0.3, (2**12, WIDTH)).astype(np.float32)
+    tokens = chance.integers(HEADS, size=500), chance.zipf(1.5, 500), np.array([0, 200, 500])
+
+    model, weights, visits = HashedSoftmax(lexicon, start), start.astype(float), Counter()
+    for _, rows, chosen, biases in model._choices(*tokens, model._biases):
+        odds, now = np.exp(biases + weights[rows].sum(axis=0)), Counter(rows.ravel().tolist())
+        gradients = np.eye(WIDTH)[chosen % WIDTH] - odds / odds.sum(axis=1, keepdims=True)
+        for (_, token), row in np.ndenumerate(rows):
+            weights[row] += 6 * gradients[token] / (24 + visits[row] + len(FEATURES) * now[row])
+        visits += now
+
+    before = model.log_probabilities(*tokens).sum()
+    model.learn(*tokens)
+    assert np.abs(model.weights - weights).max() < 0.01 < np.abs(start - weights).max() / 20
+    assert model.visits.tolist() == [visits[row] for row in range(len(start))]
+    assert model.log_probabilities(*tokens).sum() > before
+
+
 def test_what_is_broadcast_levels_off_while_the_counts_grow(spark):
     def sizes(words: int) -> tuple[int, int]:
         docs = spark.range(words).selectExpr("id AS doc_id", "concat('common', id % 40, ' rare', id) AS text")
