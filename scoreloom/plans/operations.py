@@ -20,7 +20,7 @@ from scoreloom.operators.reshaping import filter_records, pool_indicators, swap_
 from scoreloom.operators.scoring import score, try_score
 from scoreloom.operators.transforms import apply_transform, summarize_lists
 from scoreloom.plans.environment import Environment
-from scoreloom.sinks.json_files import check_file_type, write_file
+from scoreloom.sinks.json_files import check_compression, check_file_type, write_file
 from scoreloom.sinks.outputs import quarantine_keyless, quarantine_unscored
 from scoreloom.sources.delimited import check_file_format, load_file
 from scoreloom.sources.dictionaries import CodeDictionary, load_dictionary
@@ -395,18 +395,23 @@ class WriteJson(OneInput):
     fields_to_export: Sequence[str] | None = None
     ordered: bool = False
     single_file: bool | None = None
+    compression: str | None = None
 
     def check(self, environment: Environment) -> None:
         check_file_type(self.file_type)
+        check_compression(self.compression, self._is_single(environment))
 
     def apply(self, records: DataFrame, environment: Environment) -> None:
         path = environment.path(self.file_name)
-        single_file = environment.single_files if self.single_file is None else self.single_file
-        write_file(records, path, fields=self.fields_to_export, ordered=self.ordered, single_file=single_file)
+        layout = {"ordered": self.ordered, "single_file": self._is_single(environment), "compression": self.compression}
+        write_file(records, path, fields=self.fields_to_export, **layout)
 
     def for_pages(self, paged: Sequence[bool]) -> Operation:
         return self
 
+    def _is_single(self, environment: Environment) -> bool:
+        return environment.single_files if self.single_file is None else self.single_file
+
 
 # The class names that flow definitions use.
 STEP_CLASSES: dict[str, type[Operation]] = {
