@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, VariantType
 
 from scoreloom import files
-from scoreloom.frames import concurrently, local_frame, union_all
+from scoreloom.frames import COMPACT_PARQUET, concurrently, local_frame, union_all
 from scoreloom.functions import variants
 from scoreloom.operators.numbering import ROW_BITS
 from scoreloom.records import as_saved
@@ -256,7 +256,7 @@ class RecordStore(StoreReader):
         if buckets:
             self._bucketed_scans[folder] = write_bucketed(rows, files.resolve(self.root, folder), buckets)
         else:
-            rows.write.parquet(files.resolve(self.root, folder))
+            rows.write.options(**COMPACT_PARQUET).parquet(files.resolve(self.root, folder))
         seen = observation.get
         location = Location(run.step_run_id, folder, schema=rows.schema.json(), buckets=buckets)
         return location, range(seen["min"], seen["max"] + 1)
