@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from scoreloom.functions.text import or_empty
 from scoreloom.jobs.cohorts import assessment_features, condition_labels
 from scoreloom.jobs.site_plugins import site_plugins
 from scoreloom.jobs.tables import Tables
-from scoreloom.models.features import Features, SparseFeatures, with_features
+from scoreloom.models.features import Features, SparseFeatures, looked_up_once, with_features
 from scoreloom.models.pmml import PmmlModel, UnsupportedPmml, text_values
 from scoreloom.models.remote import SCORED, RemoteModel
 from scoreloom.operators.reshaping import indicators
@@ -146,7 +146,9 @@ def score_pmml_any_model(spark: SparkSession, folder: str, output: str | None =
     documents = {"scoring_models": tables.stored_pmml(), "pmml_documents": tables.uploaded_pmml()}
     models = _read_pmml(spark, output, documents, PmmlModel)
     frame, features = _pmml_inputs(tables, models.values())
-    rows = [F.struct(*map(F.lit, address), model.predict(features, "texts")) for address, model in models.items()]
+    best = {address: f"best_{index}" for index, address in enumerate(models)}
+    frame = frame.select("*", *(own.best_candidate(features, "texts").alias(best[key]) for key, own in models.items()))
+    rows = [F.struct(*map(F.lit, key), own.prediction_of(F.col(best[key]))) for key, own in models.items()]
     listed = F.array(*rows).cast("array<struct<source:string,model_name:string,own:struct<score:double,label:string>>>")
     return frame.select("feature_id", F.inline(listed)).select("source", "model_name", "feature_id", "own.*")
 
@@ -211,7 +213,8 @@ def _read_pmml(
     return models
 
 
-def _pmml_inputs(tables: Tables, models: Iterable[PmmlModel]) -> tuple[DataFrame, Features]:
+def _pmml_inputs(tables: Tables, models: Collection[PmmlModel]) -> tuple[DataFrame, Features]:
     texts = sorted({name for model in models for name in model.text_fields})
-    frame, features = assessment_features(tables)
+    numbers = {name for model in models for name in model.numeric_fields}
+    frame, features = looked_up_once(*assessment_features(tables), numbers)
     return frame.withColumn("texts", text_values(Payload.of(frame, "features"), texts)), features

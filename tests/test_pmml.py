@@ -230,3 +230,11 @@ def test_a_classifier_predicts_a_class_with_its_probability(spark, model, expect
     frame, features = with_features(records_of(spark, [("k", {"x": x}) for x in (0, 1, -1, None, "text")]), "data")
     found = frame.orderBy("seq").select(PmmlModel(document(model)).predict(features)).collect()
     assert [row[0] and tuple(row[0]) for row in found] == expected
+
+
+def test_a_feature_is_looked_up_once_however_many_trees_read_it(spark):
+    model = ensemble("sum", *[f"<True/>{stump(1, 2, 'missingValueStrategy="defaultChild"')}"] * 5)
+    records = materialize(records_of(spark, [("k", {"x": 1})]))
+    plan = PmmlModel(document(model)).evaluate(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("[x]") == 1
+    assert scores(spark, model, [{"x": 1}, {"x": 7}, {}, {"x": "7"}]) == [5, 10, 5, None]
