@@ -41,3 +41,17 @@ def test_large_arrays_are_gzipped_with_the_same_text(spark, stays, tmp_path):
 def test_impossible_compression_is_refused(stays, tmp_path, options):
     with pytest.raises(ValueError, match="compress"):
         json_files.write_file(stays, str(tmp_path / "stays.json"), **options)
+
+
+def test_the_text_of_a_single_file_is_on_disk_only_once(stays, tmp_path, monkeypatch):
+    join_parts, part_bytes = json_files.join_parts, []
+
+    def measuring(*arguments):
+        part_bytes.extend(part.stat().st_size for part in tmp_path.glob(".parts-*/part-*"))
+        join_parts(*arguments)
+
+    monkeypatch.setattr(json_files, "join_parts", measuring)
+    json_files.write_file(stays, str(tmp_path / "stays.json"), single_file=True, file_bytes=50_000)
+    text = (tmp_path / "stays.json").read_text()
+    assert text == json.dumps(STAYS, indent=4)
+    assert len(part_bytes) > 2 and sum(part_bytes) < len(text) / 10
