@@ -23,6 +23,7 @@ from scoreloom.plans.operations import WriteJson
 from scoreloom.plans.runner import carry_out, plan_job
 from scoreloom.sources.delimited import steady_splits
 from scoreloom.store.audit import summarize_steps
+from scoreloom.store.buckets import task_per_bucket
 from scoreloom.store.entries import FINISHED, LIVE, NOT_STARTED, STARTED
 from scoreloom.store.reader import StoreReader
 from scoreloom.store.record_store import RecordStore
@@ -58,7 +59,7 @@ def run_stored_flows(
             return _run_as_far_as_possible(store, flow, environment)
 
     flows = [Flow.from_store(definitions, name) for name in flow_names or definitions.flow_names()]
-    with steady_splits(store.spark):
+    with steady_splits(store.spark), task_per_bucket(store.spark):
         rows = [row for own in concurrently([partial(run, flow) for flow in flows], store.spark) for row in own]
     finished = [store.runs[run_id] for *_, run_id, _ in rows if run_id is not None]
     counts = summarize_steps(store, finished).select("step_run_id", "record_count", "key_count")

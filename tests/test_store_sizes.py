@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from scoreloom.plans.environment import Environment
 from scoreloom.plans.flow import Flow, step
 from scoreloom.plans.runner import run_job
 from scoreloom.sources.connections import SparkConnection
 from scoreloom.store.record_store import RecordStore
+from tests.helpers import settings
 
 ROWS = 60_000
 
@@ -29,3 +32,19 @@ def test_row_numbers_take_next_to_no_room(spark, tmp_path):
     saved = store.output_of(store.find_runs()[0])
     assert saved.where("meta.row = seq AND data.eid = (seq - 1) div 3").count() == ROWS
     assert bytes_in(tmp_path / "live") < 6 * ROWS
+
+
+def test_buckets_follow_the_source_and_each_has_its_own_task(spark, tmp_path):
+    steps = [
+        step(2, "Coalesce", step_number=1),
+        step(3, "Swap metadata to data", step_number=2),
+        step(4, "Merge", step_numbers=[[2, "codes"], [3, "rows"]]),
+    ]
+    with settings(spark, {"spark.scoreloom.sourceBytesPerBucket": "10000"}):
+        store = run_steps(spark, tmp_path, *steps)
+    swapped, merged = (store.output_of(store.find_runs(step_numbers=[number])[0]) for number in (3, 4))
+    places = [re.search(r"part-(\d+)-[^/]*_(\d+)\.c", name).groups() for name in swapped.inputFiles()]
+    assert len(places) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(task == bucket for task, bucket in places)
+    assert merged.where("size(data.codes) = 3 AND size(data.rows) = 3").count() == ROWS // 3
+    assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
