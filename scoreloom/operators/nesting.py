@@ -25,9 +25,9 @@ def nest(records: DataFrame, field_name: str | None = None, hot: HotKeys | None
     """
     hot = find_hot_keys(records, ["common_id"]) if hot is None else hot
     if not hot:
-        return _named(_collect(records, ["common_id"]), field_name).withColumn("seq", key_order())
+        return _named(_collect_by_key(records), field_name).withColumn("seq", key_order())
     joined_up = _collect(nest_in_ranges(records.where(hot.holds_row)), ["common_id"])
-    lists = _collect(records.where(~hot.holds_row), ["common_id"]).union(
+    lists = _collect_by_key(records.where(~hot.holds_row)).union(
         joined_up.select("common_id", F.flatten("data"), F.flatten("meta"))
     )
     return _named(lists, field_name).withColumn("seq", key_order())
@@ -68,6 +68,11 @@ def collect_in_order(value: Column, order: Column, where: Column | None = None,
     return (F.sort_array(pairs) if comparable else sorted_by(pairs, "order"))["value"]
 
 
+def _collect_by_key(records: DataFrame) -> DataFrame:
+    # Partial lists are no smaller than their rows, and to build them a task would sort, and spill, its whole split.
+    return _collect(records.repartition("common_id"), ["common_id"])
+
+
 def _collect(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Payloads and metas are collected apart, so that Spark skips the metas when nothing reads them.
     def as_list(name: str) -> Column:

@@ -193,7 +193,7 @@ class RecordStore(StoreReader):
             # Only an import can hold a record in both tables.
             for before in self._imported(ARCHIVE, None, StructType().add("record_id", "long")):
                 moving = moving.join(before, "record_id", "left_anti") if kept - self._locations.keys() else moving
-            moving.write.parquet(files.resolve(self.root, folder))
+            moving.write.options(**COMPACT_PARQUET).parquet(files.resolve(self.root, folder))
         moved = [Location(run.step_run_id, archived=folder if run.step_run_id in kept else None) for run in runs]
         self.commit(*runs, *moved)
 

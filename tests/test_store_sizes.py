@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import re
 
+from scoreloom.operators.nesting import nest
 from scoreloom.plans.environment import Environment
 from scoreloom.plans.flow import Flow, step
 from scoreloom.plans.runner import run_job
+from scoreloom.records import keyed
 from scoreloom.sources.connections import SparkConnection
+from scoreloom.store.archive import archive_flow
+from scoreloom.store.entries import ARCHIVE
 from scoreloom.store.record_store import RecordStore
 from tests.helpers import settings
 
@@ -48,3 +52,17 @@ def test_buckets_follow_the_source_and_each_has_its_own_task(spark, tmp_path):
     assert all(task == bucket for task, bucket in places)
     assert merged.where("size(data.codes) = 3 AND size(data.rows) = 3").count() == ROWS // 3
     assert spark.conf.get("spark.sql.sources.bucketing.autoBucketedScan.enabled") == "true"
+
+
+def test_the_archive_is_compact(spark, tmp_path):
+    store = run_steps(spark, tmp_path)
+    archive_flow(store, "codes")
+    assert store.table(ARCHIVE).select("record_id", "payload", "archived_at").dropna().distinct().count() == ROWS
+    assert bytes_in(tmp_path / "archive") < 6 * ROWS
+
+
+def test_lists_are_built_only_after_their_one_shuffle(spark):
+    lists = nest(keyed(spark.range(0, 6, 1, 3).selectExpr("id", "id % 2 AS eid"), "eid", "id"))
+    _, before_shuffle = lists._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "collect_list" not in before_shuffle
+    assert dict(lists.select("common_id", "data.id").collect()) == {"0": [0, 2, 4], "1": [1, 3, 5]}
