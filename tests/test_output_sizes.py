@@ -55,3 +55,12 @@ def test_the_text_of_a_single_file_is_on_disk_only_once(stays, tmp_path, monkeyp
     text = (tmp_path / "stays.json").read_text()
     assert text == json.dumps(STAYS, indent=4)
     assert len(part_bytes) > 2 and sum(part_bytes) < len(text) / 10
+
+
+def test_large_outputs_of_lines_are_gzipped(spark, stays, tmp_path):
+    with settings(spark, ALL_ARE_LARGE):
+        json_files.write_json_lines(stays, str(tmp_path / "packed"), ordered=True)
+        text = b"".join(map(gzip.decompress, contents(tmp_path / "packed")))
+        json_files.write_json_lines(stays, str(tmp_path / "plain"), ordered=True, compression="none")
+    assert text == b"".join(contents(tmp_path / "plain"))
+    assert [json.loads(line) for line in text.splitlines()] == STAYS
