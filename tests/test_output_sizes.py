@@ -64,3 +64,19 @@ def test_large_outputs_of_lines_are_gzipped(spark, stays, tmp_path):
         json_files.write_json_lines(stays, str(tmp_path / "plain"), ordered=True, compression="none")
     assert text == b"".join(contents(tmp_path / "plain"))
     assert [json.loads(line) for line in text.splitlines()] == STAYS
+
+
+def test_a_worker_never_holds_a_whole_array(spark, tmp_path, monkeypatch):
+    replacing, held = json_files.replacing, []
+
+    def measuring(parts, path):
+        held.extend(size for (size,) in parts.selectExpr("octet_length(value)").collect())
+        return replacing(parts, path)
+
+    monkeypatch.setattr(json_files, "replacing", measuring)
+    notes = keyed(spark.range(0, 30_000, 1, 1).selectExpr("id", "repeat('x', 1000) AS note"), "id", "id")
+    json_files.write_file(notes, str(tmp_path / "notes"), file_bytes=16 * 2**20)
+    arrays = [json.loads(text) for text in contents(tmp_path / "notes")]
+    assert max(held) < 5 * 2**20
+    assert len(arrays) == 2 and [note["id"] for array in arrays for note in array] == list(range(30_000))
+    assert [f"{json.dumps(array, indent=4)}\n".encode() for array in arrays] == contents(tmp_path / "notes")
