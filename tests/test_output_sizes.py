@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import json
 
+import pyarrow as pa
 import pytest
 
 from scoreloom.frames import materialize
@@ -80,3 +81,11 @@ def test_a_worker_never_holds_a_whole_array(spark, tmp_path, monkeypatch):
     assert max(held) < 5 * 2**20
     assert len(arrays) == 2 and [note["id"] for array in arrays for note in array] == list(range(30_000))
     assert [f"{json.dumps(array, indent=4)}\n".encode() for array in arrays] == contents(tmp_path / "notes")
+
+
+def test_long_documents_are_indented_one_at_a_time():
+    documents = [{"eid": eid, "note": "x" * (300_000 if eid % 2 else 3)} for eid in range(21)]
+    batch = pa.record_batch({"value": [json.dumps(document, separators=(",", ":")) for document in documents]})
+    parts = list(json_files._indented_parts(iter([batch, batch.slice(0, 0)]), 1))
+    assert max(map(len, parts)) < 400_000
+    assert b"[\n" + b",\n".join(parts) + b"\n]" == json.dumps(documents, indent=4).encode()
