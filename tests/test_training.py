@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 from scoreloom.frames import local_frame
 from scoreloom.jobs import training
@@ -165,6 +166,16 @@ def test_a_forest_learns_from_rare_features_among_hundreds(spark, tmp_path):
     assert max(row.score for row in scored if not row.died) < 0.2 < min(row.score for row in scored if row.died)
 
 
+def test_a_forest_does_not_fill_in_millions_of_absent_values(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *_: pytest.fail("Every absent value would be stored"))
+    rows = [(json.dumps({"other" if n % 25 else "rare": 1, f"n_{n % 2001}": n}), n % 25 == 0) for n in range(20_000)]
+    examples = local_frame(spark, rows, "data string, died boolean")
+    forest = train_forest(examples, "data", "died", str(tmp_path / "forest"))
+    assert len(forest.features) == 2003
+    scored = forest.evaluate(examples).collect()
+    assert max(row.score for row in scored if not row.died) < 0.2 < min(row.score for row in scored if row.died)
+
+
 @pytest.mark.parametrize(("family", "penalty"), [(LOG_LOSS, 0.0005), (SQUARED_ERROR, 0.001)], ids=["logit", "linear"])
 def test_fits_are_optimal_with_five_thousand_labels(spark, family, penalty):
     chance, count = np.random.default_rng(0), 10_000
